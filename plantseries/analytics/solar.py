@@ -100,15 +100,17 @@ def fit_day_clusters(days: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Up to ``k`` k-means centres of tracker days, numbered from least to most movement."""
     rounded = days.groupBy(*[F.round(name, 6).alias(name) for name in ANGLE_FEATURES]).count()
     distinct, measured = materialize_and_measure(rounded, n_rows=F.count("*"))
-    centres = []
-    if measured["n_rows"]:
+    if measured["n_rows"] <= k:
+        centres = [tuple(row) for row in distinct.select(*ANGLE_FEATURES).collect()]
+    else:
         # Seeding samples by partition and position. Deriving both from the data makes the fit the same on any cluster.
         n_tasks = 1 + measured["n_rows"] // _FEATURE_ROWS_PER_TASK
         arranged = distinct.repartition(n_tasks, *ANGLE_FEATURES).sortWithinPartitions(*ANGLE_FEATURES)
         vectors = arranged.select(array_to_vector(F.array(*ANGLE_FEATURES)).alias("features"), "count")
         model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=0.01).fit(vectors)
-        centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
-    return days.sparkSession.createDataFrame([(number, *centre) for number, centre in enumerate(centres)], CENTRES_SCHEMA)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    numbered = [(number, *centre) for number, centre in enumerate(sorted(centres, key=lambda centre: centre[::-1]))]
+    return days.sparkSession.createDataFrame(numbered, CENTRES_SCHEMA)
 
 
 def assign_day_clusters(days: DataFrame, centres: DataFrame) -> DataFrame:

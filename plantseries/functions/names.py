@@ -42,7 +42,7 @@ def wildcard_to_like(pattern: Column | str) -> Column:
     return F.translate(F.regexp_replace(pattern, r"([\\%_])", r"\\$1"), "*", "%")
 
 
-def safe_file_name(stem: Column | str, identity: Column, extension: Column) -> Column:
+def safe_name(stem: Column | str, identity: Column) -> Column:
     """A file name that is legal everywhere, the same in every run, and unique per ``identity`` struct.
 
     Stems come from hand-typed plant names, so they can hold slashes and can collide. The stem only
@@ -54,4 +54,4 @@ def safe_file_name(stem: Column | str, identity: Column, extension: Column) -> C
     )
     exact_times = {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmssSSSSSS"}
     digest = F.substring(F.sha2(F.to_json(identity, exact_times), 256), 1, 16)
-    return F.concat(shortened, F.lit("_"), digest, F.lit("."), extension)
+    return F.concat(shortened, F.lit("_"), digest)

@@ -71,31 +71,33 @@ class Piece:
         return Piece(**{name: f"if({condition}, {getattr(other, name)}, {own})" for name, own in asdict(self).items()})
 
 
-def combine(*pieces: Piece) -> list[Column]:
-    """Aggregates that merge the pieces of all rows in a group, whose rows agree on ``common_anchor``."""
+def combine(*pieces: Piece, across_rows: bool = True) -> list[Column]:
+    """Columns of the stored summary that merges ``pieces``, measured from the column ``common_anchor``.
 
-    def weighted_mean(terms: Sequence[str]) -> str:
-        total = " + ".join(f"nvl({piece.weight} * ({term}), 0)" for piece, term in zip(pieces, terms, strict=True))
-        return f"try_divide(sum({total}), {weight})"
+    They are aggregates over a group whose rows agree on that anchor, or with ``across_rows`` off,
+    plain expressions over one row.
+    """
+    total, lowest, highest = ("sum", "min", "max") if across_rows else ("", "", "")
+    weight = f"{total}({' + '.join(piece.weight for piece in pieces)})"
 
-    def extreme(aggregate: str, across: str, terms: Sequence[str]) -> str:
-        return f"{aggregate}({across}({', '.join(terms)}, null))"
+    def weighted_mean(terms: Sequence[str]) -> str:
+        weighted = [f"nvl({piece.weight} * ({term}), 0)" for piece, term in zip(pieces, terms, strict=True)]
+        return f"try_divide({total}({' + '.join(weighted)}), {weight})"
 
-    weight = f"sum({' + '.join(piece.weight for piece in pieces)})"
     distances = [f"({piece.anchor} - {COMMON_ANCHOR} + {piece.offset})" for piece in pieces]
     squares = [f"{d} * {d} + {piece.variance}" for piece, d in zip(pieces, distances, strict=True)]
     offset = weighted_mean(distances)
-    low = extreme("min", "least", [piece.low for piece in pieces])
-    high = extreme("max", "greatest", [piece.high for piece in pieces])
+    low = f"{lowest}(least({', '.join(piece.low for piece in pieces)}, null))"
+    high = f"{highest}(greatest({', '.join(piece.high for piece in pieces)}, null))"
     merged = Piece(
         weight=weight,
         # Clamped, so that the mean of a constant signal is that constant to the last digit.
         mean=f"least(greatest({weighted_mean([piece.mean for piece in pieces])}, {low}), {high})",
         low=low,
         high=high,
-        anchor=f"max({COMMON_ANCHOR})",
+        anchor=f"{highest}({COMMON_ANCHOR})",
         offset=offset,
-        variance=f"abs({weighted_mean(squares)} - {offset} * {offset})",
+        variance=f"abs({weighted_mean(squares)} - pow({offset}, 2))",
     )
     return [F.expr(column) for column in merged.columns()]
 

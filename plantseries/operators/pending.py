@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions import times
-from plantseries.functions.names import safe_file_name
+from plantseries.functions.names import safe_name
 from plantseries.functions.times import DAY, floor_div, instant, micros, micros_between, shift
 from plantseries.operators.channels import PLANT_LEVEL
 from plantseries.operators.groups import number_rows, with_group_values
@@ -94,8 +94,8 @@ def assign_export_files(batched: DataFrame, profiles: Mapping[str, Profile] = PR
     fingerprinted = batched.withColumn("_tag_list", F.bit_xor(F.xxhash64("tag_name")).over(batch))
     windows = export_windows(fingerprinted, profiles).withColumn("file_stem", per_profile(profiles, export_file_stem))
     extension = per_profile(profiles, lambda profile: "zip" if profile.zipped else "csv")
-    name = safe_file_name("file_stem", F.struct(*ASSET, "window_start", "_tag_list"), extension)
-    return windows.withColumn("file_path", F.concat_ws("/", "profile", name)).drop("_tag_list")
+    name = safe_name("file_stem", F.struct(*ASSET, "window_start", "_tag_list"))
+    return windows.withColumn("file_path", F.format_string("%s/%s.%s", "profile", name, extension)).drop("_tag_list")
 
 
 def export_file_stem(profile: Profile) -> Column:

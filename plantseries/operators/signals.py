@@ -58,13 +58,17 @@ def in_time_order(
     precedence: Sequence[str] = ("sample_id",),
     slice_start: Column | None = None,
 ) -> DataFrame:
-    """Keep the first row by ``precedence`` for each series and time, partitioned and sorted by time slice."""
+    """Keep the first row by ``precedence`` for each series and time, partitioned and sorted by time slice.
+
+    Each row gains its ``slice_start`` and ``next_in_slice``, the time of the slice's following row.
+    """
     if slice_start is None:
         slice_start = floor_timestamp("ts", slice_length(rows.sparkSession))
     # Stated explicitly: after a join on the series, Spark would be content with one partition per series.
     sliced = rows.withColumn(SLICE, slice_start).repartition(SLICE, *keys)
-    earlier_ts = F.lag("ts").over(within_slice(keys).orderBy("ts", *precedence))
-    return sliced.withColumn("_repeats", earlier_ts.eqNullSafe(F.col("ts"))).where("not _repeats").drop("_repeats")
+    # The row that counts sorts last among those of its time, so it alone is followed by another time.
+    following = F.lead("ts").over(within_slice(keys).orderBy("ts", *map(F.desc, precedence)))
+    return sliced.withColumn("next_in_slice", following).where("next_in_slice is distinct from ts")
 
 
 def with_next(ordered: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:

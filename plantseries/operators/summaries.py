@@ -20,7 +20,7 @@ from plantseries.operators.catalog import signal_of_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.moments import COMMON_ANCHOR, Piece
 from plantseries.operators.retrieval import interpolated_values
-from plantseries.operators.signals import SLICE, by_series, in_time_order, overlay, trim, within_slice
+from plantseries.operators.signals import SLICE, by_series, in_time_order, nearest_outside, overlay, trim, within_slice
 from plantseries.schemas import SERIES
 from plantseries.session import slice_length, spread
 
@@ -35,7 +35,13 @@ class Basis(StrEnum):
 
 
 def time_weighted(
-    signal: DataFrame, grid: Grid, keys: Sequence[str] = SERIES, *, linear: str | None = None, keep_empty: bool = False
+    signal: DataFrame,
+    grid: Grid,
+    keys: Sequence[str] = SERIES,
+    *,
+    linear: str | None = None,
+    keep_empty: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Time-weighted statistics per series and bucket.
 
@@ -46,6 +52,7 @@ def time_weighted(
         linear: name of a boolean column, constant per series. Where it is true, the signal runs
             straight to the next sample if that is usable, instead of holding.
         keep_empty: also return buckets without covered time, with null statistics.
+        history: a cheaper signal in which to look for the nearest samples outside the range.
 
     Returns:
         The keys and the grid's bound columns, ``bucket_ts``, the four ``STATISTICS`` (the deviation is
@@ -53,14 +60,18 @@ def time_weighted(
         usable samples inside it, and the columns of ``moments``, whose ``weight`` is in microseconds.
     """
     keys = [*keys, *grid.bound_columns, *([linear] if linear else [])]
-    deciding = trim(signal, keys, grid.start, grid.end, look_ahead=keep_empty or linear is not None)
-    return _time_weighted(deciding, grid, keys, linear, keep_empty)
+    looks_ahead = keep_empty or linear is not None
+    outside = nearest_outside(signal if history is None else history, keys, grid.start, grid.end if looks_ahead else None)
+    slices = _summarize_slices(signal.where(grid.contains("ts")), grid, keys, linear)
+    slices = slices.unionByName(_as_slices(outside, keys), allowMissingColumns=True)
+    buckets = _fill_buckets(_close_slices(slices, grid, keys, linear), grid, keys, linear, keep_empty)
+    return _with_time_statistics(buckets, grid.interval)
 
 
 def time_weighted_per_channel(signal: DataFrame, located: DataFrame, grid: Grid) -> DataFrame:
     """``time_weighted`` on a fixed grid for channels from ``with_points``, joined to the channels' columns."""
-    deciding = signal_of_points(trim(signal, SERIES, grid.start, grid.end), located)
-    return _time_weighted(deciding, grid, ["point_id"], None, False).join(located, "point_id")
+    history = signal_of_points(nearest_outside(signal, SERIES, grid.start), located)
+    return time_weighted(signal_of_points(signal, located), grid, ["point_id"], history=history).join(located, "point_id")
 
 
 def event_weighted(
@@ -89,11 +100,17 @@ def event_weighted(
 
 
 def summaries(
-    signal: DataFrame, grid: Grid, basis: Basis = Basis.TIME, keys: Sequence[str] = SERIES, stamp_end: bool = False
+    signal: DataFrame,
+    grid: Grid,
+    basis: Basis = Basis.TIME,
+    keys: Sequence[str] = SERIES,
+    *,
+    stamp_end: bool = False,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The four ``STATISTICS`` on either basis, stamped at the start or the end of each bucket that has any."""
     if basis == Basis.TIME:
-        buckets = time_weighted(signal, grid, keys)
+        buckets = time_weighted(signal, grid, keys, history=history)
     else:
         inside = signal.where(grid.contains("ts"))
         buckets = event_weighted(inside, grid.interval, [*keys, *grid.bound_columns], grid.start)
@@ -198,15 +215,12 @@ def _in_bucket_slices(signal: DataFrame, keys: Sequence[str], origin: datetime |
 
 def _summarize_slices(signal: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None) -> DataFrame:
     """One row per series and slice: its first and last sample, and the statistics of the time between them."""
-    order = within_slice(keys)
-    steps = _in_bucket_slices(signal, keys, grid.start, grid.interval).withColumns(
-        {
-            "t": F.unix_micros("ts"),
-            "next_t": F.unix_micros(F.lead("ts").over(order)),
-            "next_value": F.lead("value").over(order),
-        }
+    steps = (
+        _in_bucket_slices(signal, keys, grid.start, grid.interval)
+        .withColumn("next_value", F.lead("value").over(within_slice(keys)))
+        .selectExpr("*", "unix_micros(ts) as t", "unix_micros(next_in_slice) as next_t")
+        .selectExpr("*", *_segment("", "next_", "t", "next_t", linear).columns())
     )
-    steps = steps.selectExpr("*", *_segment("", "next_", "t", "next_t", linear).columns())
     return steps.groupBy(SLICE, *keys).agg(
         *moments.combine(Piece()),
         F.expr("min(t) as first_t"),
@@ -218,16 +232,27 @@ def _summarize_slices(signal: DataFrame, grid: Grid, keys: Sequence[str], linear
     )
 
 
+def _as_slices(single_samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return single_samples.selectExpr(
+        *keys,
+        "unix_micros(ts) as first_t",
+        "value as first_value",
+        "unix_micros(ts) as last_t",
+        "value as last_value",
+        "0L as weight",
+    )
+
+
 def _close_slices(slices: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None) -> DataFrame:
     """One row per series and bucket with samples: its statistics, and the segment that leaves it.
 
     Each slice adds a head, from the sample before it or from the bucket's start. The last slice of
     a bucket also adds a tail, up to the bucket's end.
     """
-    order = by_series(keys).orderBy(SLICE)
+    order = by_series(keys).orderBy("first_t")
     linked = spread(slices, *keys).withColumns(
         {
-            "bucket": F.unix_micros(floor_timestamp(SLICE, grid.interval, grid.start)),
+            "bucket": F.unix_micros(floor_timestamp(F.timestamp_micros("first_t"), grid.interval, grid.start)),
             "prior_t": F.lag("last_t").over(order),
             "prior_value": F.lag("last_value").over(order),
             "next_t": F.lead("first_t").over(order),
@@ -237,17 +262,24 @@ def _close_slices(slices: DataFrame, grid: Grid, keys: Sequence[str], linear: st
     bucket_end = f"(bucket + {micros(grid.interval)})"
     head = _segment("prior_", "first_", "greatest(prior_t, bucket)", "first_t", linear)
     tail = _segment("last_", "next_", "last_t", f"if(next_t < {bucket_end}, last_t, {bucket_end})", linear)
-    anchor = F.max(F.coalesce("anchor", "tail_anchor", "head_mean")).over(by_series([*keys, "bucket"]))
+    closed = linked.selectExpr("*", *head.columns("head_"), *tail.columns("tail_"))
+    parts = (Piece.stored("head_"), Piece(), Piece.stored("tail_"))
+    anchor = F.coalesce("anchor", "tail_anchor", "head_mean")
+    leaving = ("last_t", "last_value", "next_t", "next_value")
+
+    if grid.interval <= slice_length(slices.sparkSession):
+        merged = moments.combine(*parts, across_rows=False)
+        anchored = closed.withColumn(COMMON_ANCHOR, anchor)
+        return anchored.select(*keys, "bucket", *merged, "n_samples", "value_sum", "prior_t", *leaving)
     return (
-        linked.selectExpr("*", *head.columns("head_"), *tail.columns("tail_"))
-        .withColumn(COMMON_ANCHOR, anchor)
+        closed.withColumn(COMMON_ANCHOR, F.max(anchor).over(by_series([*keys, "bucket"])))
         .groupBy(*keys, "bucket")
         .agg(
-            *moments.combine(Piece.stored("head_"), Piece(), Piece.stored("tail_")),
+            *moments.combine(*parts),
             F.expr("sum(n_samples) as n_samples"),
             F.expr("sum(value_sum) as value_sum"),
-            F.expr("bool_or(prior_t is null) as opens_series"),
-            *[F.max_by(name, "last_t").alias(name) for name in ("last_t", "last_value", "next_t", "next_value")],
+            F.expr("min_by(prior_t, first_t) as prior_t"),
+            *[F.max_by(name, "first_t").alias(name) for name in leaving],
         )
     )
 
@@ -259,7 +291,7 @@ def _fill_buckets(buckets: DataFrame, grid: Grid, keys: Sequence[str], linear: s
     first = "greatest(bucket, grid_start)"
     last = f"least(next_t, grid_end) - {width}"
     if keep_empty:
-        first = f"if(opens_series, grid_start, {first})"
+        first = f"if(prior_t is null, grid_start, {first})"
     spread = (
         buckets.withColumns(bounds)
         .where(f"{first} <= {last}")

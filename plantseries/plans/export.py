@@ -9,21 +9,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import from_micros, instant
 from plantseries.operators import ledger as marks
 from plantseries.operators import pending
+from plantseries.operators.groups import descending, first_per_key, with_group_values
 from plantseries.operators.renames import label_statistics
-from plantseries.plans.historians import Historian
+from plantseries.plans.historians import ExportPlan, Historian
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
 from plantseries.schemas import ASSET, LEDGER_KEY, PLANT
 from plantseries.session import run_together
 from plantseries.sinks import delivery
 from plantseries.sinks.reports import write_missing_tags
 from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
-from plantseries.storage.scratch import materialize, materialize_and_measure
+from plantseries.storage.scratch import materialize_and_measure
 from plantseries.storage.tables import LogTable, SnapshotTable, empty_frame
 
 MANIFEST_SCHEMA = """
@@ -84,18 +85,26 @@ class ExportJob:
             return self.saved_ledger.read()
         return self.imported_ledger.where(F.col("profile") == self.profile.name).select(self.saved_ledger.schema.names)
 
+    def manifest(self) -> DataFrame:
+        """Every file that any run has staged, as it was staged last."""
+        newest_first = [descending(F.unix_micros(name)) for name in ("staged_at", "window_end")]
+        return first_per_key(self.manifests.read(), ["file_path"], *newest_first)
+
     def stage(self, historian: Historian, cutoff: datetime, run_ts: datetime, horizon: datetime | None = None) -> DataFrame:
         """Write the pending files and their manifest, and report unknown tags. No mark moves.
 
         If the historian has nothing before some ``horizon``, tags that need older values are left waiting.
         """
-        located = materialize(historian.locate(self.channels))
-        manifest, _ = run_together(
-            self.spark,
-            lambda: self._write_files(self._plan_columns(located, cutoff, horizon), historian, run_ts),
-            lambda: write_missing_tags(located.where("not is_known"), f"{self.root}/missing_tags/{self.profile.name}"),
-        )
-        return manifest
+        located = historian.locate(self.channels)
+
+        def write_files() -> DataFrame:
+            plan = self._plan(located, cutoff, horizon)
+            return self._write_files(plan, historian, run_ts) if plan else empty_frame(self.spark, self.manifests.schema)
+
+        def report_unknown_tags() -> None:
+            write_missing_tags(located.where("not is_known"), f"{self.root}/missing_tags/{self.profile.name}")
+
+        return run_together(self.spark, write_files, report_unknown_tags)[0]
 
     def commit(self, manifest: DataFrame, run_ts: datetime, transport: delivery.Transport | None = None) -> None:
         """Deliver the files that ``stage`` just wrote, and move each mark up to the tag's first failed file."""
@@ -117,31 +126,33 @@ class ExportJob:
         exported = fields.where("value is not null or null_times is null or array_contains(null_times, bucket_ts)")
         return exported.withColumnsRenamed({"heading": "column_name", "value": "export_value"})
 
-    def _plan_columns(self, located: DataFrame, cutoff: datetime, horizon: datetime | None) -> DataFrame:
+    def _plan(self, located: DataFrame, cutoff: datetime, horizon: datetime | None) -> ExportPlan | None:
         profiles = {self.profile.name: self.profile}
         ranges = pending.pending_ranges(located, self.ledger(), cutoff, profiles)
         if horizon is not None:
-            ranges = ranges.join(ranges.where(F.col("range_start") < instant(horizon)), list(LEDGER_KEY), "left_anti")
+            ranges = with_group_values(ranges, LEDGER_KEY, needs_from=F.min("range_start"))
+            ranges = ranges.where(F.col("needs_from") >= instant(horizon))
+        ranges, bounds = materialize_and_measure(
+            ranges,
+            start=F.expr("unix_micros(min(if(is_known, range_start, null)))"),
+            end=F.expr("unix_micros(max(range_end))"),
+        )
+        if bounds["start"] is None:
+            return None
         # Unknown tags keep their place in a batch, so that batch numbers do not shift with the catalog.
         assigned = pending.assign_export_files(pending.batch_tags(ranges, profiles).where("is_known"), profiles)
+        columns = label_statistics(assigned, self.tag_map, self.profile).withColumn("position", self._column_position())
+        return ExportPlan(self.profile, ranges.where("is_known"), columns, from_micros(bounds["start"]), from_micros(bounds["end"]))
+
+    def _column_position(self) -> Column:
+        """Tags in list order but states last, each with its statistics in the profile's order."""
         tag_place = F.col("tag_order") + F.when(F.col("tag_role") == "state", 1 << 32).otherwise(0)
-        statistic_place = F.array_position(F.lit(list(self.profile.statistics)), F.col("statistic"))
-        labelled = label_statistics(assigned, self.tag_map, self.profile)
-        return labelled.withColumn("position", tag_place * len(STATISTIC_COLUMNS) + statistic_place)
+        return tag_place * len(STATISTIC_COLUMNS) + F.array_position(F.lit(list(self.profile.statistics)), F.col("statistic"))
 
-    def _write_files(self, columns: DataFrame, historian: Historian, run_ts: datetime) -> DataFrame:
-        columns, bounds = materialize_and_measure(
-            columns, start=F.unix_micros(F.min("range_start")), end=F.unix_micros(F.max("range_end"))
-        )
-        if bounds["start"] is None:
-            return empty_frame(self.spark, self.manifests.schema)
-        manifest = write_wide_files(
-            historian.fill(columns, self.profile, from_micros(bounds["start"]), from_micros(bounds["end"])),
-            self.staging,
-            _FILE_FIELDS,
-            ("tag_name", "statistic", "last_ts", *historian.column_fields),
-            self.profile.interval if historian.fills_grid else None,
-        )
+    def _write_files(self, plan: ExportPlan, historian: Historian, run_ts: datetime) -> DataFrame:
+        column_fields = ("tag_name", "statistic", "last_ts", *historian.column_fields)
+        interval = self.profile.interval if historian.fills_grid else None
+        manifest = write_wide_files(historian.fill(plan), self.staging, _FILE_FIELDS, column_fields, interval)
         return self.manifests.append(manifest.withColumn("staged_at", instant(run_ts)))
 
 

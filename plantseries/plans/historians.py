@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,16 @@ from plantseries.schemas import SERIES
 _RANGE = ("range_start", "range_end")
 
 
+class ExportPlan(NamedTuple):
+    """One run's work: the channels' pending ``ranges``, all within ``[start, end)``, and the file ``columns`` they fill."""
+
+    profile: Profile
+    ranges: DataFrame
+    columns: DataFrame
+    start: datetime
+    end: datetime
+
+
 class Historian(Protocol):
     """A source of export values.
 
@@ -35,8 +45,8 @@ class Historian(Protocol):
     def locate(self, channels: DataFrame) -> DataFrame:
         """Add ``is_known``, false for tags that the source lacks, and whatever ``fill`` needs."""
 
-    def fill(self, columns: DataFrame, profile: Profile, start: datetime, end: datetime) -> DataFrame:
-        """Add ``times``, ``values`` and ``last_ts`` to planned file columns, which all lie in ``[start, end)``."""
+    def fill(self, plan: ExportPlan) -> DataFrame:
+        """Add ``times``, ``values`` and ``last_ts`` to the plan's file columns."""
 
 
 @dataclass(frozen=True)
@@ -52,14 +62,12 @@ class SampleHistorian:
     def locate(self, channels: DataFrame) -> DataFrame:
         return with_points(channels, self.catalog).withColumn("is_known", F.isnotnull("point_id"))
 
-    def fill(self, columns: DataFrame, profile: Profile, start: datetime, end: datetime) -> DataFrame:
-        # The overall bounds are literals, so they reach the scan, and older history never enters the join.
-        if profile.basis == Basis.TIME:
-            recent = trim(self.signal, SERIES, start, end)
-        else:
-            recent = self.signal.where(Grid.single(start, end).contains("ts"))
-        grid = Grid(*_RANGE, profile.interval)
-        buckets = summaries(signal_of_points(recent, columns, _RANGE), grid, profile.basis, ["point_id"])
+    def fill(self, plan: ExportPlan) -> DataFrame:
+        profile, ranges, columns, start, end = plan
+        # The overall bounds are literals, so they reach the scan, and older history is reduced before the join.
+        recent = signal_of_points(self.signal.where(Grid.single(start, end).contains("ts")), ranges, _RANGE)
+        history = signal_of_points(trim(self.signal, SERIES, start, end), ranges, _RANGE)
+        buckets = summaries(recent, Grid(*_RANGE, profile.interval), profile.basis, ["point_id"], history=history)
         needed = {statistic: STATISTIC_COLUMNS[statistic] for statistic in profile.statistics}
         windows = _collect_per_window(buckets, ["point_id"], profile, *needed.values())
         choices = [F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()]
@@ -89,11 +97,12 @@ class PageHistorian:
     def locate(self, channels: DataFrame) -> DataFrame:
         return channels.withColumn("is_known", F.isnotnull("server_name"))
 
-    def fill(self, columns: DataFrame, profile: Profile, start: datetime, end: datetime) -> DataFrame:
+    def fill(self, plan: ExportPlan) -> DataFrame:
+        profile, ranges, columns, start, end = plan
         pending = (
             export_points(self.points, profile.statistics, profile.interval)
             .where(Grid.single(start, end).contains("bucket_ts"))
-            .join(columns.select(*SERIES, *_RANGE).distinct(), list(SERIES))
+            .join(ranges.select(*SERIES, *_RANGE).distinct(), list(SERIES))
             .where(Grid(*_RANGE, profile.interval).contains("bucket_ts"))
         )
         keys = [*SERIES, "statistic"]

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.names import safe_file_name
+from plantseries.functions.names import safe_name
 from plantseries.functions.times import FILE_TIME_FORMAT, floor_div, floor_timestamp, format_utc, instant, micros, shift
 from plantseries.operators.grid import Grid
 from plantseries.operators.groups import number_rows
@@ -39,7 +39,7 @@ def write_server_files(
         tags.withColumn("window_start", F.explode(F.transform(starts, lambda t: F.timestamp_micros(t))))
         .withColumn("window_end", F.least(shift("window_start", file_span), instant(grid.end)))
         .withColumn("batch_no", (floor_div(F.col("position") - 1, batch_size) + 1).cast("int"))
-        .withColumn("file_path", safe_file_name(stem, F.struct(*_FILE_KEY), F.lit("zip" if zipped else "csv")))
+        .withColumn("file_path", F.concat(safe_name(stem, F.struct(*_FILE_KEY)), F.lit(".zip" if zipped else ".csv")))
     )
     windows = (
         time_weighted(signal, grid)

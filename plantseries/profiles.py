@@ -88,8 +88,9 @@ PROFILES = {profile.name: profile for profile in (SOLAR, TRACKER, WIND, STORAGE)
 
 
 def per_profile(profiles: Mapping[str, Profile], setting: Callable[[Profile], object]) -> Column:
-    """A setting, plain or a column, chosen by each row's ``profile``. Unknown profiles get the defaults."""
-    chosen = F.lit(setting(Profile("other")))
-    for name, profile in profiles.items():
-        chosen = F.when(F.col("profile") == name, setting(profile)).otherwise(chosen)
+    """A setting, plain or a column, chosen by each row's ``profile``. Unknown profiles get the first one's."""
+    first, *others = profiles.values()
+    chosen = F.lit(setting(first))
+    for profile in others:
+        chosen = F.when(F.col("profile") == profile.name, setting(profile)).otherwise(chosen)
     return chosen

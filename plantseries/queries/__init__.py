@@ -4,3 +4,32 @@ They fix the reporting period and other settings; for your own, call the operato
 made of. Queries that write files or tables take an ``out_dir`` too. By default that is a new folder
 under ``spark.checkpoint.dir``. The folder ``sql`` states what each query returns in plain SQL.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a module that take a session first."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {name: query for module in modules for name, query in queries_in(module).items()}

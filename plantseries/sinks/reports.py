@@ -8,7 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantseries.functions.names import safe_name
 from plantseries.functions.times import LEDGER_FORMAT
+from plantseries.session import shuffle_partitions
+from plantseries.sources.csv_files import LEDGER_HEADER
 from plantseries.storage import files
 
 # The heading of missing-tag reports.
@@ -49,6 +52,17 @@ def write_missing_tags(tags: DataFrame, folder: str, split_by: str = "server_nam
     return write_report(names, folder, [MISSING_TAGS], [split_by])
 
 
+def write_plant_ledgers(ledger: DataFrame, folder: str) -> str:
+    """Write one profile's ledger as a CSV per plant, in the form that ``read_ledger_csv`` reads."""
+    edition = _next_edition(ledger.sparkSession, folder)
+    lines = ledger.select("plant_name", "tag_name", "last_upload_ts", "run_ts").toDF(*LEDGER_HEADER)
+    plant, tag = lines.columns[:2]
+    named = lines.withColumn("plant", safe_name(plant, F.struct(plant)))
+    arranged = named.repartitionByRange(shuffle_partitions(ledger.sparkSession), "plant", tag).sortWithinPartitions("plant", tag)
+    arranged.write.partitionBy("plant").options(**_CSV_OPTIONS).csv(edition)
+    return edition
+
+
 def write_quarantine(rejected: DataFrame, folder: str) -> str:
     """Keep rejected rows as Parquet, which preserves their original content exactly."""
     edition = _next_edition(rejected.sparkSession, folder)

@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Add the cluster's default file system to a bare path, so that Spark and Arrow agree on it."""
+    if re.match(r"\w+:/", path):
+        return path.rstrip("/")
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
 

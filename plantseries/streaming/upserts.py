@@ -35,7 +35,7 @@ class CurrentValuesStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Let a batch's samples replace older ones."""
         stored = self.snapshot.read()
-        self.snapshot.replace(latest_samples(stored.union(batch.select(stored.columns))))
+        self.snapshot.replace(latest_samples(stored.union(batch.where("tag_name is not null").select(stored.columns))))
 
 
 class PageIngestStream:

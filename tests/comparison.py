@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from plantseries.schemas import TABLES
@@ -42,3 +43,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differs.any(), (
             f"{name} differs in {differs.sum()} rows:\n{left[differs].head().to_string()}\n{right[differs].head().to_string()}"
         )
+
+
+def close_to(rows) -> list:
+    """Expected tuples, in order, whose numbers may differ from the actual ones in their last digits."""
+
+    def loosely(value):
+        return pytest.approx(value, rel=1e-6, abs=1e-9) if type(value) in (int, float) else value
+
+    return [tuple(map(loosely, row)) for row in rows]
