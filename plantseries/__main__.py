@@ -1,4 +1,4 @@
-"""Command line: ``python -m plantseries export|validate|query``."""
+"""Command line: ``python -m plantseries ingest|export|validate|query``."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import DAY, MINUTE, start_of
 from plantseries.operators import health
 from plantseries.plans import validation
+from plantseries.plans.archive import SampleArchive
 from plantseries.plans.fleet import FleetSettings, run_fleet_export
 from plantseries.queries import all_queries
 from plantseries.session import build_session
@@ -24,6 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="plantseries")
     commands = parser.add_subparsers(required=True)
 
+    ingest = commands.add_parser("ingest", help="merge the raw samples into the data folder's archive")
+    ingest.add_argument("data_dir")
+    ingest.set_defaults(run=_ingest)
+
     export = commands.add_parser("export", help="run the enabled export profiles")
     export.add_argument("data_dir")
     export.add_argument("settings", type=_settings_file, help="a TOML file of settings")
@@ -54,6 +59,13 @@ def _settings_file(path: str) -> FleetSettings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    data = DataFolder(build_session(), options.data_dir)
+    archive = SampleArchive.of(data)
+    archive.load(data.samples, data.catalog)
+    archive.record_closings()
+
+
 def _export(options: argparse.Namespace) -> None:
     ledger = run_fleet_export(DataFolder(build_session(), options.data_dir), options.settings)
     totals = ledger.groupBy("profile").agg(

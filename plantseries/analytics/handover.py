@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import DAY, floor_timestamp, shift, utc_date
 from plantseries.operators.catalog import signal_of_points, with_points
 from plantseries.operators.grid import Grid
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import held_pieces, overlay, to_signal, trim
 from plantseries.operators.summaries import time_weighted_per_channel
 from plantseries.schemas import LEDGER_KEY, PLANT, SERIES
@@ -71,7 +72,7 @@ def late_sample_restatement(
     signal = signal.withColumn("was_sent", F.col("arrived_at") <= F.col("run_ts"))
     affected = materialize(signal.where("not was_sent and ts < delivered_until").select(keys).distinct())
 
-    deciding = trim(signal.join(affected, keys, "left_semi"), [*keys, "was_sent"], "cod", "delivered_until")
+    deciding = trim(join_lookup(signal, affected, keys, "left_semi"), [*keys, "was_sent"], "cod", "delivered_until")
     both = overlay(deciding, keys, {"sent": F.col("was_sent"), "current": F.lit(True)})
 
     def mean_of(name: str) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import HOUR, SECOND, instant, micros, micros_between, utc_date
 from plantseries.operators.catalog import FLOAT_TYPES, STATE_TYPE, samples_of
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.sequences import counter_deltas, value_runs
-from plantseries.operators.signals import in_time_order, trim, usable_text
+from plantseries.operators.signals import SLICE, in_time_order, trim, usable_text
 from plantseries.schemas import SERIES
 from plantseries.storage.scratch import materialize, materialize_and_measure
 
@@ -62,7 +63,7 @@ def clipped_value_limits(signal: DataFrame, deviations: float = 4.0, max_passes:
     What a series keeps is always an interval of values, so a pass needs only the statistics of the
     one before. Series leave the loop as soon as their extremes lie within the limit.
     """
-    values = materialize(_usable(signal).select(*SERIES, "value"))
+    values = materialize(_usable(signal).select(*SERIES, SLICE, "value"))
     kept = values.withColumn("n_values", F.lit(None).cast("long"))
     reach = F.col("std_value") * deviations
     has_spikes = (F.col("max_value") - F.col("avg_value") > reach) | (F.col("avg_value") - F.col("min_value") > reach)
@@ -82,9 +83,11 @@ def clipped_value_limits(signal: DataFrame, deviations: float = 4.0, max_passes:
         if not measured["more"]:
             break
         is_kept = F.expr("value between min_value and max_value") & (F.abs(F.expr("value - avg_value")) <= reach)
-        kept = values.join(described.where("goes_on"), list(SERIES)).where(is_kept).select(*SERIES, "value", "n_values")
+        bounded = join_lookup(values, described.where("goes_on"), SERIES, split_by=[SLICE])
+        kept = bounded.where(is_kept).select(*SERIES, "value", "n_values")
+    statistics = ("avg_value", "std_value", "min_value", "max_value")
     return reduce(DataFrame.union, settled).selectExpr(
-        *SERIES, "n_rounds", "n_kept", "n_values - n_kept as n_removed", "avg_value", "std_value", "min_value", "max_value"
+        *SERIES, "n_rounds", "n_kept", "n_values - n_kept as n_removed", *statistics
     )
 
 
@@ -92,11 +95,10 @@ def flatline_runs(
     signal: DataFrame, catalog: DataFrame, min_samples: int = 6, min_length: timedelta = 12 * HOUR
 ) -> DataFrame:
     """Long runs of one good value on analog sensors. Runs of zero are normal for idle equipment and are left out."""
-    runs = value_runs(samples_of(signal, catalog.where(F.col("point_type").isin(*FLOAT_TYPES))))
+    analog = samples_of(signal, catalog.where(F.col("point_type").isin(*FLOAT_TYPES)))
     is_long = (F.col("n_samples") >= min_samples) & (micros_between("ts", "last_ts") >= micros(min_length))
-    return runs.where(is_long & (F.col("value") != 0)).selectExpr(
-        *SERIES, "ts as run_start", "last_ts as run_end", "n_samples", "value as value_num"
-    )
+    runs = value_runs(analog, wanted=is_long & (F.col("value") != 0))
+    return runs.selectExpr(*SERIES, "ts as run_start", "last_ts as run_end", "n_samples", "value as value_num")
 
 
 def state_episodes(samples: DataFrame, catalog: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -110,7 +112,9 @@ def state_episodes(samples: DataFrame, catalog: DataFrame, start: datetime, end:
         F.col("value").alias("state_name"),
     )
     duration = micros_between("episode_start", "episode_end") / micros(SECOND)
-    return episodes.where("state_name is not null and episode_start < episode_end").withColumn("duration_seconds", duration)
+    return episodes.where("state_name is not null and episode_start < episode_end").withColumn(
+        "duration_seconds", duration
+    )
 
 
 def energy_counter_deltas(signal: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -42,14 +42,23 @@ def plant_energy_balance(
 
 
 def inverter_peer_fit(
-    channels: DataFrame, catalog: DataFrame, signal: DataFrame, hours: Grid, min_meter_kw: float = 10.05, min_hours: int = 12
+    channels: DataFrame,
+    catalog: DataFrame,
+    signal: DataFrame,
+    hours: Grid,
+    min_meter_kw: float = 10.05,
+    min_hours: int = 12,
 ) -> DataFrame:
     """The least-squares line of each inverter's power on its plant's meter, over the hours of production."""
     first_meter = F.min(F.when(F.col("cell_pos") == METER_POWER, F.col("tag_order")))
     powers = with_group_values(_power_channels(channels), ["plant_name"], meter_order=first_meter)
-    compared = materialize(with_points(powers.where(f"cell_pos = {INVERTER_POWER} or tag_order = meter_order"), catalog))
+    compared = materialize(
+        with_points(powers.where(f"cell_pos = {INVERTER_POWER} or tag_order = meter_order"), catalog)
+    )
     hourly = materialize(
-        time_weighted_per_channel(signal, compared, hours).select("plant_name", "tag_name", "cell_pos", "bucket_ts", "avg_value")
+        time_weighted_per_channel(signal, compared, hours).select(
+            "plant_name", "tag_name", "cell_pos", "bucket_ts", "avg_value"
+        )
     )
     meters = hourly.where((F.col("cell_pos") == METER_POWER) & (F.col("avg_value") > min_meter_kw))
     examples = (
@@ -67,16 +76,22 @@ def inverter_peer_fit(
     return fits.where((F.col("n_hours") >= min_hours) & (F.col("meter_span") > 1)).drop("meter_span")
 
 
-def stuck_trackers(channels: DataFrame, catalog: DataFrame, signal: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def stuck_trackers(
+    channels: DataFrame, catalog: DataFrame, signal: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """Each tracker's daily movement, flagged where it is less than half of its plant's median."""
     plant_day = ["plant_name", "sample_day"]
     movement = materialize(
         time_weighted_per_channel(signal, _trackers(channels, catalog), Grid(start, end, DAY)).select(
-            "plant_name", "tag_name", utc_date("bucket_ts").alias("sample_day"), F.col("std_value").alias("position_std")
+            "plant_name", "tag_name", utc_date("bucket_ts").alias("sample_day"), F.col("std_value").alias(
+                "position_std"
+            )
         )
     )
     # The median comes from ranks, because the median aggregate would hold a whole plant in memory.
-    ranked = with_group_values(number_rows(movement, plant_day, ["position_std"], "place"), plant_day, size=F.count("*"))
+    ranked = with_group_values(
+        number_rows(movement, plant_day, ["position_std"], "place"), plant_day, size=F.count("*")
+    )
     median = F.expr("avg(if(2 * place between size and size + 2, position_std, null))")
     return with_group_values(ranked, plant_day, plant_median_std=median).selectExpr(
         *movement.columns, "plant_median_std", "position_std < plant_median_std / 2 as is_stuck"

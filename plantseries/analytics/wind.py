@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import DAY, HOUR, micros, utc_date
-from plantseries.operators.catalog import signal_of_points, with_points
+from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.channels import first_per_position
 from plantseries.operators.grid import Grid
 from plantseries.operators.layout import pivot_wide
-from plantseries.operators.signals import held_pieces, overlay, trim
+from plantseries.operators.signals import held_pieces, overlay
 from plantseries.operators.summaries import time_weighted_per_channel
-from plantseries.schemas import SERIES
 from plantseries.storage.scratch import materialize
 
 TURBINE = ("plant_name", "asset_name")
@@ -43,11 +42,13 @@ def turbine_availability(
 ) -> DataFrame:
     """Per turbine and day with a known state: hours known and running, availability, and energy while running."""
     measured = _turbine_channels(channels, catalog, STATE, POWER)
-    samples = signal_of_points(trim(signal, SERIES, start, end), measured, [*TURBINE, "cell_pos"])
+    days, role = Grid(start, end, DAY), [*TURBINE, "cell_pos"]
+    inside = signal_of_points(signal.where(days.contains("ts")), measured, role)
+    samples = inside.unionByName(carried_into_points(signal, measured, start, role))
     both = overlay(samples, TURBINE, {"state": F.col("cell_pos") == STATE, "power": F.col("cell_pos") == POWER})
     hour = micros(HOUR)
     return (
-        held_pieces(both, TURBINE, Grid(start, end, DAY))
+        held_pieces(both, TURBINE, days)
         .where("state is not null")
         .groupBy(*TURBINE, utc_date("bucket_ts").alias("sample_day"))
         .agg(
@@ -61,8 +62,9 @@ def turbine_availability(
 
 def running_examples(measurements: DataFrame) -> DataFrame:
     """The rows of ``turbine_measurements`` in which the turbine ran throughout and its readings are plausible."""
-    is_example = f"abs(state_avg - {RUNNING}) <= 0.001 and wind_speed_avg between 0 and 40 and power_avg between -100 and 10000"
-    return measurements.where(is_example).select(*TURBINE, "bucket_ts", "wind_speed_avg", "power_avg")
+    running = measurements.where(F.abs(F.col("state_avg") - RUNNING) <= 0.001)
+    plausible = running.where("wind_speed_avg between 0 and 40 and power_avg between -100 and 10000")
+    return plausible.select(*TURBINE, "bucket_ts", "wind_speed_avg", "power_avg")
 
 
 def fit_power_curves(examples: DataFrame, min_examples: int = 24) -> DataFrame:
@@ -71,7 +73,9 @@ def fit_power_curves(examples: DataFrame, min_examples: int = 24) -> DataFrame:
     Medians keep spikes that were flagged good from bending the curve.
     """
     bins = examples.groupBy(*TURBINE, F.floor("wind_speed_avg")).agg(
-        F.count("*").alias("n_examples"), F.median("wind_speed_avg").alias("speed"), F.median("power_avg").alias("power")
+        F.count("*").alias("n_examples"), F.median(
+            "wind_speed_avg"
+        ).alias("speed"), F.median("power_avg").alias("power")
     )
     curves = bins.groupBy(*TURBINE).agg(
         F.sum("n_examples").alias("n_train"), F.sort_array(F.collect_list(F.struct("speed", "power"))).alias("knots")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions import names
 from plantseries.functions.text import or_empty
+from plantseries.operators.joins import join_lookup
+from plantseries.operators.signals import nearest_outside
 from plantseries.schemas import SERIES
 
 # The historian's point types, by the kind of value they hold.
@@ -66,22 +69,28 @@ def missing_tags(channels: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def samples_of(samples: DataFrame, points: DataFrame) -> DataFrame:
     """The samples of some catalog points, matched by exact name."""
-    return samples.join(points.select(*SERIES), list(SERIES), "left_semi")
+    return join_lookup(samples, points.select(*SERIES), SERIES, "left_semi")
 
 
 def signal_of_points(signal: DataFrame, located: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """The part of a signal that rows of ``with_points`` read, keyed by ``point_id`` and ``extra_keys``.
 
-    A point that many channels share is read once, and the long names are left behind before any shuffle.
+    A point that many channels share is read once, and the long names are left behind.
     """
-    points = located.select("server_name", F.col("point_name").alias("tag_name"), "point_id", *extra_keys).distinct()
-    return signal.join(points, list(SERIES)).drop(*SERIES)
+    return join_lookup(signal, _series_read_by(located, extra_keys), SERIES).drop(*SERIES)
+
+
+def carried_into_points(
+    signal: DataFrame, located: DataFrame, start: datetime, extra_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each point's last sample before ``start``, keyed like ``signal_of_points``. History never enters the join."""
+    return nearest_outside(signal, SERIES, start).join(_series_read_by(located, extra_keys), list(SERIES)).drop(*SERIES)
 
 
 def with_continuity(signal: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``is_continuous``, which is false for state series: a value between two state codes means nothing."""
     states = catalog.where(F.col("point_type") == STATE_TYPE).select(*SERIES, F.lit(True).alias("_is_state")).distinct()
-    flagged = signal.join(states, list(SERIES), "left")
+    flagged = join_lookup(signal, states, SERIES, "left")
     return flagged.withColumn("is_continuous", F.isnull("_is_state")).drop("_is_state")
 
 
@@ -131,9 +140,10 @@ def search_tags(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     handles = F.array_union(fragments, F.array(F.concat(F.lit("*"), "server_name"), F.lit("*")))
     points = catalog.select("point_id", *SERIES, F.lower("tag_name").alias("name"))
     return (
-        points.withColumn("handle", F.explode(handles))
-        .join(wanted, "handle")
-        .where("server in ('', server_name) and startswith(name, prefix) and contains(name, text) and name like pattern")
+        join_lookup(points.withColumn("handle", F.explode(handles)), wanted, ["handle"], split_by=["point_id"])
+        .where(
+            "server in ('', server_name) and startswith(name, prefix) and contains(name, text) and name like pattern"
+        )
         .select("search_id", "point_id", *SERIES)
     )
 
@@ -143,8 +153,10 @@ def tag_paths(found: DataFrame) -> DataFrame:
     spans = found.groupBy("search_id").agg(F.expr("min(server_name) != max(server_name) as spans_servers"))
     path = names.qualified_path(*SERIES)
     shown = F.when(F.col("spans_servers"), names.server_prefixed(*SERIES)).otherwise(F.col("tag_name"))
-    return found.join(spans, "search_id").select(
-        "search_id", "point_id", path.alias("full_path"), names.leaf_name(path).alias("leaf_name"), shown.alias("display_name")
+    return join_lookup(found, spans, ["search_id"], split_by=["point_id"]).select(
+        "search_id", "point_id", path.alias("full_path"), names.leaf_name(path).alias("leaf_name"), shown.alias(
+            "display_name"
+        )
     )
 
 
@@ -172,3 +184,7 @@ def combine_tag_sets(listed: DataFrame, added: DataFrame, removed: DataFrame) ->
             "n_removed = 0 as in_set",
         )
     )
+
+
+def _series_read_by(located: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
+    return located.select("server_name", F.col("point_name").alias("tag_name"), "point_id", *extra_keys).distinct()

@@ -79,7 +79,9 @@ def classify_roles(tags: DataFrame) -> DataFrame:
     role = F.when(is_plant_cell, "plant").when(_is_wind() & (F.col("cell_pos") == 0), "state").otherwise("measure")
     return (
         tags.where(is_plant_cell == F.col("tag_name").eqNullSafe(F.col("plant_tag")))
-        .withColumns({"tag_role": role, "asset_name": F.when(is_plant_cell, PLANT_LEVEL).otherwise(F.col("asset_name"))})
+        .withColumns(
+            {"tag_role": role, "asset_name": F.when(is_plant_cell, PLANT_LEVEL).otherwise(F.col("asset_name"))}
+        )
         .drop("plant_tag")
     )
 

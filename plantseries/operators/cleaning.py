@@ -9,6 +9,7 @@ from plantseries.functions.numbers import finite, to_number
 from plantseries.functions.times import parse_ledger_time
 from plantseries.operators.catalog import FLOAT_TYPES, INTEGER_TYPES, TEXT_TYPES, TIME_TYPES
 from plantseries.operators.groups import first_per_key
+from plantseries.operators.joins import join_lookup
 from plantseries.schemas import SERIES
 
 
@@ -30,7 +31,9 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
 def apply_quality(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Put each good sample of a known point into the value column of the point's type."""
     points = first_per_key(catalog.select(*SERIES, "point_id", "point_type"), SERIES, "point_id")
-    readings = samples.join(points, list(SERIES)).select("sample_id", "point_type", "is_good", "value_num", "value_text")
+    readings = join_lookup(samples, points, SERIES).select(
+        "sample_id", "point_type", "is_good", "value_num", "value_text"
+    )
     number = F.col("value_num")
     fits_64_bits = (number >= -(2.0**63)) & (number < 2.0**63)
     typed = {

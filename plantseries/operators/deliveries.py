@@ -19,7 +19,9 @@ def file_outcomes(staged_files: DataFrame, receipts: DataFrame) -> DataFrame:
         F.count_distinct("receipt_id").alias("n_attempts"),
         F.expr("min(if(delivered, attempted_at, null)) as delivered_at"),
     )
-    outcome = F.when(F.isnotnull("delivered_at"), "delivered").when(F.isnull("n_attempts"), "untried").otherwise("failed")
+    outcome = (
+        F.when(F.isnotnull("delivered_at"), "delivered").when(F.isnull("n_attempts"), "untried").otherwise("failed")
+    )
     matched = staged_files.join(attempts, "file_id", "left")
     return matched.withColumns({"outcome": outcome, "n_attempts": F.zeroifnull("n_attempts")})
 
@@ -66,7 +68,6 @@ def delivery_gaps(
         spans.withColumn("gap_start", F.max("span_end").over(earlier))
         .where("gap_start < window_start")
         .join(ledger, list(LEDGER_KEY), "left")
-        .selectExpr(
-            *LEDGER_KEY, "gap_start", "window_start as gap_end", "nvl(last_upload_ts >= gap_start, false) as behind_mark"
-        )
+        .withColumn("behind_mark", F.expr("nvl(last_upload_ts >= gap_start, false)"))
+        .selectExpr(*LEDGER_KEY, "gap_start", "window_start as gap_end", "behind_mark")
     )

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantseries.operators.joins import join_lookup
 from plantseries.session import is_small, shuffle_partitions
 from plantseries.storage.scratch import materialize
 
@@ -24,8 +25,10 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     if is_small(rows):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+    rows = materialize(rows)
     per_group = rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-    return rows.drop(*aggregates).join(per_group, list(keys))
+    members = rows.drop(*aggregates)
+    return join_lookup(members, per_group, keys, split_by=members.columns)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -49,7 +52,7 @@ def fill_down(
     """
     if block is None and not is_small(rows):
         return fill_down(_in_range_blocks(rows, keys, [order]), keys, order, columns, _BLOCK).drop(_BLOCK)
-    scope = [*keys, block] if block else list(keys)
+    scope = [block, *keys] if block else list(keys)
     so_far = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
     if block is None:
@@ -71,8 +74,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     """Keep each key's lowest row in ``order``. Rows are reduced before the shuffle, so a key may be hot."""
     others = [name for name in rows.columns if name not in keys]
     first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    # Spark sorts for this aggregate, and a leading hash lets it compare prefixes instead of long names.
-    return rows.groupBy(F.xxhash64(*keys), *keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
+    return rows.groupBy(*hash_first(keys)).agg(first).select(*keys, "_first.*").select(*rows.columns)
+
+
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping keys led by their hash. Where Spark sorts to group, it can then compare prefixes, not long names."""
+    return [F.xxhash64(*keys), *keys]
 
 
 def descending(number: Column | str) -> Column:

@@ -35,7 +35,9 @@ def split_new_tags(channels: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every listed or recorded tag with its ``tag_status``: new, existing or retired."""
     listed = channels.select(*LEDGER_KEY).distinct().withColumn("is_listed", F.lit(True))
     status = F.when(F.isnull("is_listed"), "retired").when(F.isnull("last_upload_ts"), "new").otherwise("existing")
-    return listed.join(ledger, list(LEDGER_KEY), "full").select(*LEDGER_KEY, status.alias("tag_status"), "last_upload_ts")
+    return listed.join(ledger, list(LEDGER_KEY), "full").select(
+        *LEDGER_KEY, status.alias("tag_status"), "last_upload_ts"
+    )
 
 
 def file_offers(staged_files: DataFrame) -> DataFrame:
@@ -83,7 +85,9 @@ def commit_deliveries(ledger: DataFrame, offers: DataFrame, receipts: DataFrame)
         return f"nvl({ts} > previous_ts, {ts} is not null)"
 
     blocks = f"{is_beyond_mark('staged_ts')} and not {is_beyond_mark('delivered_ts')}"
-    blocked = windows.withColumn("blocked_at", F.expr(f"min(if({blocks}, window_start, null))").over(Window.partitionBy(*key)))
+    blocked = windows.withColumn(
+        "blocked_at", F.expr(f"min(if({blocks}, window_start, null))").over(Window.partitionBy(*key))
+    )
     reached = "max(if(window_start >= blocked_at, null, delivered_ts))"
     return (
         blocked.groupBy(*key, "previous_ts", "blocked_at")

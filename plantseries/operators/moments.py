@@ -43,18 +43,22 @@ class Piece:
         return cls(f"nvl2({level}, {weight}, 0L)", level, level, level, level, zero, zero)
 
     @classmethod
-    def ramp(cls, value: str, weight: str, first_rise: str, last_rise: str) -> Piece:
-        """A straight line from ``value + first_rise`` to ``value + last_rise``."""
-        flat = cls.level(value, weight)
-        offset = f"({flat.offset} + ({first_rise} + {last_rise}) / 2)"
+    def ramp(cls, source: str, target: str, weight: str, since: str, until: str) -> Piece:
+        """The line from the value ``source`` to ``target``, between the shares ``since`` and ``until`` of the way."""
+        flat = cls.level(source, weight)
+        rise = f"({target} - {flat.anchor})"
+        first = f"{flat.anchor} + {rise} * {since}"
+        # Measured back from the target, so that a line that gets there ends on exactly its value.
+        last = f"{target} - {rise} * (1 - {until})"
+        offset = f"({rise} * ({since} + {until}) / 2)"
         return cls(
             weight=flat.weight,
-            mean=f"({flat.mean} + {offset})",
-            low=f"({flat.low} + least({first_rise}, {last_rise}))",
-            high=f"({flat.high} + greatest({first_rise}, {last_rise}))",
+            mean=f"({flat.anchor} + {offset})",
+            low=f"least({first}, {last})",
+            high=f"greatest({first}, {last})",
             anchor=flat.anchor,
             offset=offset,
-            variance=f"({flat.variance} + pow({last_rise} - {first_rise}, 2) / 12)",
+            variance=f"(pow({rise} * ({until} - {since}), 2) / 12)",
         )
 
     @classmethod

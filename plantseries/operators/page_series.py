@@ -99,7 +99,7 @@ def follow_page_chains(screened: DataFrame) -> DataFrame:
             "page_id as node",
             "target",
             "sent_token is null as is_start",
-            "case when continuation is null then 'complete' when target is null then 'broken' else 'loop' end as ending",
+            "if(continuation is null, 'complete', if(target is null, 'broken', 'loop')) as ending",
         )
     )
     walked = walk_from_start(links, ["request_id"]).join(links, ["request_id", "node"])
@@ -119,4 +119,6 @@ def _with_named_aggregate(points: DataFrame) -> DataFrame:
 
 
 def _first_points(points: DataFrame) -> DataFrame:
-    return first_per_key(points.select(*POINT_KEY, *_PAGE_ORDER, "point_value"), POINT_KEY, *_PAGE_ORDER).drop(*_PAGE_ORDER)
+    return first_per_key(points.select(*POINT_KEY, *_PAGE_ORDER, "point_value"), POINT_KEY, *_PAGE_ORDER).drop(
+        *_PAGE_ORDER
+    )

@@ -34,7 +34,9 @@ def resume_points(channels: DataFrame, ledger: DataFrame, profiles: Mapping[str,
     marked = channels.join(ledger.select(*LEDGER_KEY, "last_upload_ts"), list(LEDGER_KEY), "left")
     resumed = marked.withColumn("own_start", shift("last_upload_ts", _interval(profiles)))
     grouped = with_group_values(resumed, ASSET, frontier=F.max("own_start"))
-    frontier = per_profile(profiles, lambda profile: F.col("own_start" if profile.resume == Resume.PER_TAG else "frontier"))
+    frontier = per_profile(
+        profiles, lambda profile: F.col("own_start" if profile.resume == Resume.PER_TAG else "frontier")
+    )
     return grouped.withColumns({"own_start": F.coalesce("own_start", "cod"), "frontier": F.coalesce(frontier, "cod")})
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
 from plantseries.functions.times import floor_div, floor_timestamp, instant, micros, micros_between, shift
+from plantseries.operators.catalog import samples_of
 from plantseries.operators.grid import Grid
-from plantseries.operators.groups import descending, first_per_key
+from plantseries.operators.groups import descending, first_per_key, hash_first
 from plantseries.operators.signals import (
     SLICE,
     by_series,
@@ -25,7 +26,7 @@ from plantseries.operators.signals import (
     within_slice,
 )
 from plantseries.schemas import SERIES
-from plantseries.session import is_small, slice_length, spread
+from plantseries.session import slice_length, spread
 
 
 class Boundary(StrEnum):
@@ -38,14 +39,10 @@ class Boundary(StrEnum):
 
 def scan_samples(samples: DataFrame, tags: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Every distinct sample of a tag set in ``[start, end)``, bad and superseded ones included."""
-    return (
-        samples.where(Grid.single(start, end).contains("ts"))
-        .select("sample_id", *SERIES, "ts", finite(F.col("value_num")).alias("value_num"), "is_good")
-        .join(tags.select(*SERIES), list(SERIES), "left_semi")
-        .repartition("sample_id")
-        .distinct()
-        .select("sample_id", *SERIES, "ts", "value_num", "is_good")
-    )
+    wanted = samples_of(samples.where(Grid.single(start, end).contains("ts")), tags)
+    return wanted.select(
+        "sample_id", *SERIES, "ts", finite(F.col("value_num")).alias("value_num"), "is_good"
+    ).distinct()
 
 
 def latest_samples(samples: DataFrame) -> DataFrame:
@@ -69,11 +66,15 @@ def filter_values(signal: DataFrame, condition: Column, keep_filtered: bool = Fa
     in which nothing passes is left out either way.
     """
     passes = F.coalesce(F.isnotnull("value") & condition, F.lit(False))
-    flagged = in_time_order(signal).select(
-        *SERIES, "ts", F.when(passes, F.col("value")).alias("value"), (~passes).alias("is_filtered")
-    )
-    passing = flagged.where("not is_filtered")
-    return flagged.join(passing.select(*SERIES).distinct(), list(SERIES), "left_semi") if keep_filtered else passing
+    flagged = in_time_order(signal).withColumns({"value": F.when(passes, F.col("value")), "is_filtered": ~passes})
+    if keep_filtered:
+        # Each series' verdict is handed back slice by slice, so the samples stay where they are.
+        slices = flagged.groupBy(SLICE, *SERIES).agg(F.bool_and("is_filtered").alias("is_dropped"))
+        verdicts = slices.withColumn("is_dropped", F.bool_and("is_dropped").over(by_series(SERIES)))
+        kept = flagged.join(verdicts.where("not is_dropped"), [SLICE, *SERIES], "left_semi")
+    else:
+        kept = flagged.where("not is_filtered")
+    return kept.select(*SERIES, "ts", "value", "is_filtered")
 
 
 def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None) -> DataFrame:
@@ -87,19 +88,18 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
     n_points = micros(grid.end - grid.start) // width
     next_point = -floor_div(micros_between("ts", instant(grid.start)), width)
     keys = [*SERIES, *([linear] if linear else [])]
-    edges = signal.groupBy(*keys, F.least(F.greatest(next_point, F.lit(0)), F.lit(n_points)).alias("point")).agg(
-        F.min("ts").alias("first_ts"),
-        earliest("value").alias("first_value"),
-        F.max("ts").alias("last_ts"),
-        latest("value").alias("last_value"),
+    sample = F.struct("ts", "value")
+    edges = (
+        signal.withColumn("point", F.least(F.greatest(next_point, F.lit(0)), F.lit(n_points)))
+        .groupBy(*hash_first([*keys, "point"]))
+        .agg(earliest(sample).alias("first"), latest(sample).alias("last"))
     )
     order = by_series(keys).orderBy("point")
     reach = spread(edges, *keys).withColumns(
         {
             "from_point": F.when(F.row_number().over(order) == 1, 0).otherwise(F.col("point")),
             "to_point": F.lead("point", default=n_points).over(order) - 1,
-            "next_ts": F.lead("first_ts").over(order),
-            "next_value": F.lead("first_value").over(order),
+            "next": F.lead("first").over(order),
         }
     )
     points = (
@@ -107,16 +107,16 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
         .selectExpr("*", "explode(sequence(from_point, to_point)) as grid_point")
         .withColumn("grid_ts", shift(instant(grid.start), F.col("grid_point") * width))
     )
-    value = F.col("last_value")
+    value = F.col("last.value")
     if linear:
-        share = F.try_divide(micros_between("last_ts", "grid_ts"), micros_between("last_ts", "next_ts"))
-        value = F.coalesce(F.when(F.col(linear), value + (F.col("next_value") - value) * share), value)
+        share = F.try_divide(micros_between("last.ts", "grid_ts"), micros_between("last.ts", "next.ts"))
+        value = F.coalesce(F.when(F.col(linear), value + (F.col("next.value") - value) * share), value)
     has_sample = F.col("grid_point") >= F.col("point")
     return points.select(
         *SERIES,
         "grid_ts",
         F.when(has_sample, value).alias("value"),
-        F.when(has_sample, F.col("last_ts")).alias("sample_ts"),
+        F.when(has_sample, F.col("last.ts")).alias("sample_ts"),
     )
 
 
@@ -134,7 +134,9 @@ def recorded_values(
     """
 
     def labelled(rows: DataFrame, boundary: Column, is_computed: Column | bool = False) -> DataFrame:
-        return rows.select(boundary.alias("boundary_type"), *SERIES, "ts", "value", F.lit(is_computed).alias("is_computed"))
+        return rows.select(
+            boundary.alias("boundary_type"), *SERIES, "ts", "value", F.lit(is_computed).alias("is_computed")
+        )
 
     inside = in_time_order(signal.where(Grid.single(start, end).contains("ts")))
     result = labelled(inside, F.explode(F.lit([Boundary(boundary).value for boundary in boundaries])))
@@ -143,8 +145,12 @@ def recorded_values(
     if Boundary.INTERPOLATED in boundaries:
         both_edges = Grid(start, end + (end - start), end - start)
         edges = interpolated_values(signal, both_edges, linear).withColumnRenamed("grid_ts", "ts")
-        not_inside_already = edges.where(F.col("sample_ts").isNotNull() & (F.expr("sample_ts < ts") | (F.col("ts") == instant(end))))
-        result = result.union(labelled(not_inside_already, F.lit(Boundary.INTERPOLATED.value), F.expr("sample_ts < ts")))
+        not_inside_already = edges.where(
+            F.col("sample_ts").isNotNull() & (F.expr("sample_ts < ts") | (F.col("ts") == instant(end)))
+        )
+        result = result.union(
+            labelled(not_inside_already, F.lit(Boundary.INTERPOLATED.value), F.expr("sample_ts < ts"))
+        )
     return result
 
 
@@ -158,47 +164,29 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     mode = F.coalesce("retrieval_mode", F.lit("at_or_before"))
     # Where a probe sorts relative to a sample of the same time, whose place is 0.
     place = F.when(mode.isin("before", "at_or_after"), -1).when(mode.isin("at_or_before", "after", "exact"), 1)
-    asked = probes.select("probe_id", *SERIES, F.col("probe_ts").alias("ts"), mode.alias("mode"), place.alias("place"))
+    slice_start = floor_timestamp("ts", slice_length(samples.sparkSession)).alias(SLICE)
+    asked = probes.withColumnRenamed("probe_ts", "ts").select(
+        "*", slice_start, mode.alias("mode"), place.alias("place")
+    )
     is_answerable = F.expr("server_name is not null and tag_name is not null and ts is not null and place is not null")
-    if is_small(probes):
-        samples = samples.join(F.broadcast(probes.select(*SERIES)), list(SERIES), "left_semi")
+    answerable = asked.where(is_answerable)
     sample = F.struct(
-        "sample_id", F.col("ts").alias("sample_ts"), usable_value().alias("value_num"), usable_text().alias("value_text")
-    )
-    recorded = samples.select(*SERIES, "ts", F.lit(0).alias("place"), sample.alias("sample"))
-
-    local = within_slice(SERIES).orderBy("ts", "place", "sample_id")
-    merged = (
-        recorded.unionByName(asked.where(is_answerable), allowMissingColumns=True)
-        .withColumn(SLICE, floor_timestamp("ts", slice_length(samples.sparkSession)))
-        .repartition(SLICE, *SERIES)
-        .withColumn("sample_id", F.col("sample.sample_id"))
-        .withColumn("is_superseded", F.lag("sample.sample_ts").over(local) == F.col("sample.sample_ts"))
-        .where("is_superseded is not true")
-    )
-    in_slice = merged.select(
-        "*",
-        F.expr("lag(sample) ignore nulls").over(local).alias("earlier"),
-        F.expr("lead(sample) ignore nulls").over(local).alias("later"),
-    ).where("probe_id is not null")
-
-    slices = by_series(SERIES).orderBy(SLICE)
-    beyond_slice = (
-        merged.groupBy(SLICE, *SERIES)
-        .agg(
-            F.expr("min_by(sample, sample.sample_ts) as opening"),
-            F.expr("max_by(sample, sample.sample_ts) as closing"),
-            F.expr("count(probe_id, mode) as n_probes"),
+        "sample_id", F.col("ts").alias("sample_ts"), usable_value().alias("value_num"), usable_text().alias(
+            "value_text"
         )
-        .withColumn("before_slice", F.expr("lag(closing) ignore nulls").over(slices))
-        .withColumn("after_slice", F.expr("lead(opening) ignore nulls").over(slices))
-        .where("n_probes > 0")
     )
+    recorded = samples.select(*SERIES, "ts", "sample_id", slice_start, F.lit(0).alias("place"), sample.alias("sample"))
+
     found = """
         case when mode in ('at_or_before', 'before') then nvl(earlier, before_slice)
              when mode in ('at_or_after', 'after') then nvl(later, after_slice)
              when earlier.sample_ts = ts then earlier end as found"""
-    answers = in_slice.join(beyond_slice, [SLICE, *SERIES]).selectExpr("probe_id", found).select("probe_id", "found.*")
+    answers = (
+        _neighbours_in_slice(recorded, answerable)
+        .join(_neighbours_of_slice(recorded, answerable), [SLICE, *SERIES])
+        .selectExpr("probe_id", found)
+        .select("probe_id", "found.*")
+    )
     return answers.unionByName(asked.where(~is_answerable).select("probe_id"), allowMissingColumns=True)
 
 
@@ -213,9 +201,51 @@ def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int)
     orders = {"first": "ts", "last": "-unix_micros(ts)", "min": "struct(value, ts)", "max": "struct(-value, ts)"}
     picks = (
         usable.withColumn("pixel_no", pixel)
-        .groupBy(F.xxhash64(*SERIES, "pixel_no"), *SERIES, "pixel_no")
+        .groupBy(*hash_first([*SERIES, "pixel_no"]))
         .agg(*[F.expr(f"min_by(struct(ts, value), {order}) as {reason}_pick") for reason, order in orders.items()])
     )
     picked = picks.select("*", F.inline(F.array_distinct(F.array(*[f"{reason}_pick" for reason in orders]))))
     flags = [f"ts = {reason}_pick.ts as is_{reason}" for reason in orders]
     return picked.selectExpr(*SERIES, "ts", "pixel_no", "value", *flags)
+
+
+def _neighbours_in_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each probe with the ``earlier`` and the ``later`` sample next to it in its own time slice."""
+    scope = [SLICE, *SERIES]
+    order = within_slice(SERIES).orderBy("ts", "place", "sample_id")
+    return (
+        recorded.join(probes.select(scope).distinct(), scope, "left_semi")
+        .unionByName(probes, allowMissingColumns=True)
+        .repartition(*scope)
+        .withColumn("is_superseded", F.lag("sample.sample_ts").over(order) == F.col("sample.sample_ts"))
+        .where("is_superseded is not true")
+        .withColumns(
+            {
+                "earlier": F.expr("lag(sample) ignore nulls").over(order),
+                "later": F.expr("lead(sample) ignore nulls").over(order),
+            }
+        )
+        .where("probe_id is not null")
+    )
+
+
+def _neighbours_of_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each slice that holds a probe, with the series' last sample before it and its first sample after it."""
+    scope = [SLICE, *SERIES]
+    edges = recorded.groupBy(*hash_first(scope)).agg(earliest("sample").alias("first"), latest("sample").alias("last"))
+    probed = probes.select(scope).distinct()
+    slices = edges.select(*scope, "first", "last").unionByName(probed, allowMissingColumns=True)
+    # A probed slice's own edges sort directly before it, so the preceding sample is one or two steps back.
+    order = by_series(SERIES).orderBy(SLICE, "is_probed")
+    return (
+        slices.withColumn("is_probed", F.isnull("first"))
+        .withColumns(
+            {
+                "one_back": F.expr("lag(last) ignore nulls").over(order),
+                "two_back": F.expr("lag(last, 2) ignore nulls").over(order),
+                "after_slice": F.expr("lead(first) ignore nulls").over(order),
+            }
+        )
+        .where("is_probed")
+        .selectExpr(*scope, f"if(one_back.sample_ts < {SLICE}, one_back, two_back) as before_slice", "after_slice")
+    )

@@ -41,19 +41,25 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], i
     return copies.withColumns({"ts": ts, "is_filled": is_filled}).select(*rows.columns, "is_filled")
 
 
-def value_runs(signal: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def value_runs(signal: DataFrame, keys: Sequence[str] = SERIES, wanted: Column | None = None) -> DataFrame:
     """Maximal stretches of consecutive samples with one ``value``, which may be of any type or null.
 
     A run has its first time ``ts``, its ``last_ts``, ``n_samples``, and ``next_ts``, the start of the
     following run. Runs are found per time slice, and those at the slices' edges are then stitched.
+    ``wanted`` filters the runs, and spares the second shuffle those that are complete inside a slice.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     singles = in_time_order(signal, keys).selectExpr(
-        SLICE, *keys, "ts", "value", "ts as last_ts", "timestamp(null) as next_ts", "1L as n_samples", "true as is_first"
+        "*", "ts as last_ts", "next_in_slice as next_ts", "1L as n_samples", "true as is_first"
     )
-    local = _merge_equal_neighbours(singles, [SLICE, *keys])
-    lanes = local.withColumn("_lane", F.expr(f"if(is_first or next_ts is null, null, {SLICE})"))
-    stitched = _merge_equal_neighbours(lanes.withColumn("_hash", F.xxhash64(*keys, "_lane")), ["_hash", *keys, "_lane"])
-    return stitched.select(*keys, "ts", "last_ts", "next_ts", "n_samples", "value")
+    lanes = (
+        _merge_equal_neighbours(singles, [SLICE, *keys])
+        .withColumn("_lane", F.expr(f"if(is_first or next_ts is null, null, {SLICE})"))
+        .where(F.isnull("_lane") | wanted)
+        .withColumn("_hash", F.xxhash64(*keys, "_lane"))
+    )
+    stitched = _merge_equal_neighbours(lanes, ["_hash", *keys, "_lane"])
+    return stitched.where(wanted).select(*keys, "ts", "last_ts", "next_ts", "n_samples", "value")
 
 
 def counter_deltas(signal: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.names import lookup
 from plantseries.functions.text import clean_cell, clean_tag, or_empty, strip
 from plantseries.functions.times import to_utc
 from plantseries.operators.groups import fill_down, first_per_key, number_rows, with_group_values
+from plantseries.operators.joins import join_lookup
 from plantseries.schemas import SHEET
 
 # Sheet names, headings and keys as they are typed in channel lists.
@@ -45,6 +46,8 @@ KNOWN_HEADINGS = {
 }
 SHEET_PROFILES = {CHANNEL_SHEET: "solar", TRACKER_SHEET: "tracker", STORAGE_SHEET: "storage"}
 
+_ASSET_HEADINGS = (TURBINE_NAME, INVERTER_NAME, INVERTER_GROUP)
+_DESCRIPTIVE_HEADINGS = (PLANT_NAME, SERVER_NAME, PLANT_START, PLANT_POWER, DC_CAPACITY, *_ASSET_HEADINGS)
 # In flat lists, the column at which tags begin. Wind tags begin at the turbine state.
 _FIRST_TAG_COLUMN = {"solar": 4, "tracker": 3, "storage": 3}
 # In the block layout, the rows above this one are titles.
@@ -82,7 +85,7 @@ def sheets_without_header(cells: DataFrame, sheet_names: Sequence[str] = tuple(K
 def promote_header(cells: DataFrame, row_no: int = 0) -> DataFrame:
     """The cells below a header row, each with the ``heading`` of its column, or null if it has none."""
     header = cells.where(F.col("row_no") == row_no).select(*SHEET, "col_no", F.col("cell_text").alias("heading"))
-    return cells.where(F.col("row_no") > row_no).join(header, [*SHEET, "col_no"], "left")
+    return _with_column_facts(cells.where(F.col("row_no") > row_no), header, "left")
 
 
 def extract_plant_blocks(cells: DataFrame) -> DataFrame:
@@ -115,8 +118,8 @@ def convert_block_channel_list(cells: DataFrame) -> DataFrame:
         .select("workbook_id", "row_no", "heading", "heading_order", clean_cell("cell_text").alias("tag_name"))
         .where("tag_name is not null")
         .join(rows.select("workbook_id", "row_no", "first_row_no"), ["workbook_id", "row_no"])
-        .join(plants, ["workbook_id", "first_row_no"])
     )
+    tags = join_lookup(tags, plants, ["workbook_id", "first_row_no"], split_by=["row_no"])
     place = ["heading_order", "row_no"]
     ordered = number_rows(first_per_key(tags, [*plant, "tag_name"], *place), plant, place, "tag_order")
     return ordered.select(*plant, "tag_name", "server_name", "cod", "heading", F.col("tag_order").cast("int"))
@@ -133,7 +136,7 @@ def block_channels(converted: DataFrame) -> DataFrame:
         "server_name",
         "cod",
         F.lit("measure").alias("tag_role"),
-        lookup("heading", {heading: place for place, heading in enumerate(SOLAR_TAG_HEADINGS)}).alias("cell_pos"),
+        _solar_position().alias("cell_pos"),
         "tag_order",
     )
 
@@ -163,55 +166,45 @@ def flat_channel_rows(cells: DataFrame, sheet_profiles: Mapping[str, str] = SHEE
     column is a wind list. Descriptive columns are never taken for tags, wherever they stand.
     """
     cells = _in_sheets(cells, *sheet_profiles)
-    profile = lookup("sheet_name", sheet_profiles)
-    body = (
-        promote_header(cells)
-        .join(_header_column(cells, TURBINE_STATE, "state_col"), list(SHEET), "left")
-        .withColumn("profile", F.when((profile == "solar") & F.isnotnull("state_col"), "wind").otherwise(profile))
-    )
-    assets = (TURBINE_NAME, INVERTER_NAME, INVERTER_GROUP)
-    is_descriptive = or_empty("heading").isin(PLANT_NAME, SERVER_NAME, PLANT_START, PLANT_POWER, DC_CAPACITY, *assets)
-    tags_begin = F.coalesce(lookup("profile", _FIRST_TAG_COLUMN), "state_col")
-    # Solar columns with a known heading keep their usual position; any others follow behind them.
-    known_position = lookup("heading", {heading: place for place, heading in enumerate(SOLAR_TAG_HEADINGS)})
-    reserved = F.when(F.col("profile") == "solar", len(SOLAR_TAG_HEADINGS)).otherwise(0)
-    other_position = F.when((F.col("col_no") >= tags_begin) & ~is_descriptive, F.col("col_no") - tags_begin + reserved)
-    first_of_heading = cells.where("row_no = 0").groupBy(*SHEET, F.col("cell_text").alias("heading"))
-    positioned = body.join(first_of_heading.agg(F.min("col_no").alias("first_col")), [*SHEET, "heading"], "left")
-    is_known = (reserved > 0) & (F.col("col_no") == F.col("first_col"))
-    position = F.coalesce(F.when(is_known, known_position), other_position)
-    rows = positioned.groupBy("workbook_id", "profile", "row_no").agg(
+    body = _with_column_facts(cells.where("row_no > 0"), _flat_columns(cells, sheet_profiles))
+    tag = F.when(F.isnotnull("cell_pos"), F.struct("cell_pos", "cell_text"))
+    rows = body.groupBy("workbook_id", "profile", "row_no").agg(
         _cell_under(PLANT_NAME).alias("plant_name"),
         _cell_under(SERVER_NAME).alias("server_name"),
         _cell_under(PLANT_START).alias("plant_start"),
-        _cell_under(*assets).alias("asset_name"),
+        _cell_under(*_ASSET_HEADINGS).alias("asset_name"),
         _cell_under(PLANT_POWER).alias("plant_power_tag"),
-        F.map_from_entries(F.collect_list(F.when(position.isNotNull(), F.struct(position, "cell_text")))).alias("tags"),
+        F.map_from_entries(F.collect_list(tag)).alias("tags"),
     )
     return rows.selectExpr(
         f"workbook_id * {_MAX_SHEET_ROWS} + row_no as row_id",
         "* except (row_no, tags)",
-        "transform(sequence(0, array_max(map_keys(tags))), position -> tags[position]) as tag_cells",
+        "transform(sequence(0, array_max(map_keys(tags))), cell_pos -> tags[cell_pos]) as tag_cells",
     )
 
 
 def wind_sheet_tags(cells: DataFrame) -> DataFrame:
     """The distinct tags per workbook and server in flat wind sheets, with the first row that lists each."""
     cells = _in_sheets(cells, CHANNEL_SHEET)
-    body = (
-        cells.where("row_no > 0")
-        .withColumn("cell_text", clean_cell("cell_text"))
-        .join(_header_column(cells, TURBINE_STATE, "state_col"), list(SHEET))
-        .join(_header_column(cells, SERVER_NAME, "server_col"), list(SHEET), "left")
+    headers = cells.where("row_no = 0").withColumnRenamed("cell_text", "heading")
+    wind_sheets = (
+        headers.groupBy("workbook_id")
+        .agg(_leftmost(TURBINE_STATE).alias("state_col"), _leftmost(SERVER_NAME).alias("server_col"))
+        .where("state_col is not null")
     )
-    rows = body.groupBy("workbook_id", "row_no").agg(
-        F.expr("max(if(col_no = server_col, cell_text, null)) as server_name"),
-        F.expr("collect_list(if(col_no >= state_col, cell_text, null)) as tags"),
+    rows = (
+        join_lookup(cells.where("row_no > 0"), wind_sheets, ["workbook_id"], split_by=["row_no"])
+        .withColumn("cell_text", clean_cell("cell_text"))
+        .groupBy("workbook_id", "row_no")
+        .agg(
+            F.expr("max(if(col_no = server_col, cell_text, null)) as server_name"),
+            F.expr("collect_list(if(col_no >= state_col, cell_text, null)) as tags"),
+        )
     )
     return (
         fill_down(rows, ["workbook_id"], "row_no", ["server_name"])
-        .select("workbook_id", "row_no", or_empty("server_name").alias("server_name"), F.explode("tags").alias("tag_name"))
-        .groupBy("workbook_id", "server_name", "tag_name")
+        .withColumn("tag_name", F.explode("tags"))
+        .groupBy("workbook_id", or_empty("server_name").alias("server_name"), "tag_name")
         .agg(F.min("row_no").alias("first_row_no"))
     )
 
@@ -220,14 +213,37 @@ def _in_sheets(cells: DataFrame, *sheet_names: str) -> DataFrame:
     return cells.where(F.col("sheet_name").isin(*sheet_names))
 
 
-def _header_column(cells: DataFrame, heading: str, name: str) -> DataFrame:
-    """Per sheet, the leftmost column that has ``heading`` in row 0."""
-    matches = cells.where((F.col("row_no") == 0) & (F.col("cell_text") == heading))
-    return matches.groupBy(*SHEET).agg(F.min("col_no").alias(name))
+def _with_column_facts(cells: DataFrame, columns: DataFrame, how: str = "inner") -> DataFrame:
+    return join_lookup(cells, columns, [*SHEET, "col_no"], how, split_by=["row_no"])
 
 
 def _below_known_headings(cells: DataFrame) -> DataFrame:
-    return cells.join(detect_header(cells), [*SHEET, "col_no"]).where("row_no > header_row_no")
+    return _with_column_facts(cells, detect_header(cells)).where("row_no > header_row_no")
+
+
+def _flat_columns(cells: DataFrame, sheet_profiles: Mapping[str, str]) -> DataFrame:
+    """Every column of the flat sheets with its ``heading``, its ``profile``, and its ``cell_pos`` if it holds tags."""
+    columns = cells.groupBy(*SHEET, "col_no").agg(F.expr("max(if(row_no = 0, cell_text, '')) as heading"))
+    # A sheet has at most 16,384 columns, so plain windows will do.
+    state_col = _leftmost(TURBINE_STATE).over(Window.partitionBy(*SHEET))
+    is_leftmost = F.col("col_no") == F.min("col_no").over(Window.partitionBy(*SHEET, "heading"))
+    by_name = lookup("sheet_name", sheet_profiles)
+    profile = F.when((by_name == "solar") & state_col.isNotNull(), "wind").otherwise(by_name)
+    place = F.col("col_no") - F.coalesce(lookup(profile, _FIRST_TAG_COLUMN), state_col)
+    tag_place = F.when((place >= 0) & ~F.col("heading").isin(*_DESCRIPTIVE_HEADINGS), place)
+    # Solar columns with a known heading keep their usual position, and any others follow behind them.
+    solar_place = F.coalesce(F.when(is_leftmost, _solar_position()), tag_place + len(SOLAR_TAG_HEADINGS))
+    cell_pos = F.when(profile == "solar", solar_place).otherwise(tag_place)
+    return columns.withColumns({"profile": profile, "cell_pos": cell_pos})
+
+
+def _solar_position() -> Column:
+    return lookup("heading", {heading: place for place, heading in enumerate(SOLAR_TAG_HEADINGS)})
+
+
+def _leftmost(heading: str) -> Column:
+    """Aggregate over a sheet's headings: the leftmost column that has ``heading``."""
+    return F.min(F.when(F.col("heading") == heading, F.col("col_no")))
 
 
 def _cell_under(*headings: str) -> Column:

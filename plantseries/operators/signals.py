@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.numbers import finite
 from plantseries.functions.times import floor_timestamp, instant, micros
 from plantseries.operators.grid import Grid
-from plantseries.operators.groups import fill_down
+from plantseries.operators.groups import descending, fill_down, hash_first
 from plantseries.schemas import SERIES
 from plantseries.session import slice_length
 
@@ -43,8 +43,8 @@ def to_signal(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def by_series(keys: Sequence[str]) -> WindowSpec:
-    """A window partitioned by ``keys``. The leading hash lets the sort compare prefixes, not long names."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    """A window over whole series, for rows that are already reduced to one per slice or bucket."""
+    return Window.partitionBy(*hash_first(keys))
 
 
 def within_slice(keys: Sequence[str]) -> WindowSpec:
@@ -62,10 +62,7 @@ def in_time_order(
 
     Each row gains its ``slice_start`` and ``next_in_slice``, the time of the slice's following row.
     """
-    if slice_start is None:
-        slice_start = floor_timestamp("ts", slice_length(rows.sparkSession))
-    # Stated explicitly: after a join on the series, Spark would be content with one partition per series.
-    sliced = rows.withColumn(SLICE, slice_start).repartition(SLICE, *keys)
+    sliced = _by_slice(rows, keys, slice_start)
     # The row that counts sorts last among those of its time, so it alone is followed by another time.
     following = F.lead("ts").over(within_slice(keys).orderBy("ts", *map(F.desc, precedence)))
     return sliced.withColumn("next_in_slice", following).where("next_in_slice is distinct from ts")
@@ -87,14 +84,14 @@ def with_next(ordered: DataFrame, keys: Sequence[str], columns: Sequence[str] =
     )
 
 
-def earliest(column: Column | str) -> Column:
-    """Aggregate: the column of a group's first counting sample."""
-    return F.min_by(column, _rank(F.unix_micros("ts")))
+def earliest(payload: Column | str) -> Column:
+    """Aggregate: the payload of a group's first counting sample."""
+    return F.min_by(payload, F.struct("ts", "sample_id"))
 
 
-def latest(column: Column | str) -> Column:
-    """Aggregate: the column of a group's last counting sample."""
-    return F.min_by(column, _rank(-F.unix_micros("ts")))
+def latest(payload: Column | str) -> Column:
+    """Aggregate: the payload of a group's last counting sample."""
+    return F.max_by(payload, F.struct("ts", descending("sample_id")))
 
 
 def nearest_outside(
@@ -107,8 +104,10 @@ def nearest_outside(
     is_before = F.col("ts") < instant(start)
     outside = signal.where(is_before if end is None else is_before | (F.col("ts") >= instant(end)))
     distance = F.unix_micros("ts") * F.when(is_before, -1).otherwise(1)
+    # One decimal orders by distance, then by id. Unlike a struct it allows hash aggregation, which never sorts.
+    rank = distance.cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + F.col("sample_id")
     return (
-        outside.withColumns({"_is_before": is_before, "_rank": _rank(distance)})
+        outside.withColumns({"_is_before": is_before, "_rank": rank})
         .groupBy(*keys, "_is_before")
         .agg(
             F.expr("if(_is_before, max(ts), min(ts)) as ts"),
@@ -147,10 +146,9 @@ def overlay(samples: DataFrame, keys: Sequence[str], members: Mapping[str, Colum
     # NaN stands for an unusable sample, while null stands for "no sample of this signal at this time".
     marked = F.coalesce("value", F.lit(math.nan))
     changes = [F.min_by(marked, F.when(belongs, F.col("sample_id"))).alias(name) for name, belongs in members.items()]
-    sliced = samples.withColumn(SLICE, floor_timestamp("ts", slice_length(samples.sparkSession)))
     events = (
-        sliced.repartition(*keys, SLICE)
-        .groupBy(*keys, SLICE, "ts")
+        _by_slice(samples, keys)
+        .groupBy(SLICE, *keys, "ts")
         .agg(F.min("sample_id").alias("sample_id"), *changes, *extras)
     )
     held = fill_down(events, keys, "ts", list(members), block=SLICE)
@@ -182,6 +180,10 @@ def held_pieces(ordered: DataFrame, keys: Sequence[str], grid: Grid) -> DataFram
     )
 
 
-def _rank(time_order: Column) -> Column:
-    # One decimal orders by time, then by id. Unlike a struct it allows hash aggregation, which needs no sort.
-    return time_order.cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + F.col("sample_id")
+def _by_slice(rows: DataFrame, keys: Sequence[str], slice_start: Column | None = None) -> DataFrame:
+    """Partition by series and slice. Left to itself after a join on the series, Spark would keep a series whole."""
+    if slice_start is None:
+        slice_start = floor_timestamp("ts", slice_length(rows.sparkSession))
+    # A later join on these columns would add these tests to only one branch, and the shuffle could not be shared.
+    has_key = " and ".join(f"{name} is not null" for name in (SLICE, *keys))
+    return rows.withColumn(SLICE, slice_start).where(has_key).repartition(SLICE, *keys)

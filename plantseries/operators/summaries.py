@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import EPOCH, floor_timestamp, instant, micros, micros_between, shift
 from plantseries.operators import moments
-from plantseries.operators.catalog import signal_of_points
+from plantseries.operators.catalog import carried_into_points, signal_of_points
 from plantseries.operators.grid import Grid
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.moments import COMMON_ANCHOR, Piece
 from plantseries.operators.retrieval import interpolated_values
 from plantseries.operators.signals import SLICE, by_series, in_time_order, nearest_outside, overlay, trim, within_slice
@@ -61,7 +62,9 @@ def time_weighted(
     """
     keys = [*keys, *grid.bound_columns, *([linear] if linear else [])]
     looks_ahead = keep_empty or linear is not None
-    outside = nearest_outside(signal if history is None else history, keys, grid.start, grid.end if looks_ahead else None)
+    outside = nearest_outside(
+        signal if history is None else history, keys, grid.start, grid.end if looks_ahead else None
+    )
     slices = _summarize_slices(signal.where(grid.contains("ts")), grid, keys, linear)
     slices = slices.unionByName(_as_slices(outside, keys), allowMissingColumns=True)
     buckets = _fill_buckets(_close_slices(slices, grid, keys, linear), grid, keys, linear, keep_empty)
@@ -70,8 +73,9 @@ def time_weighted(
 
 def time_weighted_per_channel(signal: DataFrame, located: DataFrame, grid: Grid) -> DataFrame:
     """``time_weighted`` on a fixed grid for channels from ``with_points``, joined to the channels' columns."""
-    history = signal_of_points(nearest_outside(signal, SERIES, grid.start), located)
-    return time_weighted(signal_of_points(signal, located), grid, ["point_id"], history=history).join(located, "point_id")
+    inside = signal_of_points(signal.where(grid.contains("ts")), located)
+    per_point = time_weighted(inside, grid, ["point_id"], history=carried_into_points(signal, located, grid.start))
+    return per_point.join(located, "point_id")
 
 
 def event_weighted(
@@ -155,7 +159,7 @@ def window_means(signal: DataFrame, windows: DataFrame, length: timedelta) -> Da
     """
     end = shift("ts", length)
     extents = windows.groupBy(*SERIES).agg(F.min("ts").alias("since"), F.max(end).alias("until"))
-    needed = trim(signal.join(extents, list(SERIES)), extents.columns, "since", "until").drop("since", "until")
+    needed = trim(join_lookup(signal, extents, SERIES), extents.columns, "since", "until").drop("since", "until")
     cuts = windows.select(*SERIES, F.posexplode(F.array("ts", floor_timestamp(end, length), end)).alias("cut", "ts"))
     events = overlay(
         needed.unionByName(cuts, allowMissingColumns=True),
@@ -188,7 +192,9 @@ def window_means(signal: DataFrame, windows: DataFrame, length: timedelta) -> Da
     )
 
 
-def _time_weighted(trimmed: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None, keep_empty: bool) -> DataFrame:
+def _time_weighted(
+    trimmed: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None, keep_empty: bool
+) -> DataFrame:
     slices = _summarize_slices(trimmed, grid, keys, linear)
     buckets = _fill_buckets(_close_slices(slices, grid, keys, linear), grid, keys, linear, keep_empty)
     return _with_time_statistics(buckets, grid.interval)
@@ -284,7 +290,9 @@ def _close_slices(slices: DataFrame, grid: Grid, keys: Sequence[str], linear: st
     )
 
 
-def _fill_buckets(buckets: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None, keep_empty: bool) -> DataFrame:
+def _fill_buckets(
+    buckets: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None, keep_empty: bool
+) -> DataFrame:
     """Follow each bucket with samples by the buckets up to the next one, and cut the result to the range."""
     width = micros(grid.interval)
     bounds = {"grid_start": F.unix_micros(instant(grid.start)), "grid_end": F.unix_micros(instant(grid.end))}
@@ -314,8 +322,6 @@ def _segment(source: str, target: str, start: str, end: str, linear: str | None)
     if linear is None:
         return Piece.level(f"{source}value", length)
 
-    def rise(moment: str) -> str:
-        share = f"try_divide({moment} - {source}t, {target}t - {source}t)"
-        return f"if({linear}, nvl(({target}value - {source}value) * {share}, 0), 0)"
-
-    return Piece.ramp(f"{source}value", length, rise(start), rise(end))
+    since, until = (f"nvl(try_divide({moment} - {source}t, {target}t - {source}t), 0)" for moment in (start, end))
+    towards = f"nvl(if({linear}, {target}value, null), {source}value)"
+    return Piece.ramp(f"{source}value", towards, length, since, until)

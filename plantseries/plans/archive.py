@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
-from plantseries.functions.times import utc_date
+from plantseries.functions.times import as_utc, utc_date
+from plantseries.operators.groups import descending, first_per_key
+from plantseries.operators.joins import join_lookup
 from plantseries.schemas import SERIES, TABLES
+from plantseries.sources.folder import DataFolder
 from plantseries.storage.tables import DAY_COLUMN, DailyTable
 
 STORED = "stored"
@@ -43,22 +46,29 @@ class SampleArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = DailyTable(spark, path, TABLES["tag_samples"], "ts", section_column="outcome")
+        self.closings = DailyTable(spark, f"{path}/closings", TABLES["tag_samples"], "ts")
+
+    @classmethod
+    def of(cls, data: DataFolder) -> SampleArchive:
+        """The archive that belongs to a data folder."""
+        return cls(data.spark, f"{data.path}/archive")
 
     def load(self, raw: DataFrame, catalog: DataFrame) -> None:
         """Merge raw readings in. Only the days they fall on are read and rewritten."""
         columns = self.table.schema.names
-        arriving = raw.select(columns).withColumn("value_num", finite(F.col("value_num")))
+        known = catalog.select(*SERIES, F.lit(STORED).alias("outcome")).distinct()
+        arriving = join_lookup(raw.select(columns), known, SERIES, "left")
         earlier = self._with_outcome(self.table.days_of(raw) if self.table.version else [], STORED, *QUARANTINE_REASONS)
         versions = (
-            arriving.unionByName(earlier, allowMissingColumns=True)
+            arriving.withColumn("value_num", finite(F.col("value_num")))
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy(columns)
-            .agg(F.bool_or(F.col("outcome") != "unknown").alias("was_known"))
-            .join(catalog.select(*SERIES, F.lit(True).alias("is_known")).distinct(), list(SERIES), "left")
+            .agg(F.expr("nvl(bool_or(outcome != 'unknown'), false) as is_known"))
         )
         # Ranges that include the time split a busy series, and leave files with narrow statistics.
         place = [DAY_COLUMN, *SERIES, "ts"]
         outcome = (
-            F.when(~F.coalesce("is_known", "was_known", F.lit(False)), "unknown")
+            F.when(~F.col("is_known"), "unknown")
             .when(F.row_number().over(Window.partitionBy(*place).orderBy("sample_id")) > 1, "superseded")
             .otherwise(STORED)
         )
@@ -69,6 +79,23 @@ class SampleArchive:
         """The stored samples: all of them, or those of the days that ``[start, end)`` touches."""
         return self.table.read_days(self.table.days_between(start, end) if start and end else self.table.days, STORED)
 
+    def record_closings(self) -> None:
+        """Note each series' last sample of every day that has changed, which speeds up ``read_with_carry_in``."""
+        if stale := self._days_without_closings():
+            samples = self.table.with_day(self.table.read_days(stale, STORED))
+            closing = first_per_key(samples, [DAY_COLUMN, *SERIES], descending(F.unix_micros("ts")))
+            self.closings.replace_days(closing.hint("rebalance", DAY_COLUMN), stale, self.table.day_versions)
+
+    def read_with_carry_in(self, start: datetime, end: datetime) -> DataFrame:
+        """Enough samples to decide every signal in ``[start, end)``, however old its value.
+
+        Earlier days contribute only their closing samples, or all of them where those are out of date.
+        """
+        earlier = {day for day in self.table.days if day < as_utc(start).date()}
+        stale = earlier.intersection(self._days_without_closings())
+        whole_days = self.table.read_days([*stale, *self.table.days_between(start, end)], STORED)
+        return whole_days.union(self.closings.read_days(earlier - stale))
+
     def quarantine(self) -> DataFrame:
         """The samples that were set aside, each with its ``reason``."""
         return self._with_outcome(self.table.days, *QUARANTINE_REASONS).withColumnRenamed("outcome", "reason")
@@ -81,7 +108,10 @@ class SampleArchive:
             .unionByName(kept, allowMissingColumns=True)
             .groupBy(*SERIES, utc_date("ts").alias("sample_day"))
             .agg(
-                *[F.expr(f"count_if(outcome = '{name}') as {name}") for name in ("received", *QUARANTINE_REASONS, STORED)],
+                *[
+                    F.expr(f"count_if(outcome = '{name}') as {name}")
+                    for name in ("received", *QUARANTINE_REASONS, STORED)
+                ],
                 F.expr(f"count_if(outcome = '{STORED}' and is_good and value_num is not null) as usable"),
             )
         )
@@ -95,6 +125,10 @@ class SampleArchive:
             F.expr("count_if(stored > 0) as n_series"),
         )
 
+    def _days_without_closings(self) -> list[date]:
+        changed = self.table.day_versions.items() - self.closings.progress.items()
+        return [date.fromisoformat(day) for day, _ in changed]
+
     def _with_outcome(self, days: Sequence[date], *outcomes: str) -> DataFrame:
         sections = [self.table.read_days(days, outcome).withColumn("outcome", F.lit(outcome)) for outcome in outcomes]
         return reduce(DataFrame.union, sections)

@@ -21,9 +21,10 @@ from plantseries.plans.historians import ExportPlan, Historian
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
 from plantseries.schemas import ASSET, LEDGER_KEY, PLANT
 from plantseries.session import run_together
-from plantseries.sinks import delivery
+from plantseries.sinks.delivery import RECEIPT_SCHEMA, Transport
 from plantseries.sinks.reports import write_missing_tags
 from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
+from plantseries.storage.files import discard, qualify
 from plantseries.storage.scratch import materialize_and_measure
 from plantseries.storage.tables import LogTable, SnapshotTable, empty_frame
 
@@ -65,18 +66,42 @@ class ExportJob:
         self.channels = channels.where(F.col("profile") == profile.name)
         self.tag_map = tag_map
         self.imported_ledger = imported_ledger
-        self.staging = f"{root}/staging"
+        self.staging = qualify(self.spark, f"{root}/staging")
         self.manifests = LogTable(self.spark, f"{root}/manifest/{profile.name}", MANIFEST_SCHEMA)
-        self.receipts = LogTable(self.spark, f"{root}/receipts/{profile.name}", delivery.RECEIPT_SCHEMA)
+        self.receipts = LogTable(self.spark, f"{root}/receipts/{profile.name}", RECEIPT_SCHEMA)
         self.saved_ledger = SnapshotTable(self.spark, f"{root}/ledger/{profile.name}", marks.LEDGER_SCHEMA)
 
-    def run(self, historian: Historian, as_of: datetime, transport: delivery.Transport | None = None) -> DataFrame:
-        """Export everything pending up to the end of the day before ``as_of``, and return this run's manifest.
-
-        Without a transport, a staged file counts as delivered.
+    def run(
+        self,
+        historian: Historian,
+        as_of: datetime,
+        transport: Transport | None = None,
+        *,
+        cutoff: datetime | None = None,
+        horizon: datetime | None = None,
+    ) -> DataFrame:
+        """Export everything that is pending, and return this run's manifest.
+
+        The ``cutoff`` is by default the end of the day before ``as_of``. Without a transport, a staged
+        file counts as delivered. With one, each mark moves up to the tag's first failed file, and the
+        staging copies of the files that arrived are released.
         """
-        manifest = self.stage(historian, pending.cutoff_of(as_of), as_of)
-        self.commit(manifest, as_of, transport)
+        manifest = self.stage(historian, cutoff or pending.cutoff_of(as_of), as_of, horizon)
+        if manifest.isEmpty():
+            return manifest
+        ledger = self.ledger()
+        offers = file_columns(manifest).withColumnRenamed("file_path", "file_id")
+        if transport is None:
+            self.saved_ledger.replace(marks.upsert_ledger(ledger, offers, as_of))
+            return manifest
+
+        receipts = self.receipts.append(transport.deliver(manifest, self.staging))
+        committed = marks.commit_deliveries(ledger, offers, receipts.withColumnRenamed("file_path", "file_id"))
+        self.saved_ledger.replace(marks.upsert_ledger(ledger, marks.committed_offers(committed), as_of))
+        # Only files that this very call has written are removed.
+        arrived = manifest.select("file_path").join(receipts.where("delivered"), "file_path", "left_semi")
+        staging = self.staging
+        arrived.foreach(lambda row: discard(f"{staging}/{row.file_path}"))
         return manifest
 
     def ledger(self) -> DataFrame:
@@ -90,7 +115,9 @@ class ExportJob:
         newest_first = [descending(F.unix_micros(name)) for name in ("staged_at", "window_end")]
         return first_per_key(self.manifests.read(), ["file_path"], *newest_first)
 
-    def stage(self, historian: Historian, cutoff: datetime, run_ts: datetime, horizon: datetime | None = None) -> DataFrame:
+    def stage(
+        self, historian: Historian, cutoff: datetime, run_ts: datetime, horizon: datetime | None = None
+    ) -> DataFrame:
         """Write the pending files and their manifest, and report unknown tags. No mark moves.
 
         If the historian has nothing before some ``horizon``, tags that need older values are left waiting.
@@ -99,27 +126,15 @@ class ExportJob:
 
         def write_files() -> DataFrame:
             plan = self._plan(located, cutoff, horizon)
-            return self._write_files(plan, historian, run_ts) if plan else empty_frame(self.spark, self.manifests.schema)
+            return (
+                self._write_files(plan, historian, run_ts) if plan else empty_frame(self.spark, self.manifests.schema)
+            )
 
         def report_unknown_tags() -> None:
             write_missing_tags(located.where("not is_known"), f"{self.root}/missing_tags/{self.profile.name}")
 
         return run_together(self.spark, write_files, report_unknown_tags)[0]
 
-    def commit(self, manifest: DataFrame, run_ts: datetime, transport: delivery.Transport | None = None) -> None:
-        """Deliver the files that ``stage`` just wrote, and move each mark up to the tag's first failed file."""
-        if not manifest.inputFiles():
-            return
-        ledger = self.ledger()
-        offers = file_columns(manifest).withColumnRenamed("file_path", "file_id")
-        if transport is None:
-            self.saved_ledger.replace(marks.upsert_ledger(ledger, offers, run_ts))
-            return
-        receipts = self.receipts.append(transport.deliver(manifest, self.staging))
-        committed = marks.commit_deliveries(ledger, offers, receipts.withColumnRenamed("file_path", "file_id"))
-        self.saved_ledger.replace(marks.upsert_ledger(ledger, marks.committed_offers(committed), run_ts))
-        delivery.release(manifest, receipts, self.staging)
-
     def read_back(self, manifest: DataFrame, folder: str | None = None) -> DataFrame:
         """Every exported value of the manifest's files as a long row, read from staging or a delivery ``folder``."""
         fields = read_wide_cells(manifest, folder or self.staging).drop("column_name")
@@ -142,12 +157,16 @@ class ExportJob:
         # Unknown tags keep their place in a batch, so that batch numbers do not shift with the catalog.
         assigned = pending.assign_export_files(pending.batch_tags(ranges, profiles).where("is_known"), profiles)
         columns = label_statistics(assigned, self.tag_map, self.profile).withColumn("position", self._column_position())
-        return ExportPlan(self.profile, ranges.where("is_known"), columns, from_micros(bounds["start"]), from_micros(bounds["end"]))
+        return ExportPlan(
+            self.profile, ranges.where("is_known"), columns, from_micros(bounds["start"]), from_micros(bounds["end"])
+        )
 
     def _column_position(self) -> Column:
         """Tags in list order but states last, each with its statistics in the profile's order."""
         tag_place = F.col("tag_order") + F.when(F.col("tag_role") == "state", 1 << 32).otherwise(0)
-        return tag_place * len(STATISTIC_COLUMNS) + F.array_position(F.lit(list(self.profile.statistics)), F.col("statistic"))
+        return tag_place * len(STATISTIC_COLUMNS) + F.array_position(
+            F.lit(list(self.profile.statistics)), F.col("statistic")
+        )
 
     def _write_files(self, plan: ExportPlan, historian: Historian, run_ts: datetime) -> DataFrame:
         column_fields = ("tag_name", "statistic", "last_ts", *historian.column_fields)
@@ -159,4 +178,6 @@ class ExportJob:
 def file_columns(manifest: DataFrame) -> DataFrame:
     """One row per column of each file in an export manifest, with its tag, ``last_ts`` and ``n_values``."""
     entries = manifest.withColumn("entry", F.explode(F.arrays_zip("columns", "value_counts")))
-    return entries.selectExpr(*PLANT, "file_path", "window_start", "n_rows", "entry.columns.*", "entry.value_counts as n_values")
+    return entries.selectExpr(
+        *PLANT, "file_path", "window_start", "n_rows", "entry.columns.*", "entry.value_counts as n_values"
+    )

@@ -1,7 +1,8 @@
-"""The two kinds of source that an export can draw its values from."""
+"""The kinds of source that an export can draw its values from."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar, NamedTuple, Protocol
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import floor_timestamp, shift
-from plantseries.operators.catalog import signal_of_points, with_points
+from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.page_series import export_points
-from plantseries.operators.signals import trim
-from plantseries.operators.summaries import Basis, summaries
+from plantseries.operators.signals import to_signal
+from plantseries.operators.summaries import summaries
+from plantseries.plans.archive import SampleArchive
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
 from plantseries.schemas import SERIES
 
@@ -22,7 +24,7 @@ _RANGE = ("range_start", "range_end")
 
 
 class ExportPlan(NamedTuple):
-    """One run's work: the channels' pending ``ranges``, all within ``[start, end)``, and the file ``columns`` they fill."""
+    """One run's work: pending ``ranges``, all within ``[start, end)``, and the file ``columns`` they fill."""
 
     profile: Profile
     ranges: DataFrame
@@ -49,11 +51,9 @@ class Historian(Protocol):
         """Add ``times``, ``values`` and ``last_ts`` to the plan's file columns."""
 
 
-@dataclass(frozen=True)
-class SampleHistorian:
-    """Raw samples, which the export summarizes itself."""
+class _SummarizingHistorian(ABC):
+    """A source of raw samples, which the export summarizes itself."""
 
-    signal: DataFrame
     catalog: DataFrame
 
     fills_grid: ClassVar[bool] = True
@@ -62,15 +62,22 @@ class SampleHistorian:
     def locate(self, channels: DataFrame) -> DataFrame:
         return with_points(channels, self.catalog).withColumn("is_known", F.isnotnull("point_id"))
 
+    @abstractmethod
+    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
+        """A signal that is right from ``start`` to ``end``."""
+
     def fill(self, plan: ExportPlan) -> DataFrame:
         profile, ranges, columns, start, end = plan
-        # The overall bounds are literals, so they reach the scan, and older history is reduced before the join.
-        recent = signal_of_points(self.signal.where(Grid.single(start, end).contains("ts")), ranges, _RANGE)
-        history = signal_of_points(trim(self.signal, SERIES, start, end), ranges, _RANGE)
+        signal = self.signal_for(start, end)
+        # The overall bounds are literals, so they reach the scan.
+        recent = signal_of_points(signal.where(Grid.single(start, end).contains("ts")), ranges, _RANGE)
+        history = recent.unionByName(carried_into_points(signal, ranges, start, _RANGE))
         buckets = summaries(recent, Grid(*_RANGE, profile.interval), profile.basis, ["point_id"], history=history)
         needed = {statistic: STATISTIC_COLUMNS[statistic] for statistic in profile.statistics}
         windows = _collect_per_window(buckets, ["point_id"], profile, *needed.values())
-        choices = [F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()]
+        choices = [
+            F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()
+        ]
         return columns.join(windows, ["point_id", *_RANGE, "window_start"], "left").withColumns(
             {
                 "times": F.col("cells.bucket_ts"),
@@ -80,6 +87,28 @@ class SampleHistorian:
         )
 
 
+@dataclass(frozen=True)
+class SampleHistorian(_SummarizingHistorian):
+    """Any table of samples. All its history is scanned for the values that carry in."""
+
+    signal: DataFrame
+    catalog: DataFrame
+
+    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
+        return self.signal
+
+
+@dataclass(frozen=True)
+class ArchiveHistorian(_SummarizingHistorian):
+    """The sample archive, from which a run reads only the pending days and the earlier days' closing samples."""
+
+    archive: SampleArchive
+    catalog: DataFrame
+
+    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
+        return to_signal(self.archive.read_with_carry_in(start, end))
+
+
 @dataclass(frozen=True)
 class PageHistorian:
     """Decoded points that the web historian has already summarized. Tags match by exact name.
@@ -99,12 +128,11 @@ class PageHistorian:
 
     def fill(self, plan: ExportPlan) -> DataFrame:
         profile, ranges, columns, start, end = plan
-        pending = (
-            export_points(self.points, profile.statistics, profile.interval)
-            .where(Grid.single(start, end).contains("bucket_ts"))
-            .join(ranges.select(*SERIES, *_RANGE).distinct(), list(SERIES))
-            .where(Grid(*_RANGE, profile.interval).contains("bucket_ts"))
-        )
+        points = export_points(self.points, profile.statistics, profile.interval)
+        recent = points.where(Grid.single(start, end).contains("bucket_ts"))
+        # A series has about one point per bucket here, so no key is hot.
+        matched = recent.join(ranges.select(*SERIES, *_RANGE).distinct(), list(SERIES))
+        pending = matched.where(Grid(*_RANGE, profile.interval).contains("bucket_ts"))
         keys = [*SERIES, "statistic"]
         windows = _collect_per_window(pending, keys, profile, "point_value", "is_filled")
         return columns.join(windows, [*keys, *_RANGE, "window_start"]).withColumns(
@@ -121,4 +149,6 @@ class PageHistorian:
 def _collect_per_window(buckets: DataFrame, keys: list[str], profile: Profile, *values: str) -> DataFrame:
     """Gather the buckets of each file window, which are at most one file's lines, into ``cells``."""
     window_start = floor_timestamp("bucket_ts", profile.file_span, "range_start").alias("window_start")
-    return buckets.groupBy(*keys, *_RANGE, window_start).agg(F.collect_list(F.struct("bucket_ts", *values)).alias("cells"))
+    return buckets.groupBy(*keys, *_RANGE, window_start).agg(
+        F.collect_list(F.struct("bucket_ts", *values)).alias("cells")
+    )

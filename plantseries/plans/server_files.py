@@ -13,6 +13,7 @@ from plantseries.operators.grid import Grid
 from plantseries.operators.groups import number_rows
 from plantseries.operators.summaries import time_weighted
 from plantseries.schemas import SERIES
+from plantseries.session import spread
 from plantseries.sinks.wide_files import write_wide_files
 from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import SnapshotTable
@@ -36,7 +37,8 @@ def write_server_files(
     starts = F.sequence(F.lit(micros(grid.start)), F.lit(micros(grid.end) - 1), F.lit(micros(file_span)))
     stem = F.format_string("%s_%02d_%s", "server_name", "batch_no", format_utc("window_start", FILE_TIME_FORMAT))
     columns = (
-        tags.withColumn("window_start", F.explode(F.transform(starts, lambda t: F.timestamp_micros(t))))
+        spread(tags, *SERIES)
+        .withColumn("window_start", F.explode(F.transform(starts, lambda t: F.timestamp_micros(t))))
         .withColumn("window_end", F.least(shift("window_start", file_span), instant(grid.end)))
         .withColumn("batch_no", (floor_div(F.col("position") - 1, batch_size) + 1).cast("int"))
         .withColumn("file_path", F.concat(safe_name(stem, F.struct(*_FILE_KEY)), F.lit(".zip" if zipped else ".csv")))

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import SECOND, as_utc, floor_timestamp, from_micros, instant, micros
 from plantseries.operators.grid import Grid
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.pending import cutoff_of
-from plantseries.operators.signals import to_signal, trim
+from plantseries.operators.signals import nearest_outside, to_signal
 from plantseries.operators.summaries import coarsen, time_weighted
 from plantseries.schemas import SERIES
 from plantseries.storage.scratch import materialize_and_measure
 from plantseries.storage.tables import DailyTable, SnapshotTable
 
-AVERAGES_SCHEMA = "server_name string, tag_name string, bucket_ts timestamp, avg_value double, coverage double, first_load int"
+AVERAGES_SCHEMA = """
+    server_name string, tag_name string, bucket_ts timestamp, avg_value double, coverage double, first_load int"""
 ROLLUP_SCHEMA = """
     server_name string, tag_name string, bucket_ts timestamp,
     weight bigint, mean double, low double, high double, anchor double, offset double, variance double"""
@@ -59,23 +61,27 @@ class SummaryTable:
 
     def _merge(self, samples: DataFrame, previous: Mapping, progress: Mapping) -> None:
         old_end, end = from_micros(previous["end"]), from_micros(progress["end"])
-        late = samples.where((F.col("arrived_at") >= instant(from_micros(previous["as_of"]))) & (F.col("ts") < instant(old_end)))
+        late = samples.where(
+            (F.col("arrived_at") >= instant(from_micros(previous["as_of"]))) & (F.col("ts") < instant(old_end))
+        )
         first_changed = F.greatest(floor_timestamp(F.min("ts"), self.interval, self.start), instant(self.start))
         changed, measured = materialize_and_measure(
             late.groupBy(*SERIES).agg(first_changed.alias("stale_from")), earliest=F.unix_micros(F.min("stale_from"))
         )
         since = old_end if measured["earliest"] is None else from_micros(measured["earliest"])
 
-        def with_stale_from(rows: DataFrame) -> DataFrame:
-            matched = rows.join(changed, list(SERIES), "left")
-            return matched.withColumn("stale_from", F.coalesce("stale_from", instant(old_end)))
-
-        days = self.table.days_between(since, end)
-        stored = with_stale_from(self.table.read_days(days))
-        signal = with_stale_from(trim(to_signal(samples), SERIES, since, end))
+        days, signal = self.table.days_between(since, end), to_signal(samples)
+        stored, recent, carried = (
+            matched.withColumn("stale_from", F.coalesce("stale_from", instant(old_end)))
+            for matched in (
+                self.table.read_days(days).join(changed, list(SERIES), "left"),
+                join_lookup(signal.where(F.col("ts") >= instant(since)), changed, SERIES, "left"),
+                nearest_outside(signal, SERIES, since).join(changed, list(SERIES), "left"),
+            )
+        )
         key = [*SERIES, "bucket_ts"]
         fresh = (
-            time_weighted(signal, Grid("stale_from", end, self.interval))
+            time_weighted(recent, Grid("stale_from", end, self.interval), history=recent.unionByName(carried))
             .join(stored.where("bucket_ts >= stale_from").select(*key, "first_load"), key, "left")
             .fillna(progress["load_no"], ["first_load"])
         )

@@ -47,7 +47,9 @@ def recent_grid(as_of: datetime, look_back: timedelta = 5 * DAY, interval: timed
     return Grid(as_of - look_back, as_of, interval)
 
 
-def validate_recent_data(channels: DataFrame, catalog: DataFrame, signal: DataFrame, recent: Grid, folder: str) -> DataFrame:
+def validate_recent_data(
+    channels: DataFrame, catalog: DataFrame, signal: DataFrame, recent: Grid, folder: str
+) -> DataFrame:
     """Build the tag health report, and write it, the missing tags, and the counts by condition."""
     report = materialize(health.tag_health(channels, catalog, signal, recent))
     run_together(

@@ -44,7 +44,9 @@ def commit_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     run_together(
         spark,
         lambda: table.replace(ledger.upsert_ledger(old, ledger.committed_offers(committed), AS_OF)),
-        lambda: write_report(deliveries.file_dispositions(staged, receipts), f"{folder}/files", ["file_id"], ["disposition"]),
+        lambda: write_report(
+            deliveries.file_dispositions(staged, receipts), f"{folder}/files", ["file_id"], ["disposition"]
+        ),
     )
     return committed.select(*LEDGER_KEY, "previous_ts", "last_upload_ts", "blocked_at")
 

@@ -79,8 +79,12 @@ def page_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The solar and storage exports from landed web-historian pages."""
     data, root = DataFolder(spark, data_dir), out_dir or scratch_folder(spark, "export")
     historian = PageHistorian(decode_pages(spark, data_dir, f"{root}/points"))
-    solar, storage = run_together(spark, *[partial(_export, data, profile, root, historian) for profile in (SOLAR, STORAGE)])
-    return solar.union(storage).selectExpr("profile", *_PLANT_CELL, "array_contains(filled_times, bucket_ts) as is_filled")
+    solar, storage = run_together(
+        spark, *[partial(_export, data, profile, root, historian) for profile in (SOLAR, STORAGE)]
+    )
+    return solar.union(storage).selectExpr(
+        "profile", *_PLANT_CELL, "array_contains(filled_times, bucket_ts) as is_filled"
+    )
 
 
 def wind_page_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,9 +118,9 @@ def write_wide_zip(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     root = out_dir or scratch_folder(spark, "wide-zip")
     signal = DataFolder(spark, data_dir).signal
     manifest = write_server_files(signal, buckets_of(6 * HOUR), root, batch_size=1000, file_span=2 * DAY, zipped=True)
-    return read_wide_cells(manifest, f"{root}/files").selectExpr(
-        "server_name", "heading as tag_name", "bucket_ts", "batch_no", "window_start", "line_no", "col_no", "value as avg_value"
-    )
+    place = ("batch_no", "window_start", "line_no", "col_no")
+    fields = read_wide_cells(manifest, f"{root}/files")
+    return fields.selectExpr("server_name", "heading as tag_name", "bucket_ts", *place, "value as avg_value")
 
 
 def _export(

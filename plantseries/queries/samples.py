@@ -33,7 +33,9 @@ def scan_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     data = DataFolder(spark, data_dir)
     received = ReceivedSamples(spark, out_dir or scratch_folder(spark, "received"))
     received.store(data.samples)
-    return retrieval.scan_samples(received.read(*_SCANNED_RANGE), data.catalog.where("eng_unit = 'kW'"), *_SCANNED_RANGE)
+    return retrieval.scan_samples(
+        received.read(*_SCANNED_RANGE), data.catalog.where("eng_unit = 'kW'"), *_SCANNED_RANGE
+    )
 
 
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 -- uses: counting_samples
-WITH RECURSIVE passes(server_name, tag_name, n_rounds, n_values, kept) AS (
-    SELECT server_name, tag_name, 0, count(*), list(v) FROM counting_samples WHERE v IS NOT NULL GROUP BY server_name, tag_name
+WITH RECURSIVE passes(server_name, tag_name, n_rounds, n_values, v) AS (
+    SELECT server_name, tag_name, 0, count(*) OVER (PARTITION BY server_name, tag_name), v
+    FROM counting_samples WHERE v IS NOT NULL
     UNION ALL
-    SELECT server_name, tag_name, n_rounds + 1, n_values, [v FOR v IN kept IF abs(v - mean) <= 4 * deviation] AS closer
-    FROM (SELECT *, list_avg(kept) AS mean, list_stddev_samp(kept) AS deviation FROM passes)
-    WHERE n_rounds < 10 AND list_min(kept) < list_max(kept) AND len(closer) < len(kept)
+    SELECT server_name, tag_name, n_rounds + 1, n_values, v
+    FROM (
+        SELECT *, min(v) OVER series < max(v) OVER series
+                  AND abs(v - avg(v) OVER series) > 4 * stddev_samp(v) OVER series AS is_spike
+        FROM passes WHERE n_rounds < 10 WINDOW series AS (PARTITION BY server_name, tag_name)
+    )
+    QUALIFY NOT is_spike AND bool_or(is_spike) OVER (PARTITION BY server_name, tag_name)
 )
-SELECT server_name, tag_name, n_rounds, len(kept) AS n_kept, n_values - len(kept) AS n_removed, list_avg(kept) AS avg_value,
-       list_stddev_samp(kept) AS std_value, list_min(kept) AS min_value, list_max(kept) AS max_value
-FROM passes QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY server_name, tag_name)
+SELECT server_name, tag_name, n_rounds, count(*) AS n_kept, n_values - count(*) AS n_removed, avg(v) AS avg_value,
+       stddev_samp(v) AS std_value, min(v) AS min_value, max(v) AS max_value
+FROM passes GROUP BY server_name, tag_name, n_rounds, n_values
+QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY server_name, tag_name)

@@ -1,3 +1,4 @@
+-- The rounding here is for times from 1970 on.
 -- uses: readings
 SELECT DISTINCT sample_id,
        make_timestamp((epoch_us(ts) + 499999 + epoch_us(ts) // 1000000 % 2) // 1000000 * 1000000) AS second_ts,

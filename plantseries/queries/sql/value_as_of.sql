@@ -1,12 +1,14 @@
 -- uses: counting_samples
-WITH candidates AS (
-    SELECT *, epoch_us(ts) - epoch_us(probe_ts) AS ahead FROM value_probes JOIN counting_samples USING (server_name, tag_name)
-), found AS (
-    SELECT probe_id, sample_id, ts AS sample_ts, v AS value_num, good_text AS value_text
-    FROM candidates
-    WHERE CASE coalesce(retrieval_mode, 'at_or_before')
-              WHEN 'at_or_before' THEN ahead <= 0 WHEN 'before' THEN ahead < 0
-              WHEN 'at_or_after' THEN ahead >= 0 WHEN 'after' THEN ahead > 0 WHEN 'exact' THEN ahead = 0 END
-    QUALIFY row_number() OVER (PARTITION BY probe_id ORDER BY abs(ahead)) = 1
+WITH probes AS (
+    SELECT *, make_timestamp(epoch_us(probe_ts)) AS moment, coalesce(retrieval_mode, 'at_or_before') AS mode FROM value_probes
+), backward AS (
+    SELECT probe_id, s.* FROM probes p ASOF JOIN counting_samples s
+      ON p.server_name = s.server_name AND p.tag_name = s.tag_name AND moment - to_microseconds((mode = 'before')::INT) >= ts
+    WHERE mode IN ('at_or_before', 'before') OR (mode = 'exact' AND ts = moment)
+), forward AS (
+    SELECT probe_id, s.* FROM probes p ASOF JOIN counting_samples s
+      ON p.server_name = s.server_name AND p.tag_name = s.tag_name AND moment + to_microseconds((mode = 'after')::INT) <= ts
+    WHERE mode IN ('at_or_after', 'after')
 )
-SELECT probe_id, sample_id, sample_ts, value_num, value_text FROM value_probes LEFT JOIN found USING (probe_id)
+SELECT probe_id, sample_id, ts AS sample_ts, v AS value_num, good_text AS value_text
+FROM probes LEFT JOIN (SELECT * FROM backward UNION ALL SELECT * FROM forward) USING (probe_id)

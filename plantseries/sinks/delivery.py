@@ -11,12 +11,12 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantseries.session import spread
-from plantseries.storage.files import atomic_write, discard, open_file, qualify, ship_with_tasks
+from plantseries.storage.files import atomic_write, open_file, qualify, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -42,7 +42,9 @@ class Transport:
 
     def deliver(self, manifest: DataFrame, staging: str) -> DataFrame:
         """One receipt per attempt. Computing them sends the files, so save them once and use the saved ones."""
-        attempt = partial(_attempt, self.send, self.attempts, self.pause_seconds, qualify(manifest.sparkSession, staging))
+        attempt = partial(
+            _attempt, self.send, self.attempts, self.pause_seconds, qualify(manifest.sparkSession, staging)
+        )
         schema = to_arrow_schema(StructType.fromDDL(RECEIPT_SCHEMA))
 
         def send_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,18 +66,6 @@ def folder_transport(spark: SparkSession, target: str) -> Transport:
     return Transport(copy)
 
 
-def release(staged_in_this_run: DataFrame, receipts: DataFrame, staging: str) -> None:
-    """Remove the staging copies that this run wrote and that have arrived. Failed files stay."""
-    staging = qualify(receipts.sparkSession, staging)
-
-    def remove(rows: Iterator[Row]) -> None:
-        for row in rows:
-            discard(f"{staging}/{row.file_path}")
-
-    arrived = staged_in_this_run.select("file_path").join(receipts.where("delivered"), "file_path", "left_semi")
-    arrived.foreachPartition(remove)
-
-
 def _attempt(send: Send, attempts: int, pause_seconds: float, staging: str, file_path: str) -> Iterator[dict]:
     for attempt_no in range(1, attempts + 1):
         if attempt_no > 1:

@@ -58,7 +58,9 @@ def write_plant_ledgers(ledger: DataFrame, folder: str) -> str:
     lines = ledger.select("plant_name", "tag_name", "last_upload_ts", "run_ts").toDF(*LEDGER_HEADER)
     plant, tag = lines.columns[:2]
     named = lines.withColumn("plant", safe_name(plant, F.struct(plant)))
-    arranged = named.repartitionByRange(shuffle_partitions(ledger.sparkSession), "plant", tag).sortWithinPartitions("plant", tag)
+    arranged = named.repartitionByRange(shuffle_partitions(ledger.sparkSession), "plant", tag).sortWithinPartitions(
+        "plant", tag
+    )
     arranged.write.partitionBy("plant").options(**_CSV_OPTIONS).csv(edition)
     return edition
 

@@ -118,7 +118,9 @@ def read_wide_cells(manifest: DataFrame, folder: str) -> DataFrame:
     file_columns = content.selectExpr(
         "* except (columns, headings, values)", "posexplode(arrays_zip(columns, headings, values)) as (col_no, entry)"
     ).selectExpr("* except (entry)", "entry.columns.*", "entry.headings as heading", "entry.values")
-    cells = file_columns.selectExpr("* except (times, values)", "posexplode(arrays_zip(times, values)) as (line_no, cell)")
+    cells = file_columns.selectExpr(
+        "* except (times, values)", "posexplode(arrays_zip(times, values)) as (line_no, cell)"
+    )
     return cells.selectExpr(
         "* except (col_no, line_no, cell)",
         "col_no + 1 as col_no",

@@ -97,5 +97,7 @@ class DataFolder:
         if self._has(name):
             return self.table(name)
         folder = f"{self.path}/{name}"
-        per_profile = [read(self.spark, f"{folder}/{entry}", entry.removesuffix(".csv")) for entry in files.list_names(folder)]
+        per_profile = [
+            read(self.spark, f"{folder}/{entry}", entry.removesuffix(".csv")) for entry in files.list_names(folder)
+        ]
         return reduce(DataFrame.unionByName, per_profile, empty_frame(self.spark, StructType.fromDDL(TABLES[name])))

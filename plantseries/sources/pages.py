@@ -36,7 +36,9 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     # Exploding one element keeps the optimizer from repeating the parse in every filter on its result.
     parsed = distinct.withColumn("_framed", F.explode(F.array(framed))).select(
         *pages.columns,
-        F.when(F.try_variant_get("_framed", "$[1]", "string") == marker, F.variant_get("_framed", "$[0]", "variant")).alias("body"),
+        F.when(
+            F.try_variant_get("_framed", "$[1]", "string") == marker, F.variant_get("_framed", "$[0]", "variant")
+        ).alias("body"),
     )
     has_payload = F.lit(False)
     for endpoint, (path, json_type, _) in _PAYLOADS.items():

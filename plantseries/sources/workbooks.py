@@ -24,7 +24,8 @@ ship_with_tasks(__name__)
 
 _PARTS = "workbook_id bigint, file_name string, sheet_name string, xml string, reason string"
 _TEXT = "struct<t: string, r: array<struct<t: string>>>"
-_SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<struct<_r: string, _t: string, v: string, is: {_TEXT}>>>>>"
+_CELL = f"struct<_r: string, _t: string, v: string, is: {_TEXT}>"
+_SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<{_CELL}>>>>"
 _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 
 

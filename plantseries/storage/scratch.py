@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from plantseries.storage.files import qualify
 
@@ -30,10 +30,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, with whole-table aggregates taken during the write instead of by a second job."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
-    return written, observation.get
+    """``materialize``, and also return some whole-table aggregates by name."""
+    written = materialize(rows)
+    (measured,) = written.agg(*[value.alias(name) for name, value in measures.items()]).collect()
+    return written, measured.asDict()
 
 
 def _shared_root(spark: SparkSession) -> str:

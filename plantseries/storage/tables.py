@@ -106,7 +106,9 @@ class DailyTable(_VersionedTable):
     With ``section_column``, each day is split further by that column's values, which are plain words.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str, section_column: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str, section_column: str | None = None
+    ):
         super().__init__(spark, path, schema)
         self.time_column = time_column
         self.section_column = section_column
@@ -116,6 +118,11 @@ class DailyTable(_VersionedTable):
         """The days that hold rows, in order."""
         return sorted({_day_of(part) for part in self._parts()})
 
+    @property
+    def day_versions(self) -> dict[str, str]:
+        """For each day as ISO text, a token that changes whenever the day is rewritten."""
+        return {_day_of(part).isoformat(): folder.split("/")[0] for part, folder in self._parts().items()}
+
     def days_between(self, start: datetime, end: datetime) -> list[date]:
         """The stored days that ``[start, end)`` touches."""
         return [day for day in self.days if as_utc(start).date() <= day <= as_utc(end - MICROSECOND).date()]
@@ -142,7 +149,9 @@ class DailyTable(_VersionedTable):
         folder = self._write_folder(self.with_day(rows), *filter(None, [DAY_COLUMN, self.section_column]))
         written = files.list_names(f"{self.path}/data/{folder}")
         if self.section_column:
-            written = [f"{day}/{name}" for day in written for name in files.list_names(f"{self.path}/data/{folder}/{day}")]
+            written = [
+                f"{day}/{name}" for day in written for name in files.list_names(f"{self.path}/data/{folder}/{day}")
+            ]
         replaced = {*cleared, *map(_day_of, written)}
         kept = {part: location for part, location in self._parts().items() if _day_of(part) not in replaced}
         self._commit(kept | {part: f"{folder}/{part}" for part in written}, progress)

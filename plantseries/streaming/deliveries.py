@@ -82,7 +82,9 @@ class LedgerCommitStream:
 
     def read(self) -> DataFrame:
         """Every mark, and whether the stream has moved it."""
-        return self.marks.read().selectExpr(*LEDGER_KEY, "last_upload_ts", "nvl(last_upload_ts > starting_ts, true) as is_advanced")
+        return self.marks.read().selectExpr(
+            *LEDGER_KEY, "last_upload_ts", "nvl(last_upload_ts > starting_ts, true) as is_advanced"
+        )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Record a batch's successes, and move the marks that they unblock."""
@@ -97,4 +99,6 @@ class LedgerCommitStream:
             self.arrivals.read().withColumn("delivered", F.lit(True)),
         )
         moved = committed.where("last_upload_ts is not null").select(*key, "previous_ts", "last_upload_ts")
-        self.marks.replace(stored.union(moved).groupBy(*key, "starting_ts").agg(F.max("last_upload_ts").alias("last_upload_ts")))
+        self.marks.replace(
+            stored.union(moved).groupBy(*key, "starting_ts").agg(F.max("last_upload_ts").alias("last_upload_ts"))
+        )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from plantseries.plans.export import ExportJob
 from plantseries.plans.historians import SampleHistorian
+from plantseries.sinks.delivery import Transport
 from plantseries.streaming.feeds import LATENESS
 from plantseries.streaming.settling import SettlingStream
 
@@ -16,16 +17,24 @@ class ExportStream(SettlingStream):
     """Stages the buckets that each batch closes as files, and then moves the ledger.
 
     A repeated batch either stages the same files again or finds them recorded already. The stream
-    holds no history, so a tag that is listed later waits until a batch run on the same root folder
-    has backfilled it.
+    holds no history, so a tag that is listed later, or whose file did not arrive, waits until a batch
+    run on the same root folder has brought it up to the stream's frontier.
     """
 
-    def __init__(self, job: ExportJob, catalog: DataFrame, lateness: timedelta = LATENESS, until: datetime | None = None):
+    def __init__(
+        self,
+        job: ExportJob,
+        catalog: DataFrame,
+        transport: Transport | None = None,
+        lateness: timedelta = LATENESS,
+        until: datetime | None = None,
+    ):
         super().__init__(job.spark, f"{job.root}/stream/{job.profile.name}", job.profile.interval, lateness, until)
         self.job = job
         self.catalog = catalog
+        self.transport = transport
 
     def settle(self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int) -> None:
-        run_ts = frontier + self.lateness
-        horizon = previous and previous - self.look_back
-        self.job.commit(self.job.stage(SampleHistorian(signal, self.catalog), frontier, run_ts, horizon), run_ts)
+        horizon = previous - self.look_back if previous else None
+        historian = SampleHistorian(signal, self.catalog)
+        self.job.run(historian, frontier + self.lateness, self.transport, cutoff=frontier, horizon=horizon)

@@ -38,7 +38,11 @@ class EventSummaryStream:
 
         def append(stream: DataFrame, table: LogTable) -> None:
             # Heartbeats are dropped only here; an earlier filter would be pushed below the watermark.
-            drain(stream, f"{table.path}/checkpoint", lambda rows, n: table.append(rows.where("tag_name is not null"), str(n)))
+            drain(
+                stream,
+                f"{table.path}/checkpoint",
+                lambda rows, n: table.append(rows.where("tag_name is not null"), str(n)),
+            )
 
         run_together(
             self.spark,

@@ -128,7 +128,17 @@ def channels(spark, tags, profile="solar", plant="Sun One", asset="", cod: float
         spark,
         CHANNELS_SCHEMA,
         [
-            (profile, plant, asset, tag, SERVER, start, "state" if (profile, cell) == ("wind", 0) else "measure", cell, n)
+            (
+                profile,
+                plant,
+                asset,
+                tag,
+                SERVER,
+                start,
+                "state" if (profile, cell) == ("wind", 0) else "measure",
+                cell,
+                n,
+            )
             for n, (tag, cell) in enumerate(zip(tags, positions or range(len(tags)), strict=True), start=1)
         ],
     )
@@ -170,7 +180,9 @@ def page(page_id: int, body, **fields) -> dict:
 
 
 def data_page(page_id: int, series: dict[str, list[tuple]], **fields) -> dict:
-    data = {tag: [{"t": at(minute).isoformat(), "v": value} for minute, value in points] for tag, points in series.items()}
+    data = {
+        tag: [{"t": at(minute).isoformat(), "v": value} for minute, value in points] for tag, points in series.items()
+    }
     return page(page_id, {"data": data}, **fields)
 
 
@@ -192,13 +204,17 @@ def workbook(sheets: dict[str, str], shared_strings: str = "", without: str | No
     """An .xlsx file from each sheet's row XML. Member files are numbered against the sheets' order."""
     members = {name: f"worksheets/sheet{len(sheets) - place}.xml" for place, name in enumerate(sheets)}
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="{member}"/>' for name, member in members.items())
-    links = "".join(f'<Relationship Id="{member}" Type="x/worksheet" Target="{member}"/>' for member in members.values())
+    links = "".join(
+        f'<Relationship Id="{member}" Type="x/worksheet" Target="{member}"/>' for member in members.values()
+    )
     links += '<Relationship Id="s" Type="x/sharedStrings" Target="/xl/sharedStrings.xml"/>'
     parts = {
         "workbook.xml": f'<workbook xmlns="urn:main" xmlns:r="urn:links"><sheets>{listed}</sheets></workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "sharedStrings.xml": f'<sst xmlns="urn:main">{shared_strings}</sst>',
-    } | {members[name]: f'<worksheet xmlns="urn:main"><sheetData>{xml}</sheetData></worksheet>' for name, xml in sheets.items()}
+    }
+    for name, xml in sheets.items():
+        parts[members[name]] = f'<worksheet xmlns="urn:main"><sheetData>{xml}</sheetData></worksheet>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for name, xml in parts.items():

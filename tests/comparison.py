@@ -13,7 +13,7 @@ from plantseries.schemas import TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for table in TABLES:
             connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(sql))
@@ -41,7 +41,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             equal = (left[name] == right[name]).fillna(False).to_numpy(bool)
         differs = ~(equal | (left[name].isna() & right[name].isna()).to_numpy())
         assert not differs.any(), (
-            f"{name} differs in {differs.sum()} rows:\n{left[differs].head().to_string()}\n{right[differs].head().to_string()}"
+            f"{name} differs in {differs.sum()} rows:\n"
+            f"{left[differs].head().to_string()}\n{right[differs].head().to_string()}"
         )
 
 

@@ -35,7 +35,10 @@ def test_health_is_judged_on_bucket_means(spark):
         ("ghost", False, False, 0, None, None, None, None, None, health.NOT_FOUND),
         ("quiet", True, False, 0, None, None, None, None, None, health.NO_DATA),
     ]
-    assert rows_of(health.problem_tag_preview(report, k=1), "problem", "tag_name", "n_more") == [("missing", "Ghost", 1), ("silent", "quiet", 0)]
+    assert rows_of(health.problem_tag_preview(report, k=1), "problem", "tag_name", "n_more") == [
+        ("missing", "Ghost", 1),
+        ("silent", "quiet", 0),
+    ]
     assert rows_of(health.validation_counts(report.limit(0))) == [("fleet", "", 0, 0, 0, 0, 0)]
 
 
@@ -58,7 +61,9 @@ def test_wind_workbooks_are_checked_row_by_row_against_their_own_server(spark, t
         [None, None, "a"],
     ]
     drafts = [(1, "wind.xlsx", at(0), workbook({"Channel_Tags": sheet_xml(sheet)})), (2, "empty.xlsx", at(0), b"")]
-    checked = validation.validate_wind_workbooks(frame(spark, "draft_workbooks", drafts), catalog(spark, "A"), str(tmp_path))
+    checked = validation.validate_wind_workbooks(
+        frame(spark, "draft_workbooks", drafts), catalog(spark, "A"), str(tmp_path)
+    )
     assert rows_of(checked) == [(1, "", "A", False, 1), (1, "srv", "a", True, 3), (1, "srv", "ghost", False, 3)]
     assert read_report(spark, tmp_path / "missing_tags") == {"workbook_id=1": [["Missing Tags"], ["A"], ["ghost"]]}
     set_aside = spark.read.parquet(str(tmp_path / "workbooks/000001/verdict=rejected"))
@@ -91,7 +96,9 @@ def test_clipping_matches_brute_force(spark):
     for tag, listed in values.items():
         n_passes, kept = clip(listed)
         deviation = statistics.stdev(kept) if len(kept) > 1 else None
-        expected.append((tag, n_passes, len(kept), len(listed) - len(kept), statistics.fmean(kept), deviation, min(kept), max(kept)))
+        expected.append(
+            (tag, n_passes, len(kept), len(listed) - len(kept), statistics.fmean(kept), deviation, min(kept), max(kept))
+        )
     source = signal(spark, {tag: [*enumerate(listed), (0, 1e6), (-1, BAD)] for tag, listed in values.items()})
     assert rows_of(sensors.clipped_value_limits(source).drop("server_name")) == close_to(expected)
 
@@ -100,36 +107,68 @@ def test_only_long_unbroken_runs_are_flatlines(spark):
     def steady(value, step=180):
         return [(n * step, value) for n in range(6)]
 
-    series = {"frozen": steady(5), "idle": steady(0), "brief": steady(5, 10), "broken": [*steady(5), (200, BAD)], "state": steady(1)}
-    found = sensors.flatline_runs(signal(spark, series), catalog(spark, "frozen", "idle", "brief", "broken", state="Digital"))
+    series = {
+        "frozen": steady(5),
+        "idle": steady(0),
+        "brief": steady(5, 10),
+        "broken": [*steady(5), (200, BAD)],
+        "state": steady(1),
+    }
+    found = sensors.flatline_runs(
+        signal(spark, series), catalog(spark, "frozen", "idle", "brief", "broken", state="Digital")
+    )
     assert rows_of(found.drop("server_name")) == [("frozen", 0, 900, 6, 5)]
 
 
 def test_unknown_time_splits_an_episode_but_a_repeated_state_does_not(spark):
-    raw = samples(spark, {"S": [(-9, "Off"), (-5, "Run"), (5, "Run"), (10, BAD), (12, "Run"), (20, "run"), (30, "Off")]})
+    raw = samples(
+        spark, {"S": [(-9, "Off"), (-5, "Run"), (5, "Run"), (10, BAD), (12, "Run"), (20, "run"), (30, "Off")]}
+    )
     episodes = sensors.state_episodes(raw, catalog(spark, S="Digital"), at(0), at(30))
-    assert rows_of(episodes, "episode_start", "episode_end", "state_name") == [(0, 10, "Run"), (12, 20, "Run"), (20, 30, "run")]
+    assert rows_of(episodes, "episode_start", "episode_end", "state_name") == [
+        (0, 10, "Run"),
+        (12, 20, "Run"),
+        (20, 30, "run"),
+    ]
 
 
 def test_missing_tags_count_against_completeness(spark):
     source = signal(spark, {"carried": [(-5, 1)], "half": [(DAYS / 2, 1)]})
     listed = channels(spark, ["carried", "half", "quiet", "ghost"])
-    scores = handover.plant_data_completeness(listed, catalog(spark, "carried", "half", "quiet"), source, at(0), at(DAYS))
+    scores = handover.plant_data_completeness(
+        listed, catalog(spark, "carried", "half", "quiet"), source, at(0), at(DAYS)
+    )
     assert rows_of(scores, "n_tags", "n_missing", "n_reporting", "n_uncovered", "coverage") == [(4, 1, 1, 2, 0.375)]
 
 
 def test_buckets_are_restated_only_where_the_signal_changed(spark):
     late = 999
-    series = {"A": [(-50, 9, late), (-50, 4), (10, 4), (12, 4, late), (20, 2, late), (25, 6, late), (30, 4), (45, BAD, late), (55, 1, late)]}
+    series = {
+        "A": [
+            (-50, 9, late),
+            (-50, 4),
+            (10, 4),
+            (12, 4, late),
+            (20, 2, late),
+            (25, 6, late),
+            (30, 4),
+            (45, BAD, late),
+            (55, 1, late),
+        ]
+    }
     recorded = ledger(spark, {"A": 40}, recorded=100)
-    restated = handover.late_sample_restatement(channels(spark, ["A"]), catalog(spark, "A"), samples(spark, series), recorded, 10 * MINUTE)
+    restated = handover.late_sample_restatement(
+        channels(spark, ["A"]), catalog(spark, "A"), samples(spark, series), recorded, 10 * MINUTE
+    )
     assert rows_of(restated, "bucket_ts", "sent_value", "current_value") == [(0, 4, 9), (20, 4, 4), (40, 4, 4)]
 
 
 def test_inverters_are_weighed_and_fitted_against_the_meter(spark):
     meter = [(hour * 60, 10.0 * hour) for hour in range(24)]
     source = signal(spark, {"M": meter, "half": [(t, 1 + kw / 2) for t, kw in meter], "flat": [(0, 3)]})
-    arguments = channels(spark, ["M", "half", "flat", "quiet"], positions=[0, 3, 3, 3]), catalog(spark, "M", "half", "flat", "quiet"), source
+    arguments = channels(spark, ["M", "half", "flat", "quiet"], positions=[0, 3, 3, 3]), catalog(
+        spark, "M", "half", "flat", "quiet"
+    ), source
     balance = solar.plant_energy_balance(*arguments, at(0), at(DAYS))
     assert rows_of(balance, "meter_kwh", "inverter_kwh", "n_inverters") == close_to([(2760, 1380 + 24 + 72, 2)])
     fits = solar.inverter_peer_fit(*arguments, Grid(at(0), at(DAYS), HOUR))
@@ -139,8 +178,15 @@ def test_inverters_are_weighed_and_fitted_against_the_meter(spark):
 def test_trackers_are_stuck_below_half_the_median(spark, any_size):
     swings = {"a": 0, "b": 10, "c": 30, "d": 40}
     source = signal(spark, {tag: [(0, -swing), (DAYS / 2, swing)] for tag, swing in swings.items()})
-    found = solar.stuck_trackers(channels(spark, list(swings), "tracker"), catalog(spark, *swings), source, at(0), at(DAYS))
-    assert rows_of(found, "position_std", "plant_median_std", "is_stuck") == [(0, 20, True), (10, 20, False), (30, 20, False), (40, 20, False)]
+    found = solar.stuck_trackers(
+        channels(spark, list(swings), "tracker"), catalog(spark, *swings), source, at(0), at(DAYS)
+    )
+    assert rows_of(found, "position_std", "plant_median_std", "is_stuck") == [
+        (0, 20, True),
+        (10, 20, False),
+        (30, 20, False),
+        (40, 20, False),
+    ]
 
 
 def test_clusters_separate_kinds_of_days_whatever_the_partitioning(spark):

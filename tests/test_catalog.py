@@ -10,8 +10,14 @@ def tag_map(spark, profile, *lines):
 
 def test_the_lowest_point_wins_whatever_its_case(spark):
     points = catalog(spark, "ØRV.kw", "Ørv.KW", "A_B")
-    listed = frame(spark, "server_name string, tag_name string", [(SERVER, "Ørv.KW"), (SERVER, "A%B"), (None, "A_B"), ("SRV", "A_B")])
-    assert rows_of(tags.resolve_tags(listed, points), "tag_name", "point_name", "n_matches") == [("Ørv.KW", "ØRV.kw", 2)]
+    listed = frame(
+        spark,
+        "server_name string, tag_name string",
+        [(SERVER, "Ørv.KW"), (SERVER, "A%B"), (None, "A_B"), ("SRV", "A_B")],
+    )
+    assert rows_of(tags.resolve_tags(listed, points), "tag_name", "point_name", "n_matches") == [
+        ("Ørv.KW", "ØRV.kw", 2)
+    ]
     assert rows_of(tags.missing_tags(listed, points)) == [("", "A_B"), ("SRV", "A_B"), (SERVER, "A%B")]
 
 
@@ -39,7 +45,9 @@ def test_only_the_star_is_a_wildcard(spark):
         ("", None, None, None): names,
         ("SRV", "*inv*", None, None): [],
     }
-    found = tags.search_tags(catalog(spark, *names), frame(spark, "tag_searches", [(n, *s) for n, s in enumerate(searches)]))
+    found = tags.search_tags(
+        catalog(spark, *names), frame(spark, "tag_searches", [(n, *s) for n, s in enumerate(searches)])
+    )
     expected = sorted((n, name) for n, matches in enumerate(searches.values()) for name in matches)
     assert rows_of(found, "search_id", "tag_name") == expected
 
@@ -47,19 +55,32 @@ def test_only_the_star_is_a_wildcard(spark):
 def test_the_server_is_shown_only_when_a_result_spans_several(spark):
     schema = "search_id long, point_id long, server_name string, tag_name string"
     found = frame(spark, schema, [(1, 1, "a", "X/Y"), (2, 1, "a", "X/Y"), (2, 2, "b", "Z")])
-    assert rows_of(tags.tag_paths(found), "search_id", "leaf_name", "display_name") == [(1, "Y", "X/Y"), (2, "Y", "a\\X/Y"), (2, "Z", "b\\Z")]
+    assert rows_of(tags.tag_paths(found), "search_id", "leaf_name", "display_name") == [
+        (1, "Y", "X/Y"),
+        (2, "Y", "a\\X/Y"),
+        (2, "Z", "b\\Z"),
+    ]
 
 
 def test_the_last_attribute_of_a_name_wins_even_if_null(spark):
     entries = [("Span", "1"), None, (None, "x"), ("SPAN", None), ("zero", "0")]
     points = frame(spark, "tag_catalog", [{"point_id": 1, "point_attributes": entries}, {"point_id": 2}])
     described = tags.tag_attributes(points, points, ["span", "zero"])
-    assert rows_of(described, "point_id", "attr_span", "attr_zero", "n_attributes") == [(1, None, "0", 2), (2, None, None, 0)]
+    assert rows_of(described, "point_id", "attr_span", "attr_zero", "n_attributes") == [
+        (1, None, "0", 2),
+        (2, None, None, 0),
+    ]
 
 
 def test_tag_sets_combine_as_lists_and_as_sets(spark):
-    listed, added, removed = (frame(spark, "point_id long", [(n,) for n in ids]) for ids in ([1, 2], [2, 2, 3], [2, 3, 4]))
-    assert rows_of(tags.combine_tag_sets(listed, added, removed)) == [(1, 1, 0, 1, True), (2, 1, 2, 2, False), (3, 0, 1, 0, False)]
+    listed, added, removed = (
+        frame(spark, "point_id long", [(n,) for n in ids]) for ids in ([1, 2], [2, 2, 3], [2, 3, 4])
+    )
+    assert rows_of(tags.combine_tag_sets(listed, added, removed)) == [
+        (1, 1, 0, 1, True),
+        (2, 1, 2, 2, False),
+        (3, 0, 1, 0, False),
+    ]
 
 
 def test_renaming_takes_one_step_by_the_last_line(spark, any_size):
@@ -78,7 +99,9 @@ def test_renaming_takes_one_step_by_the_last_line(spark, any_size):
 def test_headings_prefer_a_rename_of_the_suffixed_name(spark):
     def headings(profile):
         lines = tag_map(spark, profile.name, ("KW", "Power"), ("KW_Max", "Peak"))
-        return rows_of(renames.label_statistics(channels(spark, ["ST", "KW"], profile.name), lines, profile), "column_name")
+        return rows_of(
+            renames.label_statistics(channels(spark, ["ST", "KW"], profile.name), lines, profile), "column_name"
+        )
 
     assert headings(WIND) == ["Peak", "Power_Avg", "Power_Min", "Power_StD", "ST_Avg"]
     assert headings(SOLAR) == ["Power", "ST"]

@@ -72,7 +72,12 @@ def test_wind_lists_have_roles_and_inherit_their_start(spark, any_size):
 def test_headers_are_the_topmost_exact_match(spark, any_size):
     misspelled = cells(spark, [["revenue power tag", "Revenue Power Tag "]], workbook_id=2)
     both = cells(spark, [*BLOCK_SHEET, ["Revenue Energy Tag"]]).union(misspelled)
-    assert rows_of(sheets.detect_header(both), "heading_order", "header_row_no", "col_no") == [(1, 2, 2), (2, 2, 3), (3, 2, 5), (6, 2, 4)]
+    assert rows_of(sheets.detect_header(both), "heading_order", "header_row_no", "col_no") == [
+        (1, 2, 2),
+        (2, 2, 3),
+        (3, 2, 5),
+        (6, 2, 4),
+    ]
     assert rows_of(sheets.sheets_without_header(both), "workbook_id") == [2]
 
 
@@ -115,9 +120,15 @@ def test_titled_lists_inherit_through_rows_without_tags(spark, any_size):
 
 def test_flat_sheets_become_channel_rows_without_their_descriptive_columns(spark):
     plant = ["PlantName", "PI Server Name", "Plant Start (COD)"]
-    solar = [[*plant, "Notes", "DCCap (MW)", "Inverter Power Tag", "Extra"], ["Sun", "srv", "45292", "note", "2.5", "INV", "MET"]]
+    solar = [
+        [*plant, "Notes", "DCCap (MW)", "Inverter Power Tag", "Extra"],
+        ["Sun", "srv", "45292", "note", "2.5", "INV", "MET"],
+    ]
     tracker = [[*plant, "Inverter Name", "Tracker Position Tags"], ["Sun", "srv", "45292", "I1", "TRK"]]
-    wind = [["Turbine Name", *plant, "Plant Active Power", "Wind Turbine Operating State"], ["T1", "Gale", "srv", None, "NET", "ST", "KW"]]
+    wind = [
+        ["Turbine Name", *plant, "Plant Active Power", "Wind Turbine Operating State"],
+        ["T1", "Gale", "srv", None, "NET", "ST", "KW"],
+    ]
     listed = cells(spark, solar).union(cells(spark, tracker, "Tracker_Tags")).union(cells(spark, wind, workbook_id=2))
     loaded = load_channel_lists(sheets.flat_channel_rows(listed))
     assert rows_of(loaded, "profile", "asset_name", "tag_order", "tag_name", "tag_role") == [
@@ -137,11 +148,13 @@ def unpack(spark, *contents):
 
 
 def test_every_kind_of_cell_is_read(spark):
-    shared = '<si><t xml:space="preserve"> a &amp; b </t></si><si/><si><r><t>ri</t></r><r><rPr><b/></rPr><t> ch</t></r></si>'
+    shared = '<si><t xml:space="preserve"> a &amp; b </t></si><si/>'
+    shared += '<si><r><t>ri</t></r><r><rPr><b/></rPr><t> ch</t></r></si>'
     mixed = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c><c r="D1"/></row>
         <row r="3"><c r="Z3"><v>45292.50</v></c><c r="AA3" t="b"><v>1</v></c><c r="XFD3" t="b"><v>0</v></c></row>
-        <row r="4"><c t="str"><f>A1&amp;"x"</f><v>007</v></c><c t="e"><v>#REF!</v></c><c t="inlineStr"><is><t> </t></is></c></row>"""
+        <row r="4"><c t="str"><f>A1&amp;"x"</f><v>007</v></c>
+            <c t="e"><v>#REF!</v></c><c t="inlineStr"><is><t> </t></is></c></row>"""
     content = workbook({"First & last": mixed, "Ünits": sheet_xml([["null", "two\nlines"]]), "Blank": ""}, shared)
     assert rows_of(workbooks.read_sheet_cells(unpack(spark, content)).drop("workbook_id")) == [
         ("First & last", 0, 0, " a & b ", "text"),

@@ -15,14 +15,29 @@ from plantseries.profiles import SOLAR, STORAGE, TRACKER, WIND
 from plantseries.sinks.delivery import Transport, folder_transport
 from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
 from plantseries.sources.pages import decode_pages
-from tests.builders import BAD, DAYS, at, catalog, channels, data_page, frame, ledger, read_csv_file, read_report, rows_of, signal
+from tests.builders import (
+    BAD,
+    DAYS,
+    at,
+    catalog,
+    channels,
+    data_page,
+    frame,
+    ledger,
+    read_csv_file,
+    read_report,
+    rows_of,
+    signal,
+)
 
 AS_OF = at(7 * DAYS + 9 * 60)
 
 
 def staged(root) -> list[tuple[str, list[list[str]]]]:
     """Every file under a folder, hidden ones included, by its name without the digest, with its lines."""
-    return sorted((re.sub(r"_[0-9a-f]{16}", "", path.name), read_csv_file(path)) for path in root.rglob("*") if path.is_file())
+    return sorted(
+        (re.sub(r"_[0-9a-f]{16}", "", path.name), read_csv_file(path)) for path in root.rglob("*") if path.is_file()
+    )
 
 
 def marks(job):
@@ -66,7 +81,9 @@ def test_two_runs_export_what_one_run_would(new_job, historian, tmp_path):
     job.run(historian, AS_OF)
     at_once = ExportJob(str(tmp_path / "at_once"), SOLAR, job.channels, job.tag_map, job.imported_ledger)
     columns = ("column_name", "bucket_ts", "export_value")
-    assert rows_of(job.read_back(job.manifest()), *columns) == rows_of(at_once.read_back(at_once.run(historian, AS_OF)), *columns)
+    assert rows_of(job.read_back(job.manifest()), *columns) == rows_of(
+        at_once.read_back(at_once.run(historian, AS_OF)), *columns
+    )
 
 
 def test_a_stop_and_a_failed_upload_lose_and_repeat_nothing(spark, tmp_path, new_job, historian):
@@ -85,7 +102,10 @@ def test_a_stop_and_a_failed_upload_lose_and_repeat_nothing(spark, tmp_path, new
     new_job().run(historian, AS_OF, Transport(flaky, attempts=2))
     assert marks(new_job())[:2] == [("A", 4 * DAYS - 10), ("B", 4 * DAYS - 10)]
     assert staged(tmp_path / "staging") == [everything[2]]
-    assert rows_of(new_job().receipts.read().where("not delivered"), "attempt_no", "error_text") == [(1, "link down"), (2, "link down")]
+    assert rows_of(new_job().receipts.read().where("not delivered"), "attempt_no", "error_text") == [
+        (1, "link down"),
+        (2, "link down"),
+    ]
 
     new_job().run(historian, AS_OF, working)
     assert marks(new_job())[:2] == [("A", 7 * DAYS - 10), ("B", 7 * DAYS - 10)]
@@ -137,7 +157,9 @@ def test_awkward_headings_and_numbers_survive_the_files_exactly(spark, tmp_path,
 
 def test_a_task_that_dies_after_writing_is_repeated_without_harm(spark, tmp_path):
     schema = "file_path string, position long, column_name string, times array<timestamp>, values array<double>"
-    columns = frame(spark, schema, [("f.zip", 2, "same", [at(0.01)], [2.0]), ("f.zip", 1, "same", [at(1), at(0.01)], [None, 1.0])])
+    columns = frame(
+        spark, schema, [("f.zip", 2, "same", [at(0.01)], [2.0]), ("f.zip", 1, "same", [at(1), at(0.01)], [None, 1.0])]
+    )
 
     def die_once(batches):
         finished = list(batches)
@@ -148,13 +170,26 @@ def test_a_task_that_dies_after_writing_is_repeated_without_harm(spark, tmp_path
     manifest = write_wide_files(columns, str(tmp_path)).select("file_path", F.col("n_rows"))
     assert rows_of(manifest.mapInArrow(die_once, manifest.schema)) == [("f.zip", 2)]
     assert staged(tmp_path) == [
-        ("f.zip", [["timestamp", "same", "same"], ["2024-01-01 00:00:00.600000+00:00", "1", "2"], ["2024-01-01 00:01:00.000000+00:00", "", ""]])
+        (
+            "f.zip",
+            [
+                ["timestamp", "same", "same"],
+                ["2024-01-01 00:00:00.600000+00:00", "1", "2"],
+                ["2024-01-01 00:01:00.000000+00:00", "", ""],
+            ],
+        )
     ]
 
 
 @pytest.mark.parametrize(
     "change",
-    [{"interval": 7 * MINUTE}, {"interval": 3 * DAY}, {"batch_size": 0}, {"statistics": ("Sum",)}, {"file_stem": "{owner}"}],
+    [
+        {"interval": 7 * MINUTE},
+        {"interval": 3 * DAY},
+        {"batch_size": 0},
+        {"statistics": ("Sum",)},
+        {"file_stem": "{owner}"},
+    ],
     ids=str,
 )
 def test_invalid_profiles_are_rejected(change):

@@ -25,7 +25,9 @@ def fleet(spark, tmp_path):
     kept_by_hand = {
         "channel_lists/fleet.xlsx": workbook({name: sheet_xml(rows) for name, rows in sheets.items()}),
         "tag_map/solar.csv": b"old tags,new tags\nINV,Inverter 1\n",
-        "upload_ledger/storage/One_log.csv": b"Plant Name,Tag Name,Last Upload Time,Run Time\nOne,SOC,2024-01-01 23:50:00,\n",
+        "upload_ledger/storage/One_log.csv": (
+            b"Plant Name,Tag Name,Last Upload Time,Run Time\nOne,SOC,2024-01-01 23:50:00,\n"
+        ),
     }
     for name, content in kept_by_hand.items():
         (folder / name).parent.mkdir(parents=True)
@@ -40,11 +42,13 @@ def test_the_command_line_exports_by_a_settings_file(spark, fleet, tmp_path):
         output_dir = "{tmp_path}/out"
         transfer_to = "{tmp_path}/receiver"
         as_of = 2024-01-03T06:00:00Z
+        historian = "archive"
         performance_only = true
         profiles.solar = {{ interval_minutes = 60, days_per_file = 1 }}
         profiles.tracker = {{}}
         """
     )
+    main(["ingest", str(fleet)])
     main(["export", str(fleet), str(settings)])
     received = sorted((tmp_path / "receiver").glob("*/*"))
     assert [(path.parent.name, read_csv_file(path)[0], len(read_csv_file(path))) for path in received] == [
@@ -66,15 +70,16 @@ def test_the_command_line_validates(spark, fleet, tmp_path):
 
 def test_a_repeated_run_does_only_the_profiles_that_did_not_finish(spark, fleet, tmp_path, monkeypatch):
     data, settings = DataFolder(spark, str(fleet)), FleetSettings(str(tmp_path / "out"), at(2 * DAYS))
-    commit = ExportJob.commit
+    stage = ExportJob.stage
 
     def stop_storage(job, *arguments):
+        manifest = stage(job, *arguments)
         if job.profile.name == "storage":
             raise InterruptedError
-        commit(job, *arguments)
+        return manifest
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ExportJob, "commit", stop_storage)
+        patched.setattr(ExportJob, "stage", stop_storage)
         run_fleet_export(data, settings)
     assert rows_of(run_fleet_export(data, settings), "tag_name", "last_upload_ts", "n_cells") == [
         ("INV", 2 * DAYS - 10, 0),

@@ -26,12 +26,29 @@ def test_hand_typed_dates_become_utc(spark):
         "01/02/2024T01:00:00Z": at(25 * 60),
         "3/10/2024 02:30:00": datetime(2024, 3, 10, 2, 30, tzinfo=UTC),
     }
-    unreadable = [None, "", "n/a", "2/30/2024", "2024-1-1", "123456", "45292.", "2024-01-01Z", "2024-01-01 25:00:00", "٤٥"]
+    unreadable = [
+        None,
+        "",
+        "n/a",
+        "2/30/2024",
+        "2024-1-1",
+        "123456",
+        "45292.",
+        "2024-01-01Z",
+        "2024-01-01 25:00:00",
+        "٤٥",
+    ]
     assert_maps(spark, times.to_utc, readable | dict.fromkeys(unreadable))
 
 
 def test_ledger_times_must_be_exact(spark):
-    unreadable = ["2024-01-01", "2024-01-01T00:10:00", " 2024-01-01 00:10:00", "2024-01-01 00:10:00\n", "2024-01-32 00:00:00"]
+    unreadable = [
+        "2024-01-01",
+        "2024-01-01T00:10:00",
+        " 2024-01-01 00:10:00",
+        "2024-01-01 00:10:00\n",
+        "2024-01-32 00:00:00",
+    ]
     assert_maps(spark, times.parse_ledger_time, {"2024-01-01 00:10:00": at(10)} | dict.fromkeys(unreadable))
 
 
@@ -58,12 +75,30 @@ def test_formats_and_days_are_utc_when_local_clocks_change(spark):
     cases = {skipped_locally: "03/10/2024 02:30:05.000120", None: None}
     assert_maps(spark, lambda ts: times.format_utc(ts, times.SAMPLE_FORMAT), cases, "timestamp")
     before_epoch = times.EPOCH - times.MICROSECOND
-    assert_maps(spark, times.utc_date, {moment: moment.date() for moment in (skipped_locally, before_epoch)}, "timestamp")
+    assert_maps(
+        spark, times.utc_date, {moment: moment.date() for moment in (skipped_locally, before_epoch)}, "timestamp"
+    )
 
 
 def test_only_plain_finite_numbers_are_read(spark):
     numbers = {" 1.5 ": 1.5, "\t-.5\n": -0.5, "40.": 40.0, "+1E3": 1000.0}
-    others = [None, "", "Bad", "1d", "2f", "NaN", "inf", "Infinity", "0x1F", "1,250", "3 kW", "٣", "1e999", ".", "\xa01"]
+    others = [
+        None,
+        "",
+        "Bad",
+        "1d",
+        "2f",
+        "NaN",
+        "inf",
+        "Infinity",
+        "0x1F",
+        "1,250",
+        "3 kW",
+        "٣",
+        "1e999",
+        ".",
+        "\xa01",
+    ]
     assert_maps(spark, to_number, numbers | dict.fromkeys(others))
     assert_maps(spark, finite, {1.0: 1.0, float("nan"): None, float("-inf"): None}, "double")
 

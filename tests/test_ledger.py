@@ -8,7 +8,7 @@ from plantseries.operators.renames import build_tag_map
 from plantseries.profiles import SOLAR, Resume
 from plantseries.sinks.reports import write_plant_ledgers
 from plantseries.sources.csv_files import read_ledger_csv, read_tag_map_csv
-from tests.builders import DAYS, at, channels, frame, ledger, receipts, rows_of, staged_files
+from tests.builders import DAYS, at, channels, ledger, receipts, rows_of, staged_files
 
 
 def test_text_ledgers_keep_the_latest_mark_and_reject_unreadable_lines(spark, tmp_path):
@@ -21,8 +21,14 @@ def test_text_ledgers_keep_the_latest_mark_and_reject_unreadable_lines(spark, tm
     (tmp_path / "Two_log.csv").write_text(header)
     (tmp_path / "Three_log.csv").write_text("")
     lines = read_ledger_csv(spark, str(tmp_path), "solar")
-    assert rows_of(marks.parse_ledger(lines).drop("profile", "plant_name")) == [("A", 20, None, 2), ('B, "east"', 10, 60, 1)]
-    assert rows_of(marks.rejected_ledger_lines(lines), "tag_name", "reason") == [("C", "unreadable_time"), ("D", "no_plant")]
+    assert rows_of(marks.parse_ledger(lines).drop("profile", "plant_name")) == [
+        ("A", 20, None, 2),
+        ('B, "east"', 10, 60, 1),
+    ]
+    assert rows_of(marks.rejected_ledger_lines(lines), "tag_name", "reason") == [
+        ("C", "unreadable_time"),
+        ("D", "no_plant"),
+    ]
     assert rows_of(read_ledger_csv(spark, str(tmp_path / "absent"), "solar")) == []
 
 
@@ -45,14 +51,21 @@ def test_rename_files_keep_quoted_names_and_line_order(spark, tmp_path):
 
 def test_tags_are_new_existing_or_retired(spark):
     split = marks.split_new_tags(channels(spark, ["A", "B"]), ledger(spark, {"A": 10, "b": 20}))
-    assert rows_of(split, "tag_name", "tag_status", "last_upload_ts") == [("A", "existing", 10), ("B", "new", None), ("b", "retired", 20)]
+    assert rows_of(split, "tag_name", "tag_status", "last_upload_ts") == [
+        ("A", "existing", 10),
+        ("B", "new", None),
+        ("b", "retired", 20),
+    ]
 
 
 @pytest.mark.parametrize(
     ("profile", "expected"),
     [
         (SOLAR, [("ahead", 60, 100), ("lags", 25, 55), ("lags", 60, 100), ("new", 0, 60), ("new", 60, 100)]),
-        (replace(SOLAR, backfills_new_tags=False), [("ahead", 60, 100), ("lags", 25, 55), ("lags", 60, 100), ("new", 60, 100)]),
+        (
+            replace(SOLAR, backfills_new_tags=False),
+            [("ahead", 60, 100), ("lags", 25, 55), ("lags", 60, 100), ("new", 60, 100)],
+        ),
         (replace(SOLAR, resume=Resume.PER_TAG), [("ahead", 60, 100), ("lags", 25, 95), ("new", 0, 100)]),
     ],
     ids=["backfill", "no_backfill_for_new_tags", "per_tag"],
@@ -67,7 +80,13 @@ def test_ranges_hold_whole_buckets_and_never_overlap(spark, any_size, profile, e
 def test_files_are_cut_by_batch_and_window(spark, any_size):
     listed = channels(spark, [f"T{n}" for n in range(1001)], "storage", plant="Big Bank")
     ranges = pending.pending_ranges(listed, ledger(spark, {}), at(3 * DAYS))
-    files = rows_of(pending.describe_files(pending.assign_export_files(pending.batch_tags(ranges))), "file_stem", "n_tags", "first_tag", "n_rows")
+    files = rows_of(
+        pending.describe_files(pending.assign_export_files(pending.batch_tags(ranges))),
+        "file_stem",
+        "n_tags",
+        "first_tag",
+        "n_rows",
+    )
     assert files == [
         (f"Big BankStorage-File0{batch}_2024010{day}", n_tags, first, n_rows)
         for batch, n_tags, first in [(1, 500, "T0"), (2, 500, "T500"), (3, 1, "T1000")]
@@ -85,34 +104,62 @@ def test_the_backlog_counts_at_least_one_interval(spark):
 
 
 def test_an_upsert_never_moves_a_mark_back_and_can_be_repeated(spark):
-    offers = marks.file_offers(staged_files(spark, (1, 0, 50, ["behind", "ahead", "new", "", None]), (2, 60, None, ["no_rows"])))
+    offers = marks.file_offers(
+        staged_files(spark, (1, 0, 50, ["behind", "ahead", "new", "", None]), (2, 60, None, ["no_rows"]))
+    )
     once = marks.upsert_ledger(ledger(spark, {"behind": 10, "ahead": 90}), offers, at(500))
     columns = ("tag_name", "last_upload_ts", "run_ts")
-    assert rows_of(once, *columns, "change_kind") == [("ahead", 90, 0, "kept"), ("behind", 50, 500, "updated"), ("new", 50, 500, "inserted")]
+    assert rows_of(once, *columns, "change_kind") == [
+        ("ahead", 90, 0, "kept"),
+        ("behind", 50, 500, "updated"),
+        ("new", 50, 500, "inserted"),
+    ]
     assert rows_of(marks.upsert_ledger(once, offers, at(900)), *columns) == rows_of(once, *columns)
 
 
 def test_marks_stop_at_the_first_window_that_did_not_arrive(spark):
     everyone = ["blocked", "past_the_hole", "restaged"]
-    staged = staged_files(spark, (1, 0, 50, everyone), (2, 60, 110, [*everyone, "never"]), (3, 60, 110, ["restaged"]), (4, 120, 170, everyone))
+    staged = staged_files(
+        spark,
+        (1, 0, 50, everyone),
+        (2, 60, 110, [*everyone, "never"]),
+        (3, 60, 110, ["restaged"]),
+        (4, 120, 170, everyone),
+    )
     outcomes = receipts(spark, (1, True), (1, False), (2, None), (3, True), (4, True), (99, True))
     old = ledger(spark, {"past_the_hole": 110, "idle": 5})
     committed = marks.commit_deliveries(old, marks.file_offers(staged), outcomes)
-    expected = [("blocked", 50, 60), ("idle", 5, None), ("never", None, 60), ("past_the_hole", 170, None), ("restaged", 170, None)]
+    expected = [
+        ("blocked", 50, 60),
+        ("idle", 5, None),
+        ("never", None, 60),
+        ("past_the_hole", 170, None),
+        ("restaged", 170, None),
+    ]
     assert rows_of(committed, "tag_name", "last_upload_ts", "blocked_at") == expected
-    again = marks.commit_deliveries(marks.upsert_ledger(old, marks.committed_offers(committed), at(0)), marks.file_offers(staged), outcomes)
+    again = marks.commit_deliveries(
+        marks.upsert_ledger(old, marks.committed_offers(committed), at(0)), marks.file_offers(staged), outcomes
+    )
     assert rows_of(again, "tag_name", "last_upload_ts", "blocked_at") == expected
 
 
 def test_the_audit_counts_each_file_and_receipt_once(spark):
-    staged, outcomes = staged_files(spark, (1, 0, 50, []), (2, 60, 110, []), (3, 120, 170, [])), receipts(spark, (1, False, 1), (1, True, 2), (2, None, 61))
+    staged, outcomes = staged_files(spark, (1, 0, 50, []), (2, 60, 110, []), (3, 120, 170, [])), receipts(
+        spark, (1, False, 1), (1, True, 2), (2, None, 61)
+    )
     audit = deliveries.delivery_audit(staged, outcomes.union(outcomes))
     assert rows_of(audit.drop("profile", "plant_name")) == [(3, 1, 1, 1, 3, 100, 120.0, 60)]
-    assert rows_of(deliveries.file_dispositions(staged, outcomes), "file_id", "disposition") == [(1, "removable"), (2, "retry"), (3, "retry")]
+    assert rows_of(deliveries.file_dispositions(staged, outcomes), "file_id", "disposition") == [
+        (1, "removable"),
+        (2, "retry"),
+        (3, "retry"),
+    ]
 
 
 def test_holes_lie_between_united_spans(spark):
     spans = [(0, 90), (20, 30), (100, 110), (150, 160), (200, 210), (300, 310)]
     staged = staged_files(spark, *[(n, start, last, ["A"]) for n, (start, last) in enumerate(spans)])
-    gaps = deliveries.delivery_gaps(staged, receipts(spark, *[(n, n != 4) for n in range(6)]), ledger(spark, {"A": 160}))
+    gaps = deliveries.delivery_gaps(
+        staged, receipts(spark, *[(n, n != 4) for n in range(6)]), ledger(spark, {"A": 160})
+    )
     assert rows_of(gaps, "gap_start", "gap_end", "behind_mark") == [(120, 150, True), (170, 300, False)]

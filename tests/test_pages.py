@@ -1,6 +1,6 @@
 from plantseries.operators import page_series
 from plantseries.sources import pages
-from tests.builders import BAD, at, data_page, frame, page, rows_of, signal
+from tests.builders import BAD, data_page, frame, page, rows_of, signal
 
 GOOD = '{"statusCode": "Good", "data": {}}'
 
@@ -36,17 +36,34 @@ def test_each_unusable_page_gets_the_first_reason_that_applies(spark):
 
 def test_unreadable_points_are_set_aside_without_renumbering(spark):
     t = "2024-01-01T01:10:00+01:00"
-    points = [{"t": t, "v": 1.5}, {"t": "pending", "v": 2}, 7, {"v": 3}, {"t": t, "v": " 4 "}, {"t": t, "v": "1d"}, {"t": t, "v": True}]
+    points = [
+        {"t": t, "v": 1.5},
+        {"t": "pending", "v": 2},
+        7,
+        {"v": 3},
+        {"t": t, "v": " 4 "},
+        {"t": t, "v": "1d"},
+        {"t": t, "v": True},
+    ]
     source = landed(spark, page(1, {"data": {"A": points, "empty": [], "odd": 3}}), page(2, "<html>"))
-    assert rows_of(pages.decode_pages(source), "point_no", "ts", "point_value") == [(0, 10, 1.5), (4, 10, 4), (5, 10, None), (6, 10, None)]
-    rejected = rows_of(pages.screen_points(source).where("reason is not null"), "page_id", "point_no", "reason", "rejected_text")
+    assert rows_of(pages.decode_pages(source), "point_no", "ts", "point_value") == [
+        (0, 10, 1.5),
+        (4, 10, 4),
+        (5, 10, None),
+        (6, 10, None),
+    ]
+    rejected = rows_of(
+        pages.screen_points(source).where("reason is not null"), "page_id", "point_no", "reason", "rejected_text"
+    )
     assert [row[:3] for row in rejected] == [*[(1, n, "unreadable_time") for n in (1, 2, 3)], (2, None, "malformed")]
     assert "pending" in rejected[0][3] and rejected[-1][3] == "<html>"
 
 
 def test_only_the_newest_context_counts(spark):
     def context(page_id, *items):
-        return page(page_id, {"data": [{"tagName": tag, "tagContext": values} for tag, values in items]}, endpoint="context")
+        return page(
+            page_id, {"data": [{"tagName": tag, "tagContext": values} for tag, values in items]}, endpoint="context"
+        )
 
     older = context(1, ("A", {"old": "1"}), ("B", {"old": "1"}))
     newer = context(2, ("A", {"x": "1"}), ("A", {"Unit": "kW", "unit": None}), ("B", None), (None, {"x": "1"}))
@@ -55,7 +72,10 @@ def test_only_the_newest_context_counts(spark):
 
 
 def test_browsed_names_count_each_request_once(spark):
-    rows = [page(n, {"tags": ["A", "A", None]}, endpoint="browse", request_id=request) for n, request in enumerate([1, 1, 2])]
+    rows = [
+        page(n, {"tags": ["A", "A", None]}, endpoint="browse", request_id=request)
+        for n, request in enumerate([1, 1, 2])
+    ]
     assert rows_of(pages.decode_browsed_tags(landed(spark, *rows)).drop("server_name")) == [("A", 2, 0, 2)]
 
 
@@ -67,13 +87,24 @@ def test_statistics_line_up_without_losing_a_time(spark):
         data_page(3, {"A": [(30, 1)]}, aggregate_name=None),
     )
     aligned = page_series.align_series(points)
-    assert rows_of(aligned, "ts", "avg_value", "min_value", "n_aggregates") == [(0, None, None, 1), (10, 2, 1, 2), (20, None, 3, 1)]
+    assert rows_of(aligned, "ts", "avg_value", "min_value", "n_aggregates") == [
+        (0, None, None, 1),
+        (10, 2, 1, 2),
+        (20, None, 3, 1),
+    ]
 
 
 def test_a_recorded_point_beats_a_filled_one(spark):
-    points = decoded(spark, data_page(1, {"A": [(0, 1), (30, 2)]}), data_page(2, {"A": [(0, 7), (10.001, 8)]}, request_id=2))
+    points = decoded(
+        spark, data_page(1, {"A": [(0, 1), (30, 2)]}), data_page(2, {"A": [(0, 7), (10.001, 8)]}, request_id=2)
+    )
     exported = page_series.export_points(points, ("Avg",))
-    assert rows_of(exported, "bucket_ts", "point_value", "is_filled") == [(0, 1, False), (10, 8, False), (20, 1, True), (30, 2, False)]
+    assert rows_of(exported, "bucket_ts", "point_value", "is_filled") == [
+        (0, 1, False),
+        (10, 8, False),
+        (20, 1, True),
+        (30, 2, False),
+    ]
 
 
 def test_historians_are_compared_where_both_have_a_value(spark):

@@ -36,7 +36,9 @@ def test_query_returns_what_its_statement_says(query, stated, name):
     assert_same_rows(query(name), stated(name), TOLERANCES.get(name, 1e-9))
 
 
-@pytest.mark.parametrize(("name", "statement"), [("export_file_plan", "planned_files"), ("write_wide_csv", "hourly_file_contents")])
+@pytest.mark.parametrize(
+    ("name", "statement"), [("export_file_plan", "planned_files"), ("write_wide_csv", "hourly_file_contents")]
+)
 def test_files_are_as_stated_under_unique_and_stable_paths(query, stated, name, statement):
     files = query(name).toArrow()
     assert_same_rows(files.drop_columns("file_path"), stated(statement))
@@ -51,7 +53,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(query, stated):
         values = series.get_group((row.server_name, row.tag_name)).to_numpy()
         assert (row.n_samples, row.min_value, row.max_value) == (len(values), values.min(), values.max())
         for share, value in [(0.05, row.p05), (0.5, row.p50), (0.95, row.p95)]:
-            assert value in values and (values < value).mean() <= share + 0.01 and (values <= value).mean() >= share - 0.01
+            assert (
+                value in values and (values < value).mean() <= share + 0.01 and (values <= value).mean() >= share - 0.01
+            )
 
 
 def test_active_tag_estimates_are_close(query, stated):
@@ -67,7 +71,9 @@ def test_tracker_clusters_are_tight(query, stated):
     days = clustered.to_pandas()
     features = days[list(ANGLE_FEATURES)]
     to_own = ((features - features.groupby(days.cluster_no).transform("mean")) ** 2).sum(axis=1)
-    to_nearest = np.min([((features - mean) ** 2).sum(axis=1) for mean in features.groupby(days.cluster_no).mean().to_numpy()], axis=0)
+    to_nearest = np.min(
+        [((features - mean) ** 2).sum(axis=1) for mean in features.groupby(days.cluster_no).mean().to_numpy()], axis=0
+    )
     assert days.cluster_no.between(0, 3).all() and (to_own <= to_nearest + 1e-9).mean() >= 0.95
     assert to_own.sum() <= ((features - features.mean()) ** 2).to_numpy().sum() / 2
 
@@ -77,7 +83,13 @@ def test_power_curves_hold_up_against_binned_medians_on_held_out_hours(query, st
     assert_same_rows(predicted.drop_columns("expected_power"), held_out.drop_columns("baseline"))
     predicted, held_out = predicted.to_pandas(), held_out.to_pandas()
     assert np.isfinite(predicted.expected_power).all()
-    assert (predicted.expected_power - predicted.power_avg).abs().mean() <= 1.2 * (held_out.baseline - held_out.power_avg).abs().mean()
+    assert (
+        (predicted.expected_power - predicted.power_avg)
+        .abs()
+        .mean() <= 1.2 * (held_out.baseline - held_out.power_avg)
+        .abs()
+        .mean()
+    )
 
 
 def cells_by_element_tree(content: bytes):
@@ -111,18 +123,26 @@ def cells_by_element_tree(content: bytes):
 def draft_cells(data_dir):
     drafts = pq.read_table(f"{data_dir}/draft_workbooks.parquet").to_pylist()
     readable = [draft for draft in drafts if zipfile.is_zipfile(io.BytesIO(draft["file_bytes"]))]
-    return sorted((draft["workbook_id"], *cell) for draft in readable for cell in cells_by_element_tree(draft["file_bytes"]))
+    return sorted(
+        (draft["workbook_id"], *cell) for draft in readable for cell in cells_by_element_tree(draft["file_bytes"])
+    )
 
 
 def test_workbook_cells_match_a_plain_reader(query, draft_cells):
     assert rows_of(query("read_sheet_cells")) == draft_cells
     headings = {(book, sheet, col): text for book, sheet, row, col, text, _ in draft_cells if row == 0}
-    body = [(book, sheet, row, col, headings.get((book, sheet, col)), text) for book, sheet, row, col, text, _ in draft_cells if row]
+    body = [
+        (book, sheet, row, col, headings.get((book, sheet, col)), text)
+        for book, sheet, row, col, text, _ in draft_cells
+        if row
+    ]
     assert rows_of(query("promote_header")) == body
 
 
 def test_wind_workbook_tags_match_a_plain_reader(query, draft_cells, data_dir):
-    points = {(p["server_name"], p["tag_name"].lower()) for p in pq.read_table(f"{data_dir}/tag_catalog.parquet").to_pylist()}
+    points = {
+        (p["server_name"], p["tag_name"].lower()) for p in pq.read_table(f"{data_dir}/tag_catalog.parquet").to_pylist()
+    }
     texts = {(book, row, col): text for book, sheet, row, col, text, _ in draft_cells if sheet == "Channel_Tags"}
     columns = {(book, text): col for (book, row, col), text in reversed(texts.items()) if row == 0}
     first_rows = {}
@@ -130,9 +150,13 @@ def test_wind_workbook_tags_match_a_plain_reader(query, draft_cells, data_dir):
         if row and text.strip() and col >= columns.get((book, "Wind Turbine Operating State"), np.inf):
             above = (texts.get((book, r, columns.get((book, "PI Server Name"))), "").strip() for r in range(row, 0, -1))
             first_rows.setdefault((book, next(filter(None, above), ""), text.strip()), row)
-    expected = sorted((book, server, tag, (server, tag.lower()) in points, row) for (book, server, tag), row in first_rows.items())
+    expected = sorted(
+        (book, server, tag, (server, tag.lower()) in points, row) for (book, server, tag), row in first_rows.items()
+    )
     assert rows_of(query("validate_wind_workbooks")) == expected
 
     as_rows = query("load_draft_channel_rows").where("profile = 'wind'").collect()
-    listed = {(row.workbook_id, cell.strip()) for row in as_rows for cell in row.tag_cells or [] if cell and cell.strip()}
+    listed = {
+        (row.workbook_id, cell.strip()) for row in as_rows for cell in row.tag_cells or [] if cell and cell.strip()
+    }
     assert listed == {(book, tag) for book, _, tag in first_rows}

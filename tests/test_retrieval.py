@@ -18,13 +18,21 @@ def test_interpolation_matches_brute_force(spark):
     series = random_series(6) | {"only_later": [(500, 1.0)]}
     ramping = [tag for tag in series if tag[-1] in "02468"]
     mixed = signal(spark, series).withColumn("ramps", F.col("tag_name").isin(ramping))
-    expected = [(tag, t, brute_force.value_at(series[tag], t, tag in ramping)) for tag in sorted(series) for t in range(0, 120, 10)]
+    expected = [
+        (tag, t, brute_force.value_at(series[tag], t, tag in ramping))
+        for tag in sorted(series)
+        for t in range(0, 120, 10)
+    ]
     actual = retrieval.interpolated_values(mixed, Grid(at(0), at(120), 10 * MINUTE), "ramps")
     assert rows_of(actual, "tag_name", "grid_ts", "value") == close_to(expected)
 
 
 def test_boundary_rules(spark):
-    series = {"between": [(0, 10), (5, 20), (20, 50), (30, 50)], "on_edges": [(3, 1), (10, 2)], "starts_inside": [(4, BAD)]}
+    series = {
+        "between": [(0, 10), (5, 20), (20, 50), (30, 50)],
+        "on_edges": [(3, 1), (10, 2)],
+        "starts_inside": [(4, BAD)],
+    }
     source = signal(spark, series).withColumn("ramps", F.lit(True))
     actual = retrieval.recorded_values(source, at(3), at(10), list(Boundary), "ramps")
     inside = [("between", 5, 20, False), ("on_edges", 3, 1, False), ("starts_inside", 4, None, False)]
@@ -46,12 +54,16 @@ def test_lookups_match_brute_force(spark, any_slices):
     series = random_series(7, n_series=12)
     tests = {"at_or_before": operator.le, None: operator.le, "before": operator.lt, "at_or_after": operator.ge}
     tests |= {"after": operator.gt, "exact": operator.eq, "nearest": lambda *_: False}
-    asked = [(tag, t, mode) for tag in [*series, "unknown", None] for t in [*range(-60, 200, 13), None] for mode in tests]
+    asked = [
+        (tag, t, mode) for tag in [*series, "unknown", None] for t in [*range(-60, 200, 13), None] for mode in tests
+    ]
     probes = [(n, SERVER, tag, None if t is None else at(t), mode) for n, (tag, t, mode) in enumerate(asked)]
     expected = []
     for number, (tag, t, mode) in enumerate(asked):
         recorded = brute_force.counting(series.get(tag, []))
-        found = min((s for s in recorded if t is not None and tests[mode](s, t)), key=lambda s: abs(s - t), default=None)
+        found = min(
+            (s for s in recorded if t is not None and tests[mode](s, t)), key=lambda s: abs(s - t), default=None
+        )
         expected.append((number, found, recorded.get(found)))
     actual = retrieval.value_as_of(samples(spark, series), frame(spark, "value_probes", probes))
     assert rows_of(actual, "probe_id", "sample_ts", "value_num") == expected
@@ -60,7 +72,11 @@ def test_lookups_match_brute_force(spark, any_slices):
 def test_the_current_sample_may_be_bad_or_absent(spark):
     raw = samples(spark, {"A": [(9, 1), (9, 2), (3, 7, 50)], "B": [(1, 5), (2, BAD)], "uncatalogued": [(0, 1)]})
     current = retrieval.current_values(raw, catalog(spark, "A", "B", "C"))
-    assert rows_of(current, "tag_name", "ts", "value_num", "is_good") == [("A", 9, 1, True), ("B", 2, None, False), ("C", None, None, None)]
+    assert rows_of(current, "tag_name", "ts", "value_num", "is_good") == [
+        ("A", 9, 1, True),
+        ("B", 2, None, False),
+        ("C", None, None, None),
+    ]
 
 
 def test_a_scan_drops_only_exact_repeats(spark):
@@ -92,7 +108,10 @@ def test_plots_keep_ends_and_earliest_extremes(spark, any_slices):
 def test_the_first_sample_of_a_time_counts_even_if_it_is_bad(spark):
     raw = samples(spark, {"A": [(0, BAD), (0, 9)], "a": [(0, float("inf"))]})
     kept = cleaning.dedupe_samples(raw.union(raw))
-    assert rows_of(kept, "tag_name", "sample_id", "value_num", "n_rows", "n_versions") == [("A", 0, -1, 4, 2), ("a", 2, None, 2, 1)]
+    assert rows_of(kept, "tag_name", "sample_id", "value_num", "n_rows", "n_versions") == [
+        ("A", 0, -1, 4, 2),
+        ("a", 2, None, 2, 1),
+    ]
 
 
 def test_samples_take_the_type_of_their_point(spark):
@@ -118,7 +137,9 @@ def test_runs_are_stitched_across_slices(spark, any_slices):
     series = random_series(9) | {"returns": [(0, 5.0), (1, 6.0), (2, 5.0), (70, 5.0), (200, 5.0)]}
     expected = []
     for tag in sorted(series):
-        runs = [list(run) for _, run in groupby(brute_force.counting(series[tag]).items(), key=lambda sample: sample[1])]
+        runs = [
+            list(run) for _, run in groupby(brute_force.counting(series[tag]).items(), key=lambda sample: sample[1])
+        ]
         for run, following in pairwise([*runs, [(None, None)]]):
             expected.append((tag, run[0][0], run[-1][0], following[0][0], len(run), run[0][1]))
     assert rows_of(sequences.value_runs(signal(spark, series)).drop("server_name")) == expected
@@ -128,7 +149,9 @@ def test_overlaid_signals_each_hold_their_own_value(spark, any_slices):
     series = dict(sorted(random_series(10).items(), key=lambda item: -len(item[1]))[:2])
     both = overlay(signal(spark, series), ["server_name"], {tag: F.col("tag_name") == tag for tag in series})
     times = sorted({point[0] for points in series.values() for point in points})
-    assert rows_of(both, "ts", *series) == [(t, *[brute_force.value_at(points, t) for points in series.values()]) for t in times]
+    assert rows_of(both, "ts", *series) == [
+        (t, *[brute_force.value_at(points, t) for points in series.values()]) for t in times
+    ]
 
 
 def test_every_gap_is_found_and_filled(spark, any_slices):

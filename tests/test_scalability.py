@@ -5,20 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from plantseries.operators.catalog import samples_of
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import in_time_order, with_next
 from plantseries.queries import all_queries
 from plantseries.schemas import SERIES
 from plantseries.session import SMALL_INPUT_BYTES
 from tests.builders import catalog, configured
+from tests.comparison import assert_same_rows
 
 QUERIES = all_queries()
 NOTHING_IS_SMALL = {SMALL_INPUT_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 LAZY_QUERIES = """
     time_weighted_summaries linear_summaries event_weighted_summary range_summary filtered_summaries_fixed_interval
-    dedupe_samples apply_quality recorded_values filter_values value_as_of current_values interpolated_values plot_values
-    search_tags tag_paths fill_gaps align_series browse_tags flatline_runs state_episodes energy_counter_deltas
-    approx_active_tags approx_value_quantiles delivery_audit delivery_gaps export_file_plan""".split()
+    dedupe_samples apply_quality recorded_values filter_values value_as_of current_values interpolated_values
+    plot_values search_tags tag_paths fill_gaps align_series browse_tags flatline_runs state_episodes
+    energy_counter_deltas approx_active_tags approx_value_quantiles delivery_audit delivery_gaps""".split()
 
 
 def plan_of(rows) -> str:
@@ -29,7 +30,10 @@ def plan_of(rows) -> str:
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_large_inputs_are_never_gathered_broadcast_crossed_or_sent_to_python(spark, data_dir, name):
     with configured(spark, NOTHING_IS_SMALL):
-        assert not re.findall("SinglePartition|Broadcast|Cartesian|Python|Pandas|Arrow", plan_of(QUERIES[name](spark, data_dir)))
+        plan = plan_of(QUERIES[name](spark, data_dir))
+    assert not re.findall("SinglePartition|NestedLoop|Cartesian|Python|Pandas|Arrow", plan)
+    broadcast_inputs = re.findall(r"BroadcastExchange.*\n(.*)", plan)
+    assert all("_lanes" in line for line in broadcast_inputs), "only the bounded list of hot keys may be broadcast"
 
 
 def test_averages_push_the_range_into_the_scan_and_skip_the_work_of_deviations(spark, data_dir):
@@ -39,15 +43,33 @@ def test_averages_push_the_range_into_the_scan_and_skip_the_work_of_deviations(s
     assert "anchor" not in plan
 
 
-def test_a_series_with_half_of_all_samples_is_spread_over_all_tasks_even_after_a_join(spark):
-    lopsided = spark.range(60_000).selectExpr(
-        "'srv' as server_name",
-        "if(id % 2 = 0, 'meter', concat('T', id % 200)) as tag_name",
-        "timestamp_seconds(id * 20) as ts",
-        "id as sample_id",
-    )
+@pytest.fixture
+def lopsided(spark):
+    """Samples of which one meter has half, in a session that may not broadcast or merge partitions."""
     with configured(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        ordered = in_time_order(samples_of(lopsided, catalog(spark, "meter", *[f"T{n}" for n in range(200)])))
-        for step, result in [(ordered, "next_in_slice"), (with_next(ordered, SERIES), "next_ts")]:
-            per_task = step.select(F.spark_partition_id().alias("task"), result).toPandas().task.value_counts()
-            assert len(per_task) == 8 and per_task.max() < 1.5 * per_task.mean()
+        yield spark.range(60_000).selectExpr(
+            "'srv' as server_name",
+            "if(id % 2 = 0, 'meter', concat('T', id % 200)) as tag_name",
+            "timestamp_seconds(id * 20) as ts",
+            "id as sample_id",
+        )
+
+
+def largest_task_share(rows) -> float:
+    return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts(normalize=True).max()
+
+
+def test_the_samples_of_a_busy_series_are_ordered_in_many_tasks(lopsided):
+    by_series = lopsided.repartition(*SERIES)
+    assert largest_task_share(by_series) > 0.5
+    assert largest_task_share(in_time_order(by_series)) < 0.25
+    assert largest_task_share(with_next(in_time_order(by_series), SERIES)) < 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_join_key_is_salted_without_changing_the_result(spark, lopsided, how):
+    points = catalog(spark, "meter", *[f"T{n}" for n in range(190)]).select(*SERIES, "point_id")
+    points = points.union(points.limit(2))
+    salted = join_lookup(lopsided, points, SERIES, how)
+    assert_same_rows(salted, lopsided.join(points, list(SERIES), how))
+    assert largest_task_share(salted) < 0.45

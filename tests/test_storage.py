@@ -22,7 +22,9 @@ def test_a_stopped_write_leaves_the_previous_table_readable(spark, tmp_path):
     assert rows_of(table.read()) == []
     table.replace(spark.range(2), {"step": 1})
     with pytest.raises(PySparkException):
-        table.replace(spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        table.replace(
+            spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+        )
     assert (rows_of(table.read()), table.progress) == ([0, 1], {"step": 1})
     assert rows_of(table.replace(table.read().selectExpr("id + 5 as id"))) == [5, 6]
     assert not any(file.startswith(tuple(table.superseded_folders())) for file in table.read().inputFiles())
@@ -78,8 +80,30 @@ def test_the_archive_does_not_depend_on_batches_or_repeats(spark, tmp_path):
 
     for archive in (at_once, piecemeal):
         assert rows_of(archive.read(), "sample_id", "value_num") == [(0, -1), (2, None), (3, 4)]
-        assert rows_of(archive.quarantine(), "sample_id", "reason") == [(1, "superseded"), (4, "unknown"), (5, "unknown")]
-    assert rows_of(piecemeal.account_for(raw).drop("server_name", "sample_day")) == [(1, 0, 0, 0, 1, 1, 1), (7, 2, 2, 1, 2, 0, 1)]
+        assert rows_of(archive.quarantine(), "sample_id", "reason") == [
+            (1, "superseded"),
+            (4, "unknown"),
+            (5, "unknown"),
+        ]
+    assert rows_of(piecemeal.account_for(raw).drop("server_name", "sample_day")) == [
+        (1, 0, 0, 0, 1, 1, 1),
+        (7, 2, 2, 1, 2, 0, 1),
+    ]
+
+
+def test_old_values_carry_in_from_closing_samples_unless_those_are_out_of_date(spark, tmp_path):
+    archive, points = SampleArchive(spark, str(tmp_path)), catalog(spark, "A")
+
+    def times_read():
+        return rows_of(archive.read_with_carry_in(at(2 * DAYS), at(3 * DAYS)), "ts")
+
+    archive.load(samples(spark, {"A": [(0, 1), (5, 2), (2 * DAYS, 3), (3 * DAYS, 4)]}), points)
+    archive.record_closings()
+    assert times_read() == [5, 2 * DAYS]
+    archive.load(samples(spark, {"A": [(9, 7)]}, first_id=9), points)
+    assert times_read() == [0, 5, 9, 2 * DAYS]
+    archive.record_closings()
+    assert times_read() == [9, 2 * DAYS]
 
 
 def test_late_samples_update_remove_and_restore_stored_hours(spark, tmp_path):
@@ -96,7 +120,9 @@ def test_late_samples_update_remove_and_restore_stored_hours(spark, tmp_path):
         seen = raw.where(F.col("arrived_at") < at(day * DAYS))
         table.load(seen, at(day * DAYS))
         stored = table.read().drop("first_load")
-        assert_same_rows(stored, time_weighted(to_signal(seen), Grid(at(0), at(day * DAYS), HOUR)).select(stored.columns))
+        assert_same_rows(
+            stored, time_weighted(to_signal(seen), Grid(at(0), at(day * DAYS), HOUR)).select(stored.columns)
+        )
     first_day = table.read().where(F.col("bucket_ts") < at(DAYS))
     assert rows_of(first_day.groupBy("tag_name", "first_load").count()) == [
         ("changed", 1, 24),

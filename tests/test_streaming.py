@@ -60,7 +60,10 @@ def delayed(spark):
     """Repeated samples that arrive early, on time, just in time or too late."""
     generator = random.Random(1)
     delays = [-1, 0, 0, 5, 37, 60, 61]
-    raw = samples(spark, {tag: [(t, v, t + generator.choice(delays)) for t, v in points] for tag, points in random_series(11).items()})
+    raw = samples(
+        spark,
+        {tag: [(t, v, t + generator.choice(delays)) for t, v in points] for tag, points in random_series(11).items()},
+    )
     return raw.union(raw.where("sample_id < 40"))
 
 
@@ -70,7 +73,11 @@ def heartbeat(spark, minute):
 
 def by_arrival(spark, raw):
     arrived = F.col("arrived_at")
-    return [raw.where(arrived < at(77)), raw.where((arrived >= at(77)) & (arrived < at(130))), raw.where(arrived >= at(130)).union(heartbeat(spark, 400))]
+    return [
+        raw.where(arrived < at(77)),
+        raw.where((arrived >= at(77)) & (arrived < at(130))),
+        raw.where(arrived >= at(130)).union(heartbeat(spark, 400)),
+    ]
 
 
 def timely(raw):
@@ -154,7 +161,11 @@ def test_the_snapshot_ignores_the_order_of_batches(spark, land, root, delayed):
 
 
 def test_the_newest_fetch_wins_whenever_it_lands(spark, land, root):
-    batches = [[data_page(5, {"A": [(0, None), (0, 7)]})], [page(6, "<html>")], [data_page(1, {"A": [(0, 1), (DAYS, 2)]})]]
+    batches = [
+        [data_page(5, {"A": [(0, None), (0, 7)]})],
+        [page(6, "<html>")],
+        [data_page(1, {"A": [(0, 1), (DAYS, 2)]})],
+    ]
     for batch in batches:
         job = PageIngestStream(spark, root)
         job.run(land("api_pages", frame(spark, "api_pages", batch)))
@@ -169,8 +180,12 @@ def test_each_file_gets_one_verdict_when_its_deadline_has_passed(spark, land, ro
         return rows_of(job.verdicts.read(), "file_id", "n_attempts", "delivered_at", "is_overdue")
 
     early = receipts(spark, (1, False, 10), (2, True, 5), (9, True, 20))
-    assert verdicts_after(staged_files(spark, (1, 0, None, []), (2, 10, None, []), (3, 20, None, [])), early.union(early)) == []
-    later = receipts(spark, (1, True, 90), (2, True, 101), first_id=9).union(frame(spark, "upload_receipts", [{"attempted_at": at(200)}]))
+    assert verdicts_after(
+        staged_files(spark, (1, 0, None, []), (2, 10, None, []), (3, 20, None, [])), early.union(early)
+    ) == []
+    later = receipts(spark, (1, True, 90), (2, True, 101), first_id=9).union(
+        frame(spark, "upload_receipts", [{"attempted_at": at(200)}])
+    )
     assert verdicts_after(frame(spark, "staged_files", [{"staged_at": at(200)}]), later) == [
         (1, 2, 90, False),
         (2, 0, None, True),

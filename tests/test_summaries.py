@@ -55,13 +55,17 @@ def test_time_weighting_matches_brute_force(spark, any_slices):
 def test_each_series_can_have_its_own_grid(spark, any_slices):
     series = random_series(2)
     starts = {tag: 3 * number for number, tag in enumerate(series)}
-    bounds = frame(spark, "tag_name string, since timestamp, until timestamp", [(t, at(s), at(s + 40)) for t, s in starts.items()])
+    bounds = frame(
+        spark, "tag_name string, since timestamp, until timestamp", [(t, at(s), at(s + 40)) for t, s in starts.items()]
+    )
     expected = [
         (tag, start, *brute_force.statistics(series[tag], start, start + 10))
         for tag in sorted(series)
         for start in range(starts[tag], starts[tag] + 40, 10)
     ]
-    actual = summaries.time_weighted(signal(spark, series).join(bounds, "tag_name"), Grid("since", "until", 10 * MINUTE))
+    actual = summaries.time_weighted(
+        signal(spark, series).join(bounds, "tag_name"), Grid("since", "until", 10 * MINUTE)
+    )
     assert rows_of(actual, *COLUMNS) == close_to(row for row in expected if row[-1] > 0)
 
 
@@ -69,7 +73,9 @@ def test_event_weighting_matches_brute_force(spark, any_slices):
     series, expected = random_series(3), []
     for tag in sorted(series):
         for start in range(0, 120, 10):
-            values = [v for t, v in brute_force.counting(series[tag]).items() if start <= t < start + 10 and v is not None]
+            values = [
+                v for t, v in brute_force.counting(series[tag]).items() if start <= t < start + 10 and v is not None
+            ]
             if values:
                 deviation = statistics.stdev(values) if len(values) > 1 else None
                 expected.append((tag, start + 10, statistics.fmean(values), min(values), max(values), deviation))
@@ -117,7 +123,9 @@ def test_means_over_overlapping_windows_match_brute_force(spark, any_slices):
     series = random_series(5)
     starts = [(tag, start) for tag in sorted([*series, "unknown"]) for start in (-60, 0, 3, 7, 10, 13, 95, 400)]
     windows = frame(spark, "server_name string, tag_name string, ts timestamp", [(SERVER, t, at(s)) for t, s in starts])
-    expected = [(tag, start, brute_force.statistics(series.get(tag, []), start, start + 10)[0]) for tag, start in starts]
+    expected = [
+        (tag, start, brute_force.statistics(series.get(tag, []), start, start + 10)[0]) for tag, start in starts
+    ]
     actual = summaries.window_means(signal(spark, series), windows, 10 * MINUTE)
     assert rows_of(actual, "tag_name", "ts", "avg_value") == close_to(expected)
 
