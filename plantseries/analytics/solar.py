@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -124,8 +126,9 @@ def fit_day_clusters(days: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         vectors = arranged.select(array_to_vector(F.array(*ANGLE_FEATURES)).alias("features"), "count")
         model = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=0.01).fit(vectors)
         centres = [centre.tolist() for centre in model.clusterCenters()]
-    numbered = [(number, *centre) for number, centre in enumerate(sorted(centres, key=lambda centre: centre[::-1]))]
-    return days.sparkSession.createDataFrame(numbered, CENTRES_SCHEMA)
+    by_movement = pd.DataFrame(centres, columns=ANGLE_FEATURES).sort_values(list(reversed(ANGLE_FEATURES)))
+    numbered = by_movement.reset_index(drop=True).reset_index(names="cluster_no")
+    return days.sparkSession.createDataFrame(pa.Table.from_pandas(numbered), CENTRES_SCHEMA)
 
 
 def assign_day_clusters(days: DataFrame, centres: DataFrame) -> DataFrame:

@@ -54,9 +54,11 @@ def walk_from_start(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     stride = 1
     while True:
         paths = state.selectExpr(*keys, "node", "n_steps", "target as hop_1")
+        onward = state.selectExpr(*keys, "node as via", "target as onward")
         for hop in range(1, _HOPS):
-            onward = state.selectExpr(*keys, f"node as hop_{hop}", f"target as hop_{hop + 1}")
-            paths = paths.join(onward, [*keys, f"hop_{hop}"], "left")
+            # A path that has ended looks up its own node, so that null does not become a hot join key.
+            joined = paths.selectExpr("*", f"nvl(hop_{hop}, node) as via").join(onward, [*keys, "via"])
+            paths = joined.selectExpr(*paths.columns, f"nvl2(hop_{hop}, onward, null) as hop_{hop + 1}")
         own = f"struct(node, hop_{_HOPS} as target, n_steps)"
         offers = [
             f"struct(nvl2(n_steps, hop_{hop}, null) as node, null as target, n_steps + {hop * stride} as n_steps)"

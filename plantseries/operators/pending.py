@@ -43,10 +43,17 @@ def resume_points(channels: DataFrame, ledger: DataFrame, profiles: Mapping[str,
 def pending_ranges(
     channels: DataFrame, ledger: DataFrame, cutoff: datetime, profiles: Mapping[str, Profile] = PROFILES
 ) -> DataFrame:
-    """Each channel with the half-open ranges of whole buckets that it still has to export.
+    """Each channel with the half-open ranges of whole buckets that it still has to export."""
+    return candidate_ranges(channels, ledger, cutoff, profiles).where("n_buckets > 0")
 
-    The ``regular`` range runs from the frontier to the cutoff. A new or lagging tag also has a
-    ``backfill`` range from its own start to the frontier, so that the two never overlap.
+
+def candidate_ranges(
+    channels: DataFrame, ledger: DataFrame, cutoff: datetime, profiles: Mapping[str, Profile] = PROFILES
+) -> DataFrame:
+    """Both ranges of every channel, whether or not ``n_buckets`` says that they hold anything.
+
+    The ``regular`` range runs from the frontier to the cutoff. The ``backfill`` range of a new or
+    lagging tag runs from its own start to the frontier, so that the two never overlap.
     """
 
     def span(kind: str, start: Column, limit: Column) -> Column:
@@ -61,7 +68,6 @@ def pending_ranges(
         resume_points(channels, ledger, profiles)
         .select(*channels.columns, _interval(profiles).alias("step"), F.inline(spans))
         .withColumn("n_buckets", floor_div(micros_between("range_start", "limit"), F.col("step")))
-        .where("n_buckets > 0")
         .withColumn("range_end", shift("range_start", F.col("n_buckets") * F.col("step")))
         .drop("limit", "step")
     )

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
-from plantseries.functions.times import floor_timestamp, instant, micros
+from plantseries.functions.times import floor_timestamp, instant, micros, shift
 from plantseries.operators.grid import Grid
 from plantseries.operators.groups import descending, fill_down, hash_first
 from plantseries.schemas import SERIES
@@ -84,6 +84,18 @@ def with_next(ordered: DataFrame, keys: Sequence[str], columns: Sequence[str] =
     )
 
 
+def limit_hold(signal: DataFrame, max_hold: timedelta, since: datetime) -> DataFrame:
+    """The signal from ``since`` on, with every value ending after ``max_hold`` at the latest.
+
+    A dead sensor then shows as uncovered instead of flat, and no older history has to be read.
+    """
+    pairs = with_next(in_time_order(signal.where(F.col("ts") >= instant(since - max_hold))), SERIES)
+    expiry = shift("ts", max_hold)
+    expires = F.isnull("next_ts") | (expiry < F.col("next_ts"))
+    ending = F.when(expires, F.struct(expiry.alias("ts"), F.lit(None).alias("value")))
+    return pairs.select(*SERIES, "sample_id", F.inline(F.array_compact(F.array(F.struct("ts", "value"), ending))))
+
+
 def earliest(payload: Column | str) -> Column:
     """Aggregate: the payload of a group's first counting sample."""
     return F.min_by(payload, F.struct("ts", "sample_id"))

@@ -18,14 +18,15 @@ from plantseries.operators import pending
 from plantseries.operators.groups import descending, first_per_key, with_group_values
 from plantseries.operators.renames import label_statistics
 from plantseries.plans.historians import ExportPlan, Historian
-from plantseries.profiles import STATISTIC_COLUMNS, Profile
+from plantseries.profiles import Profile
 from plantseries.schemas import ASSET, LEDGER_KEY, PLANT
 from plantseries.session import run_together
 from plantseries.sinks.delivery import RECEIPT_SCHEMA, Transport
 from plantseries.sinks.reports import write_missing_tags
 from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
-from plantseries.storage.files import discard, qualify
-from plantseries.storage.scratch import materialize_and_measure
+from plantseries.storage.files import discard
+from plantseries.storage.paths import SharedPath
+from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import LogTable, SnapshotTable, empty_frame
 
 MANIFEST_SCHEMA = """
@@ -63,10 +64,11 @@ class ExportJob:
         self.spark = channels.sparkSession
         self.root = root
         self.profile = profile
+        self._profiles = {profile.name: profile}
         self.channels = channels.where(F.col("profile") == profile.name)
         self.tag_map = tag_map
         self.imported_ledger = imported_ledger
-        self.staging = qualify(self.spark, f"{root}/staging")
+        self.staging = str(SharedPath(self.spark, f"{root}/staging"))
         self.manifests = LogTable(self.spark, f"{root}/manifest/{profile.name}", MANIFEST_SCHEMA)
         self.receipts = LogTable(self.spark, f"{root}/receipts/{profile.name}", RECEIPT_SCHEMA)
         self.saved_ledger = SnapshotTable(self.spark, f"{root}/ledger/{profile.name}", marks.LEDGER_SCHEMA)
@@ -123,17 +125,14 @@ class ExportJob:
         If the historian has nothing before some ``horizon``, tags that need older values are left waiting.
         """
         located = historian.locate(self.channels)
-
-        def write_files() -> DataFrame:
-            plan = self._plan(located, cutoff, horizon)
-            return (
-                self._write_files(plan, historian, run_ts) if plan else empty_frame(self.spark, self.manifests.schema)
-            )
-
-        def report_unknown_tags() -> None:
-            write_missing_tags(located.where("not is_known"), f"{self.root}/missing_tags/{self.profile.name}")
-
-        return run_together(self.spark, write_files, report_unknown_tags)[0]
+        candidates = materialize(pending.candidate_ranges(located, self.ledger(), cutoff, self._profiles))
+        unknown = candidates.where("not is_known")
+        manifest, _ = run_together(
+            self.spark,
+            lambda: self._write_files(self._plan(candidates, horizon), historian, run_ts),
+            lambda: write_missing_tags(unknown, f"{self.root}/missing_tags/{self.profile.name}"),
+        )
+        return manifest
 
     def read_back(self, manifest: DataFrame, folder: str | None = None) -> DataFrame:
         """Every exported value of the manifest's files as a long row, read from staging or a delivery ``folder``."""
@@ -141,34 +140,30 @@ class ExportJob:
         exported = fields.where("value is not null or null_times is null or array_contains(null_times, bucket_ts)")
         return exported.withColumnsRenamed({"heading": "column_name", "value": "export_value"})
 
-    def _plan(self, located: DataFrame, cutoff: datetime, horizon: datetime | None) -> ExportPlan | None:
-        profiles = {self.profile.name: self.profile}
-        ranges = pending.pending_ranges(located, self.ledger(), cutoff, profiles)
+    def _plan(self, candidates: DataFrame, horizon: datetime | None) -> ExportPlan | None:
+        ranges = candidates.where("n_buckets > 0")
         if horizon is not None:
             ranges = with_group_values(ranges, LEDGER_KEY, needs_from=F.min("range_start"))
             ranges = ranges.where(F.col("needs_from") >= instant(horizon))
-        ranges, bounds = materialize_and_measure(
-            ranges,
-            start=F.expr("unix_micros(min(if(is_known, range_start, null)))"),
-            end=F.expr("unix_micros(max(range_end))"),
-        )
-        if bounds["start"] is None:
+        known = ranges.where("is_known")
+        ((start, end),) = known.agg(F.unix_micros(F.min("range_start")), F.unix_micros(F.max("range_end"))).collect()
+        if start is None:
             return None
         # Unknown tags keep their place in a batch, so that batch numbers do not shift with the catalog.
-        assigned = pending.assign_export_files(pending.batch_tags(ranges, profiles).where("is_known"), profiles)
-        columns = label_statistics(assigned, self.tag_map, self.profile).withColumn("position", self._column_position())
-        return ExportPlan(
-            self.profile, ranges.where("is_known"), columns, from_micros(bounds["start"]), from_micros(bounds["end"])
-        )
+        batched = pending.batch_tags(ranges, self._profiles).where("is_known")
+        labelled = label_statistics(pending.assign_export_files(batched, self._profiles), self.tag_map, self.profile)
+        columns = labelled.withColumn("position", self._column_position())
+        return ExportPlan(self.profile, known, columns, from_micros(start), from_micros(end))
 
     def _column_position(self) -> Column:
         """Tags in list order but states last, each with its statistics in the profile's order."""
         tag_place = F.col("tag_order") + F.when(F.col("tag_role") == "state", 1 << 32).otherwise(0)
-        return tag_place * len(STATISTIC_COLUMNS) + F.array_position(
-            F.lit(list(self.profile.statistics)), F.col("statistic")
-        )
+        statistics = list(self.profile.statistics)
+        return tag_place * len(statistics) + F.array_position(F.lit(statistics), F.col("statistic"))
 
-    def _write_files(self, plan: ExportPlan, historian: Historian, run_ts: datetime) -> DataFrame:
+    def _write_files(self, plan: ExportPlan | None, historian: Historian, run_ts: datetime) -> DataFrame:
+        if plan is None:
+            return empty_frame(self.spark, self.manifests.schema)
         column_fields = ("tag_name", "statistic", "last_ts", *historian.column_fields)
         interval = self.profile.interval if historian.fills_grid else None
         manifest = write_wide_files(historian.fill(plan), self.staging, _FILE_FIELDS, column_fields, interval)

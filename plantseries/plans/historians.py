@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
-from typing import ClassVar, NamedTuple, Protocol
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from plantseries.functions.times import floor_timestamp, shift
 from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.page_series import export_points
-from plantseries.operators.signals import to_signal
+from plantseries.operators.signals import limit_hold, to_signal
 from plantseries.operators.summaries import summaries
 from plantseries.plans.archive import SampleArchive
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
@@ -33,7 +33,7 @@ class ExportPlan(NamedTuple):
     end: datetime
 
 
-class Historian(Protocol):
+class Historian(ABC):
     """A source of export values.
 
     Attributes:
@@ -41,24 +41,23 @@ class Historian(Protocol):
         column_fields: further columns from ``fill`` that belong in the manifest.
     """
 
-    fills_grid: ClassVar[bool]
-    column_fields: ClassVar[tuple[str, ...]]
+    fills_grid: ClassVar[bool] = True
+    column_fields: ClassVar[tuple[str, ...]] = ()
 
+    @abstractmethod
     def locate(self, channels: DataFrame) -> DataFrame:
         """Add ``is_known``, false for tags that the source lacks, and whatever ``fill`` needs."""
 
+    @abstractmethod
     def fill(self, plan: ExportPlan) -> DataFrame:
         """Add ``times``, ``values`` and ``last_ts`` to the plan's file columns."""
 
 
-class _SummarizingHistorian(ABC):
+class SummarizingHistorian(Historian):
     """A source of raw samples, which the export summarizes itself."""
 
     catalog: DataFrame
 
-    fills_grid: ClassVar[bool] = True
-    column_fields: ClassVar[tuple[str, ...]] = ()
-
     def locate(self, channels: DataFrame) -> DataFrame:
         return with_points(channels, self.catalog).withColumn("is_known", F.isnotnull("point_id"))
 
@@ -69,6 +68,8 @@ class _SummarizingHistorian(ABC):
     def fill(self, plan: ExportPlan) -> DataFrame:
         profile, ranges, columns, start, end = plan
         signal = self.signal_for(start, end)
+        if profile.max_hold:
+            signal = limit_hold(signal, profile.max_hold, start)
         # The overall bounds are literals, so they reach the scan.
         recent = signal_of_points(signal.where(Grid.single(start, end).contains("ts")), ranges, _RANGE)
         history = recent.unionByName(carried_into_points(signal, ranges, start, _RANGE))
@@ -88,7 +89,7 @@ class _SummarizingHistorian(ABC):
 
 
 @dataclass(frozen=True)
-class SampleHistorian(_SummarizingHistorian):
+class SampleHistorian(SummarizingHistorian):
     """Any table of samples. All its history is scanned for the values that carry in."""
 
     signal: DataFrame
@@ -99,7 +100,7 @@ class SampleHistorian(_SummarizingHistorian):
 
 
 @dataclass(frozen=True)
-class ArchiveHistorian(_SummarizingHistorian):
+class ArchiveHistorian(SummarizingHistorian):
     """The sample archive, from which a run reads only the pending days and the earlier days' closing samples."""
 
     archive: SampleArchive
@@ -113,9 +114,11 @@ class ArchiveHistorian(_SummarizingHistorian):
 class PageHistorian:
     """Decoded points that the web historian has already summarized. Tags match by exact name.
 
-    A tag without points in a window has no column in that file, and its mark goes only as far as its
-    own last point. The manifest lists each column's ``filled_times``, which were copied into gaps,
-    and its ``null_times``, the points without a value, which a file cannot tell from absent points.
+    The pages must have been requested at the profile's interval. A tag without points in a window has
+    no column in that file, and its mark goes only as far as its own last point.
+
+    The manifest lists each column's ``filled_times``, which were copied into gaps, and its
+    ``null_times``, the points without a value, which a file cannot tell from absent points.
     """
 
     points: DataFrame
@@ -149,6 +152,5 @@ class PageHistorian:
 def _collect_per_window(buckets: DataFrame, keys: list[str], profile: Profile, *values: str) -> DataFrame:
     """Gather the buckets of each file window, which are at most one file's lines, into ``cells``."""
     window_start = floor_timestamp("bucket_ts", profile.file_span, "range_start").alias("window_start")
-    return buckets.groupBy(*keys, *_RANGE, window_start).agg(
-        F.collect_list(F.struct("bucket_ts", *values)).alias("cells")
-    )
+    cells = F.collect_list(F.struct("bucket_ts", *values)).alias("cells")
+    return buckets.groupBy(*keys, *_RANGE, window_start).agg(cells)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from plantseries.functions.times import DAY, MINUTE
-from plantseries.operators import health
+from plantseries.operators import health, sheets
 from plantseries.operators.catalog import with_existence
 from plantseries.operators.grid import Grid
-from plantseries.operators.sheets import wind_sheet_tags
 from plantseries.schemas import SERIES
 from plantseries.session import run_together
 from plantseries.sinks.reports import write_missing_tags, write_report, write_screened
@@ -23,6 +23,22 @@ def load_workbook_cells(workbooks: DataFrame, folder: str) -> DataFrame:
     return read_sheet_cells(write_screened(unpack_workbooks(workbooks), f"{folder}/workbooks").accepted)
 
 
+def report_missing_headers(cells: DataFrame, sheet_names: Sequence[str], folder: str) -> None:
+    """List the sheets that cannot be converted because they have no known heading."""
+    write_report(sheets.sheets_without_header(cells, sheet_names), f"{folder}/sheet_errors")
+
+
+def convert_block_lists(cells: DataFrame, folder: str) -> DataFrame:
+    """Convert block-layout solar sheets, write the result as CSV, and report the sheets without a header."""
+    converted, _ = run_together(
+        cells.sparkSession,
+        lambda: materialize(sheets.convert_block_channel_list(cells)),
+        lambda: report_missing_headers(cells, [sheets.CHANNEL_SHEET], folder),
+    )
+    write_report(converted, f"{folder}/converted", ["workbook_id", "plant_name", "tag_order"])
+    return converted
+
+
 def validate_channels(channels: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
     """Check each listed tag against its own server, and report missing tags and counts per server."""
     checked = materialize(health.check_channels(channels, catalog))
@@ -36,7 +52,7 @@ def validate_channels(channels: DataFrame, catalog: DataFrame, folder: str) -> D
 
 def validate_wind_workbooks(workbooks: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
     """Check proposed wind lists straight from their spreadsheet files, and report missing tags per workbook."""
-    tags = wind_sheet_tags(materialize(load_workbook_cells(workbooks, folder)))
+    tags = sheets.wind_sheet_tags(materialize(load_workbook_cells(workbooks, folder)))
     checked = materialize(with_existence(tags, catalog))
     write_missing_tags(checked.where("not tag_exists"), f"{folder}/missing_tags", split_by="workbook_id")
     return checked.select("workbook_id", *SERIES, "tag_exists", "first_row_no")

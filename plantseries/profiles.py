@@ -38,6 +38,7 @@ class Profile:
         batch_size: the most tags in one file, or ``None`` for all of a plant or turbine.
         statistics: keys of ``STATISTIC_COLUMNS``, in file order.
         basis: whether statistics are weighted by time or by event.
+        max_hold: how long a value may hold without a new sample; by default indefinitely.
         zipped: whether each CSV is packed into a ZIP.
         renames: whether the profile's rename file applies.
         backfills_new_tags: whether a tag without history is exported from the plant's start date.
@@ -53,6 +54,7 @@ class Profile:
     batch_size: int | None = 1000
     statistics: tuple[str, ...] = ("Avg",)
     basis: Basis = Basis.TIME
+    max_hold: timedelta | None = None
     zipped: bool = True
     renames: bool = True
     backfills_new_tags: bool = True
@@ -66,6 +68,7 @@ class Profile:
             "the file span must be a positive multiple of a positive interval": (
                 timedelta(0) < self.interval <= self.file_span and not self.file_span % self.interval
             ),
+            "the longest hold must be positive": self.max_hold is None or self.max_hold > timedelta(0),
             "the batch size must be positive": self.batch_size is None or self.batch_size > 0,
             f"statistics must be distinct and among {', '.join(STATISTIC_COLUMNS)}": (
                 0 < len(self.statistics) == len(set(self.statistics) & set(STATISTIC_COLUMNS))

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plantseries.functions.text import strip
 from plantseries.functions.times import to_utc
 from plantseries.operators import channels, sheets
-from plantseries.plans.validation import load_workbook_cells
+from plantseries.plans.validation import convert_block_lists, load_workbook_cells, report_missing_headers
 from plantseries.schemas import ASSET, PLANT, SHEET
-from plantseries.session import run_together
 from plantseries.sinks.reports import write_report
 from plantseries.sources.folder import DataFolder
 from plantseries.storage.scratch import materialize, scratch_folder
@@ -67,7 +64,7 @@ def load_draft_channel_rows(spark: SparkSession, data_dir: str, out_dir: str | N
 def detect_header(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The header row and known columns of each free-form sheet. Sheets without one are reported."""
     cells = DataFolder(spark, data_dir).sheet_cells
-    _report_missing_headers(cells, list(sheets.KNOWN_HEADINGS), out_dir or scratch_folder(spark, "headers"))
+    report_missing_headers(cells, list(sheets.KNOWN_HEADINGS), out_dir or scratch_folder(spark, "headers"))
     return sheets.detect_header(cells)
 
 
@@ -79,21 +76,11 @@ def extract_plant_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_block_channel_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Block-layout solar sheets as one row per plant and tag, also written as CSV."""
     cells, folder = DataFolder(spark, data_dir).sheet_cells, out_dir or scratch_folder(spark, "block-lists")
-    converted, _ = run_together(
-        spark,
-        lambda: materialize(sheets.convert_block_channel_list(cells)),
-        lambda: _report_missing_headers(cells, [sheets.CHANNEL_SHEET], folder),
-    )
-    write_report(converted, f"{folder}/converted", ["workbook_id", "plant_name", "tag_order"])
-    return converted
+    return convert_block_lists(cells, folder)
 
 
 def convert_titled_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tracker and storage sheets with title rows as flat rows. Sheets without a header are reported."""
     cells, folder = DataFolder(spark, data_dir).sheet_cells, out_dir or scratch_folder(spark, "titled-lists")
-    _report_missing_headers(cells, [sheets.TRACKER_SHEET, sheets.STORAGE_SHEET], folder)
+    report_missing_headers(cells, [sheets.TRACKER_SHEET, sheets.STORAGE_SHEET], folder)
     return sheets.convert_titled_lists(cells)
-
-
-def _report_missing_headers(cells: DataFrame, sheet_names: Sequence[str], folder: str) -> None:
-    write_report(sheets.sheets_without_header(cells, sheet_names), f"{folder}/sheet_errors")

@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantseries.session import spread
-from plantseries.storage.files import atomic_write, open_file, qualify, ship_with_tasks
+from plantseries.storage.files import atomic_write, open_file, ship_with_tasks
+from plantseries.storage.paths import SharedPath
 
 ship_with_tasks(__name__)
 
@@ -42,9 +43,8 @@ class Transport:
 
     def deliver(self, manifest: DataFrame, staging: str) -> DataFrame:
         """One receipt per attempt. Computing them sends the files, so save them once and use the saved ones."""
-        attempt = partial(
-            _attempt, self.send, self.attempts, self.pause_seconds, qualify(manifest.sparkSession, staging)
-        )
+        staging = str(SharedPath(manifest.sparkSession, staging))
+        attempt = partial(_attempt, self.send, self.attempts, self.pause_seconds, staging)
         schema = to_arrow_schema(StructType.fromDDL(RECEIPT_SCHEMA))
 
         def send_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +57,7 @@ class Transport:
 
 def folder_transport(spark: SparkSession, target: str) -> Transport:
     """Deliver by copying into a folder, such as the receiver's bucket or a mounted drop box."""
-    target = qualify(spark, target)
+    target = str(SharedPath(spark, target))
 
     def copy(file_path: str, content: BinaryIO) -> None:
         with atomic_write(f"{target}/{file_path}") as stream:

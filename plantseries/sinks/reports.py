@@ -12,7 +12,7 @@ from plantseries.functions.names import safe_name
 from plantseries.functions.times import LEDGER_FORMAT
 from plantseries.session import shuffle_partitions
 from plantseries.sources.csv_files import LEDGER_HEADER
-from plantseries.storage import files
+from plantseries.storage.paths import SharedPath
 
 # The heading of missing-tag reports.
 MISSING_TAGS = "Missing Tags"
@@ -84,12 +84,12 @@ def write_screened(rows: DataFrame, folder: str) -> Screened:
 
 def latest_edition(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest edition that was written to its end."""
-    folder = files.qualify(spark, folder)
-    editions = (f"{folder}/{name}" for name in reversed(files.list_names(folder)))
-    return next((edition for edition in editions if files.exists(f"{edition}/_SUCCESS")), None)
+    root = SharedPath(spark, folder)
+    finished = (name for name in reversed(root.names()) if (root / f"{name}/_SUCCESS").exists())
+    return next((f"{root}/{name}" for name in finished), None)
 
 
 def _next_edition(spark: SparkSession, folder: str) -> str:
-    folder = files.qualify(spark, folder)
-    numbers = [int(name) for name in files.list_names(folder) if name.isdecimal()]
-    return f"{folder}/{max(numbers, default=0) + 1:06d}"
+    root = SharedPath(spark, folder)
+    numbers = [int(name) for name in root.names() if name.isdecimal()]
+    return f"{root}/{max(numbers, default=0) + 1:06d}"

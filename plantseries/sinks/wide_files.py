@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 
 from plantseries.functions.times import micros
 from plantseries.session import spread
-from plantseries.storage.files import atomic_write, open_file, qualify, ship_with_tasks
+from plantseries.storage.files import atomic_write, open_file, ship_with_tasks
+from plantseries.storage.paths import SharedPath
 
 ship_with_tasks(__name__)
 
@@ -54,7 +55,7 @@ def write_wide_files(
         One row per file with ``file_path``, the file fields, ``n_rows``, ``size_bytes``, ``columns``
         in file order, and ``value_counts``, the number of filled fields in each.
     """
-    folder = qualify(columns.sparkSession, folder)
+    folder = str(SharedPath(columns.sparkSession, folder))
     step = micros(interval) if interval else None
     packed = columns.select(
         "file_path",
@@ -93,7 +94,7 @@ def write_wide_files(
 
 def read_wide_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Add each file's content to its row: ``headings``, ``times``, and ``values`` with one array per heading."""
-    folder = qualify(manifest.sparkSession, folder)
+    folder = str(SharedPath(manifest.sparkSession, folder))
     schema = _extended(manifest.schema, "headings array<string>, times array<timestamp>, values array<array<double>>")
     arrow_schema = to_arrow_schema(schema)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from plantseries.storage import files
+from plantseries.storage.paths import SharedPath
 from plantseries.storage.tables import empty_frame
 
 # The header of each kind of file, and the columns that its fields become.
@@ -35,7 +35,7 @@ def read_ledger_csv(spark: SparkSession, folder: str, profile: str) -> DataFrame
 
 def _read_csv(spark: SparkSession, path: str, header: Mapping[str, str]) -> DataFrame:
     schema = StructType([StructField(heading, StringType()) for heading in header])
-    if not files.exists(files.qualify(spark, path)):
+    if not SharedPath(spark, path).exists():
         return empty_frame(spark, schema).toDF(*header.values())
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     return reader.csv(path, schema, header=True, enforceSchema=False, multiLine=True, escape='"').toDF(*header.values())

@@ -15,7 +15,7 @@ from plantseries.operators.sheets import flat_channel_rows
 from plantseries.operators.signals import to_signal
 from plantseries.schemas import TABLES
 from plantseries.sources import csv_files, workbooks
-from plantseries.storage import files
+from plantseries.storage.paths import SharedPath
 from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import empty_frame
 
@@ -29,7 +29,7 @@ class DataFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = files.qualify(spark, path)
+        self.path = SharedPath(spark, path)
 
     def table(self, name: str) -> DataFrame:
         """One Parquet table, read with its fixed schema."""
@@ -88,16 +88,18 @@ class DataFolder:
     @cached_property
     def _workbook_cells(self) -> DataFrame:
         found = workbooks.read_workbook_files(self.spark, f"{self.path}/channel_lists")
-        return materialize(workbooks.read_sheet_cells(materialize(workbooks.unpack_workbooks(found))))
+        parts = materialize(workbooks.unpack_workbooks(found))
+        # Going on without a list would silently leave its plants out of every export.
+        if unreadable := parts.where("reason is not null").select("file_name", "reason").take(10):
+            raise ValueError(f"Unreadable channel lists: {dict(unreadable)}")
+        return materialize(workbooks.read_sheet_cells(parts))
 
     def _has(self, name: str) -> bool:
-        return files.exists(f"{self.path}/{name}.parquet")
+        return (self.path / f"{name}.parquet").exists()
 
     def _table_or_csv(self, name: str, read: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
         if self._has(name):
             return self.table(name)
-        folder = f"{self.path}/{name}"
-        per_profile = [
-            read(self.spark, f"{folder}/{entry}", entry.removesuffix(".csv")) for entry in files.list_names(folder)
-        ]
+        folder = self.path / name
+        per_profile = [read(self.spark, f"{folder}/{entry}", entry.removesuffix(".csv")) for entry in folder.names()]
         return reduce(DataFrame.unionByName, per_profile, empty_frame(self.spark, StructType.fromDDL(TABLES[name])))

@@ -31,7 +31,8 @@ _XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files of a folder as a ``draft_workbooks`` table, numbered in the order of their names."""
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    # Names that start with a tilde are the lock files of workbooks that someone has open.
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "[^~]*.xlsx").load(folder)
     names = found.select("path", F.lit(folder).alias("folder"))
     return found.join(number_rows(names, ["folder"], ["path"], "workbook_id"), "path").select(
         "workbook_id",

@@ -1,4 +1,4 @@
-"""Single files on shared storage, usable both inside tasks and where jobs are submitted."""
+"""Single files on shared storage, from inside tasks. Paths are qualified, as ``SharedPath`` gives them."""
 
 from __future__ import annotations
 
@@ -13,7 +13,6 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -24,27 +23,6 @@ def ship_with_tasks(module_name: str) -> None:
 ship_with_tasks(__name__)
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Add the cluster's default file system to a bare path, so that Spark and Arrow agree on it."""
-    if re.match(r"\w+:/", path):
-        return path.rstrip("/")
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-
-
-def exists(path: str) -> bool:
-    """Whether there is a file or folder at a qualified path."""
-    filesystem, location = _locate(path)
-    return filesystem.get_file_info(location).type != arrow_fs.FileType.NotFound
-
-
-def list_names(folder: str) -> list[str]:
-    """Sorted names of a folder's visible entries; none if the folder is missing."""
-    filesystem, location = _locate(folder)
-    entries = filesystem.get_file_info(arrow_fs.FileSelector(location, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries if not entry.base_name.startswith((".", "_")))
-
-
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading with random access."""
     filesystem, location = _locate(path)

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from plantseries.storage.files import qualify
+from plantseries.storage.paths import SharedPath
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,8 +24,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    SharedPath(spark, path).discard_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -44,4 +43,4 @@ def _shared_root(spark: SparkSession) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="plantseries-"))
         root = context.getCheckpointDir()
-    return qualify(spark, root)
+    return str(SharedPath(spark, root))

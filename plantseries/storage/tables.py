@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantseries.functions.times import MICROSECOND, as_utc, utc_date
-from plantseries.storage import files
+from plantseries.storage.paths import SharedPath
 
 DAY_COLUMN = "utc_day"
 
@@ -31,14 +33,21 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 class _VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = files.qualify(spark, path)
+        self.path = path
+        self._data = SharedPath(spark, f"{path}/data")
+        self._commits = SharedPath(spark, f"{path}/commits")
         self.schema = StructType.fromDDL(schema)
 
     @property
     def version(self) -> int:
         """Number of the latest commit, 0 before the first."""
-        commits = files.list_names(f"{self.path}/commits")
-        return int(commits[-1].removesuffix(".json")) if commits else 0
+
+        def is_unused(version: int) -> bool:
+            return not (self._commits / _commit_name(version)).exists()
+
+        # Commits are numbered without holes, so a search finds the last without listing a long history.
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     @property
     def progress(self) -> dict:
@@ -50,9 +59,9 @@ class _VersionedTable:
         return self._read_folders(self._parts().values())
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the latest commit no longer uses."""
+        """Data folders that the latest commit does not use. While a write is under way, that includes its folder."""
         in_use = {folder.split("/")[0] for folder in self._parts().values()}
-        return [f"{self.path}/data/{name}" for name in files.list_names(f"{self.path}/data") if name not in in_use]
+        return [f"{self._data}/{name}" for name in self._data.names() if name not in in_use]
 
     def _parts(self) -> dict[str, str]:
         return self._latest_commit()["parts"]
@@ -60,24 +69,20 @@ class _VersionedTable:
     def _latest_commit(self) -> dict:
         if not (version := self.version):
             return {"parts": {}, "progress": {}}
-        with files.open_file(self._commit_path(version)) as stream:
-            return json.loads(stream.read())
+        return json.loads((self._commits / _commit_name(version)).read_text())
 
     def _commit(self, parts: Mapping[str, str], progress: Mapping | None) -> None:
-        with files.atomic_write(self._commit_path(self.version + 1)) as stream:
-            stream.write(json.dumps({"parts": parts, "progress": progress or {}}).encode())
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
+        content = json.dumps({"parts": parts, "progress": progress or {}})
+        self._commits.publish_text(_commit_name(self.version + 1), content)
 
     def _write_folder(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         selected = rows.select(*self.schema.names, *partition_by)
-        selected.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(partition_by))
+        selected.write.parquet(f"{self._data}/{folder}", partitionBy=list(partition_by))
         return folder
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        paths = [f"{self._data}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
 
@@ -147,15 +152,17 @@ class DailyTable(_VersionedTable):
     def replace_days(self, rows: DataFrame, cleared: Iterable[date] = (), progress: Mapping | None = None) -> None:
         """Replace the days on which ``rows`` fall, and empty those of the ``cleared`` days on which none does."""
         folder = self._write_folder(self.with_day(rows), *filter(None, [DAY_COLUMN, self.section_column]))
-        written = files.list_names(f"{self.path}/data/{folder}")
+        written = (self._data / folder).names()
         if self.section_column:
-            written = [
-                f"{day}/{name}" for day in written for name in files.list_names(f"{self.path}/data/{folder}/{day}")
-            ]
+            written = [f"{day}/{section}" for day in written for section in (self._data / f"{folder}/{day}").names()]
         replaced = {*cleared, *map(_day_of, written)}
         kept = {part: location for part, location in self._parts().items() if _day_of(part) not in replaced}
         self._commit(kept | {part: f"{folder}/{part}" for part in written}, progress)
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def _day_of(part: str) -> date:
     return date.fromisoformat(part.split("/")[0].removeprefix(f"{DAY_COLUMN}="))

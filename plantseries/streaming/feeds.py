@@ -22,9 +22,10 @@ SET_ASIDE_SCHEMA = f"{TABLES['tag_samples']}, reason string"
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder`` as a stream with the fixed schema of ``table``.
 
-    Limit ``files_per_batch`` only if the files land one after the other in order of arrival time.
+    Files that belong together should land as one subfolder, by a rename. Limit ``files_per_batch``
+    only if the files land one after the other in order of arrival time.
     """
-    reader = spark.readStream.schema(TABLES[table])
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

@@ -47,19 +47,24 @@ class SettlingStream(ABC):
         self.state = SnapshotTable(spark, f"{root}/state", _SIGNAL_SCHEMA)
         self.set_aside = LogTable(spark, f"{root}/set_aside", SET_ASIDE_SCHEMA)
 
+    @property
+    def frontier(self) -> datetime | None:
+        """The end of the time that has been acted on, if any has."""
+        saved = self.state.progress
+        return from_micros(saved["frontier"]) if saved else None
+
     def run(self, samples: DataFrame) -> None:
         """Process what has landed on a stream of samples in order of arrival, then stop."""
         drain(samples, f"{self.root}/checkpoint", self.process_batch)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Act on the time that a batch settles. The state is saved last, so a repeated batch redoes the same work."""
-        saved = self.state.progress
-        if batch_id <= saved.get("batch_id", -1):
+        if batch_id <= self.state.progress.get("batch_id", -1):
             return
         clock = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
         if clock is None:
             return
-        previous = from_micros(saved["frontier"]) if saved else None
+        previous = self.frontier
         frontier = min(filter(None, [from_micros(clock) - self.lateness, self.until]))
         reason = untimely_reason(self.lateness)
         if previous:

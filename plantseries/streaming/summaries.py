@@ -21,7 +21,11 @@ _BUCKET = "server_name string, tag_name string, bucket_ts timestamp"
 
 
 class EventSummaryStream:
-    """Statistics in which each timely sample counts once, from watermarked tumbling windows."""
+    """Statistics in which each timely sample counts once, from watermarked tumbling windows.
+
+    Late and future-dated samples are set aside. The watermark also drops a timely sample that is fed
+    in out of arrival order, after its bucket has closed.
+    """
 
     def __init__(self, spark: SparkSession, root: str, interval: timedelta, lateness: timedelta = LATENESS):
         self.spark = spark

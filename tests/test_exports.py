@@ -125,6 +125,14 @@ def test_turbine_files_have_four_statistics_and_the_state_last(spark, tmp_path):
     assert marks(job) == [("KW", DAYS - 10), ("ST", DAYS - 10)]
 
 
+def test_a_dead_sensor_can_be_made_to_run_out(spark, tmp_path):
+    series = {"A": [(-20, 1), (30, 2), (55, 4)], "dead": [(-25, 9)]}
+    job = ExportJob(str(tmp_path), replace(SOLAR, max_hold=25 * MINUTE), channels(spark, list(series)))
+    manifest = job.run(SampleHistorian(signal(spark, series), catalog(spark, *series)), at(DAYS))
+    exported = job.read_back(manifest).where("export_value is not null")
+    assert rows_of(exported, "bucket_ts", "export_value") == [(0, 1), (30, 2), (40, 2), (50, 3), (60, 4), (70, 4)]
+
+
 def test_tracker_days_count_from_the_start_date(spark, tmp_path):
     source = SampleHistorian(signal(spark, {"T": [(0, -30), (18 * 60, 30)]}), catalog(spark, "T"))
     ExportJob(str(tmp_path), TRACKER, channels(spark, ["T"], "tracker", cod=6 * 60)).run(source, at(3 * DAYS))

@@ -24,13 +24,14 @@ def fleet(spark, tmp_path):
     }
     kept_by_hand = {
         "channel_lists/fleet.xlsx": workbook({name: sheet_xml(rows) for name, rows in sheets.items()}),
+        "channel_lists/~$fleet.xlsx": b"lock",
         "tag_map/solar.csv": b"old tags,new tags\nINV,Inverter 1\n",
         "upload_ledger/storage/One_log.csv": (
             b"Plant Name,Tag Name,Last Upload Time,Run Time\nOne,SOC,2024-01-01 23:50:00,\n"
         ),
     }
     for name, content in kept_by_hand.items():
-        (folder / name).parent.mkdir(parents=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content)
     return folder
 
@@ -68,6 +69,13 @@ def test_the_command_line_validates(spark, fleet, tmp_path):
     assert len(read_report(spark, tmp_path / "out/health")["."]) == 6
 
 
+def test_an_unreadable_channel_list_stops_the_run_before_any_file_is_staged(spark, fleet, tmp_path):
+    (fleet / "channel_lists/other.xlsx").write_bytes(b"not a workbook")
+    with pytest.raises(ValueError, match="other.xlsx"):
+        run_fleet_export(DataFolder(spark, str(fleet)), FleetSettings(str(tmp_path / "out"), at(2 * DAYS)))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_repeated_run_does_only_the_profiles_that_did_not_finish(spark, fleet, tmp_path, monkeypatch):
     data, settings = DataFolder(spark, str(fleet)), FleetSettings(str(tmp_path / "out"), at(2 * DAYS))
     stage = ExportJob.stage

@@ -35,7 +35,7 @@ def test_a_replayed_part_adds_nothing(spark, tmp_path):
     table = LogTable(spark, str(tmp_path), "id long")
     for name, rows in [("a", spark.range(1)), ("b", spark.range(1, 2)), ("b", spark.range(1, 2))]:
         table.append(rows, name)
-    assert rows_of(table.read()) == [0, 1]
+    assert (rows_of(table.read()), table.version) == ([0, 1], 3)
 
 
 def test_days_are_replaced_and_cleared_one_by_one(spark, tmp_path):
