@@ -17,7 +17,7 @@ from plantseries.schemas import SERIES
 from plantseries.storage.scratch import materialize, materialize_and_measure
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-# 2^14 registers give a standard error below one percent.
+# A theta sketch keeps the 2^14 smallest hashes, whatever their order, for a standard error below one percent.
 _SKETCH_BITS = 14
 
 
@@ -43,15 +43,15 @@ def active_tags(signal: DataFrame, trailing_days: int = 5) -> DataFrame:
         .groupBy(*SERIES, utc_date("ts").alias("active_day"))
         .count()
         .groupBy("server_name", "active_day")
-        .agg(F.sum("count").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("tag_name"), _SKETCH_BITS).alias("sketch"))
+        .agg(F.sum("count").alias("n_rows"), F.theta_sketch_agg(F.xxhash64("tag_name"), _SKETCH_BITS).alias("sketch"))
     )
     return (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1))))
         .groupBy("server_name", F.date_add("active_day", "age").alias("sample_day"))
         .agg(
             F.expr("max(if(age = 0, n_rows, null)) as n_rows"),
-            F.expr("max(if(age = 0, hll_sketch_estimate(sketch), null)) as active_tags"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(f"active_tags_{trailing_days}d"),
+            F.expr("max(if(age = 0, theta_sketch_estimate(sketch), null)) as active_tags"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias(f"active_tags_{trailing_days}d"),
         )
         .where("n_rows is not null")
     )
@@ -112,9 +112,8 @@ def state_episodes(samples: DataFrame, catalog: DataFrame, start: datetime, end:
         F.col("value").alias("state_name"),
     )
     duration = micros_between("episode_start", "episode_end") / micros(SECOND)
-    return episodes.where("state_name is not null and episode_start < episode_end").withColumn(
-        "duration_seconds", duration
-    )
+    known = episodes.where("state_name is not null and episode_start < episode_end")
+    return known.withColumn("duration_seconds", duration)
 
 
 def energy_counter_deltas(signal: DataFrame, catalog: DataFrame) -> DataFrame:

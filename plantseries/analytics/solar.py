@@ -83,21 +83,15 @@ def stuck_trackers(
 ) -> DataFrame:
     """Each tracker's daily movement, flagged where it is less than half of its plant's median."""
     plant_day = ["plant_name", "sample_day"]
-    movement = materialize(
-        time_weighted_per_channel(signal, _trackers(channels, catalog), Grid(start, end, DAY)).select(
-            "plant_name", "tag_name", utc_date("bucket_ts").alias("sample_day"), F.col("std_value").alias(
-                "position_std"
-            )
-        )
-    )
+    days = time_weighted_per_channel(signal, _trackers(channels, catalog), Grid(start, end, DAY))
+    named = days.withColumns({"sample_day": utc_date("bucket_ts"), "position_std": F.col("std_value")})
+    movement = materialize(named.select("plant_name", "tag_name", "sample_day", "position_std"))
     # The median comes from ranks, because the median aggregate would hold a whole plant in memory.
-    ranked = with_group_values(
-        number_rows(movement, plant_day, ["position_std"], "place"), plant_day, size=F.count("*")
-    )
+    ranked = number_rows(movement, plant_day, ["position_std"], "place")
+    counted = with_group_values(ranked, plant_day, size=F.count("*"))
     median = F.expr("avg(if(2 * place between size and size + 2, position_std, null))")
-    return with_group_values(ranked, plant_day, plant_median_std=median).selectExpr(
-        *movement.columns, "plant_median_std", "position_std < plant_median_std / 2 as is_stuck"
-    )
+    compared = with_group_values(counted, plant_day, plant_median_std=median)
+    return compared.selectExpr(*movement.columns, "plant_median_std", "position_std < plant_median_std / 2 as is_stuck")
 
 
 def tracker_days(channels: DataFrame, catalog: DataFrame, signal: DataFrame, min_samples: int = 4) -> DataFrame:

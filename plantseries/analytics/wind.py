@@ -73,9 +73,9 @@ def fit_power_curves(examples: DataFrame, min_examples: int = 24) -> DataFrame:
     Medians keep spikes that were flagged good from bending the curve.
     """
     bins = examples.groupBy(*TURBINE, F.floor("wind_speed_avg")).agg(
-        F.count("*").alias("n_examples"), F.median(
-            "wind_speed_avg"
-        ).alias("speed"), F.median("power_avg").alias("power")
+        F.count("*").alias("n_examples"),
+        F.median("wind_speed_avg").alias("speed"),
+        F.median("power_avg").alias("power"),
     )
     curves = bins.groupBy(*TURBINE).agg(
         F.sum("n_examples").alias("n_train"), F.sort_array(F.collect_list(F.struct("speed", "power"))).alias("knots")

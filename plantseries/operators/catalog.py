@@ -154,9 +154,11 @@ def tag_paths(found: DataFrame) -> DataFrame:
     path = names.qualified_path(*SERIES)
     shown = F.when(F.col("spans_servers"), names.server_prefixed(*SERIES)).otherwise(F.col("tag_name"))
     return join_lookup(found, spans, ["search_id"], split_by=["point_id"]).select(
-        "search_id", "point_id", path.alias("full_path"), names.leaf_name(path).alias("leaf_name"), shown.alias(
-            "display_name"
-        )
+        "search_id",
+        "point_id",
+        path.alias("full_path"),
+        names.leaf_name(path).alias("leaf_name"),
+        shown.alias("display_name"),
     )
 
 

@@ -71,8 +71,17 @@ def fill_down(
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """Keep each key's lowest row in ``order``. Rows are reduced before the shuffle, so a key may be hot."""
+    """Keep each key's lowest row in ``order``, in which only copies may tie.
+
+    Rows are reduced before the shuffle, so a key may be hot.
+    """
     others = [name for name in rows.columns if name not in keys]
+    if not others:
+        return rows.distinct()
+    if len(order) == 1:
+        # Without structs, Spark can aggregate by hashing and can prune unused columns.
+        firsts = rows.groupBy(*hash_first(keys)).agg(*[F.min_by(name, *order).alias(name) for name in others])
+        return firsts.select(*rows.columns)
     first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
     return rows.groupBy(*hash_first(keys)).agg(first).select(*keys, "_first.*").select(*rows.columns)
 

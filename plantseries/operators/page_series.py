@@ -119,6 +119,5 @@ def _with_named_aggregate(points: DataFrame) -> DataFrame:
 
 
 def _first_points(points: DataFrame) -> DataFrame:
-    return first_per_key(points.select(*POINT_KEY, *_PAGE_ORDER, "point_value"), POINT_KEY, *_PAGE_ORDER).drop(
-        *_PAGE_ORDER
-    )
+    values = points.select(*POINT_KEY, *_PAGE_ORDER, "point_value")
+    return first_per_key(values, POINT_KEY, *_PAGE_ORDER).drop(*_PAGE_ORDER)

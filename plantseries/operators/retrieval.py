@@ -14,9 +14,11 @@ from plantseries.functions.times import floor_div, floor_timestamp, instant, mic
 from plantseries.operators.catalog import samples_of
 from plantseries.operators.grid import Grid
 from plantseries.operators.groups import descending, first_per_key, hash_first
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import (
     SLICE,
     by_series,
+    collapse_repeats,
     earliest,
     in_time_order,
     latest,
@@ -40,9 +42,8 @@ class Boundary(StrEnum):
 def scan_samples(samples: DataFrame, tags: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Every distinct sample of a tag set in ``[start, end)``, bad and superseded ones included."""
     wanted = samples_of(samples.where(Grid.single(start, end).contains("ts")), tags)
-    return wanted.select(
-        "sample_id", *SERIES, "ts", finite(F.col("value_num")).alias("value_num"), "is_good"
-    ).distinct()
+    cleaned = wanted.withColumn("value_num", finite(F.col("value_num")))
+    return cleaned.select("sample_id", *SERIES, "ts", "value_num", "is_good").distinct()
 
 
 def latest_samples(samples: DataFrame) -> DataFrame:
@@ -132,25 +133,20 @@ def recorded_values(
     ``OUTSIDE`` adds the nearest sample beyond each edge. ``INTERPOLATED`` adds the value at each
     edge that has a sample on or before it, flagged ``is_computed`` unless one lies exactly there.
     """
-
-    def labelled(rows: DataFrame, boundary: Column, is_computed: Column | bool = False) -> DataFrame:
-        return rows.select(
-            boundary.alias("boundary_type"), *SERIES, "ts", "value", F.lit(is_computed).alias("is_computed")
-        )
-
+    columns = [*SERIES, "ts", "value"]
+    each_boundary = F.explode(F.lit([Boundary(boundary).value for boundary in boundaries]))
     inside = in_time_order(signal.where(Grid.single(start, end).contains("ts")))
-    result = labelled(inside, F.explode(F.lit([Boundary(boundary).value for boundary in boundaries])))
+    result = inside.select(each_boundary.alias("boundary_type"), *columns, F.lit(False).alias("is_computed"))
     if Boundary.OUTSIDE in boundaries:
-        result = result.union(labelled(nearest_outside(signal, SERIES, start, end), F.lit(Boundary.OUTSIDE.value)))
+        beyond = nearest_outside(signal, SERIES, start, end)
+        result = result.union(beyond.select(F.lit(Boundary.OUTSIDE.value), *columns, F.lit(False)))
     if Boundary.INTERPOLATED in boundaries:
         both_edges = Grid(start, end + (end - start), end - start)
         edges = interpolated_values(signal, both_edges, linear).withColumnRenamed("grid_ts", "ts")
-        not_inside_already = edges.where(
-            F.col("sample_ts").isNotNull() & (F.expr("sample_ts < ts") | (F.col("ts") == instant(end)))
-        )
-        result = result.union(
-            labelled(not_inside_already, F.lit(Boundary.INTERPOLATED.value), F.expr("sample_ts < ts"))
-        )
+        is_computed = F.col("sample_ts") < F.col("ts")
+        # A sample on the start is inside already, and an edge without an earlier sample has no value.
+        added = edges.where(is_computed | (F.col("sample_ts") == instant(end)))
+        result = result.union(added.select(F.lit(Boundary.INTERPOLATED.value), *columns, is_computed))
     return result
 
 
@@ -164,18 +160,13 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     mode = F.coalesce("retrieval_mode", F.lit("at_or_before"))
     # Where a probe sorts relative to a sample of the same time, whose place is 0.
     place = F.when(mode.isin("before", "at_or_after"), -1).when(mode.isin("at_or_before", "after", "exact"), 1)
-    slice_start = floor_timestamp("ts", slice_length(samples.sparkSession)).alias(SLICE)
-    asked = probes.withColumnRenamed("probe_ts", "ts").select(
-        "*", slice_start, mode.alias("mode"), place.alias("place")
-    )
+    slice_start = floor_timestamp("ts", slice_length(samples.sparkSession))
+    asked = probes.withColumnRenamed("probe_ts", "ts").withColumns({SLICE: slice_start, "mode": mode, "place": place})
     is_answerable = F.expr("server_name is not null and tag_name is not null and ts is not null and place is not null")
     answerable = asked.where(is_answerable)
-    sample = F.struct(
-        "sample_id", F.col("ts").alias("sample_ts"), usable_value().alias("value_num"), usable_text().alias(
-            "value_text"
-        )
-    )
-    recorded = samples.select(*SERIES, "ts", "sample_id", slice_start, F.lit(0).alias("place"), sample.alias("sample"))
+    values = [usable_value().alias("value_num"), usable_text().alias("value_text")]
+    sample = F.struct("sample_id", F.col("ts").alias("sample_ts"), *values).alias("sample")
+    recorded = samples.select(*SERIES, "ts", "sample_id", slice_start.alias(SLICE), F.lit(0).alias("place"), sample)
 
     found = """
         case when mode in ('at_or_before', 'before') then nvl(earlier, before_slice)
@@ -213,8 +204,9 @@ def _neighbours_in_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
     """Each probe with the ``earlier`` and the ``later`` sample next to it in its own time slice."""
     scope = [SLICE, *SERIES]
     order = within_slice(SERIES).orderBy("ts", "place", "sample_id")
+    near_probes = join_lookup(recorded, probes.select(scope).distinct(), scope, "left_semi")
     return (
-        recorded.join(probes.select(scope).distinct(), scope, "left_semi")
+        collapse_repeats(near_probes, SERIES)
         .unionByName(probes, allowMissingColumns=True)
         .repartition(*scope)
         .withColumn("is_superseded", F.lag("sample.sample_ts").over(order) == F.col("sample.sample_ts"))

@@ -1,7 +1,7 @@
 """Signals: series of samples in time order.
 
-A *signal* is a DataFrame with key columns, ``ts``, ``sample_id`` and ``value``. The value is null
-where the sample is unusable. Such rows are kept, because a bad sample ends the value before it. Of
+A *signal* is a DataFrame with key columns, ``ts``, ``sample_id`` and ``value``. Only the value may be
+null, where the sample is unusable. Such rows are kept, because a bad sample ends the value before it. Of
 several samples of one series and time, the one with the lowest ``sample_id`` counts.
 
 One meter can produce a large share of all samples, so no window here spans a series' raw rows.
@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 from plantseries.functions.numbers import finite
 from plantseries.functions.times import floor_timestamp, instant, micros, shift
 from plantseries.operators.grid import Grid
-from plantseries.operators.groups import descending, fill_down, hash_first
+from plantseries.operators.groups import descending, fill_down, first_per_key, hash_first
 from plantseries.schemas import SERIES
-from plantseries.session import slice_length
+from plantseries.session import is_small, slice_length
 
 SLICE = "slice_start"
 
+# Column metadata on ``sample_id`` by which a source says that it has one row per series and time.
+WITHOUT_REPEATS = {"without_repeats": True}
+# Up to this many times the small-input limit, one task could sort a whole input at need.
+_SORTABLE_ALLOWANCE = 64
+
 
 def usable_value() -> Column:
     """A raw sample's number if it is flagged good and finite, else null."""
@@ -52,6 +57,17 @@ def within_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(SLICE, *keys).orderBy("ts")
 
 
+def collapse_repeats(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ("sample_id",)) -> DataFrame:
+    """Make rows safe to partition by time, by dropping rows that cannot count if the input is large.
+
+    No slice is short enough to split a storm of resent samples, which all have the same time. This
+    costs a shuffle, which sources marked ``WITHOUT_REPEATS``, such as the archive, are spared.
+    """
+    if is_small(rows, _SORTABLE_ALLOWANCE) or any(field.metadata == WITHOUT_REPEATS for field in rows.schema):
+        return rows
+    return first_per_key(rows, [*keys, "ts"], *precedence)
+
+
 def in_time_order(
     rows: DataFrame,
     keys: Sequence[str] = SERIES,
@@ -62,7 +78,7 @@ def in_time_order(
 
     Each row gains its ``slice_start`` and ``next_in_slice``, the time of the slice's following row.
     """
-    sliced = _by_slice(rows, keys, slice_start)
+    sliced = _by_slice(collapse_repeats(rows, keys, precedence), keys, slice_start)
     # The row that counts sorts last among those of its time, so it alone is followed by another time.
     following = F.lead("ts").over(within_slice(keys).orderBy("ts", *map(F.desc, precedence)))
     return sliced.withColumn("next_in_slice", following).where("next_in_slice is distinct from ts")
@@ -130,40 +146,34 @@ def nearest_outside(
     )
 
 
-def trim(
-    signal: DataFrame,
-    keys: Sequence[str],
-    start: datetime | str,
-    end: datetime | str | None = None,
-    look_ahead: bool = False,
-) -> DataFrame:
-    """The samples that decide a signal from ``start`` to ``end``: those inside, and the one that carries in.
-
-    With ``look_ahead``, the first sample at or after the end is kept too.
-    """
-    edges = nearest_outside(signal, keys, start, end if look_ahead else None)
+def trim(signal: DataFrame, keys: Sequence[str], start: datetime | str, end: datetime | str | None = None) -> DataFrame:
+    """The samples that decide a held signal from ``start`` to ``end``: those inside, and the one that carries in."""
+    carried = nearest_outside(signal, keys, start)
     inside = signal.where(F.col("ts") >= instant(start))
     if end is not None:
         inside = inside.where(F.col("ts") < instant(end))
-    return inside.select(*edges.columns).unionByName(edges)
+    return inside.select(*carried.columns).unionByName(carried)
 
 
-def overlay(samples: DataFrame, keys: Sequence[str], members: Mapping[str, Column], *extras: Column) -> DataFrame:
-    """Lay several stepped signals of one group over each other.
+def overlay(
+    samples: DataFrame, keys: Sequence[str], members: Mapping[str, Column], marks: DataFrame | None = None
+) -> DataFrame:
+    """Lay several held signals of one group over each other.
 
     ``members`` names each signal and says which of the group's samples belong to it. The result has a
     row per group and sample time, with the value that each signal holds from then on, or null.
-    ``extras`` are further aggregates over the rows of that time.
+    ``marks`` adds rows at further times; its columns other than the keys and ``ts`` are flags to pass on.
     """
+    memberships = {f"_is_{name}": belongs for name, belongs in members.items()}
+    rows = collapse_repeats(samples.withColumns(memberships), [*keys, *memberships])
     # NaN stands for an unusable sample, while null stands for "no sample of this signal at this time".
-    marked = F.coalesce("value", F.lit(math.nan))
-    changes = [F.min_by(marked, F.when(belongs, F.col("sample_id"))).alias(name) for name, belongs in members.items()]
-    events = (
-        _by_slice(samples, keys)
-        .groupBy(SLICE, *keys, "ts")
-        .agg(F.min("sample_id").alias("sample_id"), *changes, *extras)
-    )
-    held = fill_down(events, keys, "ts", list(members), block=SLICE)
+    value = F.coalesce("value", F.lit(math.nan))
+    aggregates = [F.min_by(value, F.when(F.col(f"_is_{name}"), F.col("sample_id"))).alias(name) for name in members]
+    if marks is not None:
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+        aggregates += [F.bool_or(flag).alias(flag) for flag in marks.drop(*keys, "ts").columns]
+    changes = _by_slice(rows, keys).groupBy(SLICE, *keys, "ts").agg(*aggregates)
+    held = fill_down(changes, keys, "ts", list(members), block=SLICE)
     return held.withColumns({name: finite(F.col(name)) for name in members})
 
 

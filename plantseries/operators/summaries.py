@@ -161,13 +161,8 @@ def window_means(signal: DataFrame, windows: DataFrame, length: timedelta) -> Da
     extents = windows.groupBy(*SERIES).agg(F.min("ts").alias("since"), F.max(end).alias("until"))
     needed = trim(join_lookup(signal, extents, SERIES), extents.columns, "since", "until").drop("since", "until")
     cuts = windows.select(*SERIES, F.posexplode(F.array("ts", floor_timestamp(end, length), end)).alias("cut", "ts"))
-    events = overlay(
-        needed.unionByName(cuts, allowMissingColumns=True),
-        SERIES,
-        {"held": F.isnull("cut")},
-        F.expr("bool_or(cut = 0) as opens"),
-        F.expr("bool_or(cut = 2) as closes"),
-    ).withColumn("cell", floor_timestamp("ts", length))
+    marks = cuts.selectExpr(*SERIES, "ts", "cut = 0 as opens", "cut = 2 as closes")
+    events = overlay(needed, SERIES, {"held": F.lit(True)}, marks).withColumn("cell", floor_timestamp("ts", length))
 
     cell = by_series([*SERIES, "cell"])
     duration = micros_between("ts", F.coalesce(F.lead("ts").over(cell.orderBy("ts")), shift("cell", length)))

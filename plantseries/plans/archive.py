@@ -13,6 +13,7 @@ from plantseries.functions.numbers import finite
 from plantseries.functions.times import as_utc, utc_date
 from plantseries.operators.groups import descending, first_per_key
 from plantseries.operators.joins import join_lookup
+from plantseries.operators.signals import WITHOUT_REPEATS
 from plantseries.schemas import SERIES, TABLES
 from plantseries.sources.folder import DataFolder
 from plantseries.storage.tables import DAY_COLUMN, DailyTable
@@ -77,7 +78,8 @@ class SampleArchive:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The stored samples: all of them, or those of the days that ``[start, end)`` touches."""
-        return self.table.read_days(self.table.days_between(start, end) if start and end else self.table.days, STORED)
+        days = self.table.days_between(start, end) if start and end else self.table.days
+        return self.table.read_days(days, STORED).withMetadata("sample_id", WITHOUT_REPEATS)
 
     def record_closings(self) -> None:
         """Note each series' last sample of every day that has changed, which speeds up ``read_with_carry_in``."""
@@ -94,7 +96,7 @@ class SampleArchive:
         earlier = {day for day in self.table.days if day < as_utc(start).date()}
         stale = earlier.intersection(self._days_without_closings())
         whole_days = self.table.read_days([*stale, *self.table.days_between(start, end)], STORED)
-        return whole_days.union(self.closings.read_days(earlier - stale))
+        return whole_days.union(self.closings.read_days(earlier - stale)).withMetadata("sample_id", WITHOUT_REPEATS)
 
     def quarantine(self) -> DataFrame:
         """The samples that were set aside, each with its ``reason``."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SLICE_SECONDS = "spark.plantseries.sliceSeconds"
 SMALL_INPUT_BYTES = "spark.plantseries.smallInputBytes"
+_MIN_BYTES_PER_TASK = 128 << 10
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -47,14 +48,15 @@ def slice_length(spark: SparkSession) -> timedelta:
     return max(timedelta(days=4) / shuffle_partitions(spark), timedelta(minutes=1))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is computed from is known to fit comfortably in one task.
-
-    Only file sizes are consulted, so no job runs. An input of unknown size counts as large.
-    """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is computed from, without running a job. An unknown size is huge."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())) < limit
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether all inputs of ``rows`` together are known to be below ``allowance`` times what is a trifle for a task."""
+    return input_bytes(rows) < allowance * int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -63,12 +65,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame) -> int:
+    """All shuffle partitions, unless the input is so slight that one task per core will do."""
+    spark = rows.sparkSession
+    worth_a_task = input_bytes(rows) // _MIN_BYTES_PER_TASK
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, worth_a_task))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step in which each row stands for much work, such as a whole file.
 
     Adaptive execution sizes tasks by their input alone, and would merge these into a few.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

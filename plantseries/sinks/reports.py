@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.names import safe_name
 from plantseries.functions.times import LEDGER_FORMAT
-from plantseries.session import shuffle_partitions
+from plantseries.session import task_count
 from plantseries.sources.csv_files import LEDGER_HEADER
 from plantseries.storage.paths import SharedPath
 
@@ -58,9 +58,7 @@ def write_plant_ledgers(ledger: DataFrame, folder: str) -> str:
     lines = ledger.select("plant_name", "tag_name", "last_upload_ts", "run_ts").toDF(*LEDGER_HEADER)
     plant, tag = lines.columns[:2]
     named = lines.withColumn("plant", safe_name(plant, F.struct(plant)))
-    arranged = named.repartitionByRange(shuffle_partitions(ledger.sparkSession), "plant", tag).sortWithinPartitions(
-        "plant", tag
-    )
+    arranged = named.repartitionByRange(task_count(ledger), "plant", tag).sortWithinPartitions("plant", tag)
     arranged.write.partitionBy("plant").options(**_CSV_OPTIONS).csv(edition)
     return edition
 

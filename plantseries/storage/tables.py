@@ -91,9 +91,17 @@ class SnapshotTable(_VersionedTable):
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return it as written."""
-        self._commit({"all": self._write_folder(rows)}, progress)
+        self.publish(self.draft(rows), progress)
         return self.read()
 
+    def draft(self, rows: DataFrame) -> str:
+        """Write the next content without showing it to readers yet."""
+        return self._write_folder(rows)
+
+    def publish(self, draft: str, progress: Mapping | None = None) -> None:
+        """Make a draft the table's content."""
+        self._commit({"all": draft}, progress)
+
 
 class LogTable(_VersionedTable):
     """A table that grows by named parts."""

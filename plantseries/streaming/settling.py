@@ -73,12 +73,14 @@ class SettlingStream(ABC):
 
         judged = batch.where("tag_name is not null").withColumn("reason", reason)
         signal = self.state.read().unionByName(self.admit(to_signal(judged.where("reason is null"))))
-        steps = [lambda: self.set_aside.append(judged.where("reason is not null"), str(batch_id))]
+        steps = [
+            lambda: self.state.draft(trim(signal, SERIES, frontier - self.look_back)),
+            lambda: self.set_aside.append(judged.where("reason is not null"), str(batch_id)),
+        ]
         if frontier != previous:
             steps.append(lambda: self.settle(signal, previous, frontier, batch_id))
-        run_together(self.spark, *steps)
-        remaining = trim(signal, SERIES, frontier - self.look_back)
-        self.state.replace(remaining, {"batch_id": batch_id, "frontier": micros(frontier)})
+        next_state, *_ = run_together(self.spark, *steps)
+        self.state.publish(next_state, {"batch_id": batch_id, "frontier": micros(frontier)})
 
     def admit(self, signal: DataFrame) -> DataFrame:
         """The timely samples that this job has a use for."""

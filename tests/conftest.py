@@ -35,8 +35,9 @@ def any_size(spark, request):
         yield
 
 
-@pytest.fixture(params=[3600, 170], ids=["long_slices", "short_slices"])
+@pytest.fixture(params=["long_slices", "short_slices"])
 def any_slices(spark, request):
-    """Runs a test with time slices longer than its buckets, and with short ones that do not divide them."""
-    with configured(spark, {SLICE_SECONDS: request.param}):
+    """Runs a test with slices longer than its buckets, and as for large inputs with slices that do not divide them."""
+    as_if_large = {SLICE_SECONDS: 170, SMALL_INPUT_BYTES: 0}
+    with configured(spark, as_if_large if request.param == "short_slices" else {SLICE_SECONDS: 3600}):
         yield

@@ -1,6 +1,7 @@
 import random
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantseries.analytics import handover, sensors, solar, wind
@@ -14,6 +15,7 @@ from tests.builders import (
     at,
     catalog,
     channels,
+    configured,
     frame,
     ledger,
     read_report,
@@ -70,6 +72,22 @@ def test_wind_workbooks_are_checked_row_by_row_against_their_own_server(spark, t
     assert rows_of(set_aside, "file_name", "reason") == [("empty.xlsx", "empty")]
 
 
+def test_large_activity_estimates_are_close_and_ignore_order_and_repeats(spark):
+    def estimates(rows):
+        return rows_of(sensors.active_tags(rows, trailing_days=2), "sample_day", "active_tags", "active_tags_2d")
+
+    active = spark.range(180_000).selectExpr(
+        "'srv' as server_name",
+        "string(id % 90000) as tag_name",
+        "timestamp_seconds(id div 60000 * 86400) as ts",
+        "1d as value",
+    )
+    once = estimates(active)
+    assert [n for _, *counts in once for n in counts] == pytest.approx([6e4, 6e4, 6e4, 9e4, 6e4, 9e4], rel=0.05)
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert estimates(active.union(active).orderBy(F.desc("tag_name"))) == once
+
+
 def clip(values: list[float]) -> tuple[int, list[float]]:
     for n_passes in range(10):
         limit = 4 * statistics.stdev(values) if len(set(values)) > 1 else float("inf")

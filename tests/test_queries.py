@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from xml.etree import ElementTree
 
 import numpy as np
@@ -31,9 +32,19 @@ def stated(data_dir):
     return lambda name: run_sql(STATEMENTS.sql(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """Future results of the selected stated queries. Their time goes into planning, so several run at once."""
+    comparison = test_query_returns_what_its_statement_says
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is comparison]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_returns_what_its_statement_says(query, stated, name):
-    assert_same_rows(query(name), stated(name), TOLERANCES.get(name, 1e-9))
+def test_query_returns_what_its_statement_says(results, stated, name):
+    assert_same_rows(results.pop(name).result(), stated(name), TOLERANCES.get(name, 1e-9))
 
 
 @pytest.mark.parametrize(

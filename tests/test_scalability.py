@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantseries.operators.joins import join_lookup
-from plantseries.operators.signals import in_time_order, with_next
+from plantseries.operators.signals import in_time_order, to_signal, with_next
+from plantseries.plans.archive import SampleArchive
 from plantseries.queries import all_queries
 from plantseries.schemas import SERIES
 from plantseries.session import SMALL_INPUT_BYTES
-from tests.builders import catalog, configured
+from tests.builders import catalog, configured, rows_of, samples
 from tests.comparison import assert_same_rows
 
 QUERIES = all_queries()
@@ -66,6 +67,18 @@ def test_the_samples_of_a_busy_series_are_ordered_in_many_tasks(lopsided):
     assert largest_task_share(with_next(in_time_order(by_series), SERIES)) < 0.25
 
 
+def test_resent_samples_are_reduced_before_the_first_shuffle_unless_they_come_from_the_archive(
+    spark, lopsided, tmp_path
+):
+    storm = lopsided.withColumn("ts", F.expr("if(tag_name = 'meter', timestamp_seconds(0), ts)"))
+    assert "partial_min_by" in plan_of(in_time_order(storm)).rpartition("Exchange")[2]
+    assert rows_of(in_time_order(storm).where("tag_name = 'meter'"), "sample_id") == [0]
+
+    archive = SampleArchive(spark, str(tmp_path))
+    archive.load(samples(spark, {"A": [(0, 1)]}), catalog(spark, "A"))
+    assert plan_of(in_time_order(to_signal(archive.read()))).count("Exchange") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_join_key_is_salted_without_changing_the_result(spark, lopsided, how):
     points = catalog(spark, "meter", *[f"T{n}" for n in range(190)]).select(*SERIES, "point_id")

@@ -121,7 +121,7 @@ def test_a_replayed_export_batch_writes_no_value_twice(spark, land, root, tmp_pa
     def staged():
         return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.zip")}
 
-    save = SnapshotTable.replace
+    save = SnapshotTable.publish
 
     def stop(table, *arguments):
         if f"/{stop_before}" in table.path:
@@ -131,7 +131,7 @@ def test_a_replayed_export_batch_writes_no_value_twice(spark, land, root, tmp_pa
     new_stream().run(land("tag_samples", samples(spark, {"A": [(0, 1), (27, 3), (80, 5, 89)]})))
     feed = land("tag_samples", samples(spark, {"A": [(30, 4, 90)]}, first_id=9).union(heartbeat(spark, 110)))
     with monkeypatch.context() as patched, pytest.raises(Exception, match="InterruptedError"):
-        patched.setattr(SnapshotTable, "replace", stop)
+        patched.setattr(SnapshotTable, "publish", stop)
         new_stream().run(feed)
     stream = new_stream()
     stream.run(feed)
