@@ -1,4 +1,4 @@
-"""Command line: ``python -m plantseries ingest|export|validate|query``."""
+"""Command line: ``python -m plantseries ingest|export|validate|query|queries``."""
 
 from __future__ import annotations
 
@@ -44,10 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("data_dir")
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--save-to", help="a new folder for the result as Parquet; by default its first rows are shown")
     query.set_defaults(run=_query)
 
+    commands.add_parser("queries", help="list the ready-made queries").set_defaults(run=_list_queries)
+
     options = parser.parse_args(arguments)
     options.run(options)
 
@@ -92,5 +94,10 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in sorted(all_queries().items()):
+        print(f"{name}: {query.__doc__}")
+
+
 if __name__ == "__main__":
     main()

@@ -1,12 +1,16 @@
-"""From long rows to one column per series, for column lists that are known in advance."""
+"""From long rows to wide layouts: fixed columns, or the arrays that the columns of wide files are made of."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantseries.functions.times import floor_timestamp
+from plantseries.operators.groups import hash_first
+
 
 def pivot_wide(
     rows: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[object, str], *extras: Column
@@ -18,3 +22,18 @@ def pivot_wide(
     """
     cells = [F.max(F.when(F.col(label) == wanted, F.col(value))).alias(name) for wanted, name in columns.items()]
     return rows.groupBy(*keys).agg(*cells, *extras)
+
+
+def cells_per_window(
+    buckets: DataFrame, keys: Sequence[str], span: timedelta, origin: datetime | str, values: Sequence[str]
+) -> DataFrame:
+    """One row per series and file window, with ``cells``: its buckets, which are at most one file's lines."""
+    window = [*keys, "window_start"]
+    windows = (
+        buckets.withColumn("window_start", floor_timestamp("bucket_ts", span, origin))
+        .groupBy(*hash_first(window))
+        .agg(F.collect_list(F.struct("bucket_ts", *values)).alias("cells"))
+        .select(*window, "cells")
+    )
+    # Spark would estimate the size from the samples, and might broadcast the far more numerous buckets they fill.
+    return windows.hint("merge")

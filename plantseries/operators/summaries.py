@@ -187,14 +187,6 @@ def window_means(signal: DataFrame, windows: DataFrame, length: timedelta) -> Da
     )
 
 
-def _time_weighted(
-    trimmed: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None, keep_empty: bool
-) -> DataFrame:
-    slices = _summarize_slices(trimmed, grid, keys, linear)
-    buckets = _fill_buckets(_close_slices(slices, grid, keys, linear), grid, keys, linear, keep_empty)
-    return _with_time_statistics(buckets, grid.interval)
-
-
 def _with_time_statistics(buckets: DataFrame, interval: timedelta) -> DataFrame:
     return buckets.selectExpr(
         "*",

@@ -20,6 +20,7 @@ from plantseries.storage.tables import DAY_COLUMN, DailyTable
 
 STORED = "stored"
 QUARANTINE_REASONS = ("unknown", "superseded")
+_OUTCOMES = (STORED, *QUARANTINE_REASONS)
 
 
 class ReceivedSamples:
@@ -28,9 +29,11 @@ class ReceivedSamples:
     def __init__(self, spark: SparkSession, path: str):
         self.table = DailyTable(spark, path, TABLES["tag_samples"], "ts")
 
-    def store(self, samples: DataFrame) -> None:
-        """Replace the days that ``samples`` fall on."""
-        self.table.replace_days(self.table.with_day(samples).hint("rebalance", DAY_COLUMN))
+    def add(self, samples: DataFrame) -> None:
+        """Add readings to the days that they fall on."""
+        earlier = self.table.read_days(self.table.days_touched_by(samples))
+        merged = self.table.with_day(earlier.unionByName(samples.select(earlier.columns)))
+        self.table.replace_days(merged.hint("rebalance", DAY_COLUMN))
 
     def read(self, start: datetime, end: datetime) -> DataFrame:
         """The days that ``[start, end)`` touches."""
@@ -59,7 +62,7 @@ class SampleArchive:
         columns = self.table.schema.names
         known = catalog.select(*SERIES, F.lit(STORED).alias("outcome")).distinct()
         arriving = join_lookup(raw.select(columns), known, SERIES, "left")
-        earlier = self._with_outcome(self.table.days_of(raw) if self.table.version else [], STORED, *QUARANTINE_REASONS)
+        earlier = self._with_outcome(self.table.days_touched_by(raw), *_OUTCOMES)
         versions = (
             arriving.withColumn("value_num", finite(F.col("value_num")))
             .unionByName(earlier, allowMissingColumns=True)
@@ -78,7 +81,7 @@ class SampleArchive:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The stored samples: all of them, or those of the days that ``[start, end)`` touches."""
-        days = self.table.days_between(start, end) if start and end else self.table.days
+        days = self.table.days_between(start, end)
         return self.table.read_days(days, STORED).withMetadata("sample_id", WITHOUT_REPEATS)
 
     def record_closings(self) -> None:
@@ -104,16 +107,13 @@ class SampleArchive:
 
     def account_for(self, received: DataFrame) -> DataFrame:
         """Per server and day, what became of ``received``, which must be all rows loaded so far."""
-        kept = self._with_outcome(self.table.days, STORED, *QUARANTINE_REASONS)
+        kept = self._with_outcome(self.table.days, *_OUTCOMES)
         per_series = (
             received.select(*SERIES, "ts", F.lit("received").alias("outcome"))
             .unionByName(kept, allowMissingColumns=True)
             .groupBy(*SERIES, utc_date("ts").alias("sample_day"))
             .agg(
-                *[
-                    F.expr(f"count_if(outcome = '{name}') as {name}")
-                    for name in ("received", *QUARANTINE_REASONS, STORED)
-                ],
+                *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("received", *_OUTCOMES)],
                 F.expr(f"count_if(outcome = '{STORED}' and is_good and value_num is not null) as usable"),
             )
         )

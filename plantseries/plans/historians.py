@@ -10,9 +10,10 @@ from typing import ClassVar, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import floor_timestamp, shift
+from plantseries.functions.times import shift
 from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
+from plantseries.operators.layout import cells_per_window
 from plantseries.operators.page_series import export_points
 from plantseries.operators.signals import limit_hold, to_signal
 from plantseries.operators.summaries import summaries
@@ -74,12 +75,13 @@ class SummarizingHistorian(Historian):
         recent = signal_of_points(signal.where(Grid.single(start, end).contains("ts")), ranges, _RANGE)
         history = recent.unionByName(carried_into_points(signal, ranges, start, _RANGE))
         buckets = summaries(recent, Grid(*_RANGE, profile.interval), profile.basis, ["point_id"], history=history)
+        keys = ["point_id", *_RANGE]
         needed = {statistic: STATISTIC_COLUMNS[statistic] for statistic in profile.statistics}
-        windows = _collect_per_window(buckets, ["point_id"], profile, *needed.values())
+        windows = cells_per_window(buckets, keys, profile.file_span, "range_start", list(needed.values()))
         choices = [
             F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()
         ]
-        return columns.join(windows, ["point_id", *_RANGE, "window_start"], "left").withColumns(
+        return columns.join(windows, [*keys, "window_start"], "left").withColumns(
             {
                 "times": F.col("cells.bucket_ts"),
                 "values": F.coalesce(*choices),
@@ -136,9 +138,9 @@ class PageHistorian:
         # A series has about one point per bucket here, so no key is hot.
         matched = recent.join(ranges.select(*SERIES, *_RANGE).distinct(), list(SERIES))
         pending = matched.where(Grid(*_RANGE, profile.interval).contains("bucket_ts"))
-        keys = [*SERIES, "statistic"]
-        windows = _collect_per_window(pending, keys, profile, "point_value", "is_filled")
-        return columns.join(windows, [*keys, *_RANGE, "window_start"]).withColumns(
+        keys = [*SERIES, "statistic", *_RANGE]
+        windows = cells_per_window(pending, keys, profile.file_span, "range_start", ["point_value", "is_filled"])
+        return columns.join(windows, [*keys, "window_start"]).withColumns(
             {
                 "times": F.col("cells.bucket_ts"),
                 "values": F.col("cells.point_value"),
@@ -147,10 +149,3 @@ class PageHistorian:
                 "null_times": F.filter("cells", lambda cell: cell["point_value"].isNull())["bucket_ts"],
             }
         )
-
-
-def _collect_per_window(buckets: DataFrame, keys: list[str], profile: Profile, *values: str) -> DataFrame:
-    """Gather the buckets of each file window, which are at most one file's lines, into ``cells``."""
-    window_start = floor_timestamp("bucket_ts", profile.file_span, "range_start").alias("window_start")
-    cells = F.collect_list(F.struct("bucket_ts", *values)).alias("cells")
-    return buckets.groupBy(*keys, *_RANGE, window_start).agg(cells)

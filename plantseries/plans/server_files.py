@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions.names import safe_name
-from plantseries.functions.times import FILE_TIME_FORMAT, floor_div, floor_timestamp, format_utc, instant, micros, shift
+from plantseries.functions.times import FILE_TIME_FORMAT, floor_div, format_utc, instant, micros, shift
 from plantseries.operators.grid import Grid
 from plantseries.operators.groups import number_rows
+from plantseries.operators.layout import cells_per_window
 from plantseries.operators.summaries import time_weighted
 from plantseries.schemas import SERIES
 from plantseries.session import spread
@@ -43,11 +44,7 @@ def write_server_files(
         .withColumn("batch_no", (floor_div(F.col("position") - 1, batch_size) + 1).cast("int"))
         .withColumn("file_path", F.concat(safe_name(stem, F.struct(*_FILE_KEY)), F.lit(".zip" if zipped else ".csv")))
     )
-    windows = (
-        time_weighted(signal, grid)
-        .groupBy("tag_name", "server_name", floor_timestamp("bucket_ts", file_span, grid.start).alias("window_start"))
-        .agg(F.collect_list(F.struct("bucket_ts", "avg_value")).alias("cells"))
-    )
+    windows = cells_per_window(time_weighted(signal, grid), SERIES, file_span, grid.start, ["avg_value"])
     filled = columns.join(windows, [*SERIES, "window_start"], "left").selectExpr(
         "*", "tag_name as column_name", "cells.bucket_ts as times", "cells.avg_value as values"
     )

@@ -32,7 +32,7 @@ def scan_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store the readings by day, and read a range of all power sensors from only the days it touches."""
     data = DataFolder(spark, data_dir)
     received = ReceivedSamples(spark, out_dir or scratch_folder(spark, "received"))
-    received.store(data.samples)
+    received.add(data.samples)
     return retrieval.scan_samples(
         received.read(*_SCANNED_RANGE), data.catalog.where("eng_unit = 'kW'"), *_SCANNED_RANGE
     )

@@ -1,8 +1,8 @@
--- uses: judged_pages
+-- uses: screened_pages
 WITH lists AS (
     SELECT page_id, request_id, server_name, aggregate_name,
            unnest(map_entries(json_transform(body, '{"data": "MAP(VARCHAR, JSON[])"}').data)) AS list
-    FROM judged_pages WHERE endpoint = 'data' AND reason IS NULL
+    FROM screened_pages WHERE endpoint = 'data' AND reason IS NULL
 ), points AS (
     SELECT * EXCLUDE (list), list.key AS tag_name, generate_subscripts(list.value, 1) - 1 AS point_no, unnest(list.value) AS point
     FROM lists

@@ -1,9 +1,9 @@
--- uses: judged_pages
+-- uses: screened_pages
 WITH items AS (
     SELECT server_name, fetched_at, page_id, generate_subscripts(list, 1) AS place, unnest(list) AS item
     FROM (
         SELECT *, json_transform(body, '{"data": [{"tagName": "VARCHAR", "tagContext": "MAP(VARCHAR, VARCHAR)"}]}').data AS list
-        FROM judged_pages WHERE endpoint = 'context' AND reason IS NULL
+        FROM screened_pages WHERE endpoint = 'context' AND reason IS NULL
     )
 ), newest AS (
     SELECT * FROM items WHERE item.tagName IS NOT NULL

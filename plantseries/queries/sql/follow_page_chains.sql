@@ -1,7 +1,7 @@
--- uses: judged_pages
+-- uses: screened_pages
 WITH RECURSIVE usable AS (
     SELECT request_id, page_id, sent_token, nullif(json_extract_string(body, '$.continuation'), '') AS continuation
-    FROM judged_pages WHERE reason IS NULL
+    FROM screened_pages WHERE reason IS NULL
     QUALIFY page_id = min(page_id) OVER (PARTITION BY request_id, sent_token)
 ), walk(request_id, page_id, continuation, wanted) AS (
     SELECT request_id, page_id, continuation, []::VARCHAR[] FROM usable WHERE sent_token IS NULL

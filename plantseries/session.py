@@ -26,13 +26,14 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, a page whose JSON repeats a key is set aside as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The library's results are the same in any other classic session."""
+    """Start or reuse a session. The library works in any other classic session too."""
     builder = SparkSession.builder.appName("plantseries").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -74,9 +74,9 @@ def write_screened(rows: DataFrame, folder: str) -> Screened:
     """In one pass, write rows with a ``reason`` to a quarantine folder and the others to a folder beside it."""
     spark = rows.sparkSession
     edition = _next_edition(spark, folder)
-    judged = rows.withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("rejected"))
-    judged.write.partitionBy("verdict").parquet(edition)
-    written = spark.read.schema(judged.schema).parquet(edition)
+    sorted_out = rows.withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("rejected"))
+    sorted_out.write.partitionBy("verdict").parquet(edition)
+    written = spark.read.schema(sorted_out.schema).parquet(edition)
     return Screened(*[written.where(F.col("verdict") == verdict).drop("verdict") for verdict in Screened._fields])
 
 

@@ -28,18 +28,7 @@ def screen_pages(pages: DataFrame) -> DataFrame:
 
     The reason is null for a usable page, else ``empty``, ``malformed``, ``bad_status`` or ``no_payload``.
     """
-    distinct = (spread(pages, "page_id") if is_small(pages) else pages).dropDuplicates(["page_id"])
-    # Spark's parser ignores whatever follows the first JSON value. As the first of two array elements,
-    # a body parses only if it is exactly one value and the closing marker is reached.
-    marker = F.concat(F.lit("end of page "), F.xxhash64("body_text").cast("string"))
-    framed = F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit(',"'), marker, F.lit('"]')))
-    # Exploding one element keeps the optimizer from repeating the parse in every filter on its result.
-    parsed = distinct.withColumn("_framed", F.explode(F.array(framed))).select(
-        *pages.columns,
-        F.when(
-            F.try_variant_get("_framed", "$[1]", "string") == marker, F.variant_get("_framed", "$[0]", "variant")
-        ).alias("body"),
-    )
+    parsed = _with_body((spread(pages, "page_id") if is_small(pages) else pages).dropDuplicates(["page_id"]))
     has_payload = F.lit(False)
     for endpoint, (path, json_type, _) in _PAYLOADS.items():
         has_payload |= (F.col("endpoint") == endpoint) & F.try_variant_get("body", path, json_type).isNotNull()
@@ -68,7 +57,7 @@ def screen_points(pages: DataFrame) -> DataFrame:
         .select("*", F.explode_outer(F.when(is_usable, _payload("data"))).alias("tag_name", "points"))
         .select("*", F.posexplode_outer("points").alias("point_no", "point"))
         .where("reason is not null or point_no is not null")
-        .withColumn("ts", F.explode(F.array(parse_iso_time(F.col("point.t")))))
+        .withColumn("ts", _computed_once(parse_iso_time(F.col("point.t"))))
     )
     return points.select(
         *page,
@@ -108,6 +97,23 @@ def decode_browsed_tags(pages: DataFrame) -> DataFrame:
     )
 
 
+def _with_body(pages: DataFrame) -> DataFrame:
+    """Add the parsed ``body``, which is null unless the text is exactly one JSON value.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first
+    of two array elements, and counts only if the second turns out to be the closing marker.
+    """
+    marker = F.concat(F.lit("end of page "), F.xxhash64("body_text").cast("string"))
+    framed = F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit(',"'), marker, F.lit('"]')))
+    body = F.when(F.try_variant_get("_framed", "$[1]", "string") == marker, F.variant_get("_framed", "$[0]", "variant"))
+    return pages.withColumn("_framed", _computed_once(framed)).select(*pages.columns, body.alias("body"))
+
+
+def _computed_once(costly: Column) -> Column:
+    """Exploding a single element keeps the optimizer from repeating the expression in every filter on it."""
+    return F.explode(F.array(costly))
+
+
 def _usable(pages: DataFrame, endpoint: str) -> DataFrame:
     return screen_pages(pages.where(F.col("endpoint") == endpoint)).where("reason is null")
 

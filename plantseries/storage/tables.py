@@ -136,13 +136,18 @@ class DailyTable(_VersionedTable):
         """For each day as ISO text, a token that changes whenever the day is rewritten."""
         return {_day_of(part).isoformat(): folder.split("/")[0] for part, folder in self._parts().items()}
 
-    def days_between(self, start: datetime, end: datetime) -> list[date]:
-        """The stored days that ``[start, end)`` touches."""
-        return [day for day in self.days if as_utc(start).date() <= day <= as_utc(end - MICROSECOND).date()]
-
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that ``rows`` fall on."""
-        return sorted(row[0] for row in rows.select(utc_date(self.time_column)).distinct().collect())
+    def days_between(self, start: datetime | None, end: datetime | None) -> list[date]:
+        """The stored days that ``[start, end)`` touches; ``None`` leaves a side open."""
+        first = as_utc(start).date() if start else date.min
+        last = as_utc(end - MICROSECOND).date() if end else date.max
+        return [day for day in self.days if first <= day <= last]
+
+    def days_touched_by(self, rows: DataFrame) -> list[date]:
+        """The stored days that ``rows`` fall on."""
+        if not (stored := self.days):
+            return []
+        touched = {day for (day,) in rows.select(utc_date(self.time_column)).distinct().collect()}
+        return [day for day in stored if day in touched]
 
     def with_day(self, rows: DataFrame) -> DataFrame:
         """Add the partition column, so that a writer can cluster rows by it."""

@@ -37,9 +37,9 @@ class DeliveryWatchStream:
         def store(verdicts: DataFrame, batch_id: int) -> None:
             self.verdicts.append(verdicts.where("file_id is not null"), str(batch_id))
 
-        drain(self._judge(staged_files, receipts), f"{self.root}/checkpoint", store)
+        drain(self._verdicts_for(staged_files, receipts), f"{self.root}/checkpoint", store)
 
-    def _judge(self, staged_files: DataFrame, receipts: DataFrame) -> DataFrame:
+    def _verdicts_for(self, staged_files: DataFrame, receipts: DataFrame) -> DataFrame:
         disorder = duration_text(self.disorder)
         files = staged_files.select("file_id", *PLANT, "staged_at").withWatermark("staged_at", disorder)
         attempts = receipts.withColumnRenamed("file_id", "attempted_file").withWatermark("attempted_at", disorder)
@@ -92,7 +92,7 @@ class LedgerCommitStream:
         arrived = self.arrivals.append(delivered_files(batch), str(batch_id))
         touched = self.offers.join(arrived, "file_id", "left_semi").select(key)
         stored = self.marks.read()
-        # Windows are judged against the starting mark, which makes the outcome independent of the batches.
+        # Windows are compared with the starting mark, which makes the outcome independent of the batches.
         committed = commit_deliveries(
             stored.selectExpr(*key, "starting_ts as last_upload_ts"),
             self.offers.join(touched, key, "left_semi"),

@@ -71,11 +71,11 @@ class SettlingStream(ABC):
             frontier = max(frontier, previous)
             reason = reason.when(F.col("ts") < instant(previous), "late")
 
-        judged = batch.where("tag_name is not null").withColumn("reason", reason)
-        signal = self.state.read().unionByName(self.admit(to_signal(judged.where("reason is null"))))
+        screened = batch.where("tag_name is not null").withColumn("reason", reason)
+        signal = self.state.read().unionByName(self.admit(to_signal(screened.where("reason is null"))))
         steps = [
             lambda: self.state.draft(trim(signal, SERIES, frontier - self.look_back)),
-            lambda: self.set_aside.append(judged.where("reason is not null"), str(batch_id)),
+            lambda: self.set_aside.append(screened.where("reason is not null"), str(batch_id)),
         ]
         if frontier != previous:
             steps.append(lambda: self.settle(signal, previous, frontier, batch_id))

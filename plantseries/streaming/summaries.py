@@ -38,7 +38,7 @@ class EventSummaryStream:
 
     def run(self, samples: DataFrame) -> None:
         """Process what has landed on a stream of samples in order of arrival, then stop."""
-        judged = samples.withColumn("reason", untimely_reason(self.lateness))
+        screened = samples.withColumn("reason", untimely_reason(self.lateness))
 
         def append(stream: DataFrame, table: LogTable) -> None:
             # Heartbeats are dropped only here; an earlier filter would be pushed below the watermark.
@@ -50,8 +50,8 @@ class EventSummaryStream:
 
         run_together(
             self.spark,
-            lambda: append(self._summarize(judged.where("reason is null")), self.buckets),
-            lambda: append(judged.where("reason is not null"), self.set_aside),
+            lambda: append(self._summarize(screened.where("reason is null")), self.buckets),
+            lambda: append(screened.where("reason is not null"), self.set_aside),
         )
 
     def _summarize(self, timely: DataFrame) -> DataFrame:

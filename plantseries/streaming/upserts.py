@@ -61,6 +61,5 @@ class PageIngestStream:
         )
 
     def _merge(self, arriving: DataFrame) -> None:
-        if days := self.points.days_of(arriving):
-            merged = newest_points(self.points.read_days(days).union(arriving))
-            self.points.replace_days(self.points.with_day(merged).hint("rebalance", DAY_COLUMN))
+        merged = newest_points(self.points.read_days(self.points.days_touched_by(arriving)).union(arriving))
+        self.points.replace_days(self.points.with_day(merged).hint("rebalance", DAY_COLUMN))

@@ -28,7 +28,7 @@ from tests.builders import (
 from tests.comparison import close_to
 
 
-def test_health_is_judged_on_bucket_means(spark):
+def test_health_is_based_on_bucket_means(spark):
     source = signal(spark, {"A": [(0, 0), (1, 2), (15, BAD), (30, 2), (59, 2), (75, 9)], "quiet": [(-1, 1)]})
     listed, points = channels(spark, ["a", "quiet", "ghost", "Ghost"]), catalog(spark, "A", "quiet")
     report = health.tag_health(listed, points, source, Grid(at(0), at(75), 15 * MINUTE))

@@ -69,6 +69,13 @@ def test_the_command_line_validates(spark, fleet, tmp_path):
     assert len(read_report(spark, tmp_path / "out/health")["."]) == 6
 
 
+def test_the_command_line_lists_and_runs_queries(spark, fleet, tmp_path, capsys):
+    main(["queries"])
+    assert "read_tag_map: One new name" in capsys.readouterr().out
+    main(["query", str(fleet), "read_tag_map", "--save-to", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "new_tag") == ["Inverter 1"]
+
+
 def test_an_unreadable_channel_list_stops_the_run_before_any_file_is_staged(spark, fleet, tmp_path):
     (fleet / "channel_lists/other.xlsx").write_bytes(b"not a workbook")
     with pytest.raises(ValueError, match="other.xlsx"):

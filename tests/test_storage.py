@@ -60,9 +60,11 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert written and all(shared.removeprefix("file:") in file for file in written)
 
 
-def test_a_range_read_opens_only_its_days(spark, tmp_path):
+def test_late_readings_join_their_day_and_a_range_read_opens_only_its_days(spark, tmp_path):
     received = ReceivedSamples(spark, str(tmp_path))
-    received.store(samples(spark, {"A": [(day * DAYS, 1) for day in range(5)]}))
+    received.add(samples(spark, {"A": [(day * DAYS, 1) for day in range(5)]}))
+    received.add(samples(spark, {"A": [(5, 1)]}, first_id=9))
+    assert rows_of(received.read(at(0), at(DAYS)), "ts") == [0, 5]
     opened = received.read(at(DAYS + 1), at(3 * DAYS)).inputFiles()
     assert {file.split("/")[-2] for file in opened} == {"utc_day=2024-01-02", "utc_day=2024-01-03"}
 
