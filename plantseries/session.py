@@ -26,8 +26,6 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Without this, a page whose JSON repeats a key is set aside as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -57,7 +57,8 @@ def write_plant_ledgers(ledger: DataFrame, folder: str) -> str:
     edition = _next_edition(ledger.sparkSession, folder)
     lines = ledger.select("plant_name", "tag_name", "last_upload_ts", "run_ts").toDF(*LEDGER_HEADER)
     plant, tag = lines.columns[:2]
-    named = lines.withColumn("plant", safe_name(plant, F.struct(plant)))
+    # Folder names are kept to ASCII, because executors often run in a locale that can create no others.
+    named = lines.withColumn("plant", safe_name(F.regexp_replace(plant, r"\P{ASCII}", "-"), F.struct(plant)))
     arranged = named.repartitionByRange(task_count(ledger), "plant", tag).sortWithinPartitions("plant", tag)
     arranged.write.partitionBy("plant").options(**_CSV_OPTIONS).csv(edition)
     return edition

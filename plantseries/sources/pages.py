@@ -12,35 +12,30 @@ from plantseries.operators.groups import descending, first_per_key
 from plantseries.schemas import SERIES
 from plantseries.session import is_small, spread
 
-# Per endpoint: where the payload lies in the body, its JSON type, and its full schema.
+_GOOD_STATUS = "Good"
+
+# Bodies are read level by level, with the next level left as JSON text, so one odd entry spoils only itself.
+# The variant type is avoided: it decodes text in the JVM's default charset, which on executors is often ASCII.
+_ENVELOPE = "struct<statusCode: string, continuation: string, closingMarker: string>"
 _PAYLOADS = {
-    "data": ("$.data", "map<string, variant>", "map<string, array<struct<t: string, v: string>>>"),
-    "context": ("$.data", "array<variant>", "array<struct<tagName: string, tagContext: map<string, string>>>"),
-    "browse": ("$.tags", "array<variant>", "array<string>"),
+    "data": ("data", "map<string, string>"),
+    "context": ("data", "array<string>"),
+    "browse": ("tags", "array<string>"),
 }
-_GOOD_STATUS = "Good"
+_POINT = "struct<t: string, v: string>"
+_CONTEXT_ITEM = "struct<tagName: string, tagContext: map<string, string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 POINT_COLUMNS = ("page_id", "tag_name", "point_no", "request_id", "server_name", "aggregate_name", "ts", "point_value")
 
 
 def screen_pages(pages: DataFrame) -> DataFrame:
-    """Each distinct page with its parsed ``body``, ``status_code``, ``continuation`` and a ``reason``.
+    """Each distinct page with its ``status_code``, ``continuation`` and a ``reason``.
 
     The reason is null for a usable page, else ``empty``, ``malformed``, ``bad_status`` or ``no_payload``.
     """
-    parsed = _with_body((spread(pages, "page_id") if is_small(pages) else pages).dropDuplicates(["page_id"]))
-    has_payload = F.lit(False)
-    for endpoint, (path, json_type, _) in _PAYLOADS.items():
-        has_payload |= (F.col("endpoint") == endpoint) & F.try_variant_get("body", path, json_type).isNotNull()
-    status = F.try_variant_get("body", "$.statusCode", "string")
-    reason = (
-        F.when(~or_empty("body_text").rlike(r"\P{IsWhite_Space}"), "empty")
-        .when(F.try_variant_get("body", "$", "map<string, variant>").isNull(), "malformed")
-        .when(~status.eqNullSafe(_GOOD_STATUS), "bad_status")
-        .when(~has_payload, "no_payload")
-    )
-    continuation = F.nullif(F.try_variant_get("body", "$.continuation", "string"), F.lit(""))
-    return parsed.withColumns({"status_code": status, "continuation": continuation, "reason": reason})
+    found = [F.when((F.col("endpoint") == name) & _payload(name).isNotNull(), True) for name in _PAYLOADS]
+    return _screen(pages, F.coalesce(*found)).drop("payload")
 
 
 def screen_points(pages: DataFrame) -> DataFrame:
@@ -49,13 +44,14 @@ def screen_points(pages: DataFrame) -> DataFrame:
     A readable point has a null ``reason``. An unusable page gives one row with its body as
     ``rejected_text``, and a point without a readable time one with the point's JSON.
     """
-    screened = screen_pages(pages.where("endpoint = 'data'"))
     page = ("page_id", "request_id", "server_name", "aggregate_name", "fetched_at")
     is_usable = F.isnull("reason")
+    lists = F.explode_outer(F.when(is_usable, F.col("payload"))).alias("tag_name", "points")
     points = (
-        screened.select(*page, "reason", F.when(~is_usable, F.col("body_text")).alias("rejected_text"), "body")
-        .select("*", F.explode_outer(F.when(is_usable, _payload("data"))).alias("tag_name", "points"))
-        .select("*", F.posexplode_outer("points").alias("point_no", "point"))
+        _screen_endpoint(pages, "data")
+        .select(*page, "reason", F.when(~is_usable, F.col("body_text")).alias("rejected_text"), "payload")
+        .select("*", lists)
+        .select("*", F.posexplode_outer(_parse_points(F.col("points"))).alias("point_no", "point"))
         .where("reason is not null or point_no is not null")
         .withColumn("ts", _computed_once(parse_iso_time(F.col("point.t"))))
     )
@@ -79,7 +75,8 @@ def decode_tag_context(pages: DataFrame) -> DataFrame:
     """One row per property in each tag's newest context item. Older items are not merged in."""
     items = (
         _usable(pages, "context")
-        .select("server_name", "page_id", "fetched_at", F.posexplode(_payload("context")).alias("item_no", "item"))
+        .select("server_name", "page_id", "fetched_at", F.posexplode("payload").alias("item_no", "item"))
+        .withColumn("item", _computed_once(F.from_json("item", _CONTEXT_ITEM)))
         .selectExpr("* except (item)", "item.tagName as tag_name", "item.tagContext as context")
         .where("tag_name is not null")
     )
@@ -89,7 +86,7 @@ def decode_tag_context(pages: DataFrame) -> DataFrame:
 
 def decode_browsed_tags(pages: DataFrame) -> DataFrame:
     """The tags that browse responses offer, with how many requests returned each, and when."""
-    names = _usable(pages, "browse").withColumn("tag_name", F.explode(_payload("browse"))).where("tag_name is not null")
+    names = _usable(pages, "browse").withColumn("tag_name", F.explode("payload")).where("tag_name is not null")
     return names.groupBy(*SERIES).agg(
         F.count_distinct("request_id").alias("n_requests"),
         F.min("fetched_at").alias("first_seen_at"),
@@ -114,10 +111,58 @@ def _computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def _screen(pages: DataFrame, payload: Column) -> DataFrame:
+    distinct = (spread(pages, "page_id") if is_small(pages) else pages).dropDuplicates(["page_id"])
+    parsed = _computed_once(F.struct(_envelope().alias("envelope"), payload.alias("payload")))
+    status = F.col("parsed.envelope.statusCode")
+    reason = (
+        F.when(~or_empty("body_text").rlike(r"\P{IsWhite_Space}"), "empty")
+        .when(F.isnull("parsed.envelope"), "malformed")
+        .when(~status.eqNullSafe(_GOOD_STATUS), "bad_status")
+        .when(F.isnull("parsed.payload"), "no_payload")
+    )
+    return distinct.withColumn("parsed", parsed).select(
+        *pages.columns,
+        "parsed.payload",
+        status.alias("status_code"),
+        F.nullif(F.col("parsed.envelope.continuation"), F.lit("")).alias("continuation"),
+        reason.alias("reason"),
+    )
+
+
+def _screen_endpoint(pages: DataFrame, endpoint: str) -> DataFrame:
+    return _screen(pages.where(F.col("endpoint") == endpoint), _payload(endpoint))
+
+
 def _usable(pages: DataFrame, endpoint: str) -> DataFrame:
-    return screen_pages(pages.where(F.col("endpoint") == endpoint)).where("reason is null")
+    return _screen_endpoint(pages, endpoint).where("reason is null")
+
+
+def _envelope() -> Column:
+    """A body's status and continuation, or null unless the text is exactly one JSON object.
+
+    Spark's parser ignores whatever follows the first value, and salvages cut-off ones. The text is
+    therefore parsed as the first of two array elements, and counts only if the second is the marker.
+    """
+    marker = F.xxhash64("body_text").cast("string")
+    framed = F.concat(F.lit("["), "body_text", F.lit(', {"closingMarker": "'), marker, F.lit('"}]'))
+    # The one-element array binds the parsed value to a name.
+    parsed = F.array(F.from_json(framed, f"array<{_ENVELOPE}>", _STRICT_JSON))
+    return F.transform(parsed, lambda both: F.when(F.get(both, 1)["closingMarker"] == marker, F.get(both, 0)))[0]
 
 
 def _payload(endpoint: str) -> Column:
-    path, _, schema = _PAYLOADS[endpoint]
-    return F.try_variant_get("body", path, schema)
+    """The endpoint's payload, or null if it is absent or of another JSON type."""
+    field, schema = _PAYLOADS[endpoint]
+    return F.from_json("body_text", f"{field} {schema}", _STRICT_JSON)[field]
+
+
+def _parse_points(text: Column) -> Column:
+    """A list of points. Only a list that cannot be read whole is read entry by entry."""
+    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda entry: F.from_json(entry, _POINT))
+    return F.when(text.startswith("["), F.coalesce(F.from_json(text, f"array<{_POINT}>"), one_by_one))
+
+
+def _computed_once(costly: Column) -> Column:
+    """Exploding a single element keeps the optimizer from repeating the expression in every filter on it."""
+    return F.explode(F.array(costly))

@@ -12,10 +12,11 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone whose clocks change within the test data, to show that no result depends on it.
+    # No result may depend on the default charset, or on a zone whose clocks change within the test data.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*, 2]", settings)

@@ -18,15 +18,18 @@ def test_each_unusable_page_gets_the_first_reason_that_applies(spark):
     cases = [
         ("data", GOOD, None),
         ("data", f" {GOOD}\n", None),
+        ("data", GOOD.replace("{}", '{}, "errors": [], "errors": []'), None),
         ("context", {"data": []}, None),
         ("browse", {"tags": []}, None),
         *[("data", body, "empty") for body in (None, "", " \n\xa0")],
         *[("data", body, "malformed") for body in (GOOD[:-1], GOOD + "x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + "]")],
         *[("data", body, "malformed") for body in (f"[{GOOD}]", "null", '"{}"', "<html>", GOOD.replace('"', "'"))],
         *[("data", body, "bad_status") for body in ("{}", {"statusCode": None}, {"statusCode": "good", "data": {}})],
-        *[("data", body, "no_payload") for body in ({}, {"data": None}, {"data": []}, {"data": "{}"})],
-        ("context", {"data": {}}, "no_payload"),
+        *[("data", body, "no_payload") for body in ({}, {"data": None}, {"data": [{"data": {}}]}, {"data": "{}"})],
+        ("context", {"data": {"data": []}}, "no_payload"),
         ("browse", {"data": []}, "no_payload"),
+        ("data", GOOD.replace("{}", '{}, "errors": [NaN]'), "malformed"),
+        ("data", GOOD.replace("{}", '{}, "errors": ["\\x"]'), "malformed"),
         ("other", GOOD, "no_payload"),
     ]
     rows = [page(n, body, endpoint=endpoint) for n, (endpoint, body, _) in enumerate(cases)]
