@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from plantseries.session import is_small, shuffle_partitions
 from plantseries.storage.scratch import materialize, materialize_and_measure
 
+# Lanes are smaller than partitions, so that two that hash alike do not overload one.
+_LANES_PER_PARTITION = 4
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", split_by: Sequence[str] = ("ts",)
@@ -17,8 +20,8 @@ def join_lookup(
     """An inner, left or left-semi join in which one key may hold much of ``rows``.
 
     ``lookup`` has few rows per key, and is broadcast if it is known to be small. Otherwise each key
-    with more than one partition's share of the rows is salted: its rows are dealt into as many lanes
-    as they fill partitions, by a hash of ``split_by``, and its lookup rows are copied into each lane.
+    that would fill a good part of a partition is salted: its rows are dealt into lanes by a hash of
+    ``split_by``, and its lookup rows are copied into each lane.
     """
     keys = list(keys)
     if not is_small(lookup):
@@ -28,9 +31,9 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), keys, how)
 
     counts, measured = materialize_and_measure(rows.groupBy(keys).count(), total=F.sum("count"))
-    share = (measured["total"] or 1) / shuffle_partitions(rows.sparkSession)
-    # Fewer keys than there are partitions can exceed a partition's share, which bounds this broadcast.
-    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("count") / share).alias("_lanes")).where("_lanes > 1"))
+    lane_size = (measured["total"] or 1) / (_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    # Only a few keys per partition can be larger than a lane, which bounds this broadcast.
+    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("count") / lane_size).alias("_lanes")).where("_lanes > 1"))
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*split_by), lanes))
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))

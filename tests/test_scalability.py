@@ -85,4 +85,4 @@ def test_a_hot_join_key_is_salted_without_changing_the_result(spark, lopsided, h
     points = points.union(points.limit(2))
     salted = join_lookup(lopsided, points, SERIES, how)
     assert_same_rows(salted, lopsided.join(points, list(SERIES), how))
-    assert largest_task_share(salted) < 0.45
+    assert largest_task_share(salted) < 0.25
