@@ -14,27 +14,63 @@ from plantseries.storage.scratch import materialize, materialize_and_measure
 _LANES_PER_PARTITION = 4
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", split_by: Sequence[str] = ("ts",)
-) -> DataFrame:
-    """An inner, left or left-semi join in which one key may hold much of ``rows``.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small. Otherwise a join shuffles it as usual."""
+    return F.broadcast(table) if is_small(table) else table
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of any kind on the columns ``keys``, in which null equals null."""
+    twins = {key: f"_right_{key}" for key in keys}
+    matching = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
-    ``lookup`` has few rows per key, and is broadcast if it is known to be small. Otherwise each key
-    that would fill a good part of a partition is salted: its rows are dealt into lanes by a hash of
-    ``split_by``, and its lookup rows are copied into each lane.
+
+class LookupJoiner:
+    """Joins ``rows``, in which one key may hold much of the table, to any number of lookups.
+
+    A lookup has few rows per key, and is broadcast if it is known to be small. Otherwise each key that
+    would fill a good part of a partition is salted: its rows are dealt into lanes by a hash of ``split_by``,
+    and its lookup rows are copied into each lane. The keys are counted at most once.
     """
-    keys = list(keys)
-    if not is_small(lookup):
-        # Only now is its own size known, which may be far below that of the tables it came from.
-        lookup = materialize(lookup)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    counts, measured = materialize_and_measure(rows.groupBy(keys).count(), total=F.sum("count"))
-    lane_size = (measured["total"] or 1) / (_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    # Only a few keys per partition can be larger than a lane, which bounds this broadcast.
-    hot = F.broadcast(counts.select(*keys, F.ceil(F.col("count") / lane_size).alias("_lanes")).where("_lanes > 1"))
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*split_by), lanes))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], split_by: Sequence[str] = ("ts",), null_safe: bool = False
+    ):
+        self._rows, self._keys, self._split_by = rows, list(keys), split_by
+        self._join = join_null_safe if null_safe else type(rows).join
+        self._hot_keys: DataFrame | None = None
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left or left-semi join."""
+        if not is_small(lookup):
+            # Only now is its own size known, which may be far below that of the tables it came from.
+            lookup = materialize(lookup)
+        if is_small(lookup):
+            return self._join(self._rows, F.broadcast(lookup), self._keys, how)
+
+        lanes = F.coalesce("_lanes", F.lit(1))
+        dealt = self._with_lanes(self._rows).withColumn("_salt", F.pmod(F.xxhash64(*self._split_by), lanes))
+        copied = self._with_lanes(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        return self._join(dealt.drop("_lanes"), copied.drop("_lanes"), [*self._keys, "_salt"], how).drop("_salt")
+
+    def _with_lanes(self, side: DataFrame) -> DataFrame:
+        if self._hot_keys is None:
+            counts, measured = materialize_and_measure(self._rows.groupBy(self._keys).count(), total=F.sum("count"))
+            lane_size = (measured["total"] or 1) / (_LANES_PER_PARTITION * shuffle_partitions(side.sparkSession))
+            lanes = counts.select(*self._keys, F.ceil(F.col("count") / lane_size).alias("_lanes"))
+            # Only a few keys per partition can be larger than a lane, which bounds this broadcast.
+            self._hot_keys = F.broadcast(lanes.where("_lanes > 1"))
+        return self._join(side, self._hot_keys, self._keys, "left")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    split_by: Sequence[str] = ("ts",),
+    null_safe: bool = False,
+) -> DataFrame:
+    """One join by ``LookupJoiner``."""
+    return LookupJoiner(rows, keys, split_by, null_safe).join(lookup, how)
