@@ -15,6 +15,7 @@ from plantseries.operators import health
 from plantseries.plans import validation
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.fleet import FleetSettings, run_fleet_export
+from plantseries.plans.lists import SOLAR_LAYOUTS, fleet_channels
 from plantseries.queries import all_queries
 from plantseries.session import build_session
 from plantseries.sources.folder import DataFolder
@@ -40,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     validate.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     validate.add_argument("--days-back", type=int, default=5)
     validate.add_argument("--interval-minutes", type=int, default=15)
+    validate.add_argument("--solar-layout", choices=SOLAR_LAYOUTS, default="flat")
     validate.set_defaults(run=_validate)
 
     query = commands.add_parser("query", help="run a ready-made query")
@@ -81,7 +83,8 @@ def _export(options: argparse.Namespace) -> None:
 def _validate(options: argparse.Namespace) -> None:
     data, interval = DataFolder(build_session(), options.data_dir), options.interval_minutes * MINUTE
     recent = validation.recent_grid(start_of(options.as_of, interval), options.days_back * DAY, interval)
-    report = validation.validate_recent_data(data.channels, data.catalog, data.signal, recent, options.out_dir)
+    channels = fleet_channels(data, options.solar_layout, options.out_dir)
+    report = validation.validate_recent_data(channels, data.catalog, data.signal, recent, options.out_dir)
     health.validation_counts(report).orderBy("report_level", "server_name").show(truncate=False)
     health.problem_tag_preview(report).orderBy("problem", "list_no").show(40, truncate=False)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import HOUR, SECOND, instant, micros, micros_between, utc_date
 from plantseries.operators.catalog import FLOAT_TYPES, STATE_TYPE, samples_of
-from plantseries.operators.joins import join_lookup
+from plantseries.operators.joins import LookupJoiner
 from plantseries.operators.sequences import counter_deltas, value_runs
 from plantseries.operators.signals import SLICE, in_time_order, trim, usable_text
 from plantseries.schemas import SERIES
@@ -67,7 +67,7 @@ def clipped_value_limits(signal: DataFrame, deviations: float = 4.0, max_passes:
     kept = values.withColumn("n_values", F.lit(None).cast("long"))
     reach = F.col("std_value") * deviations
     has_spikes = (F.col("max_value") - F.col("avg_value") > reach) | (F.col("avg_value") - F.col("min_value") > reach)
-    settled = []
+    joiner, settled = LookupJoiner(values, SERIES, split_by=[SLICE]), []
     for n_passes in range(max_passes + 1):
         described = kept.groupBy(*SERIES).agg(
             F.expr("nvl(max(n_values), count(*)) as n_values"),
@@ -83,7 +83,7 @@ def clipped_value_limits(signal: DataFrame, deviations: float = 4.0, max_passes:
         if not measured["more"]:
             break
         is_kept = F.expr("value between min_value and max_value") & (F.abs(F.expr("value - avg_value")) <= reach)
-        bounded = join_lookup(values, described.where("goes_on"), SERIES, split_by=[SLICE])
+        bounded = joiner.join(described.where("goes_on"))
         kept = bounded.where(is_kept).select(*SERIES, "value", "n_values")
     statistics = ("avg_value", "std_value", "min_value", "max_value")
     return reduce(DataFrame.union, settled).selectExpr(

@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BACKSLASH = "\\"
-_READABLE_NAME_LENGTH = 160
+_NAME_BYTES = 64
+_STEM_BYTES = 176
+_MAX_CHARACTER_BYTES = 4
 
 
 def lookup(key: Column | str, table: Mapping[str, object]) -> Column:
@@ -18,7 +20,12 @@ def lookup(key: Column | str, table: Mapping[str, object]) -> Column:
 
 def qualified_path(server: Column | str, tag: Column | str) -> Column:
     r"""``\\server\tag``, with forward slashes turned into backslashes."""
-    return F.translate(F.concat(F.lit(2 * _BACKSLASH), server_prefixed(server, tag)), "/", _BACKSLASH)
+    return with_backslashes(F.concat(F.lit(2 * _BACKSLASH), server_prefixed(server, tag)))
+
+
+def with_backslashes(path: Column | str) -> Column:
+    """A path with every forward slash turned into a backslash."""
+    return F.translate(path, "/", _BACKSLASH)
 
 
 def server_prefixed(server: Column | str, tag: Column | str) -> Column:
@@ -42,16 +49,24 @@ def wildcard_to_like(pattern: Column | str) -> Column:
     return F.translate(F.regexp_replace(pattern, r"([\\%_])", r"\\$1"), "*", "%")
 
 
+def short_name(name: Column) -> Column:
+    """The start of a hand-typed name: short enough for two of them, a number and a time to fit into a file name."""
+    start = F.left(name, F.lit(_NAME_BYTES))
+    surely_fitting = F.left(name, F.lit(_NAME_BYTES // _MAX_CHARACTER_BYTES))
+    return F.when(F.octet_length(start) <= _NAME_BYTES, start).otherwise(surely_fitting)
+
+
 def safe_name(stem: Column | str, identity: Column) -> Column:
     """A file name that is legal everywhere, the same in every run, and unique per ``identity`` struct.
 
     Stems come from hand-typed plant names, so they can hold slashes and can collide. The stem only
-    makes the name readable; a digest of the identity tells files apart.
+    makes the name readable; a digest of the identity tells files apart. An overlong stem loses its
+    middle, so that the number and time at its end stay.
     """
     readable = F.regexp_replace(stem, r"\A[._ ]|[^\p{L}\p{N} _.()&,+-]", "-")
-    shortened = F.when(F.octet_length(readable) <= _READABLE_NAME_LENGTH, readable).otherwise(
-        F.substring(readable, 1, _READABLE_NAME_LENGTH // 4)
-    )
+    each_end = F.lit(_STEM_BYTES // _MAX_CHARACTER_BYTES // 2)
+    both_ends = F.concat(F.left(readable, each_end), F.lit("-"), F.right(readable, each_end))
+    shortened = F.when(F.octet_length(readable) <= _STEM_BYTES, readable).otherwise(both_ends)
     exact_times = {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmssSSSSSS"}
     digest = F.substring(F.sha2(F.to_json(identity, exact_times), 256), 1, 16)
     return F.concat(shortened, F.lit("_"), digest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions import names
 from plantseries.functions.text import or_empty
+from plantseries.operators.groups import with_group_values
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import nearest_outside
 from plantseries.schemas import SERIES
@@ -21,22 +22,22 @@ STATE_TYPE = "Digital"
 TEXT_TYPES = (STATE_TYPE, "String")
 TIME_TYPES = ("Timestamp",)
 
-_FRAGMENT_LENGTH = 3
+_SEARCHES_PER_BLOCK = 1024
 
 
-def with_points(tags: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_points(tags: DataFrame, catalog: DataFrame, fold: Callable[[str], Column] = F.lower) -> DataFrame:
     """Add the catalog point that each listed ``server_name`` and ``tag_name`` stands for.
 
-    Names match without regard to case, and the lowest ``point_id`` wins. The added columns
-    ``point_id``, ``point_name``, ``point_type`` and ``n_matches`` are null where nothing matches.
+    Names match after ``fold``, by default without regard to case, and the lowest ``point_id`` wins. The added
+    columns ``point_id``, ``point_name``, ``point_type`` and ``n_matches`` are null where nothing matches.
     """
     point = F.struct("point_id", F.col("tag_name").alias("point_name"), "point_type")
     points = (
-        catalog.groupBy(F.lower("tag_name").alias("_folded"), "server_name")
+        catalog.groupBy(fold("tag_name").alias("_folded"), "server_name")
         .agg(F.min_by(point, "point_id").alias("point"), F.count("*").alias("n_matches"))
         .select("server_name", "_folded", "point.*", "n_matches")
     )
-    located = tags.withColumn("_folded", F.lower("tag_name")).join(points, ["server_name", "_folded"], "left")
+    located = tags.withColumn("_folded", fold("tag_name")).join(points, ["server_name", "_folded"], "left")
     return located.select(*tags.columns, "point_id", "point_name", "point_type", "n_matches")
 
 
@@ -56,10 +57,23 @@ def resolve_tags(channels: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def resolve_paths(paths: DataFrame, catalog: DataFrame) -> DataFrame:
-    r"""The points behind server-qualified paths, given as ``\\server\tag`` in the column ``full_path``."""
-    server, tag = names.split_qualified_path("full_path")
-    tags = paths.withColumns({"server_name": server, "tag_name": tag})
-    return with_points(tags, catalog).where("point_id is not null")
+    r"""Look up each distinct ``path_text`` of the form ``\\server\tag``, written with either kind of slash.
+
+    ``lookup_status`` is ``found``, ``not_found``, or ``malformed`` if the server or the tag is missing. The point's
+    columns are null unless it is found.
+    """
+    server, tag = names.split_qualified_path(names.with_backslashes(or_empty("path_text")))
+    parsed = paths.select("path_text").distinct().withColumns({"server_name": server, "tag_name": tag})
+    located = with_points(parsed.where("tag_name != ''"), catalog, lambda name: F.lower(names.with_backslashes(name)))
+    malformed = parsed.where("tag_name = ''").selectExpr("path_text", "'malformed' as lookup_status")
+    return located.selectExpr(
+        "path_text",
+        "nvl2(point_id, 'found', 'not_found') as lookup_status",
+        "point_id",
+        "nvl2(point_id, server_name, null) as server_name",
+        "point_name",
+        "point_type",
+    ).unionByName(malformed, allowMissingColumns=True)
 
 
 def missing_tags(channels: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,7 +83,7 @@ def missing_tags(channels: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def samples_of(samples: DataFrame, points: DataFrame) -> DataFrame:
     """The samples of some catalog points, matched by exact name."""
-    return join_lookup(samples, points.select(*SERIES), SERIES, "left_semi")
+    return join_lookup(samples, points.select(*SERIES).distinct(), SERIES, "left_semi")
 
 
 def signal_of_points(signal: DataFrame, located: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -89,7 +103,8 @@ def carried_into_points(
 
 def with_continuity(signal: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``is_continuous``, which is false for state series: a value between two state codes means nothing."""
-    states = catalog.where(F.col("point_type") == STATE_TYPE).select(*SERIES, F.lit(True).alias("_is_state")).distinct()
+    types = catalog.groupBy(*SERIES).agg((F.min_by("point_type", "point_id") == STATE_TYPE).alias("_is_state"))
+    states = types.where("_is_state")
     flagged = join_lookup(signal, states, SERIES, "left")
     return flagged.withColumn("is_continuous", F.isnull("_is_state")).drop("_is_state")
 
@@ -121,9 +136,9 @@ def search_tags(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     with ``*`` as the only wildcard, ``under_path`` must be a dotted prefix, and ``search_text`` must
     occur in it.
 
-    Searches are not tried against every point. Each names one short fragment that all its matches
-    must contain, and meets only the points that do. A search too vague to have a fragment meets the
-    points of its server, or all points if it names none.
+    A search for a whole name, or under a dotted path, meets only the points with that name or path. Any other
+    has to see every point of its server, or of all servers. Equal searches are tried once, and those that meet
+    the same points travel as blocks, so the catalog is read once and a point is not copied for each search.
     """
     wanted = searches.select(
         "search_id",
@@ -132,20 +147,36 @@ def search_tags(catalog: DataFrame, searches: DataFrame) -> DataFrame:
         or_empty(F.concat(F.nullif(F.lower("under_path"), F.lit("")), F.lit("."))).alias("prefix"),
         or_empty(F.lower("search_text")).alias("text"),
     )
-    fragment = F.regexp_substr(F.concat_ws("*", "prefix", "pattern", "text"), F.lit(f"[^*]{{{_FRAGMENT_LENGTH}}}"))
-    wanted = wanted.withColumns(
-        {"handle": F.coalesce(fragment, F.concat(F.lit("*"), "server")), "pattern": names.wildcard_to_like("pattern")}
+    criteria = ["server", "pattern", "prefix", "text"]
+    path = F.greatest("prefix", F.regexp_extract("pattern", r"\A[^*]*\.", 0))
+    handle = (
+        F.when(~F.col("pattern").contains("*"), F.concat(F.lit("name "), "pattern"))
+        .when(path != "", F.concat(F.lit("path "), path))
+        .otherwise(F.concat(F.lit("server "), "server"))
     )
-    fragments = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{{_FRAGMENT_LENGTH}}}))"))
-    handles = F.array_union(fragments, F.array(F.concat(F.lit("*"), "server_name"), F.lit("*")))
-    points = catalog.select("point_id", *SERIES, F.lower("tag_name").alias("name"))
-    return (
-        join_lookup(points.withColumn("handle", F.explode(handles)), wanted, ["handle"], split_by=["point_id"])
-        .where(
-            "server in ('', server_name) and startswith(name, prefix) and contains(name, text) and name like pattern"
-        )
-        .select("search_id", "point_id", *SERIES)
+    handled = wanted.select(criteria).distinct().withColumn("handle", handle)
+    blocks = (
+        with_group_values(handled, ["handle"], n_blocks=F.ceil(F.count("*") / _SEARCHES_PER_BLOCK))
+        .groupBy("handle", F.pmod(F.xxhash64(*criteria), F.col("n_blocks")).alias("block"))
+        .agg(F.collect_list(F.struct(*criteria, names.wildcard_to_like("pattern").alias("like"))).alias("searches"))
+    )
+
+    def is_met(search: Column) -> Column:
+        name = F.col("name")
+        on_server = (search["server"] == "") | (search["server"] == F.col("server_name"))
+        has_parts = name.startswith(search["prefix"]) & name.contains(search["text"])
+        return on_server & has_parts & F.like(name, search["like"])
+
+    handles = F.expr(
+        """array_union(
+            array('name ' || name, 'server ' || server_name, 'server '),
+            transform(regexp_extract_all(name, '[.]', 0),
+                      (dot, i) -> 'path ' || substring_index(name, dot, i + 1) || dot))"""
     )
+    points = catalog.select("point_id", *SERIES, F.lower("tag_name").alias("name"))
+    met = join_lookup(points.withColumn("handle", F.explode(handles)), blocks, ["handle"], split_by=["point_id"])
+    found = met.select("point_id", *SERIES, F.inline(F.filter("searches", is_met)))
+    return join_lookup(found, wanted, criteria, split_by=["point_id"]).select("search_id", "point_id", *SERIES)
 
 
 def tag_paths(found: DataFrame) -> DataFrame:

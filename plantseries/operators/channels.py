@@ -5,6 +5,8 @@ A *channel* is a tag as one plant, or one turbine of a wind plant, lists it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,16 @@ from plantseries.schemas import ASSET, CHANNEL, PLANT
 PLANT_LEVEL = "PlantLevel"
 
 
-def load_channel_lists(channel_rows: DataFrame) -> DataFrame:
+def load_channel_lists(channel_rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per channel with its plant's server and start date, its role, and its place in the export.
 
     ``tag_order`` counts from 1 per plant or turbine, column by column and then down the rows. A
-    repeated tag keeps its first place.
+    repeated tag keeps its first place. Lists that differ in the columns ``per`` are loaded each on its own.
     """
-    rows = with_group_values(fill_plant_rows(channel_rows), PLANT, **_plant_aggregates())
-    tags = first_per_key(classify_roles(unpivot_tags(rows)), CHANNEL, "cell_pos", "row_id")
-    ordered = number_rows(tags, ASSET, ["cell_pos", "row_id"], "tag_order")
-    return ordered.select(*CHANNEL, "server_name", "cod", "tag_role", "cell_pos", F.col("tag_order").cast("int"))
+    rows = with_group_values(fill_plant_rows(channel_rows), [*per, *PLANT], **_plant_aggregates())
+    tags = first_per_key(classify_roles(unpivot_tags(rows)), [*per, *CHANNEL], "cell_pos", "row_id")
+    ordered = number_rows(tags, [*per, *ASSET], ["cell_pos", "row_id"], "tag_order")
+    return ordered.select(*per, *CHANNEL, "server_name", "cod", "tag_role", "cell_pos", F.col("tag_order").cast("int"))
 
 
 def fill_plant_rows(channel_rows: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def fill_plant_rows(channel_rows: DataFrame) -> DataFrame:
         }
     )
     dated = cleaned.withColumn("cod", to_utc(F.col("plant_start"))).withColumn("_cod_above", F.col("cod"))
-    filled = fill_down(dated, ["workbook_id", "profile"], "row_id", ["plant_name", "server_name", "_cod_above"])
+    sheet = [name for name in ("workbook_id", "profile", "sheet_name") if name in channel_rows.columns]
+    filled = fill_down(dated, sheet, "row_id", ["plant_name", "server_name", "_cod_above"])
     cod = F.when(_is_wind(), F.col("_cod_above")).otherwise(F.col("cod"))
     return filled.where("plant_name is not null").withColumn("cod", cod).drop("_cod_above", "plant_start")
 

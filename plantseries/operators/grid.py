@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import instant, micros
 
+_STEPS_PER_ARRAY = 1 << 16
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -48,3 +50,17 @@ class Grid:
         """An array with the start of every bucket."""
         first, last = F.unix_micros(instant(self.start)), F.unix_micros(instant(self.end)) - 1
         return F.transform(F.sequence(first, last, F.lit(micros(self.interval))), lambda t: F.timestamp_micros(t))
+
+
+def explode_steps(rows: DataFrame, first: str, last: str, step: int, name: str) -> DataFrame:
+    """Repeat each row for every number from ``first`` up to ``last``, two SQL expressions; maybe for none.
+
+    The numbers are made in two levels, so that even a gap of centuries never becomes one huge array.
+    """
+    span = step * _STEPS_PER_ARRAY if step * _STEPS_PER_ARRAY < 1 << 62 else step
+    return (
+        rows.where(f"{first} <= {last}")
+        .selectExpr("*", f"explode(sequence(bigint({first}), bigint({last}), {span}L)) as _stretch")
+        .selectExpr("*", f"explode(sequence(_stretch, least({last}, _stretch + {span - 1}L), {step}L)) as {name}")
+        .drop("_stretch")
+    )

@@ -1,73 +1,48 @@
 """Window computations over groups of any size.
 
 A plain window sorts each group in one task, and a single workbook, plant or server can hold much of
-a table. Unless the whole input is known to be small, these functions cut every group into ordered
-blocks, work inside the blocks in parallel, and pass one row per block from each to the next.
-Group keys must not be null.
+a table. These functions cut every group into ordered blocks, work inside the blocks in parallel, and
+let only one row per block meet the others. A null key is a key like any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from plantseries.operators.joins import join_lookup
-from plantseries.session import is_small, shuffle_partitions
+from plantseries.session import shuffle_partitions
 from plantseries.storage.scratch import materialize
 
 _BLOCK = "_block"
+_BLOCK_BITS = 12
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row aggregates of its group, as new columns or in place of columns of the same name."""
-    if is_small(rows):
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
     rows = materialize(rows)
     per_group = rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
     members = rows.drop(*aggregates)
-    return join_lookup(members, per_group, keys, split_by=members.columns)
+    return join_lookup(members, per_group, keys, split_by=members.columns, null_safe=True)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, as the bigint column ``name``."""
-    if is_small(rows):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
-    blocked = _in_range_blocks(rows, keys, order)
-    rows_before = F.coalesce(F.sum("count").over(_earlier_blocks(keys, _BLOCK)), F.lit(0))
-    offsets = blocked.groupBy(*keys, _BLOCK).count().select(*keys, _BLOCK, rows_before.alias(name))
+    blocked = _with_earlier_blocks(rows, keys, order, {name: F.count("*")}, F.sum)
     within_block = F.row_number().over(Window.partitionBy(*keys, _BLOCK).orderBy(*order))
-    return blocked.join(offsets, [*keys, _BLOCK]).withColumn(name, F.col(name) + within_block).drop(_BLOCK)
+    return blocked.withColumn(name, F.coalesce(name, F.lit(0)) + within_block).drop(_BLOCK)
 
 
-def fill_down(
-    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block: str | None = None
-) -> DataFrame:
-    """Replace nulls in each of ``columns`` by the group's nearest earlier value in ``order``.
-
-    ``order`` must be unique within a group. If the caller has a ``block`` column that never falls
-    as ``order`` rises, such as a time slice, no range partitioning is needed to form blocks.
-    """
-    if block is None and not is_small(rows):
-        return fill_down(_in_range_blocks(rows, keys, [order]), keys, order, columns, _BLOCK).drop(_BLOCK)
-    scope = [block, *keys] if block else list(keys)
-    so_far = Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nearest = {name: F.last(name, ignorenulls=True).over(so_far) for name in columns}
-    if block is None:
-        return rows.withColumns(nearest)
-
-    inherited = {name: f"_inherited_{name}" for name in columns}
-    closing = rows.groupBy(*scope).agg(
-        *[F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in columns]
-    )
-    earlier = _earlier_blocks(keys, block)
-    opening = closing.select(
-        *scope, *[F.last(name, ignorenulls=True).over(earlier).alias(inherited[name]) for name in columns]
-    )
-    filled = {name: F.coalesce(nearest[name], inherited[name]) for name in columns}
-    return rows.join(opening, scope).withColumns(filled).drop(*inherited.values())
+def fill_down(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Replace nulls in each of ``columns`` by the group's nearest earlier value in ``order``, which has no ties."""
+    nearest = {f"_inherited_{name}": F.last(name, ignorenulls=True) for name in columns}
+    blocked = _with_earlier_blocks(rows, keys, [order], nearest, lambda name: F.last(name, ignorenulls=True))
+    so_far = Window.partitionBy(*keys, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = [F.coalesce(value.over(so_far), inherited) for inherited, value in nearest.items()]
+    return blocked.withColumns(dict(zip(columns, filled))).select(*rows.columns)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -96,11 +71,34 @@ def descending(number: Column | str) -> Column:
     return F.bitwise_not(number)
 
 
-def _in_range_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    # Range bounds are sampled, so the blocks are written down before two branches rely on them.
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a block that never falls as ``order`` rises. Row numbers are cut by arithmetic, other values by ranges."""
+    *leading, last = order
+    if isinstance(rows.schema[last].dataType, IntegralType):
+        return rows.withColumn(_BLOCK, F.struct(*leading, F.shiftright(last, _BLOCK_BITS).alias("_stretch")))
     ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    return ranged.withColumn(_BLOCK, F.spark_partition_id())
 
 
-def _earlier_blocks(keys: Sequence[str], block: str):
-    return Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+def _with_earlier_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    summaries: Mapping[str, Column],
+    combine: Callable[[str], Column],
+) -> DataFrame:
+    """Add each row's block, and for each of a block's ``summaries`` what ``combine`` makes of the earlier blocks'.
+
+    Each block's first row takes the summaries to a lane that only first rows share, and brings the result back.
+    """
+    block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = Window.partitionBy(*keys, "_lane").orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    lane = F.when(F.row_number().over(block) > 1, F.col(_BLOCK))
+    return (
+        _in_blocks(rows, keys, order)
+        .withColumns({"_lane": lane} | {name: summary.over(whole_block) for name, summary in summaries.items()})
+        .withColumns({name: F.when(F.isnull("_lane"), combine(name).over(earlier)) for name in summaries})
+        .withColumns({name: F.first(name, ignorenulls=True).over(whole_block) for name in summaries})
+        .drop("_lane")
+    )

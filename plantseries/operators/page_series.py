@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.names import lookup
 from plantseries.functions.text import or_empty
-from plantseries.functions.times import MINUTE, SECOND, round_timestamp
+from plantseries.functions.times import MINUTE, SECOND, floor_div, micros, micros_between, round_timestamp, shift
 from plantseries.operators import sequences
 from plantseries.operators.chains import walk_from_start
+from plantseries.operators.grid import explode_steps
 from plantseries.operators.groups import descending, first_per_key
 from plantseries.operators.layout import pivot_wide
+from plantseries.operators.renames import exported_statistics
+from plantseries.operators.signals import in_time_order, with_next
 from plantseries.operators.summaries import window_means
-from plantseries.profiles import STATISTIC_COLUMNS
-from plantseries.schemas import SERIES
+from plantseries.profiles import PROFILES, STATISTIC_COLUMNS, per_profile
+from plantseries.schemas import CHANNEL, SERIES
 from plantseries.storage.scratch import materialize
 
 # The web historian's names for its aggregates, and the statistics they stand for.
 AGGREGATES = {"TimeAverage2": "Avg", "Minimum2": "Min", "Maximum2": "Max", "StandardDeviationSample": "StD"}
 PAGE_INTERVAL = 10 * MINUTE
+# The aggregate and interval with which tracker pages must have been requested.
+TRACKER_REQUEST = ("StandardDeviationSample", "1d")
 
 POINT_KEY = ("server_name", "aggregate_name", "tag_name", "ts")
 _RETURNED_SERIES = ("request_id", "server_name", "aggregate_name", "tag_name")
@@ -53,6 +60,67 @@ def export_points(points: DataFrame, statistics: tuple[str, ...], interval: time
     return winners.select(*key, "point_value", "is_filled")
 
 
+def points_on_range_grids(points: DataFrame, ranges: DataFrame, interval: timedelta) -> DataFrame:
+    """Each series' point at every bucket start of its ``ranges``, for grids that do not start on the clock.
+
+    Times are rounded to the second. Within what one request returned, the latest point holds until the next, flagged
+    ``is_filled``, and nothing holds beyond the last. Among requests a recorded point wins, then the earlier request.
+    """
+    rounded = points.select(*_RETURNED_SERIES, *_PAGE_ORDER, "point_value", round_timestamp("ts", SECOND).alias("ts"))
+    held = with_next(in_time_order(rounded, _RETURNED_SERIES, _PAGE_ORDER), _RETURNED_SERIES).join(ranges, list(SERIES))
+    since, width = F.greatest("ts", "range_start"), micros(interval)
+    bounds = {
+        "first": F.unix_micros(since) + F.pmod(micros_between(since, "range_start"), width),
+        "last": F.expr("least(nvl(unix_micros(next_ts) - 1, unix_micros(ts)), unix_micros(range_end) - 1)"),
+    }
+    key = [*ranges.columns, "statistic", "bucket_ts"]
+    candidates = explode_steps(held.withColumns(bounds), "first", "last", width, "bucket").withColumns(
+        {
+            "statistic": lookup("aggregate_name", AGGREGATES),
+            "bucket_ts": F.timestamp_micros("bucket"),
+            "is_filled": F.col("bucket") != F.unix_micros("ts"),
+        }
+    )
+    precedence = ("is_filled", "request_id")
+    return first_per_key(candidates.select(*key, *precedence, "point_value"), key, *precedence).drop("request_id")
+
+
+def plan_fetches(ranges: DataFrame, landed: Mapping[timedelta, DataFrame]) -> DataFrame:
+    """What is still to be fetched for rows of ``pending_ranges``, given the decoded points of each interval.
+
+    There is one row per channel, aggregate that it needs, and run of consecutive buckets at whose start no point lies
+    to the second. A point without a value has landed too.
+    """
+    width = per_profile(PROFILES, lambda profile: micros(profile.interval)).cast("long")
+    aggregate_name = lookup("statistic", {statistic: name for name, statistic in AGGREGATES.items()})
+    needs = materialize(
+        ranges.where("server_name is not null")
+        .withColumn("statistic", F.explode(per_profile(PROFILES, exported_statistics)))
+        .withColumns({"aggregate_name": aggregate_name, "width": width})
+    )
+    source = [*SERIES, "aggregate_name", "width"]
+    per_interval = [
+        points.withColumns({"width": F.lit(micros(interval)).cast("long"), "ts": round_timestamp("ts", SECOND)})
+        for interval, points in landed.items()
+    ]
+    times = reduce(DataFrame.union, [points.select(*source, "ts") for points in per_interval]).distinct()
+
+    span = [*source, "range_start", "range_end"]
+    spans = needs.select(span).distinct()
+    is_on_grid = F.pmod(micros_between("range_start", "ts"), F.col("width")) == 0
+    present = spans.join(times, source).where(is_on_grid & F.expr("ts >= range_start and ts < range_end"))
+    # A span has at most one row per bucket. Its end counts as landed, which closes the last run.
+    after_previous = shift(F.lag("ts").over(Window.partitionBy(span).orderBy("ts")), F.col("width"))
+    runs = (
+        present.unionByName(spans.withColumn("ts", F.col("range_end")))
+        .select(*span, F.coalesce(after_previous, "range_start").alias("fetch_start"), F.col("ts").alias("fetch_end"))
+        .where("fetch_start < fetch_end")
+    )
+    n_buckets = floor_div(micros_between("fetch_start", "fetch_end"), F.col("width")).alias("n_buckets")
+    fetch = ("aggregate_name", "fetch_start", "fetch_end", "server_name")
+    return needs.join(runs, span).select(*CHANNEL, *fetch, n_buckets)
+
+
 def align_series(points: DataFrame) -> DataFrame:
     """The four separately fetched statistics side by side, at every time that any of them has."""
     columns = {name: STATISTIC_COLUMNS[statistic] for name, statistic in AGGREGATES.items()}

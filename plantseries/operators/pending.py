@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from string import Formatter
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions import times
-from plantseries.functions.names import safe_name
+from plantseries.functions.names import safe_name, short_name
 from plantseries.functions.times import DAY, floor_div, instant, micros, micros_between, shift
 from plantseries.operators.channels import PLANT_LEVEL
 from plantseries.operators.groups import number_rows, with_group_values
@@ -102,16 +102,17 @@ def assign_export_files(batched: DataFrame, profiles: Mapping[str, Profile] = PR
     fingerprinted = batched.withColumn("_tag_list", F.bit_xor(F.xxhash64("tag_name")).over(batch))
     windows = export_windows(fingerprinted, profiles).withColumn("file_stem", per_profile(profiles, export_file_stem))
     extension = per_profile(profiles, lambda profile: "zip" if profile.zipped else "csv")
-    name = safe_name("file_stem", F.struct(*ASSET, "window_start", "_tag_list"))
+    short_stem = per_profile(profiles, lambda profile: export_file_stem(profile, short_name))
+    name = safe_name(short_stem, F.struct(*ASSET, "window_start", "_tag_list"))
     return windows.withColumn("file_path", F.format_string("%s/%s.%s", "profile", name, extension)).drop("_tag_list")
 
 
-def export_file_stem(profile: Profile) -> Column:
-    """The readable part of a file's name, by the profile's template."""
+def export_file_stem(profile: Profile, shown: Callable[[Column], Column] = lambda name: name) -> Column:
+    """The readable part of a file's name, by the profile's template. ``shown`` is applied to hand-typed names."""
     fields = {
-        "plant": lambda: F.translate("plant_name", " ", "_"),
-        "plant_name": lambda: F.col("plant_name"),
-        "asset": lambda: F.when(F.col("asset_name") == PLANT_LEVEL, "Plant").otherwise(F.col("asset_name")),
+        "plant": lambda: shown(F.translate("plant_name", " ", "_")),
+        "plant_name": lambda: shown(F.col("plant_name")),
+        "asset": lambda: shown(F.when(F.col("asset_name") == PLANT_LEVEL, "Plant").otherwise(F.col("asset_name"))),
         "batch": lambda: F.format_string("%02d", "batch_no"),
         "time": lambda: times.format_utc("window_start", times.FILE_TIME_FORMAT),
         "day": lambda: times.format_utc("window_start", times.FILE_DAY_FORMAT),

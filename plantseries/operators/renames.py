@@ -37,17 +37,22 @@ def rename_tags(channels: DataFrame, tag_map: DataFrame) -> DataFrame:
     )
 
 
+def exported_statistics(profile: Profile) -> Column:
+    """The array of a channel's statistics. Where the profile has several, a state tag gets only the average."""
+    statistics = F.lit(list(profile.statistics))
+    if len(profile.statistics) == 1:
+        return statistics
+    return F.when(F.col("tag_role") == "state", F.lit(["Avg"])).otherwise(statistics)
+
+
 def label_statistics(channels: DataFrame, tag_map: DataFrame | None, profile: Profile) -> DataFrame:
     """One row per channel and exported ``statistic``, with the ``column_name`` that it has in files.
 
     With several statistics, names carry a suffix such as ``_Avg``, and state tags get only the
     average. A rename of the suffixed name goes before a rename of the bare tag.
     """
-    statistics = F.lit(list(profile.statistics))
     is_suffixed = len(profile.statistics) > 1
-    if is_suffixed:
-        statistics = F.when(F.col("tag_role") == "state", F.lit(["Avg"])).otherwise(statistics)
-    labelled = channels.withColumn("statistic", F.explode(statistics))
+    labelled = channels.withColumn("statistic", F.explode(exported_statistics(profile)))
     suffix = F.concat(F.lit("_"), "statistic") if is_suffixed else F.lit("")
     own_name = F.concat("tag_name", suffix)
     if tag_map is None or not profile.renames:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.numbers import finite
 from plantseries.functions.times import floor_div, floor_timestamp, instant, micros, micros_between, shift
 from plantseries.operators.catalog import samples_of
-from plantseries.operators.grid import Grid
+from plantseries.operators.grid import Grid, explode_steps
 from plantseries.operators.groups import descending, first_per_key, hash_first
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import (
@@ -23,6 +23,7 @@ from plantseries.operators.signals import (
     in_time_order,
     latest,
     nearest_outside,
+    time_rank,
     usable_text,
     usable_value,
     within_slice,
@@ -89,11 +90,15 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
     n_points = micros(grid.end - grid.start) // width
     next_point = -floor_div(micros_between("ts", instant(grid.start)), width)
     keys = [*SERIES, *([linear] if linear else [])]
-    sample = F.struct("ts", "value")
+
+    def edge(ts: Column, distance: Column) -> Column:
+        return F.struct(ts.alias("ts"), F.min_by("value", time_rank(distance)).alias("value"))
+
+    first, last = edge(F.min("ts"), F.unix_micros("ts")), edge(F.max("ts"), -F.unix_micros("ts"))
     edges = (
         signal.withColumn("point", F.least(F.greatest(next_point, F.lit(0)), F.lit(n_points)))
-        .groupBy(*hash_first([*keys, "point"]))
-        .agg(earliest(sample).alias("first"), latest(sample).alias("last"))
+        .groupBy(*keys, "point")
+        .agg(first.alias("first"), last.alias("last"))
     )
     order = by_series(keys).orderBy("point")
     reach = spread(edges, *keys).withColumns(
@@ -103,10 +108,8 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
             "next": F.lead("first").over(order),
         }
     )
-    points = (
-        reach.where("from_point <= to_point")
-        .selectExpr("*", "explode(sequence(from_point, to_point)) as grid_point")
-        .withColumn("grid_ts", shift(instant(grid.start), F.col("grid_point") * width))
+    points = explode_steps(reach, "from_point", "to_point", 1, "grid_point").withColumn(
+        "grid_ts", shift(instant(grid.start), F.col("grid_point") * width)
     )
     value = F.col("last.value")
     if linear:
@@ -121,6 +124,15 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
     )
 
 
+def filtered_interpolation(signal: DataFrame, grid: Grid, condition: Column, linear: str | None = None) -> DataFrame:
+    """``interpolated_values`` at only the times whose latest sample meets a condition on ``value``.
+
+    No line is drawn to or through a failing sample; the value before it holds instead.
+    """
+    passing = signal.withColumn("value", F.when(condition, F.col("value")))
+    return interpolated_values(passing, grid, linear).where("value is not null")
+
+
 def recorded_values(
     signal: DataFrame,
     start: datetime,
@@ -154,8 +166,9 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """As-of join: the recorded sample at, before or after each probe's time, at any distance.
 
     ``retrieval_mode`` is ``at_or_before`` (also when null), ``before``, ``at_or_after``, ``after`` or
-    ``exact``. Probes are sorted in among the samples of their time slice. One that finds nothing
-    there takes the nearest edge of another slice. Probes without an answer keep a row of nulls.
+    ``exact``. Equal probes are answered once, by sorting them in among the samples of their time slice.
+    One that finds nothing there takes the nearest edge of another slice. Series that nobody asks for are
+    never shuffled. Probes without an answer keep a row of nulls.
     """
     mode = F.coalesce("retrieval_mode", F.lit("at_or_before"))
     # Where a probe sorts relative to a sample of the same time, whose place is 0.
@@ -163,7 +176,8 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     slice_start = floor_timestamp("ts", slice_length(samples.sparkSession))
     asked = probes.withColumnRenamed("probe_ts", "ts").withColumns({SLICE: slice_start, "mode": mode, "place": place})
     is_answerable = F.expr("server_name is not null and tag_name is not null and ts is not null and place is not null")
-    answerable = asked.where(is_answerable)
+    question = [*SERIES, "ts", "mode"]
+    questions = asked.where(is_answerable).select(*question, SLICE, "place").distinct()
     values = [usable_value().alias("value_num"), usable_text().alias("value_text")]
     sample = F.struct("sample_id", F.col("ts").alias("sample_ts"), *values).alias("sample")
     recorded = samples.select(*SERIES, "ts", "sample_id", slice_start.alias(SLICE), F.lit(0).alias("place"), sample)
@@ -173,12 +187,13 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
              when mode in ('at_or_after', 'after') then nvl(later, after_slice)
              when earlier.sample_ts = ts then earlier end as found"""
     answers = (
-        _neighbours_in_slice(recorded, answerable)
-        .join(_neighbours_of_slice(recorded, answerable), [SLICE, *SERIES])
-        .selectExpr("probe_id", found)
-        .select("probe_id", "found.*")
+        _neighbours_in_slice(recorded, questions)
+        .join(_neighbours_of_slice(samples_of(recorded, questions), questions), [SLICE, *SERIES])
+        .selectExpr(*question, found)
     )
-    return answers.unionByName(asked.where(~is_answerable).select("probe_id"), allowMissingColumns=True)
+    answered = join_lookup(asked.where(is_answerable), answers, question, split_by=["probe_id"])
+    unanswerable = asked.where(~is_answerable).select("probe_id")
+    return answered.select("probe_id", "found.*").unionByName(unanswerable, allowMissingColumns=True)
 
 
 def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int) -> DataFrame:
@@ -217,7 +232,7 @@ def _neighbours_in_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
                 "later": F.expr("lead(sample) ignore nulls").over(order),
             }
         )
-        .where("probe_id is not null")
+        .where("mode is not null")
     )
 
 

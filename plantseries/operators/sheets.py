@@ -48,7 +48,8 @@ SHEET_PROFILES = {CHANNEL_SHEET: "solar", TRACKER_SHEET: "tracker", STORAGE_SHEE
 
 _ASSET_HEADINGS = (TURBINE_NAME, INVERTER_NAME, INVERTER_GROUP)
 _DESCRIPTIVE_HEADINGS = (PLANT_NAME, SERVER_NAME, PLANT_START, PLANT_POWER, DC_CAPACITY, *_ASSET_HEADINGS)
-# In flat lists, the column at which tags begin. Wind tags begin at the turbine state.
+_TAG_HEADINGS = (*SOLAR_TAG_HEADINGS, TRACKER_TAGS, STORAGE_TAGS)
+# In a flat list without any known tag heading, the column at which tags begin.
 _FIRST_TAG_COLUMN = {"solar": 4, "tracker": 3, "storage": 3}
 # In the block layout, the rows above this one are titles.
 _FIRST_BLOCK_ROW = 2
@@ -128,7 +129,13 @@ def convert_block_channel_list(cells: DataFrame) -> DataFrame:
 def block_channels(converted: DataFrame) -> DataFrame:
     """Converted block lists as solar channels. Of a plant listed in several workbooks the first counts."""
     first = with_group_values(converted, ["plant_name"], first_workbook=F.min("workbook_id"))
-    return first.where("workbook_id = first_workbook").select(
+    return as_solar_channels(first.where("workbook_id = first_workbook")).drop("workbook_id")
+
+
+def as_solar_channels(converted: DataFrame) -> DataFrame:
+    """Converted block lists with their ``workbook_id`` and the columns of ``load_channel_lists``."""
+    return converted.select(
+        "workbook_id",
         F.lit("solar").alias("profile"),
         "plant_name",
         F.lit("").alias("asset_name"),
@@ -159,16 +166,29 @@ def convert_titled_lists(cells: DataFrame) -> DataFrame:
     return filled.where("tag_name is not null").select(*rows.columns)
 
 
+def flat_sheets(cells: DataFrame) -> DataFrame:
+    """The sheets whose row 0 is the header of a flat list."""
+
+    def has(*headings: str) -> Column:
+        return F.bool_or(F.col("cell_text").isin(*headings))
+
+    is_flat = has(TURBINE_STATE) | (has(PLANT_NAME) & has(SERVER_NAME, *_TAG_HEADINGS))
+    return cells.where("row_no = 0").groupBy(*SHEET).agg(is_flat.alias("is_flat")).where("is_flat").select(*SHEET)
+
+
 def flat_channel_rows(cells: DataFrame, sheet_profiles: Mapping[str, str] = SHEET_PROFILES) -> DataFrame:
-    """Sheets with their headings in row 0 as ``channel_rows``, ready for ``load_channel_lists``.
+    """The rows of ``flat_sheets`` as ``channel_rows`` with their ``sheet_name``, ready for ``load_channel_lists``.
 
     ``sheet_profiles`` says which sheet holds which profile's list. A solar sheet with a turbine state
-    column is a wind list. Descriptive columns are never taken for tags, wherever they stand.
+    column is a wind list, whose tags begin there. In other lists, tags stand under the known tag headings,
+    wherever those are, and run on into the following columns with an unknown heading and all later columns
+    without one. Descriptive columns are never taken for tags.
     """
     cells = _in_sheets(cells, *sheet_profiles)
-    body = _with_column_facts(cells.where("row_no > 0"), _flat_columns(cells, sheet_profiles))
+    columns = _flat_columns(cells, sheet_profiles).join(flat_sheets(cells), list(SHEET), "left_semi")
+    body = _with_column_facts(cells.where("row_no > 0"), columns)
     tag = F.when(F.isnotnull("cell_pos"), F.struct("cell_pos", "cell_text"))
-    rows = body.groupBy("workbook_id", "profile", "row_no").agg(
+    rows = body.groupBy(*SHEET, "profile", "row_no").agg(
         _cell_under(PLANT_NAME).alias("plant_name"),
         _cell_under(SERVER_NAME).alias("server_name"),
         _cell_under(PLANT_START).alias("plant_start"),
@@ -176,11 +196,11 @@ def flat_channel_rows(cells: DataFrame, sheet_profiles: Mapping[str, str] = SHEE
         _cell_under(PLANT_POWER).alias("plant_power_tag"),
         F.map_from_entries(F.collect_list(tag)).alias("tags"),
     )
-    return rows.selectExpr(
-        f"workbook_id * {_MAX_SHEET_ROWS} + row_no as row_id",
-        "* except (row_no, tags)",
-        "transform(sequence(0, array_max(map_keys(tags))), cell_pos -> tags[cell_pos]) as tag_cells",
-    )
+    sheet_no = lookup("sheet_name", {name: number for number, name in enumerate(sheet_profiles)})
+    row_id = (F.col("workbook_id") * len(sheet_profiles) + sheet_no) * _MAX_SHEET_ROWS + F.col("row_no")
+    tag_cells = F.expr("transform(sequence(0, array_max(map_keys(tags))), cell_pos -> tags[cell_pos]) as tag_cells")
+    described = rows.drop("sheet_name", "row_no", "tags").columns
+    return rows.select(row_id.alias("row_id"), *described, tag_cells, "sheet_name")
 
 
 def wind_sheet_tags(cells: DataFrame) -> DataFrame:
@@ -225,16 +245,29 @@ def _flat_columns(cells: DataFrame, sheet_profiles: Mapping[str, str]) -> DataFr
     """Every column of the flat sheets with its ``heading``, its ``profile``, and its ``cell_pos`` if it holds tags."""
     columns = cells.groupBy(*SHEET, "col_no").agg(F.expr("max(if(row_no = 0, cell_text, '')) as heading"))
     # A sheet has at most 16,384 columns, so plain windows will do.
-    state_col = _leftmost(TURBINE_STATE).over(Window.partitionBy(*SHEET))
-    is_leftmost = F.col("col_no") == F.min("col_no").over(Window.partitionBy(*SHEET, "heading"))
-    by_name = lookup("sheet_name", sheet_profiles)
-    profile = F.when((by_name == "solar") & state_col.isNotNull(), "wind").otherwise(by_name)
-    place = F.col("col_no") - F.coalesce(lookup(profile, _FIRST_TAG_COLUMN), state_col)
-    tag_place = F.when((place >= 0) & ~F.col("heading").isin(*_DESCRIPTIVE_HEADINGS), place)
+    sheet = Window.partitionBy(*SHEET)
+    from_left = sheet.orderBy("col_no")
+    heading, col_no, by_name = F.col("heading"), F.col("col_no"), lookup("sheet_name", sheet_profiles)
+    names_tags = F.when(heading.isin(*_TAG_HEADINGS), True).when(heading.isin(*_DESCRIPTIVE_HEADINGS), False)
+    state_col = _leftmost(TURBINE_STATE).over(sheet)
+    first_tag_col = F.min(F.when(names_tags, col_no)).over(sheet)
+    is_wind = (by_name == "solar") & state_col.isNotNull()
+    holds_tags = (
+        F.when(~names_tags, False)
+        .when(is_wind, col_no >= state_col)
+        .when(first_tag_col.isNull(), col_no >= lookup(by_name, _FIRST_TAG_COLUMN))
+        .when(strip(heading) == "", col_no > first_tag_col)
+        .otherwise(F.last(names_tags, ignorenulls=True).over(from_left))
+    )
+    classed = columns.withColumns({"profile": F.when(is_wind, "wind").otherwise(by_name), "holds_tags": holds_tags})
+
+    place = F.count_if("holds_tags").over(from_left) - 1
     # Solar columns with a known heading keep their usual position, and any others follow behind them.
-    solar_place = F.coalesce(F.when(is_leftmost, _solar_position()), tag_place + len(SOLAR_TAG_HEADINGS))
-    cell_pos = F.when(profile == "solar", solar_place).otherwise(tag_place)
-    return columns.withColumns({"profile": profile, "cell_pos": cell_pos})
+    is_leftmost = col_no == F.min("col_no").over(Window.partitionBy(*SHEET, "heading"))
+    solar_place = F.coalesce(F.when(is_leftmost, _solar_position()), place + len(SOLAR_TAG_HEADINGS))
+    profile = F.col("profile")
+    cell_pos = F.when(profile == "wind", col_no - state_col).when(profile == "solar", solar_place).otherwise(place)
+    return classed.withColumn("cell_pos", F.when(F.col("holds_tags"), cell_pos.cast("int")))
 
 
 def _solar_position() -> Column:

@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
 from plantseries.functions.times import floor_timestamp, instant, micros, shift
-from plantseries.operators.grid import Grid
-from plantseries.operators.groups import descending, fill_down, first_per_key, hash_first
+from plantseries.operators.grid import Grid, explode_steps
+from plantseries.operators.groups import descending, first_per_key, hash_first
 from plantseries.schemas import SERIES
-from plantseries.session import is_small, slice_length
+from plantseries.session import slice_length
 
+SIGNAL_SCHEMA = "server_name string, tag_name string, ts timestamp, sample_id bigint, value double"
 SLICE = "slice_start"
 
 # Column metadata on ``sample_id`` by which a source says that it has one row per series and time.
 WITHOUT_REPEATS = {"without_repeats": True}
-# Up to this many times the small-input limit, one task could sort a whole input at need.
-_SORTABLE_ALLOWANCE = 64
 
 
 def usable_value() -> Column:
@@ -58,12 +57,12 @@ def within_slice(keys: Sequence[str]) -> WindowSpec:
 
 
 def collapse_repeats(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ("sample_id",)) -> DataFrame:
-    """Make rows safe to partition by time, by dropping rows that cannot count if the input is large.
+    """Make rows safe to partition by time, by dropping rows that cannot count.
 
     No slice is short enough to split a storm of resent samples, which all have the same time. This
     costs a shuffle, which sources marked ``WITHOUT_REPEATS``, such as the archive, are spared.
     """
-    if is_small(rows, _SORTABLE_ALLOWANCE) or any(field.metadata == WITHOUT_REPEATS for field in rows.schema):
+    if any(field.metadata == WITHOUT_REPEATS for field in rows.schema):
         return rows
     return first_per_key(rows, [*keys, "ts"], *precedence)
 
@@ -122,6 +121,14 @@ def latest(payload: Column | str) -> Column:
     return F.max_by(payload, F.struct("ts", descending("sample_id")))
 
 
+def time_rank(distance: Column) -> Column:
+    """One number that orders samples by a ``distance`` in microseconds, then by id.
+
+    Unlike a struct it allows hash aggregation, which never sorts.
+    """
+    return distance.cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + F.col("sample_id")
+
+
 def nearest_outside(
     signal: DataFrame, keys: Sequence[str], start: datetime | str, end: datetime | str | None = None
 ) -> DataFrame:
@@ -132,10 +139,8 @@ def nearest_outside(
     is_before = F.col("ts") < instant(start)
     outside = signal.where(is_before if end is None else is_before | (F.col("ts") >= instant(end)))
     distance = F.unix_micros("ts") * F.when(is_before, -1).otherwise(1)
-    # One decimal orders by distance, then by id. Unlike a struct it allows hash aggregation, which never sorts.
-    rank = distance.cast("decimal(18, 0)") * F.expr(f"{2**64}BD") + F.col("sample_id")
     return (
-        outside.withColumns({"_is_before": is_before, "_rank": rank})
+        outside.withColumns({"_is_before": is_before, "_rank": time_rank(distance)})
         .groupBy(*keys, "_is_before")
         .agg(
             F.expr("if(_is_before, max(ts), min(ts)) as ts"),
@@ -173,8 +178,7 @@ def overlay(
         rows = rows.unionByName(marks, allowMissingColumns=True)
         aggregates += [F.bool_or(flag).alias(flag) for flag in marks.drop(*keys, "ts").columns]
     changes = _by_slice(rows, keys).groupBy(SLICE, *keys, "ts").agg(*aggregates)
-    held = fill_down(changes, keys, "ts", list(members), block=SLICE)
-    return held.withColumns({name: finite(F.col(name)) for name in members})
+    return _held_forward(changes, keys, list(members)).withColumns({name: finite(F.col(name)) for name in members})
 
 
 def held_pieces(ordered: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
@@ -191,15 +195,25 @@ def held_pieces(ordered: DataFrame, keys: Sequence[str], grid: Grid) -> DataFram
             "_first": F.unix_micros(floor_timestamp(since, grid.interval, grid.start)),
         }
     )
-    return (
-        clipped.where("_since < _until")
-        .selectExpr("*", f"explode(sequence(_first, _until - 1, {width}L)) as _bucket")
-        .selectExpr(
-            *ordered.columns,
-            "timestamp_micros(_bucket) as bucket_ts",
-            f"least(_until, _bucket + {width}) - greatest(_since, _bucket) as duration",
-        )
+    return explode_steps(clipped.where("_since < _until"), "_first", "_until - 1", width, "_bucket").selectExpr(
+        *ordered.columns,
+        "timestamp_micros(_bucket) as bucket_ts",
+        f"least(_until, _bucket + {width}) - greatest(_since, _bucket) as duration",
+    )
+
+
+def _held_forward(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill nulls from the series' nearest earlier value. Rows stay in their slices; only closing values move."""
+    scope = [SLICE, *keys]
+    closing = sliced.groupBy(*scope).agg(
+        *[F.max_by(name, F.when(F.isnotnull(name), F.col("ts"))).alias(name) for name in columns]
     )
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = within_slice(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest = {name: F.last(name, ignorenulls=True) for name in columns}
+    opening = F.struct(*[value.over(earlier).alias(name) for name, value in nearest.items()]).alias("_opening")
+    filled = {name: F.coalesce(value.over(so_far), F.col("_opening")[name]) for name, value in nearest.items()}
+    return sliced.join(closing.select(*scope, opening), scope).withColumns(filled).drop("_opening")
 
 
 def _by_slice(rows: DataFrame, keys: Sequence[str], slice_start: Column | None = None) -> DataFrame:

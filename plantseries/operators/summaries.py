@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import EPOCH, floor_timestamp, instant, micros, micros_between, shift
 from plantseries.operators import moments
 from plantseries.operators.catalog import carried_into_points, signal_of_points
-from plantseries.operators.grid import Grid
+from plantseries.operators.grid import Grid, explode_steps
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.moments import COMMON_ANCHOR, Piece
 from plantseries.operators.retrieval import interpolated_values
@@ -127,9 +127,19 @@ def range_summary(signal: DataFrame, start: datetime, end: datetime) -> DataFram
     return time_weighted(signal, Grid.single(start, end), keep_empty=True)
 
 
-def filtered_summaries(signal: DataFrame, grid: Grid, condition: Column) -> DataFrame:
-    """``time_weighted`` over only the time held by samples that meet a condition on ``value``."""
-    return time_weighted(signal.withColumn("value", F.when(condition, F.col("value"))), grid)
+def filtered_summaries(
+    signal: DataFrame, grid: Grid, condition: Column, basis: Basis = Basis.TIME, *, stamp_end: bool = False
+) -> DataFrame:
+    """``time_weighted`` or ``event_weighted`` over only the samples that meet a condition on ``value``.
+
+    A failing sample still ends the value before it, and is not replaced by a later one for the same time.
+    """
+    passing = signal.withColumn("value", F.when(condition, F.col("value")))
+    if basis == Basis.TIME:
+        buckets = time_weighted(passing, grid)
+    else:
+        buckets = event_weighted(passing.where(grid.contains("ts")), grid.interval, origin=grid.start)
+    return buckets.withColumn("bucket_ts", shift("bucket_ts", grid.interval)) if stamp_end else buckets
 
 
 def filtered_summaries_on_clock(signal: DataFrame, grid: Grid, condition: Column, every: timedelta) -> DataFrame:
@@ -287,13 +297,9 @@ def _fill_buckets(
     last = f"least(next_t, grid_end) - {width}"
     if keep_empty:
         first = f"if(prior_t is null, grid_start, {first})"
-    spread = (
-        buckets.withColumns(bounds)
-        .where(f"{first} <= {last}")
-        .selectExpr("*", f"explode(sequence({first}, {last}, {width}L)) as filled")
-    )
+    steps = explode_steps(buckets.withColumns(bounds), first, last, width, "filled")
     crossing = _segment("last_", "next_", "filled", f"if(filled > bucket, filled + {width}, filled)", linear)
-    filled = spread.selectExpr(
+    filled = steps.selectExpr(
         *keys,
         "timestamp_micros(filled) as bucket_ts",
         *crossing.unless("filled = bucket", Piece()).columns(),

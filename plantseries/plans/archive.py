@@ -29,11 +29,17 @@ class ReceivedSamples:
     def __init__(self, spark: SparkSession, path: str):
         self.table = DailyTable(spark, path, TABLES["tag_samples"], "ts")
 
-    def add(self, samples: DataFrame) -> None:
-        """Add readings to the days that they fall on."""
+    def add(self, samples: DataFrame, load_id: str | None = None) -> None:
+        """Add readings to the days that they fall on, once per ``load_id``, which by default is a digest of them."""
+        if load_id is None:
+            digest = F.sum(F.xxhash64(*self.table.schema.names).cast("decimal(38, 0)"))
+            load_id = str(samples.agg(digest).first()[0])
+        loads = self.table.progress.get("loads", [])
+        if load_id in loads:
+            return
         earlier = self.table.read_days(self.table.days_touched_by(samples))
         merged = self.table.with_day(earlier.unionByName(samples.select(earlier.columns)))
-        self.table.replace_days(merged.hint("rebalance", DAY_COLUMN))
+        self.table.replace_days(merged.hint("rebalance", DAY_COLUMN), progress={"loads": [*loads, load_id]})
 
     def read(self, start: datetime, end: datetime) -> DataFrame:
         """The days that ``[start, end)`` touches."""

@@ -3,28 +3,32 @@
 Files are written first, then their manifest, then receipts, and the ledger last. Every step is
 atomic and file names are deterministic. A run that stops anywhere is therefore repaired by running
 again, and one with nothing pending writes no files.
+
+A file is *open* from its staging until it has arrived and the ledger says so. New work starts behind
+the open files, and every run sends those that are still missing, so nothing is lost or staged twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import from_micros, instant
+from plantseries.functions.times import from_micros, instant, shift
 from plantseries.operators import ledger as marks
 from plantseries.operators import pending
 from plantseries.operators.groups import descending, first_per_key, with_group_values
 from plantseries.operators.renames import label_statistics
 from plantseries.plans.historians import ExportPlan, Historian
 from plantseries.profiles import Profile
-from plantseries.schemas import ASSET, LEDGER_KEY, PLANT
+from plantseries.schemas import ASSET, CHANNEL, LEDGER_KEY, PLANT
 from plantseries.session import run_together
 from plantseries.sinks.delivery import RECEIPT_SCHEMA, Transport
-from plantseries.sinks.reports import write_missing_tags
+from plantseries.sinks.reports import write_missing_tags, write_report
 from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
-from plantseries.storage.files import discard
+from plantseries.storage.files import discard, file_away
 from plantseries.storage.paths import SharedPath
 from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import LogTable, SnapshotTable, empty_frame
@@ -36,7 +40,7 @@ MANIFEST_SCHEMA = """
         column_name: string, tag_name: string, statistic: string, last_ts: timestamp,
         filled_times: array<timestamp>, null_times: array<timestamp>
     >>,
-    value_counts array<bigint>"""
+    value_counts array<bigint>, manifest_no bigint"""
 
 _FILE_FIELDS = (*ASSET, "batch_no", "window_start", "window_end")
 
@@ -45,7 +49,8 @@ class ExportJob:
     """One profile's export, with everything it keeps under the folder ``root``.
 
     Files are staged in ``staging/<profile>``. The tables ``manifest``, ``receipts`` and ``ledger``
-    and the reports in ``missing_tags`` each have a subfolder per profile too.
+    and the reports in ``missing_tags`` and ``waiting_tags`` each have a subfolder per profile too.
+    A run deletes only files that it wrote itself. Those of earlier runs are kept in ``sent_late`` once delivered.
 
     Args:
         channels: rows of ``load_channel_lists``; those of other profiles are ignored.
@@ -70,7 +75,7 @@ class ExportJob:
         self.imported_ledger = imported_ledger
         self.staging = str(SharedPath(self.spark, f"{root}/staging"))
         self.manifests = LogTable(self.spark, f"{root}/manifest/{profile.name}", MANIFEST_SCHEMA)
-        self.receipts = LogTable(self.spark, f"{root}/receipts/{profile.name}", RECEIPT_SCHEMA)
+        self.receipts = LogTable(self.spark, f"{root}/receipts/{profile.name}", f"{RECEIPT_SCHEMA}, manifest_no bigint")
         self.saved_ledger = SnapshotTable(self.spark, f"{root}/ledger/{profile.name}", marks.LEDGER_SCHEMA)
 
     def run(
@@ -82,29 +87,21 @@ class ExportJob:
         cutoff: datetime | None = None,
         horizon: datetime | None = None,
     ) -> DataFrame:
-        """Export everything that is pending, and return this run's manifest.
+        """Export everything that is pending, and return the manifest of the new files and those left open before.
 
         The ``cutoff`` is by default the end of the day before ``as_of``. Without a transport, a staged
         file counts as delivered. With one, each mark moves up to the tag's first failed file, and the
-        staging copies of the files that arrived are released.
+        files that arrived leave staging.
         """
-        manifest = self.stage(historian, cutoff or pending.cutoff_of(as_of), as_of, horizon)
-        if manifest.isEmpty():
-            return manifest
-        ledger = self.ledger()
-        offers = file_columns(manifest).withColumnRenamed("file_path", "file_id")
+        written = self.stage(historian, cutoff or pending.cutoff_of(as_of), as_of, horizon)
+        files = self.open_files()
+        if not self._open_manifests():
+            return files
         if transport is None:
-            self.saved_ledger.replace(marks.upsert_ledger(ledger, offers, as_of))
-            return manifest
-
-        receipts = self.receipts.append(transport.deliver(manifest, self.staging))
-        committed = marks.commit_deliveries(ledger, offers, receipts.withColumnRenamed("file_path", "file_id"))
-        self.saved_ledger.replace(marks.upsert_ledger(ledger, marks.committed_offers(committed), as_of))
-        # Only files that this very call has written are removed.
-        arrived = manifest.select("file_path").join(receipts.where("delivered"), "file_path", "left_semi")
-        staging = self.staging
-        arrived.foreach(lambda row: discard(f"{staging}/{row.file_path}"))
-        return manifest
+            self.saved_ledger.replace(marks.upsert_ledger(self.ledger(), _offers(files), as_of), self._versions())
+        else:
+            self._transfer(_with_file_id(files), written, transport, as_of)
+        return files
 
     def ledger(self) -> DataFrame:
         """The profile's marks as they stand."""
@@ -114,31 +111,77 @@ class ExportJob:
 
     def manifest(self) -> DataFrame:
         """Every file that any run has staged, as it was staged last."""
-        newest_first = [descending(F.unix_micros(name)) for name in ("staged_at", "window_end")]
-        return first_per_key(self.manifests.read(), ["file_path"], *newest_first)
+        return _as_staged_last(self.manifests.read())
+
+    def open_files(self) -> DataFrame:
+        """The files that were staged since the last run that ended with everything delivered and recorded."""
+        files = self.manifests.read_since(self.saved_ledger.progress.get("manifests", 0))
+        return _as_staged_last(files) if self._open_manifests() > 1 else files
 
     def stage(
         self, historian: Historian, cutoff: datetime, run_ts: datetime, horizon: datetime | None = None
     ) -> DataFrame:
-        """Write the pending files and their manifest, and report unknown tags. No mark moves.
+        """Write the pending files and their manifest, and report unknown and waiting tags. No mark moves.
 
-        If the historian has nothing before some ``horizon``, tags that need older values are left waiting.
+        A tag waits if the historian lacks some of its buckets, or if it needs values from before ``horizon``.
         """
+        historian.check(self.profile)
+        reached = self.ledger()
+        if self._open_manifests():
+            reached = marks.upsert_ledger(reached, _offers(self.open_files()), run_ts)
         located = historian.locate(self.channels)
-        candidates = materialize(pending.candidate_ranges(located, self.ledger(), cutoff, self._profiles))
-        unknown = candidates.where("not is_known")
+        candidates = materialize(pending.candidate_ranges(located, reached, cutoff, self._profiles))
+        checked = candidates.withColumnRenamed("is_known", "tag_exists")
         manifest, _ = run_together(
             self.spark,
             lambda: self._write_files(self._plan(candidates, horizon), historian, run_ts),
-            lambda: write_missing_tags(unknown, f"{self.root}/missing_tags/{self.profile.name}"),
+            lambda: write_missing_tags(checked, f"{self.root}/missing_tags/{self.profile.name}"),
         )
+        if horizon is not None or not historian.fills_grid:
+            self._report_waiting(candidates.where("is_known and n_buckets > 0"), manifest)
         return manifest
 
     def read_back(self, manifest: DataFrame, folder: str | None = None) -> DataFrame:
         """Every exported value of the manifest's files as a long row, read from staging or a delivery ``folder``."""
-        fields = read_wide_cells(manifest, folder or self.staging).drop("column_name")
-        exported = fields.where("value is not null or null_times is null or array_contains(null_times, bucket_ts)")
-        return exported.withColumnsRenamed({"heading": "column_name", "value": "export_value"})
+        return exported_values(manifest, folder or self.staging)
+
+    def _open_manifests(self) -> int:
+        return self.manifests.version - self.saved_ledger.progress.get("manifests", 0)
+
+    def _versions(self) -> dict[str, int]:
+        return {"manifests": self.manifests.version, "receipts": self.receipts.version}
+
+    def _transfer(self, files: DataFrame, written: DataFrame, transport: Transport, as_of: datetime) -> None:
+        settled = self.saved_ledger.progress
+
+        def successes() -> DataFrame:
+            return _with_file_id(self.receipts.read_since(settled.get("receipts", 0)).where("delivered"))
+
+        attempts = transport.deliver(files.join(successes(), "file_id", "left_anti"), self.staging)
+        self.receipts.append(attempts.join(files.select("file_path", "manifest_no"), "file_path"))
+        arrivals, ledger = successes(), self.ledger()
+        committed = marks.commit_deliveries(ledger, _offers(files), arrivals)
+        self.saved_ledger.replace(marks.upsert_ledger(ledger, marks.committed_offers(committed), as_of), settled)
+        self._release(files.join(arrivals, "file_id", "left_semi").select("file_path"), written.select("file_path"))
+        if files.join(arrivals, "file_id", "left_anti").isEmpty():
+            self.saved_ledger.record(self._versions())
+
+    def _release(self, arrived: DataFrame, written: DataFrame) -> None:
+        staging, kept = self.staging, str(SharedPath(self.spark, f"{self.root}/sent_late/{uuid.uuid4().hex}"))
+        own, earlier = written.join(arrived, "file_path", "left_semi"), arrived.join(written, "file_path", "left_anti")
+        run_together(
+            self.spark,
+            lambda: own.foreachPartition(lambda rows: discard(staging, (row.file_path for row in rows))),
+            lambda: earlier.foreachPartition(lambda rows: file_away(staging, (row.file_path for row in rows), kept)),
+        )
+
+    def _report_waiting(self, ranges: DataFrame, manifest: DataFrame) -> None:
+        due = ranges.groupBy(*LEDGER_KEY).agg(F.min("range_start").alias("since"), F.max("range_end").alias("until"))
+        staged = _offers(manifest).groupBy(*LEDGER_KEY).agg(F.max("last_ts").alias("last_ts"))
+        since = F.coalesce(shift("last_ts", self.profile.interval), "since").alias("waiting_from")
+        spans = due.join(staged, list(LEDGER_KEY), "left").select("plant_name", "tag_name", since, "until")
+        waiting = spans.where("waiting_from < until").withColumnRenamed("until", "waiting_until")
+        write_report(waiting, f"{self.root}/waiting_tags/{self.profile.name}", ["plant_name", "tag_name"])
 
     def _plan(self, candidates: DataFrame, horizon: datetime | None) -> ExportPlan | None:
         ranges = candidates.where("n_buckets > 0")
@@ -167,12 +210,47 @@ class ExportJob:
         column_fields = ("tag_name", "statistic", "last_ts", *historian.column_fields)
         interval = self.profile.interval if historian.fills_grid else None
         manifest = write_wide_files(historian.fill(plan), self.staging, _FILE_FIELDS, column_fields, interval)
-        return self.manifests.append(manifest.withColumn("staged_at", instant(run_ts)))
+        stamps = {"staged_at": instant(run_ts), "manifest_no": F.lit(self.manifests.version + 1).cast("long")}
+        return self.manifests.append(manifest.withColumns(stamps))
 
 
 def file_columns(manifest: DataFrame) -> DataFrame:
     """One row per column of each file in an export manifest, with its tag, ``last_ts`` and ``n_values``."""
     entries = manifest.withColumn("entry", F.explode(F.arrays_zip("columns", "value_counts")))
-    return entries.selectExpr(
-        *PLANT, "file_path", "window_start", "n_rows", "entry.columns.*", "entry.value_counts as n_values"
+    of_file = (*PLANT, "file_path", "manifest_no", "window_start", "n_rows")
+    return entries.selectExpr(*of_file, "entry.columns.*", "entry.value_counts as n_values")
+
+
+def exported_values(manifest: DataFrame, folder: str) -> DataFrame:
+    """Every exported value of an export manifest's files as a long row, read from the files in ``folder``."""
+    fields = read_wide_cells(manifest, folder).drop("column_name")
+    exported = fields.where("value is not null or null_times is null or array_contains(null_times, bucket_ts)")
+    return exported.withColumnsRenamed({"heading": "column_name", "value": "export_value"})
+
+
+def channel_totals(values: DataFrame, *others: Column) -> DataFrame:
+    """Per channel of ``exported_values``: its first and last bucket, its fields, and the mean of its values.
+
+    Of a wind channel's four statistics, only the averages enter that mean. ``others`` are further aggregates.
+    """
+    return values.groupBy(*CHANNEL).agg(
+        F.expr("min(bucket_ts) as first_ts"),
+        F.expr("max(bucket_ts) as last_ts"),
+        F.expr("count(*) as n_cells"),
+        F.expr("count(export_value) as n_values"),
+        F.expr("avg(if(profile != 'wind' or statistic = 'Avg', export_value, null)) as avg_value"),
+        *others,
     )
+
+
+def _as_staged_last(files: DataFrame) -> DataFrame:
+    return first_per_key(files, ["file_path"], descending(F.zeroifnull("manifest_no")))
+
+
+def _with_file_id(rows: DataFrame) -> DataFrame:
+    """A path can be staged again with more values, and the receipt of the earlier file must not count for that."""
+    return rows.withColumn("file_id", F.struct("file_path", "manifest_no"))
+
+
+def _offers(manifest: DataFrame) -> DataFrame:
+    return _with_file_id(file_columns(manifest).where("last_ts is not null"))

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import shift
+from plantseries.functions.times import DAY, floor_timestamp, shift
 from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
+from plantseries.operators.groups import with_group_values
 from plantseries.operators.layout import cells_per_window
-from plantseries.operators.page_series import export_points
+from plantseries.operators.page_series import PAGE_INTERVAL, export_points, points_on_range_grids
 from plantseries.operators.signals import limit_hold, to_signal
 from plantseries.operators.summaries import summaries
 from plantseries.plans.archive import SampleArchive
+from plantseries.plans.carry_ins import CarryIns
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
-from plantseries.schemas import SERIES
+from plantseries.schemas import LEDGER_KEY, SERIES
 
 _RANGE = ("range_start", "range_end")
 
@@ -45,13 +47,19 @@ class Historian(ABC):
     fills_grid: ClassVar[bool] = True
     column_fields: ClassVar[tuple[str, ...]] = ()
 
+    def check(self, profile: Profile) -> None:
+        """Raise ``ValueError`` if this source cannot serve the profile."""
+
+    def prepare_next_run(self, cutoff: datetime) -> None:
+        """Save whatever makes a later run from ``cutoff`` on cheaper. One call serves all profiles."""
+
     @abstractmethod
     def locate(self, channels: DataFrame) -> DataFrame:
         """Add ``is_known``, false for tags that the source lacks, and whatever ``fill`` needs."""
 
     @abstractmethod
     def fill(self, plan: ExportPlan) -> DataFrame:
-        """Add ``times``, ``values`` and ``last_ts`` to the plan's file columns."""
+        """Add ``times``, ``values``, and ``last_ts``, the mark that it offers if any, to each file column."""
 
 
 class SummarizingHistorian(Historian):
@@ -101,6 +109,22 @@ class SampleHistorian(SummarizingHistorian):
         return self.signal
 
 
+@dataclass(frozen=True)
+class ResumingHistorian(SummarizingHistorian):
+    """A growing table of raw samples. After the first run, only recent days and late arrivals are read from it."""
+
+    samples: DataFrame
+    catalog: DataFrame
+    carry_ins: CarryIns
+
+    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
+        return self.carry_ins.signal_from(self.samples, start)
+
+    def prepare_next_run(self, cutoff: datetime) -> None:
+        # A plant whose buckets do not start at midnight resumes up to a day before the cutoff.
+        self.carry_ins.record(self.samples, cutoff - DAY)
+
+
 @dataclass(frozen=True)
 class ArchiveHistorian(SummarizingHistorian):
     """The sample archive, from which a run reads only the pending days and the earlier days' closing samples."""
@@ -113,39 +137,63 @@ class ArchiveHistorian(SummarizingHistorian):
 
 
 @dataclass(frozen=True)
-class PageHistorian:
+class PageHistorian(Historian):
     """Decoded points that the web historian has already summarized. Tags match by exact name.
 
-    The pages must have been requested at the profile's interval. A tag without points in a window has
-    no column in that file, and its mark goes only as far as its own last point.
+    The pages must have been requested at ``interval``, and serve only profiles that have it. A tag without
+    points in a window has no column in that file. Its mark stops before the first pending bucket that any of
+    its statistics lacks, so whatever is fetched later is still exported.
 
     The manifest lists each column's ``filled_times``, which were copied into gaps, and its
     ``null_times``, the points without a value, which a file cannot tell from absent points.
     """
 
     points: DataFrame
+    interval: timedelta = PAGE_INTERVAL
 
     fills_grid: ClassVar[bool] = False
     column_fields: ClassVar[tuple[str, ...]] = ("filled_times", "null_times")
 
+    def check(self, profile: Profile) -> None:
+        if profile.interval != self.interval:
+            raise ValueError(f"Pages of {self.interval} do not fit the {profile.name} interval of {profile.interval}.")
+
     def locate(self, channels: DataFrame) -> DataFrame:
         return channels.withColumn("is_known", F.isnotnull("server_name"))
 
     def fill(self, plan: ExportPlan) -> DataFrame:
-        profile, ranges, columns, start, end = plan
-        points = export_points(self.points, profile.statistics, profile.interval)
-        recent = points.where(Grid.single(start, end).contains("bucket_ts"))
-        # A series has about one point per bucket here, so no key is hot.
-        matched = recent.join(ranges.select(*SERIES, *_RANGE).distinct(), list(SERIES))
-        pending = matched.where(Grid(*_RANGE, profile.interval).contains("bucket_ts"))
         keys = [*SERIES, "statistic", *_RANGE]
-        windows = cells_per_window(pending, keys, profile.file_span, "range_start", ["point_value", "is_filled"])
-        return columns.join(windows, [*keys, "window_start"]).withColumns(
+        points = self.pending_points(plan, plan.ranges.select(*SERIES, *_RANGE).distinct())
+        windows = cells_per_window(points, keys, plan.profile.file_span, "range_start", ["point_value", "is_filled"])
+        landed = F.transform("cells", lambda cell: floor_timestamp(cell["bucket_ts"], self.interval, "window_start"))
+        buckets = Grid("window_start", "window_end", self.interval).bucket_starts()
+        hole = F.array_min(F.array_except(buckets, F.coalesce(landed, F.array())))
+        columns = plan.columns.join(windows, [*keys, "window_start"], "left").withColumn("hole", hole)
+        columns = with_group_values(columns, LEDGER_KEY, first_hole=F.min("hole"))
+        unbroken = F.filter("cells.bucket_ts", lambda ts: F.isnull("first_hole") | (ts < F.col("first_hole")))
+        return columns.where("cells is not null").withColumns(
             {
                 "times": F.col("cells.bucket_ts"),
                 "values": F.col("cells.point_value"),
-                "last_ts": F.array_max("cells.bucket_ts"),
+                "last_ts": F.array_max(unbroken),
                 "filled_times": F.filter("cells", lambda cell: cell["is_filled"])["bucket_ts"],
                 "null_times": F.filter("cells", lambda cell: cell["point_value"].isNull())["bucket_ts"],
             }
         )
+
+    def pending_points(self, plan: ExportPlan, ranges: DataFrame) -> DataFrame:
+        """The repaired points inside each distinct series and range."""
+        points = export_points(self.points, plan.profile.statistics, self.interval)
+        recent = points.where(Grid.single(plan.start, plan.end).contains("bucket_ts"))
+        # A series has about one point per bucket here, so no key is hot.
+        return recent.join(ranges, list(SERIES)).where(Grid(*_RANGE, self.interval).contains("bucket_ts"))
+
+
+@dataclass(frozen=True)
+class DailyPageHistorian(PageHistorian):
+    """Pages whose days count from each plant's start, as those of trackers do, and not from midnight."""
+
+    interval: timedelta = DAY
+
+    def pending_points(self, plan: ExportPlan, ranges: DataFrame) -> DataFrame:
+        return points_on_range_grids(self.points, ranges, self.interval)

@@ -16,6 +16,7 @@ from plantseries.operators.joins import join_lookup
 from plantseries.operators.pending import cutoff_of
 from plantseries.operators.signals import nearest_outside, to_signal
 from plantseries.operators.summaries import coarsen, time_weighted
+from plantseries.plans.carry_ins import CarryIns
 from plantseries.schemas import SERIES
 from plantseries.storage.scratch import materialize_and_measure
 from plantseries.storage.tables import DailyTable, SnapshotTable
@@ -31,11 +32,13 @@ class SummaryTable:
     """Time-weighted averages from ``start`` on, kept current as new and late samples arrive.
 
     A load computes the new buckets of all series, and older ones only for series with late samples,
-    from the earliest of those on. Days before the earliest late sample are neither read nor written.
+    from the earliest of those on. Days before the earliest late sample are not rewritten, and their
+    samples are replaced by the carry-in that an earlier load saved.
     """
 
     def __init__(self, spark: SparkSession, path: str, start: datetime, interval: timedelta):
         self.table = DailyTable(spark, path, AVERAGES_SCHEMA, "bucket_ts")
+        self.carry_ins = CarryIns(spark, f"{path}/carry_ins")
         self.start = as_utc(start)
         self.interval = interval
 
@@ -58,6 +61,7 @@ class SummaryTable:
         else:
             averages = time_weighted(to_signal(samples), Grid(self.start, end, self.interval))
             self.table.replace_days(averages.withColumn("first_load", F.lit(1)), progress=progress)
+        self.carry_ins.record(samples, end)
 
     def _merge(self, samples: DataFrame, previous: Mapping, progress: Mapping) -> None:
         old_end, end = from_micros(previous["end"]), from_micros(progress["end"])
@@ -70,7 +74,7 @@ class SummaryTable:
         )
         since = old_end if measured["earliest"] is None else from_micros(measured["earliest"])
 
-        days, signal = self.table.days_between(since, end), to_signal(samples)
+        days, signal = self.table.days_between(since, end), self.carry_ins.signal_from(samples, since)
         stored, recent, carried = (
             matched.withColumn("stale_from", F.coalesce("stale_from", instant(old_end)))
             for matched in (

@@ -14,6 +14,7 @@ from plantseries.operators.grid import Grid
 from plantseries.schemas import SERIES
 from plantseries.session import run_together
 from plantseries.sinks.reports import write_missing_tags, write_report, write_screened
+from plantseries.sources.folder import DataFolder
 from plantseries.sources.workbooks import read_sheet_cells, unpack_workbooks
 from plantseries.storage.scratch import materialize
 
@@ -41,20 +42,24 @@ def convert_block_lists(cells: DataFrame, folder: str) -> DataFrame:
 
 def validate_channels(channels: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
     """Check each listed tag against its own server, and report missing tags and counts per server."""
-    checked = materialize(health.check_channels(channels, catalog))
-    run_together(
-        channels.sparkSession,
-        lambda: write_missing_tags(checked.where("not tag_exists"), f"{folder}/missing_tags"),
-        lambda: write_report(health.existence_counts(checked), f"{folder}/counts", ["server_name"]),
-    )
-    return checked
+    return _report_existence(health.check_channels(channels, catalog), folder)
+
+
+def validate_lists(data: DataFolder, layout: str, folder: str) -> DataFrame:
+    """Check and report the ``flat`` lists, or the solar lists in the ``block`` layout, of a data folder."""
+    if layout == "flat":
+        return validate_channels(data.channels, data.catalog, folder)
+    if layout != "block":
+        raise ValueError(f"The layout must be flat or block, not {layout!r}.")
+    converted = convert_block_lists(data.sheet_cells, folder)
+    return _report_existence(health.check_block_lists(converted, data.catalog), folder)
 
 
 def validate_wind_workbooks(workbooks: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
     """Check proposed wind lists straight from their spreadsheet files, and report missing tags per workbook."""
     tags = sheets.wind_sheet_tags(materialize(load_workbook_cells(workbooks, folder)))
     checked = materialize(with_existence(tags, catalog))
-    write_missing_tags(checked.where("not tag_exists"), f"{folder}/missing_tags", split_by="workbook_id")
+    write_missing_tags(checked, f"{folder}/missing_tags", split_by="workbook_id")
     return checked.select("workbook_id", *SERIES, "tag_exists", "first_row_no")
 
 
@@ -71,7 +76,17 @@ def validate_recent_data(
     run_together(
         channels.sparkSession,
         lambda: write_report(report, f"{folder}/health", SERIES),
-        lambda: write_missing_tags(report.where("not tag_exists"), f"{folder}/missing_tags"),
+        lambda: write_missing_tags(report, f"{folder}/missing_tags"),
         lambda: write_report(health.validation_counts(report), f"{folder}/counts", ["report_level", "server_name"]),
     )
     return report
+
+
+def _report_existence(checked: DataFrame, folder: str) -> DataFrame:
+    checked = materialize(checked)
+    run_together(
+        checked.sparkSession,
+        lambda: write_missing_tags(checked, f"{folder}/missing_tags"),
+        lambda: write_report(health.existence_counts(checked), f"{folder}/counts", ["server_name"]),
+    )
+    return checked

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantseries.functions.times import DAY, HOUR
 from plantseries.operators.layout import pivot_wide
-from plantseries.operators.sheets import block_channels
+from plantseries.operators.sheets import SHEET_PROFILES, block_channels
 from plantseries.operators.summaries import Basis
-from plantseries.plans.export import ExportJob
-from plantseries.plans.fleet import FleetSettings, run_fleet_export
-from plantseries.plans.historians import Historian, PageHistorian, SampleHistorian
+from plantseries.plans.export import ExportJob, channel_totals, exported_values
+from plantseries.plans.fleet import FleetSettings, export_fleet, open_historians, run_fleet_export
+from plantseries.plans.historians import Historian, PageHistorian
 from plantseries.plans.server_files import write_server_files
 from plantseries.profiles import SOLAR, STATISTIC_COLUMNS, STORAGE, TRACKER, WIND, Profile, Resume
 from plantseries.queries.channel_lists import convert_block_channel_list
 from plantseries.queries.pages import decode_pages
-from plantseries.queries.period import AS_OF, buckets_of
+from plantseries.queries.period import AS_OF, END, buckets_of
+from plantseries.schemas import CHANNEL
 from plantseries.session import run_together
 from plantseries.sinks.wide_files import read_wide_cells, read_wide_files
 from plantseries.sources.folder import DataFolder
@@ -35,6 +36,15 @@ def fleet_export_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return run_fleet_export(DataFolder(spark, data_dir), settings)
 
 
+def workbook_export_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the fleet straight from its plants' spreadsheet files, and sum up each channel's exported values."""
+    root, sheet_profiles = out_dir or scratch_folder(spark, "export"), SHEET_PROFILES | {"Battery_Tags": STORAGE.name}
+    settings = FleetSettings(root, AS_OF, solar_layout="mixed", sheet_profiles=sheet_profiles)
+    run = export_fleet(DataFolder(spark, data_dir), settings)
+    totals = channel_totals(exported_values(run.manifest, f"{root}/staging"))
+    return run.channels.select(*CHANNEL, "workbook_id").join(totals, list(CHANNEL))
+
+
 def solar_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the solar plants' pending 10-minute averages to zipped wide files."""
     return _export(DataFolder(spark, data_dir), SOLAR, out_dir).select(*_PLANT_CELL)
@@ -94,6 +104,13 @@ def wind_page_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _export(DataFolder(spark, data_dir), WIND, root, historian).select(*_TURBINE_CELL)
 
 
+def tracker_page_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tracker export from landed pages of daily deviations. Marks wait for the days that are still to come."""
+    data, root = DataFolder(spark, data_dir), out_dir or scratch_folder(spark, "export")
+    cells = _export(data, TRACKER, root, open_historians(data, "pages", [TRACKER], root)[TRACKER.name])
+    return cells.selectExpr(*_TRACKER_CELL, "array_contains(filled_times, bucket_ts) as is_filled")
+
+
 def write_wide_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all sensors' hourly averages as plain wide files, and describe each file from its content."""
     root, key = out_dir or scratch_folder(spark, "wide-csv"), ["server_name", "batch_no", "window_start", "file_path"]
@@ -131,5 +148,10 @@ def _export(
     channels: DataFrame | None = None,
 ) -> DataFrame:
     root = root or scratch_folder(data.spark, "export")
-    job = ExportJob(root, profile, data.channels if channels is None else channels, data.tag_map, data.ledger)
-    return job.read_back(job.run(historian or SampleHistorian(data.signal, data.catalog), AS_OF))
+    historian = historian or open_historians(data, "samples", [profile], root)[profile.name]
+
+    def run() -> DataFrame:
+        job = ExportJob(root, profile, data.channels if channels is None else channels, data.tag_map, data.ledger)
+        return job.read_back(job.run(historian, AS_OF))
+
+    return run_together(data.spark, run, partial(historian.prepare_next_run, END))[0]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantseries.operators import ledger, pending
+from plantseries.functions.times import DAY
+from plantseries.operators import ledger, page_series, pending
 from plantseries.operators.catalog import with_existence
 from plantseries.queries.period import AS_OF, END
 from plantseries.schemas import CHANNEL
 from plantseries.sources.folder import DataFolder
+from plantseries.sources.pages import decode_pages, other_request
 
 
 def split_new_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,14 @@ def export_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.export_backlog(data.channels, data.ledger, AS_OF)
 
 
+def plan_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans and statistics that must still be fetched from the web historian to complete each pending tag."""
+    data = DataFolder(spark, data_dir)
+    daily = data.table("tracker_pages").where(other_request(*page_series.TRACKER_REQUEST).isNull())
+    landed = {page_series.PAGE_INTERVAL: decode_pages(data.pages), DAY: decode_pages(daily)}
+    return page_series.plan_fetches(_ranges(data), landed)
+
+
 def _ranges(data: DataFolder) -> DataFrame:
     return pending.pending_ranges(data.channels, data.ledger, END)
 

@@ -100,6 +100,14 @@ def interpolated_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.selectExpr(*SERIES, "grid_ts", "value as value_num")
 
 
+def filtered_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's value on the whole hours at which it reads above zero, with no line through other readings."""
+    data = DataFolder(spark, data_dir)
+    signal = with_continuity(data.signal, data.catalog)
+    values = retrieval.filtered_interpolation(signal, buckets_of(times.HOUR), F.col("value") > 0, "is_continuous")
+    return values.selectExpr(*SERIES, "grid_ts", "value as value_num")
+
+
 def plot_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few samples of each sensor that draw its chart at a width of 96 pixels."""
     picked = retrieval.plot_values(DataFolder(spark, data_dir).signal, START, END, pixels=96)

@@ -1,2 +1,2 @@
 -- The series that hold states, which are never interpolated.
-SELECT DISTINCT server_name, tag_name, true AS is_state FROM tag_catalog WHERE point_type = 'Digital'
+SELECT server_name, tag_name, true AS is_state FROM tag_catalog GROUP BY ALL HAVING arg_min(point_type, point_id) = 'Digital'

@@ -40,3 +40,5 @@ TABLES = {
     "value_probes": "probe_id bigint, server_name string, tag_name string, probe_ts timestamp, retrieval_mode string",
     "tag_searches": "search_id bigint, server_name string, name_pattern string, under_path string, search_text string",
 }
+TABLES["tracker_pages"] = f"{TABLES['api_pages']}, aggregate_interval string"
+TABLES["site_workbooks"] = TABLES["draft_workbooks"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from datetime import timedelta
 from typing import Any
 
@@ -53,9 +54,9 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
 
 
-def is_small(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether all inputs of ``rows`` together are known to be below ``allowance`` times what is a trifle for a task."""
-    return input_bytes(rows) < allowance * int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs of ``rows`` together are known to be small enough to broadcast."""
+    return input_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -85,5 +86,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All actions run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries.functions.names import safe_name
@@ -46,10 +46,20 @@ def write_report(rows: DataFrame, folder: str, order: Sequence[str] = (), split_
     return edition
 
 
-def write_missing_tags(tags: DataFrame, folder: str, split_by: str = "server_name") -> str:
-    """Write the distinct ``tag_name`` values as sorted one-column lists, one per value of ``split_by``."""
-    names = tags.select(split_by, F.col("tag_name").alias(MISSING_TAGS)).distinct()
-    return write_report(names, folder, [MISSING_TAGS], [split_by])
+def write_missing_tags(checked: DataFrame, folder: str, split_by: str = "server_name") -> str:
+    """For each value of ``split_by``, write one sorted CSV of the distinct tags for which ``tag_exists`` is false.
+
+    Where none is missing the CSV has only its header, so that "clean" differs from "not checked".
+    """
+    edition = _next_edition(checked.sparkSession, folder)
+    owner = F.coalesce(F.col(split_by).cast("string"), F.lit(""))
+    subfolder = F.when(owner.rlike(r"\A[\w.-]{1,100}\z"), owner).otherwise(_folder_name(owner))
+    # Every tag asks for a null line, which sorts first and becomes the header.
+    asked = F.array(F.lit(None), F.when(~F.col("tag_exists"), F.col("tag_name")))
+    lines = checked.select(subfolder.alias(split_by), F.explode(asked).alias("line")).distinct()
+    arranged = lines.repartition(split_by).sortWithinPartitions(split_by, "line").fillna({"line": MISSING_TAGS})
+    arranged.write.partitionBy(split_by).options(**_CSV_OPTIONS | {"header": False}).csv(edition)
+    return edition
 
 
 def write_plant_ledgers(ledger: DataFrame, folder: str) -> str:
@@ -57,8 +67,7 @@ def write_plant_ledgers(ledger: DataFrame, folder: str) -> str:
     edition = _next_edition(ledger.sparkSession, folder)
     lines = ledger.select("plant_name", "tag_name", "last_upload_ts", "run_ts").toDF(*LEDGER_HEADER)
     plant, tag = lines.columns[:2]
-    # Folder names are kept to ASCII, because executors often run in a locale that can create no others.
-    named = lines.withColumn("plant", safe_name(F.regexp_replace(plant, r"\P{ASCII}", "-"), F.struct(plant)))
+    named = lines.withColumn("plant", _folder_name(F.col(plant)))
     arranged = named.repartitionByRange(task_count(ledger), "plant", tag).sortWithinPartitions("plant", tag)
     arranged.write.partitionBy("plant").options(**_CSV_OPTIONS).csv(edition)
     return edition
@@ -88,6 +97,11 @@ def latest_edition(spark: SparkSession, folder: str) -> str | None:
     return next((f"{root}/{name}" for name in finished), None)
 
 
+def _folder_name(name: Column) -> Column:
+    """Folder names are kept to ASCII, because executors often run in a locale that can create no others."""
+    return safe_name(F.regexp_replace(name, r"\P{ASCII}", "-"), F.struct(name.alias("name")))
+
+
 def _next_edition(spark: SparkSession, folder: str) -> str:
     root = SharedPath(spark, folder)
     numbers = [int(name) for name in root.names() if name.isdecimal()]

@@ -2,7 +2,7 @@
 
 Every file has a header of its own, which Spark's CSV writer cannot produce, and Spark has no ZIP
 codec. Data therefore travels as one row per file column, with its values in arrays, and a task lays
-out one file at a time. A file's size is bounded by its tag batch and its time window.
+out one file at a time, in blocks of lines, so that a turbine with very many tags needs no huge matrix.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import csv
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -31,6 +31,9 @@ from plantseries.storage.paths import SharedPath
 ship_with_tasks(__name__)
 
 TIME_HEADING = "timestamp"
+_FIELDS_PER_BLOCK = 1 << 20
+# Beyond this many fields, a CSV might exceed the 2 GiB that a plain ZIP member can hold.
+_PLAIN_ZIP_FIELDS = 1 << 25
 
 
 def write_wide_files(
@@ -73,18 +76,19 @@ def write_wide_files(
     def write_file(table: pa.Table) -> pa.Table:
         table = table.sort_by("position")
         column = table["column"].combine_chunks()
-        lines = np.arange(table["since"][0].as_py(), table["until"][0].as_py(), step) if step else None
-        lines, matrix = _lay_out(table["times"].combine_chunks(), table["values"].combine_chunks(), lines)
-        path = f"{folder}/{table['file_path'][0].as_py()}"
-        content = _pack(path, _to_csv(column.field("column_name").to_pylist(), lines, matrix))
-        with atomic_write(path) as stream:
-            stream.write(content)
+        times, values = table["times"].combine_chunks(), table["values"].combine_chunks()
+        cell_times, cell_columns = times.flatten().cast(pa.int64()).to_numpy(), pc.list_parent_indices(times).to_numpy()
+        cell_values = values.flatten().to_numpy(zero_copy_only=False)
+        lines = np.arange(table["since"][0].as_py(), table["until"][0].as_py(), step) if step else np.unique(cell_times)
+        cells = (np.searchsorted(lines, cell_times), cell_columns, cell_values)
+        content = _to_csv(column.field("column_name").to_pylist(), lines, *cells)
+        size = _store(f"{folder}/{table['file_path'][0].as_py()}", content, (len(lines) + 1) * (len(column) + 1))
         entry = {
             "file": table["file"][:1],
             "columns": pa.ListArray.from_arrays([0, len(column)], column),
-            "value_counts": [np.count_nonzero(~np.isnan(matrix), axis=1)],
+            "value_counts": [np.bincount(cell_columns[~np.isnan(cell_values)], minlength=len(column))],
             "n_rows": [len(lines)],
-            "size_bytes": [len(content)],
+            "size_bytes": [size],
         }
         return pa.table(entry).cast(arrow_schema)
 
@@ -135,27 +139,27 @@ def _extended(schema: StructType, more_fields: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(more_fields).fields])
 
 
-def _lay_out(times: pa.ListArray, values: pa.ListArray, lines: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The line times in ascending order, and a columns-by-lines matrix with NaN for empty fields."""
-    cell_times = times.flatten().cast(pa.int64()).to_numpy()
-    if lines is None:
-        lines = np.unique(cell_times)
-    matrix = np.full((len(times), len(lines)), np.nan)
-    cell_columns = pc.list_parent_indices(times).to_numpy()
-    matrix[cell_columns, np.searchsorted(lines, cell_times)] = values.flatten().to_numpy(zero_copy_only=False)
-    return lines, matrix
-
-
-def _to_csv(headings: Sequence[str], lines: np.ndarray, matrix: np.ndarray) -> bytes:
+def _to_csv(
+    headings: Sequence[str], lines: np.ndarray, cell_lines: np.ndarray, cell_columns: np.ndarray, values: np.ndarray
+) -> Iterator[bytes]:
+    """The header, and then the lines, given by their times in ascending order, block by block."""
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow([TIME_HEADING, *headings])
+    yield header.getvalue().encode()
+
     has_fractions = bool((lines % 1_000_000).any())
     clock = pa.array(lines, pa.timestamp("us")).cast(pa.timestamp("us" if has_fractions else "s")).cast(pa.string())
-    fields = [pc.binary_join_element_wise(clock, "+00:00", ""), *[pa.array(row, from_pandas=True) for row in matrix]]
-    body = io.BytesIO()
     options = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
-    arrow_csv.write_csv(pa.record_batch(fields, names=[TIME_HEADING, *headings]), body, options)
-    return header.getvalue().encode() + body.getvalue()
+    height, by_line = max(_FIELDS_PER_BLOCK // len(headings), 1), np.argsort(cell_lines, kind="stable")
+    for top in range(0, len(lines), height):
+        stamps = pc.binary_join_element_wise(clock[top : top + height], "+00:00", "")
+        inside = by_line[slice(*np.searchsorted(cell_lines, [top, top + height], sorter=by_line))]
+        matrix = np.full((len(headings), len(stamps)), np.nan)
+        matrix[cell_columns[inside], cell_lines[inside] - top] = values[inside]
+        fields = [stamps, *[pa.array(column, from_pandas=True) for column in matrix]]
+        body = io.BytesIO()
+        arrow_csv.write_csv(pa.record_batch(fields, names=[TIME_HEADING, *headings]), body, options)
+        yield body.getvalue()
 
 
 def _from_csv(content: bytes) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -173,15 +177,19 @@ def _from_csv(content: bytes) -> tuple[pa.Array, pa.Array, pa.Array]:
     return pa.array(headings, pa.string()), table[TIME_HEADING].combine_chunks(), values
 
 
-def _pack(path: str, content: bytes) -> bytes:
-    if not path.endswith(".zip"):
-        return content
-    packed = io.BytesIO()
-    # A bare ZipInfo has a fixed date, so staging a file again gives the same bytes.
-    member = zipfile.ZipInfo(posixpath.basename(path).removesuffix(".zip") + ".csv")
-    with zipfile.ZipFile(packed, "w") as archive:
-        archive.writestr(member, content, zipfile.ZIP_DEFLATED)
-    return packed.getvalue()
+def _store(path: str, content: Iterable[bytes], n_fields: int) -> int:
+    """Write a file, packed if its name says so, and return its size."""
+    if path.endswith(".zip"):
+        packed = io.BytesIO()
+        # A bare ZipInfo has a fixed date, so staging a file again gives the same bytes.
+        member = zipfile.ZipInfo(posixpath.basename(path).removesuffix(".zip") + ".csv")
+        member.compress_type = zipfile.ZIP_DEFLATED
+        is_large = n_fields > _PLAIN_ZIP_FIELDS
+        with zipfile.ZipFile(packed, "w") as archive, archive.open(member, "w", force_zip64=is_large) as stream:
+            stream.writelines(content)
+        content = [packed.getvalue()]
+    with atomic_write(path) as stream:
+        return sum(map(stream.write, content))
 
 
 def _unpack(path: str, content: bytes) -> bytes:

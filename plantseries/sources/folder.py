@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from plantseries.operators.channels import load_channel_lists
 from plantseries.operators.ledger import parse_ledger
 from plantseries.operators.renames import build_tag_map
-from plantseries.operators.sheets import flat_channel_rows
+from plantseries.operators.sheets import SHEET_PROFILES, flat_channel_rows
 from plantseries.operators.signals import to_signal
 from plantseries.schemas import TABLES
 from plantseries.sources import csv_files, workbooks
@@ -24,11 +24,13 @@ class DataFolder:
     """Lazy access to the tables of ``schemas.TABLES``, each stored as ``<name>.parquet`` under ``path``.
 
     Where a steering table is absent, the hand-kept files are read instead: ``channel_lists/*.xlsx``,
-    ``tag_map/<profile>.csv`` and ``upload_ledger/<profile>/*.csv``.
+    ``tag_map/<profile>.csv`` and ``upload_ledger/<profile>/*.csv``. ``sheet_profiles`` names the sheets of those
+    workbooks that hold lists, each with its profile.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sheet_profiles: Mapping[str, str] = SHEET_PROFILES):
         self.spark = spark
+        self.sheet_profiles = sheet_profiles
         self.path = SharedPath(spark, path)
 
     def table(self, name: str) -> DataFrame:
@@ -58,12 +60,21 @@ class DataFolder:
     @cached_property
     def sheet_cells(self) -> DataFrame:
         """The cells of channel lists in any layout."""
-        return self.table("sheet_cells") if self._has("sheet_cells") else self._workbook_cells
+        return self.table("sheet_cells") if self.has("sheet_cells") else self._workbook_cells
 
     @cached_property
     def channel_rows(self) -> DataFrame:
         """The body rows of flat channel lists."""
-        return self.table("channel_rows") if self._has("channel_rows") else flat_channel_rows(self._workbook_cells)
+        if self.has("channel_rows"):
+            return self.table("channel_rows")
+        return flat_channel_rows(self._workbook_cells, self.sheet_profiles)
+
+    @cached_property
+    def workbooks(self) -> DataFrame:
+        """The plants' channel lists as spreadsheet files."""
+        if self.has("site_workbooks"):
+            return self.table("site_workbooks")
+        return workbooks.read_workbook_files(self.spark, f"{self.path}/channel_lists")
 
     @cached_property
     def channels(self) -> DataFrame:
@@ -87,18 +98,18 @@ class DataFolder:
 
     @cached_property
     def _workbook_cells(self) -> DataFrame:
-        found = workbooks.read_workbook_files(self.spark, f"{self.path}/channel_lists")
-        parts = materialize(workbooks.unpack_workbooks(found))
+        parts = materialize(workbooks.unpack_workbooks(self.workbooks))
         # Going on without a list would silently leave its plants out of every export.
         if unreadable := parts.where("reason is not null").select("file_name", "reason").take(10):
             raise ValueError(f"Unreadable channel lists: {dict(unreadable)}")
         return materialize(workbooks.read_sheet_cells(parts))
 
-    def _has(self, name: str) -> bool:
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this Parquet table."""
         return (self.path / f"{name}.parquet").exists()
 
     def _table_or_csv(self, name: str, read: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
-        if self._has(name):
+        if self.has(name):
             return self.table(name)
         folder = self.path / name
         per_profile = [read(self.spark, f"{folder}/{entry}", entry.removesuffix(".csv")) for entry in folder.names()]

@@ -38,17 +38,19 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     return _screen(pages, F.coalesce(*found)).drop("payload")
 
 
-def screen_points(pages: DataFrame) -> DataFrame:
+def screen_points(pages: DataFrame, objection: Column | None = None) -> DataFrame:
     """The points of all data pages together with what has to be set aside, in one pass over the bodies.
 
     A readable point has a null ``reason``. An unusable page gives one row with its body as
-    ``rejected_text``, and a point without a readable time one with the point's JSON.
+    ``rejected_text``, and a point without a readable time one with the point's JSON. ``objection`` can
+    give a reason to set aside a page that is otherwise usable.
     """
     page = ("page_id", "request_id", "server_name", "aggregate_name", "fetched_at")
     is_usable = F.isnull("reason")
     lists = F.explode_outer(F.when(is_usable, F.col("payload"))).alias("tag_name", "points")
     points = (
         _screen_endpoint(pages, "data")
+        .withColumn("reason", F.coalesce("reason", F.lit(objection)))
         .select(*page, "reason", F.when(~is_usable, F.col("body_text")).alias("rejected_text"), "payload")
         .select("*", lists)
         .select("*", F.posexplode_outer(_parse_points(F.col("points"))).alias("point_no", "point"))
@@ -66,6 +68,13 @@ def screen_points(pages: DataFrame) -> DataFrame:
     )
 
 
+def other_request(aggregate_name: str, aggregate_interval: str) -> Column:
+    """The objection to a page that was requested at another interval or for another aggregate."""
+    is_other_interval = ~F.col("aggregate_interval").eqNullSafe(aggregate_interval)
+    is_other_aggregate = ~F.col("aggregate_name").eqNullSafe(aggregate_name)
+    return F.when(is_other_interval, "other_interval").when(is_other_aggregate, "other_aggregate")
+
+
 def decode_pages(pages: DataFrame) -> DataFrame:
     """One row per readable point of every usable data page, with its time in UTC and its value as a number."""
     return screen_points(pages).where("reason is null").drop("reason", "rejected_text")
@@ -94,23 +103,6 @@ def decode_browsed_tags(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_body(pages: DataFrame) -> DataFrame:
-    """Add the parsed ``body``, which is null unless the text is exactly one JSON value.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first
-    of two array elements, and counts only if the second turns out to be the closing marker.
-    """
-    marker = F.concat(F.lit("end of page "), F.xxhash64("body_text").cast("string"))
-    framed = F.try_parse_json(F.concat(F.lit("["), "body_text", F.lit(',"'), marker, F.lit('"]')))
-    body = F.when(F.try_variant_get("_framed", "$[1]", "string") == marker, F.variant_get("_framed", "$[0]", "variant"))
-    return pages.withColumn("_framed", _computed_once(framed)).select(*pages.columns, body.alias("body"))
-
-
-def _computed_once(costly: Column) -> Column:
-    """Exploding a single element keeps the optimizer from repeating the expression in every filter on it."""
-    return F.explode(F.array(costly))
-
-
 def _screen(pages: DataFrame, payload: Column) -> DataFrame:
     distinct = (spread(pages, "page_id") if is_small(pages) else pages).dropDuplicates(["page_id"])
     parsed = _computed_once(F.struct(_envelope().alias("envelope"), payload.alias("payload")))

@@ -6,7 +6,7 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
@@ -49,11 +49,21 @@ def atomic_write(path: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def discard(path: str) -> None:
-    """Remove a file that this run wrote. A retried task may find it gone already."""
-    filesystem, location = _locate(path)
-    with suppress(FileNotFoundError):
-        filesystem.delete_file(location)
+def discard(folder: str, names: Iterable[str]) -> None:
+    """Remove files that this run wrote into a folder. A retried task may find them gone already."""
+    filesystem, location = _locate(folder)
+    for name in names:
+        with suppress(FileNotFoundError):
+            filesystem.delete_file(f"{location}/{name}")
+
+
+def file_away(folder: str, names: Iterable[str], archive: str) -> None:
+    """Keep files of a folder, those that are still there, in a new ``archive`` folder on the same storage."""
+    (filesystem, source), (_, target) = _locate(folder), _locate(archive)
+    for name in names:
+        if filesystem.get_file_info(f"{source}/{name}").is_file:
+            filesystem.create_dir(posixpath.dirname(f"{target}/{name}"))
+            filesystem.move(f"{source}/{name}", f"{target}/{name}")
 
 
 def _locate(path: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -60,3 +60,8 @@ class SharedPath:
     def discard_at_exit(self) -> None:
         """Have a scratch folder that this application wrote removed when the application ends."""
         self._filesystem.deleteOnExit(self._location)
+
+    def discard_now(self) -> None:
+        """Remove early a scratch folder that ``discard_at_exit`` has marked. Any other path is left alone."""
+        if self._filesystem.cancelDeleteOnExit(self._location):
+            self._filesystem.delete(self._location, True)

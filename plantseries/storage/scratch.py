@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from plantseries.storage.paths import SharedPath
 
+_tables_in_scope: ContextVar[list[SharedPath]] = ContextVar("tables_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -19,13 +24,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a written table.
 
     The table outlives any executor, cuts the lineage, and has a known size from which Spark picks
-    join strategies. It is removed when the application ends.
+    join strategies. It is removed when the application, or the enclosing ``scratch_scope``, ends.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
-    SharedPath(spark, path).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    path = SharedPath(spark, scratch_folder(spark, "table"))
+    rows.write.parquet(str(path))
+    path.discard_at_exit()
+    _tables_in_scope.get([]).append(path)
+    return spark.read.schema(rows.schema).parquet(str(path))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block at its end, as after each batch of a stream."""
+    tables: list[SharedPath] = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in tables:
+            table.discard_now()
 
 
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -67,8 +67,9 @@ class _VersionedTable:
         return self._latest_commit()["parts"]
 
     def _latest_commit(self) -> dict:
-        if not (version := self.version):
-            return {"parts": {}, "progress": {}}
+        return self._read_commit(version) if (version := self.version) else {"parts": {}, "progress": {}}
+
+    def _read_commit(self, version: int) -> dict:
         return json.loads((self._commits / _commit_name(version)).read_text())
 
     def _commit(self, parts: Mapping[str, str], progress: Mapping | None) -> None:
@@ -102,16 +103,28 @@ class SnapshotTable(_VersionedTable):
         """Make a draft the table's content."""
         self._commit({"all": draft}, progress)
 
+    def record(self, progress: Mapping) -> None:
+        """Change the recorded progress and keep the content."""
+        self._commit(self._parts(), progress)
+
 
 class LogTable(_VersionedTable):
-    """A table that grows by named parts."""
+    """A table that grows by named parts. A commit names only its own part, so appending never gets dearer."""
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add a part and return it as written. It replaces one of the same name, so replays add nothing."""
         folder = self._write_folder(rows)
-        self._commit({**self._parts(), name or folder: folder}, None)
+        self._commit({name or folder: folder}, None)
         return self._read_folders([folder])
 
+    def read_since(self, version: int) -> DataFrame:
+        """The parts that were appended after ``version``."""
+        return self._read_folders(self._parts(version).values())
+
+    def _parts(self, since: int = 0) -> dict[str, str]:
+        commits = map(self._read_commit, range(since + 1, self.version + 1))
+        return {name: folder for commit in commits for name, folder in commit["parts"].items()}
+
 
 class DailyTable(_VersionedTable):
     """A table partitioned by the UTC day of one time column. Reads and writes touch only the days they need.

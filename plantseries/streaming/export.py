@@ -16,9 +16,10 @@ from plantseries.streaming.settling import SettlingStream
 class ExportStream(SettlingStream):
     """Stages the buckets that each batch closes as files, and then moves the ledger.
 
-    A repeated batch either stages the same files again or finds them recorded already. The stream
-    holds no history, so a tag that is listed later, or whose file did not arrive, waits until a batch
-    run on the same root folder has brought it up to the stream's frontier.
+    A repeated batch either stages the same files again or finds them recorded already. A file that did
+    not arrive stays staged and is sent again with every later batch. The stream holds no history, so a tag
+    that is listed later is reported in ``waiting_tags`` until a batch run on the same root folder has
+    brought it up to the stream's frontier.
     """
 
     def __init__(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import HOUR, shift
 from plantseries.schemas import TABLES
+from plantseries.storage.scratch import scratch_scope
 
 LATENESS = HOUR
 SET_ASIDE_SCHEMA = f"{TABLES['tag_samples']}, reason string"
@@ -33,9 +34,10 @@ def drain(stream: DataFrame, checkpoint: str, handle_batch: Callable[[DataFrame,
     """Process everything that has landed since the checkpoint was last saved, then stop.
 
     After a failure Spark repeats the last batch under the same id, so the handler must be idempotent.
+    The scratch tables that it writes are removed after each batch.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.foreachBatch(handle_batch).start().awaitTermination()
+    writer.foreachBatch(scratch_scope()(handle_batch)).start().awaitTermination()
 
 
 def untimely_reason(lateness: timedelta) -> Column:

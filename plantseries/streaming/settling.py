@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import as_utc, from_micros, instant, micros
-from plantseries.operators.signals import to_signal, trim
+from plantseries.operators.signals import SIGNAL_SCHEMA, to_signal, trim
 from plantseries.schemas import SERIES
 from plantseries.session import run_together
 from plantseries.storage.tables import LogTable, SnapshotTable
 from plantseries.streaming.feeds import LATENESS, SET_ASIDE_SCHEMA, drain, untimely_reason
 
-_SIGNAL_SCHEMA = "server_name string, tag_name string, ts timestamp, sample_id bigint, value double"
-
 
 class SettlingStream(ABC):
     """Base of jobs that act on time once it has *settled*, so that no timely sample can still arrive for it.
@@ -44,7 +42,7 @@ class SettlingStream(ABC):
         self.look_back = look_back
         self.lateness = lateness
         self.until = until and as_utc(until)
-        self.state = SnapshotTable(spark, f"{root}/state", _SIGNAL_SCHEMA)
+        self.state = SnapshotTable(spark, f"{root}/state", SIGNAL_SCHEMA)
         self.set_aside = LogTable(spark, f"{root}/set_aside", SET_ASIDE_SCHEMA)
 
     @property
@@ -59,8 +57,13 @@ class SettlingStream(ABC):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Act on the time that a batch settles. The state is saved last, so a repeated batch redoes the same work."""
-        if batch_id <= self.state.progress.get("batch_id", -1):
-            return
+        if batch_id > self.state.progress.get("batch_id", -1):
+            try:
+                self._advance(batch.persist(), batch_id)
+            finally:
+                batch.unpersist()
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
         clock = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
         if clock is None:
             return

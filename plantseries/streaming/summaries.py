@@ -7,68 +7,33 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import as_utc
+from plantseries.functions.times import as_utc, instant, start_of
 from plantseries.operators.grid import Grid
-from plantseries.operators.signals import to_signal
-from plantseries.operators.summaries import time_weighted
-from plantseries.schemas import SERIES
-from plantseries.session import run_together
+from plantseries.operators.summaries import event_weighted, time_weighted
 from plantseries.storage.tables import LogTable
-from plantseries.streaming.feeds import LATENESS, SET_ASIDE_SCHEMA, drain, duration_text, untimely_reason
+from plantseries.streaming.feeds import LATENESS
 from plantseries.streaming.settling import SettlingStream
 
 _BUCKET = "server_name string, tag_name string, bucket_ts timestamp"
 
 
-class EventSummaryStream:
-    """Statistics in which each timely sample counts once, from watermarked tumbling windows.
+class EventSummaryStream(SettlingStream):
+    """Statistics in which each timely sample counts once, for tumbling buckets on the clock.
 
-    Late and future-dated samples are set aside. The watermark also drops a timely sample that is fed
-    in out of arrival order, after its bucket has closed.
+    A sample that is fed in out of arrival order, after its time has settled, is set aside as late.
     """
 
     def __init__(self, spark: SparkSession, root: str, interval: timedelta, lateness: timedelta = LATENESS):
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root, interval, lateness)
         self.interval = interval
-        self.lateness = lateness
         statistics = "n_samples bigint, avg_value double, min_value double, max_value double, std_value double"
         self.buckets = LogTable(spark, f"{root}/buckets", f"{_BUCKET}, {statistics}")
-        self.set_aside = LogTable(spark, f"{root}/set_aside", SET_ASIDE_SCHEMA)
 
-    def run(self, samples: DataFrame) -> None:
-        """Process what has landed on a stream of samples in order of arrival, then stop."""
-        screened = samples.withColumn("reason", untimely_reason(self.lateness))
-
-        def append(stream: DataFrame, table: LogTable) -> None:
-            # Heartbeats are dropped only here; an earlier filter would be pushed below the watermark.
-            drain(
-                stream,
-                f"{table.path}/checkpoint",
-                lambda rows, n: table.append(rows.where("tag_name is not null"), str(n)),
-            )
-
-        run_together(
-            self.spark,
-            lambda: append(self._summarize(screened.where("reason is null")), self.buckets),
-            lambda: append(screened.where("reason is not null"), self.set_aside),
-        )
-
-    def _summarize(self, timely: DataFrame) -> DataFrame:
-        counting = (
-            to_signal(timely)
-            .withWatermark("ts", duration_text(self.lateness))
-            .groupBy(F.window("ts", duration_text(self.interval)), *SERIES, F.unix_micros("ts"))
-            .agg(F.min_by("value", "sample_id").alias("value"))
-        )
-        buckets = counting.where("value is not null").groupBy("window", *SERIES).agg(
-            F.expr("count(*) as n_samples"),
-            F.expr("avg(value) as avg_value"),
-            F.expr("min(value) as min_value"),
-            F.expr("max(value) as max_value"),
-            F.expr("stddev_samp(value) * if(min(value) = max(value), 0, 1) as std_value"),
-        )
-        return buckets.withColumn("bucket_ts", F.col("window.start"))
+    def settle(self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int) -> None:
+        closed = signal.where(F.col("ts") < instant(start_of(frontier, self.interval)))
+        if previous:
+            closed = closed.where(F.col("ts") >= instant(start_of(previous, self.interval)))
+        self.buckets.append(event_weighted(closed, self.interval), str(batch_id))
 
 
 class TimeWeightedStream(SettlingStream):

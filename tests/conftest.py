@@ -26,13 +26,15 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--data-set"))
 
 
-@pytest.fixture(params=["whole_groups", "blocked_groups"])
+@pytest.fixture(params=["broadcast_lookups", "salted_lookups"])
 def any_size(spark, request):
-    """Runs a test both as small inputs are processed and as large ones are."""
-    with configured(spark, {SMALL_INPUT_BYTES: 0} if request.param == "blocked_groups" else {}):
+    """Runs a test with lookups joined both as small ones are and as large ones are."""
+    with configured(spark, {SMALL_INPUT_BYTES: 0} if request.param == "salted_lookups" else {}):
         yield
 
 

@@ -22,8 +22,19 @@ def test_the_lowest_point_wins_whatever_its_case(spark):
 
 
 def test_qualified_paths_resolve(spark):
-    paths = frame(spark, "full_path string", [(r"\\srv\a",), (r"\\other\A",), ("A",)])
-    assert rows_of(tags.resolve_paths(paths, catalog(spark, "A")), "full_path", "point_name") == [(r"\\srv\a", "A")]
+    outcomes = {
+        r"\\srv\a\b": ("found", "A/B"),
+        "//srv/a/b": ("found", "A/B"),
+        r"\\other\A/B": ("not_found", None),
+        r"\\\A": ("malformed", None),
+        "//srv/": ("malformed", None),
+        "A": ("malformed", None),
+        None: ("malformed", None),
+    }
+    paths = frame(spark, "path_text string", [(path,) for path in outcomes] * 2)
+    resolved = tags.resolve_paths(paths, catalog(spark, "A/B", "a\\b")).collect()
+    assert len(resolved) == len(outcomes)
+    assert {row.path_text: (row.lookup_status, row.point_name) for row in resolved} == outcomes
 
 
 def test_only_the_star_is_a_wildcard(spark):

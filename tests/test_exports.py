@@ -125,6 +125,25 @@ def test_turbine_files_have_four_statistics_and_the_state_last(spark, tmp_path):
     assert marks(job) == [("KW", DAYS - 10), ("ST", DAYS - 10)]
 
 
+def test_long_names_leave_room_for_the_turbine_and_the_stamp(spark, tmp_path):
+    source = SampleHistorian(signal(spark, {"ST": [(0, 1)]}), catalog(spark, "ST"))
+    ExportJob(str(tmp_path), WIND, channels(spark, ["ST"], "wind", "P" * 300, "T" * 300)).run(source, at(DAYS))
+    assert [name for name, _ in staged(tmp_path / "staging")] == [f"{'P' * 64}_{'T' * 64}_20240101_000000.zip"]
+
+
+def test_a_file_of_several_blocks_keeps_every_value_in_its_place(spark, tmp_path):
+    columns = spark.range(1500).selectExpr(
+        "'f.zip' as file_path",
+        "id as position",
+        "string(id) as column_name",
+        "array(timestamp_seconds(id)) as times",
+        "array(double(id)) as values",
+    )
+    write_wide_files(columns, str(tmp_path)).collect()
+    _, *lines = read_csv_file(tmp_path / "f.zip")
+    assert [line[1:] for line in lines] == [[""] * n + [str(n)] + [""] * (1499 - n) for n in range(1500)]
+
+
 def test_a_dead_sensor_can_be_made_to_run_out(spark, tmp_path):
     series = {"A": [(-20, 1), (30, 2), (55, 4)], "dead": [(-25, 9)]}
     job = ExportJob(str(tmp_path), replace(SOLAR, max_hold=25 * MINUTE), channels(spark, list(series)))

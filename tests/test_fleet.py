@@ -115,6 +115,8 @@ def test_a_repeated_run_does_only_the_profiles_that_did_not_finish(spark, fleet,
         {"as_of": "yesterday"},
         {"transfer_to": "out/staging/"},
         {"historian": "other"},
+        {"historian": "pages", "profiles": {"solar": {"interval_minutes": 60}}},
+        {"sheet_profiles": {"Battery_Tags": "hydro"}},
         {"unheard_of": 1},
     ],
     ids=str,

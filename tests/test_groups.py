@@ -13,16 +13,18 @@ LINKS = "key int, node int, target int, is_start boolean"
 @pytest.fixture
 def lopsided():
     generator = random.Random(1)
-    return [(generator.choice("aaaabc"), n, n if generator.random() < 0.03 else None) for n in range(400)]
+    keys = [*"aaaabc", None]
+    return [(generator.choice(keys), n, n if generator.random() < 0.03 else None) for n in range(0, 120_000, 300)]
 
 
-def test_rows_are_numbered_per_group(spark, any_size, lopsided):
-    numbered = groups.number_rows(frame(spark, "key string, n int, x int", lopsided[::-1]), ["key"], ["n"], "place")
-    expected = [(n, sum(other == key for other, _, _ in lopsided[: n + 1])) for key, n, _ in lopsided]
-    assert rows_of(numbered, "n", "place") == expected
+@pytest.mark.parametrize("order_type", ["int", "double"])
+def test_rows_are_numbered_per_group(spark, order_type, lopsided):
+    rows = frame(spark, f"key string, n {order_type}, x int", lopsided[::-1])
+    expected = [(n, sum(other == key and m <= n for other, m, _ in lopsided)) for key, n, _ in lopsided]
+    assert rows_of(groups.number_rows(rows, ["key"], ["n"], "place"), "n", "place") == expected
 
 
-def test_nulls_inherit_from_the_nearest_earlier_value(spark, any_size, lopsided):
+def test_nulls_inherit_from_the_nearest_earlier_value(spark, lopsided):
     filled = groups.fill_down(frame(spark, "key string, n int, x int", lopsided[::-1]), ["key"], "n", ["x"])
     latest, expected = {}, []
     for key, n, x in lopsided:
@@ -32,9 +34,9 @@ def test_nulls_inherit_from_the_nearest_earlier_value(spark, any_size, lopsided)
 
 
 def test_rows_get_aggregates_of_their_group(spark, any_size):
-    rows = frame(spark, "key string, n int, x int", [("a", 1, None), ("a", 2, 5), ("b", 3, 7)])
+    rows = frame(spark, "key string, n int, x int", [("a", 1, None), ("a", 2, 5), ("b", 3, 7), (None, 4, 8)])
     result = groups.with_group_values(rows, ["key"], x=F.min_by("x", "n"), size=F.count("*"))
-    assert rows_of(result, "n", "x", "size") == [(1, None, 2), (2, None, 2), (3, 7, 1)]
+    assert rows_of(result, "n", "x", "size") == [(1, None, 2), (2, None, 2), (3, 7, 1), (4, 8, 1)]
 
 
 def test_only_inputs_of_known_small_size_count_as_small(spark):

@@ -5,13 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from plantseries.functions.times import MINUTE
 from plantseries.operators.joins import join_lookup
+from plantseries.operators.retrieval import value_as_of
+from plantseries.operators.sequences import fill_gaps
 from plantseries.operators.signals import in_time_order, to_signal, with_next
 from plantseries.plans.archive import SampleArchive
 from plantseries.queries import all_queries
 from plantseries.schemas import SERIES
 from plantseries.session import SMALL_INPUT_BYTES
-from tests.builders import catalog, configured, rows_of, samples
+from tests.builders import DAYS, at, catalog, configured, rows_of, samples
 from tests.comparison import assert_same_rows
 
 QUERIES = all_queries()
@@ -40,7 +43,8 @@ def test_large_inputs_are_never_gathered_broadcast_crossed_or_sent_to_python(spa
 def test_averages_push_the_range_into_the_scan_and_skip_the_work_of_deviations(spark, data_dir):
     plan = plan_of(QUERIES["time_weighted_avg"](spark, data_dir))
     assert "GreaterThanOrEqual(ts," in plan and "value_text" not in plan and "arrived_at" not in plan
-    assert (plan.count("Exchange hashpartitioning"), plan.count("Window [")) == (3, 2)
+    # One shuffle each for resent samples, slices, carry-in and whole series.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Window [")) == (4, 2)
     assert "anchor" not in plan
 
 
@@ -86,3 +90,17 @@ def test_a_hot_join_key_is_salted_without_changing_the_result(spark, lopsided, h
     salted = join_lookup(lopsided, points, SERIES, how)
     assert_same_rows(salted, lopsided.join(points, list(SERIES), how))
     assert largest_task_share(salted) < 0.25
+
+
+def test_a_storm_of_equal_probes_is_answered_in_many_tasks(spark, lopsided):
+    probes = lopsided.selectExpr(*SERIES, "sample_id as probe_id", "'before' as retrieval_mode")
+    answers = value_as_of(samples(spark, {"meter": [(0, 7), (5, 8)]}), probes.withColumn("probe_ts", F.lit(at(5))))
+    assert rows_of(answers.groupBy("value_num").count()) == [(None, 30_000), (7, 30_000)]
+    assert largest_task_share(answers) < 0.25
+
+
+def test_a_gap_of_decades_is_filled_once_at_every_step(spark):
+    length = 30 * 365 * DAYS
+    filled = fill_gaps(to_signal(samples(spark, {"A": [(-length, 1), (0, 2)]})), SERIES, ["sample_id"], 10 * MINUTE)
+    totals = filled.where("is_filled").agg(F.count("ts"), F.count_distinct("ts"), F.min("ts"), F.max("ts"))
+    assert rows_of(totals) == [(length // 10 - 1, length // 10 - 1, 10 - length, -10)]

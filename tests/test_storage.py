@@ -10,8 +10,10 @@ from plantseries.operators.signals import to_signal
 from plantseries.operators.summaries import time_weighted
 from plantseries.plans.archive import ReceivedSamples, SampleArchive
 from plantseries.plans.summary_tables import SummaryTable, write_rollups
+from plantseries.session import run_together
 from plantseries.storage import files
-from plantseries.storage.scratch import materialize
+from plantseries.storage.paths import SharedPath
+from plantseries.storage.scratch import materialize, scratch_scope
 from plantseries.storage.tables import DailyTable, LogTable, SnapshotTable
 from tests.builders import BAD, DAYS, at, catalog, frame, rows_of, samples, signal
 from tests.comparison import assert_same_rows
@@ -63,7 +65,8 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
 def test_late_readings_join_their_day_and_a_range_read_opens_only_its_days(spark, tmp_path):
     received = ReceivedSamples(spark, str(tmp_path))
     received.add(samples(spark, {"A": [(day * DAYS, 1) for day in range(5)]}))
-    received.add(samples(spark, {"A": [(5, 1)]}, first_id=9))
+    for _ in range(2):
+        received.add(samples(spark, {"A": [(5, 1)]}, first_id=9))
     assert rows_of(received.read(at(0), at(DAYS)), "ts") == [0, 5]
     opened = received.read(at(DAYS + 1), at(3 * DAYS)).inputFiles()
     assert {file.split("/")[-2] for file in opened} == {"utc_day=2024-01-02", "utc_day=2024-01-03"}
@@ -141,3 +144,10 @@ def test_each_resolution_gets_a_table(spark, tmp_path):
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["1d", "2d"]
     with pytest.raises(ValueError):
         write_rollups(source, at(0), at(DAYS), {"2h": 2 * HOUR, "3h": 3 * HOUR}, str(tmp_path))
+
+
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        (inside,) = run_together(spark, lambda: materialize(outside))
+    assert [SharedPath(spark, table.inputFiles()[0]).exists() for table in (outside, inside)] == [True, False]

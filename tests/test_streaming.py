@@ -1,6 +1,7 @@
 """Every test lands its input in several batches and makes a new job for each run, as after a restart."""
 
 import random
+import statistics
 from dataclasses import replace
 
 import pytest
@@ -92,6 +93,15 @@ def test_event_summaries_equal_the_batch_result(spark, land, root, delayed):
     assert job.set_aside.read().count() == delayed.count() - timely(delayed).count()
 
 
+def test_event_summaries_are_exact_on_huge_counters_and_set_aside_what_comes_out_of_order(spark, root):
+    counter = [3_999_999_000.01 + 0.01 * step**2 for step in range(10)]
+    job = EventSummaryStream(spark, root, 15 * MINUTE)
+    job.process_batch(samples(spark, {"A": list(enumerate(counter))}).union(heartbeat(spark, 200)), 0)
+    job.process_batch(samples(spark, {"A": [(12, 5)]}, first_id=99), 1)
+    assert rows_of(job.buckets.read(), "std_value") == [pytest.approx(statistics.stdev(counter), rel=1e-12)]
+    assert rows_of(job.set_aside.read(), "sample_id", "reason") == [(99, "late")]
+
+
 def test_time_weighted_averages_equal_the_batch_result_with_little_state(spark, land, root, delayed):
     for batch in by_arrival(spark, delayed):
         job = TimeWeightedStream(spark, root, at(0), 10 * MINUTE, until=at(300))
