@@ -10,15 +10,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import SECOND, as_utc, floor_timestamp, from_micros, instant, micros
+from plantseries.functions.times import SECOND, as_utc, floor_timestamp, from_micros, instant, micros, shift, utc_date
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.pending import cutoff_of
-from plantseries.operators.signals import nearest_outside, to_signal
+from plantseries.operators.signals import to_signal
 from plantseries.operators.summaries import coarsen, time_weighted
 from plantseries.plans.carry_ins import CarryIns
 from plantseries.schemas import SERIES
-from plantseries.storage.scratch import materialize_and_measure
+from plantseries.storage.scratch import materialize, materialize_and_measure
 from plantseries.storage.tables import DailyTable, SnapshotTable
 
 AVERAGES_SCHEMA = """
@@ -32,8 +32,8 @@ class SummaryTable:
     """Time-weighted averages from ``start`` on, kept current as new and late samples arrive.
 
     A load computes the new buckets of all series, and older ones only for series with late samples,
-    from the earliest of those on. Days before the earliest late sample are not rewritten, and their
-    samples are replaced by the carry-in that an earlier load saved.
+    from the earliest of those to the sample that follows the latest. Only the days of these buckets are
+    rewritten, and older history is replaced by the carry-in that an earlier load saved.
     """
 
     def __init__(self, spark: SparkSession, path: str, start: datetime, interval: timedelta):
@@ -68,30 +68,36 @@ class SummaryTable:
         late = samples.where(
             (F.col("arrived_at") >= instant(from_micros(previous["as_of"]))) & (F.col("ts") < instant(old_end))
         )
+        stale, signal = self._stale_spans(samples, late, old_end)
+        columns = [*SERIES, "bucket_ts", "avg_value", "coverage"]
+        spans = Grid("stale_from", "stale_until", self.interval)
+        fresh = time_weighted(join_lookup(signal, stale, SERIES), spans).select(columns)
+        if old_end < end:
+            added = time_weighted(self.carry_ins.signal_from(samples, old_end), Grid(old_end, end, self.interval))
+            fresh = fresh.union(added.select(columns))
+
+        stale_days = F.explode(F.sequence(utc_date("stale_from"), utc_date(shift("stale_until", -self.interval))))
+        days = {day for (day,) in stale.select(stale_days).distinct().collect()}
+        days.update(self.table.days_between(old_end, end))
+        stored = self.table.read_days(days).join(stale, list(SERIES), "left")
+        is_stale = F.expr("(bucket_ts >= stale_from and bucket_ts < stale_until) is true")
+        key = [*SERIES, "bucket_ts"]
+        numbered = fresh.join(stored.where(is_stale).select(*key, "first_load"), key, "left")
+        kept = stored.where(~is_stale).select(self.table.schema.names)
+        self.table.replace_days(kept.unionByName(numbered.fillna(progress["load_no"], ["first_load"])), days, progress)
+
+    def _stale_spans(self, samples: DataFrame, late: DataFrame, old_end: datetime) -> tuple[DataFrame, DataFrame]:
+        """Per series, the stored buckets that its ``late`` samples can change, and a signal that covers them all."""
         first_changed = F.greatest(floor_timestamp(F.min("ts"), self.interval, self.start), instant(self.start))
         changed, measured = materialize_and_measure(
-            late.groupBy(*SERIES).agg(first_changed.alias("stale_from")), earliest=F.unix_micros(F.min("stale_from"))
-        )
-        since = old_end if measured["earliest"] is None else from_micros(measured["earliest"])
-
-        days, signal = self.table.days_between(since, end), self.carry_ins.signal_from(samples, since)
-        stored, recent, carried = (
-            matched.withColumn("stale_from", F.coalesce("stale_from", instant(old_end)))
-            for matched in (
-                self.table.read_days(days).join(changed, list(SERIES), "left"),
-                join_lookup(signal.where(F.col("ts") >= instant(since)), changed, SERIES, "left"),
-                nearest_outside(signal, SERIES, since).join(changed, list(SERIES), "left"),
-            )
-        )
-        key = [*SERIES, "bucket_ts"]
-        fresh = (
-            time_weighted(recent, Grid("stale_from", end, self.interval), history=recent.unionByName(carried))
-            .join(stored.where("bucket_ts >= stale_from").select(*key, "first_load"), key, "left")
-            .fillna(progress["load_no"], ["first_load"])
+            late.groupBy(*SERIES).agg(first_changed.alias("stale_from"), F.max("ts").alias("last_late")),
+            earliest=F.unix_micros(F.least(F.min("stale_from"), instant(old_end))),
         )
-        columns = self.table.schema.names
-        kept = stored.where("bucket_ts < stale_from")
-        self.table.replace_days(kept.select(columns).union(fresh.select(columns)), days, progress)
+        signal = self.carry_ins.signal_from(samples, from_micros(measured["earliest"]))
+        next_sample = F.expr("min(if(ts > last_late, ts, null))")
+        until = F.least(shift(floor_timestamp(next_sample, self.interval, self.start), self.interval), instant(old_end))
+        spans = join_lookup(signal, changed, SERIES).groupBy(*SERIES, "stale_from").agg(until.alias("stale_until"))
+        return materialize(spans.where("stale_from < stale_until")), signal
 
 
 def write_rollups(

@@ -233,3 +233,14 @@ def test_power_curves_interpolate_and_ignore_spikes(spark):
     training = hours("T1", [(4.5, 100), (8.5, 900)] * 12 + [(4.5, 9999)]).union(hours("too_new", [(5, 5)]))
     later = hours("T1", [(speed, None) for speed in (1, 5.5, 30)]).union(hours("too_new", [(5, None)]))
     assert rows_of(wind.predict_power(later, wind.fit_power_curves(training)), "expected_power") == [100, 300, 900]
+
+
+def test_turbine_measurements_get_one_column_each_and_a_row_for_every_hour(spark):
+    source = signal(spark, {"ST": [(60, 1)], "SPEED": [(60, 4), (90, 8), (120, BAD)]})
+    listed = channels(spark, ["ST", "SPEED"], "wind", asset="T1", positions=[0, 2])
+    table = wind.turbine_measurements(listed, catalog(spark, "ST", "SPEED"), source, Grid(at(0), at(180), HOUR))
+    assert rows_of(table, "bucket_ts", "state_avg", "power_avg", "wind_speed_avg") == [
+        (0, None, None, None),
+        (60, 1, None, 6),
+        (120, 1, None, None),
+    ]

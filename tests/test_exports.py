@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import DAY, HOUR, MINUTE
 from plantseries.operators.grid import Grid
 from plantseries.operators.renames import build_tag_map
+from plantseries.operators.summaries import Basis
 from plantseries.plans.export import ExportJob
 from plantseries.plans.historians import PageHistorian, SampleHistorian
 from plantseries.plans.server_files import write_server_files
-from plantseries.profiles import SOLAR, STORAGE, TRACKER, WIND
+from plantseries.profiles import SOLAR, STORAGE, TRACKER, WIND, Resume
 from plantseries.sinks.delivery import Transport, folder_transport
 from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
 from plantseries.sources.pages import decode_pages
@@ -125,6 +126,21 @@ def test_turbine_files_have_four_statistics_and_the_state_last(spark, tmp_path):
     assert marks(job) == [("KW", DAYS - 10), ("ST", DAYS - 10)]
 
 
+def test_event_weighted_files_count_each_reading_once_and_can_resume_per_tag(spark, tmp_path):
+    series = {"A": [(-5, 99), (0, 1), (1, 3), (9, 5), (25, 7)], "B": [(0, 9), (10, 4)]}
+    profile = replace(WIND, basis=Basis.EVENT, statistics=("Avg", "StD"), resume=Resume.PER_TAG)
+    listed = channels(spark, list(series), "wind", asset="T1", positions=[1, 2])
+    job = ExportJob(str(tmp_path), profile, listed, imported_ledger=ledger(spark, {"B": 0}, "wind"))
+    exported = job.read_back(job.run(SampleHistorian(signal(spark, series), catalog(spark, *series)), at(DAYS)))
+    assert rows_of(exported.where("export_value is not null"), "column_name", "bucket_ts", "export_value") == [
+        ("A_Avg", 0, 3),
+        ("A_Avg", 20, 7),
+        ("A_StD", 0, 2),
+        ("B_Avg", 10, 4),
+    ]
+    assert rows_of(job.manifest(), "window_start", "n_rows") == [(0, 144), (10, 143)]
+
+
 def test_long_names_leave_room_for_the_turbine_and_the_stamp(spark, tmp_path):
     source = SampleHistorian(signal(spark, {"ST": [(0, 1)]}), catalog(spark, "ST"))
     ExportJob(str(tmp_path), WIND, channels(spark, ["ST"], "wind", "P" * 300, "T" * 300)).run(source, at(DAYS))

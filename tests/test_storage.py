@@ -146,6 +146,19 @@ def test_each_resolution_gets_a_table(spark, tmp_path):
         write_rollups(source, at(0), at(DAYS), {"2h": 2 * HOUR, "3h": 3 * HOUR}, str(tmp_path))
 
 
+def test_a_late_sample_rewrites_only_the_days_up_to_the_next_sample(spark, tmp_path):
+    raw = samples(spark, {"A": [(0, 1), (DAYS + 90, 2), (DAYS + 30, 5, 4 * DAYS + 1)], "B": [(0, 7)]})
+    table = SummaryTable(spark, str(tmp_path), at(0), HOUR)
+    table.load(raw.where(F.col("arrived_at") < at(4 * DAYS)), at(4 * DAYS))
+    before = table.table.day_versions
+    table.load(raw, at(4 * DAYS + 60))
+    assert [day for day, version in table.table.day_versions.items() if version != before[day]] == ["2024-01-02"]
+    assert rows_of(table.read().where("avg_value not in (1, 2, 7)"), "bucket_ts", "avg_value", "first_load") == [
+        (DAYS, 3, 1),
+        (DAYS + 60, 3.5, 1),
+    ]
+
+
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
     outside = materialize(spark.range(1))
     with scratch_scope():

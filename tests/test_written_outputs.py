@@ -3,11 +3,13 @@
 import pytest
 
 from plantseries.analytics.solar import CENTRES_SCHEMA
+from plantseries.analytics.wind import prediction_errors
 from plantseries.queries import all_queries
 from plantseries.sinks.reports import latest_edition
 from plantseries.sources.folder import DataFolder
 from plantseries.storage.tables import SnapshotTable
 from tests.builders import read_report, rows_of
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -44,3 +46,11 @@ def test_delivered_files_are_listed_for_removal_and_the_others_for_retry(spark,
 def test_the_centres_of_all_clusters_are_saved(spark, tmp_path, query):
     used = set(rows_of(query("tracker_day_clusters"), "cluster_no"))
     assert used <= set(rows_of(SnapshotTable(spark, str(tmp_path), CENTRES_SCHEMA).read(), "cluster_no"))
+
+
+def test_the_errors_of_the_power_curves_are_reported(spark, tmp_path, query):
+    expected = prediction_errors(query("wind_power_curve_model"))
+    report = spark.read.csv(latest_edition(spark, str(tmp_path / "held_out_errors")), expected.schema, header=True)
+    assert not report.isEmpty()
+    # A CSV cannot tell null from empty text.
+    assert_same_rows(report.fillna(""), expected.fillna(""))
