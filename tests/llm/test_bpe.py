@@ -31,7 +31,8 @@ def test_the_query_digests_what_the_tokenizers_library_gives(spark, data_dir, li
     for doc in stored(data_dir, "documents"):
         ids = library.encode(doc["text"] or "", add_special_tokens=False).ids
         packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
-        assert result[doc["doc_id"]][1:] == (len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, decoded)))
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, decoded)]
+        assert result[doc["doc_id"]][1:] == (len(ids), *digests)
 
 
 def test_mixed_text_encodes_as_the_tokenizers_library_does(codec, library):

@@ -16,7 +16,8 @@ def formatted(spark, rows, **options):
 
 
 def test_turns_are_sorted_merged_and_masked(spark):
-    rows = [(1, 3, "assistant", "c😀"), (1, 0, "user", "a"), (1, 1, "user", "b"), (1, 4, "assistant", "d"), (1, 9, "user", "")]
+    rows = [(1, 3, "assistant", "c😀"), (1, 0, "user", "a"), (1, 1, "user", "b")]
+    rows += [(1, 4, "assistant", "d"), (1, 9, "user", "")]
     result = formatted(spark, rows)
     assert_native(result)
     (row,) = result.collect()
@@ -58,7 +59,8 @@ def test_nulls_ties_repeats_and_long_texts(spark):
         (None, 0, "assistant", long_text),
     ]
     result = by_id(formatted(spark, rows), "conv_id")
-    assert [tuple(turn) for turn in result[1].turns] == [("", ""), *[("user", text) for text in ("a", "a", "b", "last")]]
+    expected = [("", ""), *[("user", text) for text in ("a", "a", "b", "last")]]
+    assert [tuple(turn) for turn in result[1].turns] == expected
     assert (result[1].loss_spans, result[None].trained) == ([], long_text)
 
 

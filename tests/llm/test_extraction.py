@@ -73,7 +73,10 @@ def test_repetition_alone_finds_the_template(spark, shard_pages):
 def test_inside_an_article_only_the_template_goes(spark):
     quoted, appeal = prose(-3, 20, "bb"), prose(-4, 10, "bb")
     stories = {page_id: [*story(page_id), *[quoted] * (page_id < 4)] for page_id in range(12)}
-    rows = [(i, "http://a.test/", f"<article><p>{'<p>'.join([appeal, *blocks])}</article>") for i, blocks in stories.items()]
+    rows = [
+        (page_id, "http://a.test/", f"<article><p>{'<p>'.join([appeal, *blocks])}</article>")
+        for page_id, blocks in stories.items()
+    ]
     assert {row.page_id: row.text.split("\n") for row in extracted(spark, rows).collect()} == stories
 
 

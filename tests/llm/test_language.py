@@ -61,7 +61,8 @@ def test_odd_rows(spark, profiles):
     good = [(None, prose(1)), (1, prose(2)), (1, prose(2)), (2, prose(3, 300_000, "bb"))]
     docs = with_clashing_columns(documents(spark, [*good, (None, None), (1, ""), (3, "12 + 34"), (4, "только текст")]))
     judged = identify_languages(docs, profiles, "source", "lang").collect()
-    assert sorted((row.language, row.kept) for row in judged) == [("aa", True)] * 3 + [("bb", True)] + [("und", False)] * 4
+    expected = [("aa", True)] * 3 + [("bb", True)] + [("und", False)] * 4
+    assert sorted((row.language, row.kept) for row in judged) == expected
     assert keep_identified(docs, profiles, "source", "lang").collect() == docs.collect()[:4]
 
 

@@ -12,7 +12,9 @@ from plantseries.llm.likelihood import score_documents
 from tests.comparison import assert_same_rows
 from tests.llm.builders import by_id, documents, prose, run_sql, with_clashing_columns
 
-VOCABULARY = PieceVocabulary({b" ": 3, b" k": 2, b"ka": 5, b"a": 4, b"k": 1, b" ka": 6, b"lo": 5, b"kalo": 2, b"mi": 0.5})
+VOCABULARY = PieceVocabulary(
+    {b" ": 3, b" k": 2, b"ka": 5, b"a": 4, b"k": 1, b" ka": 6, b"lo": 5, b"kalo": 2, b"mi": 0.5}
+)
 CHANCES = dict(zip(VOCABULARY.pieces, VOCABULARY.probabilities))
 
 

@@ -53,11 +53,13 @@ def test_priors_are_the_shrunk_means_of_the_other_rows(spark):
         own, values = row.shares[1], groups[row.site]
         overall = (5 - own + 0.5) / 10
         assert row.global_prior[1] == pytest.approx(overall)
-        assert row.site_prior[1] == pytest.approx((sum(values) - own + strength * overall) / (len(values) - 1 + strength))
+        shrunk = (sum(values) - own + strength * overall) / (len(values) - 1 + strength)
+        assert row.site_prior[1] == pytest.approx(shrunk)
 
 
 def test_sites_and_sections_move_a_text_and_sparse_ones_move_it_less(spark, model, any_size):
-    sections = {("good", "a"): prose, ("good", "b"): prose, ("bad", "a"): junk, ("bad", "b"): junk, ("good", "spam"): junk}
+    sections = {("good", "a"): prose, ("good", "b"): prose}
+    sections |= {("bad", "a"): junk, ("bad", "b"): junk, ("good", "spam"): junk}
     rows = [(seed, write(seed), path, host) for (host, path), write in sections.items() for seed in range(30)]
     rows.append((0, junk(0), "a", "sparse"))
     places = [("bad", "a"), ("good", "spam"), ("sparse", "a"), ("new", "a"), ("good", "new"), ("good", "a")]
@@ -81,4 +83,5 @@ def test_odd_rows(spark, model):
 def test_without_usable_labels_the_odds_are_even_and_the_tie_is_kept(spark):
     docs = documents(spark, [(1, prose(1)), (None, prose(2))])
     untrained = QualityModel.fit(docs, labels(spark, [(None, 1), (1, None), (2, 0)]))
-    assert {(row.quality, row.kept) for row in classify_quality(docs, untrained, "source", "lang").collect()} == {(0.5, True)}
+    judged = classify_quality(docs, untrained, "source", "lang").collect()
+    assert {(row.quality, row.kept) for row in judged} == {(0.5, True)}
