@@ -1,5 +1,6 @@
 import math
 import re
+import struct
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,19 @@ def test_the_lattice_sums_over_all_segmentations():
     assert counts[:-1] == pytest.approx([expected[piece] for piece in VOCABULARY.pieces])
 
 
+@pytest.mark.parametrize(("scores", "odds"), [((-0.5, -2.5), math.e**2), ((-1, -2), 2)], ids=["unigram", "ranked"])
+def test_the_scores_of_a_vocabulary_file_become_probabilities(tmp_path, scores, odds):
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        fields = bytes([0x0A, len(piece.encode()), *piece.encode(), 0x15, *struct.pack("<f", score), 0x18, kind])
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A made-up model in SentencePiece's protocol buffer format: the unknown piece, and two normal ones.
+    (tmp_path / "tiny.model").write_bytes(entry("<unk>", 0, 2) + entry("▁ka", scores[0], 1) + entry("lo", scores[1], 1))
+    vocabulary = PieceVocabulary.from_sentencepiece(str(tmp_path / "tiny.model"))
+    chances = dict(zip(vocabulary.pieces, vocabulary.probabilities))
+    assert (chances[b" ka"] / chances[b"lo"], vocabulary.probabilities.sum()) == pytest.approx((odds, 1))
+
+
 def test_a_very_long_word_does_not_underflow():
     (value,) = Lattice(["z" * 20_000], VOCABULARY, np.log(VOCABULARY.probabilities)).log_likelihoods()
     assert value == pytest.approx(math.log(CHANCES[b" "]) + 20_000 * math.log(CHANCES[b"z"]))
