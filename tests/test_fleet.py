@@ -69,6 +69,20 @@ def test_the_command_line_validates(spark, fleet, tmp_path):
     assert len(read_report(spark, tmp_path / "out/health")["."]) == 6
 
 
+def test_a_sheet_under_another_name_is_reported_until_the_settings_name_it(spark, fleet, tmp_path):
+    rows = [[*PLANT_HEADINGS, "Storage Tags"], ["Two", "srv", "45292", "SOC"]]
+    (fleet / "channel_lists/two.xlsx").write_bytes(workbook({"Cells": sheet_xml(rows)}))
+    settings = {"output_dir": str(tmp_path / "out"), "as_of": at(DAYS), "profiles": {"storage": {}}}
+
+    def plants_after(**changes):
+        ledger = run_fleet_export(DataFolder(spark, str(fleet)), FleetSettings.from_mapping(settings | changes))
+        return rows_of(ledger, "plant_name")
+
+    assert plants_after() == ["One"]
+    assert read_report(spark, tmp_path / "out/idle_workbooks")["."][1:] == [["2", "two.xlsx"]]
+    assert plants_after(sheet_profiles={"Cells": "storage"}) == ["One", "Two"]
+
+
 def test_the_command_line_lists_and_runs_queries(spark, fleet, tmp_path, capsys):
     main(["queries"])
     assert "read_tag_map: One new name" in capsys.readouterr().out
