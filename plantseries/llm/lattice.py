@@ -5,14 +5,14 @@ See Kudo, "Subword Regularization" (2018).
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from sentencepiece import SentencePieceProcessor
 
-from plantseries.llm.batches import offsets_of, owners_of
+from plantseries.llm.batches import expand
 
 _WORD_START = "▁"
 
@@ -73,18 +73,31 @@ class PieceVocabulary:
 
 
 class Lattice:
-    """All segmentations of one or more words without spaces, under the log probabilities of a vocabulary's pieces."""
+    """All segmentations of one or more words without spaces, under the log probabilities of a vocabulary's pieces.
 
-    def __init__(self, words: Sequence[str], vocabulary: PieceVocabulary, log_probabilities: np.ndarray):
+    The recursions advance all words at once, a byte at a time. A long word is cut into blocks, which advance at once
+    too: each is first reduced to a small matrix of the ways across it, and the matrices are chained. That is exact.
+    """
+
+    def __init__(
+        self, words: Sequence[str], vocabulary: PieceVocabulary, log_probabilities: np.ndarray, block_bytes: int = 256
+    ):
         data = np.frombuffer(" ".join(["", *words]).encode(), np.uint8)
-        self._lengths = np.diff(np.flatnonzero(data == ord(" ")), append=len(data))
-        self._owners = owners_of(self._lengths)
+        lengths = np.diff(np.flatnonzero(data == ord(" ")), append=len(data))
+        self._owners, places = expand(lengths)
         self._pieces = vocabulary.matches(data)
         self._log_probabilities = log_probabilities
         # Each word has a node before each of its bytes, and one more after its last.
         self._nodes = np.arange(len(data)) + self._owners
-        self._first_bytes = offsets_of(self._lengths)[:-1]
-        self._last_nodes = self._nodes[self._first_bytes] + self._lengths
+        self._first_nodes = self._nodes[places == 0]
+        self._last_nodes = self._first_nodes + lengths
+
+        self._reach = len(self._pieces)
+        self._width = max(block_bytes, self._reach + 1)
+        self._places = places % self._width
+        self._in_block = places < (lengths - lengths % self._width)[self._owners]
+        self._blocks = np.flatnonzero(self._in_block & (self._places == 0))
+        self._crossings = self._cross_blocks()
 
     def log_likelihoods(self) -> np.ndarray:
         """The log of each word's probability, summed over its segmentations."""
@@ -92,36 +105,69 @@ class Lattice:
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used on average if each word occurs so many times."""
-        forward = self._forward()
+        forward, backward = self._forward(), self._certain_at(self._last_nodes)
         scale = np.log(word_counts) - forward[self._last_nodes]
-        backward = np.full(len(forward), -np.inf)
-        backward[self._last_nodes] = 0
         counts = np.zeros(len(self._log_probabilities))
-        for starts in self._columns()[::-1]:
-            for at, pieces, length in self._edges(starts):
-                origins = self._nodes[at]
-                onward = self._log_probabilities[pieces] + backward[origins + length]
-                backward[origins] = np.logaddexp(backward[origins], onward)
-                np.add.at(counts, pieces, np.exp(forward[origins] + onward + scale[self._owners[at]]))
+
+        def sweep_back(positions: np.ndarray) -> None:
+            for starts in self._columns(positions)[::-1]:
+                backward[self._nodes[starts]] = -np.inf
+                for which, pieces, length in self._edges(starts):
+                    at = starts[which]
+                    origins = self._nodes[at]
+                    onward = self._log_probabilities[pieces] + backward[origins + length]
+                    backward[origins] = np.logaddexp(backward[origins], onward)
+                    np.add.at(counts, pieces, np.exp(forward[origins] + onward + scale[self._owners[at]]))
+
+        sweep_back(np.flatnonzero(~self._in_block))
+        for entries, ways, exits in reversed(self._crossings):
+            backward[entries] = np.logaddexp.reduce(ways + backward[exits], axis=1)
+        sweep_back(np.flatnonzero(self._in_block))
         return counts
 
     def _forward(self) -> np.ndarray:
-        forward = np.full(self._last_nodes[-1] + 1, -np.inf)
-        forward[self._nodes[self._first_bytes]] = 0
-        for starts in self._columns():
-            for at, pieces, length in self._edges(starts):
-                origins = self._nodes[at]
-                arriving = forward[origins] + self._log_probabilities[pieces]
-                forward[origins + length] = np.logaddexp(forward[origins + length], arriving)
+        forward = self._certain_at(self._first_nodes)
+        for entries, ways, exits in self._crossings:
+            forward[exits] = np.logaddexp(forward[exits], np.logaddexp.reduce(forward[entries, None] + ways, axis=0))
+        for place, starts in enumerate(self._columns(np.arange(len(self._nodes)))):
+            for which, pieces, length in self._edges(starts):
+                # A piece that leaves its block is part of that block's crossing.
+                if place + length < self._width:
+                    origins = self._nodes[starts[which]]
+                    arriving = forward[origins] + self._log_probabilities[pieces]
+                    forward[origins + length] = np.logaddexp(forward[origins + length], arriving)
         return forward
 
-    def _columns(self) -> list[np.ndarray]:
-        """The position of every word's first byte, then of every second byte, and so on, to advance all at once."""
-        places = np.arange(len(self._owners)) - self._first_bytes[self._owners]
-        return np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places))[:-1])
+    def _cross_blocks(self) -> list[tuple[slice, np.ndarray, slice]]:
+        """For each block, its first nodes, the log probabilities of getting from each to each, and the nodes behind."""
+        if not len(self._blocks):
+            return []
+        reach, width = self._reach, self._width
+        unmoved = np.where(np.eye(reach, dtype=bool), 0.0, -np.inf)
+        ahead = deque(np.tile(row, (len(self._blocks), 1)) for row in unmoved)
+        for place in range(width):
+            here = ahead.popleft()
+            ahead.append(np.full_like(here, -np.inf))
+            for which, pieces, length in self._edges(self._blocks + place):
+                there = ahead[length - 1]
+                there[which] = np.logaddexp(there[which], here[which] + self._log_probabilities[pieces, None])
+        return [
+            (slice(node, node + reach), ways, slice(node + width, node + width + reach))
+            for node, ways in zip(self._nodes[self._blocks], np.stack(ahead, axis=2))
+        ]
+
+    def _certain_at(self, nodes: np.ndarray) -> np.ndarray:
+        logs = np.full(self._last_nodes[-1] + 1 + self._reach, -np.inf)
+        logs[nodes] = 0
+        return logs
+
+    def _columns(self, positions: np.ndarray) -> list[np.ndarray]:
+        """Those ``positions`` that are the first of their word or block, then those that are second, and so on."""
+        places = self._places[positions]
+        return np.split(positions[np.argsort(places, kind="stable")], np.cumsum(np.bincount(places))[:-1])
 
     def _edges(self, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, int]]:
-        """For each length, where among ``starts`` a piece of that length begins, and which one."""
+        """For each length, at which of ``starts`` a piece of that length begins, and which piece."""
         pieces = self._pieces[:, starts]
         found = pieces >= 0
-        return [(starts[found[row]], pieces[row][found[row]], row + 1) for row in np.flatnonzero(found.any(axis=1))]
+        return [(found[row], pieces[row][found[row]], row + 1) for row in np.flatnonzero(found.any(axis=1))]

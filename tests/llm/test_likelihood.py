@@ -67,6 +67,23 @@ def test_a_very_long_word_does_not_underflow():
     assert value == pytest.approx(math.log(CHANCES[b" "]) + 20_000 * math.log(CHANCES[b"z"]))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 16])
+def test_cutting_words_into_blocks_changes_nothing(block_bytes):
+    words = ["".join(prose(length, 60).split())[:length] for length in range(1, 70)] + ["kalo" * 40, "é😀" * 9]
+    logs, counts = np.log(VOCABULARY.probabilities), np.arange(1, len(words) + 1)
+    whole, cut = (Lattice(words, VOCABULARY, logs, size) for size in (1000, block_bytes))
+    assert cut.log_likelihoods() == pytest.approx(whole.log_likelihoods(), rel=1e-12)
+    assert cut.expected_counts(counts) == pytest.approx(whole.expected_counts(counts), rel=1e-9)
+
+
+def test_a_word_of_a_million_bytes_is_scored_and_counted_whole():
+    lattice = Lattice(["z" + "kalo" * 250_000], VOCABULARY, np.log(VOCABULARY.probabilities))
+    each = math.log(sum(map(chance_of, segmentations(b"kalo"))))
+    assert lattice.log_likelihoods() == pytest.approx([math.log(marginal("z")) + 250_000 * each], rel=1e-9)
+    spelled = lattice.expected_counts(np.ones(1))[:-1] @ [len(piece) for piece in VOCABULARY.pieces]
+    assert spelled == pytest.approx(1_000_002)
+
+
 def test_the_query_has_the_baseline_of_its_statement(spark, data_dir):
     result = queries.document_likelihoods(spark, data_dir).toArrow()
     assert_same_rows(result.drop_columns(["score", "perplexity"]), run_sql(statements.WORD_UNIGRAM_SCORES, data_dir))
