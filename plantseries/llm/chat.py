@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.llm.corpus import or_empty
-from plantseries.llm.expressions import let
+from plantseries.llm.expressions import in_blocks, let, running_totals
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
-_SPANS = "array<struct<start: int, length: int>>"
+# A fold copies its state at every step, so it takes only this many turns at a time.
+_TURNS_PER_FOLD = 16
 
 
 @dataclass(frozen=True)
@@ -83,14 +85,16 @@ def format_conversations(
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
 
-    def rendered(messages: Column) -> Column:
+    def rendered(placed: Column, written: Column) -> Column:
         return F.struct(
-            _render(messages, template).alias("formatted"),
-            _loss_spans(messages, template, trained_roles).alias("loss_spans"),
-            F.size(messages).cast("long").alias("n_messages"),
+            F.concat(F.array_join(written, ""), F.lit(template.closing)).alias("formatted"),
+            _loss_spans(placed, written, trained_roles).alias("loss_spans"),
+            F.size(F.array_remove(placed["opens"], False)).cast("long").alias("n_messages"),
         )
 
-    return collected.select("conv_id", "part", F.inline(F.array(let(_merge(F.col("turns"), template), rendered))))
+    merged = F.flatten(F.transform(in_blocks("turns", _TURNS_PER_FOLD), lambda block: _merge(block, template)))
+    result = let(let(merged, _placed), lambda placed: let(_written(placed, template), partial(rendered, placed)))
+    return collected.select("conv_id", "part", F.inline(F.array(result)))
 
 
 def read_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -107,8 +111,18 @@ def read_turns(formatted: Column | str, template: ChatTemplate = ChatTemplate())
 
 def masked_text(formatted: Column | str, spans: Column | str, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
-    texts = F.transform(spans, lambda span: F.substring(formatted, span["start"] + 1, span["length"]))
-    return template.unescape(F.array_join(texts, ""))
+
+    # Finding a position means walking the text from its start, so neighbouring spans share one walk.
+    def of_block(block: Column) -> Column:
+        origin, last = block[0]["start"], F.element_at(block, -1)
+
+        def cut(stretch: Column) -> Column:
+            return F.transform(block, lambda span: F.substring(stretch, span["start"] - origin + 1, span["length"]))
+
+        return let(F.substring(formatted, origin + 1, last["start"] + last["length"] - origin), cut)
+
+    texts = F.array_join(F.flatten(F.transform(in_blocks(spans), of_block)), "")
+    return template.unescape(F.when(F.size(spans) == 0, "").otherwise(texts))
 
 
 def _merge(turns: Column, template: ChatTemplate) -> Column:
@@ -125,32 +139,38 @@ def _merge(turns: Column, template: ChatTemplate) -> Column:
     return F.aggregate(alone, F.array().cast(_MESSAGES), add)
 
 
-def _render(messages: Column, template: ChatTemplate) -> Column:
-    def written(message: Column) -> Column:
-        body = F.array_join(message["texts"], template.joint)
-        head = F.concat(F.lit(template.opening), message["role"], F.lit(template.heading))
-        return F.concat(head, body, F.lit(template.closing))
+def _placed(messages: Column) -> Column:
+    """Every ``text`` with its ``role``, and whether it ``opens`` a message. One that two folds share opens once."""
+
+    def of_message(message: Column, number: Column) -> Column:
+        is_new = ~F.get(messages, number - 1)["role"].eqNullSafe(message["role"])
+
+        def of_text(text: Column, place: Column) -> Column:
+            return F.struct((is_new & (place == 0)).alias("opens"), message["role"].alias("role"), text.alias("text"))
+
+        return F.transform(message["texts"], of_text)
+
+    return F.flatten(F.transform(messages, of_message))
 
-    return F.array_join(F.transform(messages, written), "")
 
+def _written(placed: Column, template: ChatTemplate) -> Column:
+    """Every text behind the markers that lead up to it."""
 
-def _loss_spans(messages: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
-    def state(position: Column, spans: Column) -> Column:
-        return F.struct(position.alias("position"), spans.alias("spans"))
+    def marked(entry: Column, place: Column) -> Column:
+        closing = F.when(place > 0, template.closing).otherwise("")
+        head = F.concat(closing, F.lit(template.opening), entry["role"], F.lit(template.heading))
+        return F.concat(F.when(entry["opens"], head).otherwise(template.joint), entry["text"])
 
-    def pass_message(before: Column, message: Column) -> Column:
-        def pass_text(at: Column, text: Column) -> Column:
-            span = F.struct(at["position"].alias("start"), F.length(text).alias("length"))
-            spans = F.when(message["role"].isin(*trained_roles), F.concat(at["spans"], F.array(span)))
-            return state(at["position"] + F.length(text) + len(template.joint), spans.otherwise(at["spans"]))
+    return F.transform(placed, marked)
 
-        def close(after: Column) -> Column:
-            return state(after["position"] - len(template.joint) + len(template.closing), after["spans"])
 
-        body_start = before["position"] + len(template.opening) + F.length(message["role"]) + len(template.heading)
-        return F.aggregate(message["texts"], state(body_start, before["spans"]), pass_text, close)
+def _loss_spans(placed: Column, written: Column, trained_roles: Sequence[str]) -> Column:
+    def span(entry: Column, end: Column) -> Column:
+        length = F.length(entry["text"])
+        found = F.struct((end - length).alias("start"), length.alias("length"))
+        return F.when(entry["role"].isin(*trained_roles), found)
 
-    return F.aggregate(messages, state(F.lit(0), F.array().cast(_SPANS)), pass_message)["spans"]
+    return F.array_compact(F.zip_with(placed, running_totals(F.transform(written, F.length)), span))
 
 
 def _quoted(literal: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import string
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,38 @@ def array_literal(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def array_total(values: Column, zero: float = 0) -> Column:
+    """The sum of an array whose elements have the type of ``zero``."""
+    return F.aggregate(values, F.lit(zero), lambda so_far, value: so_far + value)
+
+
+def in_blocks(values: Column | str, size: int | None = None) -> Column:
+    """A non-empty array cut into arrays of ``size`` elements, by default the square root of their number."""
+    width = F.lit(size) if size else F.ceil(F.sqrt(F.size(values))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(values), width), lambda first: F.slice(values, first, width))
+
+
+def running_totals(values: Column) -> Column:
+    """For each of one or more integers, its sum with all before it.
+
+    ``aggregate`` copies its state at every step, so gathering the sums in that state would take quadratic time.
+    """
+
+    def of_block(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda _, place: before + array_total(F.slice(block, 1, place + 1)))
+
+    def of_blocks(blocks: Column, totals: Column) -> Column:
+        def continued(block: Column, place: Column) -> Column:
+            return let(array_total(F.slice(totals, 1, place)), partial(of_block, block))
+
+        return F.flatten(F.transform(blocks, continued))
+
+    def summed(blocks: Column) -> Column:
+        return let(F.transform(blocks, lambda block: array_total(block)), partial(of_blocks, blocks))
+
+    return let(let(values, in_blocks), summed)
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
     host = F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1)

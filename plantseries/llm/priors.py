@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.llm.expressions import array_literal, let
+from plantseries.llm.expressions import array_literal, array_total, let
 from plantseries.operators.joins import join_lookup
 from plantseries.storage.scratch import materialize
 
@@ -50,7 +50,7 @@ def softmax(logs: Column) -> Column:
         return let(F.array_max(values), lambda top: F.transform(values, lambda value: F.exp(value - top)))
 
     def normalised(values: Column) -> Column:
-        return let(_total(values), lambda total: F.transform(values, lambda value: value / total))
+        return let(array_total(values, 0.0), lambda total: F.transform(values, lambda value: value / total))
 
     return let(let(logs, lifted), normalised)
 
@@ -91,9 +91,5 @@ def _totals(parts: DataFrame, keys: Sequence[str], n_classes: int, *others: Colu
     )
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def _norm(values: str) -> Column:
-    return _total(F.transform(values, lambda value: value * value))
+    return array_total(F.transform(values, lambda value: value * value), 0.0)

@@ -77,3 +77,15 @@ def test_no_turns_give_no_rows(spark):
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(**markers)
+
+
+@pytest.mark.parametrize("turns_per_message", [3, 60_000])
+def test_a_conversation_of_very_many_turns_stays_whole(spark, turns_per_message):
+    # Made-up turns that only count upwards.
+    role = f"if(id div {turns_per_message} % 2 = 0, 'assistant', 'user') as role"
+    turns = spark.range(60_000).selectExpr("1L as conv_id", "id as turn", role, "concat('é😀</s>', id) as text")
+    read_back = read_turns("formatted")["text"], masked_text("formatted", "loss_spans")
+    ((n_messages, texts, masked),) = format_conversations(turns).select("n_messages", *read_back).collect()
+    assert n_messages == 60_000 // turns_per_message
+    assert texts == [f"é😀</s>{turn}" for turn in range(60_000)]
+    assert masked.split("é😀</s>") == ["", *(str(turn) for turn in range(60_000) if turn // turns_per_message % 2 == 0)]
