@@ -19,14 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.llm.batches import Columns, map_column, offsets_of, schema_of
+from plantseries.llm.batches import Columns, as_lists, map_column, offsets_of, owners_of, schema_of
 from plantseries.llm.corpus import or_empty
 from plantseries.llm.expressions import url_host
 from plantseries.llm.markup import ARTICLE, UNMARKED, text_blocks
-from plantseries.llm.suffix_array import page_spread
+from plantseries.llm.suffix_array import over_runs, page_spread
 from plantseries.llm.words import NON_SPACE, Words
 from plantseries.operators.joins import join_lookup
-from plantseries.session import spread
+from plantseries.session import task_count
+from plantseries.storage.scratch import materialize
+
+_SHARD = ("host", "shard")
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class BoilerplateRules:
     A block belongs to the site's template if it is on ``template_share`` of the pages. Inside a declared article it
     must also be on ``template_pages`` of them. A host is dealt at random into shards of about ``shard_pages`` pages
     and at most about ``shard_bytes`` of HTML, each with a suffix array of its own. Every page is in one shard, and a
-    template shows in all of them; a repeat on so few pages that no two share a shard counts as unique.
+    template shows in all of them. Rarer repeats matter only on pages that declare no article, and the runs of those
+    pages are counted over the whole host as well, so that two of them need not meet in a shard.
     """
 
     min_run: int = 6
@@ -58,15 +62,16 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     """
     hosted = pages.select("page_id", "url", url_host("url").alias("host"), or_empty("html").alias("html"))
     load = F.greatest(F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes)
-    large_hosts = hosted.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
+    sizes = hosted.groupBy("host").agg(F.ceil(load).alias("shards"), F.count("*").alias("host_pages"))
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    sharded = join_lookup(hosted, large_hosts, ["host"], "left", split_by=["page_id", "url"])
-    sharded = sharded.withColumn("shard", shard).drop("shards")
+    sharded = join_lookup(hosted, sizes.where("shards > 1"), ["host"], "left", split_by=["page_id", "url"])
+    sharded = sharded.withColumn("shard", shard)
 
-    parsed = map_column(sharded, "html", _parse, "blocks string, zones binary")
+    parsed = map_column(sharded.drop("shards", "host_pages"), "html", _parse, "blocks string, zones binary")
+    repeats = _runs_across_shards(sharded.where("shards > 1"), rules.min_run)
     result = schema_of(hosted, ["page_id", "url"], "text string, n_chars long, n_blocks long, n_repeated long")
-    shards = spread(parsed, "host", "shard").groupBy("host", "shard")
-    return shards.applyInArrow(lambda members: _without_boilerplate(members, rules), result)
+    shards, of_shards = (side.repartition(task_count(parsed), *_SHARD).groupBy(*_SHARD) for side in (parsed, repeats))
+    return shards.cogroup(of_shards).applyInArrow(lambda own, runs: _without_boilerplate(own, runs, rules), result)
 
 
 def _parse(pages: pa.Array) -> Columns:
@@ -74,35 +79,74 @@ def _parse(pages: pa.Array) -> Columns:
     return ["\n".join(blocks) for blocks, _ in parsed], [bytes(zones) for _, zones in parsed]
 
 
-def _without_boilerplate(pages: pa.Table, rules: BoilerplateRules) -> pa.Table:
+def _runs_across_shards(pages: DataFrame, min_run: int) -> DataFrame:
+    """For each shard, the hash of every ``run`` that it shares with another, held by ``n_pages`` of ``host_pages``.
+
+    Only pages that declare no article take part, since nothing but the template is taken from the others.
+    """
+
+    def hash_runs(piece: pa.Array) -> Columns:
+        texts = ["" if ARTICLE in zones else text for text, zones in zip(*_parse(piece))]
+        owners, _, runs = Words(texts, NON_SPACE).ngrams(min_run)
+        return [as_lists(runs.view(np.int64), np.searchsorted(owners, np.arange(len(texts) + 1)))]
+
+    listed = map_column(pages.select(*_SHARD, "host_pages", "html"), "html", hash_runs, "runs array<long>")
+    held = listed.select(*_SHARD, "host_pages", F.explode(F.array_distinct("runs")).alias("run"))
+    per_shard = materialize(held.groupBy(held.columns).count())
+    per_host = per_shard.groupBy("host", "run").agg(F.sum("count").alias("n_pages"), F.count("*").alias("n_shards"))
+    shared = join_lookup(per_shard, per_host.where("n_shards > 1"), ["host", "run"], split_by=["shard"])
+    return shared.select(*_SHARD, "host_pages", "run", "n_pages")
+
+
+def _without_boilerplate(pages: pa.Table, shared_runs: pa.Table, rules: BoilerplateRules) -> pa.Table:
     blocks = [block for text in pages["blocks"].to_pylist() if text for block in text.split("\n")]
     zones = np.frombuffer(b"".join(pages["zones"].to_pylist()), np.uint8)
     bounds = offsets_of(pc.binary_length(pages["zones"]).to_numpy())
 
     words = Words(blocks, NON_SPACE)
     of_tokens = page_spread(words.hashes, np.diff(words.offsets[bounds]), rules.min_run)
-    scale = len(pages) + 1
-    medians = np.sort(words.owners * scale + of_tokens)[words.offsets[:-1] + (words.counts - 1) // 2] % scale
+    spreads = _block_medians(of_tokens, words)
+    in_template = spreads >= max(rules.template_share * len(pages), 2)
+    if len(shared_runs):
+        in_host = _block_medians(np.maximum(of_tokens, _host_spread(pages, shared_runs, rules.min_run)), words)
+        owners = owners_of(np.diff(bounds))
+        spreads = np.where(np.isin(owners, owners[zones == ARTICLE]), spreads, in_host)
+        in_template |= spreads >= max(rules.template_share * shared_runs["host_pages"][0].as_py(), 2)
 
     texts, n_repeated = [], []
     for page in starmap(slice, pairwise(bounds)):
-        is_eligible, is_repeated = _judge(zones[page], medians[page], words.counts[page], len(pages), rules)
+        is_eligible, is_repeated = _judge(zones[page], spreads[page], in_template[page], words.counts[page], rules)
         texts.append("\n".join(compress(blocks[page], is_eligible & ~is_repeated)))
         n_repeated.append(is_repeated.sum())
     counts = {"n_chars": [len(text) for text in texts], "n_blocks": np.diff(bounds), "n_repeated": n_repeated}
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": texts, **counts})
 
 
+def _host_spread(pages: pa.Table, shared_runs: pa.Table, min_run: int) -> np.ndarray:
+    """For each token of a shard, the most pages of the host that hold one of the shared runs around it."""
+    words = Words(pages["blocks"].to_pylist(), NON_SPACE)
+    _, firsts, runs = words.ngrams(min_run)
+    places = pc.index_in(pa.array(runs.view(np.int64)), shared_runs["run"])
+    starting_here = np.ones(len(words.hashes), np.int64)
+    starting_here[firsts] = shared_runs["n_pages"].take(places).fill_null(1).to_numpy()
+    return over_runs(starting_here, min_run)
+
+
+def _block_medians(of_tokens: np.ndarray, words: Words) -> np.ndarray:
+    scale = of_tokens.max(initial=0) + 1
+    return np.sort(words.owners * scale + of_tokens)[words.offsets[:-1] + (words.counts - 1) // 2] % scale
+
+
 def _judge(
-    zones: np.ndarray, spreads: np.ndarray, lengths: np.ndarray, n_pages: int, rules: BoilerplateRules
+    zones: np.ndarray, spreads: np.ndarray, in_template: np.ndarray, lengths: np.ndarray, rules: BoilerplateRules
 ) -> tuple[np.ndarray, np.ndarray]:
     """For one page's blocks, whether the markup allows each in the main text, and whether it is boilerplate."""
-    in_template = spreads >= max(rules.template_share * n_pages, 2)
     in_article = zones == ARTICLE
     is_eligible = in_article if in_article.any() else zones == UNMARKED
     # The story's own spread is above 1 where other pages carry a copy of it.
     story = in_article if in_article.any() else is_eligible & ~in_template
-    own = _weighted_median(spreads[story], lengths[story]) if story.any() else spreads[is_eligible].min(initial=n_pages)
+    least = spreads[is_eligible].min(initial=spreads.max(initial=1))
+    own = _weighted_median(spreads[story], lengths[story]) if story.any() else least
     is_shielded = in_article & ~(in_template & (spreads >= rules.template_pages))
     return is_eligible, (spreads >= 2 * own) & ~is_shielded
 

@@ -40,6 +40,11 @@ def page_spread(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> n
 
     starting_here = np.ones(len(tokens), np.int64)
     starting_here[order] = np.bincount(runs[run_bounds(runs, pages[order])[:-1]])[runs]
+    return over_runs(starting_here, min_run)
+
+
+def over_runs(starting_here: np.ndarray, min_run: int) -> np.ndarray:
+    """From a value for the run that starts at each token, the highest value of the runs that cover each token."""
     spread = starting_here.copy()
     for shift in range(1, min_run):
         np.maximum(spread[shift:], starting_here[:-shift], out=spread[shift:])

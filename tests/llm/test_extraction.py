@@ -70,6 +70,18 @@ def test_repetition_alone_finds_the_template(spark, shard_pages):
     assert {row.n_repeated for row in result.values()} == {3}
 
 
+@pytest.mark.parametrize("shard_pages", [256, 8, 1])
+def test_a_notice_on_two_pages_goes_whatever_their_shards(spark, any_size, shard_pages):
+    def page(page_id):
+        return plain_page([*story(page_id), prose(5000 + page_id // 2, 15, "bb")])
+
+    rows = [(page_id, f"http://a.test/{page_id}", page(page_id)) for page_id in range(61)]
+    rows += [(page_id, f"http://b.test/{page_id}", page(page_id)) for page_id in range(61, 100)]
+    result = {row.page_id: row.text.split("\n") for row in extracted(spark, rows, shard_pages=shard_pages).collect()}
+    on_two_hosts = {page_id: [*story(page_id), prose(5030, 15, "bb")] for page_id in (60, 61)}
+    assert result == {page_id: story(page_id) for page_id in range(100)} | on_two_hosts
+
+
 def test_inside_an_article_only_the_template_goes(spark):
     quoted, appeal = prose(-3, 20, "bb"), prose(-4, 10, "bb")
     stories = {page_id: [*story(page_id), *[quoted] * (page_id < 4)] for page_id in range(12)}
