@@ -3,10 +3,12 @@
 No piece spans two words, so a document's lattice is its words' lattices in a row, and its marginal probability is
 the product of theirs. Each distinct word of the corpus is therefore scored once. The most frequent words, of which
 there is a bounded number, are looked up inside the tasks. All others are joined, and none of those can be a hot key.
+Either way a long word goes by its digest, so the lookup table is bounded in bytes too.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -24,6 +26,7 @@ from plantseries.storage.scratch import materialize
 
 _SUMS = ("known", "log_count", "log_likelihood")
 _WORD_PIECE_SIZE = 2 << 20
+_KEY_BYTES = 65
 
 
 def score_documents(
@@ -45,8 +48,8 @@ def score_documents(
 
     The pieces never change. Their probabilities start as the vocabulary's own, and move towards the training text
     in ``adaptations`` steps of expectation-maximisation, in which the vocabulary counts as ``prior_strength``
-    pieces. With no steps, its scores are used as they are. At most ``frequent_words`` words are sent to every task;
-    that bound does not affect results.
+    pieces. With no steps, its scores are used as they are. At most ``frequent_words`` words are sent to every task,
+    at under 100 bytes each; that bound does not affect results.
 
     A null or empty text is the end token alone. Every row is counted and scored, whatever its id, length or other
     columns. Without training rows no token is known, and the vocabulary's own scores apply.
@@ -82,6 +85,13 @@ def score_documents(
     )
 
 
+def word_keys(words: pa.Array) -> pa.Array:
+    """Each word itself or, if that is shorter, its digest after a space, which no word can hold."""
+    is_long = pc.greater(pc.binary_length(words), _KEY_BYTES)
+    digests = [f" {hashlib.sha256(word.encode()).hexdigest()}" for word in words.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For each word of the texts, its text and its place among the distinct words; and those words."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -135,9 +145,10 @@ def _expected_counts(words: DataFrame, vocabulary: PieceVocabulary, log_probabil
 
 def _scored_words(words: DataFrame, vocabulary: PieceVocabulary, log_probabilities: np.ndarray) -> DataFrame:
     def marginals(piece: pa.Array) -> Columns:
-        return [Lattice(piece.to_pylist(), vocabulary, log_probabilities).log_likelihoods() / math.log(10)]
+        lattice = Lattice(piece.to_pylist(), vocabulary, log_probabilities)
+        return word_keys(piece), lattice.log_likelihoods() / math.log(10)
 
-    scored = map_column(words, "word", marginals, "log_likelihood double", keep=True, piece_size=_WORD_PIECE_SIZE)
+    scored = map_column(words, "word", marginals, "key string, log_likelihood double", piece_size=_WORD_PIECE_SIZE)
     counted = {"known": (F.col("n_train") > 0).cast("double"), "log_count": F.log10(F.col("n_train") + 1)}
     return scored.withColumns(counted).drop("n_train")
 
@@ -145,13 +156,14 @@ def _scored_words(words: DataFrame, vocabulary: PieceVocabulary, log_probabiliti
 def _sums_per_text(texts: DataFrame, scored: DataFrame, lowest_frequent: int) -> DataFrame:
     """Each text's ``n_words`` and its words' sums of ``_SUMS``."""
     is_frequent = F.col("n_all") >= lowest_frequent
-    frequent = scored.where(is_frequent).select("word", *_SUMS).toArrow().combine_chunks()
+    frequent = scored.where(is_frequent).select("key", *_SUMS).toArrow().combine_chunks()
 
     def sum_frequent(piece: pa.Array) -> Columns:
         owners, codes, words = _split(piece)
-        places = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()[codes]
+        keys = word_keys(words)
+        places = pc.index_in(keys, frequent["key"]).fill_null(-1).to_numpy()[codes]
         is_rare = places < 0
-        rare = as_lists(words.take(codes[is_rare]), np.searchsorted(owners[is_rare], np.arange(len(piece) + 1)))
+        rare = as_lists(keys.take(codes[is_rare]), np.searchsorted(owners[is_rare], np.arange(len(piece) + 1)))
         holders, places = owners[~is_rare], places[~is_rare]
         sums = [np.bincount(holders, frequent[name].to_numpy()[places], len(piece)) for name in _SUMS]
         return np.bincount(owners, minlength=len(piece)), rare, *sums
@@ -160,8 +172,8 @@ def _sums_per_text(texts: DataFrame, scored: DataFrame, lowest_frequent: int) ->
     partial = map_column(texts, "text", sum_frequent, added, piece_size=2 * BATCH_BYTES)
     partial = materialize(partial.withColumn("row_no", F.monotonically_increasing_id()))
     rest = (
-        partial.select("row_no", F.explode("rare_words").alias("word"))
-        .join(scored.where(~is_frequent), "word")
+        partial.select("row_no", F.explode("rare_words").alias("key"))
+        .join(scored.where(~is_frequent), "key")
         .groupBy("row_no")
         .agg(F.struct(*[F.sum(name).alias(name) for name in _SUMS]).alias("rest"))
     )

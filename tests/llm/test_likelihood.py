@@ -4,12 +4,13 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from plantseries.llm import queries, statements
 from plantseries.llm.lattice import Lattice, PieceVocabulary
-from plantseries.llm.likelihood import score_documents
+from plantseries.llm.likelihood import score_documents, word_keys
 from tests.comparison import assert_same_rows
 from tests.llm.builders import by_id, documents, prose, run_sql, with_clashing_columns
 
@@ -93,7 +94,7 @@ def test_the_query_has_the_baseline_of_its_statement(spark, data_dir):
 @pytest.mark.parametrize("frequent_words", [0, 2, 1000])
 def test_odd_rows_score_as_by_hand_wherever_words_are_looked_up(spark, frequent_words):
     rows = [(1, "KAlo ka\tÉ"), (1, "KAlo ka\tÉ"), (None, "ka\xa0lo"), (2, None), (3, ""), (4, "ka lo " * 100_000)]
-    rows += [(7, " ka new é\n")]
+    rows += [(5, f"{'z' * 70} {'z' * 70} {'z' * 69}y {'z' * 65}"), (7, f" ka new é\n{'z' * 70} {'z' * 71}")]
     docs = with_clashing_columns(documents(spark, rows))
     scored = score_documents(docs, VOCABULARY, F.col("doc_id") == 7, adaptations=0, frequent_words=frequent_words)
     result = scored.collect()
@@ -110,6 +111,13 @@ def test_odd_rows_score_as_by_hand_wherever_words_are_looked_up(spark, frequent_
         assert (row.base_score, row.score) == pytest.approx((base, score))
 
 
+def test_keys_are_short_and_tell_words_apart():
+    words = ["ka", "z" * 65, "z" * 66, "é" * 33, "z" * 1_000_000, "z" * 999_999 + "y"]
+    keys = word_keys(pa.array(["skipped", *words, *words]).slice(1)).to_pylist()
+    assert keys[:2] == words[:2] and keys[: len(words)] == keys[len(words) :]
+    assert (len(set(keys)), max(len(key.encode()) for key in keys)) == (len(words), 65)
+
+
 def test_adaptation_helps_held_out_text_of_the_same_kind_only(spark):
     docs = documents(spark, [*((seed, prose(seed)) for seed in range(40)), (40, prose(40, language="bb"))])
     before, after = (by_id(score_documents(docs, VOCABULARY, F.col("doc_id") >= 39, steps)) for steps in (0, 1))
