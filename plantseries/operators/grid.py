@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import instant, micros
+from plantseries.session import spread
 
 _STEPS_PER_ARRAY = 1 << 16
 
@@ -52,15 +54,18 @@ class Grid:
         return F.transform(F.sequence(first, last, F.lit(micros(self.interval))), lambda t: F.timestamp_micros(t))
 
 
-def explode_steps(rows: DataFrame, first: str, last: str, step: int, name: str) -> DataFrame:
+def explode_steps(
+    rows: DataFrame, first: str, last: str, step: int, name: str, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row for every number from ``first`` up to ``last``, two SQL expressions; maybe for none.
 
-    The numbers are made in two levels, so that even a gap of centuries never becomes one huge array.
+    The numbers are made in two levels, so that even a gap of centuries never becomes one huge array. Where no grid
+    bounds their count, pass columns that tell the rows apart as ``split_by``: many tasks then share a long gap.
     """
     span = step * _STEPS_PER_ARRAY if step * _STEPS_PER_ARRAY < 1 << 62 else step
-    return (
-        rows.where(f"{first} <= {last}")
-        .selectExpr("*", f"explode(sequence(bigint({first}), bigint({last}), {span}L)) as _stretch")
-        .selectExpr("*", f"explode(sequence(_stretch, least({last}, _stretch + {span - 1}L), {step}L)) as {name}")
-        .drop("_stretch")
-    )
+    starts = f"explode(sequence(bigint({first}), bigint({last}), {span}L)) as _stretch"
+    stretches = rows.where(f"{first} <= {last}").selectExpr("*", starts)
+    if split_by:
+        stretches = spread(stretches, *split_by, "_stretch")
+    numbers = f"explode(sequence(_stretch, least({last}, _stretch + {span - 1}L), {step}L)) as {name}"
+    return stretches.selectExpr("*", numbers).drop("_stretch")

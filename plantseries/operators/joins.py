@@ -26,6 +26,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that would fill a good part of a partition, each with the number of ``_lanes`` that it needs.
+
+    Only a few keys per partition can be larger than a lane. That bounds the result, which is marked for broadcast.
+    """
+    counts, measured = materialize_and_measure(rows.groupBy(*keys).count(), total=F.sum("count"))
+    lane_size = (measured["total"] or 1) / (_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    lanes = counts.select(*keys, F.ceil(F.col("count") / lane_size).alias("_lanes"))
+    return F.broadcast(lanes.where("_lanes > 1"))
+
+
 class LookupJoiner:
     """Joins ``rows``, in which one key may hold much of the table, to any number of lookups.
 
@@ -56,11 +67,7 @@ class LookupJoiner:
 
     def _with_lanes(self, side: DataFrame) -> DataFrame:
         if self._hot_keys is None:
-            counts, measured = materialize_and_measure(self._rows.groupBy(self._keys).count(), total=F.sum("count"))
-            lane_size = (measured["total"] or 1) / (_LANES_PER_PARTITION * shuffle_partitions(side.sparkSession))
-            lanes = counts.select(*self._keys, F.ceil(F.col("count") / lane_size).alias("_lanes"))
-            # Only a few keys per partition can be larger than a lane, which bounds this broadcast.
-            self._hot_keys = F.broadcast(lanes.where("_lanes > 1"))
+            self._hot_keys = hot_keys(self._rows, self._keys)
         return self._join(side, self._hot_keys, self._keys, "left")
 
 

@@ -36,7 +36,7 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], i
     pairs = with_next(in_time_order(rows, keys, precedence), keys).withColumn("_from", round_timestamp("ts", interval))
     n_between = (micros_between("_from", round_timestamp("next_ts", interval)) / width).cast("long") - 1
     n_copies = F.greatest(F.when(micros_between("ts", "next_ts") > width, n_between), F.lit(0))
-    copies = explode_steps(pairs.withColumn("_n_copies", n_copies), "0", "_n_copies", 1, "_copy")
+    copies = explode_steps(pairs.withColumn("_n_copies", n_copies), "0", "_n_copies", 1, "_copy", [*keys, "ts"])
     is_filled = F.col("_copy") > 0
     ts = F.when(is_filled, shift("_from", F.col("_copy") * width)).otherwise(F.col("ts"))
     return copies.withColumns({"ts": ts, "is_filled": is_filled}).select(*rows.columns, "is_filled")

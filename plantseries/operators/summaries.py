@@ -18,7 +18,7 @@ from plantseries.functions.times import EPOCH, floor_timestamp, instant, micros,
 from plantseries.operators import moments
 from plantseries.operators.catalog import carried_into_points, signal_of_points
 from plantseries.operators.grid import Grid, explode_steps
-from plantseries.operators.joins import join_lookup
+from plantseries.operators.joins import hot_keys, join_lookup
 from plantseries.operators.moments import COMMON_ANCHOR, Piece
 from plantseries.operators.retrieval import interpolated_values
 from plantseries.operators.signals import SLICE, by_series, in_time_order, nearest_outside, overlay, trim, within_slice
@@ -86,7 +86,7 @@ def event_weighted(
     Returns the keys, ``bucket_ts``, ``n_samples`` and the four ``STATISTICS``. The deviation is the
     sample's, and null for a single value. ``origin`` is an instant or the name of a key column.
     """
-    ordered = _in_bucket_slices(signal, keys, origin, interval).where("value is not null")
+    ordered = in_bucket_slices(signal, keys, origin, interval).where("value is not null")
     bucket = floor_timestamp(SLICE, interval, origin)
     totals = ordered.groupBy(SLICE, *keys).agg(*moments.combine(Piece.level("value", "1L")))
     totals = totals.withColumn("bucket_ts", bucket)
@@ -197,6 +197,20 @@ def window_means(signal: DataFrame, windows: DataFrame, length: timedelta) -> Da
     )
 
 
+def in_bucket_slices(signal: DataFrame, keys: Sequence[str], origin: datetime | str, interval: timedelta) -> DataFrame:
+    """Order samples in slices that restart at every bucket, and anchor each slice at its first value.
+
+    Only the buckets of busy series are cut. Every other series has one slice per bucket, however large the cluster.
+    """
+    longest = slice_length(signal.sparkSession)
+    into_slice = F.pmod(micros_between(instant(origin), "ts"), micros(interval))
+    if interval > longest:
+        signal = signal.join(hot_keys(signal, keys), list(keys), "left")
+        into_slice = F.when(F.isnull("_lanes"), into_slice).otherwise(into_slice % micros(longest))
+    ordered = in_time_order(signal, keys, slice_start=shift("ts", -into_slice))
+    return ordered.withColumn(COMMON_ANCHOR, F.first("value", ignorenulls=True).over(within_slice(keys)))
+
+
 def _with_time_statistics(buckets: DataFrame, interval: timedelta) -> DataFrame:
     return buckets.selectExpr(
         "*",
@@ -208,18 +222,10 @@ def _with_time_statistics(buckets: DataFrame, interval: timedelta) -> DataFrame:
     )
 
 
-def _in_bucket_slices(signal: DataFrame, keys: Sequence[str], origin: datetime | str, interval: timedelta) -> DataFrame:
-    """Order samples in slices that restart at every bucket, and anchor each slice at its first value."""
-    into_bucket = F.pmod(micros_between(instant(origin), "ts"), micros(interval))
-    slice_start = shift("ts", -(into_bucket % micros(slice_length(signal.sparkSession))))
-    ordered = in_time_order(signal, keys, slice_start=slice_start)
-    return ordered.withColumn(COMMON_ANCHOR, F.first("value", ignorenulls=True).over(within_slice(keys)))
-
-
 def _summarize_slices(signal: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None) -> DataFrame:
     """One row per series and slice: its first and last sample, and the statistics of the time between them."""
     steps = (
-        _in_bucket_slices(signal, keys, grid.start, grid.interval)
+        in_bucket_slices(signal, keys, grid.start, grid.interval)
         .withColumn("next_value", F.lead("value").over(within_slice(keys)))
         .selectExpr("*", "unix_micros(ts) as t", "unix_micros(next_in_slice) as next_t")
         .selectExpr("*", *_segment("", "next_", "t", "next_t", linear).columns())

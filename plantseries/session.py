@@ -38,7 +38,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def slice_length(spark: SparkSession) -> timedelta:
-    """The longest stretch of one series' raw samples that is ever sorted in one task.
+    """The longest stretch of a busy series' raw samples that is ever sorted in one task.
 
     Unless it is set, it is such that four days of a single series reach every shuffle partition: half
     a day on a laptop, and a few minutes on a large cluster.

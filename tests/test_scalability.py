@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import MINUTE
+from plantseries.functions.times import DAY, EPOCH, MINUTE
+from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.retrieval import value_as_of
 from plantseries.operators.sequences import fill_gaps
-from plantseries.operators.signals import in_time_order, to_signal, with_next
+from plantseries.operators.signals import SLICE, in_time_order, to_signal, with_next
+from plantseries.operators.summaries import Basis, in_bucket_slices, summaries
 from plantseries.plans.archive import SampleArchive
 from plantseries.queries import all_queries
 from plantseries.schemas import SERIES
-from plantseries.session import SMALL_INPUT_BYTES
+from plantseries.session import SLICE_SECONDS, SMALL_INPUT_BYTES
 from tests.builders import DAYS, at, catalog, configured, rows_of, samples
 from tests.comparison import assert_same_rows
 
@@ -71,6 +73,25 @@ def test_the_samples_of_a_busy_series_are_ordered_in_many_tasks(lopsided):
     assert largest_task_share(with_next(in_time_order(by_series), SERIES)) < 0.25
 
 
+def test_only_a_busy_series_has_its_buckets_cut_into_slices(spark, lopsided):
+    with configured(spark, {SLICE_SECONDS: 3600}):
+        ordered = in_bucket_slices(lopsided.withColumn("value", F.lit(1.0)), SERIES, EPOCH, 14 * DAY)
+    slices = dict(ordered.groupBy("tag_name").agg(F.count_distinct(SLICE)).collect())
+    assert (slices.pop("meter"), set(slices.values())) == (334, {1})
+    assert largest_task_share(ordered) < 0.25
+
+
+@pytest.mark.parametrize("basis", Basis)
+def test_cut_and_whole_buckets_give_the_same_statistics(spark, lopsided, basis):
+    signal = lopsided.withColumn("value", F.expr("if(sample_id % 11 = 0, null, sqrt(sample_id % 97))"))
+
+    def daily(slice_seconds):
+        with configured(spark, {SLICE_SECONDS: slice_seconds}):
+            return summaries(signal, Grid(EPOCH + DAY, EPOCH + 15 * DAY, DAY), basis)
+
+    assert_same_rows(daily(7000), daily(86_400))
+
+
 def test_resent_samples_are_reduced_before_the_first_shuffle_unless_they_come_from_the_archive(
     spark, lopsided, tmp_path
 ):
@@ -104,3 +125,4 @@ def test_a_gap_of_decades_is_filled_once_at_every_step(spark):
     filled = fill_gaps(to_signal(samples(spark, {"A": [(-length, 1), (0, 2)]})), SERIES, ["sample_id"], 10 * MINUTE)
     totals = filled.where("is_filled").agg(F.count("ts"), F.count_distinct("ts"), F.min("ts"), F.max("ts"))
     assert rows_of(totals) == [(length // 10 - 1, length // 10 - 1, 10 - length, -10)]
+    assert largest_task_share(filled.select("is_filled")) < 0.3
