@@ -14,14 +14,17 @@ from plantseries.llm import (
     extraction,
     language,
     likelihood,
+    merkle,
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     url_filter,
+    whitening,
 )
 from plantseries.llm.batches import Columns, map_column
 from plantseries.llm.corpus import read_table, tokenizer_file
-from plantseries.llm.expressions import url_host, url_section
+from plantseries.llm.expressions import array_literal, url_host, url_section
 from plantseries.llm.lattice import PieceVocabulary
 from plantseries.operators.joins import broadcast_if_small
 
@@ -111,6 +114,66 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(docs, quality_rules.RatioModel.fit(trusted_documents(spark, data_dir), docs))
 
 
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle proof, and whether it still holds once a seventh of the lengths have been falsified.
+
+    A falsified document gets the root of its own version of the tree; any other the root that its proof gives it.
+    """
+    lengthened = [F.expr("cast(n_chars as decimal(20)) + 1") if f == "n_chars" else f for f in merkle.DOCUMENT_FIELDS]
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, merkle.leaf_digest(lengthened))
+    manifest = merkle.build_manifest(read_table(spark, data_dir, "documents"), notes={"tampered": tampered})
+    changes = manifest.entries.where("tampered is not null").selectExpr(*merkle.ADDRESS, "tampered as leaf")
+    versions = manifest.versions(changes).selectExpr(*merkle.ADDRESS, "root as version_root")
+
+    recorded = ["doc_id", "leaf", "subroot", "root"]
+    proven = manifest.proofs().select(
+        *merkle.ADDRESS,
+        *recorded,
+        F.expr("sha2(array_join(transform(proof, step -> step.before || step.after), ''), 256) as proof_sha256"),
+        F.when(F.isnull("tampered"), merkle.folded_root("leaf", "proof")).alias("proven_root"),
+    )
+    folded = F.coalesce("version_root", "proven_root")
+    return proven.join(versions.hint("merge"), list(merkle.ADDRESS), "left").select(
+        *recorded, "proof_sha256", folded.alias("folded_root"), (folded == F.col("root")).alias("verified")
+    )
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word runs of an earlier document, and a digest of the others."""
+    kept = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened coordinates of each embedding, after its entries are cut to steps of 1/256.
+
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits.
+    """
+    vectors = whitening.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    steps = vectors.withColumn("embedding", F.transform("embedding", lambda entry: F.floor(256 * entry)))
+    model = whitening.Whitening.fit(steps, n_components=4)
+
+    n = F.lit(model.n).cast("long")
+    sums = array_literal(model.sums, "double").try_cast("array<long>")
+    entries = F.col("embedding").try_cast("array<long>")
+    distances = F.zip_with(entries, sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.zeroifnull(x)), total))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    coordinates = (
+        model.transform(steps)
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(array_literal(model.explained, "double"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that are labelled as good."""
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")

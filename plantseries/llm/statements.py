@@ -54,3 +54,20 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
     coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id)
 """
+
+WORDS_LEFT_BY_REPEATS = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, md5(string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)) AS run
+    FROM placed),
+judged AS (SELECT *, place >= 50 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS ends_repeat FROM windows),
+covered AS (
+    SELECT *, bool_or(ends_repeat) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS is_removed
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
