@@ -193,6 +193,11 @@ def tag_paths(found: DataFrame) -> DataFrame:
     )
 
 
+def point_labels(catalog: DataFrame) -> DataFrame:
+    """Each ``point_id`` with what its values are shown under: its qualified ``full_path`` and its ``eng_unit``."""
+    return catalog.select("point_id", names.qualified_path(*SERIES).alias("full_path"), "eng_unit")
+
+
 def combine_tag_sets(listed: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """Append two lists of ``point_id`` and take a third away, both as lists and as sets.
 

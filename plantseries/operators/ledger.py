@@ -71,12 +71,16 @@ def commit_deliveries(ledger: DataFrame, offers: DataFrame, receipts: DataFrame)
     A window is delivered if any of its files beyond the old mark is. The result has the old mark as
     ``previous_ts``, the new one, and ``blocked_at``, the start of the window that stopped it.
     """
+    arrivals = delivered_files(receipts).withColumn("has_arrived", F.lit(True))
+    return commit_offers(ledger, offers.join(arrivals, "file_id", "left"))
+
+
+def commit_offers(ledger: DataFrame, offers: DataFrame) -> DataFrame:
+    """``commit_deliveries`` for offers that say themselves whether their file ``has_arrived``."""
     key = list(LEDGER_KEY)
     marks = ledger.select(*key, F.col("last_upload_ts").alias("previous_ts"))
-    arrivals = delivered_files(receipts).withColumn("has_arrived", F.lit(True))
     windows = (
-        offers.join(arrivals, "file_id", "left")
-        .groupBy(*key, "window_start")
+        offers.groupBy(*key, "window_start")
         .agg(F.expr("max(last_ts) as staged_ts"), F.expr("max(if(has_arrived, last_ts, null)) as delivered_ts"))
         .join(marks, key, "full")
     )
@@ -101,6 +105,24 @@ def committed_offers(committed: DataFrame) -> DataFrame:
     return committed.where("last_upload_ts is not null").select(*LEDGER_KEY, F.col("last_upload_ts").alias("last_ts"))
 
 
+def held_offers(ledger: DataFrame, offers: DataFrame) -> DataFrame:
+    """What must be remembered of the offers that arrived, but lie beyond the marks that ``commit_offers`` reached.
+
+    A mark can only ever stop at a file that has not arrived. Of the offers between two of those, the last therefore
+    stands for all, and a tag keeps at most two rows for each such file.
+    """
+    key = list(LEDGER_KEY)
+    beyond = offers.join(ledger, key, "left").where("nvl(last_ts > last_upload_ts, true)")
+    obstacle = F.expr("max(if(has_arrived, null, window_start))").over(Window.partitionBy(key).orderBy("window_start"))
+    return (
+        beyond.withColumn("obstacle", obstacle)
+        .where("has_arrived")
+        .groupBy(*key, "obstacle", F.col("window_start") == F.col("obstacle"))
+        .agg(F.max("window_start").alias("window_start"), F.max("last_ts").alias("last_ts"))
+        .select(*key, "window_start", "last_ts")
+    )
+
+
 def _screen_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(or_empty("plant_name") == "", "no_plant")

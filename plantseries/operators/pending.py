@@ -18,6 +18,7 @@ from plantseries.profiles import PROFILES, Profile, Resume, per_profile
 from plantseries.schemas import ASSET, LEDGER_KEY
 
 BATCH = (*ASSET, "range_start", "batch_no")
+MARKS = ("last_upload_ts", "group_mark")
 
 
 def cutoff_of(as_of: datetime) -> datetime:
@@ -25,32 +26,30 @@ def cutoff_of(as_of: datetime) -> datetime:
     return times.start_of(as_of, DAY)
 
 
+def with_marks(channels: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add the ``MARKS``: each channel's own, and the latest of its plant or turbine. Either may be null."""
+    marked = channels.join(ledger.select(*LEDGER_KEY, "last_upload_ts"), list(LEDGER_KEY), "left")
+    return with_group_values(marked, ASSET, group_mark=F.max("last_upload_ts"))
+
+
 def resume_points(channels: DataFrame, ledger: DataFrame, profiles: Mapping[str, Profile] = PROFILES) -> DataFrame:
     """Add each channel's mark, its ``own_start``, and the ``frontier`` of its plant or turbine.
 
     A channel's own start is one interval after its mark. The frontier is the latest such start among
     its siblings. Without a mark, both fall back on the plant's start date.
     """
-    marked = channels.join(ledger.select(*LEDGER_KEY, "last_upload_ts"), list(LEDGER_KEY), "left")
-    resumed = marked.withColumn("own_start", shift("last_upload_ts", _interval(profiles)))
-    grouped = with_group_values(resumed, ASSET, frontier=F.max("own_start"))
-    frontier = per_profile(
-        profiles, lambda profile: F.col("own_start" if profile.resume == Resume.PER_TAG else "frontier")
-    )
-    return grouped.withColumns({"own_start": F.coalesce("own_start", "cod"), "frontier": F.coalesce(frontier, "cod")})
+    return _resumed(with_marks(channels, ledger), profiles).drop("group_mark")
 
 
 def pending_ranges(
     channels: DataFrame, ledger: DataFrame, cutoff: datetime, profiles: Mapping[str, Profile] = PROFILES
 ) -> DataFrame:
     """Each channel with the half-open ranges of whole buckets that it still has to export."""
-    return candidate_ranges(channels, ledger, cutoff, profiles).where("n_buckets > 0")
+    return ranges_after_marks(with_marks(channels, ledger), cutoff, profiles).where("n_buckets > 0").drop(*MARKS)
 
 
-def candidate_ranges(
-    channels: DataFrame, ledger: DataFrame, cutoff: datetime, profiles: Mapping[str, Profile] = PROFILES
-) -> DataFrame:
-    """Both ranges of every channel, whether or not ``n_buckets`` says that they hold anything.
+def ranges_after_marks(marked: DataFrame, cutoff: datetime, profiles: Mapping[str, Profile] = PROFILES) -> DataFrame:
+    """Both ranges of every row of ``with_marks``, whether or not ``n_buckets`` says that they hold anything.
 
     The ``regular`` range runs from the frontier to the cutoff. The ``backfill`` range of a new or
     lagging tag runs from its own start to the frontier, so that the two never overlap.
@@ -65,17 +64,17 @@ def candidate_ranges(
         span("backfill", F.when(may_backfill, F.col("own_start")), F.least("frontier", instant(cutoff))),
     )
     return (
-        resume_points(channels, ledger, profiles)
-        .select(*channels.columns, _interval(profiles).alias("step"), F.inline(spans))
+        _resumed(marked, profiles)
+        .select(*marked.columns, _interval(profiles).alias("step"), F.inline(spans))
         .withColumn("n_buckets", floor_div(micros_between("range_start", "limit"), F.col("step")))
         .withColumn("range_end", shift("range_start", F.col("n_buckets") * F.col("step")))
         .drop("limit", "step")
     )
 
 
-def batch_tags(ranges: DataFrame, profiles: Mapping[str, Profile] = PROFILES) -> DataFrame:
-    """Split the channels that share a range into file-sized batches, with ``batch_no`` counted from 1."""
-    numbered = number_rows(ranges, [*ASSET, "range_start"], ["tag_order"], "_place")
+def batch_tags(ranges: DataFrame, profiles: Mapping[str, Profile] = PROFILES, start: str = "range_start") -> DataFrame:
+    """Split the channels that share a ``start`` into file-sized batches, with ``batch_no`` counted from 1."""
+    numbered = number_rows(ranges, [*ASSET, start], ["tag_order"], "_place")
     size = per_profile(profiles, lambda profile: profile.batch_size)
     batch_no = F.coalesce(floor_div(F.col("_place") - 1, size), F.lit(0)) + 1
     return numbered.withColumn("batch_no", batch_no.cast("int")).drop("_place")
@@ -93,18 +92,31 @@ def export_windows(ranges: DataFrame, profiles: Mapping[str, Profile] = PROFILES
 
 
 def assign_export_files(batched: DataFrame, profiles: Mapping[str, Profile] = PROFILES) -> DataFrame:
-    """One row per channel and file that it goes into, with the file's window, stem and relative path.
+    """One row per channel and file that it goes into, with the file's window, stem and relative path."""
+    return name_files(export_windows(with_tag_lists(batched), profiles), profiles)
 
-    A path depends only on the plant or turbine, the tag list and the window's start. Staging the
-    same file again therefore replaces it, while a file with other tags never does.
+
+def with_tag_lists(batched: DataFrame, start: str = "range_start") -> DataFrame:
+    """Add ``tag_list``, a digest of the tags in each row's batch."""
+    batch = Window.partitionBy(*ASSET, start, "batch_no")
+    return batched.withColumn("tag_list", F.bit_xor(F.xxhash64("tag_name")).over(batch))
+
+
+def name_files(
+    windows: DataFrame, profiles: Mapping[str, Profile] = PROFILES, edition: Column | None = None
+) -> DataFrame:
+    """Turn the ``tag_list`` and ``window_start`` of each row into its ``file_stem`` and relative ``file_path``.
+
+    A path depends only on the plant or turbine, the tag list, the window's start and the ``edition``, if any.
+    Staging the same file again therefore replaces it, while a file with other tags never does.
     """
-    batch = Window.partitionBy(*BATCH)
-    fingerprinted = batched.withColumn("_tag_list", F.bit_xor(F.xxhash64("tag_name")).over(batch))
-    windows = export_windows(fingerprinted, profiles).withColumn("file_stem", per_profile(profiles, export_file_stem))
     extension = per_profile(profiles, lambda profile: "zip" if profile.zipped else "csv")
     short_stem = per_profile(profiles, lambda profile: export_file_stem(profile, short_name))
-    name = safe_name(short_stem, F.struct(*ASSET, "window_start", "_tag_list"))
-    return windows.withColumn("file_path", F.format_string("%s/%s.%s", "profile", name, extension)).drop("_tag_list")
+    editions = [] if edition is None else [edition.alias("edition")]
+    name = safe_name(short_stem, F.struct(*ASSET, "window_start", "tag_list", *editions))
+    path = F.format_string("%s/%s.%s", "profile", name, extension)
+    named = windows.withColumns({"file_stem": per_profile(profiles, export_file_stem), "file_path": path})
+    return named.drop("tag_list")
 
 
 def export_file_stem(profile: Profile, shown: Callable[[Column], Column] = lambda name: name) -> Column:
@@ -158,5 +170,11 @@ def export_backlog(
     return assets.withColumns({"pending_points": per_tag(intervals_left, 1), "tag_days": per_tag(days_in_service, 0)})
 
 
+def _resumed(marked: DataFrame, profiles: Mapping[str, Profile]) -> DataFrame:
+    own_start, together = (F.coalesce(shift(mark, _interval(profiles)), "cod") for mark in MARKS)
+    frontier = per_profile(profiles, lambda profile: own_start if profile.resume == Resume.PER_TAG else together)
+    return marked.withColumns({"own_start": own_start, "frontier": frontier})
+
+
 def _interval(profiles: Mapping[str, Profile]) -> Column:
     return per_profile(profiles, lambda profile: micros(profile.interval))

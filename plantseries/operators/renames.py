@@ -66,6 +66,13 @@ def label_statistics(channels: DataFrame, tag_map: DataFrame | None, profile: Pr
     return labelled.withColumn("column_name", F.coalesce(*choices)).drop("_bare", "_suffixed")
 
 
+def column_position(profile: Profile) -> Column:
+    """Orders rows of ``label_statistics`` in a file: tags as listed but states last, then the profile's statistics."""
+    tag_place = F.col("tag_order") + F.when(F.col("tag_role") == "state", 1 << 32).otherwise(0)
+    statistics = list(profile.statistics)
+    return tag_place * len(statistics) + F.array_position(F.lit(statistics), F.col("statistic"))
+
+
 def resolve_rename_chains(tag_map: DataFrame) -> DataFrame:
     """Follow repeated renames to the ``final_tag``. Tags that lead into a cycle have none."""
     links = tag_map.where("old_tag != new_tag").selectExpr("profile", "old_tag as node", "new_tag as target")

@@ -14,11 +14,10 @@ from plantseries.functions.times import floor_div, floor_timestamp, instant, mic
 from plantseries.operators.catalog import samples_of
 from plantseries.operators.grid import Grid, explode_steps
 from plantseries.operators.groups import descending, first_per_key, hash_first
-from plantseries.operators.joins import join_lookup
+from plantseries.operators.joins import broadcast_if_small, join_lookup
 from plantseries.operators.signals import (
     SLICE,
     by_series,
-    collapse_repeats,
     earliest,
     in_time_order,
     latest,
@@ -29,7 +28,8 @@ from plantseries.operators.signals import (
     within_slice,
 )
 from plantseries.schemas import SERIES
-from plantseries.session import slice_length, spread
+from plantseries.session import is_small, slice_length, spread
+from plantseries.storage.scratch import materialize
 
 
 class Boundary(StrEnum):
@@ -79,7 +79,9 @@ def filter_values(signal: DataFrame, condition: Column, keep_filtered: bool = Fa
     return kept.select(*SERIES, "ts", "value", "is_filtered")
 
 
-def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None) -> DataFrame:
+def interpolated_values(
+    signal: DataFrame, grid: Grid, linear: str | None = None, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Every series' ``value`` at each ``grid_ts``, the bucket starts of a fixed grid.
 
     The value comes from the latest sample at or before that time, whose time is ``sample_ts``. Where
@@ -89,7 +91,7 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
     width = micros(grid.interval)
     n_points = micros(grid.end - grid.start) // width
     next_point = -floor_div(micros_between("ts", instant(grid.start)), width)
-    keys = [*SERIES, *([linear] if linear else [])]
+    series = [*keys, *([linear] if linear else [])]
 
     def edge(ts: Column, distance: Column) -> Column:
         return F.struct(ts.alias("ts"), F.min_by("value", time_rank(distance)).alias("value"))
@@ -97,11 +99,11 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
     first, last = edge(F.min("ts"), F.unix_micros("ts")), edge(F.max("ts"), -F.unix_micros("ts"))
     edges = (
         signal.withColumn("point", F.least(F.greatest(next_point, F.lit(0)), F.lit(n_points)))
-        .groupBy(*keys, "point")
+        .groupBy(*series, "point")
         .agg(first.alias("first"), last.alias("last"))
     )
-    order = by_series(keys).orderBy("point")
-    reach = spread(edges, *keys).withColumns(
+    order = by_series(series).orderBy("point")
+    reach = spread(edges, *series).withColumns(
         {
             "from_point": F.when(F.row_number().over(order) == 1, 0).otherwise(F.col("point")),
             "to_point": F.lead("point", default=n_points).over(order) - 1,
@@ -117,7 +119,7 @@ def interpolated_values(signal: DataFrame, grid: Grid, linear: str | None = None
         value = F.coalesce(F.when(F.col(linear), value + (F.col("next.value") - value) * share), value)
     has_sample = F.col("grid_point") >= F.col("point")
     return points.select(
-        *SERIES,
+        *keys,
         "grid_ts",
         F.when(has_sample, value).alias("value"),
         F.when(has_sample, F.col("last.ts")).alias("sample_ts"),
@@ -139,22 +141,23 @@ def recorded_values(
     end: datetime,
     boundaries: Sequence[Boundary] = (Boundary.INSIDE,),
     linear: str | None = None,
+    keys: Sequence[str] = SERIES,
 ) -> DataFrame:
     """The samples in ``[start, end)``, once for each of the ``boundaries``.
 
     ``OUTSIDE`` adds the nearest sample beyond each edge. ``INTERPOLATED`` adds the value at each
     edge that has a sample on or before it, flagged ``is_computed`` unless one lies exactly there.
     """
-    columns = [*SERIES, "ts", "value"]
+    columns = [*keys, "ts", "value"]
     each_boundary = F.explode(F.lit([Boundary(boundary).value for boundary in boundaries]))
-    inside = in_time_order(signal.where(Grid.single(start, end).contains("ts")))
+    inside = in_time_order(signal.where(Grid.single(start, end).contains("ts")), keys)
     result = inside.select(each_boundary.alias("boundary_type"), *columns, F.lit(False).alias("is_computed"))
     if Boundary.OUTSIDE in boundaries:
-        beyond = nearest_outside(signal, SERIES, start, end)
+        beyond = nearest_outside(signal, keys, start, end)
         result = result.union(beyond.select(F.lit(Boundary.OUTSIDE.value), *columns, F.lit(False)))
     if Boundary.INTERPOLATED in boundaries:
         both_edges = Grid(start, end + (end - start), end - start)
-        edges = interpolated_values(signal, both_edges, linear).withColumnRenamed("grid_ts", "ts")
+        edges = interpolated_values(signal, both_edges, linear, keys).withColumnRenamed("grid_ts", "ts")
         is_computed = F.col("sample_ts") < F.col("ts")
         # A sample on the start is inside already, and an edge without an earlier sample has no value.
         added = edges.where(is_computed | (F.col("sample_ts") == instant(end)))
@@ -162,13 +165,36 @@ def recorded_values(
     return result
 
 
+def filtered_recorded_values(
+    signal: DataFrame,
+    start: datetime,
+    end: datetime,
+    condition: Column | None = None,
+    boundary: Boundary = Boundary.INSIDE,
+    *,
+    keep_filtered: bool = False,
+    linear: str | None = None,
+    keys: Sequence[str] = SERIES,
+) -> DataFrame:
+    """``recorded_values`` under one boundary rule, where a usable sample must also meet a condition on ``value``.
+
+    No edge value is drawn from or towards a failing sample. Rows that are left without a value are dropped, or with
+    ``keep_filtered`` flagged ``is_filtered``.
+    """
+    passing = signal if condition is None else signal.withColumn("value", F.when(condition, F.col("value")))
+    values = recorded_values(passing, start, end, [boundary], linear, keys).drop("boundary_type")
+    flagged = values.withColumn("is_filtered", F.isnull("value"))
+    return flagged if keep_filtered else flagged.where("not is_filtered")
+
+
 def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """As-of join: the recorded sample at, before or after each probe's time, at any distance.
 
     ``retrieval_mode`` is ``at_or_before`` (also when null), ``before``, ``at_or_after``, ``after`` or
     ``exact``. Equal probes are answered once, by sorting them in among the samples of their time slice.
-    One that finds nothing there takes the nearest edge of another slice. Series that nobody asks for are
-    never shuffled. Probes without an answer keep a row of nulls.
+    One that finds nothing there takes the nearest edge of another slice. Samples are scanned once, and of a slice
+    without probes only the edges are shuffled. ``SampleIndex.samples_for`` spares most of that scan. Probes
+    without an answer keep a row of nulls.
     """
     mode = F.coalesce("retrieval_mode", F.lit("at_or_before"))
     # Where a probe sorts relative to a sample of the same time, whose place is 0.
@@ -180,15 +206,16 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     questions = asked.where(is_answerable).select(*question, SLICE, "place").distinct()
     values = [usable_value().alias("value_num"), usable_text().alias("value_text")]
     sample = F.struct("sample_id", F.col("ts").alias("sample_ts"), *values).alias("sample")
-    recorded = samples.select(*SERIES, "ts", "sample_id", slice_start.alias(SLICE), F.lit(0).alias("place"), sample)
+    recorded = samples.select(*SERIES, "ts", "sample_id", slice_start.alias(SLICE), sample)
 
     found = """
         case when mode in ('at_or_before', 'before') then nvl(earlier, before_slice)
              when mode in ('at_or_after', 'after') then nvl(later, after_slice)
              when earlier.sample_ts = ts then earlier end as found"""
+    placed = materialize(_neighbours_in_slice(recorded, questions))
     answers = (
-        _neighbours_in_slice(recorded, questions)
-        .join(_neighbours_of_slice(samples_of(recorded, questions), questions), [SLICE, *SERIES])
+        placed.where("mode is not null")
+        .join(_neighbours_of_slice(placed), [SLICE, *SERIES])
         .selectExpr(*question, found)
     )
     answered = join_lookup(asked.where(is_answerable), answers, question, split_by=["probe_id"])
@@ -216,43 +243,38 @@ def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int)
 
 
 def _neighbours_in_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each probe with the ``earlier`` and the ``later`` sample next to it in its own time slice."""
+    """Each probe with the ``earlier`` and the ``later`` sample in its slice, and each slice's ``first`` and ``last``."""
     scope = [SLICE, *SERIES]
-    order = within_slice(SERIES).orderBy("ts", "place", "sample_id")
-    near_probes = join_lookup(recorded, probes.select(scope).distinct(), scope, "left_semi")
+    probed = probes.select(*scope, F.lit(True).alias("is_probed")).distinct()
+    if is_small(probed):
+        recorded = samples_of(recorded, probed)
+    # A probed slice is reduced to a row for each time, and any other to a single row.
+    moments = (
+        recorded.join(broadcast_if_small(probed), scope, "left")
+        .withColumn("moment", F.when(F.col("is_probed"), F.col("ts")).otherwise(F.col(SLICE)))
+        .groupBy(*hash_first([*scope, "moment"]))
+        .agg(earliest("sample").alias("first"), latest("sample").alias("last"))
+        .selectExpr(*scope, "moment as ts", "0 as place", "first", "last")
+    )
+    order = within_slice(SERIES).orderBy("ts", "place")
+    neighbours = {"earlier": F.expr("lag(last) ignore nulls"), "later": F.expr("lead(first) ignore nulls")}
     return (
-        collapse_repeats(near_probes, SERIES)
-        .unionByName(probes, allowMissingColumns=True)
+        moments.unionByName(probes, allowMissingColumns=True)
         .repartition(*scope)
-        .withColumn("is_superseded", F.lag("sample.sample_ts").over(order) == F.col("sample.sample_ts"))
-        .where("is_superseded is not true")
-        .withColumns(
-            {
-                "earlier": F.expr("lag(sample) ignore nulls").over(order),
-                "later": F.expr("lead(sample) ignore nulls").over(order),
-            }
-        )
-        .where("mode is not null")
+        .withColumns({name: neighbour.over(order) for name, neighbour in neighbours.items()})
+        .where("mode is not null or earlier is null or later is null")
     )
 
 
-def _neighbours_of_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
+def _neighbours_of_slice(placed: DataFrame) -> DataFrame:
     """Each slice that holds a probe, with the series' last sample before it and its first sample after it."""
     scope = [SLICE, *SERIES]
-    edges = recorded.groupBy(*hash_first(scope)).agg(earliest("sample").alias("first"), latest("sample").alias("last"))
-    probed = probes.select(scope).distinct()
-    slices = edges.select(*scope, "first", "last").unionByName(probed, allowMissingColumns=True)
-    # A probed slice's own edges sort directly before it, so the preceding sample is one or two steps back.
-    order = by_series(SERIES).orderBy(SLICE, "is_probed")
-    return (
-        slices.withColumn("is_probed", F.isnull("first"))
-        .withColumns(
-            {
-                "one_back": F.expr("lag(last) ignore nulls").over(order),
-                "two_back": F.expr("lag(last, 2) ignore nulls").over(order),
-                "after_slice": F.expr("lead(first) ignore nulls").over(order),
-            }
-        )
-        .where("is_probed")
-        .selectExpr(*scope, f"if(one_back.sample_ts < {SLICE}, one_back, two_back) as before_slice", "after_slice")
+    slices = placed.groupBy(*hash_first(scope)).agg(
+        F.expr("min_by(first, first.sample_ts) as first"),
+        F.expr("max_by(last, last.sample_ts) as last"),
+        F.expr("count(mode) > 0 as is_probed"),
     )
+    order = by_series(SERIES).orderBy(SLICE)
+    before, after = (F.expr(f"{nearest} ignore nulls").over(order) for nearest in ("lag(last)", "lead(first)"))
+    linked = slices.withColumns({"before_slice": before, "after_slice": after})
+    return linked.where("is_probed").select(*scope, "before_slice", "after_slice")

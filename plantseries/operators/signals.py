@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
-from plantseries.functions.times import floor_timestamp, instant, micros, shift
+from plantseries.functions.times import floor_timestamp, instant, micros, micros_between, shift
 from plantseries.operators.grid import Grid, explode_steps
 from plantseries.operators.groups import descending, first_per_key, hash_first
 from plantseries.schemas import SERIES
@@ -26,6 +26,8 @@ from plantseries.session import slice_length
 
 SIGNAL_SCHEMA = "server_name string, tag_name string, ts timestamp, sample_id bigint, value double"
 SLICE = "slice_start"
+# A signal may bring its own slices in this column, as each sample's latest cut; see ``SampleIndex``.
+CUT = "cut_ts"
 
 # Column metadata on ``sample_id`` by which a source says that it has one row per series and time.
 WITHOUT_REPEATS = {"without_repeats": True}
@@ -62,9 +64,7 @@ def collapse_repeats(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     No slice is short enough to split a storm of resent samples, which all have the same time. This
     costs a shuffle, which sources marked ``WITHOUT_REPEATS``, such as the archive, are spared.
     """
-    if any(field.metadata == WITHOUT_REPEATS for field in rows.schema):
-        return rows
-    return first_per_key(rows, [*keys, "ts"], *precedence)
+    return rows if _is_without_repeats(rows) else first_per_key(rows, [*keys, "ts"], *precedence)
 
 
 def in_time_order(
@@ -75,12 +75,14 @@ def in_time_order(
 ) -> DataFrame:
     """Keep the first row by ``precedence`` for each series and time, partitioned and sorted by time slice.
 
-    Each row gains its ``slice_start`` and ``next_in_slice``, the time of the slice's following row.
+    Each row gains its ``slice_start`` and ``next_in_slice``, the time of the slice's following row. Rows cross one
+    exchange, before which every task merges its own repeats, so a storm of resent samples overloads no slice.
     """
-    sliced = _by_slice(collapse_repeats(rows, keys, precedence), keys, slice_start)
-    # The row that counts sorts last among those of its time, so it alone is followed by another time.
-    following = F.lead("ts").over(within_slice(keys).orderBy("ts", *map(F.desc, precedence)))
-    return sliced.withColumn("next_in_slice", following).where("next_in_slice is distinct from ts")
+    if _is_without_repeats(rows):
+        sliced = _by_slice(rows, keys, slice_start)
+    else:
+        sliced = _first_per_time(_with_slice(rows, slice_start), keys, precedence)
+    return sliced.withColumn("next_in_slice", F.lead("ts").over(within_slice(keys)))
 
 
 def with_next(ordered: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -218,8 +220,34 @@ def _held_forward(sliced: DataFrame, keys: Sequence[str], columns: Sequence[str]
 
 def _by_slice(rows: DataFrame, keys: Sequence[str], slice_start: Column | None = None) -> DataFrame:
     """Partition by series and slice. Left to itself after a join on the series, Spark would keep a series whole."""
-    if slice_start is None:
-        slice_start = floor_timestamp("ts", slice_length(rows.sparkSession))
-    # A later join on these columns would add these tests to only one branch, and the shuffle could not be shared.
-    has_key = " and ".join(f"{name} is not null" for name in (SLICE, *keys))
-    return rows.withColumn(SLICE, slice_start).where(has_key).repartition(SLICE, *keys)
+    return _keyed(_with_slice(rows, slice_start), keys).repartition(SLICE, *keys)
+
+
+def _first_per_time(sliced: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Aggregate by series and time, but partition by series and slice.
+
+    A session window is planned just so: partial aggregates per instant, and a shuffle on the other keys alone. Its
+    clock runs at double speed here, so that sessions of a microsecond never touch, and each is exactly one instant.
+    """
+    others = [name for name in sliced.columns if name not in (SLICE, *keys, "ts")]
+    # To Spark these are new keys, so it cannot keep a busy series whole because an earlier join left it in one task.
+    renewed = sliced.withColumns({key: F.when(F.col("ts") >= F.col(SLICE), F.col(key)) for key in keys})
+    clocked = _keyed(renewed, keys).withColumn("_clock", F.timestamp_micros(2 * micros_between(SLICE, "ts")))
+    instants = clocked.groupBy(SLICE, *keys, F.session_window("_clock", "1 microsecond"))
+    rank = F.struct(*precedence) if len(precedence) > 1 else F.col([*precedence, "ts"][0])
+    firsts = instants.agg(F.min("ts").alias("ts"), *[F.min_by(name, rank).alias(name) for name in others])
+    return firsts.select(*sliced.columns)
+
+
+def _with_slice(rows: DataFrame, slice_start: Column | None) -> DataFrame:
+    by_clock = floor_timestamp("ts", slice_length(rows.sparkSession))
+    return rows.withColumn(SLICE, by_clock if slice_start is None else slice_start)
+
+
+def _keyed(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A later join on the keys would add these tests to only one branch, and the shuffle could not be shared."""
+    return sliced.where(" and ".join(f"{name} is not null" for name in (SLICE, *keys)))
+
+
+def _is_without_repeats(rows: DataFrame) -> bool:
+    return any(field.metadata == WITHOUT_REPEATS for field in rows.schema)

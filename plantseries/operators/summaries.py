@@ -1,8 +1,9 @@
 """Interval statistics of signals, weighted by time or by event.
 
-Time weighting takes two shuffles. The first spreads raw samples by series and time slice and reduces
-each slice to one row. The second brings a series' slice rows together, to close the stretches
-between them. Buckets without samples are generated last and are never shuffled or aggregated.
+Raw samples cross one shuffle, which spreads them by series and time slice, and each slice is reduced
+to one row. For time weighting, a second shuffle brings a series' slice rows and its one carried-in
+sample together, to close the stretches between them.
+Buckets without samples are generated last and are never shuffled or aggregated.
 """
 
 from __future__ import annotations
@@ -18,10 +19,19 @@ from plantseries.functions.times import EPOCH, floor_timestamp, instant, micros,
 from plantseries.operators import moments
 from plantseries.operators.catalog import carried_into_points, signal_of_points
 from plantseries.operators.grid import Grid, explode_steps
-from plantseries.operators.joins import hot_keys, join_lookup
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.moments import COMMON_ANCHOR, Piece
 from plantseries.operators.retrieval import interpolated_values
-from plantseries.operators.signals import SLICE, by_series, in_time_order, nearest_outside, overlay, trim, within_slice
+from plantseries.operators.signals import (
+    CUT,
+    SLICE,
+    by_series,
+    in_time_order,
+    nearest_outside,
+    overlay,
+    trim,
+    within_slice,
+)
 from plantseries.schemas import SERIES
 from plantseries.session import slice_length, spread
 
@@ -67,7 +77,8 @@ def time_weighted(
     )
     slices = _summarize_slices(signal.where(grid.contains("ts")), grid, keys, linear)
     slices = slices.unionByName(_as_slices(outside, keys), allowMissingColumns=True)
-    buckets = _fill_buckets(_close_slices(slices, grid, keys, linear), grid, keys, linear, keep_empty)
+    closed = _close_slices(slices, grid, keys, linear, _cuts_buckets(signal, grid.interval))
+    buckets = _fill_buckets(closed, grid, keys, linear, keep_empty)
     return _with_time_statistics(buckets, grid.interval)
 
 
@@ -90,7 +101,7 @@ def event_weighted(
     bucket = floor_timestamp(SLICE, interval, origin)
     totals = ordered.groupBy(SLICE, *keys).agg(*moments.combine(Piece.level("value", "1L")))
     totals = totals.withColumn("bucket_ts", bucket)
-    if interval > slice_length(signal.sparkSession):
+    if _cuts_buckets(signal, interval):
         totals = moments.merge(totals, [*keys, "bucket_ts"])
     return totals.selectExpr(
         *keys,
@@ -200,17 +211,22 @@ def window_means(signal: DataFrame, windows: DataFrame, length: timedelta) -> Da
 def in_bucket_slices(signal: DataFrame, keys: Sequence[str], origin: datetime | str, interval: timedelta) -> DataFrame:
     """Order samples in slices that restart at every bucket, and anchor each slice at its first value.
 
-    Only the buckets of busy series are cut. Every other series has one slice per bucket, however large the cluster.
+    A signal that brings its own cuts is sliced at those, so that only busy series have their buckets cut, and into even
+    parts. Any other is sliced by the clock. Nothing is counted either way.
     """
-    longest = slice_length(signal.sparkSession)
-    into_slice = F.pmod(micros_between(instant(origin), "ts"), micros(interval))
-    if interval > longest:
-        signal = signal.join(hot_keys(signal, keys), list(keys), "left")
-        into_slice = F.when(F.isnull("_lanes"), into_slice).otherwise(into_slice % micros(longest))
-    ordered = in_time_order(signal, keys, slice_start=shift("ts", -into_slice))
+    into_bucket = F.pmod(micros_between(instant(origin), "ts"), micros(interval))
+    if CUT in signal.columns:
+        slice_start = F.greatest(shift("ts", -into_bucket), CUT)
+    else:
+        slice_start = shift("ts", -(into_bucket % micros(slice_length(signal.sparkSession))))
+    ordered = in_time_order(signal, keys, slice_start=slice_start)
     return ordered.withColumn(COMMON_ANCHOR, F.first("value", ignorenulls=True).over(within_slice(keys)))
 
 
+def _cuts_buckets(signal: DataFrame, interval: timedelta) -> bool:
+    return CUT in signal.columns or interval > slice_length(signal.sparkSession)
+
+
 def _with_time_statistics(buckets: DataFrame, interval: timedelta) -> DataFrame:
     return buckets.selectExpr(
         "*",
@@ -252,7 +268,7 @@ def _as_slices(single_samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _close_slices(slices: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None) -> DataFrame:
+def _close_slices(slices: DataFrame, grid: Grid, keys: Sequence[str], linear: str | None, are_cut: bool) -> DataFrame:
     """One row per series and bucket with samples: its statistics, and the segment that leaves it.
 
     Each slice adds a head, from the sample before it or from the bucket's start. The last slice of
@@ -276,7 +292,7 @@ def _close_slices(slices: DataFrame, grid: Grid, keys: Sequence[str], linear: st
     anchor = F.coalesce("anchor", "tail_anchor", "head_mean")
     leaving = ("last_t", "last_value", "next_t", "next_value")
 
-    if grid.interval <= slice_length(slices.sparkSession):
+    if not are_cut:
         merged = moments.combine(*parts, across_rows=False)
         anchored = closed.withColumn(COMMON_ANCHOR, anchor)
         return anchored.select(*keys, "bucket", *merged, "n_samples", "value_sum", "prior_t", *leaving)

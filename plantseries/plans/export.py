@@ -4,53 +4,39 @@ Files are written first, then their manifest, then receipts, and the ledger last
 atomic and file names are deterministic. A run that stops anywhere is therefore repaired by running
 again, and one with nothing pending writes no files.
 
-A file is *open* from its staging until it has arrived and the ledger says so. New work starts behind
-the open files, and every run sends those that are still missing, so nothing is lost or staged twice.
+New work leaves out whatever has been staged, delivered or not, and every run sends the files that are
+still missing, so nothing is lost or staged twice.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import from_micros, instant, shift
+from plantseries.functions.times import instant
 from plantseries.operators import ledger as marks
 from plantseries.operators import pending
-from plantseries.operators.groups import descending, first_per_key, with_group_values
-from plantseries.operators.renames import label_statistics
+from plantseries.operators.groups import with_group_values
+from plantseries.operators.renames import column_position, label_statistics
 from plantseries.plans.historians import ExportPlan, Historian
+from plantseries.plans.outbox import Outbox, exported_values
+from plantseries.plans.progress import MarkProgress, Progress, SpanProgress
 from plantseries.profiles import Profile
-from plantseries.schemas import ASSET, CHANNEL, LEDGER_KEY, PLANT
+from plantseries.schemas import LEDGER_KEY
 from plantseries.session import run_together
-from plantseries.sinks.delivery import RECEIPT_SCHEMA, Transport
+from plantseries.sinks.delivery import Transport
 from plantseries.sinks.reports import write_missing_tags, write_report
-from plantseries.sinks.wide_files import read_wide_cells, write_wide_files
-from plantseries.storage.files import discard, file_away
-from plantseries.storage.paths import SharedPath
 from plantseries.storage.scratch import materialize
-from plantseries.storage.tables import LogTable, SnapshotTable, empty_frame
-
-MANIFEST_SCHEMA = """
-    file_path string, profile string, plant_name string, asset_name string, batch_no int,
-    window_start timestamp, window_end timestamp, n_rows bigint, size_bytes bigint, staged_at timestamp,
-    columns array<struct<
-        column_name: string, tag_name: string, statistic: string, last_ts: timestamp,
-        filled_times: array<timestamp>, null_times: array<timestamp>
-    >>,
-    value_counts array<bigint>, manifest_no bigint"""
-
-_FILE_FIELDS = (*ASSET, "batch_no", "window_start", "window_end")
+from plantseries.storage.tables import SnapshotTable, empty_frame
 
 
 class ExportJob:
     """One profile's export, with everything it keeps under the folder ``root``.
 
-    Files are staged in ``staging/<profile>``. The tables ``manifest``, ``receipts`` and ``ledger``
-    and the reports in ``missing_tags`` and ``waiting_tags`` each have a subfolder per profile too.
-    A run deletes only files that it wrote itself. Those of earlier runs are kept in ``sent_late`` once delivered.
+    Besides the folders of its ``Outbox``, these are the tables ``ledger`` and ``progress`` and the reports
+    ``missing_tags`` and ``waiting_tags``, each with a subfolder per profile.
 
     Args:
         channels: rows of ``load_channel_lists``; those of other profiles are ignored.
@@ -73,9 +59,8 @@ class ExportJob:
         self.channels = channels.where(F.col("profile") == profile.name)
         self.tag_map = tag_map
         self.imported_ledger = imported_ledger
-        self.staging = str(SharedPath(self.spark, f"{root}/staging"))
-        self.manifests = LogTable(self.spark, f"{root}/manifest/{profile.name}", MANIFEST_SCHEMA)
-        self.receipts = LogTable(self.spark, f"{root}/receipts/{profile.name}", f"{RECEIPT_SCHEMA}, manifest_no bigint")
+        self.outbox = Outbox(self.spark, root, profile.name)
+        self.receipts = self.outbox.receipts
         self.saved_ledger = SnapshotTable(self.spark, f"{root}/ledger/{profile.name}", marks.LEDGER_SCHEMA)
 
     def run(
@@ -87,21 +72,24 @@ class ExportJob:
         cutoff: datetime | None = None,
         horizon: datetime | None = None,
     ) -> DataFrame:
-        """Export everything that is pending, and return the manifest of the new files and those left open before.
+        """Export everything that is pending, and return the manifest of the files staged since the last finished run.
 
         The ``cutoff`` is by default the end of the day before ``as_of``. Without a transport, a staged
         file counts as delivered. With one, each mark moves up to the tag's first failed file, and the
         files that arrived leave staging.
         """
         written = self.stage(historian, cutoff or pending.cutoff_of(as_of), as_of, horizon)
-        files = self.open_files()
-        if not self._open_manifests():
-            return files
+        recent, progress = self.outbox.recent_files(), self._progress(historian)
+        if not self.outbox.has_open_files:
+            return recent
         if transport is None:
-            self.saved_ledger.replace(marks.upsert_ledger(self.ledger(), _offers(files), as_of), self._versions())
+            self._record(progress, self.outbox.open_files().withColumn("has_arrived", F.lit(True)), True, as_of)
+            self.outbox.settle_all()
         else:
-            self._transfer(_with_file_id(files), written, transport, as_of)
-        return files
+            sent = self.outbox.send(transport)
+            self._record(progress, sent, sent.where("not has_arrived").isEmpty(), as_of)
+            self.outbox.settle(sent, written)
+        return recent
 
     def ledger(self) -> DataFrame:
         """The profile's marks as they stand."""
@@ -111,12 +99,7 @@ class ExportJob:
 
     def manifest(self) -> DataFrame:
         """Every file that any run has staged, as it was staged last."""
-        return _as_staged_last(self.manifests.read())
-
-    def open_files(self) -> DataFrame:
-        """The files that were staged since the last run that ended with everything delivered and recorded."""
-        files = self.manifests.read_since(self.saved_ledger.progress.get("manifests", 0))
-        return _as_staged_last(files) if self._open_manifests() > 1 else files
+        return self.outbox.manifest()
 
     def stage(
         self, historian: Historian, cutoff: datetime, run_ts: datetime, horizon: datetime | None = None
@@ -126,131 +109,53 @@ class ExportJob:
         A tag waits if the historian lacks some of its buckets, or if it needs values from before ``horizon``.
         """
         historian.check(self.profile)
-        reached = self.ledger()
-        if self._open_manifests():
-            reached = marks.upsert_ledger(reached, _offers(self.open_files()), run_ts)
-        located = historian.locate(self.channels)
-        candidates = materialize(pending.candidate_ranges(located, reached, cutoff, self._profiles))
+        progress = self._progress(historian)
+        marked = progress.with_marks(historian.locate(self.channels), self.ledger(), run_ts)
+        candidates = materialize(pending.ranges_after_marks(marked, cutoff, self._profiles))
         checked = candidates.withColumnRenamed("is_known", "tag_exists")
+        ranges = candidates.where("n_buckets > 0")
         manifest, _ = run_together(
             self.spark,
-            lambda: self._write_files(self._plan(candidates, horizon), historian, run_ts),
+            lambda: self._write_files(_within_horizon(ranges, horizon), historian, progress, run_ts),
             lambda: write_missing_tags(checked, f"{self.root}/missing_tags/{self.profile.name}"),
         )
+        progress.record_ranges(candidates)
         if horizon is not None or not historian.fills_grid:
-            self._report_waiting(candidates.where("is_known and n_buckets > 0"), manifest)
+            tag = ["plant_name", "tag_name"]
+            waiting = progress.waiting(ranges.where("is_known"), manifest).select(*tag, "waiting_from", "waiting_until")
+            write_report(waiting, f"{self.root}/waiting_tags/{self.profile.name}", tag)
         return manifest
 
     def read_back(self, manifest: DataFrame, folder: str | None = None) -> DataFrame:
         """Every exported value of the manifest's files as a long row, read from staging or a delivery ``folder``."""
-        return exported_values(manifest, folder or self.staging)
-
-    def _open_manifests(self) -> int:
-        return self.manifests.version - self.saved_ledger.progress.get("manifests", 0)
-
-    def _versions(self) -> dict[str, int]:
-        return {"manifests": self.manifests.version, "receipts": self.receipts.version}
-
-    def _transfer(self, files: DataFrame, written: DataFrame, transport: Transport, as_of: datetime) -> None:
-        settled = self.saved_ledger.progress
+        return exported_values(manifest, folder or self.outbox.staging)
 
-        def successes() -> DataFrame:
-            return _with_file_id(self.receipts.read_since(settled.get("receipts", 0)).where("delivered"))
+    def _progress(self, historian: Historian) -> Progress:
+        return (MarkProgress if historian.fills_grid else SpanProgress)(self.outbox, self.profile)
 
-        attempts = transport.deliver(files.join(successes(), "file_id", "left_anti"), self.staging)
-        self.receipts.append(attempts.join(files.select("file_path", "manifest_no"), "file_path"))
-        arrivals, ledger = successes(), self.ledger()
-        committed = marks.commit_deliveries(ledger, _offers(files), arrivals)
-        self.saved_ledger.replace(marks.upsert_ledger(ledger, marks.committed_offers(committed), as_of), settled)
-        self._release(files.join(arrivals, "file_id", "left_semi").select("file_path"), written.select("file_path"))
-        if files.join(arrivals, "file_id", "left_anti").isEmpty():
-            self.saved_ledger.record(self._versions())
-
-    def _release(self, arrived: DataFrame, written: DataFrame) -> None:
-        staging, kept = self.staging, str(SharedPath(self.spark, f"{self.root}/sent_late/{uuid.uuid4().hex}"))
-        own, earlier = written.join(arrived, "file_path", "left_semi"), arrived.join(written, "file_path", "left_anti")
-        run_together(
-            self.spark,
-            lambda: own.foreachPartition(lambda rows: discard(staging, (row.file_path for row in rows))),
-            lambda: earlier.foreachPartition(lambda rows: file_away(staging, (row.file_path for row in rows), kept)),
-        )
-
-    def _report_waiting(self, ranges: DataFrame, manifest: DataFrame) -> None:
-        due = ranges.groupBy(*LEDGER_KEY).agg(F.min("range_start").alias("since"), F.max("range_end").alias("until"))
-        staged = _offers(manifest).groupBy(*LEDGER_KEY).agg(F.max("last_ts").alias("last_ts"))
-        since = F.coalesce(shift("last_ts", self.profile.interval), "since").alias("waiting_from")
-        spans = due.join(staged, list(LEDGER_KEY), "left").select("plant_name", "tag_name", since, "until")
-        waiting = spans.where("waiting_from < until").withColumnRenamed("until", "waiting_until")
-        write_report(waiting, f"{self.root}/waiting_tags/{self.profile.name}", ["plant_name", "tag_name"])
-
-    def _plan(self, candidates: DataFrame, horizon: datetime | None) -> ExportPlan | None:
-        ranges = candidates.where("n_buckets > 0")
-        if horizon is not None:
-            ranges = with_group_values(ranges, LEDGER_KEY, needs_from=F.min("range_start"))
-            ranges = ranges.where(F.col("needs_from") >= instant(horizon))
+    def _write_files(self, ranges: DataFrame, historian: Historian, progress: Progress, run_ts: datetime) -> DataFrame:
         known = ranges.where("is_known")
-        ((start, end),) = known.agg(F.unix_micros(F.min("range_start")), F.unix_micros(F.max("range_end"))).collect()
-        if start is None:
-            return None
+        if (reach := historian.reach(known)) is None:
+            return empty_frame(self.spark, self.outbox.manifests.schema)
         # Unknown tags keep their place in a batch, so that batch numbers do not shift with the catalog.
-        batched = pending.batch_tags(ranges, self._profiles).where("is_known")
-        labelled = label_statistics(pending.assign_export_files(batched, self._profiles), self.tag_map, self.profile)
-        columns = labelled.withColumn("position", self._column_position())
-        return ExportPlan(self.profile, known, columns, from_micros(start), from_micros(end))
-
-    def _column_position(self) -> Column:
-        """Tags in list order but states last, each with its statistics in the profile's order."""
-        tag_place = F.col("tag_order") + F.when(F.col("tag_role") == "state", 1 << 32).otherwise(0)
-        statistics = list(self.profile.statistics)
-        return tag_place * len(statistics) + F.array_position(F.lit(statistics), F.col("statistic"))
-
-    def _write_files(self, plan: ExportPlan | None, historian: Historian, run_ts: datetime) -> DataFrame:
-        if plan is None:
-            return empty_frame(self.spark, self.manifests.schema)
-        column_fields = ("tag_name", "statistic", "last_ts", *historian.column_fields)
+        batched = pending.with_tag_lists(pending.batch_tags(ranges, self._profiles).where("is_known"))
+        labelled = label_statistics(batched, self.tag_map, self.profile)
+        columns = historian.fill(ExportPlan(self.profile, known, labelled, reach, progress.written_spans()))
+        # Where a later run can add to the same window, its file must not replace the earlier one.
+        edition = None if historian.fills_grid else F.lit(self.outbox.next_manifest_no)
+        named = pending.name_files(columns, self._profiles, edition)
         interval = self.profile.interval if historian.fills_grid else None
-        manifest = write_wide_files(historian.fill(plan), self.staging, _FILE_FIELDS, column_fields, interval)
-        stamps = {"staged_at": instant(run_ts), "manifest_no": F.lit(self.manifests.version + 1).cast("long")}
-        return self.manifests.append(manifest.withColumns(stamps))
-
-
-def file_columns(manifest: DataFrame) -> DataFrame:
-    """One row per column of each file in an export manifest, with its tag, ``last_ts`` and ``n_values``."""
-    entries = manifest.withColumn("entry", F.explode(F.arrays_zip("columns", "value_counts")))
-    of_file = (*PLANT, "file_path", "manifest_no", "window_start", "n_rows")
-    return entries.selectExpr(*of_file, "entry.columns.*", "entry.value_counts as n_values")
-
-
-def exported_values(manifest: DataFrame, folder: str) -> DataFrame:
-    """Every exported value of an export manifest's files as a long row, read from the files in ``folder``."""
-    fields = read_wide_cells(manifest, folder).drop("column_name")
-    exported = fields.where("value is not null or null_times is null or array_contains(null_times, bucket_ts)")
-    return exported.withColumnsRenamed({"heading": "column_name", "value": "export_value"})
-
-
-def channel_totals(values: DataFrame, *others: Column) -> DataFrame:
-    """Per channel of ``exported_values``: its first and last bucket, its fields, and the mean of its values.
-
-    Of a wind channel's four statistics, only the averages enter that mean. ``others`` are further aggregates.
-    """
-    return values.groupBy(*CHANNEL).agg(
-        F.expr("min(bucket_ts) as first_ts"),
-        F.expr("max(bucket_ts) as last_ts"),
-        F.expr("count(*) as n_cells"),
-        F.expr("count(export_value) as n_values"),
-        F.expr("avg(if(profile != 'wind' or statistic = 'Avg', export_value, null)) as avg_value"),
-        *others,
-    )
-
-
-def _as_staged_last(files: DataFrame) -> DataFrame:
-    return first_per_key(files, ["file_path"], descending(F.zeroifnull("manifest_no")))
-
+        placed = named.withColumn("position", column_position(self.profile))
+        return self.outbox.stage(placed, historian.column_fields, interval, run_ts)
 
-def _with_file_id(rows: DataFrame) -> DataFrame:
-    """A path can be staged again with more values, and the receipt of the earlier file must not count for that."""
-    return rows.withColumn("file_id", F.struct("file_path", "manifest_no"))
+    def _record(self, progress: Progress, files: DataFrame, all_arrived: bool, as_of: datetime) -> None:
+        ledger = self.ledger()
+        updated = marks.upsert_ledger(ledger, progress.offers(ledger, files, all_arrived), as_of)
+        progress.record_deliveries(self.saved_ledger.replace(updated), files, all_arrived)
 
 
-def _offers(manifest: DataFrame) -> DataFrame:
-    return _with_file_id(file_columns(manifest).where("last_ts is not null"))
+def _within_horizon(ranges: DataFrame, horizon: datetime | None) -> DataFrame:
+    if horizon is None:
+        return ranges
+    needs = with_group_values(ranges, LEDGER_KEY, needs_from=F.min("range_start"))
+    return needs.where(F.col("needs_from") >= instant(horizon))

@@ -7,33 +7,39 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import DAY, floor_timestamp, shift
+from plantseries.functions.times import DAY, instant, shift
 from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
-from plantseries.operators.groups import with_group_values
 from plantseries.operators.layout import cells_per_window
 from plantseries.operators.page_series import PAGE_INTERVAL, export_points, points_on_range_grids
+from plantseries.operators.pending import export_windows
+from plantseries.operators.reach import Reach
 from plantseries.operators.signals import limit_hold, to_signal
+from plantseries.operators.spans import SPAN, spans_hold, spans_of_times
 from plantseries.operators.summaries import summaries
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.carry_ins import CarryIns
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
-from plantseries.schemas import LEDGER_KEY, SERIES
+from plantseries.schemas import FILE_COLUMN, SERIES
+from plantseries.sources.sample_index import SampleIndex
 
 _RANGE = ("range_start", "range_end")
 
 
 class ExportPlan(NamedTuple):
-    """One run's work: pending ``ranges``, all within ``[start, end)``, and the file ``columns`` they fill."""
+    """One run's work: the pending ``ranges`` within a ``reach``, and as ``columns`` their rows for each statistic.
+
+    ``written`` has the spans of those ranges that earlier runs have exported already, for sources with holes.
+    """
 
     profile: Profile
     ranges: DataFrame
     columns: DataFrame
-    start: datetime
-    end: datetime
+    reach: Reach
+    written: DataFrame | None = None
 
 
 class Historian(ABC):
@@ -57,31 +63,47 @@ class Historian(ABC):
     def locate(self, channels: DataFrame) -> DataFrame:
         """Add ``is_known``, false for tags that the source lacks, and whatever ``fill`` needs."""
 
+    @abstractmethod
+    def reach(self, ranges: DataFrame) -> Reach | None:
+        """What has to be read for the ranges of known channels; ``None`` if there are none."""
+
     @abstractmethod
     def fill(self, plan: ExportPlan) -> DataFrame:
-        """Add ``times``, ``values``, and ``last_ts``, the mark that it offers if any, to each file column."""
+        """Cut the columns into file windows, and give each its ``times``, its ``values`` and its ``last_ts``."""
 
 
 class SummarizingHistorian(Historian):
-    """A source of raw samples, which the export summarizes itself."""
+    """A source of raw samples, which the export summarizes itself. With an ``index``, by that one's slices."""
 
     catalog: DataFrame
+    index: SampleIndex | None = None
 
     def locate(self, channels: DataFrame) -> DataFrame:
         return with_points(channels, self.catalog).withColumn("is_known", F.isnotnull("point_id"))
 
+    def reach(self, ranges: DataFrame) -> Reach | None:
+        return Reach.of(ranges, "point_name")
+
     @abstractmethod
-    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
-        """A signal that is right from ``start`` to ``end``."""
+    def signal_for(self, reach: Reach) -> DataFrame:
+        """A signal that is right from each tag's own start to the end."""
 
     def fill(self, plan: ExportPlan) -> DataFrame:
-        profile, ranges, columns, start, end = plan
-        signal = self.signal_for(start, end)
-        if profile.max_hold:
-            signal = limit_hold(signal, profile.max_hold, start)
-        # The overall bounds are literals, so they reach the scan.
-        recent = signal_of_points(signal.where(Grid.single(start, end).contains("ts")), ranges, _RANGE)
-        history = recent.unionByName(carried_into_points(signal, ranges, start, _RANGE))
+        windows = export_windows(plan.columns, {plan.profile.name: plan.profile})
+        filled = self.fill_windows(plan._replace(columns=windows))
+        return filled.withColumn("last_ts", shift("window_end", -plan.profile.interval))
+
+    def fill_windows(self, plan: ExportPlan) -> DataFrame:
+        """Add the ``times`` and ``values`` of the covered buckets to columns that have their ``window_start``."""
+        profile, ranges, columns, reach, _ = plan
+        signal = self.signal_for(reach)
+        if hold := profile.max_hold:
+            unexpired = signal.where(reach.from_own_start(lambda start: F.col("ts") >= instant(start - hold)))
+            signal = limit_hold(unexpired, hold, reach.earliest)
+        inside = signal.where(reach.contains())
+        recent = signal_of_points(self.index.sliced(inside) if self.index else inside, ranges, _RANGE)
+        carried = carried_into_points(signal.where(~reach.has_begun()), ranges, reach.start, _RANGE)
+        history = recent.unionByName(carried, allowMissingColumns=True)
         buckets = summaries(recent, Grid(*_RANGE, profile.interval), profile.basis, ["point_id"], history=history)
         keys = ["point_id", *_RANGE]
         needed = {statistic: STATISTIC_COLUMNS[statistic] for statistic in profile.statistics}
@@ -90,11 +112,7 @@ class SummarizingHistorian(Historian):
             F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()
         ]
         return columns.join(windows, [*keys, "window_start"], "left").withColumns(
-            {
-                "times": F.col("cells.bucket_ts"),
-                "values": F.coalesce(*choices),
-                "last_ts": shift("window_end", -profile.interval),
-            }
+            {"times": F.col("cells.bucket_ts"), "values": F.coalesce(*choices)}
         )
 
 
@@ -105,7 +123,7 @@ class SampleHistorian(SummarizingHistorian):
     signal: DataFrame
     catalog: DataFrame
 
-    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
+    def signal_for(self, reach: Reach) -> DataFrame:
         return self.signal
 
 
@@ -116,9 +134,10 @@ class ResumingHistorian(SummarizingHistorian):
     samples: DataFrame
     catalog: DataFrame
     carry_ins: CarryIns
+    index: SampleIndex | None = None
 
-    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
-        return self.carry_ins.signal_from(self.samples, start)
+    def signal_for(self, reach: Reach) -> DataFrame:
+        return self.carry_ins.signal_for(self.samples, reach)
 
     def prepare_next_run(self, cutoff: datetime) -> None:
         # A plant whose buckets do not start at midnight resumes up to a day before the cutoff.
@@ -132,8 +151,12 @@ class ArchiveHistorian(SummarizingHistorian):
     archive: SampleArchive
     catalog: DataFrame
 
-    def signal_for(self, start: datetime, end: datetime) -> DataFrame:
-        return to_signal(self.archive.read_with_carry_in(start, end))
+    def signal_for(self, reach: Reach) -> DataFrame:
+        samples = self.archive.read_with_carry_in(reach.start, reach.end)
+        if reach.backfills:
+            older, is_backfilled = self.archive.read_with_carry_in(reach.earliest, reach.end), reach.is_backfilled()
+            samples = samples.where(~is_backfilled).union(older.where(is_backfilled))
+        return to_signal(samples)
 
 
 @dataclass(frozen=True)
@@ -141,18 +164,18 @@ class PageHistorian(Historian):
     """Decoded points that the web historian has already summarized. Tags match by exact name.
 
     The pages must have been requested at ``interval``, and serve only profiles that have it. A tag without
-    points in a window has no column in that file. Its mark stops before the first pending bucket that any of
-    its statistics lacks, so whatever is fetched later is still exported.
+    new points in a window has no column in that file. Its mark stops before the first pending bucket that any of
+    its statistics lacks, while the points beyond are exported, each once, as soon as they land.
 
-    The manifest lists each column's ``filled_times``, which were copied into gaps, and its
-    ``null_times``, the points without a value, which a file cannot tell from absent points.
+    The manifest lists each column's times as ``spans``, its ``filled_times``, which were copied into gaps, and
+    its ``null_times``, the points without a value, which a file cannot tell from absent points.
     """
 
     points: DataFrame
     interval: timedelta = PAGE_INTERVAL
 
     fills_grid: ClassVar[bool] = False
-    column_fields: ClassVar[tuple[str, ...]] = ("filled_times", "null_times")
+    column_fields: ClassVar[tuple[str, ...]] = ("filled_times", "null_times", "spans")
 
     def check(self, profile: Profile) -> None:
         if profile.interval != self.interval:
@@ -161,21 +184,36 @@ class PageHistorian(Historian):
     def locate(self, channels: DataFrame) -> DataFrame:
         return channels.withColumn("is_known", F.isnotnull("server_name"))
 
+    def reach(self, ranges: DataFrame) -> Reach | None:
+        # Tags lie inside the pages' bodies, so naming them would spare no reading.
+        return Reach.of(ranges, max_named=0)
+
     def fill(self, plan: ExportPlan) -> DataFrame:
         keys = [*SERIES, "statistic", *_RANGE]
         points = self.pending_points(plan, plan.ranges.select(*SERIES, *_RANGE).distinct())
         windows = cells_per_window(points, keys, plan.profile.file_span, "range_start", ["point_value", "is_filled"])
-        landed = F.transform("cells", lambda cell: floor_timestamp(cell["bucket_ts"], self.interval, "window_start"))
-        buckets = Grid("window_start", "window_end", self.interval).bucket_starts()
-        hole = F.array_min(F.array_except(buckets, F.coalesce(landed, F.array())))
-        columns = plan.columns.join(windows, [*keys, "window_start"], "left").withColumn("hole", hole)
-        columns = with_group_values(columns, LEDGER_KEY, first_hole=F.min("hole"))
-        unbroken = F.filter("cells.bucket_ts", lambda ts: F.isnull("first_hole") | (ts < F.col("first_hole")))
-        return columns.where("cells is not null").withColumns(
+        written = plan.written.groupBy(*FILE_COLUMN).agg(F.collect_list(F.struct(*SPAN)).alias("written"))
+
+        def meets_window(span: Column) -> Column:
+            return (span["span_start"] < F.col("window_end")) & (span["span_end"] > F.col("window_start"))
+
+        def unwritten_cells(spans: Column) -> Column:
+            return F.filter("cells", lambda cell: ~spans_hold(spans, cell["bucket_ts"], self.interval))
+
+        # The one-element array has the window's spans picked once, and not again for each cell.
+        fresh = F.explode(F.transform(F.array(F.filter("written", meets_window)), unwritten_cells))
+        columns = (
+            plan.columns.join(windows, keys)
+            .join(written, list(FILE_COLUMN), "left")
+            .withColumn("window_end", F.least(shift("window_start", plan.profile.file_span), "range_end"))
+            .withColumn("cells", fresh)
+        )
+        return columns.where("size(cells) > 0").withColumns(
             {
                 "times": F.col("cells.bucket_ts"),
                 "values": F.col("cells.point_value"),
-                "last_ts": F.array_max(unbroken),
+                "last_ts": F.array_max("cells.bucket_ts"),
+                "spans": spans_of_times(F.col("cells.bucket_ts"), self.interval),
                 "filled_times": F.filter("cells", lambda cell: cell["is_filled"])["bucket_ts"],
                 "null_times": F.filter("cells", lambda cell: cell["point_value"].isNull())["bucket_ts"],
             }
@@ -184,7 +222,7 @@ class PageHistorian(Historian):
     def pending_points(self, plan: ExportPlan, ranges: DataFrame) -> DataFrame:
         """The repaired points inside each distinct series and range."""
         points = export_points(self.points, plan.profile.statistics, self.interval)
-        recent = points.where(Grid.single(plan.start, plan.end).contains("bucket_ts"))
+        recent = points.where(plan.reach.contains("bucket_ts"))
         # A series has about one point per bucket here, so no key is hot.
         return recent.join(ranges, list(SERIES)).where(Grid(*_RANGE, self.interval).contains("bucket_ts"))
 

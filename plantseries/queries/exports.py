@@ -11,15 +11,17 @@ from plantseries.functions.times import DAY, HOUR
 from plantseries.operators.layout import pivot_wide
 from plantseries.operators.sheets import SHEET_PROFILES, block_channels
 from plantseries.operators.summaries import Basis
-from plantseries.plans.export import ExportJob, channel_totals, exported_values
+from plantseries.plans.export import ExportJob
 from plantseries.plans.fleet import FleetSettings, export_fleet, open_historians, run_fleet_export
 from plantseries.plans.historians import Historian, PageHistorian
+from plantseries.plans.outbox import channel_totals, exported_values
+from plantseries.plans.repairs import repair_fleet, repaired_values
 from plantseries.plans.server_files import write_server_files
 from plantseries.profiles import SOLAR, STATISTIC_COLUMNS, STORAGE, TRACKER, WIND, Profile, Resume
 from plantseries.queries.channel_lists import convert_block_channel_list
 from plantseries.queries.pages import decode_pages
 from plantseries.queries.period import AS_OF, END, buckets_of
-from plantseries.schemas import CHANNEL
+from plantseries.schemas import CHANNEL, FILE_COLUMN
 from plantseries.session import run_together
 from plantseries.sinks.wide_files import read_wide_cells, read_wide_files
 from plantseries.sources.folder import DataFolder
@@ -111,6 +113,13 @@ def tracker_page_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return cells.selectExpr(*_TRACKER_CELL, "array_contains(filled_times, bucket_ts) as is_filled")
 
 
+def repair_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export again the buckets behind the marks that never arrived, and the solar ones that late samples changed."""
+    root = out_dir or scratch_folder(spark, "repairs")
+    values = repaired_values(repair_fleet(DataFolder(spark, data_dir), root, AS_OF), f"{root}/staging")
+    return values.select(*FILE_COLUMN, "bucket_ts", "reason", "column_name", "export_value")
+
+
 def write_wide_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all sensors' hourly averages as plain wide files, and describe each file from its content."""
     root, key = out_dir or scratch_folder(spark, "wide-csv"), ["server_name", "batch_no", "window_start", "file_path"]

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from plantseries.functions import times
 from plantseries.operators import cleaning, retrieval
 from plantseries.operators.catalog import with_continuity
+from plantseries.operators.grid import Grid
 from plantseries.plans.archive import ReceivedSamples, SampleArchive
+from plantseries.plans.extracts import ExtractRequest, write_search_extracts
 from plantseries.queries.period import END, START, buckets_of
 from plantseries.schemas import SERIES
 from plantseries.sources.folder import DataFolder
+from plantseries.sources.sample_index import SampleIndex
 from plantseries.storage.scratch import scratch_folder
 
 _SCANNED_RANGE = (datetime(2024, 3, 5, 12, tzinfo=UTC), datetime(2024, 3, 10, tzinfo=UTC))
@@ -28,6 +31,19 @@ def ingest_samples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return archive.account_for(data.samples)
 
 
+def index_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the index that summaries and lookups use, and show each series' rows and edge samples per day."""
+    index = SampleIndex(spark, out_dir or scratch_folder(spark, "sample-index"))
+    index.update(DataFolder(spark, data_dir).samples)
+    return index.read().groupBy(*SERIES, times.utc_date("first.ts").alias("sample_day")).agg(
+        F.expr("sum(n_rows) as n_rows"),
+        F.expr("min(first.ts) as first_ts"),
+        F.expr("min_by(first.sample_id, first.ts) as first_sample_id"),
+        F.expr("max(last.ts) as last_ts"),
+        F.expr("max_by(last.sample_id, last.ts) as last_sample_id"),
+    )
+
+
 def scan_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the readings by day, and read a range of all power sensors from only the days it touches."""
     data = DataFolder(spark, data_dir)
@@ -74,6 +90,14 @@ def recorded_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.withColumnRenamed("value", "value_num")
 
 
+def search_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an extract per saved search: two days of its points' readings above zero, and their 2-hour statistics."""
+    data, grid = DataFolder(spark, data_dir), Grid(*_RECORDED_RANGE, 2 * times.HOUR)
+    request = ExtractRequest(grid, retrieval.Boundary.INTERPOLATED, F.col("value") > 0, keep_filtered=True)
+    folder = out_dir or scratch_folder(spark, "extracts")
+    return write_search_extracts(data.signal, data.catalog, data.table("tag_searches"), request, folder)
+
+
 def filter_values(spark: SparkSession, data_dir: str, keep_filtered: bool = True) -> DataFrame:
     """Samples above 100. The other samples of those sensors are flagged, or dropped if ``keep_filtered`` is off."""
     values = retrieval.filter_values(DataFolder(spark, data_dir).signal, F.col("value") > 100, keep_filtered)
@@ -83,7 +107,8 @@ def filter_values(spark: SparkSession, data_dir: str, keep_filtered: bool = True
 def value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample at, before or after the time of each probe."""
     data = DataFolder(spark, data_dir)
-    return retrieval.value_as_of(data.samples, data.table("value_probes"))
+    probes = data.table("value_probes")
+    return retrieval.value_as_of(data.index.samples_for(data.samples, probes), probes)
 
 
 def current_values(spark: SparkSession, data_dir: str) -> DataFrame:

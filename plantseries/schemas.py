@@ -4,9 +4,12 @@ SERIES = ("server_name", "tag_name")
 PLANT = ("profile", "plant_name")
 ASSET = (*PLANT, "asset_name")
 CHANNEL = (*ASSET, "tag_name")
+FILE_COLUMN = (*CHANNEL, "statistic")
 LEDGER_KEY = (*PLANT, "tag_name")
 SHEET = ("workbook_id", "sheet_name")
 
+CHANNEL_SCHEMA = ", ".join(f"{name} string" for name in CHANNEL)
+
 TABLES = {
     "tag_samples": (
         "sample_id bigint, server_name string, tag_name string, ts timestamp, value_num double, "

@@ -80,13 +80,17 @@ def write_quarantine(rejected: DataFrame, folder: str) -> str:
     return edition
 
 
+def write_split(rows: DataFrame, folder: str, split_by: str) -> DataFrame:
+    """Write Parquet with one subfolder per value of ``split_by``, and return the rows as written."""
+    edition = _next_edition(rows.sparkSession, folder)
+    rows.write.partitionBy(split_by).parquet(edition)
+    return rows.sparkSession.read.schema(rows.schema).parquet(edition)
+
+
 def write_screened(rows: DataFrame, folder: str) -> Screened:
     """In one pass, write rows with a ``reason`` to a quarantine folder and the others to a folder beside it."""
-    spark = rows.sparkSession
-    edition = _next_edition(spark, folder)
     sorted_out = rows.withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("rejected"))
-    sorted_out.write.partitionBy("verdict").parquet(edition)
-    written = spark.read.schema(sorted_out.schema).parquet(edition)
+    written = write_split(sorted_out, folder, "verdict")
     return Screened(*[written.where(F.col("verdict") == verdict).drop("verdict") for verdict in Screened._fields])
 
 

@@ -15,6 +15,7 @@ from plantseries.operators.sheets import SHEET_PROFILES, flat_channel_rows
 from plantseries.operators.signals import to_signal
 from plantseries.schemas import TABLES
 from plantseries.sources import csv_files, workbooks
+from plantseries.sources.sample_index import SampleIndex
 from plantseries.storage.paths import SharedPath
 from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import empty_frame
@@ -25,16 +26,25 @@ class DataFolder:
 
     Where a steering table is absent, the hand-kept files are read instead: ``channel_lists/*.xlsx``,
     ``tag_map/<profile>.csv`` and ``upload_ledger/<profile>/*.csv``. ``sheet_profiles`` names the sheets of those
-    workbooks that hold lists, each with its profile.
+    workbooks that hold lists, each with its profile. Tables that live elsewhere can be ``given`` by name.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sheet_profiles: Mapping[str, str] = SHEET_PROFILES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        sheet_profiles: Mapping[str, str] = SHEET_PROFILES,
+        given: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.sheet_profiles = sheet_profiles
+        self.given = given or {}
         self.path = SharedPath(spark, path)
 
     def table(self, name: str) -> DataFrame:
-        """One Parquet table, read with its fixed schema."""
+        """One table, read from Parquet with its fixed schema unless it was given."""
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}.parquet")
 
     @cached_property
@@ -47,6 +57,16 @@ class DataFolder:
         """The numeric signal of all series."""
         return to_signal(self.samples)
 
+    @cached_property
+    def index(self) -> SampleIndex:
+        """The index of the raw readings. Until it has been built, it passes them on as they are."""
+        return SampleIndex(self.spark, f"{self.path}/sample_index")
+
+    @cached_property
+    def sliced_signal(self) -> DataFrame:
+        """The signal for summaries, with the slices of the index if there is one."""
+        return self.index.sliced(self.signal)
+
     @cached_property
     def catalog(self) -> DataFrame:
         """The points that exist on each server."""
@@ -105,8 +125,8 @@ class DataFolder:
         return materialize(workbooks.read_sheet_cells(parts))
 
     def has(self, name: str) -> bool:
-        """Whether the folder holds this Parquet table."""
-        return (self.path / f"{name}.parquet").exists()
+        """Whether this table was given or lies in the folder."""
+        return name in self.given or (self.path / f"{name}.parquet").exists()
 
     def _table_or_csv(self, name: str, read: Callable[[SparkSession, str, str], DataFrame]) -> DataFrame:
         if self.has(name):

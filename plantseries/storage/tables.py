@@ -103,9 +103,9 @@ class SnapshotTable(_VersionedTable):
         """Make a draft the table's content."""
         self._commit({"all": draft}, progress)
 
-    def record(self, progress: Mapping) -> None:
-        """Change the recorded progress and keep the content."""
-        self._commit(self._parts(), progress)
+    def clear(self, progress: Mapping | None = None) -> None:
+        """Make the table empty."""
+        self._commit({}, progress)
 
 
 class LogTable(_VersionedTable):
