@@ -1,4 +1,4 @@
-"""Command line: ``python -m plantseries ingest|export|validate|query|queries``."""
+"""Command line: ``python -m plantseries ingest|index|export|repair|extract|validate|query|queries``."""
 
 from __future__ import annotations
 
@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import DAY, MINUTE, start_of
 from plantseries.operators import health
+from plantseries.operators.grid import Grid
+from plantseries.operators.retrieval import Boundary
 from plantseries.plans import validation
 from plantseries.plans.archive import SampleArchive
+from plantseries.plans.extracts import SUMMARY_KINDS, ExtractRequest, write_search_extracts
 from plantseries.plans.fleet import FleetSettings, run_fleet_export
 from plantseries.plans.lists import SOLAR_LAYOUTS, fleet_channels
+from plantseries.plans.outbox import file_columns
+from plantseries.plans.repairs import repair_fleet
 from plantseries.queries import all_queries
 from plantseries.session import build_session
+from plantseries.sinks.delivery import folder_transport
 from plantseries.sources.folder import DataFolder
+from plantseries.sources.sample_index import SLICE_ROWS
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,11 +37,33 @@ def main(arguments: Sequence[str] | None = None) -> None:
     ingest.add_argument("data_dir")
     ingest.set_defaults(run=_ingest)
 
+    index = commands.add_parser("index", help="bring the index of the raw samples up to date")
+    index.add_argument("data_dir")
+    index.add_argument("--slice-rows", type=int, default=SLICE_ROWS, help="how many samples one task sorts at a time")
+    index.set_defaults(run=_index)
+
     export = commands.add_parser("export", help="run the enabled export profiles")
     export.add_argument("data_dir")
     export.add_argument("settings", type=_settings_file, help="a TOML file of settings")
     export.set_defaults(run=_export)
 
+    repair = commands.add_parser("repair", help="export again what is missing or has changed behind the marks")
+    repair.add_argument("data_dir")
+    repair.add_argument("settings", type=_settings_file, help="the export's TOML file of settings")
+    repair.set_defaults(run=_repair)
+
+    extract = commands.add_parser("extract", help="write the values and summaries that each saved search finds")
+    extract.add_argument("data_dir")
+    extract.add_argument("out_dir")
+    extract.add_argument("start", type=datetime.fromisoformat)
+    extract.add_argument("end", type=datetime.fromisoformat)
+    extract.add_argument("--interval-minutes", type=int, default=60)
+    extract.add_argument("--boundary", type=Boundary, choices=list(Boundary), default=Boundary.INSIDE)
+    extract.add_argument("--where", default="true", help="an SQL condition on value for the recorded samples")
+    extract.add_argument("--keep-filtered", action="store_true", help="flag failing samples instead of dropping them")
+    extract.add_argument("--statistics", nargs="*", choices=SUMMARY_KINDS, default=list(SUMMARY_KINDS))
+    extract.set_defaults(run=_extract)
+
     validate = commands.add_parser("validate", help="report missing and silent tags")
     validate.add_argument("data_dir")
     validate.add_argument("out_dir")
@@ -70,6 +99,11 @@ def _ingest(options: argparse.Namespace) -> None:
     archive.record_closings()
 
 
+def _index(options: argparse.Namespace) -> None:
+    data = DataFolder(build_session(), options.data_dir)
+    data.index.update(data.samples, options.slice_rows)
+
+
 def _export(options: argparse.Namespace) -> None:
     ledger = run_fleet_export(DataFolder(build_session(), options.data_dir), options.settings)
     totals = ledger.groupBy("profile").agg(
@@ -80,6 +114,23 @@ def _export(options: argparse.Namespace) -> None:
     totals.orderBy("profile").show()
 
 
+def _repair(options: argparse.Namespace) -> None:
+    data, settings = DataFolder(build_session(), options.data_dir, options.settings.sheet_profiles), options.settings
+    transport = folder_transport(data.spark, settings.transfer_to) if settings.transfer_to else None
+    root = f"{settings.output_dir}/repairs"
+    manifest = repair_fleet(data, root, settings.as_of, settings.active_profiles, transport=transport)
+    repairs = file_columns(manifest).select("profile", F.inline("repairs"))
+    repairs.groupBy("profile", "reason").count().orderBy("profile", "reason").show()
+
+
+def _extract(options: argparse.Namespace) -> None:
+    data = DataFolder(build_session(), options.data_dir)
+    grid, condition = Grid(options.start, options.end, options.interval_minutes * MINUTE), F.expr(options.where)
+    request = ExtractRequest(grid, options.boundary, condition, options.keep_filtered, tuple(options.statistics))
+    written = write_search_extracts(data.signal, data.catalog, data.table("tag_searches"), request, options.out_dir)
+    written.groupBy("search_id").count().orderBy("search_id").show()
+
+
 def _validate(options: argparse.Namespace) -> None:
     data, interval = DataFolder(build_session(), options.data_dir), options.interval_minutes * MINUTE
     recent = validation.recent_grid(start_of(options.as_of, interval), options.days_back * DAY, interval)

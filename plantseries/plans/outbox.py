@@ -80,7 +80,8 @@ class Outbox:
         fields = ("tag_name", "statistic", "last_ts", *column_fields)
         manifest = write_wide_files(columns, self.staging, _FILE_FIELDS, fields, interval)
         stamps = {"staged_at": instant(run_ts), "manifest_no": F.lit(self.next_manifest_no).cast("long")}
-        return self.manifests.append(manifest.withColumns(stamps))
+        append = self.manifests.append if interval else self.manifests.append_unless_empty
+        return append(manifest.withColumns(stamps))
 
     def manifest(self) -> DataFrame:
         """Every file that any run has staged, as it was staged last."""

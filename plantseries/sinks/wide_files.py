@@ -1,8 +1,9 @@
 """Wide CSV files, plain or zipped: a ``timestamp`` column and then one column per series.
 
 Every file has a header of its own, which Spark's CSV writer cannot produce, and Spark has no ZIP
-codec. Data therefore travels as one row per file column, with its values in arrays, and a task lays
-out one file at a time, in blocks of lines, so that a turbine with very many tags needs no huge matrix.
+codec. Data therefore travels as one row per file column, with its values in arrays. Those are cut into
+blocks of lines, which Spark's external sort puts in order, and a task streams one block at a time into
+its file. Its memory thus grows with a file's columns, but not with its values.
 """
 
 from __future__ import annotations
@@ -11,14 +12,17 @@ import csv
 import io
 import posixpath
 import zipfile
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +46,7 @@ def write_wide_files(
     file_fields: Sequence[str] = (),
     column_fields: Sequence[str] = (),
     interval: timedelta | None = None,
+    block_fields: int = _FIELDS_PER_BLOCK,
 ) -> DataFrame:
     """The manifest of a set of wide files. Computing it writes them, so save it once and use the saved one.
 
@@ -53,6 +58,7 @@ def write_wide_files(
         column_fields: columns that describe the file column, to be copied to the manifest's ``columns``.
         interval: if given, a file has a line for each step from ``window_start`` to ``window_end``.
             Otherwise it has one for each time that any of its columns has.
+        block_fields: about how many fields a task holds at a time. It does not affect the files.
 
     Returns:
         One row per file with ``file_path``, the file fields, ``n_rows``, ``size_bytes``, ``columns``
@@ -67,32 +73,29 @@ def write_wide_files(
         "values",
         F.struct("file_path", *file_fields).alias("file"),
         F.struct("column_name", *column_fields).alias("column"),
-        *([F.unix_micros("window_start").alias("since"), F.unix_micros("window_end").alias("until")] if step else []),
+        F.unix_micros("window_start" if step else F.array_min("times")).alias("since"),
+        (F.unix_micros("window_end") if step else F.unix_micros(F.array_max("times")) + 1).alias("until"),
     )
     described = packed.select("file", F.array("column").alias("columns")).schema.toNullable()
     schema = _extended(described, "value_counts array<bigint>, n_rows bigint, size_bytes bigint")
     arrow_schema = to_arrow_schema(schema)
 
-    def write_file(table: pa.Table) -> pa.Table:
-        table = table.sort_by("position")
-        column = table["column"].combine_chunks()
-        times, values = table["times"].combine_chunks(), table["values"].combine_chunks()
-        cell_times, cell_columns = times.flatten().cast(pa.int64()).to_numpy(), pc.list_parent_indices(times).to_numpy()
-        cell_values = values.flatten().to_numpy(zero_copy_only=False)
-        lines = np.arange(table["since"][0].as_py(), table["until"][0].as_py(), step) if step else np.unique(cell_times)
-        cells = (np.searchsorted(lines, cell_times), cell_columns, cell_values)
-        content = _to_csv(column.field("column_name").to_pylist(), lines, *cells)
-        size = _store(f"{folder}/{table['file_path'][0].as_py()}", content, (len(lines) + 1) * (len(column) + 1))
-        entry = {
-            "file": table["file"][:1],
-            "columns": pa.ListArray.from_arrays([0, len(column)], column),
-            "value_counts": [np.bincount(cell_columns[~np.isnan(cell_values)], minlength=len(column))],
-            "n_rows": [len(lines)],
-            "size_bytes": [size],
-        }
-        return pa.table(entry).cast(arrow_schema)
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, of_file in groupby(_whole_blocks(batches), itemgetter(0)):
+            blocks = map(itemgetter(1), of_file)
+            header = next(blocks)
+            layout = _Layout(header, step, block_fields)
+            size = _store(f"{folder}/{name}", layout.content(blocks), header["most_fields"][0].as_py())
+            entry = {
+                "file": header["file"][:1],
+                "columns": pa.ListArray.from_arrays([0, len(header)], header["column"].combine_chunks()),
+                "value_counts": [layout.value_counts],
+                "n_rows": [layout.n_rows],
+                "size_bytes": [size],
+            }
+            yield from pa.table(entry).cast(arrow_schema).to_batches()
 
-    manifest = spread(packed, "file_path").groupBy("file_path").applyInArrow(write_file, schema)
+    manifest = _in_sorted_blocks(packed, step, block_fields).mapInArrow(write_files, schema)
     return manifest.select("file.*", "n_rows", "size_bytes", "columns", "value_counts")
 
 
@@ -139,27 +142,106 @@ def _extended(schema: StructType, more_fields: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(more_fields).fields])
 
 
-def _to_csv(
-    headings: Sequence[str], lines: np.ndarray, cell_lines: np.ndarray, cell_columns: np.ndarray, values: np.ndarray
-) -> Iterator[bytes]:
-    """The header, and then the lines, given by their times in ascending order, block by block."""
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow([TIME_HEADING, *headings])
-    yield header.getvalue().encode()
-
-    has_fractions = bool((lines % 1_000_000).any())
-    clock = pa.array(lines, pa.timestamp("us")).cast(pa.timestamp("us" if has_fractions else "s")).cast(pa.string())
-    options = arrow_csv.WriteOptions(include_header=False, quoting_style="none")
-    height, by_line = max(_FIELDS_PER_BLOCK // len(headings), 1), np.argsort(cell_lines, kind="stable")
-    for top in range(0, len(lines), height):
-        stamps = pc.binary_join_element_wise(clock[top : top + height], "+00:00", "")
-        inside = by_line[slice(*np.searchsorted(cell_lines, [top, top + height], sorter=by_line))]
-        matrix = np.full((len(headings), len(stamps)), np.nan)
-        matrix[cell_columns[inside], cell_lines[inside] - top] = values[inside]
-        fields = [stamps, *[pa.array(column, from_pandas=True) for column in matrix]]
-        body = io.BytesIO()
-        arrow_csv.write_csv(pa.record_batch(fields, names=[TIME_HEADING, *headings]), body, options)
-        yield body.getvalue()
+def _in_sorted_blocks(packed: DataFrame, step: int | None, block_fields: int) -> DataFrame:
+    """Each file's columns in order, first as block -1, which describes them, and then once per stretch of time."""
+    in_file = Window.partitionBy("file_path").orderBy("position")
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    since, until, n_columns = (total.over(whole) for total in (F.min("since"), F.max("until"), F.count("*")))
+    n_values = F.sum(F.zeroifnull(F.array_size("times"))).over(whole)
+    most_lines = F.ceil((until - since) / step) if step else n_values
+    n_blocks = F.greatest(F.ceil((most_lines * n_columns if step else n_values) / block_fields), F.lit(1))
+    # The first two lines of a grid tell whether any has a fraction of a second.
+    first_two = f"sequence(since, least(since + {step}L, until - 1), {step}L)"
+    telling = first_two if step else "transform(times, t -> unix_micros(t))"
+    sized = spread(packed, "file_path").withColumns(
+        {
+            "col_no": F.row_number().over(in_file) - 1,
+            "since": since,
+            "n_blocks": n_blocks,
+            "block_length": F.ceil((until - since) / n_blocks),
+            "most_fields": (most_lines + 1) * (n_columns + 1),
+            "has_fractions": F.bool_or(F.expr(f"exists({telling}, t -> t % 1000000 != 0)")).over(whole),
+        }
+    )
+    block_at = "(unix_micros(cells[{}].times) - since) div block_length".format
+    piece = "slice(cells, cut + 1, nvl(get(cuts, n + 1), size(cells)) - cut)"
+    blocks = f"""
+        inline(array_prepend(
+            if(cells is null,
+               array(struct(0L as block, times, values)),
+               transform(cuts, (cut, n) -> struct(
+                   {block_at("cut")} as block, {piece}.times as times, {piece}.values as values))),
+            struct(-1L as block, slice(times, 1, 0) as times, slice(values, 1, 0) as values)))"""
+    carried = ("file_path", "col_no", "since", "until", "most_fields", "has_fractions", "file", "column")
+    opens_block = f"i = 0 or {block_at('i')} > {block_at('i - 1')}"
+    return (
+        sized.selectExpr("*", "if(n_blocks > 1, sort_array(arrays_zip(times, values)), null) as cells")
+        .selectExpr("*", f"filter(transform(cells, (cell, i) -> i), i -> {opens_block}) as cuts")
+        .selectExpr(*carried, blocks)
+        .withColumns({name: F.when(F.col("block") < 0, F.col(name)) for name in ("file", "column")})
+        .sortWithinPartitions("file_path", "block", "col_no")
+    )
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    """Each block's file and rows, wherever the batches happen to end."""
+
+    def fragments() -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+        for batch in batches:
+            blocks, places = batch["block"].to_numpy(), batch["col_no"].to_numpy()
+            opening = np.flatnonzero((blocks[1:] != blocks[:-1]) | (places[1:] == 0)) + 1
+            for start, end in pairwise([0, *opening, len(blocks)]):
+                yield (batch["file_path"][start].as_py(), blocks[start]), batch.slice(start, end - start)
+
+    for (name, _), parts in groupby(fragments(), itemgetter(0)):
+        yield name, pa.Table.from_batches([rows for _, rows in parts])
+
+
+class _Layout:
+    """Turns one file's blocks into CSV text, and counts its lines and each column's values on the way."""
+
+    def __init__(self, header: pa.Table, step: int | None, block_fields: int):
+        self._headings = [TIME_HEADING, *pc.struct_field(header["column"], "column_name").to_pylist()]
+        self._unit = "us" if header["has_fractions"][0].as_py() else "s"
+        self._grid = range(header["since"][0].as_py(), header["until"][0].as_py(), step) if step else None
+        self._height = max(block_fields // len(header), 1)
+        self.value_counts, self.n_rows = np.zeros(len(header), np.int64), 0
+
+    def content(self, blocks: Iterable[pa.Table]) -> Iterator[bytes]:
+        """The header, and then all lines in ascending order."""
+        header = io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(self._headings)
+        yield header.getvalue().encode()
+        for block in blocks:
+            lists = block["times"].combine_chunks()
+            times = lists.flatten().cast(pa.int64()).to_numpy()
+            columns = block["col_no"].to_numpy()[pc.list_parent_indices(lists).to_numpy()]
+            values = block["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            self.value_counts += np.bincount(columns[~np.isnan(values)], minlength=len(self.value_counts))
+            if self._grid is None:
+                yield from self._lines(np.unique(times), times, columns, values)
+            elif len(times):
+                reached = bisect_right(self._grid, times.max())
+                yield from self._lines(self._grid[self.n_rows : reached], times, columns, values)
+        if self._grid is not None:
+            yield from self._lines(self._grid[self.n_rows :], *np.zeros((3, 0), np.int64))
+
+    def _lines(
+        self, lines: Sequence[int], times: np.ndarray, columns: np.ndarray, values: np.ndarray
+    ) -> Iterator[bytes]:
+        self.n_rows += len(lines)
+        options, by_time = arrow_csv.WriteOptions(include_header=False, quoting_style="none"), times.argsort()
+        for top in range(0, len(lines), self._height):
+            moments = np.asarray(lines[top : top + self._height])
+            clock = pa.array(moments, pa.timestamp("us")).cast(pa.timestamp(self._unit)).cast(pa.string())
+            inside = by_time[slice(*np.searchsorted(times, [moments[0], moments[-1] + 1], sorter=by_time))]
+            matrix = np.full((len(self.value_counts), len(moments)), np.nan)
+            matrix[columns[inside], np.searchsorted(moments, times[inside])] = values[inside]
+            stamps = pc.binary_join_element_wise(clock, "+00:00", "")
+            fields = [stamps, *[pa.array(column, from_pandas=True) for column in matrix]]
+            body = io.BytesIO()
+            arrow_csv.write_csv(pa.record_batch(fields, names=self._headings), body, options)
+            yield body.getvalue()
 
 
 def _from_csv(content: bytes) -> tuple[pa.Array, pa.Array, pa.Array]:
@@ -179,17 +261,16 @@ def _from_csv(content: bytes) -> tuple[pa.Array, pa.Array, pa.Array]:
 
 def _store(path: str, content: Iterable[bytes], n_fields: int) -> int:
     """Write a file, packed if its name says so, and return its size."""
-    if path.endswith(".zip"):
-        packed = io.BytesIO()
+    with atomic_write(path) as stream:
+        if not path.endswith(".zip"):
+            return sum(map(stream.write, content))
         # A bare ZipInfo has a fixed date, so staging a file again gives the same bytes.
         member = zipfile.ZipInfo(posixpath.basename(path).removesuffix(".zip") + ".csv")
         member.compress_type = zipfile.ZIP_DEFLATED
         is_large = n_fields > _PLAIN_ZIP_FIELDS
-        with zipfile.ZipFile(packed, "w") as archive, archive.open(member, "w", force_zip64=is_large) as stream:
-            stream.writelines(content)
-        content = [packed.getvalue()]
-    with atomic_write(path) as stream:
-        return sum(map(stream.write, content))
+        with zipfile.ZipFile(stream, "w") as archive, archive.open(member, "w", force_zip64=is_large) as packed:
+            packed.writelines(content)
+        return stream.tell()
 
 
 def _unpack(path: str, content: bytes) -> bytes:

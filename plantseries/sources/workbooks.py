@@ -1,13 +1,18 @@
-"""Spreadsheet (.xlsx) files as one table of cells. Python only opens the ZIP; Spark reads the XML."""
+"""Spreadsheet (.xlsx) files as one table of cells.
+
+Python only opens the ZIP and cuts long XML between its rows. Spark reads the pieces, so many tasks share a large sheet.
+"""
 
 from __future__ import annotations
 
 import codecs
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -18,11 +23,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantseries.operators.groups import number_rows
+from plantseries.session import spread
 from plantseries.storage.files import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_PARTS = "workbook_id bigint, file_name string, sheet_name string, xml string, reason string"
+_PARTS = "workbook_id bigint, file_name string, sheet_name string, first_item int, xml string, reason string"
+_PART_CHARS = 1 << 20
+# In well-formed XML, any other "<" opens a tag.
+_NO_MARKUP = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_OPENING = rf"(?s){_NO_MARKUP}|<([^\s<>/!]+)"
 _TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _CELL = f"struct<_r: string, _t: string, v: string, is: {_TEXT}>"
 _SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<{_CELL}>>>>"
@@ -42,9 +52,10 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
-    """One row of ``xml`` per sheet, and one with a null ``sheet_name`` for a workbook's shared strings.
+def unpack_workbooks(workbooks: DataFrame, part_chars: int = _PART_CHARS) -> DataFrame:
+    """Rows of ``xml`` for each sheet, and with a null ``sheet_name`` for a workbook's shared strings.
 
+    Each is a document of its own with about ``part_chars`` characters, whose rows or strings count from ``first_item``.
     A file that is not a complete workbook gives a single row with a ``reason`` instead.
     """
     schema = to_arrow_schema(StructType.fromDDL(_PARTS))
@@ -52,7 +63,7 @@ def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for workbook in batch.to_pylist():
-                parts = _parts_or_reason(workbook.pop("file_bytes"))
+                parts = _parts_or_reason(workbook.pop("file_bytes"), part_chars)
                 yield pa.RecordBatch.from_pylist([workbook | part for part in parts], schema)
 
     return workbooks.select("workbook_id", "file_name", "file_bytes").mapInArrow(unpack, _PARTS)
@@ -60,18 +71,23 @@ def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
 
 def read_sheet_cells(parts: DataFrame) -> DataFrame:
     """Every filled cell in the parts from ``unpack_workbooks``, with its position from 0, text and kind."""
+    parts = spread(parts, "workbook_id", "sheet_name", "first_item")
     entries = F.from_xml("xml", f"si array<{_TEXT}>", _XML_OPTIONS)["si"]
     shared = (
         parts.where("sheet_name is null and xml is not null")
-        .select("workbook_id", F.posexplode(entries).alias("string_no", "entry"))
-        .select("workbook_id", "string_no", _joined_runs(F.col("entry")).alias("shared_text"))
+        .select("workbook_id", "first_item", F.posexplode(entries).alias("place", "entry"))
+        .withColumns({"string_no": F.expr("first_item + place"), "shared_text": _joined_runs(F.col("entry"))})
+        .select("workbook_id", "string_no", "shared_text")
     )
     rows = F.from_xml("xml", _SHEET, _XML_OPTIONS)["sheetData"]["row"]
+    # Other cells get numbers that match nothing. With null, all those of a workbook would meet in one task.
+    string_no = F.expr("if(cell._t = 's', try_cast(cell.v as int), -1 - row_place)")
     cells = (
         parts.where("sheet_name is not null")
-        .select("workbook_id", "sheet_name", F.posexplode(rows).alias("row_place", "row"))
+        .select("workbook_id", "sheet_name", "first_item", F.posexplode(rows).alias("row_place", "row"))
+        .withColumn("row_place", F.col("first_item") + F.col("row_place"))
         .selectExpr("* except (row)", "row._r as row_number", "posexplode(row.c) as (cell_place, cell)")
-        .withColumn("string_no", F.expr("if(cell._t = 's', try_cast(cell.v as int), null)"))
+        .withColumn("string_no", string_no)
         .join(shared, ["workbook_id", "string_no"], "left")
     )
     cell_type = F.coalesce("cell._t", F.lit("n"))
@@ -103,12 +119,16 @@ def _column_number(letters: Column) -> Column:
     return sum((F.ascii(F.substring(padded, 3 - power, 1)) - ord("@")) * 26**power for power in range(3)) - 1
 
 
-def _parts_or_reason(content: bytes) -> list[dict]:
+def _parts_or_reason(content: bytes, part_chars: int) -> list[dict]:
     if not content:
         return [{"reason": "empty"}]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return [{"sheet_name": name, "xml": _read_xml(archive, member)} for name, member in _members(archive)]
+            return [
+                {"sheet_name": name, "first_item": first_item, "xml": xml}
+                for name, member in _members(archive)
+                for first_item, xml in _cut(_read_xml(archive, member), name is not None, part_chars)
+            ]
     except KeyError:
         return [{"reason": "missing_part"}]
     except (ElementTree.ParseError, expat.ExpatError, UnicodeError):
@@ -130,6 +150,29 @@ def _members(archive: zipfile.ZipFile) -> Iterator[tuple[str | None, str]]:
     yield from ((None, member(link)) for link in links.values() if link["Type"].endswith("/sharedStrings"))
 
 
+def _cut(xml: str, is_sheet: bool, part_chars: int) -> Iterator[tuple[int, str]]:
+    """Cut a list of rows or strings between its items. Every part keeps the tags around the list, with their namespaces."""
+    container, item = ("sheetData", "row") if is_sheet else ("sst", "si")
+    tags = re.finditer(rf"{_NO_MARKUP}|<(/?)((?:[^\s<>/:]+:)?({container}|{item}))[\s/>]", xml, re.DOTALL)
+    cuts, n_items, closing = [], 0, None
+    for tag in tags if len(xml) > part_chars else ():
+        slash, name, kind = tag.groups()
+        if kind == container and slash:
+            closing = f"</{name}>"
+            break
+        if kind == item and not slash:
+            if not cuts or tag.start() - cuts[-1][1] >= part_chars:
+                cuts.append((n_items, tag.start()))
+            n_items += 1
+    if not (cuts and closing):
+        yield 0, xml
+        return
+    if is_sheet:
+        closing += f"</{next(filter(None, re.findall(_OPENING, xml[: cuts[0][1]])))}>"
+    for (first_item, start), (_, end) in pairwise([*cuts, (n_items, tag.start())]):
+        yield first_item, xml[: cuts[0][1]] + xml[start:end] + closing
+
+
 def _read_xml(archive: zipfile.ZipFile, member: str) -> str:
     content = archive.read(member)
     expat.ParserCreate().Parse(content, True)

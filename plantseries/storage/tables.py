@@ -117,6 +117,13 @@ class LogTable(_VersionedTable):
         self._commit({name or folder: folder}, None)
         return self._read_folders([folder])
 
+    def append_unless_empty(self, rows: DataFrame) -> DataFrame:
+        """Like ``append``, but the version stays as it is if there are no rows."""
+        folder = self._write_folder(rows)
+        if not (written := self._read_folders([folder])).isEmpty():
+            self._commit({folder: folder}, None)
+        return written
+
     def read_since(self, version: int) -> DataFrame:
         """The parts that were appended after ``version``."""
         return self._read_folders(self._parts(version).values())

@@ -46,6 +46,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def rows_scanned(rows: DataFrame, folder: str) -> int:
+    """Run a query, and count the rows that its scans of a folder handed on before any filter."""
+
+    def scans(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return [node] if folder in node.relation().location().rootPaths().toString() else []
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return scans(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return [scan for n in range(node.children().size()) for scan in scans(node.children().apply(n))]
+
+    rows.collect()
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans(rows._jdf.queryExecution().executedPlan()))
+
+
 def close_to(rows) -> list:
     """Expected tuples, in order, whose numbers may differ from the actual ones in their last digits."""
 

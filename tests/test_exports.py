@@ -22,6 +22,7 @@ from tests.builders import (
     at,
     catalog,
     channels,
+    configured,
     data_page,
     frame,
     ledger,
@@ -160,6 +161,30 @@ def test_a_file_of_several_blocks_keeps_every_value_in_its_place(spark, tmp_path
     assert [line[1:] for line in lines] == [[""] * n + [str(n)] + [""] * (1499 - n) for n in range(1500)]
 
 
+@pytest.mark.parametrize("interval", [None, 10 * MINUTE])
+def test_files_are_the_same_however_few_fields_a_task_holds(spark, tmp_path, interval):
+    columns = spark.range(24).selectExpr(
+        "if(id % 2 = 0, 'f.zip', 'g.csv') as file_path",
+        "-id as position",
+        "string(id) as column_name",
+        "timestamp_seconds(0) as window_start",
+        "timestamp_seconds(36000) as window_end",
+        "if(id < 2, null, filter(sequence(50, 3), n -> n % id = 0 and n not between 20 and 35)) as lines",
+        "transform(lines, n -> timestamp_seconds(600 * n)) as times",
+        "transform(lines, n -> nullif(n, 12) / 7) as values",
+    )
+    written = {}
+    for block_fields, batch_rows in [(1 << 20, 10_000), (20, 5)]:
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            folder = tmp_path / str(block_fields)
+            manifest = write_wide_files(columns, str(folder), interval=interval, block_fields=block_fields).collect()
+        written[block_fields] = {row.file_path: (row, (folder / row.file_path).read_bytes()) for row in manifest}
+    assert written[20] == written[1 << 20]
+    assert {(row.n_rows, row.size_bytes - len(content)) for row, content in written[20].values()} == (
+        {(60, 0)} if interval else {(16, 0), (25, 0)}
+    )
+
+
 def test_a_dead_sensor_can_be_made_to_run_out(spark, tmp_path):
     series = {"A": [(-20, 1), (30, 2), (55, 4)], "dead": [(-25, 9)]}
     job = ExportJob(str(tmp_path), replace(SOLAR, max_hold=25 * MINUTE), channels(spark, list(series)))
@@ -184,7 +209,7 @@ def test_page_files_align_their_series_and_marks_follow_the_points(spark, tmp_pa
     assert [line[1:] for line in lines] == [["A", "B"], ["1", ""], ["", "2"], ["1", ""], ["", ""]]
     exported = rows_of(job.read_back(manifest), "tag_name", "bucket_ts", "export_value")
     assert exported == [("A", 0, 1), ("A", 10, 1), ("A", 20, None), ("B", 5, 2)]
-    assert marks(job) == [("A", 20), ("B", 5)]
+    assert marks(job) == [("A", 20)], "a point between two buckets completes neither"
 
 
 @pytest.mark.parametrize("zipped", [False, True])

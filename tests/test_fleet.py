@@ -6,7 +6,20 @@ from plantseries.__main__ import main
 from plantseries.plans.export import ExportJob
 from plantseries.plans.fleet import FleetSettings, run_fleet_export
 from plantseries.sources.folder import DataFolder
-from tests.builders import DAYS, at, catalog, read_csv_file, read_report, rows_of, samples, sheet_xml, workbook
+from tests.builders import (
+    DAYS,
+    at,
+    catalog,
+    frame,
+    read_csv_file,
+    read_report,
+    receipts,
+    rows_of,
+    samples,
+    sheet_xml,
+    staged_files,
+    workbook,
+)
 
 PLANT_HEADINGS = ["PlantName", "PI Server Name", "Plant Start (COD)"]
 
@@ -62,6 +75,24 @@ def test_the_command_line_exports_by_a_settings_file(spark, fleet, tmp_path):
     ]
 
 
+def test_the_command_line_indexes_extracts_and_repairs(spark, fleet, tmp_path):
+    frame(spark, "tag_searches", [{"search_id": 7, "name_pattern": "i*"}]).write.parquet(f"{fleet}/tag_searches.parquet")
+    trail = staged_files(spark, (1, 0, 10, ["SOC"]), (2, 40, 50, ["SOC"]))
+    trail.replace({"solar": "storage", "Sun One": "One"}).write.parquet(f"{fleet}/staged_files.parquet")
+    receipts(spark, (1, True), (2, True)).write.parquet(f"{fleet}/upload_receipts.parquet")
+    settings = tmp_path / "settings.toml"
+    settings.write_text(f'output_dir = "{tmp_path}/out"\ntransfer_to = "{tmp_path}/receiver"\nprofiles.storage = {{}}')
+
+    main(["index", str(fleet)])
+    assert DataFolder(spark, str(fleet)).index.seen_until == at(0)
+    main(["extract", str(fleet), str(tmp_path / "extracts"), "2024-01-01", "2024-01-01T02", "--statistics", "MAXIMUM"])
+    extract = spark.read.parquet(f"{tmp_path}/extracts/000001/search_id=7")
+    assert rows_of(extract, "value_kind", "ts") == [("MAXIMUM", 0), ("MAXIMUM", 60), ("RECORDED", 0)]
+    main(["repair", str(fleet), str(settings)])
+    (received,) = (tmp_path / "receiver").glob("*/*")
+    assert read_csv_file(received)[1:] == [[f"2024-01-01 00:{minute}:00+00:00", "1"] for minute in (20, 30)]
+
+
 def test_the_command_line_validates(spark, fleet, tmp_path):
     main(["validate", str(fleet), str(tmp_path / "out"), "--as-of", "2024-01-03T06:07:00"])
     assert read_report(spark, tmp_path / "out/missing_tags") == {"server_name=srv": [["Missing Tags"], ["GHOST"]]}

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import HOUR
 from plantseries.operators import page_series, pending
+from plantseries.operators.reach import Reach
 from plantseries.plans.carry_ins import CarryIns
 from plantseries.plans.export import ExportJob
 from plantseries.plans.historians import DailyPageHistorian, PageHistorian, ResumingHistorian, SampleHistorian
+from plantseries.plans.progress import MarkProgress
 from plantseries.profiles import SOLAR, STORAGE, TRACKER, WIND
 from plantseries.sinks.delivery import Transport, folder_transport
 from plantseries.sources.pages import decode_pages, other_request, screen_points
+from plantseries.storage.tables import LogTable
 from plantseries.streaming.export import ExportStream
 from tests.builders import (
     DAYS,
@@ -103,10 +106,62 @@ def test_a_statistic_that_is_fetched_late_is_still_exported(spark, tmp_path):
     assert (marks(job), waiting(spark, tmp_path / "waiting_tags/wind")) == ({}, [["KW", "2024-01-01 00:00:00"]])
 
     job.run(PageHistorian(decode_pages(frame(spark, "api_pages", pages))), at(DAYS))
-    assert contents(tmp_path / "staging") == [(["KW_Avg", "KW_Min", "KW_Max", "KW_StD"], "01-01 00:00", 144)]
+    headings = [["KW_Avg", "KW_Min", "KW_Max"], ["KW_StD"]]
+    assert contents(tmp_path / "staging") == [(names, "01-01 00:00", 144) for names in headings]
     assert (marks(job), waiting(spark, tmp_path / "waiting_tags/wind")) == ({"KW": DAYS - 10}, [])
 
 
+def test_pages_are_written_once_whenever_they_land_and_wherever_a_run_stops(spark, tmp_path, transport):
+    job = ExportJob(str(tmp_path), STORAGE, channels(spark, ["A", "B"], "storage"))
+    pages = [
+        data_page(1, {"A": [(0, 1), (10, None), (30, 3)], "B": [(20, 7)]}, request_id=2),
+        data_page(2, {"A": [(5, 4), (10, 9), (20, 9), (30, 9), (40, 5)], "B": [(0, 6), (10, 6)]}, request_id=1),
+    ]
+    early, everything = (PageHistorian(decode_pages(frame(spark, "api_pages", pages[:n]))) for n in (1, 2))
+
+    (first,) = job.run(early, at(DAYS), transport(".csv")).collect()
+    assert (marks(job), waiting(spark, tmp_path / "waiting_tags/storage")) == (
+        {},
+        [["A", "2024-01-01 00:40:00"], ["B", "2024-01-01 00:00:00"]],
+    )
+    job.stage(everything, at(DAYS), at(DAYS))
+    (second,) = job.run(everything, at(DAYS), transport(first.file_path)).collect()
+    assert marks(job) == {"B": 10}
+
+    assert job.run(everything, at(DAYS), transport()).isEmpty()
+    assert (marks(job), contents(tmp_path / "staging")) == ({"A": 40, "B": 20}, [])
+    received = job.read_back(job.manifest(), str(tmp_path / "receiver"))
+    assert rows_of(received, "manifest_no", "tag_name", "bucket_ts", "export_value") == [
+        *[(1, "A", 0, 1), (1, "A", 10, None), (1, "A", 20, None), (1, "A", 30, 3), (1, "B", 20, 7)],
+        *[(2, "A", 5, 4), (2, "A", 40, 5), (2, "B", 0, 6), (2, "B", 10, 6)],
+    ]
+    version = job.saved_ledger.version
+    assert job.run(everything, at(2 * DAYS), transport()).isEmpty()
+    assert (job.saved_ledger.version, first.file_path == second.file_path) == (version, False)
+
+
+def test_a_file_that_keeps_failing_is_reported_and_makes_no_run_dearer(spark, tmp_path, transport, monkeypatch):
+    source = SampleHistorian(signal(spark, {"A": [(0, 1)]}), catalog(spark, "A"))
+    job = ExportJob(str(tmp_path), SOLAR, channels(spark, ["A"]))
+    read_since, parts_read, state = LogTable.read_since, {}, {}
+
+    def counting(log, version):
+        parts_read[day] = parts_read.get(day, 0) + log.version - version
+        return read_since(log, version)
+
+    monkeypatch.setattr(LogTable, "read_since", counting)
+    for day in range(1, 5):
+        assert rows_of(job.run(source, at(day * DAYS), transport("20240101")), "window_start") == [(day - 1) * DAYS]
+        state[day] = job.outbox.open_files().count(), MarkProgress(job.outbox, SOLAR).held.read().count()
+    assert (parts_read[4], state[2], state[4], marks(job)) == (parts_read[2], (1, 1), (1, 1), {})
+    (stuck,) = read_report(spark, tmp_path / "stuck_files/solar")["."][1:]
+    assert (stuck[0], stuck[-2:]) == ("2024-01-02 00:00:00", ["4", "link down"])
+
+    job.run(source, at(4 * DAYS), transport())
+    assert (marks(job), job.outbox.has_open_files) == ({"A": 4 * DAYS - 10}, False)
+    assert len(read_report(spark, tmp_path / "stuck_files/solar")["."]) == 1
+
+
 def test_tracker_marks_stop_before_a_day_that_no_request_covers(spark, tmp_path):
     def request(number, points, interval="1d", aggregate="StandardDeviationSample"):
         series = {"T": [(day * DAYS + 360 + offset, value) for day, offset, value in points]}
@@ -153,5 +208,5 @@ def test_a_second_run_needs_only_recent_days_late_arrivals_and_saved_carry_in(sp
     second = ResumingHistorian(spark.read.parquet(str(tmp_path / "raw")), points, carry_ins)
     exported = job.read_back(job.run(second, at(4 * DAYS)))
     assert rows_of(exported.groupBy("tag_name", "export_value").count()) == [("old", 1, 144), ("revised", 3, 144)]
-    plan = second.signal_for(at(3 * DAYS), at(4 * DAYS))._jdf.queryExecution().executedPlan().toString()
+    plan = second.signal_for(Reach(at(3 * DAYS), at(4 * DAYS)))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(GreaterThanOrEqual(ts," in plan

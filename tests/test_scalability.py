@@ -16,6 +16,7 @@ from plantseries.plans.archive import SampleArchive
 from plantseries.queries import all_queries
 from plantseries.schemas import SERIES
 from plantseries.session import SLICE_SECONDS, SMALL_INPUT_BYTES
+from plantseries.sources.sample_index import SampleIndex
 from tests.builders import DAYS, at, catalog, configured, rows_of, samples
 from tests.comparison import assert_same_rows
 
@@ -45,8 +46,8 @@ def test_large_inputs_are_never_gathered_broadcast_crossed_or_sent_to_python(spa
 def test_averages_push_the_range_into_the_scan_and_skip_the_work_of_deviations(spark, data_dir):
     plan = plan_of(QUERIES["time_weighted_avg"](spark, data_dir))
     assert "GreaterThanOrEqual(ts," in plan and "value_text" not in plan and "arrived_at" not in plan
-    # One shuffle each for resent samples, slices, carry-in and whole series.
-    assert (plan.count("Exchange hashpartitioning"), plan.count("Window [")) == (4, 2)
+    # One shuffle each for raw samples, carry-in and whole series.
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Window [")) == (3, 2)
     assert "anchor" not in plan
 
 
@@ -73,12 +74,27 @@ def test_the_samples_of_a_busy_series_are_ordered_in_many_tasks(lopsided):
     assert largest_task_share(with_next(in_time_order(by_series), SERIES)) < 0.25
 
 
-def test_only_a_busy_series_has_its_buckets_cut_into_slices(spark, lopsided):
-    with configured(spark, {SLICE_SECONDS: 3600}):
-        ordered = in_bucket_slices(lopsided.withColumn("value", F.lit(1.0)), SERIES, EPOCH, 14 * DAY)
+def test_only_a_busy_series_has_its_buckets_cut_into_slices_even_within_a_minute(spark, lopsided, tmp_path):
+    ts = F.expr("if(tag_name = 'meter', timestamp_millis(sample_id), timestamp_seconds(sample_id))")
+    burst = lopsided.withColumns({"ts": ts, "arrived_at": F.lit(at(0)), "value_num": F.sqrt("sample_id")})
+    burst = burst.withColumns({"value_text": F.lit(""), "is_good": F.col("sample_id") % 11 > 0})
+    index = SampleIndex(spark, str(tmp_path))
+    index.update(burst, slice_rows=1000)
+    signal = index.sliced(to_signal(burst))
+    ordered = in_bucket_slices(signal, SERIES, EPOCH, 14 * DAY)
     slices = dict(ordered.groupBy("tag_name").agg(F.count_distinct(SLICE)).collect())
-    assert (slices.pop("meter"), set(slices.values())) == (334, {1})
+    assert (slices.pop("meter"), set(slices.values())) == (pytest.approx(30, abs=3), {1})
     assert largest_task_share(ordered) < 0.25
+    for basis in Basis:
+        hours = Grid(EPOCH, EPOCH + DAY, 60 * MINUTE)
+        assert_same_rows(summaries(signal, hours, basis), summaries(to_signal(burst), hours, basis))
+
+
+def test_planning_a_long_summary_counts_nothing(spark, data_dir):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    QUERIES["range_summary"](spark, data_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("planning") == []
 
 
 @pytest.mark.parametrize("basis", Basis)
@@ -97,6 +113,9 @@ def test_resent_samples_are_reduced_before_the_first_shuffle_unless_they_come_fr
 ):
     storm = lopsided.withColumn("ts", F.expr("if(tag_name = 'meter', timestamp_seconds(0), ts)"))
     assert "partial_min_by" in plan_of(in_time_order(storm)).rpartition("Exchange")[2]
+    assert plan_of(in_time_order(storm)).count("Exchange") == 1
+    neighbours = lopsided.where("sample_id < 60").withColumn("ts", F.expr("timestamp_micros(sample_id div 20)"))
+    assert rows_of(in_time_order(neighbours).where("tag_name = 'meter'"), "sample_id") == [0, 20, 40]
     assert rows_of(in_time_order(storm).where("tag_name = 'meter'"), "sample_id") == [0]
 
     archive = SampleArchive(spark, str(tmp_path))
