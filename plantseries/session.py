@@ -27,6 +27,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # On a local disk, Hadoop would write a checksum file beside every file, and start a process to set its mode.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
