@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
-from plantseries.llm.batches import Columns, as_lists, map_column, offsets_of
+from plantseries.llm.batches import Columns, as_lists, map_column, offsets_of, run_bounds
 from plantseries.llm.corpus import or_empty
 
 # How byte-level vocabularies cut a text into words; no merge crosses these cuts.
@@ -41,6 +43,7 @@ class BytePairCodec:
         longest_first = sorted(special, key=len, reverse=True)
         self._special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._word_pattern = regex.compile(_WORD_PATTERN)
+        self._disputed, self._spelled_out_pattern = _library_classes()
 
     @classmethod
     def from_file(cls, path: str) -> BytePairCodec:
@@ -71,9 +74,10 @@ class BytePairCodec:
         """The token ids of each text."""
         words: list[str] = []
         word_offsets = [0]
-        for text in texts.to_pylist():
+        for text, is_disputed in zip(texts.to_pylist(), pc.match_substring_regex(texts, self._disputed).to_pylist()):
+            pattern = self._spelled_out_pattern if is_disputed else self._word_pattern
             for place, stretch in enumerate(self._special_pattern.split(text)):
-                words += [stretch] if place % 2 else self._word_pattern.findall(stretch)
+                words += [stretch] if place % 2 else pattern.findall(stretch)
             word_offsets.append(len(words))
         coded = pa.array(words, pa.string()).dictionary_encode()
         per_word = self._encode_words(coded.dictionary).take(coded.indices)
@@ -171,6 +175,28 @@ class BytePairCodec:
         return np.where(found < 0, _NO_MERGE, found).astype(np.int32).reshape(left.shape)
 
 
+@cache
+def _library_classes() -> tuple[str, regex.Pattern]:
+    """The characters that ``regex`` and ``tokenizers`` class differently, and the word pattern by the latter's classes.
+
+    The two packages can be built on different versions of Unicode. Spelled-out classes are slow to match, so they are
+    used only for the texts that need them.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    disputed, pattern = {everything[-1]}, _WORD_PATTERN
+    for name in "LN":
+        members = normalizers.Replace(Regex(rf"\P{{{name}}}+"), "").normalize_str(everything)
+        disputed |= set(members) ^ set(regex.findall(rf"\p{{{name}}}", everything))
+        pattern = pattern.replace(rf"\p{{{name}}}", _character_class(members))
+    return _character_class(disputed), regex.compile(pattern, regex.VERSION1)
+
+
+def _character_class(characters: Iterable[str]) -> str:
+    codes = np.sort([ord(character) for character in characters])
+    bounds = run_bounds(codes - np.arange(len(codes)))
+    return f"[{''.join(f'{chr(low)}-{chr(high)}' for low, high in zip(codes[bounds[:-1]], codes[bounds[1:] - 1]))}]"
+
+
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each row's ``doc_id`` and the token ``ids`` of its whole text, without a shuffle.
 

@@ -43,7 +43,7 @@ def test_mixed_text_encodes_as_the_tokenizers_library_does(codec, library):
 
 
 def test_every_character_is_classed_as_the_tokenizers_library_does(codec, library):
-    characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cs", "Cn")]
+    characters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) != "Cs"]
     texts = ["".join(f"a{c}'s {c} " for c in characters[start : start + 64]) for start in range(0, len(characters), 64)]
     assert_encodes_alike(codec, library, texts)
 
