@@ -7,9 +7,9 @@ passages are shuffled, and the benchmark may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.llm.batches import Columns, as_lists, map_batches, map_column, pieces, run_bounds, schema_of
+from plantseries.llm.batches import Columns, as_lists, map_batches, map_column, pieces, schema_of
 from plantseries.llm.corpus import identified_texts, or_empty, without
-from plantseries.llm.words import ALPHANUMERIC, Words, derive
+from plantseries.llm.words import ALPHANUMERIC, Words, combine, derive
 from plantseries.operators.joins import join_lookup, join_null_safe
 from plantseries.session import spread
 from plantseries.storage.scratch import materialize, materialize_and_measure
@@ -42,6 +42,11 @@ class LeakRules:
 
     An alignment is a leak if it scores as much as a copy of ``min_similarity`` of the item's words would. At least
     ``sure_words`` are asked for, or all of a shorter item, and ``enough_words`` always suffice.
+
+    Text that more than ``max_sharing_items`` different items have, such as an instruction, is no seed. A run of
+    ``sure_words`` of it neither scores nor counts as the item's words. An item that has fewer words than that of its
+    own must be copied whole. So must one that is shorter than a seed, which is sought only if its words would meet by
+    chance at no more than ``max_short_chance`` of the positions; ``unsearchable_items`` lists the others.
     """
 
     seed_words: int = 3
@@ -49,6 +54,8 @@ class LeakRules:
     min_similarity: float = 0.5
     sure_words: int = 8
     enough_words: int = 13
+    max_sharing_items: int = 16
+    max_short_chance: float = 1e-4
 
     def min_score(self, item_words: Column) -> Column:
         """The lowest alignment score that is a leak of an item of this length."""
@@ -59,19 +66,22 @@ class LeakRules:
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each document and each benchmark item, of ``item_id`` and ``text``, that has leaked into it.
 
-    Words are runs of letters and digits, in any case. ``score`` is that of the best alignment, and ``similarity``
+    Words are runs of letters and digits in any case, or single characters in scripts without spaces.
+    ``score`` is that of the best alignment, and ``similarity``
     its share of a perfect copy's. The copy lies from ``span_start`` up to ``span_end``, in code points from 0.
     Of equally good copies the last is reported.
 
-    Null and empty texts match nothing, nor does an item shorter than a seed. Repeated rows of either table give
-    one row. Null ids are ids like any other.
+    Null and empty texts match nothing. Repeated rows of either table give one row. Null ids are ids like any other.
     """
     texts = identified_texts(docs)
     seeded, measured = materialize_and_measure(
-        _with_seeds(items, _word_log_chances(texts), rules), n_seeds=F.sum(F.size("seeds"))
+        _with_seeds(items, _word_log_chances(texts), rules).where("size(seeds) > 0"),
+        n_seeds=F.sum(F.size("seeds")),
+        lengths=F.collect_set(F.least(F.size("item_words"), F.lit(rules.seed_words))),
     )
     seeds = seeded.select("item_no", F.size("item_words").alias("length"), F.explode("seeds").alias("seed"))
-    passages = materialize(_passages(texts, _SeedFilter.build(seeds, measured["n_seeds"] or 0), rules))
+    seed_filter = _SeedFilter.build(seeds, measured["n_seeds"] or 0)
+    passages = materialize(_passages(texts, seed_filter, measured["lengths"]))
 
     hits = passages.select("passage_no", F.explode("seeds").alias("seed"))
     pairs = join_lookup(hits, seeds.drop("length"), ["seed"], split_by=["passage_no"]).drop("seed").distinct()
@@ -79,14 +89,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     aligned = _aligned(spread(paired, "passage_no").join(passages.drop("seeds"), "passage_no"))
 
     similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
+    needed = F.when(F.col("is_generic"), MATCH * F.col("length")).otherwise(rules.min_score(F.col("length")))
     return (
-        aligned.where(F.col("score") >= rules.min_score(F.col("length")))
+        aligned.where(F.col("score") >= needed)
         .groupBy("doc_id", "fingerprint", "item_id")
         .agg(F.max(F.struct("score", similarity, "span_start", "span_end")).alias("best"))
         .select("doc_id", "fingerprint", "item_id", "best.*")
     )
 
 
+def unsearchable_items(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The ``item_id`` of each item that ``find_leaks`` cannot find: it has no words, or only one or two common ones."""
+    seeded = _with_seeds(items, _word_log_chances(identified_texts(docs)), rules)
+    return seeded.where("size(seeds) = 0").select("item_id")
+
+
 def flag_contamination(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """For every row, whether it is ``contaminated``, by how many items, and its most similar leak.
 
@@ -111,19 +128,20 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
     return without(docs, find_leaks(docs, items, rules))
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def smith_waterman(item: np.ndarray, passage: np.ndarray, is_shared: Sequence[bool] = ()) -> tuple[int, int, int]:
     """The score of the best local alignment, and its first and end position in ``passage``.
 
     Only one row of the matrix is held. A cell is its score times the row's width plus the position at which its
-    alignment began, so that taking maxima carries the start along.
+    alignment began, so that taking maxima carries the start along. Item words that are ``is_shared`` match for nothing.
     """
     width = len(passage) + 1
     unbegun = np.arange(width)
     gaps = GAP * width * unbegun
     row, best = unbegun, unbegun.copy()
-    for word in item:
+    for word, is_free in zip_longest(item, is_shared):
+        gain = 0 if is_free else MATCH * width
         cells = np.maximum(unbegun, row + GAP * width)
-        np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * width, MISMATCH * width), out=cells[1:])
+        np.maximum(cells[1:], row[:-1] + np.where(passage == word, gain, MISMATCH * width), out=cells[1:])
         row = np.maximum.accumulate(cells - gaps) + gaps
         np.maximum(best, row, out=best)
     end = int(best.argmax())
@@ -178,8 +196,17 @@ class _SeedFilter:
         return derive(hashes, probe).view(np.int64) & (size - 1)
 
 
-def _word_slots(words: Words) -> np.ndarray:
-    return words.hashes.view(np.int64) & (_WORD_SLOTS - 1)
+def _words(texts: pa.Array) -> Words:
+    return Words(texts.to_pylist(), ALPHANUMERIC, split_unspaced=True)
+
+
+def _word_slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (_WORD_SLOTS - 1)
+
+
+def _ngrams(words: np.ndarray, n: int) -> np.ndarray:
+    total = max(len(words) - n + 1, 0)
+    return combine([words.view(np.uint64)[shift : shift + total] for shift in range(n)]).view(np.int64)
 
 
 def _word_log_chances(texts: DataFrame) -> np.ndarray:
@@ -188,7 +215,7 @@ def _word_log_chances(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(_WORD_SLOTS, np.int64)
         for piece in pieces(batches, "text"):
-            counts += np.bincount(_word_slots(Words(piece["text"].to_pylist(), ALPHANUMERIC)), minlength=_WORD_SLOTS)
+            counts += np.bincount(_word_slots(_words(piece["text"]).hashes), minlength=_WORD_SLOTS)
         yield np.flatnonzero(counts), counts[counts > 0]
 
     per_task = map_batches(texts.select("text"), count, "slot long, n long")
@@ -199,32 +226,65 @@ def _word_log_chances(texts: DataFrame) -> np.ndarray:
 
 
 def _with_seeds(items: DataFrame, log_chances: np.ndarray, rules: LeakRules) -> DataFrame:
-    def choose(texts: pa.Array) -> Columns:
-        words = Words(texts.to_pylist(), ALPHANUMERIC)
-        owners, firsts, ngrams = words.ngrams(rules.seed_words)
-        of_words = log_chances[_word_slots(words)]
-        chances = sum(of_words[firsts + shift] for shift in range(rules.seed_words))
-        is_seed = np.exp(chances) <= rules.max_seed_chance
-        for start, end in pairwise(run_bounds(owners)):
-            stretch = np.clip(rules.sure_words - rules.seed_words + 1, 1, end - start)
-            rarest = sliding_window_view(chances[start:end], stretch).argmin(axis=1)
-            is_seed[start + np.arange(len(rarest)) + rarest] = True
-        offsets = np.searchsorted(owners[is_seed], np.arange(len(texts) + 1))
-        return as_lists(words.hashes.view(np.int64), words.offsets), as_lists(ngrams[is_seed].view(np.int64), offsets)
+    """Each distinct item with its ``item_words``, which of them ``is_shared``, its ``seeds``, and ``is_generic``."""
 
-    texts = items.select("item_id", or_empty("text").alias("text")).distinct()
-    seeded = map_column(texts, "text", choose, "item_words array<long>, seeds array<long>")
-    return seeded.withColumns({"seeds": F.array_distinct("seeds"), "item_no": F.monotonically_increasing_id()})
+    def split(texts: pa.Array) -> Columns:
+        words = _words(texts)
+        lists = np.split(words.hashes.view(np.int64), words.offsets[1:-1])
+        return lists, [np.union1d(_ngrams(own, rules.seed_words), _ngrams(own, rules.sure_words)) for own in lists]
 
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            rows = zip(batch["item_words"], batch["holders"].to_pylist())
+            chosen = [_seeds_of(own.values.to_numpy(), dict(holders or ()), log_chances, rules) for own, holders in rows]
+            yield *batch.select(keys).columns, *map(list, zip(*chosen))
 
-def _passages(texts: DataFrame, seed_filter: _SeedFilter, rules: LeakRules) -> DataFrame:
+    keys = ["item_no", "item_id", "item_words"]
+    texts = items.select("item_id", or_empty("text").alias("text")).distinct()
+    split_up = map_column(texts, "text", split, "item_words array<long>, ngrams array<long>")
+    listed = materialize(split_up.withColumn("item_no", F.monotonically_increasing_id()))
+    held = listed.select("item_no", F.xxhash64("item_words").alias("wording"), "ngrams")
+    held = held.select("item_no", "wording", F.explode("ngrams").alias("ngram"))
+    counts = held.groupBy("ngram").agg(F.count_distinct("wording").alias("n"))
+    shared = join_lookup(held, counts.where(F.col("n") > rules.max_sharing_items), ["ngram"], split_by=["item_no"])
+    holders = shared.groupBy("item_no").agg(F.map_from_entries(F.collect_list(F.struct("ngram", "n"))).alias("holders"))
+    schema = schema_of(listed, keys, "is_shared array<boolean>, seeds array<long>, is_generic boolean")
+    return map_batches(listed.select(keys).join(holders, "item_no", "left"), choose, schema)
+
+
+def _seeds_of(
+    words: np.ndarray, holders: dict[int, int], log_chances: np.ndarray, rules: LeakRules
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """One item's shared words and seeds, and whether it is generic, given the ``holders`` of its widespread n-grams."""
+    is_shared, of_words = np.zeros(len(words), bool), log_chances[_word_slots(words)]
+    if len(words) < rules.seed_words:
+        is_telling = len(words) and np.exp(of_words.sum()) <= rules.max_short_chance
+        return is_shared, _ngrams(words, len(words)) if is_telling else words[:0], True
+
+    for first, run in enumerate(_ngrams(words, rules.sure_words).tolist()):
+        is_shared[first : first + rules.sure_words] |= run in holders
+    ngrams = _ngrams(words, rules.seed_words)
+    n_holders = np.array([holders.get(ngram, 0) for ngram in ngrams.tolist()])
+    chances = sliding_window_view(of_words, rules.seed_words).sum(axis=1)
+    if n_holders.all() or (is_shared.any() and (~is_shared).sum() < rules.sure_words):
+        return np.zeros_like(is_shared), ngrams[np.lexsort((chances, n_holders))[:1]], True
+
+    chances[n_holders > 0] = np.inf
+    is_seed = np.exp(chances) <= rules.max_seed_chance
+    stretch = np.clip(rules.sure_words - rules.seed_words + 1, 1, len(chances))
+    rarest = sliding_window_view(chances, stretch).argmin(axis=1)
+    is_seed[np.arange(len(rarest)) + rarest] = True
+    return is_shared, np.unique(ngrams[is_seed & (n_holders == 0)]), False
+
+
+def _passages(texts: DataFrame, seed_filter: _SeedFilter, seed_lengths: Sequence[int]) -> DataFrame:
     """The words around possible seeds. Hits within one reach share a passage, which is at most three reaches long."""
     keys = ["doc_id", "fingerprint"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for piece in pieces(batches, "text"):
-            words = Words(piece["text"].to_pylist(), ALPHANUMERIC)
-            owners, firsts, ngrams = words.ngrams(rules.seed_words)
+        split = ((piece, _words(piece["text"])) for piece in pieces(batches, "text"))
+        for piece, words, length in ((*both, length) for both in split for length in seed_lengths):
+            owners, firsts, ngrams = words.ngrams(length)
             nearby: dict[tuple[int, int, int], list[int]] = {}
             for hit, reach in zip(*seed_filter.find(ngrams)):
                 row = owners[hit]
@@ -245,15 +305,16 @@ def _passages(texts: DataFrame, seed_filter: _SeedFilter, rules: LeakRules) -> D
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
-    keys, arrays = ["doc_id", "fingerprint", "item_id"], ["item_words", "words", "starts", "ends"]
+    keys = ["doc_id", "fingerprint", "item_id", "is_generic"]
+    arrays = ["item_words", "is_shared", "words", "starts", "ends"]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             results = np.zeros((4, batch.num_rows), np.int64)
             for row, lists in enumerate(zip(*batch.select(arrays).columns)):
-                item, passage, starts, ends = (entry.values.to_numpy() for entry in lists)
-                score, first, end = smith_waterman(item, passage)
-                results[:, row] = (len(item), score, starts[first], ends[end - 1]) if score else (len(item), 0, 0, 0)
+                item, is_shared, passage, starts, ends = (entry.values.to_numpy(False) for entry in lists)
+                (score, first, end), length = smith_waterman(item, passage, is_shared), (~is_shared).sum()
+                results[:, row] = (length, score, starts[first], ends[end - 1]) if score else (length, 0, 0, 0)
             yield *batch.select(keys).columns, *results
 
     added = "length long, score long, span_start long, span_end long"

@@ -25,6 +25,11 @@ NON_SPACE = _alphabet(lambda character: not character.isspace())
 ALPHANUMERIC = _alphabet(lambda character: unicodedata.category(character)[0] in "LMN")
 LETTERS = _alphabet(lambda character: unicodedata.category(character)[0] in "LM")
 
+# Scripts that are written without spaces, by the start of their characters' Unicode names.
+_UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "KHMER", "LAO", "MYANMAR", "THAI")
+_IS_UNSPACED = np.array([unicodedata.name(chr(code), "").startswith(_UNSPACED_SCRIPTS) for code in range(_BASIC_PLANE)])
+_IDEOGRAPHIC_PLANES = (2, 3)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, so that every bit depends on all others."""
@@ -62,13 +67,20 @@ def fold(characters: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The lower-cased words of some texts. Text ``i`` has ``counts[i]`` of the ``hashes``, from ``offsets[i]`` on."""
+    """The lower-cased words of some texts. Text ``i`` has ``counts[i]`` of the ``hashes``, from ``offsets[i]`` on.
+
+    With ``split_unspaced``, every character of a script without spaces is a word.
+    """
 
-    def __init__(self, texts: Sequence[str], alphabet: np.ndarray):
+    def __init__(self, texts: Sequence[str], alphabet: np.ndarray, split_unspaced: bool = False):
         characters, self._spaces = code_points(texts)
         folded = fold(characters, alphabet)
         in_word = folded != 0
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+        if split_unspaced and characters.max() >= _IS_UNSPACED.argmax():
+            is_alone = _IS_UNSPACED.take(characters, mode="clip") | np.isin(characters >> 16, _IDEOGRAPHIC_PLANES)
+            inner = np.flatnonzero((is_alone[1:] | is_alone[:-1]) & in_word[1:] & in_word[:-1]) + 1
+            edges = np.sort(np.concatenate((edges, inner, inner)))
         self._starts, self._ends = edges[::2], edges[1::2]
         self.offsets = np.searchsorted(self._starts, self._spaces)
         self.counts = np.diff(self.offsets)

@@ -5,8 +5,14 @@ import numpy as np
 
 from plantseries.llm import queries
 from plantseries.llm.corpus import TABLES
-from plantseries.llm.decontamination import drop_contaminated, find_leaks, flag_contamination, smith_waterman
-from tests.builders import frame
+from plantseries.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contamination,
+    smith_waterman,
+    unsearchable_items,
+)
+from tests.builders import frame, rows_of
 from tests.llm.builders import by_id, documents, edited, prose, stored, with_clashing_columns
 
 ITEM, LONG_ITEM = prose(1, 40, "bb"), prose(2, 700, "bb")
@@ -71,6 +77,34 @@ def test_an_item_is_found_even_if_it_is_all_that_the_corpus_says(spark):
     assert flag_contamination(docs, benchmark(spark, [(1, ITEM)])).where("contaminated").count() == 300
 
 
+def test_shared_instructions_flag_nothing_and_short_and_unspaced_items_are_found(spark):
+    instruction, question = prose(7, 14, "bb"), "下列哪一个城市位于长江的入海口附近"
+    items = [(n, f"{instruction} {prose(100 + n, 20, 'bb')}") for n in range(100)]
+    items += [(200, f"{instruction} why so"), (201, question), (202, "Quagga zebroid"), (203, "ka"), (204, "?")]
+    texts = {n: instruction for n in range(100)}
+    texts |= {100: items[5][1], 101: prose(106, 20, "bb"), 102: items[100][1], 103: f"问：{question}？"}
+    texts |= {104: "quagga, zebroid", 105: "quagga why so"}
+    docs = documents(spark, [(n, f"{prose(n)} {text} {prose(-n)}") for n, text in texts.items()])
+    leaks = rows_of(find_leaks(docs, benchmark(spark, items)), "doc_id", "item_id", "similarity")
+    assert leaks == [(100, 5, 1), (101, 6, 1), (102, 200, 1), (103, 201, 1), (104, 202, 1)]
+    assert rows_of(unsearchable_items(docs, benchmark(spark, items))) == [203, 204]
+
+
+def test_seeds_find_nine_in_ten_of_what_aligning_all_pairs_finds(spark):
+    chance = random.Random(8)
+    items = {n: prose(300 + n, 40) for n in range(15)}
+    copies = [edited(items[n % 15], chance.sample(range(40), chance.randint(2, 20))) for n in range(120)]
+    texts = {n: f"{prose(n, 30)} {copy}" for n, copy in enumerate(copies)}
+    expected = {
+        (doc_id, item_id)
+        for doc_id, text in texts.items()
+        for item_id, item in items.items()
+        if smith_waterman(np.array(item.split()), np.array(text.split()))[0] >= 26
+    }
+    found = set(rows_of(find_leaks(documents(spark, texts.items()), benchmark(spark, items.items())), "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 80
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, prose(3)), (3, prose(4)), (None, ITEM), (3, ITEM), (3, ITEM)]
     docs = with_clashing_columns(documents(spark, [*rows, (4, f"{prose(5, 300_000)} {ITEM}")]))
