@@ -4,30 +4,34 @@ The token streams of a host's pages are concatenated, and a suffix array finds t
 share. A block's *spread* is the number of pages that share most of it. Blocks that are spread more widely than their
 page's own story are boilerplate, and the unique runs stay.
 
+A large host is dealt into shards, each with its own suffix array, and their counts are added up. A run that is on
+most pages of the host is on most pages of some shard (Savasere et al., 1995), so the shards' templates are the only
+candidates that all shards have to count. No result depends on the sharding, and pages are parsed and shuffled once.
+
 Repetition alone cannot tell a reader's comment from the article, nor help on a host with one page. So the markup is
 consulted too: it rules out unique furniture, and inside a declared article only the site's template is removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from plantseries.llm.batches import Columns, as_lists, map_column, offsets_of, owners_of, schema_of
+from plantseries.llm.batches import Columns, map_column, offsets_of, owners_of, schema_of
 from plantseries.llm.corpus import or_empty
 from plantseries.llm.expressions import url_host
 from plantseries.llm.markup import ARTICLE, UNMARKED, text_blocks
-from plantseries.llm.suffix_array import over_runs, page_spread
-from plantseries.llm.words import NON_SPACE, Words
+from plantseries.llm.suffix_array import over_runs, run_spread
+from plantseries.llm.words import NON_SPACE, Words, combine
 from plantseries.operators.joins import join_lookup
 from plantseries.session import task_count
-from plantseries.storage.scratch import materialize
 
 _SHARD = ("host", "shard")
 
@@ -38,9 +42,8 @@ class BoilerplateRules:
 
     A block belongs to the site's template if it is on ``template_share`` of the pages. Inside a declared article it
     must also be on ``template_pages`` of them. A host is dealt at random into shards of about ``shard_pages`` pages
-    and at most about ``shard_bytes`` of HTML, each with a suffix array of its own. Every page is in one shard, and a
-    template shows in all of them. Rarer repeats matter only on pages that declare no article, and the runs of those
-    pages are counted over the whole host as well, so that two of them need not meet in a shard.
+    and at most about ``shard_bytes`` of HTML; those two bound a task's memory and do not affect results. Repeats that
+    are rarer than the template matter only on pages that declare no article, and are counted among those pages.
     """
 
     min_run: int = 6
@@ -50,28 +53,78 @@ class BoilerplateRules:
     shard_bytes: int = 4 << 20
 
 
-def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRules()) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, rules: BoilerplateRules = BoilerplateRules(), carried: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Give each row of ``page_id``, ``url`` and ``html`` its main ``text``, one block per line, and its ``n_chars``.
 
-    ``n_blocks`` counts the page's visible blocks, and ``n_repeated`` those that were removed as repeats. An article
-    that several pages carry is kept on each of them.
+    ``n_blocks`` counts the page's visible blocks, and ``n_repeated`` those that are repeats, whether or not the markup
+    rules them out as well. An article that several pages carry is kept on each of them, and so is a block that ties
+    with its page's story for spread. The columns ``carried`` are passed on.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Pages without a host are
     compared with one another. Every row gives one row, whatever its id, length or other columns, and no pages give
     no rows.
     """
-    hosted = pages.select("page_id", "url", url_host("url").alias("host"), or_empty("html").alias("html"))
+    row = F.struct("page_id", "url", *[value.alias(name) for name, value in (carried or {}).items()]).alias("row")
+    hosted = pages.select(row, url_host("url").alias("host"), or_empty("html").alias("html"))
     load = F.greatest(F.count("*") / rules.shard_pages, F.sum(F.octet_length("html")) / rules.shard_bytes)
     sizes = hosted.groupBy("host").agg(F.ceil(load).alias("shards"), F.count("*").alias("host_pages"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    sharded = join_lookup(hosted, sizes.where("shards > 1"), ["host"], "left", split_by=["page_id", "url"])
-    sharded = sharded.withColumn("shard", shard)
-
-    parsed = map_column(sharded.drop("shards", "host_pages"), "html", _parse, "blocks string, zones binary")
-    repeats = _runs_across_shards(sharded.where("shards > 1"), rules.min_run)
-    result = schema_of(hosted, ["page_id", "url"], "text string, n_chars long, n_blocks long, n_repeated long")
-    shards, of_shards = (side.repartition(task_count(parsed), *_SHARD).groupBy(*_SHARD) for side in (parsed, repeats))
-    return shards.cogroup(of_shards).applyInArrow(lambda own, runs: _without_boilerplate(own, runs, rules), result)
+    sized = join_lookup(hosted, sizes.where("shards > 1"), ["host"], "left", split_by=["row"])
+    sharded = sized.withColumn("shard", F.pmod(F.xxhash64("row", "html"), F.coalesce("shards", F.lit(1))))
+    parsed = map_column(sharded, "html", _parse, "blocks string, zones binary")
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        # Renaming gives each use columns of its own, while all uses of the pages still share one shuffle.
+        return rows.repartition(task_count(parsed), *_SHARD).toDF(*rows.columns).groupBy(*_SHARD)
+
+    proposed = by_shard(parsed).applyInArrow(lambda own: _proposals(own, rules), "host string, shards long, run long")
+    candidates = proposed.distinct().selectExpr("host", "explode(sequence(0L, shards - 1)) as shard", "run")
+    counts = by_shard(parsed).cogroup(by_shard(candidates)).applyInArrow(
+        lambda own, runs: _counts(own, runs, rules), "host string, shard long, run long, n_all long, n_plain long"
+    )
+    # A run has at most two rows per shard here.
+    totals = {name: F.sum(name).over(Window.partitionBy("host", "run")) for name in ("n_all", "n_plain")}
+    shared = counts.withColumns(totals).where("greatest(n_all, n_plain) > 1")
+    schema = schema_of(hosted, ["row"], "text string, n_chars long, n_blocks long, n_repeated long")
+    extracted = by_shard(parsed).cogroup(by_shard(shared)).applyInArrow(
+        lambda own, runs: _without_boilerplate(own, runs, rules), schema
+    )
+    return extracted.selectExpr("row.*", "* except (row)")
+
+
+class _Shard:
+    """Some pages of one host as a stream of tokens. ``runs`` are the hashes of the runs that start at ``firsts``."""
+
+    def __init__(self, pages: pa.Table, min_run: int):
+        self.blocks = [block for text in pages["blocks"].to_pylist() if text for block in text.split("\n")]
+        self.zones = np.frombuffer(b"".join(pages["zones"].to_pylist()), np.uint8)
+        self.bounds = offsets_of(pc.binary_length(pages["zones"]).to_numpy())
+        self.words, self._min_run = Words(self.blocks, NON_SPACE), min_run
+        self._lengths = np.diff(self.words.offsets[self.bounds])
+        self._is_plain = np.array([ARTICLE not in zones for zones in pages["zones"].to_pylist()])
+
+        tokens, owners = self.words.hashes, owners_of(self._lengths)
+        total = max(len(tokens) - min_run + 1, 0)
+        self.firsts = np.flatnonzero(owners[:total] == owners[min_run - 1 :])
+        self.owners = owners[self.firsts]
+        self.runs = combine([tokens[shift : shift + total] for shift in range(min_run)])[self.firsts].view(np.int64)
+
+    def pages_per_run(self) -> np.ndarray:
+        """For each run, the number of this shard's pages that have it."""
+        return run_spread(self.words.hashes, self._lengths, self._min_run)[self.firsts]
+
+    def plain_pages_per_run(self) -> np.ndarray:
+        """The same among the pages that declare no article, and 0 for the runs of the others."""
+        is_plain, spread = np.repeat(self._is_plain, self._lengths), np.zeros(len(self.words.hashes), np.int64)
+        spread[is_plain] = run_spread(self.words.hashes[is_plain], self._lengths[self._is_plain], self._min_run)
+        return spread[self.firsts]
+
+    def host_counts(self, totals: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Both of those numbers over the whole host, as far as its ``totals`` list a run."""
+        listed = totals.select(["n_all", "n_plain"]).take(pc.index_in(pa.array(self.runs), totals["run"]))
+        n_all, n_plain = (column.fill_null(0).to_numpy() for column in listed.columns)
+        return n_all, n_plain * self._is_plain[self.owners]
 
 
 def _parse(pages: pa.Array) -> Columns:
@@ -79,57 +132,63 @@ def _parse(pages: pa.Array) -> Columns:
     return ["\n".join(blocks) for blocks, _ in parsed], [bytes(zones) for _, zones in parsed]
 
 
-def _runs_across_shards(pages: DataFrame, min_run: int) -> DataFrame:
-    """For each shard, the hash of every ``run`` that it shares with another, held by ``n_pages`` of ``host_pages``.
-
-    Only pages that declare no article take part, since nothing but the template is taken from the others.
-    """
-
-    def hash_runs(piece: pa.Array) -> Columns:
-        texts = ["" if ARTICLE in zones else text for text, zones in zip(*_parse(piece))]
-        owners, _, runs = Words(texts, NON_SPACE).ngrams(min_run)
-        return [as_lists(runs.view(np.int64), np.searchsorted(owners, np.arange(len(texts) + 1)))]
-
-    listed = map_column(pages.select(*_SHARD, "host_pages", "html"), "html", hash_runs, "runs array<long>")
-    held = listed.select(*_SHARD, "host_pages", F.explode(F.array_distinct("runs")).alias("run"))
-    per_shard = materialize(held.groupBy(held.columns).count())
-    per_host = per_shard.groupBy("host", "run").agg(F.sum("count").alias("n_pages"), F.count("*").alias("n_shards"))
-    shared = join_lookup(per_shard, per_host.where("n_shards > 1"), ["host", "run"], split_by=["shard"])
-    return shared.select(*_SHARD, "host_pages", "run", "n_pages")
-
-
-def _without_boilerplate(pages: pa.Table, shared_runs: pa.Table, rules: BoilerplateRules) -> pa.Table:
-    blocks = [block for text in pages["blocks"].to_pylist() if text for block in text.split("\n")]
-    zones = np.frombuffer(b"".join(pages["zones"].to_pylist()), np.uint8)
-    bounds = offsets_of(pc.binary_length(pages["zones"]).to_numpy())
-
-    words = Words(blocks, NON_SPACE)
-    of_tokens = page_spread(words.hashes, np.diff(words.offsets[bounds]), rules.min_run)
-    spreads = _block_medians(of_tokens, words)
-    in_template = spreads >= max(rules.template_share * len(pages), 2)
-    if len(shared_runs):
-        in_host = _block_medians(np.maximum(of_tokens, _host_spread(pages, shared_runs, rules.min_run)), words)
-        owners = owners_of(np.diff(bounds))
-        spreads = np.where(np.isin(owners, owners[zones == ARTICLE]), spreads, in_host)
-        in_template |= spreads >= max(rules.template_share * shared_runs["host_pages"][0].as_py(), 2)
+def _is_whole_host(pages: pa.Table) -> bool:
+    return not pages["shards"][0].is_valid
+
+
+def _of_shard(pages: pa.Table, keys: list[str], **columns: np.ndarray) -> pa.Table:
+    repeated = pages.select(keys).take(np.zeros(len(columns["run"]), np.int64))
+    numbers = [pa.array(values, pa.int64()) for values in columns.values()]
+    return pa.table([*repeated.columns, *numbers], [*keys, *columns])
+
+
+def _proposals(pages: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The runs that make up this shard's own template."""
+    runs = []
+    if not _is_whole_host(pages):
+        shard = _Shard(pages, rules.min_run)
+        runs = np.unique(shard.runs[shard.pages_per_run() >= int(rules.template_share * len(pages))])
+    return _of_shard(pages, ["host", "shards"], run=runs)
+
+
+def _counts(pages: pa.Table, candidates: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """How many of this shard's pages have each candidate, and how many of its plain pages have each of their runs."""
+    if not len(pages) or _is_whole_host(pages):
+        return _of_shard(pages, list(_SHARD), run=[], n_all=[], n_plain=[])
+    shard = _Shard(pages, rules.min_run)
+    is_candidate = pc.is_in(pa.array(shard.runs), candidates["run"])
+    held = pa.table({"run": shard.runs, "page": shard.owners}).filter(is_candidate)
+    counted = held.group_by("run", use_threads=False).aggregate([("page", "count_distinct")])
+    n_plain = shard.plain_pages_per_run()
+    plain_runs, places = np.unique(shard.runs[n_plain > 0], return_index=True)
+    return _of_shard(
+        pages,
+        list(_SHARD),
+        run=np.concatenate((counted["run"].to_numpy(), plain_runs)),
+        n_all=np.pad(counted["page_count_distinct"].to_numpy(), (0, len(plain_runs))),
+        n_plain=np.pad(n_plain[n_plain > 0][places], (len(counted), 0)),
+    )
+
+
+def _without_boilerplate(pages: pa.Table, totals: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    shard = _Shard(pages, rules.min_run)
+    if _is_whole_host(pages):
+        n_all, n_plain = shard.pages_per_run(), shard.plain_pages_per_run()
+    else:
+        n_all, n_plain = shard.host_counts(totals)
+    template_spread = max(rules.template_share * (pages["host_pages"][0].as_py() or len(pages)), 2)
+    starting_here = np.ones(len(shard.words.hashes), np.int64)
+    starting_here[shard.firsts] = np.where(n_all >= template_spread, n_all, np.maximum(n_plain, 1))
+    spreads = _block_medians(over_runs(starting_here, rules.min_run), shard.words)
+    zones, in_template, lengths = shard.zones, spreads >= template_spread, shard.words.counts
 
     texts, n_repeated = [], []
-    for page in starmap(slice, pairwise(bounds)):
-        is_eligible, is_repeated = _judge(zones[page], spreads[page], in_template[page], words.counts[page], rules)
-        texts.append("\n".join(compress(blocks[page], is_eligible & ~is_repeated)))
+    for page in starmap(slice, pairwise(shard.bounds)):
+        is_eligible, is_repeated = _judge(zones[page], spreads[page], in_template[page], lengths[page], rules)
+        texts.append("\n".join(compress(shard.blocks[page], is_eligible & ~is_repeated)))
         n_repeated.append(is_repeated.sum())
-    counts = {"n_chars": [len(text) for text in texts], "n_blocks": np.diff(bounds), "n_repeated": n_repeated}
-    return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": texts, **counts})
-
-
-def _host_spread(pages: pa.Table, shared_runs: pa.Table, min_run: int) -> np.ndarray:
-    """For each token of a shard, the most pages of the host that hold one of the shared runs around it."""
-    words = Words(pages["blocks"].to_pylist(), NON_SPACE)
-    _, firsts, runs = words.ngrams(min_run)
-    places = pc.index_in(pa.array(runs.view(np.int64)), shared_runs["run"])
-    starting_here = np.ones(len(words.hashes), np.int64)
-    starting_here[firsts] = shared_runs["n_pages"].take(places).fill_null(1).to_numpy()
-    return over_runs(starting_here, min_run)
+    counts = {"n_chars": [len(text) for text in texts], "n_blocks": np.diff(shard.bounds), "n_repeated": n_repeated}
+    return pa.table({"row": pages["row"], "text": texts, **counts})
 
 
 def _block_medians(of_tokens: np.ndarray, words: Words) -> np.ndarray:

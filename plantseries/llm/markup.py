@@ -8,19 +8,21 @@ from collections import Counter
 
 
 UNMARKED, ARTICLE, FURNITURE = range(3)
-# Inside an article's own header, only the headings belong to the article.
+# Of an article's own header, only headings and whole sentences belong to the article, and no bylines or dates.
 _ARTICLE_HEADER = 3
 
 # Element names, by the part they play.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+_BLOCKS = _HEADINGS | frozenset(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form head header hgroup hr html legend li main menu nav ol option p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
+_LANDMARKS = ("aside", "footer", "nav", "template")
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 _UNREAD = "iframe|noscript|script|style|textarea|title"
 
@@ -32,6 +34,9 @@ _FURNITURE_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" or "tag-social" describe the content, and are not the thing that they name.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# An id inside an article is often made from a heading, as "related-work" is. It counts if it has only these besides.
+_LAYOUT_WORDS = frozenset("area articles bar block box buttons container links list posts section slot wrap".split())
+_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)]*\Z")
 
 # Every branch runs to the end of the page if it is never closed, so no character is scanned twice.
 _TOKEN = re.compile(
@@ -50,9 +55,24 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
     """A page's non-empty blocks in order, and for each whether it is ``ARTICLE``, ``FURNITURE`` or ``UNMARKED``.
 
     Character references are decoded, and white space becomes single spaces. An unmarked block that is mostly link
-    text is furniture. Unclosed elements end with their parent, and stray end tags are ignored.
+    text is furniture. Unknown elements are inline. Unclosed ones end with their parent, and stray end tags are ignored.
+
+    No form around the page's leading ``article``, and no class word on it or around it, can make furniture of it.
     """
-    page = _Page()
+    page = _read(html)
+    if page.articles:
+        # Teasers and comments are articles too, but only the story has the page's main heading.
+        number, (has_title, size) = max(enumerate(page.articles), key=lambda article: article[1])
+        sizes = Counter()
+        for block, zone in zip(page.blocks, page.zones):
+            sizes[zone] += len(block)
+        if number in page.vetoed and (has_title or not sizes[ARTICLE] and size > sizes[UNMARKED]):
+            page = _read(html, story=number)
+    return page.blocks, page.zones
+
+
+def _read(html: str, story: int | None = None) -> _Page:
+    page = _Page(story)
     for text, _, slash, name, attributes in _TOKEN.findall(html):
         if text:
             page.add_text(text)
@@ -61,21 +81,27 @@ def text_blocks(html: str) -> tuple[list[str], list[int]]:
         elif name:
             page.open(name.lower(), attributes)
     page.end_block()
-    return page.blocks, page.zones
+    return page
 
 
 class _Page:
-    def __init__(self):
+    """``articles`` tells for each such element whether it has an ``h1``, and how much text. Some are ``vetoed``."""
+
+    def __init__(self, story: int | None):
         self.blocks: list[str] = []
         self.zones: list[int] = []
-        self._path = [("", UNMARKED)]
+        self.articles: list[list[int]] = []
+        self.vetoed: set[int] = set()
+        self._story = story
+        self._path: list[tuple[str, int, list[int]]] = [("", UNMARKED, [False, 0])]
         self._open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._zone = UNMARKED
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        zone = min(self._path[-1][1], FURNITURE)
+        _, zone, article = self._path[-1]
+        article[1] += len(text)
         if zone != self._zone:
             # Furniture inside a sentence, such as a hidden span, must not cut the sentence in two.
             if zone == FURNITURE and self._texts:
@@ -87,22 +113,31 @@ class _Page:
             self._link_chars += len(self._texts[-1].strip()) if self._open["a"] else 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name not in _INLINE:
+        if name in _BLOCKS:
             self.end_block()
             if self._open["p"] and name not in _VOID:
                 self.close("p")
         if name in _CLOSED_BY_SIBLING and self._path[-1][0] == name:
             self.close(name)
         if name not in _VOID and not (attributes.endswith("/") and name != "a"):
-            self._path.append((name, _zone_of(name, attributes, self._path[-1][1])))
+            _, around, article = self._path[-1]
+            zone = _zone_of(name, attributes, around)
+            if name == "article":
+                if len(self.articles) == self._story:
+                    zone = ARTICLE
+                elif zone == FURNITURE and not any(self._open[landmark] for landmark in _LANDMARKS):
+                    self.vetoed.add(len(self.articles))
+                self.articles.append(article := [False, 0])
+            article[0] |= name == "h1"
+            self._path.append((name, zone, article))
             self._open[name] += 1
 
     def close(self, name: str) -> None:
-        if name not in _INLINE:
+        if name in _BLOCKS:
             self.end_block()
         closed = None
         while self._open[name] and closed != name:
-            closed, _ = self._path.pop()
+            closed, *_ = self._path.pop()
             self._open[closed] -= 1
 
     def end_block(self) -> None:
@@ -110,7 +145,8 @@ class _Page:
             if block := " ".join("".join(self._texts).split()):
                 is_links = self._zone == UNMARKED and 3 * self._link_chars > 2 * len(block)
                 self.blocks.append(block)
-                self.zones.append(FURNITURE if is_links else self._zone)
+                is_lead = self._zone == _ARTICLE_HEADER and _SENTENCE_END.search(block[-8:])
+                self.zones.append(FURNITURE if is_links else ARTICLE if is_lead else min(self._zone, FURNITURE))
             self._texts, self._link_chars = [], 0
 
 
@@ -122,6 +158,8 @@ def _zone_of(name: str, attributes: str, around: int) -> int:
         given = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
         if "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", "")):
             return FURNITURE
+        if around == ARTICLE and set(re.findall("[a-z]+", given.get("id", ""))) - _FURNITURE_WORDS - _LAYOUT_WORDS:
+            del given["id"]
         for label in f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".split():
             if _DESCRIBING_WORDS.isdisjoint(parts := re.findall("[a-z]+", label)):
                 words.update(parts)

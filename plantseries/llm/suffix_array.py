@@ -26,8 +26,8 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys, sorted_to = ranks[:-step] * len(bounds) + ranks[step:], sorted_to + step
 
 
-def page_spread(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token of concatenated pages, the most pages that share a run of ``min_run`` or more tokens around it.
+def run_spread(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token of concatenated pages, the number of pages with the run of ``min_run`` tokens that starts there.
 
     That is 1 for unique text. A run never reaches from one page into the next, and a page counts once however often
     it repeats the run.
@@ -40,7 +40,7 @@ def page_spread(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> n
 
     starting_here = np.ones(len(tokens), np.int64)
     starting_here[order] = np.bincount(runs[run_bounds(runs, pages[order])[:-1]])[runs]
-    return over_runs(starting_here, min_run)
+    return starting_here
 
 
 def over_runs(starting_here: np.ndarray, min_run: int) -> np.ndarray:

@@ -8,7 +8,7 @@ from plantseries.llm import queries
 from plantseries.llm.corpus import TABLES
 from plantseries.llm.extraction import BoilerplateRules, extract_main_text
 from plantseries.llm.markup import ARTICLE, text_blocks
-from plantseries.llm.suffix_array import page_spread, suffix_array
+from plantseries.llm.suffix_array import over_runs, run_spread, suffix_array
 from tests.builders import frame
 from tests.llm.builders import by_id, prose, stored, with_clashing_columns
 
@@ -47,7 +47,7 @@ def test_spread_agrees_with_brute_force():
             for place in range(len(page))
         ]
         tokens = np.array([token for page in pages for token in page], np.uint64)
-        assert list(page_spread(tokens, np.array([len(page) for page in pages]), 4)) == expected
+        assert list(over_runs(run_spread(tokens, np.array([len(page) for page in pages]), 4), 4)) == expected
 
 
 def test_the_query_returns_each_article(spark, data_dir):
@@ -92,6 +92,32 @@ def test_inside_an_article_only_the_template_goes(spark):
     assert {row.page_id: row.text.split("\n") for row in extracted(spark, rows).collect()} == stories
 
 
+@pytest.mark.parametrize("sharding", [{}, {"shard_pages": 7}, {"shard_bytes": 1500}])
+def test_a_notice_inside_articles_goes_by_its_share_of_the_whole_host(spark, sharding):
+    common, rarer = prose(-3, 20, "bb"), prose(-4, 20, "bb")
+    stories = {page_id: [*story(page_id), *[rarer] * (page_id < 59)] for page_id in range(100)}
+    rows = [
+        (page_id, "http://a.test/", f"<article><p>{'<p>'.join([*[common] * (page_id >= 39), *blocks])}</article>")
+        for page_id, blocks in stories.items()
+    ]
+    result = extracted(spark, rows, **sharding)
+    assert {row.page_id: row.text.split("\n") for row in result.collect()} == stories
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 1, "pages are parsed once"
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ["<form><article>", '<div class="content-sidebar-wrap"><article>', '<article class="post comments-open">'],
+)
+def test_no_wrapper_or_class_word_erases_the_article(opening):
+    page = f"""<nav>Home</nav>{opening}<header><p>A lead.</p><time>May 5</time></header>
+        <p>Mass is <math>m</math> in <acronym>SI</acronym> units.<section id="related-work">Earlier</section>
+        <div id="related-posts">More</div></article><section id="comments"><article>First!</article></section>"""
+    kept = [block for block, zone in zip(*text_blocks(page)) if zone == ARTICLE]
+    assert kept == ["A lead.", "Mass is m in SI units.", "Earlier"]
+
+
 def test_markup_rules_out_furniture_that_is_unique():
     page = """<!DOCTYPE html><html><head><title>T</title><style>p>a{}</style><script>x="</p><article>"</script></head>
         <body class="sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav><!-- <p>no</p> -->
