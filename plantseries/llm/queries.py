@@ -23,6 +23,7 @@ from plantseries.llm import (
     whitening,
 )
 from plantseries.llm.batches import Columns, map_column
+from plantseries.llm.chat import format_conversations, masked_text, read_turns
 from plantseries.llm.corpus import read_table, tokenizer_file
 from plantseries.llm.expressions import array_literal, url_host, url_section
 from plantseries.llm.lattice import PieceVocabulary
@@ -73,6 +74,22 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns and trained text, read back from its formatted text and loss mask."""
+    formatted = format_conversations(turns)
+    read = formatted.withColumns({"turns": read_turns("formatted"), "trained": masked_text("formatted", "loss_spans")})
+    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_messages",
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good. Its source stands for the host, and its language for the section."""
     docs = read_table(spark, data_dir, "documents")
@@ -100,10 +117,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's language, from its main text, its markup, its address suffix and its host."""
+    """Each page's language, from its main text, its markup, its address suffix and its host.
+
+    Every page row gives one row, also with a null or repeated id or without HTML.
+    """
     profiles = language.LanguageProfiles.fit(read_table(spark, data_dir, "documents"))
-    declared = read_table(spark, data_dir, "pages").select("page_id", language.declared_language("html").alias("lang"))
-    texts = main_texts(spark, data_dir).join(declared, "page_id").withColumnRenamed("page_id", "doc_id")
+    pages, declared = read_table(spark, data_dir, "pages"), {"lang": language.declared_language("html")}
+    texts = extraction.extract_main_text(pages, carried=declared).withColumnRenamed("page_id", "doc_id")
     judged = language.identify_languages(texts, profiles, host=url_host("url"), declared="lang")
     return judged.drop("fingerprint").withColumnRenamed("doc_id", "page_id")
 

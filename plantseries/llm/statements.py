@@ -71,3 +71,15 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+TURN_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS listed,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(listed) AS turns_sha256, length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+FROM joined
+"""

@@ -3,9 +3,12 @@ import random
 import pytest
 
 from plantseries.llm.chat import ChatTemplate, format_conversations, masked_text, read_turns
-from plantseries.llm.corpus import TABLES
+from plantseries.llm.corpus import TABLES, read_table
+from plantseries.llm.queries import conversation_digests
+from plantseries.llm.statements import TURN_DIGESTS
 from tests.builders import frame
-from tests.llm.builders import assert_native, by_id, with_clashing_columns
+from tests.comparison import assert_same_rows
+from tests.llm.builders import assert_native, by_id, run_sql, with_clashing_columns
 
 # All chat turns here, and the control strings planted in them, are made up for the tests.
 
@@ -15,6 +18,12 @@ def formatted(spark, rows, **options):
     return result.withColumns({"turns": read_turns("formatted"), "trained": masked_text("formatted", "loss_spans")})
 
 
+def test_the_digests_are_those_of_the_original_turns(spark, data_dir):
+    expected = run_sql(TURN_DIGESTS, data_dir)
+    digests = conversation_digests(read_table(spark, data_dir, "conversations"))
+    assert_same_rows(digests.select(expected.column_names), expected)
+
+
 def test_turns_are_sorted_merged_and_masked(spark):
     rows = [(1, 3, "assistant", "c😀"), (1, 0, "user", "a"), (1, 1, "user", "b")]
     rows += [(1, 4, "assistant", "d"), (1, 9, "user", "")]

@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantseries.llm import queries
-from plantseries.llm.corpus import read_table
+from plantseries.llm.corpus import TABLES, read_table
 from plantseries.llm.language import LanguageProfiles, declared_language, identify_languages, keep_identified
-from tests.builders import frame
+from tests.builders import frame, rows_of
 from tests.llm.builders import by_id, documents, prose, with_clashing_columns
 
 # A made-up word that both made-up languages use equally often.
@@ -34,6 +34,15 @@ def test_the_queries_judge_every_document_and_page(spark, data_dir):
         assert sum(row.kept and row.language == row.lang for row in rows) >= 0.95 * len(rows)
 
 
+def test_every_page_row_gives_one_row(spark, tmp_path):
+    page = ("http://made.up/", f'<html lang="aa"><p>{prose(1)}')
+    rows = [(1, *page)] * 3 + [(None, *page), (2, None, None)]
+    frame(spark, TABLES["pages"], rows).write.parquet(f"{tmp_path}/pages.parquet")
+    documents(spark, [(n, prose(n), "aa") for n in range(30)]).write.parquet(f"{tmp_path}/documents.parquet")
+    judged = queries.page_languages(spark, str(tmp_path))
+    assert rows_of(judged, "page_id", "language") == [(None, "aa"), *[(1, "aa")] * 3, (2, "und")]
+
+
 def test_surroundings_decide_short_texts_and_not_long_ones(spark, profiles, any_size):
     sites = {"one.site.ax": "aa", "two.site.ax": "aa", "one.site.bx": "bb", "two.site.bx": "bb", "odd.site.ax": "bb"}
     rows = [
