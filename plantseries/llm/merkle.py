@@ -75,15 +75,15 @@ class Forest:
 
     def with_steps(self, rows: DataFrame, tier_no: int) -> DataFrame:
         """Add to rows with an ``ADDRESS`` the ``steps`` of their path through one tier; none above their tree's top."""
+        own = "shiftright(member, level)"
         paths = self.tiers[tier_no].selectExpr(
             "tree",
             f"""inline(transform(levels[0], (digest, member) -> named_struct(
                 'node', shiftleft(block, {self.block_levels}) + member,
                 'steps', transform(array_repeat(0, size(levels) - 1), (unused, level) -> if(
                     bit_get(member, level) = 1,
-                    named_struct('before', levels[level][shiftright(member, level) - 1], 'after', ''),
-                    named_struct('before', '', 'after', nvl(get(levels[level], shiftright(member, level) + 1), '')))))))
-            """,
+                    named_struct('before', levels[level][{own} - 1], 'after', ''),
+                    named_struct('before', '', 'after', nvl(get(levels[level], {own} + 1), '')))))))""",
         )
         below = rows.withColumn("node", F.shiftright("place", tier_no * self.block_levels))
         if tier_no == 0:
@@ -171,7 +171,9 @@ def build_manifest(
 
 def _framed(field: Column | str) -> Column:
     text = (F.col(field) if isinstance(field, str) else field).cast("string")
-    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+    # Directly nested concatenations are merged, so a leaf's text is copied only once.
+    opening = F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":")), F.lit("-"))
+    return F.concat(opening, F.coalesce(text, F.lit("")))
 
 
 def _parent(child: Column, step: Column) -> Column:
