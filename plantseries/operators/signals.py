@@ -78,11 +78,13 @@ def in_time_order(
     Each row gains its ``slice_start`` and ``next_in_slice``, the time of the slice's following row. Rows cross one
     exchange, before which every task merges its own repeats, so a storm of resent samples overloads no slice.
     """
-    if _is_without_repeats(rows):
-        sliced = _by_slice(rows, keys, slice_start)
-    else:
-        sliced = _first_per_time(_with_slice(rows, slice_start), keys, precedence)
-    return sliced.withColumn("next_in_slice", F.lead("ts").over(within_slice(keys)))
+    if not _is_without_repeats(rows):
+        firsts = _first_per_time(_with_slice(rows, slice_start), keys, precedence)
+        return firsts.withColumn("next_in_slice", F.lead("ts").over(within_slice(keys)))
+    # A union can carry the mark along with a few repeats. Of those, only the one that counts precedes another time.
+    following = F.lead("ts").over(within_slice(keys).orderBy("ts", *map(F.desc, precedence)))
+    sliced = _by_slice(rows, keys, slice_start)
+    return sliced.withColumn("next_in_slice", following).where("next_in_slice is distinct from ts")
 
 
 def with_next(ordered: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
