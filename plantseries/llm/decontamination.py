@@ -235,8 +235,10 @@ def _with_seeds(items: DataFrame, log_chances: np.ndarray, rules: LeakRules) ->
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            rows = zip(batch["item_words"], batch["holders"].to_pylist())
-            chosen = [_seeds_of(own.values.to_numpy(), dict(holders or ()), log_chances, rules) for own, holders in rows]
+            chosen = [
+                _seeds_of(words.values.to_numpy(), dict(holders or ()), log_chances, rules)
+                for words, holders in zip(batch["item_words"], batch["holders"].to_pylist())
+            ]
             yield *batch.select(keys).columns, *map(list, zip(*chosen))
 
     keys = ["item_no", "item_id", "item_words"]

@@ -57,10 +57,8 @@ class Whitening:
         """
         if min(n_components, slice_size) < 1:
             raise ValueError("The number of components and the slice size must be positive.")
-        length = F.size("embedding")
-        vectors, shape = materialize_and_measure(
-            usable_vectors(embeddings).select("embedding").distinct(), n=F.count("*"), low=F.min(length), d=F.max(length)
-        )
+        distinct, length = usable_vectors(embeddings).select("embedding").distinct(), F.size("embedding")
+        vectors, shape = materialize_and_measure(distinct, n=F.count("*"), low=F.min(length), d=F.max(length))
         n, dimension = shape["n"], shape["d"] or 0
         if dimension > MAX_DIMENSION:
             raise ValueError(f"Vectors may have up to {MAX_DIMENSION} entries, and one has {dimension}.")

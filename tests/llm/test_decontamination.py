@@ -101,7 +101,8 @@ def test_seeds_find_nine_in_ten_of_what_aligning_all_pairs_finds(spark):
         for item_id, item in items.items()
         if smith_waterman(np.array(item.split()), np.array(text.split()))[0] >= 26
     }
-    found = set(rows_of(find_leaks(documents(spark, texts.items()), benchmark(spark, items.items())), "doc_id", "item_id"))
+    leaks = find_leaks(documents(spark, texts.items()), benchmark(spark, items.items()))
+    found = set(rows_of(leaks, "doc_id", "item_id"))
     assert found <= expected and len(found) >= 0.9 * len(expected) > 80
 
 
