@@ -243,7 +243,7 @@ def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int)
 
 
 def _neighbours_in_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each probe with the ``earlier`` and the ``later`` sample in its slice, and each slice's ``first`` and ``last``."""
+    """Each probe with the ``earlier`` and the ``later`` sample in its slice, and the rows at each slice's edges."""
     scope = [SLICE, *SERIES]
     probed = probes.select(*scope, F.lit(True).alias("is_probed")).distinct()
     if is_small(probed):

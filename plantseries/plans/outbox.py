@@ -115,7 +115,7 @@ class Outbox:
         )
 
     def settle(self, sent: DataFrame, written: DataFrame) -> None:
-        """End a run after ``send``: release the files that arrived, of which it wrote ``written``, and keep the rest."""
+        """End a run after ``send``: release the files that arrived, and keep the rest. It wrote ``written``."""
         stuck, shown = sent.where("not has_arrived"), ["staged_at", "file_path", *_FILE_FIELDS, "n_attempts"]
         n_stuck, *_ = run_together(
             self.spark,
@@ -149,7 +149,7 @@ class Outbox:
 
 
 def file_columns(manifest: DataFrame, *others: str) -> DataFrame:
-    """One row per column of each file in a manifest, with its tag, ``last_ts``, ``n_values`` and the file's ``others``."""
+    """One row per file column of a manifest, with its tag, ``last_ts``, ``n_values`` and the file's ``others``."""
     entries = manifest.withColumn("entry", F.explode(F.arrays_zip("columns", "value_counts")))
     of_file = (*ASSET, "file_path", "window_start", "window_end", "n_rows", *others)
     return entries.selectExpr(*of_file, "entry.columns.*", "entry.value_counts as n_values")

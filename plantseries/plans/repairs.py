@@ -109,8 +109,9 @@ class RepairJob:
     def _missing_buckets(self) -> DataFrame:
         key, interval = list(LEDGER_KEY), self.profile.interval
         whole = floor_timestamp(F.least("gap_end", shift("last_upload_ts", interval)), interval, "gap_start")
-        holes = self.holes.where("behind_mark").join(self.evidence.ledger, key).join(self.channels.where("is_known"), key)
-        spans = holes.withColumns({"span_start": F.col("gap_start"), "span_end": whole})
+        holes = self.holes.where("behind_mark").join(self.evidence.ledger, key)
+        of_channels = holes.join(self.channels.where("is_known"), key)
+        spans = of_channels.withColumns({"span_start": F.col("gap_start"), "span_end": whole})
         due = subtract_spans(spans, self.repaired.read(), CHANNEL, interval)
         steps = explode_steps(due, "unix_micros(span_start)", "unix_micros(span_end) - 1", micros(interval), "bucket")
         return steps.select(*CHANNEL, F.timestamp_micros("bucket").alias("bucket_ts"))

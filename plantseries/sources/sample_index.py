@@ -126,7 +126,8 @@ def _with_cuts(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add the start of each row's slice: the latest cut of its series and day at or before ``ts``, else midnight."""
     per_day = cuts.groupBy(*SERIES, floor_timestamp(CUT, DAY).alias("_midnight"))
     listed = per_day.agg(F.sort_array(F.collect_list(CUT)).alias("_cuts"))
-    joined = join_lookup(rows.withColumn("_midnight", floor_timestamp("ts", DAY)), listed, [*SERIES, "_midnight"], "left")
+    dated = rows.withColumn("_midnight", floor_timestamp("ts", DAY))
+    joined = join_lookup(dated, listed, [*SERIES, "_midnight"], "left")
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get("_cuts", passed + step - 1) <= F.col("ts"), passed + step).otherwise(passed)

@@ -151,7 +151,7 @@ def _members(archive: zipfile.ZipFile) -> Iterator[tuple[str | None, str]]:
 
 
 def _cut(xml: str, is_sheet: bool, part_chars: int) -> Iterator[tuple[int, str]]:
-    """Cut a list of rows or strings between its items. Every part keeps the tags around the list, with their namespaces."""
+    """Cut a list of rows or strings between its items. Every part keeps the tags around the list."""
     container, item = ("sheetData", "row") if is_sheet else ("sst", "si")
     tags = re.finditer(rf"{_NO_MARKUP}|<(/?)((?:[^\s<>/:]+:)?({container}|{item}))[\s/>]", xml, re.DOTALL)
     cuts, n_items, closing = [], 0, None

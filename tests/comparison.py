@@ -58,7 +58,8 @@ def rows_scanned(rows: DataFrame, folder: str) -> int:
         return [scan for n in range(node.children().size()) for scan in scans(node.children().apply(n))]
 
     rows.collect()
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans(rows._jdf.queryExecution().executedPlan()))
+    plan = rows._jdf.queryExecution().executedPlan()
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans(plan))
 
 
 def close_to(rows) -> list:

@@ -76,7 +76,8 @@ def test_the_command_line_exports_by_a_settings_file(spark, fleet, tmp_path):
 
 
 def test_the_command_line_indexes_extracts_and_repairs(spark, fleet, tmp_path):
-    frame(spark, "tag_searches", [{"search_id": 7, "name_pattern": "i*"}]).write.parquet(f"{fleet}/tag_searches.parquet")
+    searches = frame(spark, "tag_searches", [{"search_id": 7, "name_pattern": "i*"}])
+    searches.write.parquet(f"{fleet}/tag_searches.parquet")
     trail = staged_files(spark, (1, 0, 10, ["SOC"]), (2, 40, 50, ["SOC"]))
     trail.replace({"solar": "storage", "Sun One": "One"}).write.parquet(f"{fleet}/staged_files.parquet")
     receipts(spark, (1, True), (2, True)).write.parquet(f"{fleet}/upload_receipts.parquet")

@@ -60,7 +60,11 @@ def test_holes_and_changes_are_repaired_once_and_later_changes_again(spark, tmp_
 
 @pytest.mark.parametrize(
     ("boundary", "before", "after"),
-    [(Boundary.INSIDE, [], []), (Boundary.OUTSIDE, [(-10, 2)], [(50, None)]), (Boundary.INTERPOLATED, [(0, 3)], [(40, 6)])],
+    [
+        (Boundary.INSIDE, [], []),
+        (Boundary.OUTSIDE, [(-10, 2)], [(50, None)]),
+        (Boundary.INTERPOLATED, [(0, 3)], [(40, 6)]),
+    ],
 )
 def test_any_boundary_goes_with_a_condition(spark, boundary, before, after):
     series = signal(spark, {"A": READINGS}).withColumn("is_continuous", F.lit(True))
