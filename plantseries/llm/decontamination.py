@@ -17,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.llm.batches import Columns, as_lists, map_batches, map_column, pieces, schema_of
+from plantseries.llm.batches import Columns, map_batches, map_column, pieces, schema_of
 from plantseries.llm.corpus import identified_texts, or_empty, without
 from plantseries.llm.words import ALPHANUMERIC, Words, combine, derive
 from plantseries.operators.joins import join_lookup, join_null_safe
