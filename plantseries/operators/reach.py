@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import DAY, from_micros, instant, micros
 
 MAX_NAMED_TAGS = 2000
+_PLAIN_NAME = re.compile(r"[\w .,/%:-]*", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,6 @@ class Reach:
 
 
 def _is_named(tags: Sequence[str]) -> Column:
-    """``isin`` as one parsed expression, which spares a call into the JVM per name. Hex digits need no escaping."""
-    literals = ", ".join(f"string(x'{tag.encode().hex()}')" for tag in tags)
-    return F.expr(f"tag_name in ({literals})" if tags else "false")
+    """``isin`` as one parsed expression, which spares a call into the JVM per name. Odd names are spelled in hex."""
+    literals = [f"'{tag}'" if _PLAIN_NAME.fullmatch(tag) else f"string(x'{tag.encode().hex()}')" for tag in tags]
+    return F.expr(f"tag_name in ({', '.join(literals)})" if tags else "false")
