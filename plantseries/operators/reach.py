@@ -8,17 +8,27 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 from itertools import chain, groupby
-from operator import or_
+from operator import itemgetter, or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import DAY, from_micros, instant, micros
+from plantseries.operators.groups import number_rows
 
 MAX_NAMED_TAGS = 2000
+MAX_NAME_RANGES = 64
 _PLAIN_NAME = re.compile(r"[\w .,/%:-]*", re.ASCII)
 
 
+class NameRange(NamedTuple):
+    """All tag names from ``first`` to ``last`` in byte order, both included."""
+
+    first: str
+    last: str
+
+
 @dataclass(frozen=True)
 class Reach:
     """All series are read from ``start`` to ``end``. Each of the ``backfills`` is an earlier start for some tags.
@@ -28,31 +38,50 @@ class Reach:
 
     start: datetime
     end: datetime
-    backfills: Mapping[datetime, Sequence[str]] = field(default_factory=dict)
+    backfills: Mapping[datetime, Sequence[str | NameRange]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, ranges: DataFrame, tag: str = "tag_name", max_named: int = MAX_NAMED_TAGS) -> Reach | None:
+    def of(
+        cls,
+        ranges: DataFrame,
+        tag: str = "tag_name",
+        max_named: int = MAX_NAMED_TAGS,
+        max_ranges: int = MAX_NAME_RANGES,
+    ) -> Reach | None:
         """What covers rows of a ``tag``, ``range_start`` and ``range_end``; ``None`` without rows.
 
-        The tags that start earliest are named, up to ``max_named`` and half of all. If more than those lag, the
-        common start moves back to take them in. Tags whose lags are within a factor of two share a start.
+        The tags that start earliest are named, up to ``max_named`` and half of all. If more lag, as when whole plants
+        join, the ``max_ranges`` longest runs of neighbouring names are first described by their ends, whatever their
+        length. Only for tags beyond both bounds does the common start move back. Tags whose lags are within a factor
+        of two share a start.
         """
-        starts = ranges.groupBy(tag).agg(F.min("range_start").alias("since"), F.max("range_end").alias("until"))
-        starts = starts.selectExpr(tag, "unix_micros(since) as since", "unix_micros(until) as until")
-        ((earliest, latest, end, n_tags),) = starts.selectExpr(
-            "min(since)", "max(since)", "max(until)", "count(*)"
+        starts = ranges.groupBy(F.col(tag).alias("tag_name")).agg(
+            F.expr("unix_micros(min(range_start)) as since"), F.expr("unix_micros(max(range_end)) as until")
+        )
+        ((earliest, usual, latest, end, n_tags),) = starts.selectExpr(
+            "min(since)", "percentile_approx(since, 0.5)", "max(since)", "max(until)", "count(*)"
         ).collect()
         if not n_tags:
             return None
         if not max_named or latest - earliest < micros(DAY):
             return cls(from_micros(earliest), from_micros(end))
 
-        *named, first_other = starts.orderBy("since", tag).take(min(max_named, n_tags // 2) + 1)
-        lagging = [row for row in named if row.since < first_other.since]
-        alike = groupby(lagging, lambda row: ((first_other.since - row.since) // micros(DAY)).bit_length())
-        tiers = [list(rows) for _, rows in alike]
-        backfills = {from_micros(rows[0].since): [row[tag] for row in rows] for rows in tiers}
-        return cls(from_micros(first_other.since), from_micros(end), backfills)
+        def earliest_of(rows: DataFrame, n_rows: int) -> list[Row]:
+            return rows.select("since", "tag_name").orderBy("since", "tag_name").take(min(max_named, n_rows // 2) + 1)
+
+        *named, (common, _) = earliest_of(starts, n_tags)
+        if usual - common >= micros(DAY):
+            runs = _lagging_runs(starts, usual).orderBy(F.desc("n_tags"), "first").take(max_ranges)
+            spanned = [(run.since, NameRange(run.first, run.last)) for run in runs]
+            others = starts.where(~_is_named([names for _, names in spanned]))
+            *named, (common, _) = earliest_of(others, n_tags - sum(run.n_tags for run in runs))
+            named = sorted(named + spanned, key=itemgetter(0))
+
+        lagging = [(since, names) for since, names in named if since < common]
+        alike = groupby(lagging, lambda entry: ((common - entry[0]) // micros(DAY)).bit_length())
+        tiers = [list(entries) for _, entries in alike]
+        backfills = {from_micros(tier[0][0]): [names for _, names in tier] for tier in tiers}
+        return cls(from_micros(common), from_micros(end), backfills)
 
     @property
     def earliest(self) -> datetime:
@@ -77,7 +106,28 @@ class Reach:
         return self.has_begun(ts) & (F.col(ts) < instant(self.end))
 
 
-def _is_named(tags: Sequence[str]) -> Column:
-    """``isin`` as one parsed expression, which spares a call into the JVM per name. Odd names are spelled in hex."""
-    literals = [f"'{tag}'" if _PLAIN_NAME.fullmatch(tag) else f"string(x'{tag.encode().hex()}')" for tag in tags]
-    return F.expr(f"tag_name in ({', '.join(literals)})" if tags else "false")
+def _lagging_runs(starts: DataFrame, usual: int) -> DataFrame:
+    """The runs of several tags, neighbours by name, that lag behind ``usual`` by about as much."""
+    tier = F.expr(f"if(since < {usual}, floor(log2((({usual} - since) div {micros(DAY)}) + 0.5)), null)")
+    placed = number_rows(starts.withColumn("tier", tier), [], ["tag_name"], "place")
+    ranked = number_rows(placed.where("tier is not null"), ["tier"], ["place"], "rank")
+    runs = ranked.groupBy("tier", F.col("place") - F.col("rank")).agg(
+        F.expr("min(tag_name) as first"),
+        F.expr("max(tag_name) as last"),
+        F.expr("min(since) as since"),
+        F.expr("count(*) as n_tags"),
+    )
+    return runs.where("n_tags > 1")
+
+
+def _is_named(tags: Sequence[str | NameRange]) -> Column:
+    """One parsed expression, which spares a call into the JVM per name."""
+    singles = [_literal(tag) for tag in tags if isinstance(tag, str)]
+    ends = [map(_literal, names) for names in tags if isinstance(names, NameRange)]
+    tests = [f"tag_name in ({', '.join(singles)})" if singles else "false"]
+    return F.expr(" or ".join(tests + [f"tag_name >= {first} and tag_name <= {last}" for first, last in ends]))
+
+
+def _literal(tag: str) -> str:
+    """Odd names are spelled in hex, which no setting of the parser can change."""
+    return f"'{tag}'" if _PLAIN_NAME.fullmatch(tag) else f"string(x'{tag.encode().hex()}')"

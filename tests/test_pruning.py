@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plantseries.operators.reach import Reach
+from plantseries.operators.reach import NameRange, Reach
 from plantseries.operators.retrieval import value_as_of
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.carry_ins import CarryIns
@@ -37,16 +37,46 @@ def probes(spark, *asked):
     return frame(spark, "value_probes", [(n, SERVER, tag, at(when), mode) for n, (tag, when, mode) in enumerate(asked)])
 
 
+def ranges_from(spark, first_days, end_day):
+    rows = [(tag, at(day * DAYS), at(end_day * DAYS)) for tag, day in first_days.items()]
+    return frame(spark, "tag_name string, range_start timestamp, range_end timestamp", rows)
+
+
 def test_the_earliest_tags_are_named_in_tiers_and_the_others_share_a_start(spark):
-    starts = {"a": 0, "b": 10, "c": 97, "d": 99} | {f"T{n}": 100 for n in range(6)}
-    rows = [(tag, at(day * DAYS), at(101 * DAYS)) for tag, day in starts.items()]
-    ranges = frame(spark, "tag_name string, range_start timestamp, range_end timestamp", rows)
+    ranges = ranges_from(spark, {"a": 0, "b": 10, "c": 97, "d": 99} | {f"T{n}": 100 for n in range(6)}, 101)
     tiers = {at(0): ["a", "b"], at(97 * DAYS): ["c"], at(99 * DAYS): ["d"]}
     assert Reach.of(ranges) == Reach(at(100 * DAYS), at(101 * DAYS), tiers)
-    assert Reach.of(ranges, max_named=2) == Reach(at(97 * DAYS), at(101 * DAYS), {at(0): ["a", "b"]})
+    assert Reach.of(ranges, max_named=2).backfills == tiers | {at(0): [NameRange("a", "b")]}
+    assert Reach.of(ranges, max_named=2, max_ranges=0) == Reach(at(97 * DAYS), at(101 * DAYS), {at(0): ["a", "b"]})
     assert Reach.of(ranges.limit(0)) is None
 
 
+def test_new_plants_of_any_size_leave_the_common_start_alone(spark):
+    first_day = F.expr("case when id div 10000 = 2 then 0 when id div 10000 = 7 or id = 5 then 90 else 100 end")
+    ranges = spark.range(100_000).select(
+        F.expr("format_string('P%d.%04d', id div 10000, id % 10000) as tag_name"),
+        F.timestamp_seconds(at(0).timestamp() + 86400 * first_day).alias("range_start"),
+        F.lit(at(101 * DAYS)).alias("range_end"),
+    )
+    tiers = {at(0): [NameRange("P2.0000", "P2.9999")], at(90 * DAYS): ["P0.0005", NameRange("P7.0000", "P7.9999")]}
+    assert Reach.of(ranges) == Reach(at(100 * DAYS), at(101 * DAYS), tiers)
+
+
+@pytest.mark.parametrize(("max_named", "max_ranges"), [(1, 2), (30, 64)])
+def test_no_pending_day_is_left_out_whatever_the_bounds(spark, max_named, max_ranges):
+    chance = random.Random(max_named)
+    first_days = {f"{chance.choice(TAGS)}{n}": chance.choice([0, 3, 8, 9, 9, 9, 9, 9]) for n in range(300)}
+    ranges = ranges_from(spark, first_days, 10)
+    reach = Reach.of(ranges, max_named=max_named, max_ranges=max_ranges)
+    assert ranges.where(reach.contains("range_start")).count() == 300
+
+
+def test_a_range_of_names_reaches_the_scan(history):
+    raw, folder = history
+    reach = Reach(at(9 * DAYS), at(10 * DAYS), {at(0): [NameRange("T3", NEW)], at(7 * DAYS): ["T1"]})
+    assert rows_scanned(raw.where(reach.contains()), folder) == 2 * 240 + 72 + 24
+
+
 @pytest.mark.parametrize("source", ["samples", "archive"])
 def test_a_new_tag_with_an_old_start_has_only_its_own_history_read(spark, tmp_path, history, monkeypatch, source):
     (raw, folder), points = history, catalog(spark, *TAGS)
