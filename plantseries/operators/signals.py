@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.numbers import finite
 from plantseries.functions.times import floor_timestamp, instant, micros, micros_between, shift
 from plantseries.operators.grid import Grid, explode_steps
-from plantseries.operators.groups import descending, first_per_key, hash_first
+from plantseries.operators.groups import descending, hash_first
 from plantseries.schemas import SERIES
 from plantseries.session import slice_length
 
@@ -58,15 +58,6 @@ def within_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(SLICE, *keys).orderBy("ts")
 
 
-def collapse_repeats(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ("sample_id",)) -> DataFrame:
-    """Make rows safe to partition by time, by dropping rows that cannot count.
-
-    No slice is short enough to split a storm of resent samples, which all have the same time. This
-    costs a shuffle, which sources marked ``WITHOUT_REPEATS``, such as the archive, are spared.
-    """
-    return rows if _is_without_repeats(rows) else first_per_key(rows, [*keys, "ts"], *precedence)
-
-
 def in_time_order(
     rows: DataFrame,
     keys: Sequence[str] = SERIES,
@@ -172,16 +163,17 @@ def overlay(
     ``members`` names each signal and says which of the group's samples belong to it. The result has a
     row per group and sample time, with the value that each signal holds from then on, or null.
     ``marks`` adds rows at further times; its columns other than the keys and ``ts`` are flags to pass on.
+    As in ``in_time_order``, every task merges its own repeats before the exchange.
     """
     memberships = {f"_is_{name}": belongs for name, belongs in members.items()}
-    rows = collapse_repeats(samples.withColumns(memberships), [*keys, *memberships])
+    rows = samples.withColumns(memberships)
     # NaN stands for an unusable sample, while null stands for "no sample of this signal at this time".
     value = F.coalesce("value", F.lit(math.nan))
     aggregates = [F.min_by(value, F.when(F.col(f"_is_{name}"), F.col("sample_id"))).alias(name) for name in members]
     if marks is not None:
         rows = rows.unionByName(marks, allowMissingColumns=True)
         aggregates += [F.bool_or(flag).alias(flag) for flag in marks.drop(*keys, "ts").columns]
-    changes = _by_slice(rows, keys).groupBy(SLICE, *keys, "ts").agg(*aggregates)
+    changes = _per_instant(_with_slice(rows, None), keys, aggregates)
     return _held_forward(changes, keys, list(members)).withColumns({name: finite(F.col(name)) for name in members})
 
 
@@ -226,19 +218,22 @@ def _by_slice(rows: DataFrame, keys: Sequence[str], slice_start: Column | None =
 
 
 def _first_per_time(sliced: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    others = [name for name in sliced.columns if name not in (SLICE, *keys, "ts")]
+    rank = F.struct(*precedence) if len(precedence) > 1 else F.col([*precedence, "ts"][0])
+    return _per_instant(sliced, keys, [F.min_by(name, rank).alias(name) for name in others]).select(*sliced.columns)
+
+
+def _per_instant(sliced: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """Aggregate by series and time, but partition by series and slice.
 
     A session window is planned just so: partial aggregates per instant, and a shuffle on the other keys alone. Its
     clock runs at double speed here, so that sessions of a microsecond never touch, and each is exactly one instant.
     """
-    others = [name for name in sliced.columns if name not in (SLICE, *keys, "ts")]
     # To Spark these are new keys, so it cannot keep a busy series whole because an earlier join left it in one task.
     renewed = sliced.withColumns({key: F.when(F.col("ts") >= F.col(SLICE), F.col(key)) for key in keys})
     clocked = _keyed(renewed, keys).withColumn("_clock", F.timestamp_micros(2 * micros_between(SLICE, "ts")))
     instants = clocked.groupBy(SLICE, *keys, F.session_window("_clock", "1 microsecond"))
-    rank = F.struct(*precedence) if len(precedence) > 1 else F.col([*precedence, "ts"][0])
-    firsts = instants.agg(F.min("ts").alias("ts"), *[F.min_by(name, rank).alias(name) for name in others])
-    return firsts.select(*sliced.columns)
+    return instants.agg(F.min("ts").alias("ts"), *aggregates).drop("session_window")
 
 
 def _with_slice(rows: DataFrame, slice_start: Column | None) -> DataFrame:

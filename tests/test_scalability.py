@@ -10,7 +10,7 @@ from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.retrieval import value_as_of
 from plantseries.operators.sequences import fill_gaps
-from plantseries.operators.signals import SLICE, in_time_order, to_signal, with_next
+from plantseries.operators.signals import SLICE, in_time_order, overlay, to_signal, with_next
 from plantseries.operators.summaries import Basis, in_bucket_slices, summaries
 from plantseries.plans.archive import SampleArchive
 from plantseries.queries import all_queries
@@ -74,6 +74,12 @@ def test_the_samples_of_a_busy_series_are_ordered_in_many_tasks(lopsided):
     assert largest_task_share(with_next(in_time_order(by_series), SERIES)) < 0.25
 
 
+def test_overlaid_samples_are_shuffled_by_slice_alone(lopsided):
+    both = overlay(lopsided.withColumn("value", F.lit(1.0)), ["server_name"], {"meter": F.col("tag_name") == "meter"})
+    assert not re.findall(r"Exchange hashpartitioning\(.*\bts#", plan_of(both))
+    assert largest_task_share(both) < 0.3
+
+
 def test_only_a_busy_series_has_its_buckets_cut_into_slices_even_within_a_minute(spark, lopsided, tmp_path):
     ts = F.expr("if(tag_name = 'meter', timestamp_millis(sample_id), timestamp_seconds(sample_id))")
     burst = lopsided.withColumns({"ts": ts, "arrived_at": F.lit(at(0)), "value_num": F.sqrt("sample_id")})
