@@ -8,76 +8,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import MINUTE
-from plantseries.operators.ledger import commit_deliveries, delivered_files, file_offers
+from plantseries.operators.ledger import commit_offers, delivered_files, file_offers
 from plantseries.schemas import LEDGER_KEY, PLANT
+from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import LogTable, SnapshotTable
 from plantseries.streaming.feeds import drain, duration_text
 
 VERDICT_SCHEMA = """
     file_id bigint, profile string, plant_name string, n_attempts bigint, delivered_at timestamp, is_overdue boolean"""
-MARKS_SCHEMA = "profile string, plant_name string, tag_name string, starting_ts timestamp, last_upload_ts timestamp"
+MARKS_SCHEMA = """
+    profile string, plant_name string, tag_name string,
+    starting_ts timestamp, last_upload_ts timestamp, cleared_window timestamp"""
 
 
 class DeliveryWatchStream:
     """One verdict per staged file, once its ``deadline`` has passed on both streams.
 
     Rows may be out of time order by up to ``disorder``. The watermark bounds the join's state to
-    the files and receipts of about one deadline.
+    the files and receipts of about one deadline. Each file's receipts are dealt into ``lanes``,
+    which are joined and counted apart, so that a file retried without end does not fill one task.
+    That number must stay the same for the life of a ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, deadline: timedelta = 90 * MINUTE, disorder: timedelta = MINUTE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        deadline: timedelta = 90 * MINUTE,
+        disorder: timedelta = MINUTE,
+        lanes: int = 16,
+    ):
         self.root = root
         self.deadline = deadline
         self.disorder = disorder
+        self.lanes = lanes
         self.verdicts = LogTable(spark, f"{root}/verdicts", VERDICT_SCHEMA)
 
     def run(self, staged_files: DataFrame, receipts: DataFrame) -> None:
         """Process what has landed on both streams, then stop."""
 
-        def store(verdicts: DataFrame, batch_id: int) -> None:
-            self.verdicts.append(verdicts.where("file_id is not null"), str(batch_id))
+        def store(lanes: DataFrame, batch_id: int) -> None:
+            # All lanes of a file close at the same watermark, and so in the same batch.
+            totals = F.expr("sum(n_attempts) as n_attempts"), F.expr("min(delivered_at) as delivered_at")
+            verdicts = lanes.where("file_id is not null").groupBy("file_id", *PLANT).agg(*totals)
+            self.verdicts.append(verdicts.withColumn("is_overdue", F.isnull("delivered_at")), str(batch_id))
 
-        drain(self._verdicts_for(staged_files, receipts), f"{self.root}/checkpoint", store)
+        drain(self._closed_lanes(staged_files, receipts), f"{self.root}/checkpoint", store)
 
-    def _verdicts_for(self, staged_files: DataFrame, receipts: DataFrame) -> DataFrame:
+    def _closed_lanes(self, staged_files: DataFrame, receipts: DataFrame) -> DataFrame:
         disorder = duration_text(self.disorder)
-        files = staged_files.select("file_id", *PLANT, "staged_at").withWatermark("staged_at", disorder)
-        attempts = receipts.withColumnRenamed("file_id", "attempted_file").withWatermark("attempted_at", disorder)
+        every_lane = f"explode(sequence(0, {self.lanes - 1})) as lane"
+        own_lane = f"pmod(hash(receipt_id), {self.lanes}) as attempted_lane"
+        files = staged_files.selectExpr("file_id", *PLANT, "staged_at", every_lane).withWatermark("staged_at", disorder)
+        attempts = receipts.selectExpr(
+            "receipt_id", "file_id as attempted_file", "attempted_at", "delivered", own_lane
+        ).withWatermark("attempted_at", disorder)
         # With a plain equality Spark would filter out the heartbeats before they reach the watermark.
         belongs = F.expr(
-            f"""file_id <=> attempted_file and attempted_at >= staged_at
+            f"""file_id <=> attempted_file and lane <=> attempted_lane and attempted_at >= staged_at
                 and attempted_at <= staged_at + interval {duration_text(self.deadline)}"""
         )
         return (
             files.join(attempts, belongs, "left")
-            .groupBy(F.window("staged_at", disorder), "file_id", *PLANT)
+            .groupBy(F.window("staged_at", disorder), "file_id", *PLANT, "lane")
             .agg(
                 F.expr("bigint(size(collect_set(receipt_id))) as n_attempts"),
                 F.expr("min(if(delivered, attempted_at, null)) as delivered_at"),
             )
-            .withColumn("is_overdue", F.isnull("delivered_at"))
         )
 
 
 class LedgerCommitStream:
     """A ledger that advances as receipts come in, in any order.
 
-    Every success is remembered, so one for a later window counts as soon as the windows before it
-    have arrived. A batch recomputes only the tags of the files that it delivers.
+    A success is remembered until the windows before it have arrived, or until its file is known. Each tag
+    also keeps its ``cleared_window``, up to which nothing blocks it any more. The state thus holds only the
+    files that still wait, however many batches have passed, and a batch recomputes only their tags.
     """
 
     def __init__(self, root: str, starting_ledger: DataFrame, staged_files: DataFrame):
         spark = staged_files.sparkSession
         self.root = root
         self.starting_ledger = starting_ledger
-        self.offers = file_offers(staged_files)
-        self.arrivals = LogTable(spark, f"{root}/arrivals", "file_id bigint")
+        self.staged_files = staged_files
+        self.waiting = SnapshotTable(spark, f"{root}/waiting_files", "file_id bigint")
         self.marks = SnapshotTable(spark, f"{root}/ledger", MARKS_SCHEMA)
 
     def run(self, receipts: DataFrame) -> None:
         """Process what has landed on a stream of receipts, then stop."""
         if not self.marks.version:
-            self.marks.replace(self.starting_ledger.withColumn("starting_ts", F.col("last_upload_ts")))
+            start = {"starting_ts": F.col("last_upload_ts"), "cleared_window": F.lit(None).cast("timestamp")}
+            self.marks.replace(self.starting_ledger.withColumns(start))
         drain(receipts, f"{self.root}/checkpoint", self.process_batch)
 
     def read(self) -> DataFrame:
@@ -87,18 +108,26 @@ class LedgerCommitStream:
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Record a batch's successes, and move the marks that they unblock."""
-        key = list(LEDGER_KEY)
-        arrived = self.arrivals.append(delivered_files(batch), str(batch_id))
-        touched = self.offers.join(arrived, "file_id", "left_semi").select(key)
+        """Move the marks that a batch's successes unblock, and only then forget files, so that a replay is safe."""
         stored = self.marks.read()
-        # Windows are compared with the starting mark, which makes the outcome independent of the batches.
-        committed = commit_deliveries(
-            stored.selectExpr(*key, "starting_ts as last_upload_ts"),
-            self.offers.join(touched, key, "left_semi"),
-            self.arrivals.read().withColumn("delivered", F.lit(True)),
-        )
-        moved = committed.where("last_upload_ts is not null").select(*key, "previous_ts", "last_upload_ts")
-        self.marks.replace(
-            stored.union(moved).groupBy(*key, "starting_ts").agg(F.max("last_upload_ts").alias("last_upload_ts"))
+        arrived = materialize(delivered_files(batch).union(self.waiting.read()).distinct())
+        judged = materialize(self._judge(arrived, stored))
+        moved = judged.where("not is_held").select(*LEDGER_KEY, "previous_ts", "last_upload_ts", "window_start")
+        latest = [F.max(name).alias(name) for name in ("last_upload_ts", "cleared_window")]
+        self.marks.replace(stored.union(moved).groupBy(*LEDGER_KEY, "starting_ts").agg(*latest))
+        unknown = arrived.join(self.staged_files, "file_id", "left_anti")
+        self.waiting.replace(judged.where("is_held").select("file_id").distinct().union(unknown))
+
+    def _judge(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The offers of the files that ``arrived``, each with its tag's new mark and whether it ``is_held`` back."""
+        key = list(LEDGER_KEY)
+        offers = file_offers(self.staged_files).join(arrived.withColumn("has_arrived", F.lit(True)), "file_id", "left")
+        undecided = materialize(
+            offers.join(offers.where("has_arrived").select(key), key, "left_semi")
+            .join(stored.select(*key, "cleared_window"), key, "left")
+            .where("has_arrived or nvl(window_start > cleared_window, true)")
         )
+        # Windows are compared with the starting mark, which makes the outcome independent of the batches.
+        committed = commit_offers(stored.selectExpr(*key, "starting_ts as last_upload_ts"), undecided)
+        is_held = F.expr("nvl(window_start >= blocked_at, false)")
+        return undecided.where("has_arrived").join(committed, key).withColumn("is_held", is_held)
