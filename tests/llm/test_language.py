@@ -1,3 +1,6 @@
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +8,7 @@ from plantseries.llm import queries
 from plantseries.llm.corpus import TABLES, read_table
 from plantseries.llm.language import LanguageProfiles, declared_language, identify_languages, keep_identified
 from tests.builders import frame, rows_of
+from tests.llm.brute_force import nested_priors, normalised
 from tests.llm.builders import by_id, documents, prose, with_clashing_columns
 
 # A made-up word that both made-up languages use equally often.
@@ -66,6 +70,44 @@ def test_surroundings_decide_short_texts_and_not_long_ones(spark, profiles, any_
     assert all(row.kept == (row.language == "aa") for row in judged.values())
 
 
+def trigram_counts(text):
+    letters = [0, *(ord(character) if character.isalpha() else 0 for character in text.lower()), 0]
+    buckets = []
+    for trigram in zip(letters, letters[1:], letters[2:]):
+        if trigram[1]:
+            buckets.append(sum(code * 0x9E3779B1**power for code, power in zip(trigram, (3, 2, 1))) % 2**32 >> 16)
+    return np.bincount(buckets, minlength=2**16)
+
+
+def test_posteriors_agree_with_brute_force(spark):
+    chance, languages = random.Random(4), ["aa", "bb", "cc"]
+
+    # The three made-up languages differ only in how often they use each letter, so short texts leave doubt.
+    def words(language, n_words):
+        weights = [3 if letter in language else 1 for letter in "abc"]
+        return " ".join("".join(chance.choices("abc", weights, k=4)) for _ in range(n_words))
+
+    training = {language: words(language, 500) for language in languages}
+    rows = []
+    for host, usual in {"p.ax": "aa", "q.ax": "aa", "r.ax": "cc", "p.bx": "bb", "q.bx": "bb", "p.cx": "cc"}.items():
+        for _ in range(chance.randint(1, 25)):
+            language = chance.choice([usual] * 4 + languages)
+            rows.append((len(rows), words(language, 3), chance.choice([language] * 5 + ["aa", "zz", None]), host))
+
+    counts = np.array([trigram_counts(text) for text in training.values()]) + 0.1
+    shares = normalised(np.exp([np.log(normalised(counts)) @ trigram_counts(row[1]) / 3 for row in rows]))
+    agreement = [shares[n, languages.index(declared)] for n, _, declared, _ in rows if declared in languages]
+    trust = (sum(agreement) + 1) / (len(agreement) + 2)
+    told = [[trust if row[2] == language else (1 - trust) / 2 for language in languages] for row in rows]
+    expected = normalised(shares * told * nested_priors([(row[3][-2:], row[3]) for row in rows], shares)[-1])
+    assert (expected.argmax(axis=1) != shares.argmax(axis=1)).any()
+
+    trained = LanguageProfiles.fit(documents(spark, [(0, text, language) for language, text in training.items()]))
+    judged = identify_languages(documents(spark, rows), trained, "source", "lang").orderBy("doc_id").collect()
+    assert [row.language for row in judged] == [languages[place] for place in expected.argmax(axis=1)]
+    assert [row.confidence for row in judged] == pytest.approx(expected.max(axis=1), abs=1e-4)
+
+
 def test_odd_rows(spark, profiles):
     good = [(None, prose(1)), (1, prose(2)), (1, prose(2)), (2, prose(3, 300_000, "bb"))]
     docs = with_clashing_columns(documents(spark, [*good, (None, None), (1, ""), (3, "12 + 34"), (4, "только текст")]))

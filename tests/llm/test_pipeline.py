@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from plantseries.llm.bpe import decode_documents
 from plantseries.llm.corpus import TABLES
@@ -46,6 +48,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, code
     assert Counter(map(tuple, decoded.collect())) == Counter(row[:2] for row in clean)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [("quality_rules", []), ("near_dedup", [20]), ("decontamination", [20, 20, 21, None]), ("bpe_encoding", None)],
+)
+def test_later_stages_take_null_and_empty_texts(spark, tmp_path, name, kept):
+    clean = [(seed, prose(seed), "aa") for seed in range(20)]
+    rows = [*clean, (20, None), (20, None), (21, ""), (None, None)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows), corpus_folder(spark, tmp_path, rows))
+    if kept is None:
+        assert Counter(row.doc_id for row in result.where("n_tokens = 0").collect()) == Counter([20, 20, 21, None])
+    else:
+        assert Counter(row.doc_id for row in result.collect()) == Counter([*range(20), *kept])
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, []))
     assert (result.columns, result.count()) == (["doc_id", "ids", "n_tokens"], 0)

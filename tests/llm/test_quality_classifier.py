@@ -1,4 +1,7 @@
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from plantseries.llm.corpus import TABLES, read_table
 from plantseries.llm.priors import with_group_priors
 from plantseries.llm.quality_classifier import QualityModel, classify_quality
 from tests.builders import frame
+from tests.llm.brute_force import nested_priors, normalised
 from tests.llm.builders import by_id, documents, prose, with_clashing_columns
 
 
@@ -72,6 +76,32 @@ def test_sites_and_sections_move_a_text_and_sparse_ones_move_it_less(spark, mode
     assert (judged[100].kept, judged[105].kept) == (False, True)
 
 
+def test_qualities_agree_with_brute_force(spark, model):
+    chance, rows = random.Random(5), []
+    for host, host_junk in enumerate((0, 100, 250, 400)):
+        for path, path_junk in enumerate((0, 60, 200)):
+            for _ in range(chance.randint(1, 12)):
+                spoilt = junk(len(rows))[: host_junk + path_junk + chance.randrange(400)]
+                rows.append((len(rows), f"{prose(len(rows), 100)} {spoilt}", str(path), str(host)))
+    odds = np.exp(model.log_odds(pa.array([row[1] for row in rows])))
+    shares = normalised(np.column_stack([np.ones(len(rows)), odds]))
+    overall, of_host, of_path = nested_priors([(host, path) for _, _, path, host in rows], shares)
+    posterior = normalised(shares * of_path / overall)
+    assert (posterior.argmax(axis=1) != shares.argmax(axis=1)).any()
+
+    judged = classify_quality(documents(spark, rows), model, "source", "lang").orderBy("doc_id").toPandas()
+    expected = {"quality": posterior, "text_quality": shares, "host_quality": of_host, "path_quality": of_path}
+    for name, values in expected.items():
+        assert judged[name].to_numpy() == pytest.approx(values[:, 1], abs=1e-9), name
+    assert (judged.kept == (posterior[:, 1] >= 0.5)).all()
+
+
+def test_an_id_with_both_labels_is_bad(spark):
+    docs = documents(spark, [(1, prose(1)), (2, junk(2))])
+    disputed = QualityModel.fit(docs, labels(spark, [(1, 1), (2, 1), (2, 0)]))
+    assert np.array_equal(disputed.weights, QualityModel.fit(docs, labels(spark, [(1, 1), (2, 0)])).weights)
+
+
 def test_odd_rows(spark, model):
     rows = [(None, prose(1)), (1, prose(2)), (1, prose(2)), (2, prose(3, 300_000)), (3, None), (4, " \n")]
     judged = classify_quality(with_clashing_columns(documents(spark, rows)), model, "source", "lang").collect()

@@ -1,8 +1,10 @@
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
+import xxhash
 
 from plantseries.llm import queries, statements
 from plantseries.llm.quality_rules import RatioModel, Thresholds, judge_quality, keep_good_documents
@@ -42,6 +44,30 @@ def test_counts_agree_with_brute_force(spark):
     assert [tuple(judged[doc_id])[1:7] for doc_id in range(len(texts))] == [brute_force(text) for text in texts]
 
 
+def hashed_ngrams(text, buckets):
+    def signed_hash(word):
+        return int.from_bytes(xxhash.xxh64_digest(word.encode(), seed=42), signed=True)
+
+    words = re.findall(r"[^\x20\x09-\x0d]+", text or "")
+    for word, following in zip(words, [*words[1:], ""]):
+        hashes = signed_hash(word), signed_hash(word) ^ signed_hash(following) >> 20, signed_hash(word[-2:])
+        yield from ((kind, value % buckets) for kind, value in enumerate(hashes))
+
+
+def test_log_ratios_agree_with_brute_force(spark):
+    trusted = [prose(seed) for seed in range(10)]
+    raw = trusted + [prose(seed, 5 * seed, "bb") for seed in range(20)] + [None, "a", "a\t😀\n\nb ", prose(1).upper()]
+    good, seen = (Counter(ngram for text in texts for ngram in hashed_ngrams(text, 97)) for texts in (trusted, raw))
+    scale, expected = good.total() / seen.total(), []
+    for text in raw:
+        logs = [math.log((good[ngram] + 5) / (seen[ngram] * scale + 5)) for ngram in hashed_ngrams(text, 97)]
+        expected.append(sum(logs) / max(len(logs), 1))
+
+    docs = documents(spark, enumerate(raw))
+    judged = by_id(judge_quality(docs, RatioModel.fit(documents(spark, enumerate(trusted)), docs, buckets=97)))
+    assert [judged[doc_id].log_ratio for doc_id in range(len(raw))] == pytest.approx(expected, abs=1e-5)
+
+
 def test_unseen_junk_fails_and_the_score_does_not_grow_with_length(spark):
     # The shouted texts are corrupted on purpose.
     def shouted(seed):
