@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the rows that they keep, with their columns unchanged. They treat odd rows as their operators do: null texts
-are empty, ids may be null or repeated, long texts are read whole, and an empty table stays empty.
+are empty, ids may be null or repeated, long texts are read whole, and an empty table stays empty. A score on a
+threshold passes, the lowest id wins among copies, and extra columns are carried along whatever their names.
 """
 
 from __future__ import annotations
