@@ -54,12 +54,12 @@ def document_key(text_fingerprint: Column | str = "fingerprint") -> Column:
     return F.concat(text_fingerprint, or_empty("doc_id").cast("binary")).alias("key")
 
 
-def keyed_without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Like ``without``, with each document as the struct ``row`` beside its ``key``."""
+def keyed_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on ``doc_id`` and ``fingerprint``, with each document as a struct ``row`` and its ``key``."""
     keyed = docs.select(F.struct("*").alias("row"), document_key(fingerprint()))
-    return keyed.join(broadcast_if_small(materialize(rejected.select(document_key()))), "key", "left_anti")
+    return keyed.join(broadcast_if_small(materialize(listed.select(document_key()))), "key", how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``fingerprint`` are not in ``rejected``."""
-    return keyed_without(docs, rejected).select("row.*")
+    return keyed_rows(docs, rejected, "left_anti").select("row.*")

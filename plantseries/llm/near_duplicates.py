@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from plantseries.llm.batches import Columns, as_lists, map_batches, map_column, offsets_of, run_bounds
 from plantseries.llm.components import component_roots
-from plantseries.llm.corpus import document_key, identified_texts, keyed_without
+from plantseries.llm.corpus import document_key, identified_texts, keyed_rows, without
 from plantseries.llm.darts import MAX_COORDINATES, WeightedSets, band_hashes, dart_signatures
 from plantseries.operators.joins import broadcast_if_small, join_lookup
 from plantseries.session import spread
@@ -98,10 +98,19 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, with all its columns. The other columns decide between repeats of a keeper."""
-    keepers = keyed_without(docs, duplicate_classes(docs, similarity).where("not kept"))
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    return keepers.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
+    """Exactly one row of each class, with all its columns.
+
+    The other columns decide between repeats of a keeper. Only such rows are grouped, and each task first reduces its
+    own, so one row may be repeated any number of times.
+    """
+    accompanied = duplicate_classes(docs, similarity).where("cluster_size > 1")
+    counted = accompanied.groupBy("doc_id", "fingerprint", "kept").count()
+    surplus = materialize(counted.where("not kept or count > 1"))
+    singles, repeated = without(docs, surplus), surplus.where("kept")
+    if repeated.isEmpty():
+        return singles
+    first = F.min_by("row", F.to_json(F.col("row").withField("text", F.isnull("row.text")))).alias("row")
+    return singles.union(keyed_rows(docs, repeated, "left_semi").groupBy("key").agg(first).select("row.*"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

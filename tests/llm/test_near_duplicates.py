@@ -82,5 +82,11 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark, any_size):
     assert Counter(row[:3] for row in kept.collect()) == Counter(expected)
 
 
+def test_kept_texts_are_not_shuffled_where_no_row_repeats(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1)), (2, prose(1)), (3, prose(3))]))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert set(by_id(kept)) == {1, 3}
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert duplicate_classes(documents(spark, [])).count() == 0
