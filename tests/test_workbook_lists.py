@@ -1,5 +1,9 @@
 """Channel lists read straight from spreadsheet files in all layouts, and the reports on them."""
 
+from datetime import datetime
+
+import pytest
+
 from plantseries.operators import sheets
 from plantseries.plans.lists import workbook_channels
 from plantseries.plans.validation import validate_lists
@@ -66,8 +70,17 @@ def test_block_lists_are_validated_with_a_report_for_every_server(spark, tmp_pat
 
 
 def test_the_workbook_export_counts_what_its_files_hold(spark, data_dir, tmp_path):
-    totals = workbook_export_run(spark, data_dir, str(tmp_path)).toPandas()
+    totals = workbook_export_run(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
     fields = [field for path in tmp_path.glob("staging/*/*") for line in read_csv_file(path)[1:] for field in line[1:]]
     assert (totals.n_cells.sum(), totals.n_values.sum()) == (len(fields), sum(map(bool, fields)))
     assert set(totals.profile) == {"solar", "tracker", "wind", "storage"} and not totals.duplicated(list(CHANNEL)).any()
     assert (totals.groupby(["profile", "plant_name"]).workbook_id.nunique() == 1).all()
+
+    for profile, of_profile in totals.groupby("profile"):
+        lines = [line for path in tmp_path.glob(f"staging/{profile}/*") for line in read_csv_file(path)[1:]]
+        times = [datetime.fromisoformat(line[0]) for line in lines]
+        assert (of_profile.first_ts.min(), of_profile.last_ts.max()) == (min(times), max(times))
+        # A wind channel counts the values of four statistics, but averages only one.
+        if profile != "wind":
+            written = sum(float(field) for line in lines for field in line[1:] if field)
+            assert (of_profile.avg_value * of_profile.n_values).sum() == pytest.approx(written, rel=1e-9)
