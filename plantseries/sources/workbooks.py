@@ -1,6 +1,7 @@
 """Spreadsheet (.xlsx) files as one table of cells.
 
-Python only opens the ZIP and cuts long XML between its rows. Spark reads the pieces, so many tasks share a large sheet.
+Python only streams the XML out of the ZIP and cuts it between rows, without ever holding a whole sheet. Spark reads the
+pieces, so many tasks share a large sheet.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice
+from typing import TextIO
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -30,8 +32,9 @@ ship_with_tasks(__name__)
 
 _PARTS = "workbook_id bigint, file_name string, sheet_name string, first_item int, xml string, reason string"
 _PART_CHARS = 1 << 20
-# In well-formed XML, any other "<" opens a tag.
-_NO_MARKUP = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_PARTS_PER_BATCH = 8
+# In well-formed XML, any other "<" opens a tag. The text read so far may end inside one of these.
+_NO_MARKUP = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<\?.*?(?:\?>|\Z)"
 _OPENING = rf"(?s){_NO_MARKUP}|<([^\s<>/!]+)"
 _TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _CELL = f"struct<_r: string, _t: string, v: string, is: {_TEXT}>"
@@ -61,14 +64,30 @@ def unpack_workbooks(workbooks: DataFrame, part_chars: int = _PART_CHARS) -> Dat
     schema = to_arrow_schema(StructType.fromDDL(_PARTS))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for workbook in batch.to_pylist():
-                parts = _parts_or_reason(workbook.pop("file_bytes"), part_chars)
-                yield pa.RecordBatch.from_pylist([workbook | part for part in parts], schema)
+        parts = (
+            {"workbook_id": workbook["workbook_id"], "file_name": workbook["file_name"], **part}
+            for batch in batches
+            for workbook in batch.to_pylist()
+            for part in workbook_parts(workbook["file_bytes"], part_chars)
+        )
+        while some := list(islice(parts, _PARTS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     return workbooks.select("workbook_id", "file_name", "file_bytes").mapInArrow(unpack, _PARTS)
 
 
+def workbook_parts(content: bytes, part_chars: int = _PART_CHARS) -> Iterator[dict]:
+    """One file's rows for ``unpack_workbooks``. It is first read to its end, so a late fault lets no part through."""
+    if reason := _reason_to_reject(content):
+        yield {"reason": reason}
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name, member in _members(archive):
+            with _open_xml(archive, member) as xml:
+                for first_item, part in _cut(xml, name is not None, part_chars):
+                    yield {"sheet_name": name, "first_item": first_item, "xml": part}
+
+
 def read_sheet_cells(parts: DataFrame) -> DataFrame:
     """Every filled cell in the parts from ``unpack_workbooks``, with its position from 0, text and kind."""
     parts = spread(parts, "workbook_id", "sheet_name", "first_item")
@@ -119,22 +138,24 @@ def _column_number(letters: Column) -> Column:
     return sum((F.ascii(F.substring(padded, 3 - power, 1)) - ord("@")) * 26**power for power in range(3)) - 1
 
 
-def _parts_or_reason(content: bytes, part_chars: int) -> list[dict]:
+def _reason_to_reject(content: bytes) -> str | None:
     if not content:
-        return [{"reason": "empty"}]
+        return "empty"
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return [
-                {"sheet_name": name, "first_item": first_item, "xml": xml}
-                for name, member in _members(archive)
-                for first_item, xml in _cut(_read_xml(archive, member), name is not None, part_chars)
-            ]
+            for _, member in _members(archive):
+                parser = expat.ParserCreate()
+                with _open_xml(archive, member) as xml:
+                    while text := xml.read(_PART_CHARS):
+                        parser.Parse(text)
+                parser.Parse("", True)
     except KeyError:
-        return [{"reason": "missing_part"}]
+        return "missing_part"
     except (ElementTree.ParseError, expat.ExpatError, UnicodeError):
-        return [{"reason": "malformed_xml"}]
+        return "malformed_xml"
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
-        return [{"reason": "unreadable_zip"}]
+        return "unreadable_zip"
+    return None
 
 
 def _members(archive: zipfile.ZipFile) -> Iterator[tuple[str | None, str]]:
@@ -150,30 +171,36 @@ def _members(archive: zipfile.ZipFile) -> Iterator[tuple[str | None, str]]:
     yield from ((None, member(link)) for link in links.values() if link["Type"].endswith("/sharedStrings"))
 
 
-def _cut(xml: str, is_sheet: bool, part_chars: int) -> Iterator[tuple[int, str]]:
+def _cut(xml: TextIO, is_sheet: bool, part_chars: int) -> Iterator[tuple[int, str]]:
     """Cut a list of rows or strings between its items. Every part keeps the tags around the list."""
+    first_item, text = 0, xml.read(part_chars)
+    # Reading ever more keeps the time linear where one item is far longer than a part.
+    while more := xml.read(max(part_chars, len(text) // 2)):
+        starts, closing = _item_starts(text, is_sheet)
+        if len(starts) > 1:
+            yield first_item, text[: starts[-1]] + closing
+            first_item, text = first_item + len(starts) - 1, text[: starts[0]] + text[starts[-1] :]
+        text += more
+    yield first_item, text
+
+
+def _item_starts(text: str, is_sheet: bool) -> tuple[list[int], str]:
+    """Where items open in the beginning of a document, and the tags that would close it between two of them."""
     container, item = ("sheetData", "row") if is_sheet else ("sst", "si")
-    tags = re.finditer(rf"{_NO_MARKUP}|<(/?)((?:[^\s<>/:]+:)?({container}|{item}))[\s/>]", xml, re.DOTALL)
-    cuts, n_items, closing = [], 0, None
-    for tag in tags if len(xml) > part_chars else ():
-        slash, name, kind = tag.groups()
-        if kind == container and slash:
-            closing = f"</{name}>"
-            break
-        if kind == item and not slash:
-            if not cuts or tag.start() - cuts[-1][1] >= part_chars:
-                cuts.append((n_items, tag.start()))
-            n_items += 1
-    if not (cuts and closing):
-        yield 0, xml
-        return
-    if is_sheet:
-        closing += f"</{next(filter(None, re.findall(_OPENING, xml[: cuts[0][1]])))}>"
-    for (first_item, start), (_, end) in pairwise([*cuts, (n_items, tag.start())]):
-        yield first_item, xml[: cuts[0][1]] + xml[start:end] + closing
-
-
-def _read_xml(archive: zipfile.ZipFile, member: str) -> str:
-    content = archive.read(member)
-    expat.ParserCreate().Parse(content, True)
-    return content.decode("utf-16" if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)) else "utf-8-sig")
+    starts, closing = [], ""
+    for tag in re.finditer(rf"(?s){_NO_MARKUP}|<(/?)((?:[^\s<>/:]+:)?({container}|{item}))(\s*/|[\s>])", text):
+        slash, name, kind, ending = tag.groups()
+        if kind == container:
+            if slash or ending.endswith("/"):
+                break
+            root = [opened for opened in re.findall(_OPENING, text[: tag.start()]) if opened][:1]
+            closing = "".join(f"</{opened}>" for opened in (name, *root))
+        elif kind == item and closing and not slash:
+            starts.append(tag.start())
+    return starts, closing
+
+
+def _open_xml(archive: zipfile.ZipFile, member: str) -> TextIO:
+    content = archive.open(member)
+    is_wide = content.peek(2).startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
+    return io.TextIOWrapper(content, "utf-16" if is_wide else "utf-8-sig", newline="")
