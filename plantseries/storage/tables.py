@@ -72,8 +72,8 @@ class _VersionedTable:
     def _read_commit(self, version: int) -> dict:
         return json.loads((self._commits / _commit_name(version)).read_text())
 
-    def _commit(self, parts: Mapping[str, str], progress: Mapping | None) -> None:
-        content = json.dumps({"parts": parts, "progress": progress or {}})
+    def _commit(self, parts: Mapping[str, str], progress: Mapping | None, **notes) -> None:
+        content = json.dumps({"parts": parts, "progress": progress or {}, **notes})
         self._commits.publish_text(_commit_name(self.version + 1), content)
 
     def _write_folder(self, rows: DataFrame, *partition_by: str) -> str:
@@ -109,28 +109,42 @@ class SnapshotTable(_VersionedTable):
 
 
 class LogTable(_VersionedTable):
-    """A table that grows by named parts. A commit names only its own part, so appending never gets dearer."""
+    """A table that grows by named parts.
+
+    A commit names its own part. Every second one also recaps the one before it, every fourth the three before it, and
+    so on. A reader therefore opens a few commit files, and not one for each append.
+    """
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add a part and return it as written. It replaces one of the same name, so replays add nothing."""
         folder = self._write_folder(rows)
-        self._commit({name or folder: folder}, None)
+        self._commit_part(name or folder, folder)
         return self._read_folders([folder])
 
     def append_unless_empty(self, rows: DataFrame) -> DataFrame:
         """Like ``append``, but the version stays as it is if there are no rows."""
         folder = self._write_folder(rows)
         if not (written := self._read_folders([folder])).isEmpty():
-            self._commit({folder: folder}, None)
+            self._commit_part(folder, folder)
         return written
 
     def read_since(self, version: int) -> DataFrame:
         """The parts that were appended after ``version``."""
         return self._read_folders(self._parts(version).values())
 
+    def _commit_part(self, name: str, folder: str) -> None:
+        latest = self.version
+        since = latest & (latest + 1)
+        self._commit({name: folder}, None, recap=self._parts(since), recap_since=since)
+
     def _parts(self, since: int = 0) -> dict[str, str]:
-        commits = map(self._read_commit, range(since + 1, self.version + 1))
-        return {name: folder for commit in commits for name, folder in commit["parts"].items()}
+        parts, version = {}, self.version
+        while version > since:
+            commit = self._read_commit(version)
+            parts, version = commit["parts"] | parts, version - 1
+            if commit.get("recap_since", -1) >= since:
+                parts, version = commit["recap"] | parts, commit["recap_since"]
+        return parts
 
 
 class DailyTable(_VersionedTable):

@@ -164,3 +164,18 @@ def test_a_scratch_scope_removes_its_own_tables_only(spark):
     with scratch_scope():
         (inside,) = run_together(spark, lambda: materialize(outside))
     assert [SharedPath(spark, table.inputFiles()[0]).exists() for table in (outside, inside)] == [True, False]
+
+
+def test_a_long_log_is_read_from_a_few_commit_files(spark, tmp_path, monkeypatch):
+    # Parts stand in for their folders, so that a long history costs no Spark job.
+    monkeypatch.setattr(LogTable, "_write_folder", lambda log, part: part)
+    monkeypatch.setattr(LogTable, "_read_folders", lambda log, folders: list(folders))
+    log, appended = LogTable(spark, str(tmp_path), "id long"), [(f"name{n % 50}", f"part{n}") for n in range(70)]
+    for name, part in appended:
+        log.append(part, name)
+    for since in range(71):
+        assert log.read_since(since) == list(dict(appended[since:]).values())
+
+    read_commit, opened = LogTable._read_commit, []
+    monkeypatch.setattr(LogTable, "_read_commit", lambda log, number: opened.append(number) or read_commit(log, number))
+    assert (len(log.read()), opened) == (50, [70, 68, 64])
