@@ -12,6 +12,8 @@ from plantseries.storage.scratch import materialize, materialize_and_measure
 
 # Lanes are smaller than partitions, so that two that hash alike do not overload one.
 _LANES_PER_PARTITION = 4
+# At most a million 64-bit words, however long the lookup is.
+SIEVE_BITS = 1 << 26
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -26,6 +28,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matching, how).drop(*twins.values())
 
 
+def join_sparse(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sieve_bits: int = SIEVE_BITS
+) -> DataFrame:
+    """An inner, left or left-anti join of heavy rows, such as whole texts, to a stored table about some of them.
+
+    A small lookup is broadcast. Of any other, only a bit set of fixed size is, in which each key sets one bit. A row
+    whose bit is clear has no partner, and is never shuffled. The others are joined exactly, so the size of the set
+    affects no result; it stops helping once the lookup has about ``sieve_bits`` keys. ``rows`` may be read twice.
+    """
+    keys = list(keys)
+    if how not in ("inner", "left", "left_anti") or rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise ValueError("The join must be inner, left or left_anti, on keys of the same types.")
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    slot = F.pmod(F.xxhash64(*keys), F.lit(sieve_bits))
+    place = {"_word": F.shiftright(slot, 6), "_bit": (slot % 64).cast("int")}
+    sieve = lookup.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) as _bits"))
+    sifted = rows.withColumns(place).join(F.broadcast(sieve), "_word", "left")
+    may_match = F.expr("bit_get(nvl(_bits, 0L), _bit) = 1")
+    joined = sifted.where(may_match).drop(*place, "_bits").join(lookup, keys, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(sifted.where(~may_match).drop(*place, "_bits"), allowMissingColumns=True)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill a good part of a partition, each with the number of ``_lanes`` that it needs.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantseries.functions.numbers import finite
@@ -14,23 +14,30 @@ from plantseries.functions.times import floor_div, floor_timestamp, instant, mic
 from plantseries.operators.catalog import samples_of
 from plantseries.operators.grid import Grid, explode_steps
 from plantseries.operators.groups import descending, first_per_key, hash_first
-from plantseries.operators.joins import broadcast_if_small, join_lookup
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import (
     SLICE,
     by_series,
-    earliest,
     in_time_order,
-    latest,
     nearest_outside,
+    per_instant,
     time_rank,
     usable_text,
     usable_value,
-    within_slice,
 )
 from plantseries.schemas import SERIES
 from plantseries.session import is_small, slice_length, spread
 from plantseries.storage.scratch import materialize
 
+# Each retrieval mode with the neighbours of a probe that can answer it, in order of preference.
+_ANSWERS = {
+    "at_or_before": ("exact", "earlier"),
+    "before": ("earlier",),
+    "at_or_after": ("exact", "later"),
+    "after": ("later",),
+    "exact": ("exact",),
+}
+
 
 class Boundary(StrEnum):
     """What a range read adds at its two edges."""
@@ -191,36 +198,26 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """As-of join: the recorded sample at, before or after each probe's time, at any distance.
 
     ``retrieval_mode`` is ``at_or_before`` (also when null), ``before``, ``at_or_after``, ``after`` or
-    ``exact``. Equal probes are answered once, by sorting them in among the samples of their time slice.
-    One that finds nothing there takes the nearest edge of another slice. Samples are scanned once, and of a slice
-    without probes only the edges are shuffled. ``SampleIndex.samples_for`` spares most of that scan. Probes
-    without an answer keep a row of nulls.
+    ``exact``. Each probed instant is answered once, by sorting it in among the samples of its time slice. One that
+    finds nothing there takes the nearest edge of another slice. Samples are scanned once and cross one shuffle.
+    ``SampleIndex.samples_for`` spares most of that scan. Probes without an answer keep a row of nulls.
     """
-    mode = F.coalesce("retrieval_mode", F.lit("at_or_before"))
-    # Where a probe sorts relative to a sample of the same time, whose place is 0.
-    place = F.when(mode.isin("before", "at_or_after"), -1).when(mode.isin("at_or_before", "after", "exact"), 1)
-    slice_start = floor_timestamp("ts", slice_length(samples.sparkSession))
-    asked = probes.withColumnRenamed("probe_ts", "ts").withColumns({SLICE: slice_start, "mode": mode, "place": place})
-    is_answerable = F.expr("server_name is not null and tag_name is not null and ts is not null and place is not null")
-    question = [*SERIES, "ts", "mode"]
-    questions = asked.where(is_answerable).select(*question, SLICE, "place").distinct()
+    asked = probes.selectExpr("probe_id", *SERIES, "probe_ts as ts", "nvl(retrieval_mode, 'at_or_before') as mode")
+    is_answerable = F.expr("server_name is not null and tag_name is not null and ts is not null")
     values = [usable_value().alias("value_num"), usable_text().alias("value_text")]
-    sample = F.struct("sample_id", F.col("ts").alias("sample_ts"), *values).alias("sample")
-    recorded = samples.select(*SERIES, "ts", "sample_id", slice_start.alias(SLICE), sample)
-
-    found = """
-        case when mode in ('at_or_before', 'before') then nvl(earlier, before_slice)
-             when mode in ('at_or_after', 'after') then nvl(later, after_slice)
-             when earlier.sample_ts = ts then earlier end as found"""
-    placed = materialize(_neighbours_in_slice(recorded, questions))
-    answers = (
-        placed.where("mode is not null")
-        .join(_neighbours_of_slice(placed), [SLICE, *SERIES])
-        .selectExpr(*question, found)
+    recorded = samples.select(*SERIES, "ts", F.struct(F.expr("ts as sample_ts"), "sample_id", *values).alias("sample"))
+
+    placed = materialize(neighbours_in_slice(recorded, asked.where(is_answerable).select(*SERIES, "ts")))
+    neighbours = ["first as exact", "nvl(earlier, before_slice) as earlier", "nvl(later, after_slice) as later"]
+    answers = placed.where("is_asked").join(_neighbours_of_slice(placed), [SLICE, *SERIES])
+    question = [*SERIES, "ts"]
+    answered = join_lookup(
+        asked.where(is_answerable), answers.selectExpr(*question, *neighbours), question, split_by=["probe_id"]
     )
-    answered = join_lookup(asked.where(is_answerable), answers, question, split_by=["probe_id"])
+    found = F.coalesce(*[F.when(F.col("mode") == mode, F.coalesce(*choices)) for mode, choices in _ANSWERS.items()])
+    fields = [found[name].alias(name) for name in ("sample_id", "sample_ts", "value_num", "value_text")]
     unanswerable = asked.where(~is_answerable).select("probe_id")
-    return answered.select("probe_id", "found.*").unionByName(unanswerable, allowMissingColumns=True)
+    return answered.select("probe_id", *fields).unionByName(unanswerable, allowMissingColumns=True)
 
 
 def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int) -> DataFrame:
@@ -242,27 +239,32 @@ def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int)
     return picked.selectExpr(*SERIES, "ts", "pixel_no", "value", *flags)
 
 
-def _neighbours_in_slice(recorded: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each probe with the ``earlier`` and the ``later`` sample in its slice, and the rows at each slice's edges."""
-    scope = [SLICE, *SERIES]
-    probed = probes.select(*scope, F.lit(True).alias("is_probed")).distinct()
-    if is_small(probed):
-        recorded = samples_of(recorded, probed)
-    # A probed slice is reduced to a row for each time, and any other to a single row.
-    moments = (
-        recorded.join(broadcast_if_small(probed), scope, "left")
-        .withColumn("moment", F.when(F.col("is_probed"), F.col("ts")).otherwise(F.col(SLICE)))
-        .groupBy(*hash_first([*scope, "moment"]))
-        .agg(earliest("sample").alias("first"), latest("sample").alias("last"))
-        .selectExpr(*scope, "moment as ts", "0 as place", "first", "last")
-    )
-    order = within_slice(SERIES).orderBy("ts", "place")
+def neighbours_in_slice(recorded: DataFrame, instants: DataFrame) -> DataFrame:
+    """Each of the ``instants`` with the ``earlier`` and ``later`` sample in its slice, and the rows at slices' edges.
+
+    Both inputs have a series and ``ts``. A recorded ``sample`` is a struct that starts with ``sample_ts`` and
+    ``sample_id``. A row stands for the samples from its ``first`` to its ``last``, if any, and may be ``is_asked``.
+    """
+    scope, slice_start = [SLICE, *SERIES], floor_timestamp("ts", slice_length(recorded.sparkSession))
+    asked = instants.withColumns({SLICE: slice_start, "is_asked": F.lit(True)})
+    recorded, last = recorded.withColumn(SLICE, slice_start), F.min("sample")
+    if is_small(instants):
+        # Every task can know which slices are probed, and reduces any other to a single row.
+        probed = asked.selectExpr(*scope, "true as is_probed").distinct()
+        flagged = samples_of(recorded, probed).join(F.broadcast(probed), scope, "left")
+        recorded = flagged.withColumn("ts", F.when(F.col("is_probed"), F.col("ts")).otherwise(F.col(SLICE)))
+        rank = F.struct("sample.sample_ts", descending("sample.sample_id"))
+        last = F.coalesce(F.max_by("sample", F.when(F.isnull("is_probed"), rank)), last)
+    # Led by their hash, the keys sort by a prefix and not by long names.
+    rows = recorded.unionByName(asked, allowMissingColumns=True).withColumn("_hash", F.xxhash64(*scope))
+    aggregates = [F.min("sample").alias("first"), last.alias("last"), F.expr("count(is_asked) > 0 as is_asked")]
+    order = Window.partitionBy("_hash", *scope).orderBy("ts")
     neighbours = {"earlier": F.expr("lag(last) ignore nulls"), "later": F.expr("lead(first) ignore nulls")}
     return (
-        moments.unionByName(probes, allowMissingColumns=True)
-        .repartition(*scope)
+        per_instant(rows, ["_hash", *scope], aggregates)
         .withColumns({name: neighbour.over(order) for name, neighbour in neighbours.items()})
-        .where("mode is not null or earlier is null or later is null")
+        .where("is_asked or earlier is null or later is null")
+        .drop("_hash")
     )
 
 
@@ -272,7 +274,7 @@ def _neighbours_of_slice(placed: DataFrame) -> DataFrame:
     slices = placed.groupBy(*hash_first(scope)).agg(
         F.expr("min_by(first, first.sample_ts) as first"),
         F.expr("max_by(last, last.sample_ts) as last"),
-        F.expr("count(mode) > 0 as is_probed"),
+        F.expr("bool_or(is_asked) as is_probed"),
     )
     order = by_series(SERIES).orderBy(SLICE)
     before, after = (F.expr(f"{nearest} ignore nulls").over(order) for nearest in ("lag(last)", "lead(first)"))

@@ -78,6 +78,20 @@ def in_time_order(
     return sliced.withColumn("next_in_slice", following).where("next_in_slice is distinct from ts")
 
 
+def per_instant(sliced: DataFrame, scope: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Aggregate by ``scope`` and ``ts``, but partition by the scope alone: a series' keys and its ``slice_start``.
+
+    A session window is planned just so: partial aggregates per instant, and a shuffle on the other keys alone. Its
+    clock runs at double speed here, so that sessions of a microsecond never touch, and each is exactly one instant.
+    """
+    keys = [name for name in scope if name != SLICE]
+    # To Spark these are new keys, so it cannot keep a busy series whole because an earlier join left it in one task.
+    renewed = sliced.withColumns({key: F.when(F.col("ts") >= F.col(SLICE), F.col(key)) for key in keys})
+    clocked = _keyed(renewed, keys).withColumn("_clock", F.timestamp_micros(2 * micros_between(SLICE, "ts")))
+    instants = clocked.groupBy(*scope, F.session_window("_clock", "1 microsecond"))
+    return instants.agg(F.min("ts").alias("ts"), *aggregates).drop("session_window")
+
+
 def with_next(ordered: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Add ``next_ts``, and ``next_<column>`` for each column, to the rows of ``in_time_order``."""
     row = F.struct("ts", *columns)
@@ -173,7 +187,7 @@ def overlay(
     if marks is not None:
         rows = rows.unionByName(marks, allowMissingColumns=True)
         aggregates += [F.bool_or(flag).alias(flag) for flag in marks.drop(*keys, "ts").columns]
-    changes = _per_instant(_with_slice(rows, None), keys, aggregates)
+    changes = per_instant(_with_slice(rows, None), [SLICE, *keys], aggregates)
     return _held_forward(changes, keys, list(members)).withColumns({name: finite(F.col(name)) for name in members})
 
 
@@ -220,20 +234,8 @@ def _by_slice(rows: DataFrame, keys: Sequence[str], slice_start: Column | None =
 def _first_per_time(sliced: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     others = [name for name in sliced.columns if name not in (SLICE, *keys, "ts")]
     rank = F.struct(*precedence) if len(precedence) > 1 else F.col([*precedence, "ts"][0])
-    return _per_instant(sliced, keys, [F.min_by(name, rank).alias(name) for name in others]).select(*sliced.columns)
-
-
-def _per_instant(sliced: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate by series and time, but partition by series and slice.
-
-    A session window is planned just so: partial aggregates per instant, and a shuffle on the other keys alone. Its
-    clock runs at double speed here, so that sessions of a microsecond never touch, and each is exactly one instant.
-    """
-    # To Spark these are new keys, so it cannot keep a busy series whole because an earlier join left it in one task.
-    renewed = sliced.withColumns({key: F.when(F.col("ts") >= F.col(SLICE), F.col(key)) for key in keys})
-    clocked = _keyed(renewed, keys).withColumn("_clock", F.timestamp_micros(2 * micros_between(SLICE, "ts")))
-    instants = clocked.groupBy(SLICE, *keys, F.session_window("_clock", "1 microsecond"))
-    return instants.agg(F.min("ts").alias("ts"), *aggregates).drop("session_window")
+    firsts = [F.min_by(name, rank).alias(name) for name in others]
+    return per_instant(sliced, [SLICE, *keys], firsts).select(*sliced.columns)
 
 
 def _with_slice(rows: DataFrame, slice_start: Column | None) -> DataFrame:

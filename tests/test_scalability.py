@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import DAY, EPOCH, MINUTE
 from plantseries.operators.grid import Grid
-from plantseries.operators.joins import join_lookup
-from plantseries.operators.retrieval import value_as_of
+from plantseries.operators.joins import join_lookup, join_sparse
+from plantseries.operators.retrieval import neighbours_in_slice, value_as_of
 from plantseries.operators.sequences import fill_gaps
 from plantseries.operators.signals import SLICE, in_time_order, overlay, to_signal, with_next
 from plantseries.operators.summaries import Basis, in_bucket_slices, summaries
@@ -138,6 +138,23 @@ def test_a_hot_join_key_is_salted_without_changing_the_result(spark, lopsided, h
     assert largest_task_share(salted) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sieve_of_any_size_leaves_a_join_as_it_is(spark, lopsided, how):
+    rows = lopsided.where("sample_id < 3000").selectExpr("tag_name", "nullif(sample_id div 2 - 700, 7) as key")
+    lookup = spark.range(400).selectExpr("nullif(id div 2 * 9 - 900, 0) as key", "id as note")
+    for sieve_bits in (1, 500, 1 << 26):
+        assert_same_rows(join_sparse(rows, lookup, ["key"], how, sieve_bits), rows.join(lookup, "key", how))
+    with pytest.raises(ValueError, match="same types"):
+        join_sparse(rows, lookup.withColumn("key", F.col("key").cast("int")), ["key"], how)
+
+
+def test_rows_without_a_partner_stay_in_their_task(spark, lopsided):
+    rows = spark.range(60_000, numPartitions=1)
+    lookup = spark.range(0, 60_000, 20).withColumn("note", F.lit(1))
+    assert largest_task_share(rows.repartition("id")) < 0.25
+    assert largest_task_share(join_sparse(rows, lookup, ["id"], "left")) == pytest.approx(0.95, abs=0.001)
+
+
 def test_a_storm_of_equal_probes_is_answered_in_many_tasks(spark, lopsided):
     probes = lopsided.selectExpr(*SERIES, "sample_id as probe_id", "'before' as retrieval_mode")
     answers = value_as_of(samples(spark, {"meter": [(0, 7), (5, 8)]}), probes.withColumn("probe_ts", F.lit(at(5))))
@@ -145,6 +162,21 @@ def test_a_storm_of_equal_probes_is_answered_in_many_tasks(spark, lopsided):
     assert largest_task_share(answers) < 0.25
 
 
+def test_probed_samples_cross_one_shuffle_in_which_resent_ones_are_already_merged(spark, any_size):
+    recorded = spark.range(60_000).selectExpr(
+        "'srv' as server_name",
+        "'meter' as tag_name",
+        "timestamp_seconds(if(id % 2 = 0, 600, id)) as ts",
+        "named_struct('sample_ts', ts, 'sample_id', id) as sample",
+    )
+    placed = neighbours_in_slice(recorded, recorded.where("sample.sample_id % 2 = 0").drop("sample"))
+    plan = plan_of(placed)
+    before_probes, _, _ = plan.partition("BroadcastExchange")
+    assert before_probes.count("Exchange") == 1 and "partial_min(sample" in plan.partition("Exchange")[2]
+    neighbours = [F.col(f"{name}.sample_id").alias(name) for name in ("earlier", "first", "last", "later")]
+    assert rows_of(placed.where("is_asked"), *neighbours) == [(599, 0, 0, 601)]
+
+
 def test_a_gap_of_decades_is_filled_once_at_every_step(spark):
     length = 30 * 365 * DAYS
     filled = fill_gaps(to_signal(samples(spark, {"A": [(-length, 1), (0, 2)]})), SERIES, ["sample_id"], 10 * MINUTE)
