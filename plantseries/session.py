@@ -23,6 +23,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Samples compress so well that a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # One export run generates more classes than the default cache holds, and a stream repeats them every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The legacy INT96 encoding has no min/max statistics, so time filters could skip nothing.
