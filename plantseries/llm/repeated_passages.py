@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from plantseries.llm.batches import Columns, as_lists, map_batches, map_column, offsets_of, pieces
 from plantseries.llm.corpus import fingerprint, or_empty
 from plantseries.llm.phrases import PhraseAutomaton, SpacedWords, anchored_passages, recurring_phrases
-from plantseries.operators.joins import broadcast_if_small, join_lookup
+from plantseries.operators.joins import join_lookup, join_sparse
 from plantseries.session import spread
 from plantseries.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ def find_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFra
     located = join_lookup(passages.select(*_DOCUMENT, "offset", "passage"), matches, ["passage"], split_by=_DOCUMENT)
     repeats = located.selectExpr(*_DOCUMENT, "offset", "inline(filter(matches, match -> match.origin < turn))")
     spans = _united(repeats.selectExpr(*_DOCUMENT, "offset + first as first", "offset + end as end"))
-    found = texts.join(broadcast_if_small(materialize(spans)), _DOCUMENT, "left")
+    found = join_sparse(texts, materialize(spans), _DOCUMENT, "left")
     return found.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -132,7 +132,7 @@ def _with_shared_anchors(texts: DataFrame, window: int, anchor_words: int) -> Da
     hits = join_lookup(anchors, materialize(shared.select("anchor")), ["anchor"], "left_semi", split_by=stretch)
     wanted = materialize(hits.groupBy(stretch).agg(F.sort_array(F.collect_list("number")).alias("wanted")))
     schema = "turn long, variant long, offset long, anchor long, text string"
-    passages = map_batches(texts.join(broadcast_if_small(wanted), stretch), cut, schema)
+    passages = map_batches(join_sparse(texts, wanted, stretch), cut, schema)
     return materialize(passages.withColumn("passage", fingerprint()))
 
 
