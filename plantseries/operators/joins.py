@@ -31,15 +31,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_sparse(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sieve_bits: int = SIEVE_BITS
 ) -> DataFrame:
-    """An inner, left or left-anti join of heavy rows, such as whole texts, to a stored table about some of them.
+    """An inner or left join of any kind from heavy rows, such as whole texts, to a stored table about some of them.
 
     A small lookup is broadcast. Of any other, only a bit set of fixed size is, in which each key sets one bit. A row
     whose bit is clear has no partner, and is never shuffled. The others are joined exactly, so the size of the set
     affects no result; it stops helping once the lookup has about ``sieve_bits`` keys. ``rows`` may be read twice.
     """
     keys = list(keys)
-    if how not in ("inner", "left", "left_anti") or rows.select(keys).dtypes != lookup.select(keys).dtypes:
-        raise ValueError("The join must be inner, left or left_anti, on keys of the same types.")
+    keeps_unmatched = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+    if rows.select(keys).dtypes != lookup.select(keys).dtypes:
+        raise ValueError("The keys must have the same types on both sides, or equal ones would hash differently.")
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -49,7 +50,7 @@ def join_sparse(
     sifted = rows.withColumns(place).join(F.broadcast(sieve), "_word", "left")
     may_match = F.expr("bit_get(nvl(_bits, 0L), _bit) = 1")
     joined = sifted.where(may_match).drop(*place, "_bits").join(lookup, keys, how)
-    if how == "inner":
+    if not keeps_unmatched:
         return joined
     return joined.unionByName(sifted.where(~may_match).drop(*place, "_bits"), allowMissingColumns=True)
 

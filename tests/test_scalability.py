@@ -138,7 +138,7 @@ def test_a_hot_join_key_is_salted_without_changing_the_result(spark, lopsided, h
     assert largest_task_share(salted) < 0.25
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_sieve_of_any_size_leaves_a_join_as_it_is(spark, lopsided, how):
     rows = lopsided.where("sample_id < 3000").selectExpr("tag_name", "nullif(sample_id div 2 - 700, 7) as key")
     lookup = spark.range(400).selectExpr("nullif(id div 2 * 9 - 900, 0) as key", "id as note")
