@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantseries.operators.joins import broadcast_if_small
+from plantseries.operators.joins import join_sparse
 from plantseries.storage.scratch import materialize
 
 TABLES = {
@@ -57,7 +57,7 @@ def document_key(text_fingerprint: Column | str = "fingerprint") -> Column:
 def keyed_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on ``doc_id`` and ``fingerprint``, with each document as a struct ``row`` and its ``key``."""
     keyed = docs.select(F.struct("*").alias("row"), document_key(fingerprint()))
-    return keyed.join(broadcast_if_small(materialize(listed.select(document_key()))), "key", how)
+    return join_sparse(keyed, materialize(listed.select(document_key())), ["key"], how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from plantseries.llm.batches import Columns, as_lists, map_batches, map_column,
 from plantseries.llm.components import component_roots
 from plantseries.llm.corpus import document_key, identified_texts, keyed_rows, without
 from plantseries.llm.darts import MAX_COORDINATES, WeightedSets, band_hashes, dart_signatures
-from plantseries.operators.joins import broadcast_if_small, join_lookup
+from plantseries.operators.joins import broadcast_if_small, join_lookup, join_sparse
 from plantseries.session import spread
 from plantseries.storage.scratch import materialize, materialize_and_measure
 
@@ -139,7 +139,7 @@ def _texts_of(neighbours: DataFrame, nodes: DataFrame, texts: DataFrame) -> Data
     involved = neighbours.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     wanted = materialize(nodes.join(involved, "node", "left_semi").select("first.*").select(document_key()))
     keyed = texts.select(document_key(), F.col("fingerprint").alias("node"), "text")
-    return keyed.join(broadcast_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]).drop("key")
+    return join_sparse(keyed, wanted, ["key"], "left_semi").dropDuplicates(["key"]).drop("key")
 
 
 def _lanes(similarity: Similarity, among: Column) -> Column:
