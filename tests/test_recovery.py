@@ -150,15 +150,15 @@ def test_a_file_that_keeps_failing_is_reported_and_makes_no_run_dearer(spark, tm
         return read_since(log, version)
 
     monkeypatch.setattr(LogTable, "read_since", counting)
-    for day in range(1, 5):
+    for day in range(1, 21):
         assert rows_of(job.run(source, at(day * DAYS), transport("20240101")), "window_start") == [(day - 1) * DAYS]
         state[day] = job.outbox.open_files().count(), MarkProgress(job.outbox, SOLAR).held.read().count()
-    assert (parts_read[4], state[2], state[4], marks(job)) == (parts_read[2], (1, 1), (1, 1), {})
+    assert (parts_read[20], state[2], state[20], marks(job)) == (parts_read[2], (1, 1), (1, 1), {})
     (stuck,) = read_report(spark, tmp_path / "stuck_files/solar")["."][1:]
-    assert (stuck[0], stuck[-2:]) == ("2024-01-02 00:00:00", ["4", "link down"])
+    assert (stuck[0], stuck[-2:]) == ("2024-01-02 00:00:00", ["20", "link down"])
 
-    job.run(source, at(4 * DAYS), transport())
-    assert (marks(job), job.outbox.has_open_files) == ({"A": 4 * DAYS - 10}, False)
+    job.run(source, at(20 * DAYS), transport())
+    assert (marks(job), job.outbox.has_open_files) == ({"A": 20 * DAYS - 10}, False)
     assert len(read_report(spark, tmp_path / "stuck_files/solar")["."]) == 1
 
 
