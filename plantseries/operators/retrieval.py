@@ -207,7 +207,7 @@ def value_as_of(samples: DataFrame, probes: DataFrame) -> DataFrame:
     values = [usable_value().alias("value_num"), usable_text().alias("value_text")]
     recorded = samples.select(*SERIES, "ts", F.struct(F.expr("ts as sample_ts"), "sample_id", *values).alias("sample"))
 
-    placed = materialize(neighbours_in_slice(recorded, asked.where(is_answerable).select(*SERIES, "ts")))
+    placed = materialize(_trimmed(neighbours_in_slice(recorded, asked.where(is_answerable).select(*SERIES, "ts"))))
     neighbours = ["first as exact", "nvl(earlier, before_slice) as earlier", "nvl(later, after_slice) as later"]
     answers = placed.where("is_asked").join(_neighbours_of_slice(placed), [SLICE, *SERIES])
     question = [*SERIES, "ts"]
@@ -256,7 +256,7 @@ def neighbours_in_slice(recorded: DataFrame, instants: DataFrame) -> DataFrame:
         rank = F.struct("sample.sample_ts", descending("sample.sample_id"))
         last = F.coalesce(F.max_by("sample", F.when(F.isnull("is_probed"), rank)), last)
     # Led by their hash, the keys sort by a prefix and not by long names.
-    rows = recorded.unionByName(asked, allowMissingColumns=True).withColumn("_hash", F.xxhash64(*scope))
+    rows = recorded.unionByName(asked, allowMissingColumns=True).withColumn("_hash", F.hash(*scope))
     aggregates = [F.min("sample").alias("first"), last.alias("last"), F.expr("count(is_asked) > 0 as is_asked")]
     order = Window.partitionBy("_hash", *scope).orderBy("ts")
     neighbours = {"earlier": F.expr("lag(last) ignore nulls"), "later": F.expr("lead(first) ignore nulls")}
@@ -268,10 +268,25 @@ def neighbours_in_slice(recorded: DataFrame, instants: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed(placed: DataFrame) -> DataFrame:
+    """Keep only the samples that answer a probe or that open or close a slice, which ``is_edge`` flags."""
+    return placed.withColumns(
+        {
+            "is_edge": F.expr("first is not null and (earlier is null or later is null)"),
+            "first": F.expr("if(is_asked or earlier is null, first, null)"),
+            "last": F.expr("if(later is null, last, null)"),
+            **{name: F.when(F.col("is_asked"), F.col(name)) for name in ("ts", "earlier", "later")},
+        }
+    )
+
+
 def _neighbours_of_slice(placed: DataFrame) -> DataFrame:
     """Each slice that holds a probe, with the series' last sample before it and its first sample after it."""
     scope = [SLICE, *SERIES]
-    slices = placed.groupBy(*hash_first(scope)).agg(
+    edges = placed.where("is_edge").select(*scope, "first", "last")
+    probed = placed.where("is_asked").select(*scope, "is_asked").distinct()
+    whole_series = edges.unionByName(probed, allowMissingColumns=True).repartition(*SERIES)
+    slices = whole_series.groupBy(*hash_first(scope)).agg(
         F.expr("min_by(first, first.sample_ts) as first"),
         F.expr("max_by(last, last.sample_ts) as last"),
         F.expr("bool_or(is_asked) as is_probed"),
