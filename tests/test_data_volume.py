@@ -1,7 +1,11 @@
 """How much data the operators move and store."""
 
+import re
+from pathlib import Path
+
 from plantseries.session import slice_length
-from tests.builders import configured
+from plantseries.sinks.reports import write_plant_ledgers
+from tests.builders import configured, ledger, read_report
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -12,3 +16,13 @@ def test_more_shuffle_partitions_on_the_same_cores_leave_slices_as_long(spark):
             return slice_length(spark)
 
     assert length(1000) == length(5000)
+
+
+def test_tasks_publish_the_plant_ledgers_under_their_final_names(spark, tmp_path):
+    tags = [" padded ", "#1", 'a "b", c', "two\nlines", "Ørv\\1"]
+    marks = ledger(spark, dict.fromkeys(tags, 10), plant="Sun, Øne")
+    edition = Path(write_plant_ledgers(marks, str(tmp_path)).removeprefix("file:"))
+    assert all(re.fullmatch(r"part-\d{5}\.csv", part.name) for part in edition.glob("*/*"))
+    ((header, *lines),) = read_report(spark, tmp_path).values()
+    assert header == ["Plant Name", "Tag Name", "Last Upload Time", "Run Time"]
+    assert lines == [["Sun, Øne", tag, "2024-01-01 00:10:00", "2024-01-01 00:00:00"] for tag in tags]
