@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import DAY, instant, shift
 from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
+from plantseries.operators.joins import sift
 from plantseries.operators.layout import cells_per_window
 from plantseries.operators.page_series import PAGE_INTERVAL, export_points, points_on_range_grids
 from plantseries.operators.pending import export_windows
@@ -221,7 +222,7 @@ class PageHistorian(Historian):
 
     def pending_points(self, plan: ExportPlan, ranges: DataFrame) -> DataFrame:
         """The repaired points inside each distinct series and range."""
-        points = export_points(self.points, plan.profile.statistics, self.interval)
+        points = export_points(sift(self.points, ranges, SERIES), plan.profile.statistics, self.interval)
         recent = points.where(plan.reach.contains("bucket_ts"))
         # A series has about one point per bucket here, so no key is hot.
         return recent.join(ranges, list(SERIES)).where(Grid(*_RANGE, self.interval).contains("bucket_ts"))

@@ -62,6 +62,20 @@ def rows_scanned(rows: DataFrame, folder: str) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans(plan))
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a query, and count the rows that all its shuffles wrote."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def close_to(rows) -> list:
     """Expected tuples, in order, whose numbers may differ from the actual ones in their last digits."""
 

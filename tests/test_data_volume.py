@@ -3,9 +3,15 @@
 import re
 from pathlib import Path
 
-from plantseries.session import slice_length
+import pytest
+
+from plantseries.operators.reach import Reach
+from plantseries.plans.historians import ExportPlan, PageHistorian
+from plantseries.profiles import SOLAR
+from plantseries.session import SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_plant_ledgers
-from tests.builders import configured, ledger, read_report
+from tests.builders import SERVER, at, configured, frame, ledger, read_report, rows_of, samples, signal
+from tests.comparison import rows_shuffled
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -26,3 +32,27 @@ def test_tasks_publish_the_plant_ledgers_under_their_final_names(spark, tmp_path
     ((header, *lines),) = read_report(spark, tmp_path).values()
     assert header == ["Plant Name", "Tag Name", "Last Upload Time", "Run Time"]
     assert lines == [["Sun, Øne", tag, "2024-01-01 00:10:00", "2024-01-01 00:00:00"] for tag in tags]
+
+
+@pytest.fixture
+def fleet(spark):
+    """A signal of 20,000 samples, 100 per series and ten minutes apart, in a session that broadcasts no lookup."""
+    with configured(spark, NO_AUTO_BROADCAST | {SMALL_INPUT_BYTES: 100}):
+        yield spark.range(20_000, numPartitions=2).selectExpr(
+            f"'{SERVER}' as server_name",
+            "concat('T', id div 100) as tag_name",
+            f"timestamp_seconds({at(0).timestamp():.0f} + id % 100 * 600) as ts",
+            "id as sample_id",
+            "double(if(id < 200, 7, id % 13)) as value",
+        )
+
+
+def test_an_export_repairs_only_the_page_points_of_its_own_series(spark, fleet):
+    points = fleet.selectExpr(
+        "*", "1L as request_id", "'TimeAverage2' as aggregate_name", "1L as page_id", "0 as point_no"
+    ).withColumnRenamed("value", "point_value")
+    schema = "server_name string, tag_name string, range_start timestamp, range_end timestamp"
+    ranges = frame(spark, schema, [(SERVER, "T1", at(0), at(30))])
+    pending = PageHistorian(points).pending_points(ExportPlan(SOLAR, ranges, ranges, Reach(at(0), at(30))), ranges)
+    assert rows_shuffled(pending) < 5000
+    assert rows_of(pending, "bucket_ts", "point_value") == [(0, 7), (10, 7), (20, 7)]
