@@ -44,8 +44,3 @@ def untimely_reason(lateness: timedelta) -> Column:
     """Why a sample cannot count in a stream, ``future_dated`` or ``late``; null if it is timely."""
     arrived = F.col("arrived_at")
     return F.when(arrived < F.col("ts"), "future_dated").when(arrived > shift("ts", lateness), "late")
-
-
-def duration_text(length: timedelta) -> str:
-    """A duration as Spark's windows and watermarks take it."""
-    return f"{length // timedelta(microseconds=1)} microseconds"

@@ -67,3 +67,18 @@ def test_a_file_retried_without_end_gets_one_exact_verdict(spark, tmp_path):
     job.run(landed(files, tmp_path / "files"), landed(receipts, tmp_path / "receipts"))
     verdicts = rows_of(job.verdicts.read(), "file_id", "n_attempts", "delivered_at", "is_overdue")
     assert verdicts == [(1, 500, 20, False), (2, 0, None, True)]
+
+
+def test_the_watch_keeps_only_open_deadlines_in_a_table_and_a_stop_repeats_no_verdict(spark, tmp_path, monkeypatch):
+    def run(files, attempts):
+        listed = staged(spark, [(file_id, None, None, [], at(when)) for file_id, when in files])
+        job.run(landed(listed, tmp_path / "files"), landed(frame(spark, RECEIPTS, attempts), tmp_path / "receipts"))
+
+    job = DeliveryWatchStream(spark, str(tmp_path))
+    with monkeypatch.context() as stopped, pytest.raises(Exception, match="ZeroDivisionError"):
+        stopped.setattr(job.state, "replace", lambda *_: 1 / 0)
+        run([(1, 0), (2, 150)], [(1, 1, at(90), True), (2, 2, at(160), False)])
+    run([(1, 0), (3, 300)], [(2, 2, at(160), False), (3, 2, at(170), True), (4, 3, at(301), True)])
+    assert rows_of(job.verdicts.read(), "file_id", "n_attempts", "delivered_at") == [(1, 1, 90), (2, 2, 170)]
+    assert rows_of(job.state.read(), "file_id") == [3, 3]
+    assert not (tmp_path / "checkpoint/state").exists()
