@@ -4,14 +4,17 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantseries.operators.reach import Reach
+from plantseries.operators.retrieval import filter_values
 from plantseries.plans.historians import ExportPlan, PageHistorian
 from plantseries.profiles import SOLAR
-from plantseries.session import SMALL_INPUT_BYTES, slice_length
+from plantseries.schemas import SERIES
+from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_plant_ledgers
 from tests.builders import SERVER, at, configured, frame, ledger, read_report, rows_of, samples, signal
-from tests.comparison import rows_shuffled
+from tests.comparison import assert_same_rows, rows_shuffled
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -56,3 +59,15 @@ def test_an_export_repairs_only_the_page_points_of_its_own_series(spark, fleet):
     pending = PageHistorian(points).pending_points(ExportPlan(SOLAR, ranges, ranges, Reach(at(0), at(30))), ranges)
     assert rows_shuffled(pending) < 5000
     assert rows_of(pending, "bucket_ts", "point_value") == [(0, 7), (10, 7), (20, 7)]
+
+
+def test_repeats_are_merged_in_bounded_tasks_that_shuffle_each_time_once(spark, fleet):
+    with configured(spark, {SCAN_BYTES: "1g"}):
+        filter_values(fleet, F.col("value") > 5)
+        assert spark.conf.get(SCAN_BYTES) == "1g"
+        spark.conf.unset(SCAN_BYTES)
+        flagged = filter_values(fleet, F.col("value") > 5, keep_filtered=True)
+        assert spark.conf.get(SCAN_BYTES) == "32m"
+    assert "partial_min(ts" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert rows_shuffled(flagged) < 30_000
+    assert_same_rows(flagged.select(*SERIES, "ts"), fleet.select(*SERIES, "ts"))
