@@ -71,18 +71,19 @@ class SummaryTable:
         stale, signal = self._stale_spans(samples, late, old_end)
         columns = [*SERIES, "bucket_ts", "avg_value", "coverage"]
         spans = Grid("stale_from", "stale_until", self.interval)
-        fresh = time_weighted(join_lookup(signal, stale, SERIES), spans).select(columns)
-        if old_end < end:
-            added = time_weighted(self.carry_ins.signal_from(samples, old_end), Grid(old_end, end, self.interval))
-            fresh = fresh.union(added.select(columns))
+        fresh = time_weighted(join_lookup(signal, stale, SERIES, sparse=True), spans).select(columns)
 
         stale_days = F.explode(F.sequence(utc_date("stale_from"), utc_date(shift("stale_until", -self.interval))))
         days = {day for (day,) in stale.select(stale_days).distinct().collect()}
         days.update(self.table.days_between(old_end, end))
-        stored = self.table.read_days(days).join(stale, list(SERIES), "left")
+        stored = join_lookup(self.table.read_days(days), stale, SERIES, "left", split_by=["bucket_ts"], sparse=True)
         is_stale = F.expr("(bucket_ts >= stale_from and bucket_ts < stale_until) is true")
         key = [*SERIES, "bucket_ts"]
         numbered = fresh.join(stored.where(is_stale).select(*key, "first_load"), key, "left")
+        if old_end < end:
+            # No stored row lies beyond the old end, so these need not look for a load number.
+            added = time_weighted(self.carry_ins.signal_from(samples, old_end), Grid(old_end, end, self.interval))
+            numbered = numbered.unionByName(added.select(columns), allowMissingColumns=True)
         kept = stored.where(~is_stale).select(self.table.schema.names)
         self.table.replace_days(kept.unionByName(numbered.fillna(progress["load_no"], ["first_load"])), days, progress)
 
@@ -96,7 +97,8 @@ class SummaryTable:
         signal = self.carry_ins.signal_from(samples, from_micros(measured["earliest"]))
         next_sample = F.expr("min(if(ts > last_late, ts, null))")
         until = F.least(shift(floor_timestamp(next_sample, self.interval, self.start), self.interval), instant(old_end))
-        spans = join_lookup(signal, changed, SERIES).groupBy(*SERIES, "stale_from").agg(until.alias("stale_until"))
+        of_changed = join_lookup(signal, changed, SERIES, sparse=True)
+        spans = of_changed.groupBy(*SERIES, "stale_from").agg(until.alias("stale_until"))
         return materialize(spans.where("stale_from < stale_until")), signal
 
 

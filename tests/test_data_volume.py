@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values
 from plantseries.plans.historians import ExportPlan, PageHistorian
@@ -13,7 +14,7 @@ from plantseries.profiles import SOLAR
 from plantseries.schemas import SERIES
 from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_plant_ledgers
-from tests.builders import SERVER, at, configured, frame, ledger, read_report, rows_of, samples, signal
+from tests.builders import SERVER, at, catalog, configured, frame, ledger, read_report, rows_of, samples, signal
 from tests.comparison import assert_same_rows, rows_shuffled
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -71,3 +72,11 @@ def test_repeats_are_merged_in_bounded_tasks_that_shuffle_each_time_once(spark,
     assert "partial_min(ts" not in flagged._jdf.queryExecution().executedPlan().toString()
     assert rows_shuffled(flagged) < 30_000
     assert_same_rows(flagged.select(*SERIES, "ts"), fleet.select(*SERIES, "ts"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_sparse_lookup_shuffles_few_rows_without_a_partner(spark, fleet, how):
+    points = catalog(spark, *[f"T{n}" for n in range(10)]).select(*SERIES, "point_id")
+    joined = join_lookup(fleet, points, SERIES, how, sparse=True)
+    assert 1000 < rows_shuffled(joined) < 3000
+    assert_same_rows(joined, fleet.join(points, list(SERIES), how))
