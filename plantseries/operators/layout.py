@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import floor_timestamp
+from plantseries.functions.times import floor_timestamp, micros
 from plantseries.operators.groups import hash_first
 
 
@@ -37,3 +37,12 @@ def cells_per_window(
     )
     # Spark would estimate the size from the samples, and might broadcast the far more numerous buckets they fill.
     return windows.hint("merge")
+
+
+def expanded_runs(interval: timedelta) -> dict[str, Column]:
+    """The arrays ``times`` and ``values`` with an entry per bucket, from entries that each last for ``repeats``."""
+    steps = f"transform(sequence(0, n - 1), i -> timestamp_micros(unix_micros(ts) + i * {micros(interval)}L))"
+    return {
+        "times": F.expr(f"flatten(zip_with(times, repeats, (ts, n) -> {steps}))"),
+        "values": F.flatten(F.zip_with("values", "repeats", lambda value, n: F.array_repeat(value, n))),
+    }

@@ -14,13 +14,13 @@ from plantseries.functions.times import DAY, instant, shift
 from plantseries.operators.catalog import carried_into_points, signal_of_points, with_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import sift
-from plantseries.operators.layout import cells_per_window
+from plantseries.operators.layout import cells_per_window, expanded_runs
 from plantseries.operators.page_series import PAGE_INTERVAL, export_points, points_on_range_grids
 from plantseries.operators.pending import export_windows
 from plantseries.operators.reach import Reach
 from plantseries.operators.signals import limit_hold, to_signal
 from plantseries.operators.spans import SPAN, spans_hold, spans_of_times
-from plantseries.operators.summaries import summaries
+from plantseries.operators.summaries import Basis, summaries, time_weighted_runs
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.carry_ins import CarryIns
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
@@ -91,11 +91,15 @@ class SummarizingHistorian(Historian):
 
     def fill(self, plan: ExportPlan) -> DataFrame:
         windows = export_windows(plan.columns, {plan.profile.name: plan.profile})
-        filled = self.fill_windows(plan._replace(columns=windows))
+        filled = self._with_runs(plan._replace(columns=windows))
         return filled.withColumn("last_ts", shift("window_end", -plan.profile.interval))
 
     def fill_windows(self, plan: ExportPlan) -> DataFrame:
         """Add the ``times`` and ``values`` of the covered buckets to columns that have their ``window_start``."""
+        return self._with_runs(plan).withColumns(expanded_runs(plan.profile.interval)).drop("repeats")
+
+    def _with_runs(self, plan: ExportPlan) -> DataFrame:
+        """``fill_windows``, but a value that holds through several buckets is listed once, with its ``repeats``."""
         profile, ranges, columns, reach, _ = plan
         signal = self.signal_for(reach)
         if hold := profile.max_hold:
@@ -105,15 +109,19 @@ class SummarizingHistorian(Historian):
         recent = signal_of_points(self.index.sliced(inside) if self.index else inside, ranges, _RANGE)
         carried = carried_into_points(signal.where(~reach.has_begun()), ranges, reach.start, _RANGE)
         history = recent.unionByName(carried, allowMissingColumns=True)
-        buckets = summaries(recent, Grid(*_RANGE, profile.interval), profile.basis, ["point_id"], history=history)
+        grid = Grid(*_RANGE, profile.interval)
+        if profile.basis == Basis.TIME:
+            runs = time_weighted_runs(recent, grid, profile.file_span, ["point_id"], history=history)
+        else:
+            runs = summaries(recent, grid, profile.basis, ["point_id"]).withColumn("n_buckets", F.lit(1))
         keys = ["point_id", *_RANGE]
         needed = {statistic: STATISTIC_COLUMNS[statistic] for statistic in profile.statistics}
-        windows = cells_per_window(buckets, keys, profile.file_span, "range_start", list(needed.values()))
+        windows = cells_per_window(runs, keys, profile.file_span, "range_start", [*needed.values(), "n_buckets"])
         choices = [
             F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()
         ]
         return columns.join(windows, [*keys, "window_start"], "left").withColumns(
-            {"times": F.col("cells.bucket_ts"), "values": F.coalesce(*choices)}
+            {"times": F.col("cells.bucket_ts"), "values": F.coalesce(*choices), "repeats": F.col("cells.n_buckets")}
         )
 
 

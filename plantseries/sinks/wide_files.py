@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantseries.functions.times import micros
+from plantseries.operators.layout import expanded_runs
 from plantseries.session import spread
 from plantseries.storage.files import atomic_write, open_file, ship_with_tasks
 from plantseries.storage.paths import SharedPath
@@ -53,7 +54,8 @@ def write_wide_files(
     Args:
         columns: one row per file column: ``file_path`` relative to ``folder`` and ending in ``.csv``
             or ``.zip``, the ``position`` by which columns are ordered, the heading ``column_name``,
-            and equally long arrays ``times`` and ``values``, in any order or null.
+            and equally long arrays ``times`` and ``values``, in any order or null. With an ``interval``, a third
+            array ``repeats`` may say for how many consecutive lines each value stands.
         file_fields: columns that describe the file, to be copied to the manifest.
         column_fields: columns that describe the file column, to be copied to the manifest's ``columns``.
         interval: if given, a file has a line for each step from ``window_start`` to ``window_end``.
@@ -71,6 +73,7 @@ def write_wide_files(
         "position",
         "times",
         "values",
+        *(["repeats"] if step and "repeats" in columns.columns else []),
         F.struct("file_path", *file_fields).alias("file"),
         F.struct("column_name", *column_fields).alias("column"),
         F.unix_micros("window_start" if step else F.array_min("times")).alias("since"),
@@ -173,6 +176,11 @@ def _in_sorted_blocks(packed: DataFrame, step: int | None, block_fields: int) ->
                    {block_at("cut")} as block, {piece}.times as times, {piece}.values as values))),
             struct(-1L as block, slice(times, 1, 0) as times, slice(values, 1, 0) as values)))"""
     carried = ("file_path", "col_no", "since", "until", "most_fields", "has_fractions", "file", "column")
+    if "repeats" in packed.columns:
+        # Runs may cross the edges of blocks, so they stay runs only in a file of one block.
+        is_cut, expanded = F.col("n_blocks") > 1, expanded_runs(timedelta(microseconds=step)) | {"repeats": F.lit(None)}
+        sized = sized.withColumns({name: F.when(is_cut, new).otherwise(F.col(name)) for name, new in expanded.items()})
+        carried += ("repeats",)
     opens_block = f"i = 0 or {block_at('i')} > {block_at('i - 1')}"
     return (
         sized.selectExpr("*", "if(n_blocks > 1, sort_array(arrays_zip(times, values)), null) as cells")
@@ -217,6 +225,10 @@ class _Layout:
             times = lists.flatten().cast(pa.int64()).to_numpy()
             columns = block["col_no"].to_numpy()[pc.list_parent_indices(lists).to_numpy()]
             values = block["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            if "repeats" in block.column_names and len(repeats := block["repeats"].combine_chunks().flatten()):
+                runs = np.repeat(np.arange(len(repeats)), repeats.to_numpy())
+                into_run = np.arange(len(runs)) - np.searchsorted(runs, runs)
+                times, columns, values = times[runs] + into_run * self._grid.step, columns[runs], values[runs]
             self.value_counts += np.bincount(columns[~np.isnan(values)], minlength=len(self.value_counts))
             if self._grid is None:
                 yield from self._lines(np.unique(times), times, columns, values)

@@ -6,15 +6,31 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from plantseries.functions.times import MINUTE
+from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values
+from plantseries.operators.summaries import STATISTICS, summaries, time_weighted_runs
 from plantseries.plans.historians import ExportPlan, PageHistorian
 from plantseries.profiles import SOLAR
 from plantseries.schemas import SERIES
 from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_plant_ledgers
-from tests.builders import SERVER, at, catalog, configured, frame, ledger, read_report, rows_of, samples, signal
+from plantseries.sinks.wide_files import write_wide_files
+from tests.builders import (
+    SERVER,
+    at,
+    catalog,
+    configured,
+    frame,
+    ledger,
+    random_series,
+    read_report,
+    rows_of,
+    samples,
+    signal,
+)
 from tests.comparison import assert_same_rows, rows_shuffled
 
 NO_AUTO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -80,3 +96,24 @@ def test_a_sparse_lookup_shuffles_few_rows_without_a_partner(spark, fleet, how):
     joined = join_lookup(fleet, points, SERIES, how, sparse=True)
     assert 1000 < rows_shuffled(joined) < 3000
     assert_same_rows(joined, fleet.join(points, list(SERIES), how))
+
+
+def test_runs_stand_for_exactly_the_time_weighted_buckets(spark, any_slices):
+    readings, grid = signal(spark, random_series(3)), Grid(at(0), at(140), 7 * MINUTE)
+    runs = time_weighted_runs(readings, grid, 30 * MINUTE)
+    buckets = runs.selectExpr("*", "explode(sequence(0, n_buckets - 1)) as n").select(
+        *SERIES, F.expr("timestamp_seconds(unix_seconds(bucket_ts) + n * 420) as bucket_ts"), *STATISTICS
+    )
+    assert_same_rows(buckets, summaries(readings, grid))
+
+
+@pytest.mark.parametrize("block_fields", [4, 1000])
+def test_a_run_fills_as_many_lines_as_it_repeats(spark, tmp_path, block_fields):
+    schema = "position int, column_name string, times array<timestamp>, values array<double>, repeats array<int>"
+    listed = [(1, "A", [at(30), at(0)], [2.0, 1.0], [3, 2]), (2, "B", None, None, None), (3, "C", [at(10)], [5.0], [4])]
+    window = {"file_path": F.lit("a.csv"), "window_start": F.lit(at(0)), "window_end": F.lit(at(60))}
+    columns = frame(spark, schema, listed).withColumns(window)
+    (written,) = write_wide_files(columns, str(tmp_path), interval=10 * MINUTE, block_fields=block_fields).collect()
+    lines = [line.partition(",")[2] for line in (tmp_path / "a.csv").read_text().splitlines()]
+    assert lines == ["A,B,C", "1,,", "1,,5", ",,5", "2,,5", "2,,5", "2,,"]
+    assert written.value_counts == [5, 0, 4]
