@@ -16,7 +16,7 @@ from plantseries.plans.historians import ExportPlan, PageHistorian
 from plantseries.profiles import SOLAR
 from plantseries.schemas import SERIES
 from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
-from plantseries.sinks.reports import write_plant_ledgers
+from plantseries.sinks.reports import write_missing_tags, write_plant_ledgers
 from plantseries.sinks.wide_files import write_wide_files
 from tests.builders import (
     SERVER,
@@ -117,3 +117,11 @@ def test_a_run_fills_as_many_lines_as_it_repeats(spark, tmp_path, block_fields):
     lines = [line.partition(",")[2] for line in (tmp_path / "a.csv").read_text().splitlines()]
     assert lines == ["A,B,C", "1,,", "1,,5", ",,5", "2,,5", "2,,5", "2,,"]
     assert written.value_counts == [5, 0, 4]
+
+
+def test_many_tasks_share_the_missing_tag_reports_of_many_workbooks(spark, tmp_path):
+    checked = spark.range(40).selectExpr("id as workbook_id", "'a,b' as tag_name", "id % 2 = 0 as tag_exists")
+    write_missing_tags(checked, str(tmp_path), split_by="workbook_id")
+    expected = {f"workbook_id={n}": [["Missing Tags"], *[["a,b"]] * (n % 2)] for n in range(40)}
+    assert read_report(spark, tmp_path) == expected
+    assert len({part.name[:10] for part in tmp_path.rglob("*.csv")}) > 1
