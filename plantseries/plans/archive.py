@@ -15,6 +15,7 @@ from plantseries.operators.groups import descending, first_per_key
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.signals import WITHOUT_REPEATS
 from plantseries.schemas import SERIES, TABLES
+from plantseries.session import is_small
 from plantseries.sources.folder import DataFolder
 from plantseries.storage.tables import DAY_COLUMN, DailyTable
 
@@ -66,23 +67,23 @@ class SampleArchive:
     def load(self, raw: DataFrame, catalog: DataFrame) -> None:
         """Merge raw readings in. Only the days they fall on are read and rewritten."""
         columns = self.table.schema.names
-        known = catalog.select(*SERIES, F.lit(STORED).alias("outcome")).distinct()
-        arriving = join_lookup(raw.select(columns), known, SERIES, "left")
+        arriving = _with_known(raw.select(columns), catalog).withColumn("value_num", finite(F.col("value_num")))
         earlier = self._with_outcome(self.table.days_touched_by(raw), *_OUTCOMES)
+        # Ranges that include the time split a busy series, and leave files with narrow statistics.
+        # They also bring copies together, so samples cross no other shuffle.
+        place = [DAY_COLUMN, *SERIES, "ts"]
         versions = (
-            arriving.withColumn("value_num", finite(F.col("value_num")))
-            .unionByName(earlier, allowMissingColumns=True)
-            .groupBy(columns)
+            self.table.with_day(arriving.unionByName(earlier))
+            .repartitionByRange(*place)
+            .groupBy(DAY_COLUMN, *columns)
             .agg(F.expr("nvl(bool_or(outcome != 'unknown'), false) as is_known"))
         )
-        # Ranges that include the time split a busy series, and leave files with narrow statistics.
-        place = [DAY_COLUMN, *SERIES, "ts"]
         outcome = (
             F.when(~F.col("is_known"), "unknown")
             .when(F.row_number().over(Window.partitionBy(*place).orderBy("sample_id")) > 1, "superseded")
             .otherwise(STORED)
         )
-        classified = self.table.with_day(versions).repartitionByRange(*place).withColumn("outcome", outcome)
+        classified = versions.withColumn("outcome", outcome)
         self.table.replace_days(classified.sortWithinPartitions(DAY_COLUMN, "outcome", *SERIES, "ts"))
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
@@ -140,3 +141,16 @@ class SampleArchive:
     def _with_outcome(self, days: Sequence[date], *outcomes: str) -> DataFrame:
         sections = [self.table.read_days(days, outcome).withColumn("outcome", F.lit(outcome)) for outcome in outcomes]
         return reduce(DataFrame.union, sections)
+
+
+def _with_known(samples: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the ``outcome`` ``unknown`` to the samples of series that the catalog lacks, and ``stored`` to the others."""
+    known = catalog.select(*SERIES).distinct()
+    if is_small(known):
+        listed, outcome, otherwise = known, STORED, "unknown"
+    else:
+        # The series that a large catalog lacks are mostly still few enough to be broadcast.
+        unknown = samples.select(*SERIES).distinct().join(known, list(SERIES), "left_anti")
+        listed, outcome, otherwise = unknown, "unknown", STORED
+    lookup = listed.withColumn("outcome", F.lit(outcome))
+    return join_lookup(samples, lookup, SERIES, "left", null_safe=outcome != STORED).fillna({"outcome": otherwise})

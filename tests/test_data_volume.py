@@ -12,6 +12,7 @@ from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values
 from plantseries.operators.summaries import STATISTICS, summaries, time_weighted_runs
+from plantseries.plans.archive import SampleArchive
 from plantseries.plans.historians import ExportPlan, PageHistorian
 from plantseries.profiles import SOLAR
 from plantseries.schemas import SERIES
@@ -125,3 +126,13 @@ def test_many_tasks_share_the_missing_tag_reports_of_many_workbooks(spark, tmp_p
     expected = {f"workbook_id={n}": [["Missing Tags"], *[["a,b"]] * (n % 2)] for n in range(40)}
     assert read_report(spark, tmp_path) == expected
     assert len({part.name[:10] for part in tmp_path.rglob("*.csv")}) > 1
+
+
+def test_archived_samples_cross_one_shuffle_even_with_a_large_catalog(spark, fleet, tmp_path, monkeypatch):
+    raw = fleet.selectExpr("*", "value as value_num", "'' as value_text", "true as is_good", "ts as arrived_at")
+    archive, written = SampleArchive(spark, str(tmp_path)), []
+    monkeypatch.setattr(archive.table, "replace_days", written.append)
+    with configured(spark, {SMALL_INPUT_BYTES: 5000}):
+        archive.load(raw.replace("T0", None, "tag_name"), catalog(spark, *[f"T{n}" for n in range(2, 900)]))
+    assert rows_shuffled(written[0]) == 20_000
+    assert rows_of(written[0].groupBy("outcome").count()) == [("stored", 19_800), ("unknown", 200)]
