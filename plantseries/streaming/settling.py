@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import as_utc, from_micros, instant, micros
 from plantseries.operators.signals import SIGNAL_SCHEMA, to_signal, trim
 from plantseries.schemas import SERIES
-from plantseries.session import run_together
+from plantseries.session import limit_scan_tasks, run_together
 from plantseries.storage.tables import LogTable, SnapshotTable
 from plantseries.streaming.feeds import LATENESS, SET_ASIDE_SCHEMA, drain, untimely_reason
 
@@ -53,15 +53,14 @@ class SettlingStream(ABC):
 
     def run(self, samples: DataFrame) -> None:
         """Process what has landed on a stream of samples in order of arrival, then stop."""
+        limit_scan_tasks(samples.sparkSession)
         drain(samples, f"{self.root}/checkpoint", self.process_batch)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Act on the time that a batch settles. The state is saved last, so a repeated batch redoes the same work."""
         if batch_id > self.state.progress.get("batch_id", -1):
-            try:
-                self._advance(batch.persist(), batch_id)
-            finally:
-                batch.unpersist()
+            # Each step reads the batch anew. Cached, a backlog would take the memory in which its samples are sorted.
+            self._advance(batch, batch_id)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         clock = batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]

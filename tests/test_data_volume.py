@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import MINUTE
+from plantseries.functions.times import HOUR, MINUTE
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
@@ -19,6 +19,7 @@ from plantseries.schemas import SERIES
 from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_missing_tags, write_plant_ledgers
 from plantseries.sinks.wide_files import write_wide_files
+from plantseries.streaming.summaries import EventSummaryStream
 from tests.builders import (
     SERVER,
     at,
@@ -136,3 +137,11 @@ def test_archived_samples_cross_one_shuffle_even_with_a_large_catalog(spark, fle
         archive.load(raw.replace("T0", None, "tag_name"), catalog(spark, *[f"T{n}" for n in range(2, 900)]))
     assert rows_shuffled(written[0]) == 20_000
     assert rows_of(written[0].groupBy("outcome").count()) == [("stored", 19_800), ("unknown", 200)]
+
+
+def test_a_stream_keeps_no_copy_of_its_batch(spark, tmp_path, monkeypatch):
+    job, batch = EventSummaryStream(spark, str(tmp_path), HOUR), samples(spark, {"A": [(0, 1), (200, 2)]})
+    cached = []
+    monkeypatch.setattr(job, "settle", lambda *_: cached.append(batch.is_cached))
+    job.process_batch(batch, 0)
+    assert cached == [False]
