@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantseries.functions.times import HOUR, MINUTE
+from plantseries.operators.catalog import signal_of_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
@@ -145,3 +146,10 @@ def test_a_stream_keeps_no_copy_of_its_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(job, "settle", lambda *_: cached.append(batch.is_cached))
     job.process_batch(batch, 0)
     assert cached == [False]
+
+
+def test_a_profile_shuffles_only_the_samples_of_its_own_points(spark, fleet):
+    located = catalog(spark, *[f"T{n}" for n in range(10)]).withColumnRenamed("tag_name", "point_name")
+    own = signal_of_points(fleet, located)
+    assert rows_shuffled(own) < 3000
+    assert rows_of(own, "sample_id") == list(range(1000))
