@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import HOUR, MINUTE
+from plantseries.functions.times import DAY, HOUR, MINUTE
 from plantseries.operators.catalog import signal_of_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
@@ -14,8 +14,8 @@ from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values
 from plantseries.operators.summaries import STATISTICS, summaries, time_weighted_runs
 from plantseries.plans.archive import SampleArchive
-from plantseries.plans.historians import ExportPlan, PageHistorian
-from plantseries.profiles import SOLAR
+from plantseries.plans.historians import ExportPlan, PageHistorian, SampleHistorian
+from plantseries.profiles import SOLAR, WIND
 from plantseries.schemas import SERIES
 from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_missing_tags, write_plant_ledgers
@@ -153,3 +153,12 @@ def test_a_profile_shuffles_only_the_samples_of_its_own_points(spark, fleet):
     own = signal_of_points(fleet, located)
     assert rows_shuffled(own) < 3000
     assert rows_of(own, "sample_id") == list(range(1000))
+
+
+def test_the_statistics_of_a_silent_turbine_travel_as_runs(spark):
+    schema = "server_name string, point_name string, point_id long, range_start timestamp, range_end timestamp"
+    ranges = frame(spark, schema, [(SERVER, "A", 0, at(0), at(0) + DAY)])
+    columns = ranges.selectExpr("*", "'wind' as profile", "explode(array('Max', 'StD')) as statistic")
+    historian = SampleHistorian(signal(spark, {"A": [(-5, 3)]}), catalog(spark, "A"))
+    filled = historian.fill(ExportPlan(WIND, ranges, columns, Reach(at(0), at(0) + DAY)))
+    assert rows_of(filled, "statistic", "values", "repeats") == [("Max", [3], [144]), ("StD", [0], [144])]
