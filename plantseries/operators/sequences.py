@@ -8,15 +8,31 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantseries.functions.times import SECOND, micros, micros_between, round_timestamp, shift, utc_date
+from plantseries.functions.times import SECOND, floor_div, micros, micros_between, round_timestamp, shift, utc_date
 from plantseries.operators.grid import explode_steps
 from plantseries.operators.signals import SLICE, in_time_order, with_next
 from plantseries.schemas import SERIES
 
+_CELLS_PER_ROW = 16
+
 
 def detect_gaps(rows: DataFrame, keys: Sequence[str], threshold: timedelta) -> DataFrame:
-    """Every pair of consecutive times in a series that lie strictly more than ``threshold`` apart."""
-    pairs = with_next(in_time_order(rows.select(*keys, "ts"), keys, precedence=()), keys)
+    """Every pair of consecutive times in a series that lie strictly more than ``threshold`` apart.
+
+    No gap fits inside a cell of that length, so only each cell's first and last time count. Tasks reduce their rows to
+    those before the shuffle, and pack neighbouring cells into one row of fixed size.
+    """
+    cells = rows.select(*keys, "ts", floor_div(F.unix_micros("ts"), max(micros(threshold), 1)).alias("_cell"))
+    in_cell = [f"if(_place = {place}, ts, null)" for place in range(_CELLS_PER_ROW)]
+    ends = ", ".join(f"min({ts}), max({ts})" for ts in in_cell)
+    packed = (
+        cells.withColumn("_place", F.pmod("_cell", _CELLS_PER_ROW))
+        .groupBy(*keys, floor_div(F.col("_cell"), _CELLS_PER_ROW))
+        .agg(F.expr(f"array_distinct(array_compact(array({ends}))) as times"))
+        .select(*keys, "times", F.get("times", 0).alias("ts"))
+    )
+    steps = "inline(transform(times, (t, i) -> named_struct('ts', t, 'next_ts', nvl(get(times, i + 1), next_ts))))"
+    pairs = with_next(in_time_order(packed, keys, precedence=()), keys).selectExpr(*keys, steps)
     distance = micros_between("ts", "next_ts")
     return pairs.where(distance > micros(threshold)).select(
         *keys,

@@ -1,5 +1,6 @@
 """How much data the operators move and store."""
 
+import random
 import re
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values
+from plantseries.operators.sequences import detect_gaps
 from plantseries.operators.summaries import STATISTICS, summaries, time_weighted_runs
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.historians import ExportPlan, PageHistorian, SampleHistorian
@@ -162,3 +164,10 @@ def test_the_statistics_of_a_silent_turbine_travel_as_runs(spark):
     historian = SampleHistorian(signal(spark, {"A": [(-5, 3)]}), catalog(spark, "A"))
     filled = historian.fill(ExportPlan(WIND, ranges, columns, Reach(at(0), at(0) + DAY)))
     assert rows_of(filled, "statistic", "values", "repeats") == [("Max", [3], [144]), ("StD", [0], [144])]
+
+
+def test_gaps_are_found_from_far_fewer_rows_than_points(spark, fleet):
+    assert rows_shuffled(detect_gaps(fleet, SERIES, 10 * MINUTE)) < 10_000
+    minutes = sorted(random.Random(4).choices(range(-2000, 2000), k=600))
+    gaps = detect_gaps(signal(spark, {"A": [(minute, 1) for minute in minutes]}), SERIES, 10 * MINUTE)
+    assert rows_of(gaps, "gap_start", "gap_end") == [(a, b) for a, b in zip(minutes, minutes[1:]) if b - a > 10]
