@@ -14,7 +14,7 @@ from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values
 from plantseries.operators.sequences import detect_gaps
-from plantseries.operators.summaries import STATISTICS, summaries, time_weighted_runs
+from plantseries.operators.summaries import STATISTICS, coarsen, summaries, time_weighted, time_weighted_runs
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.historians import ExportPlan, PageHistorian, SampleHistorian
 from plantseries.profiles import SOLAR, WIND
@@ -171,3 +171,11 @@ def test_gaps_are_found_from_far_fewer_rows_than_points(spark, fleet):
     minutes = sorted(random.Random(4).choices(range(-2000, 2000), k=600))
     gaps = detect_gaps(signal(spark, {"A": [(minute, 1) for minute in minutes]}), SERIES, 10 * MINUTE)
     assert rows_of(gaps, "gap_start", "gap_end") == [(a, b) for a, b in zip(minutes, minutes[1:]) if b - a > 10]
+
+
+def test_a_series_stays_together_when_its_buckets_are_coarsened(fleet):
+    fine = time_weighted(fleet, Grid(at(0), at(0) + DAY, 6 * HOUR))
+    days = coarsen(fine, Grid(at(0), at(0) + DAY, DAY))
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert not re.findall(r"Exchange hashpartitioning\(.*bucket_ts", plan)
+    assert_same_rows(days.select(*SERIES, "bucket_ts", *STATISTICS), summaries(fleet, Grid(at(0), at(0) + DAY, DAY)))
