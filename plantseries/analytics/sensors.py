@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import HOUR, SECOND, instant, micros, micros_between, utc_date
 from plantseries.operators.catalog import FLOAT_TYPES, STATE_TYPE, samples_of
-from plantseries.operators.joins import LookupJoiner
+from plantseries.operators.joins import LookupJoiner, sift
 from plantseries.operators.sequences import counter_deltas, value_runs
 from plantseries.operators.signals import SLICE, in_time_order, trim, usable_text
 from plantseries.schemas import SERIES
@@ -95,9 +95,11 @@ def flatline_runs(
     signal: DataFrame, catalog: DataFrame, min_samples: int = 6, min_length: timedelta = 12 * HOUR
 ) -> DataFrame:
     """Long runs of one good value on analog sensors. Runs of zero are normal for idle equipment and are left out."""
-    analog = samples_of(signal, catalog.where(F.col("point_type").isin(*FLOAT_TYPES)))
+    analog = catalog.where(F.col("point_type").isin(*FLOAT_TYPES)).select(*SERIES)
     is_long = (F.col("n_samples") >= min_samples) & (micros_between("ts", "last_ts") >= micros(min_length))
-    runs = value_runs(analog, wanted=is_long & (F.col("value") != 0))
+    # The exact join comes last, where it moves a few runs instead of all samples.
+    found = value_runs(sift(signal, analog, SERIES), wanted=is_long & (F.col("value") != 0))
+    runs = found.join(analog.distinct(), list(SERIES))
     return runs.selectExpr(*SERIES, "ts as run_start", "last_ts as run_end", "n_samples", "value as value_num")
 
 

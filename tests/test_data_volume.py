@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from plantseries.analytics.sensors import flatline_runs
 from plantseries.functions.times import DAY, HOUR, MINUTE
 from plantseries.operators.catalog import signal_of_points
 from plantseries.operators.grid import Grid
@@ -179,3 +180,9 @@ def test_a_series_stays_together_when_its_buckets_are_coarsened(fleet):
     plan = days._jdf.queryExecution().executedPlan().toString()
     assert not re.findall(r"Exchange hashpartitioning\(.*bucket_ts", plan)
     assert_same_rows(days.select(*SERIES, "bucket_ts", *STATISTICS), summaries(fleet, Grid(at(0), at(0) + DAY, DAY)))
+
+
+def test_flatlines_are_found_without_shuffling_samples_to_the_catalog(spark, fleet):
+    runs = flatline_runs(fleet, catalog(spark, *[f"T{n}" for n in range(1, 200)], T0="Digital"))
+    assert rows_shuffled(runs) < 35_000
+    assert rows_of(runs, "tag_name", "run_start", "run_end", "n_samples") == [("T1", 0, 990, 100)]
