@@ -226,12 +226,19 @@ def plot_values(signal: DataFrame, start: datetime, end: datetime, pixels: int)
     These are the first, last, lowest and highest usable sample of each pixel column; see Jugel et
     al., "M4: A Visualization-Oriented Time Series Data Aggregation", PVLDB 2014.
     """
-    usable = in_time_order(signal.where(Grid.single(start, end).contains("ts"))).where("value is not null")
-    pixel = floor_div(micros_between(instant(start), "ts") * pixels, micros(end - start)).cast("int")
+    inside, length = signal.where(Grid.single(start, end).contains("ts")), micros(end - start)
+    pixel = floor_div(micros_between(instant(start), "ts") * pixels, length)
+    if (end - start) / pixels <= slice_length(signal.sparkSession):
+        # Each pixel column is a slice of its own, so its picks need no second shuffle.
+        ordered = in_time_order(inside, slice_start=shift(instant(start), floor_div(pixel * length, pixels)))
+        column = [SLICE, *SERIES, "pixel_no"]
+    else:
+        ordered, column = in_time_order(inside), hash_first([*SERIES, "pixel_no"])
     orders = {"first": "ts", "last": "-unix_micros(ts)", "min": "struct(value, ts)", "max": "struct(-value, ts)"}
     picks = (
-        usable.withColumn("pixel_no", pixel)
-        .groupBy(*hash_first([*SERIES, "pixel_no"]))
+        ordered.where("value is not null")
+        .withColumn("pixel_no", pixel.cast("int"))
+        .groupBy(*column)
         .agg(*[F.expr(f"min_by(struct(ts, value), {order}) as {reason}_pick") for reason, order in orders.items()])
     )
     picked = picks.select("*", F.inline(F.array_distinct(F.array(*[f"{reason}_pick" for reason in orders]))))

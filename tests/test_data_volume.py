@@ -13,14 +13,14 @@ from plantseries.operators.catalog import signal_of_points
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
-from plantseries.operators.retrieval import filter_values
+from plantseries.operators.retrieval import filter_values, plot_values
 from plantseries.operators.sequences import detect_gaps
 from plantseries.operators.summaries import STATISTICS, coarsen, summaries, time_weighted, time_weighted_runs
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.historians import ExportPlan, PageHistorian, SampleHistorian
 from plantseries.profiles import SOLAR, WIND
 from plantseries.schemas import SERIES
-from plantseries.session import SCAN_BYTES, SMALL_INPUT_BYTES, slice_length
+from plantseries.session import SCAN_BYTES, SLICE_SECONDS, SMALL_INPUT_BYTES, slice_length
 from plantseries.sinks.reports import write_missing_tags, write_plant_ledgers
 from plantseries.sinks.wide_files import write_wide_files
 from plantseries.streaming.summaries import EventSummaryStream
@@ -186,3 +186,11 @@ def test_flatlines_are_found_without_shuffling_samples_to_the_catalog(spark, fle
     runs = flatline_runs(fleet, catalog(spark, *[f"T{n}" for n in range(1, 200)], T0="Digital"))
     assert rows_shuffled(runs) < 35_000
     assert rows_of(runs, "tag_name", "run_start", "run_end", "n_samples") == [("T1", 0, 990, 100)]
+
+
+def test_plotted_samples_cross_one_shuffle(spark, fleet):
+    with configured(spark, {SLICE_SECONDS: 4 * 3600}):
+        picked = plot_values(fleet, at(3), at(1000), pixels=7)
+    assert rows_shuffled(picked) == 19_800
+    with configured(spark, {SLICE_SECONDS: 3600}):
+        assert_same_rows(picked, plot_values(fleet, at(3), at(1000), pixels=7))
