@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantseries.analytics.sensors import flatline_runs
 from plantseries.functions.times import DAY, HOUR, MINUTE
-from plantseries.operators.catalog import signal_of_points
+from plantseries.operators.catalog import signal_of_points, with_continuity
 from plantseries.operators.grid import Grid
 from plantseries.operators.joins import join_lookup
 from plantseries.operators.reach import Reach
@@ -194,3 +194,10 @@ def test_plotted_samples_cross_one_shuffle(spark, fleet):
     assert rows_shuffled(picked) == 19_800
     with configured(spark, {SLICE_SECONDS: 3600}):
         assert_same_rows(picked, plot_values(fleet, at(3), at(1000), pixels=7))
+
+
+def test_continuous_series_are_not_shuffled_to_the_list_of_states(spark, fleet):
+    flagged = with_continuity(fleet, catalog(spark, "T0", T1="Digital", T2="Digital"))
+    assert rows_shuffled(flagged) < 2000
+    assert rows_of(flagged.where("not is_continuous"), "sample_id") == list(range(100, 300))
+    assert flagged.count() == 20_000
