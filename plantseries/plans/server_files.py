@@ -12,7 +12,7 @@ from plantseries.functions.times import FILE_TIME_FORMAT, floor_div, format_utc,
 from plantseries.operators.grid import Grid
 from plantseries.operators.groups import number_rows
 from plantseries.operators.layout import cells_per_window
-from plantseries.operators.summaries import time_weighted
+from plantseries.operators.summaries import time_weighted_runs
 from plantseries.schemas import SERIES
 from plantseries.session import spread
 from plantseries.sinks.wide_files import write_wide_files
@@ -44,9 +44,14 @@ def write_server_files(
         .withColumn("batch_no", (floor_div(F.col("position") - 1, batch_size) + 1).cast("int"))
         .withColumn("file_path", F.concat(safe_name(stem, F.struct(*_FILE_KEY)), F.lit(".zip" if zipped else ".csv")))
     )
-    windows = cells_per_window(time_weighted(signal, grid), SERIES, file_span, grid.start, ["avg_value"])
+    runs = time_weighted_runs(signal, grid, file_span)
+    windows = cells_per_window(runs, SERIES, file_span, grid.start, ["avg_value", "n_buckets"])
     filled = columns.join(windows, [*SERIES, "window_start"], "left").selectExpr(
-        "*", "tag_name as column_name", "cells.bucket_ts as times", "cells.avg_value as values"
+        "*",
+        "tag_name as column_name",
+        "cells.bucket_ts as times",
+        "cells.avg_value as values",
+        "cells.n_buckets as repeats",
     )
     manifest = write_wide_files(filled, f"{root}/files", _FILE_KEY, interval=grid.interval)
     return SnapshotTable(signal.sparkSession, f"{root}/manifest", MANIFEST_SCHEMA).replace(manifest)

@@ -16,6 +16,7 @@ from plantseries.operators.reach import Reach
 from plantseries.operators.retrieval import filter_values, plot_values
 from plantseries.operators.sequences import detect_gaps
 from plantseries.operators.summaries import STATISTICS, coarsen, summaries, time_weighted, time_weighted_runs
+from plantseries.plans import server_files
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.historians import ExportPlan, PageHistorian, SampleHistorian
 from plantseries.profiles import SOLAR, WIND
@@ -201,3 +202,14 @@ def test_continuous_series_are_not_shuffled_to_the_list_of_states(spark, fleet):
     assert rows_shuffled(flagged) < 2000
     assert rows_of(flagged.where("not is_continuous"), "sample_id") == list(range(100, 300))
     assert flagged.count() == 20_000
+
+
+def test_a_held_value_reaches_its_server_file_once(spark, tmp_path, monkeypatch):
+    def write(columns, *others, **options):
+        assert rows_of(columns, "values") == [[3], [3]]
+        return write_wide_files(columns, *others, **options)
+
+    monkeypatch.setattr(server_files, "write_wide_files", write)
+    readings, grid = signal(spark, {"A": [(-5, 3)]}), Grid(at(0), at(0) + 2 * DAY, HOUR)
+    manifest = server_files.write_server_files(readings, grid, str(tmp_path), 500, DAY, zipped=False)
+    assert rows_of(manifest, "value_counts") == [[24], [24]]
