@@ -75,14 +75,22 @@ class SettlingStream(ABC):
 
         screened = batch.where("tag_name is not null").withColumn("reason", reason)
         signal = self.state.read().unionByName(self.admit(to_signal(screened.where("reason is null"))))
-        steps = [
-            lambda: self.state.draft(trim(signal, SERIES, frontier - self.look_back)),
+        next_state, _ = run_together(
+            self.spark,
+            lambda: self._settle_and_draft(signal, previous, frontier, batch_id),
             lambda: self.set_aside.append(screened.where("reason is not null"), str(batch_id)),
-        ]
+        )
+        self.state.publish(next_state, {"batch_id": batch_id, "frontier": micros(frontier)})
+
+    def _settle_and_draft(self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int) -> str:
+        """Write the results if the frontier has moved, and return a draft of the next state."""
+        steps = [lambda: self._draft_state(signal, frontier)]
         if frontier != previous:
             steps.append(lambda: self.settle(signal, previous, frontier, batch_id))
-        next_state, *_ = run_together(self.spark, *steps)
-        self.state.publish(next_state, {"batch_id": batch_id, "frontier": micros(frontier)})
+        return run_together(self.spark, *steps)[0]
+
+    def _draft_state(self, signal: DataFrame, frontier: datetime) -> str:
+        return self.state.draft(trim(signal, SERIES, frontier - self.look_back))
 
     def admit(self, signal: DataFrame) -> DataFrame:
         """The timely samples that this job has a use for."""

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from plantseries.functions.times import as_utc, instant, start_of
 from plantseries.operators.grid import Grid
 from plantseries.operators.summaries import event_weighted, time_weighted
+from plantseries.operators.workload import Workload
+from plantseries.schemas import SERIES
+from plantseries.storage.scratch import materialize
 from plantseries.storage.tables import LogTable
 from plantseries.streaming.feeds import LATENESS
 from plantseries.streaming.settling import SettlingStream
@@ -37,7 +40,11 @@ class EventSummaryStream(SettlingStream):
 
 
 class TimeWeightedStream(SettlingStream):
-    """Time-weighted averages from ``start`` on, also for the buckets in which a sensor sends nothing."""
+    """Time-weighted averages from ``start`` on, also for the buckets in which a sensor sends nothing.
+
+    The state holds the samples of open buckets and the one that carries into them. The summary finds that one on its
+    way, so a batch is not shuffled again for it.
+    """
 
     def __init__(
         self,
@@ -54,9 +61,26 @@ class TimeWeightedStream(SettlingStream):
         self.buckets = LogTable(spark, f"{root}/buckets", f"{_BUCKET}, avg_value double, coverage double")
 
     def settle(self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int) -> None:
+        self._close_buckets(signal, previous, frontier, batch_id)
+
+    def _settle_and_draft(self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int) -> str:
+        return self._draft_state(self._close_buckets(signal, previous, frontier, batch_id), frontier)
+
+    def _close_buckets(
+        self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int
+    ) -> DataFrame:
+        """Append the buckets that have closed, and return the part of the signal that later ones depend on."""
         first, end = (self._last_edge(moment) for moment in (previous or self.start, frontier))
-        if first < end:
-            self.buckets.append(time_weighted(signal, Grid(first, end, self.interval)), str(batch_id))
+        if first >= end:
+            return signal
+        grid = Grid(first, end, self.interval)
+        workload = Workload.of(signal.where(grid.contains("ts")), SERIES)
+        buckets = time_weighted(signal, grid, keep_empty=True, workload=workload, with_closing=True)
+        needed = buckets.select(*self.buckets.schema.names, "closing").where("coverage > 0 or closing is not null")
+        stored = materialize(needed)
+        self.buckets.append(stored.where("coverage > 0"), str(batch_id))
+        carried = stored.where("closing is not null").select(*SERIES, "closing.*")
+        return carried.unionByName(signal.where(F.col("ts") >= instant(end)))
 
     def _last_edge(self, moment: datetime) -> datetime:
         return self.start + max((moment - self.start) // self.interval, 0) * self.interval
