@@ -21,11 +21,14 @@ from plantseries.operators.reach import Reach
 from plantseries.operators.signals import limit_hold, to_signal
 from plantseries.operators.spans import SPAN, spans_hold, spans_of_times
 from plantseries.operators.summaries import Basis, summaries, time_weighted_runs
+from plantseries.operators.workload import Workload
 from plantseries.plans.archive import SampleArchive
 from plantseries.plans.carry_ins import CarryIns
 from plantseries.profiles import STATISTIC_COLUMNS, Profile
 from plantseries.schemas import FILE_COLUMN, SERIES
+from plantseries.session import spread, tasks_to_hold
 from plantseries.sources.sample_index import SampleIndex
+from plantseries.storage.scratch import materialize
 
 _RANGE = ("range_start", "range_end")
 
@@ -108,15 +111,19 @@ class SummarizingHistorian(Historian):
         inside = signal.where(reach.contains())
         recent = signal_of_points(self.index.sliced(inside) if self.index else inside, ranges, _RANGE)
         carried = carried_into_points(signal.where(~reach.has_begun()), ranges, reach.start, _RANGE)
-        history = recent.unionByName(carried, allowMissingColumns=True)
         grid = Grid(*_RANGE, profile.interval)
         if profile.basis == Basis.TIME:
-            runs = time_weighted_runs(recent, grid, profile.file_span, ["point_id"], history=history)
+            # The profile's own samples are read several times, and are picked from the whole fleet's only once.
+            recent = materialize(recent)
+            history = recent.unionByName(carried, allowMissingColumns=True)
+            workload = Workload.of(recent.where(grid.contains("ts")), ["point_id"])
+            runs = time_weighted_runs(recent, grid, profile.file_span, ["point_id"], history=history, workload=workload)
         else:
             runs = summaries(recent, grid, profile.basis, ["point_id"]).withColumn("n_buckets", F.lit(1))
         keys = ["point_id", *_RANGE]
         needed = {statistic: STATISTIC_COLUMNS[statistic] for statistic in profile.statistics}
         windows = cells_per_window(runs, keys, profile.file_span, "range_start", [*needed.values(), "n_buckets"])
+        windows = spread(windows, *keys, "window_start", min_tasks=tasks_to_hold(windows))
         choices = [
             F.when(F.col("statistic") == statistic, F.col(f"cells.{name}")) for statistic, name in needed.items()
         ]

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from plantseries.functions.times import micros
 from plantseries.operators.layout import expanded_runs
-from plantseries.session import spread
+from plantseries.session import spread, tasks_to_hold
 from plantseries.storage.files import atomic_write, open_file, ship_with_tasks
 from plantseries.storage.paths import SharedPath
 
@@ -156,7 +156,7 @@ def _in_sorted_blocks(packed: DataFrame, step: int | None, block_fields: int) ->
     # The first two lines of a grid tell whether any has a fraction of a second.
     first_two = f"sequence(since, least(since + {step}L, until - 1), {step}L)"
     telling = first_two if step else "transform(times, t -> unix_micros(t))"
-    sized = spread(packed, "file_path").withColumns(
+    sized = spread(packed, "file_path", min_tasks=tasks_to_hold(packed)).withColumns(
         {
             "col_no": F.row_number().over(in_file) - 1,
             "since": since,
