@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plantseries.functions.times import DAY, from_micros, instant, micros
 from plantseries.operators.groups import number_rows
+from plantseries.session import limit_generated_methods
 
 MAX_NAMED_TAGS = 2000
 MAX_NAME_RANGES = 64
@@ -71,6 +72,7 @@ class Reach:
 
         *named, (common, _) = earliest_of(starts, n_tags)
         if usual - common >= micros(DAY):
+            limit_generated_methods(ranges.sparkSession)
             runs = _lagging_runs(starts, usual).orderBy(F.desc("n_tags"), "first").take(max_ranges)
             spanned = [(run.since, NameRange(run.first, run.last)) for run in runs]
             others = starts.where(~_is_named([names for _, names in spanned]))

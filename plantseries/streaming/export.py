@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from plantseries.operators.reach import Reach
 from plantseries.plans.export import ExportJob
 from plantseries.plans.historians import SampleHistorian
 from plantseries.sinks.delivery import Transport
@@ -13,6 +14,13 @@ from plantseries.streaming.feeds import LATENESS
 from plantseries.streaming.settling import SettlingStream
 
 
+class _BatchHistorian(SampleHistorian):
+    """No filter reaches the scan of a stream's batch, so naming the tags that lag would spare no reading."""
+
+    def reach(self, ranges: DataFrame) -> Reach | None:
+        return Reach.of(ranges, "point_name", max_named=0)
+
+
 class ExportStream(SettlingStream):
     """Stages the buckets that each batch closes as files, and then moves the ledger.
 
@@ -37,5 +45,5 @@ class ExportStream(SettlingStream):
 
     def settle(self, signal: DataFrame, previous: datetime | None, frontier: datetime, batch_id: int) -> None:
         horizon = previous - self.look_back if previous else None
-        historian = SampleHistorian(signal, self.catalog)
+        historian = _BatchHistorian(signal, self.catalog)
         self.job.run(historian, frontier + self.lateness, self.transport, cutoff=frontier, horizon=horizon)
